@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -68,10 +69,14 @@ def column_violations(rows: DataFrame, spec: TableSpec, by: Sequence[str], row_i
     return rows.groupBy(*by).agg(F.array(*findings).alias("findings")).select(*by, F.inline("findings"))
 
 
+def count_on_each_side(key: Sequence[str], **sides: DataFrame) -> DataFrame:
+    """Every key of any side, with one count per side under its keyword. Nulls count as equal."""
+    tagged = (rows.select(*key, F.lit(number).alias("_side")) for number, rows in enumerate(sides.values()))
+    counts = (F.count_if(F.col("_side") == number).alias(name) for number, name in enumerate(sides))
+    return reduce(DataFrame.union, tagged).groupBy(*key).agg(*counts)
+
+
 def key_violations(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
     """The keys that stored and incoming rows together hold more than once, with each side's count."""
-    both = stored.select(*key, F.lit(True).alias("is_stored")).union(incoming.select(*key, F.lit(False)))
-    counts = both.groupBy(*key).agg(
-        F.count_if("is_stored").alias("n_stored"), F.count_if(~F.col("is_stored")).alias("n_incoming")
-    )
+    counts = count_on_each_side(key, n_stored=stored, n_incoming=incoming)
     return counts.where(F.col("n_stored") + F.col("n_incoming") > 1)

@@ -40,8 +40,11 @@ class Archive:
     def table(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.schema(spec.schema).parquet(self._path(spec))
 
+    def size_in_bytes(self, spec: TableSpec) -> int:
+        return filesystem.size_in_bytes(self.spark, self._path(spec))
+
     def _documents(self, spec: TableSpec) -> DataFrame:
-        return spread(self.table(spec), filesystem.size_in_bytes(self.spark, self._path(spec)))
+        return spread(self.table(spec), self.size_in_bytes(spec))
 
     @property
     def chambers(self) -> DataFrame:

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from quorate.operators.constraints import require_none
+
 
 def save_snapshot(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write rows as Parquet to the subfolder ``name``, replacing the last snapshot, and read them back."""
@@ -11,6 +13,9 @@ def save_snapshot(rows: DataFrame, folder: str, name: str) -> DataFrame:
     return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
 
 
-def quarantine(rejects: DataFrame, folder: str, name: str) -> DataFrame:
-    """Keep refused rows, each with its ``reason``, in ``quarantine/<name>`` for repair."""
-    return save_snapshot(rejects, f"{folder}/quarantine", name)
+def quarantine(rejects: DataFrame, folder: str, name: str, *, strict: bool = False) -> DataFrame:
+    """Keep refused rows, each with its ``reason``, in ``quarantine/<name>``; if ``strict``, fail on any."""
+    kept = save_snapshot(rejects, f"{folder}/quarantine", name)
+    if strict:
+        require_none(kept, f"rows, kept in {folder}/quarantine/{name}")
+    return kept
