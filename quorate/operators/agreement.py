@@ -139,8 +139,9 @@ def pair_counts(roll_calls: DataFrame, by: Sequence[str], *, with_self: bool = F
 
 
 def both_directions(pairs: DataFrame, a_side: Sequence[str] = ("a",), b_side: Sequence[str] = ("b",)) -> DataFrame:
-    """Each pair twice, the second time with its sides swapped, in one pass over the input."""
+    """Each pair, and unless its sides are equal also its reverse, in one pass over the input."""
     sides = [*a_side, *b_side]
     swapped = F.struct(*(F.col(source).alias(target) for source, target in zip([*b_side, *a_side], sides)))
     others = [name for name in pairs.columns if name not in sides]
-    return pairs.select(*others, F.inline(F.array(F.struct(*sides), swapped)))
+    given = F.struct(*sides)
+    return pairs.select(*others, F.inline(F.when(given == swapped, F.array(given)).otherwise(F.array(given, swapped))))

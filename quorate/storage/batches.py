@@ -5,6 +5,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quorate import filesystem
@@ -78,3 +79,11 @@ class KeyedTable:
         if matching is not None:
             versions = join_sized(versions, matching, matching.columns, "left_semi").select(*versions.columns)
         return latest(versions, self.key, [BATCH]).drop(BATCH)
+
+
+def on_dates_of(stored: DataFrame, batch: DataFrame, date: str) -> DataFrame:
+    """The stored rows on the dates that a batch touches; the calendar bounds how many these are.
+
+    As a literal list the filter reaches Parquet, which skips the rest of files that are sorted by date.
+    """
+    return stored.where(F.col(date).isin([day for (day,) in batch.select(date).distinct().collect()]))

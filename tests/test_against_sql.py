@@ -1,0 +1,14 @@
+"""Every query that plain SQL can state returns exactly what that SQL returns."""
+
+import pytest
+
+from quorate.catalog import QUERIES
+from quorate.plain_sql import FILES
+from tests.comparison import assert_matches_sql
+
+WITH_SQL = [name for name in QUERIES if name in FILES]
+
+
+@pytest.mark.parametrize("name", WITH_SQL)
+def test_on_the_shared_tables(spark, small_dir, name):
+    assert_matches_sql(QUERIES[name](spark, small_dir), name, small_dir)
