@@ -16,7 +16,7 @@ from __future__ import annotations
 
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -41,12 +41,16 @@ Z_95 = 1.96
 
 @dataclass(frozen=True)
 class DriftSettings:
-    """``drift`` is the prior standard deviation of one period's move, in units of the chamber's spread."""
+    """Distances are in units of a chamber's spread, in which a position's standard error is about 0.2.
+
+    ``drift`` is the prior standard deviation of one period's move. A chamber is fitted until a pass moves
+    its members by less than ``tolerance``. ``left_party`` only decides which way the axes point.
+    """
 
     months_per_period: int = 6
     drift: float = 0.15
-    tolerance: float = 0.02
-    most_passes: int = 30
+    tolerance: float = 0.03
+    most_passes: int = 25
     left_party: str = FOCUS_PARTY
 
 
@@ -171,11 +175,16 @@ class DriftModel:
             .withColumn("period", F.floor(month / settings.months_per_period).cast("int"))
         )
         self.roll_calls = materialize(roll_calls.hint("rebalance", *PERIOD).sortWithinPartitions(*PERIOD), "votes")
-        self.paths = self._starting_paths()
-        for _ in range(settings.most_passes):
-            self.paths = self._next_paths()
-            if (self.paths.select(F.avg("move")).first()[0] or 0) < settings.tolerance:
-                break
+        self.paths = self._settled_paths()
+
+    def _settled_paths(self) -> DataFrame:
+        """Alternate the two steps; a chamber leaves the loop once its members have all but stopped moving."""
+        paths, is_settled = self._next_paths(self._starting_paths()), F.col("move") < self.settings.tolerance
+        settled = []
+        while len(settled) + 1 < self.settings.most_passes and not paths.where(~is_settled).isEmpty():
+            settled.append(paths.where(is_settled))
+            paths = self._next_paths(paths.where(~is_settled))
+        return materialize(reduce(DataFrame.union, settled, paths), "paths")
 
     def _starting_paths(self) -> DataFrame:
         """Parties start evenly spaced on a circle, and their members scattered a little around them."""
@@ -193,17 +202,17 @@ class DriftModel:
         periods = self.roll_calls.select(*PERIOD).distinct()
         return materialize(join_sized(periods, chambers, ["chamber_id"]).select(*PERIOD, "start.x1", "start.x2"), "paths")
 
-    def _placed_roll_calls(self) -> DataFrame:
+    def _placed_roll_calls(self, paths: DataFrame) -> DataFrame:
         """Each roll call with the positions of its own voters."""
-        joined = join_skewed(self.roll_calls, self.paths.select(*PERIOD, "x1", "x2"), PERIOD, spread_by=ROLL_CALL)
+        joined = join_skewed(self.roll_calls, paths.select(*PERIOD, "x1", "x2"), PERIOD, spread_by=ROLL_CALL)
         return joined.withColumns({name: F.transform("seats", partial(F.get, name)) for name in ("x1", "x2")})
 
-    def _next_paths(self) -> DataFrame:
+    def _next_paths(self, paths: DataFrame) -> DataFrame:
         sums = ", ".join(f"{name} double" for name in EVIDENCE)
         arrays = ", ".join(f"{name} array<double>" for name in ("x1", "x2", "error1", "error2"))
         drift = self.settings.drift
-        paths = (
-            self._placed_roll_calls()
+        moved = (
+            self._placed_roll_calls(paths)
             .mapInArrow(_evidence, f"chamber_id bigint, period int, seat int, {sums}")
             .groupBy(*PERIOD, "seat")
             .agg(*(F.sum(name).alias(name) for name in EVIDENCE))
@@ -213,7 +222,7 @@ class DriftModel:
                 f"chamber_id bigint, period int, {arrays}, n_votes array<bigint>, move double",
             )
         )
-        return materialize(paths, "paths")
+        return materialize(moved, "paths")
 
     def _seat_periods(self) -> DataFrame:
         values = F.posexplode(F.arrays_zip("x1", "x2", "error1", "error2", "n_votes")).alias("seat", "values")
@@ -246,4 +255,4 @@ class DriftModel:
         """Each roll call's line with standard errors, and how many of its votes fall on the expected side."""
         numbers = ", ".join(f"{name}{suffix} double" for suffix in ("", "_error") for name in ("intercept", "slope1", "slope2"))
         schema = f"{self.roll_calls.select(*ROLL_CALL).schema.toDDL()}, {numbers}, n_votes bigint, n_explained bigint"
-        return self._oriented(self._placed_roll_calls().mapInArrow(_cutting_lines, schema), ["slope1", "slope2"], ROLL_CALL)
+        return self._oriented(self._placed_roll_calls(self.paths).mapInArrow(_cutting_lines, schema), ["slope1", "slope2"], ROLL_CALL)

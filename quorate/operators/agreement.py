@@ -40,6 +40,7 @@ class _Ballots:
 
         self.names = encoded.dictionary.take(name_order)
         self.offsets = np.concatenate([[0], np.cumsum(lengths)])
+        self.focus = batch.column("focus") if "focus" in batch.schema.names else None
         self.weight = batch.column("weight").to_numpy()
         self.roll = np.repeat(np.arange(len(votes)), lengths)
         self.voter = np.argsort(name_order)[encoded.indices.to_numpy()]
@@ -65,6 +66,9 @@ class _Ballots:
             return
         shared = _weighted_gram(self.roll[cells] - start, column, size, weight, width)
         agreed = _weighted_gram(camp, column, size, weight, width)
+        if self.focus is not None:
+            in_focus = pc.is_in(self.names.take(voters), self.focus[start].values).to_numpy(zero_copy_only=False)
+            shared *= in_focus | in_focus[:, None]
         a, b = np.nonzero(np.triu(shared, 0 if with_self else 1))
         own = np.bincount(column, weight * size**2, width)[a] * (a == b)
         yield np.full(len(a), start), voters[a], voters[b], shared[a, b], agreed[a, b], own
@@ -110,19 +114,21 @@ def partial_pair_counts(roll_calls: DataFrame, by: Sequence[str], *, with_self:
 
     ``roll_calls`` has one row per roll call: the ``by`` columns; ``votes``, an array of structs
     (voter, vote) or (voter, vote, size); optionally a ``weight`` with which the row counts; and
-    whatever else identifies it. A voter may occur several times in a row, as a party does.
+    whatever else identifies it. A voter may occur several times in a row, as a party does. If there is
+    a ``focus`` array, the same throughout a group, only pairs with a voter in it are returned.
 
     The result has the ``by`` columns, ``a`` and ``b`` in code point order, ``shared`` and ``agreed``.
     ``with_self`` adds rows with a = b; their ``own`` is the part that comes from ballots meeting themselves.
     """
-    identity = [name for name in roll_calls.columns if name not in (*by, "votes", "weight")] or ["votes"]
+    arrays = [name for name in ("votes", "focus") if name in roll_calls.columns]
+    identity = [name for name in roll_calls.columns if name not in (*by, *arrays, "weight")] or ["votes"]
     weight = F.col("weight") if "weight" in roll_calls.columns else F.lit(1)
     # Roll calls with the same first voter tend to have the same voters, which keeps the matrices dense.
     first_voter = F.array_min(F.col("votes")[roll_calls.schema["votes"].dataType.elementType.names[0]])
     runs = (
         roll_calls.repartitionByRange(*by, first_voter, F.xxhash64(*identity))
         .sortWithinPartitions(*by, first_voter)
-        .select(*by, weight.cast("double").alias("weight"), "votes")
+        .select(*by, weight.cast("double").alias("weight"), *arrays)
     )
     schema = StructType(
         [StructField(name, roll_calls.schema[name].dataType) for name in by]

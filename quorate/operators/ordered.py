@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quorate.operators.skew import join_sized
-from quorate.session import materialize
+from quorate.session import materialize, shuffle_partitions
 
 
 def _pick(
@@ -39,8 +39,8 @@ def with_stretch(frame: DataFrame, group: Sequence[str], order: Sequence[str]) -
 
     The cuts come from a sample, so they are stored: every later reader must see the same ones.
     """
-    ranged = frame.repartitionByRange(*group, *order).withColumn("stretch", F.spark_partition_id())
-    return materialize(ranged, "stretches")
+    ranged = frame.repartitionByRange(shuffle_partitions(frame.sparkSession), *group, *order)
+    return materialize(ranged.withColumn("stretch", F.spark_partition_id()), "stretches")
 
 
 def with_position(frame: DataFrame, group: Sequence[str], order: Sequence[str]) -> DataFrame:

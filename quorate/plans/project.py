@@ -59,7 +59,7 @@ class Project:
         inputs = {"input": self.archive.folder, "sizes": sizes, "strict": self.strict}
         self._stage("ingest", self._ingest, **inputs)
         self._stage("tables", self._load_tables, **inputs, term=self.term)
-        self._stage("view", self._store_view, **inputs, term=self.term)
+        self._stage("view", partial(store_view, self.store, self.output), **inputs, term=self.term)
         self._stage("reports", self._write_reports, **inputs, term=self.term, party=self.party)
         self._stage("export", self._export, **inputs, term=self.term, party=self.party)
         stacked = (
@@ -103,10 +103,6 @@ class Project:
         violations = load.key_violations(ballots.where(F.lit(False)), ballots, results.where(F.lit(False)), results)
         save_snapshot(violations, f"{self.output}/reports", "key_violations")
 
-    def _store_view(self) -> None:
-        store = self.store
-        store_view(store.ballots.read(), store.roster.read(), store.measures.read(), store.results.read(), self.output)
-
     def _write_reports(self) -> None:
         spark, folder = self.archive.spark, f"{self.output}/reports"
         votes, roster = read_view(spark, self.output), self.store.roster.read()

@@ -11,12 +11,12 @@ from pyspark.sql import functions as F
 
 from quorate.functions.votes import FOCUS_PARTY
 from quorate.plans import build, ingest, load, publish, revisions, stored_view
-from quorate.plans.build import DEFAULT_TERM, Build
+from quorate.plans.build import DEFAULT_TERM, Build, staged_build
 from quorate.plans.project import Project
 from quorate.reports.view import VIEW_ORDER
 from quorate.schemas import LINE, MEASURES, TIME
-from quorate.session import materialize, run_together, scratch_folder
-from quorate.sources import bills, measure_pages
+from quorate.session import run_together, scratch_folder
+from quorate.sources import measure_pages
 from quorate.sources.archive import Archive
 from quorate.sources.pdf import read_pdf_folder
 from quorate.storage.csv_files import export_csv
@@ -28,16 +28,9 @@ def _before(rows: DataFrame, column: str, time: str) -> DataFrame:
     return rows.where(F.col(column) < F.lit(time).cast(TIME))
 
 
-def _staged_build(archive: Archive) -> Build:
-    sources = bills.bill_sources(bills.parse_responses(archive.bill_responses))
-    pages = measure_pages.current_pages(measure_pages.parse_measure_pages(archive.measure_pages).drop("title"))
-    referred = materialize(build.referred_measures(sources, pages), "referred-measures")
-    return Build(archive.staged_ballots, referred, archive.name_aliases)
-
-
 def _build_beside_copy(archive: Archive, table: StoredTable) -> Build:
     """Build the staged lines while the table that they are meant for is copied from the archive."""
-    return run_together(archive.spark, lambda: _staged_build(archive), lambda: table.replace(archive.table(table.spec)))[0]
+    return run_together(archive.spark, lambda: staged_build(archive), lambda: table.replace(archive.table(table.spec)))[0]
 
 
 def ingest_sittings(spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False) -> DataFrame:
@@ -101,7 +94,7 @@ def build_tables(
 ) -> DataFrame:
     """Split the staged lines into measures, results and ballots, and return the three tables stacked."""
     store = Store(spark, output or scratch_folder(spark, "build"))
-    build.write_build(_staged_build(Archive(spark, data_dir)), store, term, strict=strict)
+    build.write_build(staged_build(Archive(spark, data_dir)), store, term, strict=strict)
     measures, results, ballots = (
         table.read().withColumn("table_name", F.lit(name))
         for name, table in (("measures", store.measures), ("results", store.results), ("ballots", store.ballots))
@@ -113,7 +106,7 @@ def build_tables(
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unique keys that the stored rows and the newly built ones together would break."""
     archive = Archive(spark, data_dir)
-    built = _staged_build(archive)
+    built = staged_build(archive)
     return load.key_violations(archive.ballots, built.ballots(), archive.results, built.results())
 
 
@@ -156,8 +149,7 @@ def merge_corrected_ballots(spark: SparkSession, data_dir: str, *, output: str |
 def votes_view(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the wide view of ballots with party, committees and outcome, and return it in order."""
     tables, output = Archive(spark, data_dir), output or scratch_folder(spark, "view")
-    stored_view.store_view(tables.ballots, tables.roster, tables.measures, tables.results, output)
-    return stored_view.read_view(spark, output).orderBy(*VIEW_ORDER)
+    return stored_view.store_view(tables, output).orderBy(*VIEW_ORDER)
 
 
 def refresh_votes_view(

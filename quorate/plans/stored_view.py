@@ -8,10 +8,12 @@ from pyspark.sql.types import ArrayType
 
 from quorate.operators.skew import join_sized
 from quorate.reports.view import votes_view
-from quorate.schemas import BIGINT, DATE, ROLL_CALL, SMALLINT, TEXT, TIME, columns
+from quorate.schemas import BALLOTS, BIGINT, DATE, MEASURES, RESULTS, ROLL_CALL, ROSTER, SMALLINT, TEXT, TIME, columns
 from quorate.session import materialize
+from quorate.sources.archive import Archive
 from quorate.storage.batches import BATCH, BatchTable
 from quorate.storage.snapshots import save_snapshot
+from quorate.storage.store import Store
 
 VIEW_SCHEMA = columns(
     chamber_id=BIGINT,
@@ -30,9 +32,9 @@ VIEW_SCHEMA = columns(
 PROGRESS_SCHEMA = columns(ballots_through=TIME, results_through=TIME, nullable=("ballots_through", "results_through"))
 
 
-def store_view(ballots: DataFrame, roster: DataFrame, measures: DataFrame, results: DataFrame, output: str) -> None:
-    """Write the view to ``<output>/votes``, replacing the last snapshot."""
-    save_snapshot(votes_view(ballots, roster, measures, results), output, "votes")
+def store_view(tables: Archive | Store, output: str) -> DataFrame:
+    """Write the view to ``<output>/votes``, replacing the last snapshot, and read it back."""
+    return save_snapshot(votes_view(*map(tables.table, (BALLOTS, ROSTER, MEASURES, RESULTS))), output, "votes")
 
 
 def read_view(spark: SparkSession, output: str) -> DataFrame:

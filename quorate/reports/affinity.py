@@ -28,10 +28,23 @@ def gather_roll_calls(ballots: DataFrame, voter: str = "member") -> DataFrame:
     return ballots.where(is_present()).groupBy(*ROLL_CALL).agg(F.collect_list(F.struct(voter, "vote")).alias("votes"))
 
 
+def focus_members(roster: DataFrame, party: str) -> DataFrame:
+    """For each chamber that has the party, the names of its members as an array ``focus``."""
+    return roster.where(F.col("party") == party).groupBy("chamber_id").agg(F.collect_set("member").alias("focus"))
+
+
 def weighted_roll_calls(
-    ballots: DataFrame, measures: DataFrame, results: DataFrame, *, by_committee: bool = False
+    ballots: DataFrame,
+    measures: DataFrame,
+    results: DataFrame,
+    *,
+    by_committee: bool = False,
+    focus: DataFrame | None = None,
 ) -> DataFrame:
-    """Roll calls, or roll calls per ``committee``, weighted by how often the view would hold each of their pairs."""
+    """Roll calls, or roll calls per ``committee``, weighted by how often the view would hold each of their pairs.
+
+    A report on one party can pass its ``focus_members``, so that pairs without one of them are never produced.
+    """
     repeats = roll_call_repeats(measures, results)
     if by_committee:
         mentions = measures.groupBy("measure_id", "committee").agg(F.count("*").alias("mentions"))
@@ -40,6 +53,8 @@ def weighted_roll_calls(
         )
     else:
         weights = repeats.select(*ROLL_CALL, (F.col("repeats") * F.col("repeats")).alias("weight"))
+    if focus is not None:
+        weights = join_skewed(weights, focus, ["chamber_id"], spread_by=ROLL_CALL, skew_like=results)
     return join_sized(gather_roll_calls(ballots), weights, ROLL_CALL)
 
 

@@ -26,6 +26,7 @@ def join_loss_audit(ballots: DataFrame, roster: DataFrame, measures: DataFrame,
         .agg(
             F.count("*").alias("cast"),
             F.count_if(F.col("seats").isNull()).alias("unlisted"),
+            F.count("seats").alias("listed"),
             F.count_if(F.col("seats") > 1).alias("listed_twice"),
             F.sum(zero_fill("seats")).alias("seated"),
         )
@@ -41,7 +42,7 @@ def join_loss_audit(ballots: DataFrame, roster: DataFrame, measures: DataFrame,
         _sum_if(F.col("n_numbers").isNull(), "cast").alias("no_measure"),
         _sum_if(F.col("n_outcomes").isNull(), "cast").alias("no_result"),
         _sum_if(repeats == 0, "cast", F.col("unlisted")).alias("n_lost"),
-        (_sum_if(repeats > 1, "cast") + _sum_if(repeats == 1, "listed_twice")).alias("n_multiplied"),
+        (_sum_if(repeats > 1, "listed") + _sum_if(repeats == 1, "listed_twice")).alias("n_multiplied"),
         F.sum(repeats * F.col("seated")).alias("view_rows"),
     )
 

@@ -27,25 +27,29 @@ def absence_ranking(spark: SparkSession, data_dir: str) -> DataFrame:
     return absence.absence_ranking(vote_tallies(spark, data_dir), Archive(spark, data_dir).roster)
 
 
+def _pairs(tables: Archive, *, by_committee: bool = False, focus_party: str | None = None) -> DataFrame:
+    focus = None if focus_party is None else affinity.focus_members(tables.roster, focus_party)
+    roll_calls = affinity.weighted_roll_calls(
+        tables.ballots, tables.measures, tables.results, by_committee=by_committee, focus=focus
+    )
+    return affinity.pair_agreement(roll_calls, tables.roster)
+
+
 def pair_agreement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often every two members of a chamber vote alike when both are present."""
-    tables = Archive(spark, data_dir)
-    roll_calls = affinity.weighted_roll_calls(tables.ballots, tables.measures, tables.results)
-    return affinity.pair_agreement(roll_calls, tables.roster)
+    return _pairs(Archive(spark, data_dir))
 
 
 def pair_agreement_by_committee(spark: SparkSession, data_dir: str) -> DataFrame:
     """How often every two members vote alike on each committee's measures."""
-    tables = Archive(spark, data_dir)
-    roll_calls = affinity.weighted_roll_calls(tables.ballots, tables.measures, tables.results, by_committee=True)
-    return affinity.pair_agreement(roll_calls, tables.roster)
+    return _pairs(Archive(spark, data_dir), by_committee=True)
 
 
 def member_affinity(
     spark: SparkSession, data_dir: str, *, party: str = FOCUS_PARTY, symmetric: bool = False
 ) -> DataFrame:
     """The members of other parties who agree most with some member of the focus party."""
-    return affinity.member_affinity(pair_agreement(spark, data_dir), party, symmetric=symmetric)
+    return affinity.member_affinity(_pairs(Archive(spark, data_dir), focus_party=party), party, symmetric=symmetric)
 
 
 def member_affinity_all_parties(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -55,14 +59,15 @@ def member_affinity_all_parties(spark: SparkSession, data_dir: str) -> DataFrame
 
 def member_affinity_spanish_order(spark: SparkSession, data_dir: str, *, party: str = FOCUS_PARTY) -> DataFrame:
     """Member affinity as a database that sorts names the Spanish way would compute it."""
-    return affinity.member_affinity(affinity.in_name_order(pair_agreement(spark, data_dir), "es"), party)
+    pairs = _pairs(Archive(spark, data_dir), focus_party=party)
+    return affinity.member_affinity(affinity.in_name_order(pairs, "es"), party)
 
 
 def best_agreement_by_committee(
     spark: SparkSession, data_dir: str, *, party: str = FOCUS_PARTY, symmetric: bool = False
 ) -> DataFrame:
     """Each outside member's highest agreement with a focus member, per committee."""
-    pairs = pair_agreement_by_committee(spark, data_dir)
+    pairs = _pairs(Archive(spark, data_dir), by_committee=True, focus_party=party)
     return affinity.best_agreement_by_committee(pairs, party, symmetric=symmetric)
 
 
@@ -70,7 +75,7 @@ def party_agreement_by_committee(
     spark: SparkSession, data_dir: str, *, party: str = FOCUS_PARTY, symmetric: bool = False
 ) -> DataFrame:
     """Every other party's agreement with the focus party, per committee."""
-    pairs = pair_agreement_by_committee(spark, data_dir)
+    pairs = _pairs(Archive(spark, data_dir), by_committee=True, focus_party=party)
     return affinity.party_agreement_by_committee(pairs, party, symmetric=symmetric)
 
 
@@ -78,7 +83,8 @@ def committee_affinity(
     spark: SparkSession, data_dir: str, *, party: str = FOCUS_PARTY, symmetric: bool = False
 ) -> DataFrame:
     """For each committee, the other party that agrees most with the focus party."""
-    return affinity.committee_affinity(pair_agreement_by_committee(spark, data_dir), party, symmetric=symmetric)
+    pairs = _pairs(Archive(spark, data_dir), by_committee=True, focus_party=party)
+    return affinity.committee_affinity(pairs, party, symmetric=symmetric)
 
 
 def days_missed(spark: SparkSession, data_dir: str) -> DataFrame:

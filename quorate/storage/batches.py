@@ -12,6 +12,7 @@ from quorate import filesystem
 from quorate.operators.ordered import latest
 from quorate.operators.skew import join_sized
 from quorate.schemas import BIGINT
+from quorate.session import no_rows
 
 BATCH = "batch_no"
 
@@ -44,7 +45,7 @@ class BatchTable:
         schema = StructType([*self.schema.fields, StructField(BATCH, BIGINT)])
         folders = [self._folder(number) for number in (self.batches() if batches is None else batches)]
         if not folders:
-            return self.spark.createDataFrame([], schema).limit(0)
+            return no_rows(self.spark, schema)
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quorate import filesystem
 from quorate.operators.skew import join_sized
 from quorate.schemas import BIGINT, DATE, LINE, LINE_TYPES, SITTING, columns
-from quorate.session import shuffle_partitions
+from quorate.session import no_rows, shuffle_partitions
 from quorate.sources.sheets import sheet_ballots
 from quorate.storage.csv_files import csv_reader, csv_writer
 
@@ -46,4 +46,6 @@ class SittingFolders:
         writer.partitionBy(*SITTING).mode("overwrite").save(self.path)
 
     def read(self) -> DataFrame:
+        if not filesystem.exists(self.spark, self.path):
+            return no_rows(self.spark, SCHEMA).select(*SITTING, *FILE_COLUMNS)
         return csv_reader(self.spark, SCHEMA).load(self.path).select(*SITTING, *FILE_COLUMNS)

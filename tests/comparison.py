@@ -25,6 +25,11 @@ def connect(data_dir):
     return connection
 
 
+def files_in(folder, pattern="part-*"):
+    """The data files below a folder with their modification times."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob(pattern)}
+
+
 def in_order(rows):
     """Rows as tuples in an order that is the same for equal multisets, nulls and inexact numbers included."""
 
@@ -46,9 +51,13 @@ def assert_same_rows(actual, expected):
     assert len(actual) == len(expected)
 
 
-def assert_matches_sql(frame, name, data_dir):
+def assert_rows_match_sql(rows, dtypes, name, data_dir):
     """Same column names, types and rows as the statement ``name``."""
     expected = connect(data_dir).sql(statement(name))
-    types = [(column, SQL_TYPES.get(kind, kind.upper())) for column, kind in frame.dtypes]
+    types = [(column, SQL_TYPES.get(kind, kind.upper())) for column, kind in dtypes]
     assert types == list(zip(expected.columns, map(str, expected.types)))
-    assert_same_rows(frame.collect(), expected.fetchall())
+    assert_same_rows(rows, expected.fetchall())
+
+
+def assert_matches_sql(frame, name, data_dir):
+    assert_rows_match_sql(frame.collect(), frame.dtypes, name, data_dir)

@@ -2,11 +2,13 @@
 
 import os
 from contextlib import contextmanager
+from functools import partial
 from pathlib import Path
 
 import pytest
 
 from quorate.session import CHECKPOINT_SETTING, build_session
+from tests.archives import write_archive, write_awkward_archive
 
 
 @pytest.fixture(scope="session")
@@ -64,8 +66,40 @@ def settings(spark):
     return changed
 
 
+@pytest.fixture
+def stopped_at(monkeypatch):
+    """Make a method fail for the length of a block, as if the job were stopped there, and expect that failure."""
+
+    @contextmanager
+    def stopping(owner, method):
+        def stop(*arguments, **options):
+            raise InterruptedError("stopped by the test")
+
+        with monkeypatch.context() as patch, pytest.raises(Exception, match="stopped by the test"):
+            patch.setattr(owner, method, stop)
+            yield
+
+    return stopping
+
+
 @pytest.fixture
 def no_broadcast(settings):
     """Plan as on a cluster where no table is small enough to broadcast."""
     with settings({"spark.sql.autoBroadcastJoinThreshold": "-1"}):
         yield
+
+
+@pytest.fixture(scope="session")
+def awkward_dir(tiny_dir, tmp_path_factory):
+    return write_awkward_archive(tiny_dir, tmp_path_factory.mktemp("awkward"))
+
+
+@pytest.fixture(scope="session")
+def empty_dir(tmp_path_factory):
+    return write_archive(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture
+def archive_of(tmp_path):
+    """Make an input folder from hand-written rows."""
+    return partial(write_archive, tmp_path / "input")
