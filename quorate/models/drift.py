@@ -2,14 +2,15 @@
 
 A member at x in some period votes yes on a roll call of that period with chance sigmoid(intercept + slope . x),
 so each roll call has a cutting line, intercept + slope . x = 0. Positions follow a random walk from period to
-period, and roll call parameters have normal priors. The posterior mode is found by alternating two Spark steps:
+period, and the lines have normal priors. The posterior mode is found by alternating two steps:
 
 1. Given the positions, every roll call is fitted on its own. This is the step that reads the ballots, and it
-   splits anywhere. It returns only what they tell about each member and period: a 2x2 precision and a pull.
-2. Given those sums, every member's path is solved, and the chamber's axes are fixed. This takes a few numbers
-   per seat and period, however many roll calls the chamber has.
+   splits anywhere. It returns only their evidence: a few sums for each member and period.
+2. Given the evidence, every member's path is solved and the chamber's axes are fixed. The work grows with
+   the chamber's seats, not with its roll calls.
 
-Intervals come from the curvature at the mode. They take the cutting lines as known, and so are somewhat narrow.
+A chamber with few enough ballots goes through all passes within one task. For the others each step is a Spark
+stage. Intervals come from the curvature at the mode; they take the lines as known, and so are somewhat narrow.
 """
 
 from __future__ import annotations
@@ -18,241 +19,181 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
 
-import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorate.functions.votes import FOCUS_PARTY, is_yes, takes_a_side
+from quorate.models.drift_steps import EVIDENCE, LINE_TERMS, PATH_ARRAYS, PERIOD, RollCalls, solve_paths
 from quorate.operators.skew import join_sized, join_skewed
 from quorate.reports.floor import matrix_legend
 from quorate.reports.parties import party_of_each
 from quorate.schemas import PERSON, ROLL_CALL
-from quorate.session import materialize
+from quorate.session import materialize, shuffle_partitions
 
-PERIOD = ["chamber_id", "period"]
-EVIDENCE = ["precision_11", "precision_12", "precision_22", "pull_1", "pull_2", "n_votes", "sum_1", "sum_2"]
-# Prior precisions of a roll call's intercept and two slopes.
-LINE_PRIOR = np.diag([1 / 25, 1 / 4, 1 / 4])
-NEWTON_STEPS = 7
+AXES = ["x1", "x2"]
 Z_95 = 1.96
 
 
+def _typed(names: list[str], kind: str) -> str:
+    return ", ".join(f"{name} {kind}" for name in names)
+
+
+EVIDENCE_SCHEMA = f"chamber_id bigint, period int, seat int, {_typed(EVIDENCE, 'double')}"
+PATHS_SCHEMA = (
+    f"chamber_id bigint, period int, {_typed(PATH_ARRAYS, 'array<double>')}, n_votes array<bigint>, move double"
+)
+LINES_SCHEMA = (
+    f"chamber_id bigint, measure_id bigint, vote_date date, roll_no smallint, {_typed(LINE_TERMS, 'double')}, "
+    f"{_typed([f'{term}_error' for term in LINE_TERMS], 'double')}, n_votes bigint, n_explained bigint"
+)
+
+
 @dataclass(frozen=True)
 class DriftSettings:
     """Distances are in units of a chamber's spread, in which a position's standard error is about 0.2.
 
-    ``drift`` is the prior standard deviation of one period's move. A chamber is fitted until a pass moves
-    its members by less than ``tolerance``. ``left_party`` only decides which way the axes point.
+    ``drift`` is the prior standard deviation of one period's move. A chamber is fitted until a pass moves its
+    members by less than ``tolerance``. ``left_party`` only decides which way the axes point.
     """
 
     months_per_period: int = 6
     drift: float = 0.15
     tolerance: float = 0.03
-    most_passes: int = 25
+    most_passes: int = 20
     left_party: str = FOCUS_PARTY
+    task_ballots: int = 250_000
 
 
-class _RollCallFit:
-    """The cutting lines of a batch of roll calls, by Newton's method on all of them at once."""
+def _seats(sides: DataFrame, roster: DataFrame) -> DataFrame:
+    """Each chamber's voters, numbered from 0. Parties start at hashed places, their members scattered around them."""
+    numbered = matrix_legend(sides).select(*PERSON, (F.col("position") - 1).alias("seat"))
+    starts = {axis: F.hash(F.lit(axis), "party") / 2**30 + F.hash(F.lit(axis), "member") / 2**32 for axis in AXES}
+    return join_sized(numbered, party_of_each(roster), PERSON, "left").withColumns(starts)
+
+
+def _roll_calls(sides: DataFrame, seats: DataFrame, months_per_period: int) -> DataFrame:
+    month = F.year("vote_date") * 12 + F.month("vote_date") - 1
+    return (
+        join_skewed(sides, seats.drop("party"), PERSON, spread_by=ROLL_CALL)
+        .groupBy(*ROLL_CALL)
+        .agg(F.collect_list(F.struct(F.col("seat").alias("seats"), is_yes().alias("yeas"), *AXES)).alias("voters"))
+        .select(*ROLL_CALL, F.floor(month / months_per_period).cast("int").alias("period"), F.col("voters"))
+        .withColumns({name: F.col("voters")[name] for name in ("seats", "yeas", *AXES)})
+        .drop("voters")
+    )
 
-    def __init__(self, batch: pa.RecordBatch):
-        def cells(name: str) -> np.ndarray:
-            return batch.column(name).flatten().to_numpy(zero_copy_only=False)
 
-        self.sizes = pc.list_value_length(batch.column("yeas")).to_numpy()
-        self.starts = np.cumsum(self.sizes) - self.sizes
-        self.seat, self.yes = cells("seats"), cells("yeas")
-        self.design = np.array([np.ones(len(self.yes)), cells("x1"), cells("x2")])
-        self.lines = np.zeros((batch.num_rows, 3))
-        for _ in range(NEWTON_STEPS):
-            chance = self.chance()
-            curvature = self.per_roll_call(self.design[:, None] * (self.design * (chance * (1 - chance)))) + LINE_PRIOR
-            gradient = self.per_roll_call(self.design * (self.yes - chance)) - self.lines @ LINE_PRIOR
-            self.covariance = np.linalg.inv(curvature)
-            self.lines += (self.covariance @ gradient[..., None])[..., 0]
+def _fit_in_tasks(roll_calls: DataFrame, settings: DriftSettings) -> DataFrame:
+    def fit(rows: pa.Table) -> pa.Table:
+        chamber = RollCalls(rows)
+        for _ in range(settings.most_passes):
+            paths = solve_paths(chamber.evidence(), settings.drift)
+            if paths["move"][0].as_py() < settings.tolerance:
+                break
+            chamber.move_voters(paths)
+        return paths
 
-    def per_roll_call(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, self.starts, axis=-1).T
+    # The rows are few for the work they cause, so their partitions must not be merged by size.
+    dealt = roll_calls.repartition(shuffle_partitions(roll_calls.sparkSession), "chamber_id")
+    return dealt.groupBy("chamber_id").applyInArrow(fit, PATHS_SCHEMA)
 
-    def per_ballot(self, values: np.ndarray) -> np.ndarray:
-        return np.repeat(values.T, self.sizes, axis=-1)
 
-    def chance(self) -> np.ndarray:
-        return (1 + np.tanh((self.per_ballot(self.lines) * self.design).sum(axis=0) / 2)) / 2
+def _placed(roll_calls: DataFrame, paths: DataFrame) -> DataFrame:
+    """The roll calls of the chambers in ``paths``, each with the positions of its own voters."""
+    joined = join_skewed(roll_calls.drop(*AXES), paths.select(*PERIOD, *AXES), PERIOD, spread_by=ROLL_CALL)
+    return joined.withColumns({axis: F.transform("seats", partial(F.get, axis)) for axis in AXES})
 
 
 def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        fit = _RollCallFit(batch)
-        chance, slope, x = fit.chance(), fit.per_ballot(fit.lines)[1:], fit.design[1:]
-        weight = chance * (1 - chance)
-        pull = slope * (fit.yes - chance + weight * (slope * x).sum(axis=0))
-        precision = (weight * slope[first] * slope[second] for first, second in ((0, 0), (0, 1), (1, 1)))
-        keys = {name: fit.per_ballot(batch.column(name).to_numpy()) for name in PERIOD} | {"seat": fit.seat}
-        ballots = pa.table(keys | dict(zip(EVIDENCE, [*precision, *pull, np.ones(len(chance)), *x])))
-        sums = ballots.group_by(list(keys), use_threads=False).aggregate([(name, "sum") for name in EVIDENCE])
-        yield from sums.rename_columns({f"{name}_sum": name for name in EVIDENCE}).to_batches()
-
-
-def _walk_precision(periods: np.ndarray, drift: float) -> np.ndarray:
-    """The prior precision of one coordinate over the periods: standard normal at first, then a random walk."""
-    elapsed = periods - periods[0]
-    return np.linalg.inv(1 + drift**2 * np.minimum.outer(elapsed, elapsed))
-
-
-def _standard_axes(x: np.ndarray, weights: np.ndarray, precision: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The center and linear map that give positions unit spread, with the better measured direction first."""
-    center = np.average(x, axis=0, weights=weights)
-    spreads, directions = np.linalg.eigh((x - center).T * weights @ (x - center) / weights.sum())
-    scale = np.sqrt(np.maximum(spreads, 1e-3))
-    _, turn = np.linalg.eigh((directions * scale).T @ precision @ (directions * scale))
-    return center, directions / scale @ turn[:, ::-1]
-
-
-def _mean_move(before: np.ndarray, after: np.ndarray, weights: np.ndarray) -> float:
-    """The root mean square distance between two sets of positions, apart from a turn of the axes."""
-    left, _, right = np.linalg.svd(before.T * weights @ after)
-    return float(np.sqrt(np.average(((before @ left @ right - after) ** 2).sum(axis=1), weights=weights)))
-
-
-def _paths(evidence: pa.Table, drift: float) -> pa.Table:
-    column = {name: evidence[name].to_numpy() for name in evidence.column_names}
-    periods, at = np.unique(column["period"], return_inverse=True)
-    seat, votes, n_seats = column["seat"], column["n_votes"], column["seat"].max() + 1
-    measured = np.array([[column[f"precision_{pair}"] for pair in row] for row in (("11", "12"), ("12", "22"))]).T
-
-    precision = np.tile(np.kron(_walk_precision(periods, drift), np.eye(2)), (n_seats, 1, 1))
-    by_period = (n_seats, len(periods), 2, len(periods), 2)
-    precision.reshape(by_period)[seat, at, :, at, :] += measured
-    pull, n_votes = np.zeros((n_seats, len(periods), 2)), np.zeros((n_seats, len(periods)), dtype=np.int64)
-    pull[seat, at], n_votes[seat, at] = np.c_[column["pull_1"], column["pull_2"]], votes
-    covariance = np.linalg.inv(precision)
-    x = (covariance @ pull.reshape(n_seats, -1, 1)).reshape(pull.shape)
-
-    center, axes = _standard_axes(x[seat, at], votes, measured.sum(axis=0))
-    x = (x - center) @ axes
-    error = np.sqrt(np.einsum("spipj,ik,jk->spk", covariance.reshape(by_period), axes, axes))
-    move = _mean_move(np.c_[column["sum_1"], column["sum_2"]] / votes[:, None], x[seat, at], votes)
-    arrays = {"x1": x[..., 0], "x2": x[..., 1], "error1": error[..., 0], "error2": error[..., 1], "n_votes": n_votes}
-    return pa.table(
-        {"chamber_id": np.full(len(periods), column["chamber_id"][0]), "period": periods}
-        | {name: list(values.T) for name, values in arrays.items()}
-        | {"move": np.full(len(periods), move)}
+        yield from RollCalls(pa.table(batch)).evidence().to_batches()
+
+
+def _fit_in_stages(roll_calls: DataFrame, settings: DriftSettings) -> Iterator[DataFrame]:
+    """The paths of the chambers that settle in each pass; only the others go on to the next."""
+    unsettled = roll_calls
+    for passes_left in reversed(range(settings.most_passes)):
+        paths = materialize(
+            unsettled.mapInArrow(_evidence, EVIDENCE_SCHEMA)
+            .groupBy(*PERIOD, "seat")
+            .agg(*(F.sum(name).alias(name) for name in EVIDENCE))
+            .groupBy("chamber_id")
+            .applyInArrow(lambda evidence: solve_paths(evidence, settings.drift), PATHS_SCHEMA),
+            "paths",
+        )
+        goes_on = (F.col("move") >= settings.tolerance) & F.lit(passes_left > 0)
+        yield paths.where(~goes_on)
+        if paths.where(goes_on).isEmpty():
+            return
+        unsettled = _placed(roll_calls, paths.where(goes_on))
+
+
+def _fit(roll_calls: DataFrame, settings: DriftSettings) -> DataFrame:
+    sizes = roll_calls.groupBy("chamber_id").agg(F.sum(F.size("yeas")).alias("n_ballots"))
+    oversized = sizes.where(F.col("n_ballots") > settings.task_ballots).select("chamber_id")
+    if oversized.isEmpty():
+        return _fit_in_tasks(roll_calls, settings)
+    small, large = (
+        join_skewed(roll_calls, oversized, ["chamber_id"], how, spread_by=ROLL_CALL) for how in ("anti", "semi")
     )
+    large = materialize(large.repartitionByRange(shuffle_partitions(large.sparkSession), *PERIOD, *ROLL_CALL), "votes")
+    return reduce(DataFrame.union, _fit_in_stages(large, settings), _fit_in_tasks(small, settings))
 
 
 def _cutting_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
-        fit = _RollCallFit(batch)
-        errors = np.sqrt(np.einsum("rii->ri", fit.covariance))
-        yield pa.record_batch(
-            {name: batch.column(name) for name in ROLL_CALL}
-            | dict(zip(("intercept", "slope1", "slope2"), fit.lines.T))
-            | dict(zip(("intercept_error", "slope1_error", "slope2_error"), errors.T))
-            | {
-                "n_votes": fit.sizes.astype(np.int64),
-                "n_explained": fit.per_roll_call(((fit.chance() > 0.5) == fit.yes).astype(np.int64)),
-            }
-        )
+        yield pa.record_batch({name: batch[name] for name in ROLL_CALL} | RollCalls(pa.table(batch)).cutting_lines())
 
 
 class DriftModel:
-    """A fitted model. Seats are a chamber's voters numbered from 0; ``paths`` holds arrays over them per period."""
+    """The model, fitted to the yes and no votes of every chamber."""
 
-    def __init__(self, ballots: DataFrame, roster: DataFrame, settings: DriftSettings = DriftSettings()):
-        self.settings = settings
+    def __init__(self, ballots: DataFrame, roster: DataFrame, settings: DriftSettings):
         sides = ballots.where(takes_a_side())
-        legend = matrix_legend(sides).select(*PERSON, (F.col("position") - 1).alias("seat"))
-        self.seats = materialize(join_sized(legend, party_of_each(roster), PERSON, "left"), "seats")
-        month = F.year("vote_date") * 12 + F.month("vote_date") - 1
-        roll_calls = (
-            join_skewed(sides, self.seats.drop("party"), PERSON, spread_by=ROLL_CALL)
-            .groupBy(*ROLL_CALL)
-            .agg(F.collect_list(F.struct("seat", is_yes().alias("yes"))).alias("cast"))
-            .select(*ROLL_CALL, F.col("cast.seat").alias("seats"), F.col("cast.yes").alias("yeas"))
-            .withColumn("period", F.floor(month / settings.months_per_period).cast("int"))
-        )
-        self.roll_calls = materialize(roll_calls.hint("rebalance", *PERIOD).sortWithinPartitions(*PERIOD), "votes")
-        self.paths = self._settled_paths()
-
-    def _settled_paths(self) -> DataFrame:
-        """Alternate the two steps; a chamber leaves the loop once its members have all but stopped moving."""
-        paths, is_settled = self._next_paths(self._starting_paths()), F.col("move") < self.settings.tolerance
-        settled = []
-        while len(settled) + 1 < self.settings.most_passes and not paths.where(~is_settled).isEmpty():
-            settled.append(paths.where(is_settled))
-            paths = self._next_paths(paths.where(~is_settled))
-        return materialize(reduce(DataFrame.union, settled, paths), "paths")
-
-    def _starting_paths(self) -> DataFrame:
-        """Parties start evenly spaced on a circle, and their members scattered a little around them."""
-        in_chamber = Window.partitionBy("chamber_id")
-        placed = self.seats.withColumn("party_no", F.dense_rank().over(in_chamber.orderBy("party")))
-        angle = 2 * np.pi * F.col("party_no") / F.max("party_no").over(in_chamber)
-        start = {
-            name: wave(angle) + F.hash(F.lit(name), "member") / 2**32 for name, wave in (("x1", F.cos), ("x2", F.sin))
-        }
-        chambers = (
-            placed.withColumns(start)
-            .groupBy("chamber_id")
-            .agg(F.sort_array(F.collect_list(F.struct("seat", "x1", "x2"))).alias("start"))
-        )
-        periods = self.roll_calls.select(*PERIOD).distinct()
-        return materialize(join_sized(periods, chambers, ["chamber_id"]).select(*PERIOD, "start.x1", "start.x2"), "paths")
-
-    def _placed_roll_calls(self, paths: DataFrame) -> DataFrame:
-        """Each roll call with the positions of its own voters."""
-        joined = join_skewed(self.roll_calls, paths.select(*PERIOD, "x1", "x2"), PERIOD, spread_by=ROLL_CALL)
-        return joined.withColumns({name: F.transform("seats", partial(F.get, name)) for name in ("x1", "x2")})
-
-    def _next_paths(self, paths: DataFrame) -> DataFrame:
-        sums = ", ".join(f"{name} double" for name in EVIDENCE)
-        arrays = ", ".join(f"{name} array<double>" for name in ("x1", "x2", "error1", "error2"))
-        drift = self.settings.drift
-        moved = (
-            self._placed_roll_calls(paths)
-            .mapInArrow(_evidence, f"chamber_id bigint, period int, seat int, {sums}")
-            .groupBy(*PERIOD, "seat")
-            .agg(*(F.sum(name).alias(name) for name in EVIDENCE))
-            .groupBy("chamber_id")
-            .applyInArrow(
-                lambda evidence: _paths(evidence, drift),
-                f"chamber_id bigint, period int, {arrays}, n_votes array<bigint>, move double",
-            )
-        )
-        return materialize(moved, "paths")
+        seats = materialize(_seats(sides, roster), "seats")
+        self.settings = settings
+        self.roll_calls = materialize(_roll_calls(sides, seats, settings.months_per_period), "votes")
+        self.paths = materialize(_fit(self.roll_calls, settings), "paths")
 
-    def _seat_periods(self) -> DataFrame:
-        values = F.posexplode(F.arrays_zip("x1", "x2", "error1", "error2", "n_votes")).alias("seat", "values")
-        rows = self.paths.select(*PERIOD, values).select(*PERIOD, "seat", "values.*").where(F.col("n_votes") > 0)
-        return join_sized(rows, self.seats, ["chamber_id", "seat"])
+        by_seat = F.posexplode(F.arrays_zip(*PATH_ARRAYS, "n_votes")).alias("seat", "values")
+        cells = self.paths.select(*PERIOD, "move", by_seat).select(*PERIOD, "move", "seat", "values.*")
+        self.seat_periods = join_sized(cells.where(F.col("n_votes") > 0), seats.drop(*AXES), ["chamber_id", "seat"])
+        signs = (self._sign(axis).alias(f"{axis}_sign") for axis in AXES)
+        self.signs = materialize(self.seat_periods.groupBy("chamber_id").agg(*signs), "signs")
+
+    def _sign(self, axis: str) -> Column:
+        """Aggregate: the factor that makes the left party, or without it the first name, negative on an axis."""
+        party_mean = F.avg(F.when(F.col("party") == self.settings.left_party, F.col(axis)))
+        return F.when(F.coalesce(party_mean, F.avg(F.when(F.col("seat") == 0, F.col(axis)))) > 0, -1).otherwise(1)
 
     def _oriented(self, rows: DataFrame, names: list[str], spread_by: list[str]) -> DataFrame:
-        """Mirror two columns so that the left party, or without it the first name, is negative on both axes."""
-        signs = []
-        for axis in ("x1", "x2"):
-            party_mean = F.avg(F.when(F.col("party") == self.settings.left_party, F.col(axis)))
-            signs.append(F.when(F.coalesce(party_mean, F.min_by(axis, F.struct("seat", "period"))) > 0, -1).otherwise(1))
-        mirrors = materialize(self._seat_periods().groupBy("chamber_id").agg(F.array(*signs).alias("signs")), "mirrors")
-        joined = join_skewed(rows, mirrors, ["chamber_id"], spread_by=spread_by, skew_like=self.roll_calls)
-        return joined.withColumns({name: F.col(name) * F.get("signs", axis) for axis, name in enumerate(names)}).drop("signs")
+        signed = join_skewed(rows, self.signs, ["chamber_id"], spread_by=spread_by, skew_like=self.roll_calls)
+        mirrored = {name: F.col(name) * F.col(f"{axis}_sign") for name, axis in zip(names, AXES)}
+        return signed.withColumns(mirrored).select(*rows.columns)
 
     def positions(self) -> DataFrame:
-        """Each member's position, with 95% intervals, in every period in which they took a side."""
+        """Each member's position, with 95% intervals, in every period in which they took a side.
+
+        ``converged`` is false where a chamber was still moving after the last pass, as one with hardly any
+        second dimension may be.
+        """
         first_month = F.col("period") * self.settings.months_per_period
         intervals = [
             (F.col(f"x{axis}") + sign * Z_95 * F.col(f"error{axis}")).alias(f"x{axis}{suffix}")
             for axis in (1, 2)
             for suffix, sign in (("", 0), ("_low", -1), ("_high", 1))
         ]
-        period_start = F.make_date(F.floor(first_month / 12), first_month % 12 + 1, F.lit(1)).alias("period_start")
-        oriented = self._oriented(self._seat_periods(), ["x1", "x2"], ["seat"])
-        return oriented.select(*PERSON, "party", period_start, "n_votes", *intervals)
+        return self._oriented(self.seat_periods, AXES, ["seat"]).select(
+            *PERSON,
+            "party",
+            F.make_date(F.floor(first_month / 12), first_month % 12 + 1, F.lit(1)).alias("period_start"),
+            "n_votes",
+            *intervals,
+            (F.col("move") < self.settings.tolerance).alias("converged"),
+        )
 
     def cutting_lines(self) -> DataFrame:
         """Each roll call's line with standard errors, and how many of its votes fall on the expected side."""
-        numbers = ", ".join(f"{name}{suffix} double" for suffix in ("", "_error") for name in ("intercept", "slope1", "slope2"))
-        schema = f"{self.roll_calls.select(*ROLL_CALL).schema.toDDL()}, {numbers}, n_votes bigint, n_explained bigint"
-        return self._oriented(self._placed_roll_calls(self.paths).mapInArrow(_cutting_lines, schema), ["slope1", "slope2"], ROLL_CALL)
+        lines = _placed(self.roll_calls, self.paths).mapInArrow(_cutting_lines, LINES_SCHEMA)
+        return self._oriented(lines, ["slope1", "slope2"], ROLL_CALL)

@@ -87,12 +87,13 @@ def infer_party(ballots: DataFrame, roster: DataFrame) -> DataFrame:
     )
     sizes = people.where(is_known).groupBy("chamber_id", "party").count()
     likeliest = (
-        join_sized(fits, sizes, ["chamber_id", "party"])
+        join_skewed(fits, sizes, ["chamber_id", "party"], spread_by=["member"], skew_like=people)
         .groupBy(*PERSON)
         .agg(F.min_by("party", F.struct(-F.col("evidence") - F.log("count"), "party")).alias("likeliest"))
     )
     largest = sizes.groupBy("chamber_id").agg(F.min_by("party", F.struct(-F.col("count"), "party")).alias("largest"))
-    answered = join_sized(join_sized(people.where(~is_known), largest, ["chamber_id"], "left"), likeliest, PERSON, "left")
+    asked = join_skewed(people.where(~is_known), largest, ["chamber_id"], "left", spread_by=["member"])
+    answered = join_sized(asked, likeliest, PERSON, "left")
     return answered.select(*PERSON, "party", F.coalesce("likeliest", "largest").alias("predicted_party"))
 
 

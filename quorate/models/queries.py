@@ -40,6 +40,12 @@ def dynamic_ideal_points(
     return positions
 
 
+def cutting_lines(spark: SparkSession, data_dir: str, *, months_per_period: int = 6) -> DataFrame:
+    """The line along which each roll call divided the members of ``dynamic_ideal_points``, and how cleanly."""
+    tables = Archive(spark, data_dir)
+    return DriftModel(tables.ballots, tables.roster, DriftSettings(months_per_period)).cutting_lines()
+
+
 def predict_absentee_votes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """How absent members would have voted, with the error on held-out votes stored beside a baseline's."""
     tables, output = Archive(spark, data_dir), output or scratch_folder(spark, "absentee-model")

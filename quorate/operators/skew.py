@@ -1,4 +1,4 @@
-"""Joins that stay balanced when one key, such as a budget voted line by line, holds most rows."""
+"""Keeping tasks balanced, above all when one key, such as a budget voted line by line, holds most rows."""
 
 from __future__ import annotations
 
@@ -10,12 +10,27 @@ from pyspark.sql import functions as F
 from quorate.session import shuffle_partitions
 
 MOST_HOT_KEYS = 2_000
+# Spark reads 4 MB in one task by default, so with less than this per core over half of the cores are idle.
+SMALLEST_SPLIT = 2 * 1024 * 1024
+
+
+def planned_bytes(frame: DataFrame) -> int:
+    """The planner's size for a frame: that of its files, or for a join the product of both sides."""
+    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether the planner's size for a frame is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    threshold = frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()) <= threshold
+    """Whether a frame's planned size is within ``spark.sql.autoBroadcastJoinThreshold``."""
+    return planned_bytes(frame) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
+def spread_if_small(frame: DataFrame, by: Sequence[str], bytes_per_core: int = SMALLEST_SPLIT) -> DataFrame:
+    """Deal rows over all cores if their files are too small to be read by all; a large input is not shuffled.
+
+    This pays where the work on a row, such as parsing or encoding it, costs far more than reading it.
+    """
+    cores = frame.sparkSession.sparkContext.defaultParallelism
+    return frame.repartition(cores, *by) if planned_bytes(frame) < cores * bytes_per_core else frame
 
 
 def has_hot_key(frame: DataFrame, key: Sequence[str]) -> Column:

@@ -10,11 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorate.functions.votes import FOCUS_PARTY
-from quorate.plans import build, ingest, load, publish, revisions, stored_view
+from quorate.plans import build, coverage, ingest, load, publish, revisions, stored_view
 from quorate.plans.build import DEFAULT_TERM, Build, staged_build
 from quorate.plans.project import Project
 from quorate.reports.view import VIEW_ORDER
-from quorate.schemas import LINE, MEASURES, TIME
+from quorate.schemas import MEASURES, SITTING_DOCS, TIME
 from quorate.session import run_together, scratch_folder
 from quorate.sources import measure_pages
 from quorate.sources.archive import Archive
@@ -100,7 +100,9 @@ def build_tables(
         for name, table in (("measures", store.measures), ("results", store.results), ("ballots", store.ballots))
     )
     stacked = measures.unionByName(results, allowMissingColumns=True).unionByName(ballots, allowMissingColumns=True)
-    return stacked.select("table_name", "chamber_id", *MEASURES.columns, "vote_date", "roll_no", "outcome", *LINE[:2])
+    return stacked.select(
+        "table_name", "chamber_id", *MEASURES.columns, "vote_date", "roll_no", "outcome", "member", "vote"
+    )
 
 
 def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,6 +112,19 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     return load.key_violations(archive.ballots, built.ballots(), archive.results, built.results())
 
 
+def build_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many staged lines the build silently drops, and what has to be fetched or repaired to keep them."""
+    archive = Archive(spark, data_dir)
+    return coverage.build_loss_audit(archive.staged_ballots, *build.saved_lookups(archive))
+
+
+def sitting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each known sitting has come: listed, downloaded, staged or stored."""
+    archive = Archive(spark, data_dir)
+    documents = archive.table(SITTING_DOCS)
+    return coverage.sitting_coverage(archive.index_pages, documents, archive.staged_ballots, archive.ballots)
+
+
 def load_roster(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Load the roster from CSV twice, which must double nobody, and return the verdict on each row."""
     store = Store(spark, output or scratch_folder(spark, "roster-load"))

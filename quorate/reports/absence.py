@@ -1,4 +1,4 @@
-"""Who misses votes. Ballots are reduced to one row per person and day or year before any window or join."""
+"""Who misses votes. No window spans more than one person's days, or the ballots of one of those days."""
 
 from __future__ import annotations
 
@@ -7,10 +7,11 @@ from pyspark.sql import functions as F
 
 from quorate.functions.ratios import percent, zero_fill
 from quorate.functions.votes import attendance_counts, is_absent
-from quorate.operators.skew import join_sized
+from quorate.operators.skew import join_sized, join_skewed
+from quorate.reports.committees import named_referrals
 from quorate.reports.parties import party_of_each
 from quorate.reports.view import SEAT
-from quorate.schemas import PERSON
+from quorate.schemas import PERSON, ROLL_CALL
 
 
 def absence_ranking(tallies: DataFrame, roster: DataFrame) -> DataFrame:
@@ -94,3 +95,21 @@ def absence_subtotals(ballots: DataFrame, roster: DataFrame) -> DataFrame:
     )
     absence_pct = percent(F.col("n_absent"), F.col("n_ballots"))
     return totals.select("depth", *levels, "n_ballots", "n_absent", "n_absentees", absence_pct.alias("absence_pct"))
+
+
+def selective_absence(ballots: DataFrame, measures: DataFrame) -> DataFrame:
+    """Whether members step out for some committees' measures, judged on the days they attended at all.
+
+    ``expected`` is how many of a committee's roll calls they would have missed had each day's absences fallen
+    evenly on that day's roll calls. There is a row wherever they missed one.
+    """
+    day, absent = Window.partitionBy(*PERSON, "vote_date"), is_absent().cast("int")
+    partly_missed = ballots.select(*ROLL_CALL, "member", absent.alias("absent"), F.avg(absent).over(day).alias("rate"))
+    partly_missed = partly_missed.where((F.col("rate") > 0) & (F.col("rate") < 1))
+    return (
+        join_skewed(partly_missed, named_referrals(measures), ["measure_id"], spread_by=ROLL_CALL, skew_like=ballots)
+        .groupBy(*PERSON, "committee")
+        .agg(F.sum("absent").alias("n_stepped_out"), F.sum("rate").alias("expected"))
+        .where(F.col("n_stepped_out") > 0)
+        .withColumn("excess", F.col("n_stepped_out") - F.col("expected"))
+    )

@@ -107,10 +107,27 @@ def cross_party_pairs(pairs: DataFrame, party: str, *, symmetric: bool = False)
     return crossing.withColumnsRenamed({"b_member": "member", "b_party": "party"})
 
 
+def _every_party_in_focus(pairs: DataFrame) -> DataFrame:
+    """``cross_party_pairs``, symmetric, for each ``focus_party``."""
+    directed = both_directions(pairs.where(F.col("a_party") != F.col("b_party")), A_SIDE, B_SIDE)
+    return directed.withColumnsRenamed({"a_party": "focus_party", "b_member": "member", "b_party": "party"})
+
+
 def _best_percent() -> Column:
     return F.max(percent(F.col("n_agreed"), F.col("n_shared"))).alias("agreement_pct")
 
 
+def _party_means(outsiders: DataFrame, *by: str) -> DataFrame:
+    return outsiders.groupBy(*by, "party").agg(
+        F.count("*").alias("n_pairs"), mean_percent(F.col("n_agreed"), F.col("n_shared")).alias("agreement_pct")
+    )
+
+
+def _closest_party(party_means: DataFrame, *by: str) -> DataFrame:
+    closest_first = Window.partitionBy(*by).orderBy(F.desc("agreement_pct"), "party")
+    return party_means.withColumn("place", F.row_number().over(closest_first)).where(F.col("place") == 1).drop("place")
+
+
 def member_affinity(pairs: DataFrame, party: str, *, symmetric: bool = False) -> DataFrame:
     """Each outsider's highest agreement with any member of the focus party."""
     best = cross_party_pairs(pairs, party, symmetric=symmetric).groupBy(*PERSON, "party").agg(_best_percent())
@@ -119,10 +136,8 @@ def member_affinity(pairs: DataFrame, party: str, *, symmetric: bool = False) ->
 
 def member_affinity_all_parties(pairs: DataFrame) -> DataFrame:
     """The symmetric member affinity for every focus party at once, naming the closest focus member."""
-    directed = both_directions(pairs.where(F.col("a_party") != F.col("b_party")), A_SIDE, B_SIDE)
-    renamed = directed.withColumnsRenamed({"a_party": "focus_party", "b_member": "member", "b_party": "party"})
     closeness = F.struct(-share(F.col("n_agreed"), F.col("n_shared")), "a_member")
-    return renamed.groupBy("chamber_id", "focus_party", "member", "party").agg(
+    return _every_party_in_focus(pairs).groupBy("chamber_id", "focus_party", "member", "party").agg(
         F.min_by("a_member", closeness).alias("closest_member"), _best_percent()
     )
 
@@ -136,19 +151,20 @@ def best_agreement_by_committee(pairs: DataFrame, party: str, *, symmetric: bool
 
 def party_agreement_by_committee(pairs: DataFrame, party: str, *, symmetric: bool = False) -> DataFrame:
     """Each other party's agreement with the focus party per committee; every pair weighs the same."""
-    outsiders = cross_party_pairs(pairs, party, symmetric=symmetric)
-    return outsiders.groupBy("chamber_id", "committee", "party").agg(
-        F.count("*").alias("n_pairs"), mean_percent(F.col("n_agreed"), F.col("n_shared")).alias("agreement_pct")
-    )
+    return _party_means(cross_party_pairs(pairs, party, symmetric=symmetric), "chamber_id", "committee")
 
 
 def committee_affinity(pairs: DataFrame, party: str, *, symmetric: bool = False) -> DataFrame:
     """The party closest to the focus party on each committee's measures, least agreement first."""
-    closest_first = Window.partitionBy("chamber_id", "committee").orderBy(F.desc("agreement_pct"), "party")
+    means = party_agreement_by_committee(pairs, party, symmetric=symmetric)
     return (
-        party_agreement_by_committee(pairs, party, symmetric=symmetric)
-        .withColumn("place", F.row_number().over(closest_first))
-        .where(F.col("place") == 1)
+        _closest_party(means, "chamber_id", "committee")
         .select("chamber_id", committee_label(F.col("committee")).alias("committee"), "party", "agreement_pct")
         .orderBy("chamber_id", "agreement_pct", F.asc_nulls_last("committee"), "party")
     )
+
+
+def committee_affinity_all_parties(pairs: DataFrame) -> DataFrame:
+    """The symmetric committee affinity for every focus party at once, with the committees' full names."""
+    by = ["chamber_id", "committee", "focus_party"]
+    return _closest_party(_party_means(_every_party_in_focus(pairs), *by), *by)

@@ -5,9 +5,10 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from quorate.functions.ratios import percent
 from quorate.functions.text import first_that_applies
-from quorate.functions.votes import ABSENT, ABSTAINED, NO, YES, is_absent, is_defeat, side_counts, takes_a_side
-from quorate.operators.ordered import with_previous
+from quorate.functions.votes import ABSENT, ABSTAINED, NO, YES, is_absent, is_defeat, side, side_counts, takes_a_side
+from quorate.operators.ordered import with_position, with_previous, with_stretch
 from quorate.operators.skew import has_hot_key, join_skewed
 from quorate.schemas import PERSON, ROLL_CALL
 from quorate.session import materialize
@@ -58,19 +59,19 @@ def vote_switches(ballots: DataFrame) -> DataFrame:
 
 
 def matrix_legend(ballots: DataFrame) -> DataFrame:
-    """The ``position``, from 1, of each voter among the matrix columns of their chamber."""
-    position = F.row_number().over(Window.partitionBy("chamber_id").orderBy("member"))
-    return ballots.select(*PERSON).distinct().select("chamber_id", position.alias("position"), "member")
+    """The ``position``, from 1, of each voter among the ``width`` matrix columns of their chamber."""
+    chamber, order = ["chamber_id"], ["member"]
+    placed = with_position(with_stretch(ballots.select(*PERSON).distinct(), chamber, order), chamber, order)
+    return placed.select(*chamber, F.col("position").cast("int"), *order, F.col("group_size").cast("int").alias("width"))
 
 
 def vote_matrix(ballots: DataFrame, legend: DataFrame) -> DataFrame:
     """One row per roll call, whose ``codes`` hold one letter for each voter in the legend."""
-    places = legend.withColumn("width", F.count("*").over(Window.partitionBy("chamber_id")).cast("int"))
     code = first_that_applies({letter: F.col("vote") == vote for letter, vote in VOTE_CODES.items()}, OTHER_VOTE)
     # Position and letter travel as one integer, which sorts by position.
     cell = F.shiftleft("position", 8) + F.ascii(code)
     rows = (
-        join_skewed(ballots, places, PERSON, spread_by=ROLL_CALL)
+        join_skewed(ballots, legend, PERSON, spread_by=ROLL_CALL)
         .groupBy(*ROLL_CALL, "width")
         .agg(F.sort_array(F.collect_list(cell)).alias("cells"))
     )
@@ -95,3 +96,20 @@ def measure_histories(results: DataFrame) -> DataFrame:
         F.max_by("outcome", F.struct("vote_date", "roll_no")).alias("final_outcome"),
     )
     return histories.withColumn("revived", (F.col("n_defeats") > 0) & ~is_defeat("final_outcome"))
+
+
+def pivotal_votes(ballots: DataFrame) -> DataFrame:
+    """How often each member alone could have turned a roll call by changing sides. It carries if yes exceeds no."""
+    sides = ballots.where(takes_a_side()).select(*ROLL_CALL, "member", side().alias("side"))
+    margin = F.col("margin")
+    turns = (margin > 0) != (margin - 2 * F.col("side") > 0)
+    return (
+        sides.withColumn("margin", F.sum("side").over(Window.partitionBy(*ROLL_CALL)))
+        .groupBy(*PERSON)
+        .agg(
+            F.count("*").alias("n_votes"),
+            F.count_if(turns & (margin > 0)).alias("n_carried"),
+            F.count_if(turns & (margin <= 0)).alias("n_blocked"),
+        )
+        .withColumn("pivotal_pct", percent(F.col("n_carried") + F.col("n_blocked"), F.col("n_votes")))
+    )

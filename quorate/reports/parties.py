@@ -108,3 +108,19 @@ def decisive_absences(ballots: DataFrame, roster: DataFrame) -> DataFrame:
     )
     would_carry = yes + F.col("added_yes") > no + F.col("added_no")
     return totals.where(would_carry != (yes > no)).withColumn("would_carry", would_carry)
+
+
+def party_line_votes(ballots: DataFrame, roster: DataFrame) -> DataFrame:
+    """Polarization per year: roll calls on which the majorities of the two parties with most votes there clashed."""
+    yes, no = F.col("n_yes"), F.col("n_no")
+    stance = F.struct((-yes - no).alias("smallness"), "party", F.signum(yes - no).alias("lean"))
+    first, second = (F.get("stances", place)["lean"] for place in (0, 1))
+    return (
+        party_tallies(ballots.where(takes_a_side()), roster)
+        .groupBy(*ROLL_CALL)
+        .agg(F.sort_array(F.collect_list(stance)).alias("stances"))
+        .where(F.size("stances") > 1)
+        .groupBy("chamber_id", F.year("vote_date").alias("year"))
+        .agg(F.count("*").alias("n_roll_calls"), F.count_if(first * second < 0).alias("n_party_line"))
+        .withColumn("party_line_pct", percent(F.col("n_party_line"), F.col("n_roll_calls")))
+    )

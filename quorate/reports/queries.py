@@ -87,6 +87,11 @@ def committee_affinity(
     return affinity.committee_affinity(pairs, party, symmetric=symmetric)
 
 
+def committee_affinity_all_parties(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every party's closest other party on each committee's measures, regardless of name order."""
+    return affinity.committee_affinity_all_parties(_pairs(Archive(spark, data_dir), by_committee=True))
+
+
 def days_missed(spark: SparkSession, data_dir: str) -> DataFrame:
     """Absences by sitting day: whole days missed and days partly missed."""
     tables = Archive(spark, data_dir)
@@ -109,6 +114,12 @@ def absence_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return absence.absence_subtotals(tables.ballots, tables.roster)
 
 
+def selective_absence(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The committees on whose measures a member steps out more often than chance would have it."""
+    tables = Archive(spark, data_dir)
+    return absence.selective_absence(tables.ballots, tables.measures)
+
+
 def party_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:
     """How united each party votes, per chamber and year."""
     tables = Archive(spark, data_dir)
@@ -127,6 +138,12 @@ def party_agreement_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     return parties.party_agreement_trend(tables.ballots, tables.roster)
 
 
+def party_line_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of roll calls that set the two largest parties against each other, per chamber and year."""
+    tables = Archive(spark, data_dir)
+    return parties.party_line_votes(tables.ballots, tables.roster)
+
+
 def winning_coalitions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The combinations of parties that carry each chamber's contested votes."""
     tables = Archive(spark, data_dir)
@@ -144,6 +161,11 @@ def roll_call_tallies(spark: SparkSession, data_dir: str) -> DataFrame:
     return floor.roll_call_tallies(Archive(spark, data_dir).ballots)
 
 
+def pivotal_votes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How often each member's own vote decided a roll call."""
+    return floor.pivotal_votes(Archive(spark, data_dir).ballots)
+
+
 def vote_switches(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each time a member changed sides between roll calls on the same measure."""
     return floor.vote_switches(Archive(spark, data_dir).ballots)

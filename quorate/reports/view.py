@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorate.operators.skew import join_sized, join_skewed
+from quorate.operators.skew import join_sized, join_skewed, spread_if_small
 from quorate.schemas import PERSON, ROLL_CALL
 from quorate.session import materialize
 
@@ -31,7 +31,7 @@ def votes_view(ballots: DataFrame, roster: DataFrame, measures: DataFrame, resul
     """The view's rows. Measures are joined to roll calls, not ballots, which are many times more."""
     outcomes = results.select(*ROLL_CALL, "outcome")
     roll_calls = join_skewed(outcomes, committee_arrays(measures), ["measure_id"], spread_by=ROLL_CALL)
-    seated = join_skewed(ballots, roster, PERSON, spread_by=ROLL_CALL)
+    seated = join_skewed(spread_if_small(ballots, ROLL_CALL), roster, PERSON, spread_by=ROLL_CALL)
     return join_sized(seated, materialize(roll_calls, "roll-calls"), ROLL_CALL).select(*VIEW_COLUMNS)
 
 

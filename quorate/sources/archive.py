@@ -6,6 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorate import filesystem, schemas
+from quorate.operators.skew import spread_if_small
 from quorate.schemas import TableSpec
 
 HTTP_OK = 200
@@ -17,16 +18,6 @@ def is_ok_response() -> Column:
     return F.col("status").eqNullSafe(HTTP_OK)
 
 
-def spread(documents: DataFrame, size_in_bytes: int) -> DataFrame:
-    """Deal documents over all cores if their files are too small to keep the cores busy.
-
-    Parsing costs far more than reading, and a Parquet row group cannot be split. Large inputs have
-    enough row groups and are left where they are.
-    """
-    cores = documents.sparkSession.sparkContext.defaultParallelism
-    return documents.repartition(cores) if size_in_bytes < cores * ROW_GROUP_BYTES else documents
-
-
 class Archive:
     """Reads each input table with its declared schema."""
 
@@ -44,7 +35,8 @@ class Archive:
         return filesystem.size_in_bytes(self.spark, self._path(spec))
 
     def _documents(self, spec: TableSpec) -> DataFrame:
-        return spread(self.table(spec), self.size_in_bytes(spec))
+        """A table whose rows are costly to parse, and whose few row groups might leave most cores idle."""
+        return spread_if_small(self.table(spec), spec.key, ROW_GROUP_BYTES)
 
     @property
     def chambers(self) -> DataFrame:

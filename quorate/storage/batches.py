@@ -10,7 +10,7 @@ from pyspark.sql.types import StructField, StructType
 
 from quorate import filesystem
 from quorate.operators.ordered import latest
-from quorate.operators.skew import join_sized
+from quorate.operators.skew import join_skewed
 from quorate.schemas import BIGINT
 from quorate.session import no_rows
 
@@ -78,8 +78,8 @@ class KeyedTable:
         """The current rows, optionally as of before a batch and only those that equal a row of ``matching``."""
         versions = self._versions(self.compacted.batches(before), self.changes.batches(before))
         if matching is not None:
-            versions = join_sized(versions, matching, matching.columns, "left_semi").select(*versions.columns)
-        return latest(versions, self.key, [BATCH]).drop(BATCH)
+            versions = join_skewed(versions, matching, matching.columns, "left_semi", spread_by=self.key)
+        return latest(versions, self.key, [BATCH]).select(*self.changes.schema.names)
 
 
 def on_dates_of(stored: DataFrame, batch: DataFrame, date: str) -> DataFrame:

@@ -134,6 +134,16 @@ def dynamic_ideal_points(result, tables):
         assert ((result[f"{axis}_low"] < result[axis]) & (result[axis] < result[f"{axis}_high"])).all()
 
 
+def cutting_lines(result, tables):
+    tallies = tables.sql(f"""
+        SELECT {KEY}, n_yes + n_no AS n_votes, greatest(n_yes, n_no) FROM ({statement("roll_call_tallies")})
+        WHERE n_votes > 0
+    """).fetchall()
+    assert_same_rows(_rows(result, *ROLL_CALL, "n_votes"), (row[:-1] for row in tallies))
+    against_the_majority = result.n_votes.sum() - sum(row[-1] for row in tallies)
+    assert (result.n_votes - result.n_explained).sum() <= against_the_majority / 4
+
+
 def approx_committee_reach(result, tables):
     exact = tables.sql(f"""
         SELECT committee, year(vote_date) AS year, count(DISTINCT (chamber_id, member)), count(DISTINCT ({KEY}))

@@ -80,7 +80,8 @@ def test_a_suggestion_comes_from_the_whole_title_and_the_training_measures(spark
     assert rows_of(suggested) == [(5, True, "Aulas"), (6, False, "Aulas"), (7, False, "Salud")]
 
 
-def test_the_spatial_model_finds_planted_positions_and_the_member_who_crosses_the_floor(spark, archive_of):
+@pytest.mark.parametrize("task_ballots", [DriftSettings.task_ballots, 0], ids=["in_tasks", "in_stages"])
+def test_the_spatial_model_finds_planted_positions_and_a_member_who_crosses_the_floor(spark, archive_of, task_ballots):
     random, years = np.random.default_rng(0), range(2021, 2025)
     planted = np.tile(random.normal(size=(30, 2)), (len(years), 1, 1))
     planted[:, 0, 0] = [-1.2, -0.4, 0.4, 1.2]
@@ -92,7 +93,8 @@ def test_the_spatial_model_finds_planted_positions_and_the_member_who_crosses_th
             ballots += [ballot(f"m{seat:02}", str(vote), 1, date(year, 5, 3), roll_no) for seat, vote in enumerate(votes)]
     tables = Archive(spark, archive_of(ballots=ballots))
 
-    model = DriftModel(tables.ballots, tables.roster, DriftSettings(months_per_period=12, drift=0.25))
+    settings = DriftSettings(months_per_period=12, drift=0.25, task_ballots=task_ballots)
+    model = DriftModel(tables.ballots, tables.roster, settings)
     found = model.positions().orderBy("period_start", "member").toPandas()
     x, truth = found[["x1", "x2"]].to_numpy(), np.c_[planted.reshape(-1, 2), np.ones(len(found))]
     # The axes are only defined up to a linear map, so the planted positions are mapped onto them first.

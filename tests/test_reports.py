@@ -7,8 +7,9 @@ import pytest
 from quorate.plans.queries import votes_view
 from quorate.reports import affinity, queries
 from quorate.reports.view import VIEW_ORDER, tallies_of_view
-from quorate.sources import queries as source_queries
+from quorate.schemas import SITTING_DOCS
 from quorate.sources.archive import Archive
+from quorate.sources.sheets import parse_sheets, sheet_ballots, text_pages
 from tests.brute_force import KEY, party_agreement_on
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 from tests.samples import ballot, result
@@ -99,9 +100,10 @@ def test_the_sample_is_a_tenth_of_each_chamber_and_the_estimate_is_its_mean(spar
     assert_same_rows(estimates, queries.sampled_party_agreement(spark, awkward_dir).collect())
 
 
-def test_parsing_sheets_needs_neither_python_nor_a_keyed_shuffle(spark, tiny_dir, capsys):
-    plan = plan_of(source_queries.sheet_ballots(spark, tiny_dir), capsys)
-    assert "Python" not in plan and "hashpartitioning" not in plan
+def test_parsing_sheets_needs_neither_python_nor_a_shuffle(spark, tiny_dir, capsys):
+    ballots = sheet_ballots(parse_sheets(text_pages(Archive(spark, tiny_dir).table(SITTING_DOCS))))
+    plan = plan_of(ballots.select("doc_id", "member"), capsys)
+    assert "Python" not in plan and "Exchange" not in plan
     assert "ReadSchema: struct<doc_id:bigint,text:string>" in plan
 
 
