@@ -28,7 +28,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
             parser.add_argument(flag)
         else:
             parser.add_argument(flag, type=type(option.default), default=option.default, help="default: %(default)s")
-    parser.add_argument("--save", metavar="FOLDER", help="write the whole result below this folder instead of a preview")
+    parser.add_argument("--save", metavar="FOLDER", help="write the whole result here instead of showing a preview")
     parser.add_argument("--format", choices=SAVERS, default="parquet", help="for --save; default: %(default)s")
 
 

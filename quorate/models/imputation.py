@@ -55,7 +55,12 @@ def predict_absentee_votes(ballots: DataFrame, roster: DataFrame, model_path: st
     fit(rows.where(F.col("visible") != 0), features, F.col("yes"), F.lit(1), model_path)
     baseline = (F.coalesce(F.try_divide("floor_balance", "floor_votes"), F.lit(0.0)) + 1) / 2
     return rows.where(F.col("visible") == 0).select(
-        *ROLL_CALL, "member", "held_out", chance(features, model_path).alias("p_yes"), "yes", baseline.alias("p_baseline")
+        *ROLL_CALL,
+        "member",
+        "held_out",
+        chance(features, model_path).alias("p_yes"),
+        "yes",
+        baseline.alias("p_baseline"),
     )
 
 

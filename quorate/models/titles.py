@@ -42,7 +42,8 @@ def fit_word_weights(training: DataFrame) -> DataFrame:
     weights = join_skewed(telling, committees, ["committee"], spread_by=["word"], skew_like=both).select(
         "word", "committee", ((F.col("n_both") - by_chance) / (F.col("n_word") + DOUBT)).alias("weight")
     )
-    busiest = committees.select(F.lit(EVERY_TITLE), F.min_by("committee", F.struct(-F.col("count"), "committee")), F.lit(0))
+    most_used = F.min_by("committee", F.struct(-F.col("count"), "committee"))
+    busiest = committees.select(F.lit(EVERY_TITLE), most_used, F.lit(0))
     # Decimal weights add up the same in any order, so equal titles get equal suggestions.
     model = weights.where(F.col("weight") > 0).union(busiest)
     return model.withColumn("weight", F.col("weight").cast("decimal(8,7)"))
@@ -66,7 +67,8 @@ def suggest_committee(pages: DataFrame, output: str) -> DataFrame:
 
     The model and its held-out accuracy are stored in ``output``.
     """
-    measures = materialize(current_pages(parse_measure_pages(pages)).select("measure_id", "title", "committees"), "titles")
+    current = current_pages(parse_measure_pages(pages))
+    measures = materialize(current.select("measure_id", "title", "committees"), "titles")
     is_referred = F.coalesce(F.array_size("committees") > 0, F.lit(False))
     held_out = is_referred & (F.col("measure_id") % HELD_OUT_ONE_IN == 0)
     model = save_snapshot(fit_word_weights(measures.where(is_referred & ~held_out)), output, "title_model")

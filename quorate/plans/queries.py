@@ -30,10 +30,14 @@ def _before(rows: DataFrame, column: str, time: str) -> DataFrame:
 
 def _build_beside_copy(archive: Archive, table: StoredTable) -> Build:
     """Build the staged lines while the table that they are meant for is copied from the archive."""
-    return run_together(archive.spark, lambda: staged_build(archive), lambda: table.replace(archive.table(table.spec)))[0]
+    stored = archive.table(table.spec)
+    built, _ = run_together(archive.spark, lambda: staged_build(archive), lambda: table.replace(stored))
+    return built
 
 
-def ingest_sittings(spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False) -> DataFrame:
+def ingest_sittings(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False
+) -> DataFrame:
     """Turn the listed sittings' documents into CSV folders and return the ballots as read back."""
     archive, output = Archive(spark, data_dir), output or scratch_folder(spark, "ingest")
     folders = ingest.ingest_sittings(archive.index_pages, archive.sitting_docs, output, strict=strict)
@@ -41,10 +45,16 @@ def ingest_sittings(spark: SparkSession, data_dir: str, *, output: str | None =
 
 
 def ingest_pdf_files(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, pdf_folder: str | None = None, strict: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    pdf_folder: str | None = None,
+    strict: bool = False,
 ) -> DataFrame:
     """The ballots of the documents that exist only as PDF, or of the files in ``pdf_folder``."""
-    documents = read_pdf_folder(spark, pdf_folder) if pdf_folder else Archive(spark, data_dir).sitting_docs["doc_id", "pdf"]
+    archive = Archive(spark, data_dir)
+    documents = read_pdf_folder(spark, pdf_folder) if pdf_folder else archive.sitting_docs.select("doc_id", "pdf")
     return ingest.ingest_pdf_files(documents, output or scratch_folder(spark, "pdf-ingest"), strict=strict)
 
 

@@ -4,31 +4,16 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType
 
 from quorate.operators.skew import join_sized
 from quorate.reports.view import votes_view
-from quorate.schemas import BALLOTS, BIGINT, DATE, MEASURES, RESULTS, ROLL_CALL, ROSTER, SMALLINT, TEXT, TIME, columns
+from quorate.schemas import BALLOTS, MEASURES, RESULTS, ROLL_CALL, ROSTER, TIME, VOTES_SCHEMA, columns
 from quorate.session import materialize
 from quorate.sources.archive import Archive
 from quorate.storage.batches import BATCH, BatchTable
 from quorate.storage.snapshots import save_snapshot
 from quorate.storage.store import Store
 
-VIEW_SCHEMA = columns(
-    chamber_id=BIGINT,
-    measure_id=BIGINT,
-    vote_date=DATE,
-    roll_no=SMALLINT,
-    member=TEXT,
-    vote=TEXT,
-    party=TEXT,
-    district=SMALLINT,
-    measure_type=TEXT,
-    measure_no=SMALLINT,
-    committees=ArrayType(TEXT),
-    outcome=TEXT,
-)
 PROGRESS_SCHEMA = columns(ballots_through=TIME, results_through=TIME, nullable=("ballots_through", "results_through"))
 
 
@@ -38,7 +23,7 @@ def store_view(tables: Archive | Store, output: str) -> DataFrame:
 
 
 def read_view(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(VIEW_SCHEMA).parquet(f"{output}/votes")
+    return spark.read.schema(VOTES_SCHEMA).parquet(f"{output}/votes")
 
 
 def _time(text: str | None) -> Column:
@@ -64,7 +49,7 @@ class GrowingView:
 
     def __init__(self, spark: SparkSession, output: str):
         self.spark = spark
-        self.rows = BatchTable(spark, f"{output}/growing_votes/rows", VIEW_SCHEMA)
+        self.rows = BatchTable(spark, f"{output}/growing_votes/rows", VOTES_SCHEMA)
         self.progress = BatchTable(spark, f"{output}/growing_votes/progress", PROGRESS_SCHEMA)
 
     def _loaded_through(self) -> tuple[str | None, str | None]:
@@ -79,7 +64,8 @@ class GrowingView:
         refresh_no = self.progress.next_batch_no()
         ballots_after, results_after = self._loaded_through()
         ballots_through, results_through = _last_load(ballots, ballots_after), _last_load(results, results_after)
-        new_ballots, all_results = _loaded(ballots, ballots_after, ballots_through), _loaded(results, None, results_through)
+        new_ballots = _loaded(ballots, ballots_after, ballots_through)
+        all_results = _loaded(results, None, results_through)
         added = votes_view(new_ballots, roster, measures, all_results)
         if ballots_after is not None and results_through != results_after:
             new_results = materialize(_loaded(results, results_after, results_through), "new-results")

@@ -62,7 +62,8 @@ def matrix_legend(ballots: DataFrame) -> DataFrame:
     """The ``position``, from 1, of each voter among the ``width`` matrix columns of their chamber."""
     chamber, order = ["chamber_id"], ["member"]
     placed = with_position(with_stretch(ballots.select(*PERSON).distinct(), chamber, order), chamber, order)
-    return placed.select(*chamber, F.col("position").cast("int"), *order, F.col("group_size").cast("int").alias("width"))
+    position, width = F.col("position").cast("int"), F.col("group_size").cast("int").alias("width")
+    return placed.select("chamber_id", position, "member", width)
 
 
 def vote_matrix(ballots: DataFrame, legend: DataFrame) -> DataFrame:

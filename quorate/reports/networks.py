@@ -37,7 +37,9 @@ def _links(ballots: DataFrame, least_pct: int, least_shared: int) -> DataFrame:
     return graph_rows(both_directions(close), "chamber_id", "a", "b")
 
 
-def nearest_allies(ballots: DataFrame, roster: DataFrame, count: int = 3, least_shared: int = LEAST_SHARED) -> DataFrame:
+def nearest_allies(
+    ballots: DataFrame, roster: DataFrame, count: int = 3, least_shared: int = LEAST_SHARED
+) -> DataFrame:
     """Each listed member's closest partners in other parties."""
     pairs, parties = _acquainted(ballots, least_shared), party_of_each(roster)
     for end in ("a", "b"):

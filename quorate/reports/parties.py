@@ -48,7 +48,7 @@ def party_cohesion(ballots: DataFrame, roster: DataFrame) -> DataFrame:
 
 def party_loyalty(ballots: DataFrame, roster: DataFrame) -> DataFrame:
     """How often each member follows the majority of the rest of their party, where it has one."""
-    sides = with_party(ballots.where(takes_a_side()), roster).select(*ROLL_CALL, "member", "party", side().alias("side"))
+    sides = with_party(ballots.where(takes_a_side()), roster).withColumn("side", side())
     line = F.sum("side").over(Window.partitionBy(*ROLL_CALL, "party")) - F.col("side")
     return (
         sides.withColumn("line", line)
@@ -64,7 +64,8 @@ def party_agreement_trend(ballots: DataFrame, roster: DataFrame) -> DataFrame:
     roll_calls = gather_roll_calls(with_party(ballots, roster), "party").withColumn("month", month_of("vote_date"))
     # Within one party each two members meet in both orders, and every ballot also meets itself.
     orders = F.when(F.col("a") == F.col("b"), 2).otherwise(1)
-    n_pairs, n_agreed = (F.call_function("div", F.col(name) - F.col("n_own"), orders) for name in ("n_shared", "n_agreed"))
+    n_pairs = F.call_function("div", F.col("n_shared") - F.col("n_own"), orders)
+    n_agreed = F.call_function("div", F.col("n_agreed") - F.col("n_own"), orders)
     months = (
         pair_counts(roll_calls, ["chamber_id", "month"], with_self=True)
         .select("chamber_id", "a", "b", "month", n_pairs, n_agreed)

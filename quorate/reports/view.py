@@ -11,12 +11,11 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quorate.operators.skew import join_sized, join_skewed, spread_if_small
-from quorate.schemas import PERSON, ROLL_CALL
+from quorate.schemas import PERSON, ROLL_CALL, VOTES_SCHEMA
 from quorate.session import materialize
 
 MEASURE = ["measure_id", "measure_type", "measure_no"]
 SEAT = [*PERSON, "party", "district"]
-VIEW_COLUMNS = [*ROLL_CALL, "member", "vote", "party", "district", "measure_type", "measure_no", "committees", "outcome"]
 VIEW_ORDER = ["measure_id", "vote_date", "roll_no", "member"]
 
 
@@ -32,7 +31,7 @@ def votes_view(ballots: DataFrame, roster: DataFrame, measures: DataFrame, resul
     outcomes = results.select(*ROLL_CALL, "outcome")
     roll_calls = join_skewed(outcomes, committee_arrays(measures), ["measure_id"], spread_by=ROLL_CALL)
     seated = join_skewed(spread_if_small(ballots, ROLL_CALL), roster, PERSON, spread_by=ROLL_CALL)
-    return join_sized(seated, materialize(roll_calls, "roll-calls"), ROLL_CALL).select(*VIEW_COLUMNS)
+    return join_sized(seated, materialize(roll_calls, "roll-calls"), ROLL_CALL).select(*VOTES_SCHEMA.names)
 
 
 def measure_counts(measures: DataFrame) -> DataFrame:

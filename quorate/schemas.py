@@ -6,6 +6,7 @@ from collections.abc import Mapping
 from dataclasses import dataclass, field
 
 from pyspark.sql.types import (
+    ArrayType,
     BinaryType,
     DataType,
     DateType,
@@ -137,6 +138,22 @@ RESULTS = TableSpec(
 )
 STORED_TABLES = (ROSTER, MEASURES, BALLOTS, RESULTS)
 
+# The wide view over the four stored tables.
+VOTES_SCHEMA = columns(
+    chamber_id=BIGINT,
+    measure_id=BIGINT,
+    vote_date=DATE,
+    roll_no=SMALLINT,
+    member=TEXT,
+    vote=TEXT,
+    party=TEXT,
+    district=SMALLINT,
+    measure_type=TEXT,
+    measure_no=SMALLINT,
+    committees=ArrayType(TEXT),
+    outcome=TEXT,
+)
+
 # What a parsed line must satisfy for its fields to fit the stored tables.
 STORABLE_LINE = TableSpec(
     "storable_line",

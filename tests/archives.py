@@ -60,7 +60,7 @@ AWKWARD_TABLES = {
     """,
     "measure_pages": """
         FROM measure_pages
-        UNION ALL SELECT * REPLACE (-page_id AS page_id, 100000 AS measure_id, date_trunc('year', fetched_at) AS fetched_at)
+        UNION ALL SELECT -page_id, 100000, date_trunc('year', fetched_at), status, html
                   FROM measure_pages
     """,
     "ballot_files": """

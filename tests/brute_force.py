@@ -77,10 +77,13 @@ def name_match_candidates(result, tables):
         return "".join(c for c in unicodedata.normalize("NFD", name) if not unicodedata.combining(c)).lower()
 
     listed = tables.sql("SELECT DISTINCT chamber_id, member FROM roster WHERE member IS NOT NULL").fetchall()
-    unlisted = "SELECT chamber_id, member, count(*) FROM ballots ANTI JOIN roster USING (chamber_id, member) GROUP BY ALL"
+    unlisted = """
+        SELECT chamber_id, member, count(*) FROM ballots ANTI JOIN roster USING (chamber_id, member) GROUP BY ALL
+    """
     expected = []
     for chamber_id, member, n_ballots in tables.sql(unlisted).fetchall():
-        measured = ((edit_distance(fold(member), fold(name)), name) for chamber, name in listed if chamber == chamber_id)
+        colleagues = (name for chamber, name in listed if chamber == chamber_id)
+        measured = ((edit_distance(fold(member), fold(name)), name) for name in colleagues)
         distance, suggestion = min((pair for pair in measured if pair[0] <= 2), default=(None, None))
         expected.append((chamber_id, member, n_ballots, suggestion, distance))
     assert_same_rows(_rows(result), expected)
@@ -175,7 +178,9 @@ def approx_load_delay_quantiles(result, tables):
 def party_agreement_on(tables, roll_calls):
     """For every two parties, on how many of some roll calls they meet and their mean agreement there."""
     return tables.sql(f"""
-        WITH present AS (FROM ({statement("party_ballots")}) SEMI JOIN {roll_calls} USING ({KEY}) WHERE vote <> 'Ausente')
+        WITH present AS (
+            FROM ({statement("party_ballots")}) SEMI JOIN {roll_calls} USING ({KEY}) WHERE vote <> 'Ausente'
+        )
         SELECT party_a, party_b, count(*), avg(agreement)
         FROM (SELECT {KEY}, one.party AS party_a, other.party AS party_b, avg((one.vote = other.vote)::INT) AS agreement
               FROM present one JOIN present other USING ({KEY}) WHERE one.party < other.party GROUP BY ALL)

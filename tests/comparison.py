@@ -47,7 +47,8 @@ def assert_same_rows(actual, expected):
     actual, expected = in_order(actual), in_order(expected)
     for got, wanted in zip(actual, expected):
         if got != wanted:
-            assert got == tuple(pytest.approx(value, abs=1e-9) if isinstance(value, float) else value for value in wanted)
+            nearly = (pytest.approx(value, abs=1e-9) if isinstance(value, float) else value for value in wanted)
+            assert got == tuple(nearly)
     assert len(actual) == len(expected)
 
 

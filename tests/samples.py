@@ -21,7 +21,8 @@ def sheet(
     ballots=("Acosta, Ana      A favor", "Ortiz, Omar      En contra"),
     ending=("Certifico correcto", "Secretaría"),
 ):
-    return "\n".join(["Senado", "", f" {TITLE}", measure, "Para crear un registro.", result, when, header, *ballots, *ending])
+    lines = ["Senado", "", f" {TITLE}", measure, "Para crear un registro.", result, when, header, *ballots, *ending]
+    return "\n".join(lines)
 
 
 def index_row(label="3 de mayo de 2021", href="/votos/a.pdf", number="12"):

@@ -18,7 +18,7 @@ def half_up(fraction):
 
 
 def test_lines_lose_unicode_white_space_at_their_ends_only(spark):
-    cases = {" a  b\r\n\n\xa0\tc　\n": ["a  b", "c"], "": [], "\x1f": ["\x1f"], None: None}
+    cases = {" a  b\r\n\n\xa0\tc\u3000\n": ["a  b", "c"], "": [], "\x1f": ["\x1f"], None: None}
     check(spark, text.clean_lines, cases)
 
 
@@ -43,7 +43,8 @@ def test_spanish_dates(spark):
         "0 de mayo de 2021": None,
         None: None,
     }
-    check(spark, dates.spanish_date, cases | {f"1 de {name} de 2021": date(2021, n + 1, 1) for n, name in enumerate(dates.MONTHS)})
+    every_month = {f"1 de {name} de 2021": date(2021, month, 1) for month, name in enumerate(dates.MONTHS, start=1)}
+    check(spark, dates.spanish_date, cases | every_month)
 
 
 def test_a_date_at_the_end(spark):
@@ -70,12 +71,12 @@ def test_identifiers_and_ids(spark):
 
 
 def test_committee_labels(spark):
-    cases = {"Comisión de Salud y Comisión de Arte": "Salud y Arte", "Comisión Especial": "Comisión Especial", None: None}
+    cases = {"Comisión de Salud y Comisión de Arte": "Salud y Arte", "Comisión Total": "Comisión Total", None: None}
     check(spark, measures.committee_label, cases)
 
 
 def test_every_small_fraction_rounds_half_up(spark):
-    fractions = spark.range(1, 201).select(F.explode(F.sequence(F.lit(0), "id")).alias("part"), F.col("id").alias("whole"))
+    fractions = spark.range(1, 201).select(F.explode(F.sequence(F.lit(0), "id")), "id").toDF("part", "whole")
     rounded = fractions.select("*", ratios.percent(F.col("part"), F.col("whole"))).collect()
     assert (23, 160, Decimal("14.38")) in rounded
     assert all(percent == half_up(Fraction(part, whole)) for part, whole, percent in rounded)
@@ -88,11 +89,11 @@ def test_a_mean_of_endless_decimals_that_lies_half_way_rounds_up(spark):
 
 
 def test_folding_names(spark):
-    check(spark, names.folded, {"ÑARVÉS,  Güe": "narves,  gue", "Morán": "moran", None: None})
+    check(spark, names.folded, {"ÑARVÉS,  Güe": "narves,  gue", "Mora\u0301n": "moran", None: None})
 
 
 def test_spanish_name_order(spark):
-    in_order = ["Álmizr", "de la Urdiv", "dela", "falbr", "Falbr", "Fálbr", "Nuzr", "Ñarv", "Ñarv", "Olbr"]
+    in_order = ["Álmizr", "de la Urdiv", "dela", "falbr", "Falbr", "Fálbr", "Nuzr", "N\u0303arv", "Ñarv", "Olbr"]
     pairs = spark.createDataFrame([(a, b) for a in in_order for b in in_order], "a string, b string")
     for a, b, precedes in pairs.select("*", names.precedes(pairs.a, pairs.b, "es")).collect():
         assert precedes == (in_order.index(a) < in_order.index(b))

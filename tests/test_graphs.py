@@ -32,7 +32,8 @@ def test_components_follow_chains(spark, task_rows):
 
 
 def test_hops_name_the_least_neighbour_on_a_shortest_path(spark, task_rows):
-    graphs = spark.createDataFrame(graph("abcdef", *both_ways("ed", "ec", "da", "ca", "ab", "cd"), sources="e") + LONER, SCHEMA)
+    edges = both_ways("ed", "ec", "da", "ca", "ab", "cd")
+    graphs = spark.createDataFrame(graph("abcdef", *edges, sources="e") + LONER, SCHEMA)
     assert rows_of(hops_from_sources(graphs, task_rows)) == [
         (1, "a", 2, "c"),
         (1, "b", 3, "a"),

@@ -16,7 +16,19 @@ from quorate.sources.archive import Archive
 from quorate.storage.batches import BatchTable
 from quorate.storage.store import Store
 from tests.comparison import assert_matches_sql, files_in, rows_of
-from tests.samples import MAY_3, at, ballot, bill, index_page, index_row, measure_page, referral, response, result, sheet
+from tests.samples import (
+    MAY_3,
+    at,
+    ballot,
+    bill,
+    index_page,
+    index_row,
+    measure_page,
+    referral,
+    response,
+    result,
+    sheet,
+)
 
 MAY_4, MAY_5, JUNE_1 = date(2021, 5, 4), date(2021, 5, 5), date(2021, 6, 1)
 
@@ -88,7 +100,8 @@ def test_resuming_redoes_unrecorded_sittings_and_skips_finished_ones(spark, arch
 
     assert after_first.items() < after_second.items()
     assert files_in(f"{output}/sittings") == after_second
-    assert rows_of(ingest.ingest_progress(spark, output)) == [(1, MAY_3, 1, 1, 2), (1, MAY_4, 3, 1, 0), (1, MAY_5, 4, 2, 1)]
+    progress = rows_of(ingest.ingest_progress(spark, output), "sitting_date", "doc_id", "run_no", "n_ballots")
+    assert progress == [(MAY_3, 1, 1, 2), (MAY_4, 3, 1, 0), (MAY_5, 4, 2, 1)]
 
 
 def test_the_project_resumes_after_its_last_finished_stage(spark, archive, output, stopped_at):
@@ -103,13 +116,15 @@ def test_the_project_resumes_after_its_last_finished_stage(spark, archive, outpu
     ]
     assert Project(archive, output, party="AZR").run().count() == 2
     assert finished.items() < files_in(output).items()
-    assert {path.name for path in Path(output, "export").iterdir()} == {*REPORTS, *(spec.name for spec in STORED_TABLES)}
-    assert rows_of(spark.read.parquet(f"{output}/reports/key_violations"), "key_text", "n_incoming") == [("Ortiz, Omar", 2)]
+    exported = {path.name for path in Path(output, "export").iterdir()}
+    assert exported == {*REPORTS, *(spec.name for spec in STORED_TABLES)}
+    violations = spark.read.parquet(f"{output}/reports/key_violations")
+    assert rows_of(violations, "key_text", "n_incoming") == [("Ortiz, Omar", 2)]
     assert reasons(spark, output, "bill_responses") == ["null_node"]
 
 
 def test_the_roster_takes_each_person_once(spark, store):
-    first = [(1, "A", "MVC", 0), (1, "A", "MVC", 0), (1, "", "MVC", 0), (1, None, "X", 0), (1, "B", "X", 1), (1, "B", "X", 2)]
+    first = [(1, "A", "MVC", 0)] * 2 + [(1, "", "MVC", 0), (1, None, "X", 0), (1, "B", "X", 1), (1, "B", "X", 2)]
     for rows in (first, first, [(1, "A", "AZR", 0), (2, "A", "AZR", 0)]):
         verdicts = load.load_roster(store, spark.createDataFrame(rows, ROSTER.schema))
     assert rows_of(verdicts, "chamber_id", "status") == [(1, "conflict"), (2, "loaded")]
@@ -136,7 +151,8 @@ def test_appending_ballots_twice(spark, store):
 
 
 def test_appending_results_twice(spark, store):
-    incoming = spark.createDataFrame([result("Aprobada"), result("Aprobada", chamber_id=2), result("Recibido")], RESULTS.schema)
+    rows = [result("Aprobada"), result("Aprobada", chamber_id=2), result("Recibido")]
+    incoming = spark.createDataFrame(rows, RESULTS.schema)
     assert [load.append_results(store, incoming).count() for _ in range(2)] == [2, 0]
     assert rows_of(store.results.read(), "outcome") == [("Aprobada",), ("Recibido",)]
 
@@ -145,7 +161,8 @@ def test_a_merge_rewrites_only_the_months_that_change(spark, store):
     stored = [ballot("A", "x"), ballot("B", "x"), ballot("J", "x", vote_date=JUNE_1)]
     store.ballots.replace(spark.createDataFrame(stored, BALLOTS.schema))
     june = files_in(f"{store.ballots.path}/vote_month=2021-06-01")
-    delivered = [ballot("A", "new", loaded_at=at(-1)), ballot("A", "older", loaded_at=at(-2)), ballot("C", "x"), stored[2]]
+    corrections = [ballot("A", "new", loaded_at=at(-1)), ballot("A", "older", loaded_at=at(-2))]
+    delivered = [*corrections, ballot("C", "x"), stored[2]]
     lines = spark.createDataFrame(delivered, BALLOTS.schema).withColumnRenamed("loaded_at", "received_at")
     lines = lines.withColumn("line_id", F.length("vote"))
 
@@ -164,7 +181,9 @@ def test_a_merge_rewrites_only_the_months_that_change(spark, store):
 def test_a_refreshed_view_equals_one_built_whole(spark, awkward_dir, output, stopped_at):
     tables, view = Archive(spark, awkward_dir), GrowingView(spark, output)
     everything = tables.ballots, tables.roster, tables.measures, tables.results
-    view.refresh(tables.ballots.where("loaded_at < '2024'"), *everything[1:3], tables.results.where("loaded_at < '2023'"))
+    early_ballots = tables.ballots.where("loaded_at < '2024'")
+    early_results = tables.results.where("loaded_at < '2023'")
+    view.refresh(early_ballots, tables.roster, tables.measures, early_results)
     first_files = files_in(output)
     with stopped_at(view.progress, "write"):
         view.refresh(*everything)

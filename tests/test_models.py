@@ -75,7 +75,10 @@ def test_a_suggestion_comes_from_the_whole_title_and_the_training_measures(spark
         6: ("Para " + "algo " * 3_000 + "ESCUELAS", []),
         7: ("", []),
     }
-    pages = [(key, key, at(), 200, measure_page(referral(*names), title=title)) for key, (title, names) in examples.items()]
+    pages = [
+        (measure_id, measure_id, at(), 200, measure_page(referral(*committees), title=title))
+        for measure_id, (title, committees) in examples.items()
+    ]
     suggested = titles.suggest_committee(spark.createDataFrame(pages, schemas.MEASURE_PAGES.schema), output)
     assert rows_of(suggested) == [(5, True, "Aulas"), (6, False, "Aulas"), (7, False, "Salud")]
 
@@ -90,7 +93,8 @@ def test_the_spatial_model_finds_planted_positions_and_a_member_who_crosses_the_
         for roll_no in range(150):
             leaning = random.normal() + positions @ random.normal(size=2, scale=(3, 1.5)) + random.logistic(size=30)
             votes = np.where(leaning > 0, "A favor", "En contra")
-            ballots += [ballot(f"m{seat:02}", str(vote), 1, date(year, 5, 3), roll_no) for seat, vote in enumerate(votes)]
+            for seat, vote in enumerate(votes.tolist()):
+                ballots.append(ballot(f"m{seat:02}", vote, vote_date=date(year, 5, 3), roll_no=roll_no))
     tables = Archive(spark, archive_of(ballots=ballots))
 
     settings = DriftSettings(months_per_period=12, drift=0.25, task_ballots=task_ballots)

@@ -27,7 +27,8 @@ def skewed(spark):
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_a_salted_join_equals_a_plain_one(spark, skewed, no_broadcast, how):
     lookup = spark.createDataFrame([(0, "a"), (0, "b"), (5, "c"), (None, "d"), (500, "e")], "key long, value string")
-    assert rows_of(join_skewed(skewed, lookup, ["key"], how, spread_by=["id"])) == rows_of(skewed.join(lookup, "key", how))
+    salted = join_skewed(skewed, lookup, ["key"], how, spread_by=["id"])
+    assert rows_of(salted) == rows_of(skewed.join(lookup, "key", how))
 
 
 def test_a_salted_join_spreads_the_hot_key(spark, skewed, no_broadcast, settings):
@@ -50,7 +51,8 @@ def test_stretches_give_the_same_answers_as_one_window(skewed):
 
 
 def test_earliest_and_latest_keep_whole_rows(spark):
-    rows = spark.createDataFrame([(None, 1, 2, 1), ("b", 1, 1, 9), ("c", 1, 2, 0), ("d", 2, 0, 0)], "v string, k int, t int, n int")
+    values = [(None, 1, 2, 1), ("b", 1, 1, 9), ("c", 1, 2, 0), ("d", 2, 0, 0)]
+    rows = spark.createDataFrame(values, "v string, k int, t int, n int")
     assert rows_of(earliest(rows, ["k"], ["t", "n"])) == [("b", 1, 1, 9), ("d", 2, 0, 0)]
     assert rows_of(latest(rows, ["k"], ["t", "n"])) == [("d", 2, 0, 0), (None, 1, 2, 1)]
 
@@ -91,7 +93,7 @@ def test_matrix_products_count_what_listing_the_pairs_does(roll_calls):
 def test_pair_counts_of_one_huge_sparse_group_over_many_tasks_and_batches(spark, settings):
     draw = random.Random(1)
     roll_calls = [
-        (min(number % 10, 1), draw.randint(1, 3), [(f"m{seat}", draw.choice("yn")) for seat in draw.sample(range(900), 6)])
+        (min(number % 10, 1), draw.randint(1, 3), [(str(n), draw.choice("yn")) for n in draw.sample(range(900), 6)])
         for number in range(1_500)
     ]
     frame = spark.createDataFrame(roll_calls, "group int, weight int, votes array<struct<voter: string, vote: string>>")
@@ -105,6 +107,7 @@ def test_the_edit_join_misses_nothing(spark, most_edits):
     draw = random.Random(most_edits)
     texts = {"".join(draw.choices("ab𝒜", k=draw.randint(0, 9))) for _ in range(220)}
     frame = spark.createDataFrame([(1, text) for text in texts], "group int, text string")
-    found = join_within_edits(frame.toDF("group", "probe"), frame.toDF("group", "target"), ["group"], "probe", "target", most_edits)
+    probes, targets = frame.toDF("group", "probe"), frame.toDF("group", "target")
+    found = join_within_edits(probes, targets, ["group"], "probe", "target", most_edits)
     measured = ((probe, target, edit_distance(probe, target)) for probe in texts for target in texts)
     assert set(rows_of(found, "probe", "target", "distance")) == {row for row in measured if row[2] <= most_edits}

@@ -14,7 +14,7 @@ from tests.brute_force import KEY, party_agreement_on
 from tests.comparison import assert_matches_sql, assert_same_rows, connect
 from tests.samples import ballot, result
 
-PARTIES = {"Acosta": "PPD", "Bravo": "MVC", "Cruz": "PNP", "Duarte": "MVC", "Ortiz": "PPD", "Ruiz": "PNP", "Vega": "PIP"}
+PARTIES = dict(Acosta="PPD", Bravo="MVC", Cruz="PNP", Duarte="MVC", Ortiz="PPD", Ruiz="PNP", Vega="PIP")
 VOTES = {"F": "A favor", "C": "En contra", "B": "Abstenido", "X": "Ausente"}
 # One letter per member, in the order above. Measure 104 has no committee, and Vega never votes.
 ROLL_CALLS = {
@@ -35,7 +35,11 @@ def chamber(archive_of, roll_calls=ROLL_CALLS):
             (102, 2021, "RS", 2, "Comisión de Salud"),
             (103, 2021, "NM", 3, "Comisión Especial de Ética"),
         ],
-        ballots=[ballot(name, VOTES[code], *key) for key, codes in roll_calls.items() for name, code in zip(PARTIES, codes)],
+        ballots=[
+            ballot(member, VOTES[code], *key)
+            for key, codes in roll_calls.items()
+            for member, code in zip(PARTIES, codes)
+        ],
         roll_results=[result("Aprobada", *key) for key in roll_calls],
     )
 
@@ -90,7 +94,8 @@ def test_the_stored_view_is_ordered_and_gives_the_same_counts_as_the_tables(spar
 
 
 def test_the_sample_is_a_tenth_of_each_chamber_and_the_estimate_is_its_mean(spark, awkward_dir, output):
-    estimates, tables = queries.sampled_party_agreement(spark, awkward_dir, output=output).collect(), connect(awkward_dir)
+    estimates = queries.sampled_party_agreement(spark, awkward_dir, output=output).collect()
+    tables = connect(awkward_dir)
     tables.read_parquet(f"{output}/sampled_roll_calls/*.parquet").create_view("drawn")
     assert_same_rows(
         tables.sql(f"SELECT chamber_id, count(DISTINCT ({KEY})) FROM drawn GROUP BY ALL").fetchall(),

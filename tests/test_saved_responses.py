@@ -20,8 +20,9 @@ def responses(spark, *answers):
 
 
 def test_omitted_tags_are_supplied():
-    page = parse_html("<tr><td>stray</td></tr><TABLE><tr><td>a<br>b<td><p>c<p>d</div><tr><td><table><td>e</table>f</table>")
-    assert [[text_of(cell) for cell in row] for row in nested(page, "table", "tbody", "tr")] == [["ab", "cd"], ["ef"], ["e"]]
+    page = parse_html("<td>stray</td><TABLE><tr><td>a<br>b<td><p>c<p>d</div><tr><td><table><td>e</table>f</table>")
+    cells = [[text_of(cell) for cell in row] for row in nested(page, "table", "tbody", "tr")]
+    assert cells == [["ab", "cd"], ["ef"], ["e"]]
 
 
 def test_comments_and_scripts_hold_no_rows():
@@ -30,7 +31,8 @@ def test_comments_and_scripts_hold_no_rows():
 
 
 def test_index_entries(spark):
-    row = "<TR><TD><A target=_blank HREF='/v?a=1&amp;b'><b>lunes, 3 de mayo de 2021</b></A><TD> 7&nbsp;<TD> 19 <TD>Sesi&oacute;n"
+    link = "<A target=_blank HREF='/v?a=1&amp;b'><b>lunes, 3 de mayo de 2021</b></A>"
+    row = f"<TR><TD>{link}<TD> 7&nbsp;<TD> 19 <TD>Sesi&oacute;n"
     pages = index_pages(spark, (200, index_page(row, index_row(number="s/n"))), (500, index_page(row)), (200, None))
     chambers = spark.createDataFrame([(1, "j", "s", "host.example", "u")], schemas.CHAMBERS.schema)
     assert rows_of(index_entries(pages, chambers)) == [
@@ -55,9 +57,9 @@ def test_why_an_index_row_is_bad(spark):
 def test_the_committees_after_the_first_marker(spark):
     expected = {
         measure_page(referral(" Salud&nbsp;", " ", "Arte", "Salud"), referral("Later")): ["Salud", "Arte", "Salud"],
-        measure_page(referral("Draft", row_class="Borrador"), referral("Arte", row_class="a DataGridItemSyle")): ["Arte"],
+        measure_page(referral("Draft", row_class="Borrador"), referral("Luz", row_class="a DataGridItemSyle")): ["Luz"],
         measure_page(referral("Indented", marker=" Comisión(es):")): [],
-        measure_page(event("<b>Comisi&oacute;n(es):</b> ya"), event('<i class="x smalltxt">Next row</i>')): ["Next row"],
+        measure_page(event("<b>Comisi&oacute;n(es):</b> ya"), event('<i class="x smalltxt">Below</i>')): ["Below"],
         measure_page(event("Comisión(es):", '<p><span class="smalltxt">Ver informe</span></p>')): [],
         measure_page(event("Comisión(es):")): None,
         "": [],
@@ -105,7 +107,8 @@ def test_a_bad_node_does_not_spoil_its_neighbours(spark):
 
 def test_only_a_whole_valid_body_counts(spark):
     good = response(bill("PS 7", 612))
-    bodies = [good[:-1], good + "x", good + "]}", f"{good},{good}", f"[{good}]", good.replace('"', "'"), '{"data": []}', "", None]
+    not_json = [good[:-1], good + "x", good + "]}", f"{good},{good}", good.replace('"', "'"), "", None]
+    bodies = [*not_json, f"[{good}]", '{"data": []}']
     answers = [(200, body) for body in bodies] + [(500, good), (None, good), (200, response())]
     parsed = parse_responses(responses(spark, *answers))
     assert rows_of(parsed, "reason") == [("http_status",)] * 2 + [("no_data_object",)] * len(bodies)

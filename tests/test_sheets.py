@@ -24,7 +24,8 @@ def test_ballots_carry_their_sheets_header(spark):
 
 
 def test_only_a_page_whose_second_line_is_the_title_is_a_sheet(spark):
-    pages = [TITLE, f"a\nb\n{TITLE}", f"a\n{TITLE}.", f"a\r{TITLE}", f"\n\xa0\n a \r\n\t\n\xa0{TITLE}\r", f"{TITLE}\n{TITLE}"]
+    others = [TITLE, f"a\nb\n{TITLE}", f"a\n{TITLE}.", f"a\r{TITLE}"]
+    pages = [*others, f"\n\xa0\n a \r\n\t\n\xa0{TITLE}\r", f"{TITLE}\n{TITLE}"]
     assert rows_of(parse(spark, *pages), "page_no") == [(5,), (6,)]
 
 
@@ -92,7 +93,8 @@ def test_a_damaged_pdf_is_refused(damaged):
 def test_a_folder_of_pdf_files(spark, tmp_path, output):
     folder = tmp_path / "files"
     folder.mkdir()
-    (folder / "good.PDF").write_bytes(pdf(shown(sheet(header="")), shown(sheet(ballots=['Ñu "Ito"  Ausente'])), compress=True))
+    pages = [sheet(header=""), sheet(ballots=['Ñu "Ito"  Ausente'])]
+    (folder / "good.PDF").write_bytes(pdf(*map(shown, pages), compress=True))
     (folder / "cut.pdf").write_bytes(pdf(shown(sheet()))[:200])
     (folder / "notes.txt").write_text("not a document")
     files = read_pdf_folder(spark, str(folder))

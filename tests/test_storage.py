@@ -5,7 +5,7 @@ import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
 
-from quorate import filesystem, session
+from quorate import session
 from quorate.plans.publish import verify_copy
 from quorate.schemas import BALLOTS, BIGINT, MEASURES, ROSTER, TEXT, columns
 from quorate.storage.batches import BatchTable, KeyedTable
@@ -32,8 +32,9 @@ def test_a_cluster_without_a_shared_folder_is_refused(spark, monkeypatch):
 
 
 def test_csv_keeps_every_short_text_of_difficult_characters(spark, output):
-    difficult = ',"\\\n\r \t#\0﻿ñ'
-    texts = [None, "null", *("".join(letters) for size in range(4) for letters in itertools.product(difficult, repeat=size))]
+    difficult = ',"\\\n\r \t#\0\ufeffñ'
+    spellings = (letters for size in range(4) for letters in itertools.product(difficult, repeat=size))
+    texts = [None, "null", *map("".join, spellings)]
     rows = [(text, datetime(2021, 9, 5, 0, 30, 0, 1), date(1500, 3, 1), text) for text in texts] + [(None,) * 4]
     frame = spark.createDataFrame(rows, "first string, time timestamp_ntz, day date, last string")
     export_csv(frame, output, "texts")
@@ -58,7 +59,8 @@ def test_a_batch_counts_once_and_only_when_complete(spark, output):
 
 def test_a_keyed_table_across_a_repeated_compaction(spark, output):
     table = KeyedTable(spark, output, PAIRS, ["key"], compact_every=2)
-    for batch_no, rows in ((0, [(1, "a"), (2, "a")]), (1, [(9, "replaced")]), (1, [(2, "b"), (3, "b")]), (2, [(3, "c")])):
+    upserts = [(0, [(1, "a"), (2, "a")]), (1, [(9, "replaced")]), (1, [(2, "b"), (3, "b")]), (2, [(3, "c")])]
+    for batch_no, rows in upserts:
         table.upsert(spark.createDataFrame(rows, PAIRS), batch_no)
     assert rows_of(table.read()) == [(1, "a"), (2, "b"), (3, "c")]
     assert rows_of(table.read(before=1)) == [(1, "a"), (2, "a")]
@@ -67,7 +69,8 @@ def test_a_keyed_table_across_a_repeated_compaction(spark, output):
 
 def test_a_rewrite_that_stops_while_swapping_files_loses_nothing(spark, output, stopped_at):
     table = Store(spark, output).ballots
-    table.replace(spark.createDataFrame([ballot("A", "x"), ballot("B", "x"), ballot("A", "x", vote_date=JUNE_1)], BALLOTS.schema))
+    stored = [ballot("A", "x"), ballot("B", "x"), ballot("A", "x", vote_date=JUNE_1)]
+    table.replace(spark.createDataFrame(stored, BALLOTS.schema))
     june = files_in(f"{table.path}/vote_month=2021-06-01")
     with stopped_at(StoredTable, "_publish"):
         table.rewrite_months(table.read([date(2021, 5, 1)]).replace("x", "y"))
@@ -111,7 +114,9 @@ def test_the_database_enforces_the_rules_also_after_a_reload(spark, database):
 
 
 @pytest.mark.parametrize(
-    "spec, rows", [(BALLOTS, [ballot("A", "x"), ballot("A ", "x")]), (ROSTER, [(1, None, "MVC", 0)] * 2)], ids=["key", "no_key"]
+    "spec, rows",
+    [(BALLOTS, [ballot("A", "x"), ballot("A ", "x")]), (ROSTER, [(1, None, "MVC", 0)] * 2)],
+    ids=["key", "no_key"],
 )
 def test_an_append_whose_tasks_run_twice_doubles_nothing(spark, database, monkeypatch, spec, rows):
     save = DataFrameWriter.save

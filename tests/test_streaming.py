@@ -84,7 +84,8 @@ def test_a_ballot_waits_a_day_for_its_outcome(spark, output):
         catch_up(job.writers(*(feed.stream() for feed in feeds)))
         return rows_of(job.read(), "member", "outcome")
 
-    assert land([ballot("A", "x"), ballot("B", "x", roll_no=2)], [result("early", loaded_at=at(-24))]) == [("A", "early")]
+    first_ballots = [ballot("A", "x"), ballot("B", "x", roll_no=2)]
+    assert land(first_ballots, [result("early", loaded_at=at(-24))]) == [("A", "early")]
     forget_last_commit(output)
     later = [result("just in time", loaded_at=at(24)), result("too late", roll_no=2, loaded_at=at(48))]
     settled = [("A", "early"), ("A", "just in time"), ("B", None)]
