@@ -8,6 +8,9 @@ from contextlib import closing, contextmanager
 
 from pyspark.sql import SparkSession
 
+# What a finished table, an interrupted write and a saved model have in their folders.
+WRITE_MARKS = ("_SUCCESS", "_temporary", "metadata/_SUCCESS", "metadata/_temporary")
+
 
 def _locate(spark: SparkSession, path: str):
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
@@ -39,6 +42,15 @@ def committed_children(spark: SparkSession, folder: str) -> list[str]:
     return sorted(status.getPath().getParent().getName() for status in system.globStatus(markers) or [])
 
 
+def replaceable(spark: SparkSession, folder: str) -> str:
+    """The same path, after making sure that an overwrite would remove nothing but what a Spark write left there."""
+    system, location = _locate(spark, folder)
+    is_vacant = not system.exists(location) or not system.listStatusIterator(location).hasNext()
+    if not is_vacant and not any(exists(spark, f"{folder}/{mark}") for mark in WRITE_MARKS):
+        raise FileExistsError(f"{folder} holds something that no earlier run wrote; choose another output folder.")
+    return folder
+
+
 def size_in_bytes(spark: SparkSession, path: str) -> int:
     system, location = _locate(spark, path)
     return system.getContentSummary(location).getLength()

@@ -25,11 +25,11 @@ from pyspark.sql import functions as F
 
 from quorate.functions.votes import FOCUS_PARTY, is_yes, takes_a_side
 from quorate.models.drift_steps import EVIDENCE, LINE_TERMS, PATH_ARRAYS, PERIOD, RollCalls, solve_paths
-from quorate.operators.skew import join_sized, join_skewed
+from quorate.operators.skew import join_sized, join_skewed, task_count
 from quorate.reports.floor import matrix_legend
 from quorate.reports.parties import party_of_each
 from quorate.schemas import PERSON, ROLL_CALL
-from quorate.session import materialize, shuffle_partitions
+from quorate.session import materialize
 
 AXES = ["x1", "x2"]
 Z_95 = 1.96
@@ -95,7 +95,7 @@ def _fit_in_tasks(roll_calls: DataFrame, settings: DriftSettings) -> DataFrame:
         return paths
 
     # The rows are few for the work they cause, so their partitions must not be merged by size.
-    dealt = roll_calls.repartition(shuffle_partitions(roll_calls.sparkSession), "chamber_id")
+    dealt = roll_calls.repartition(task_count(roll_calls), "chamber_id")
     return dealt.groupBy("chamber_id").applyInArrow(fit, PATHS_SCHEMA)
 
 
@@ -137,7 +137,7 @@ def _fit(roll_calls: DataFrame, settings: DriftSettings) -> DataFrame:
     small, large = (
         join_skewed(roll_calls, oversized, ["chamber_id"], how, spread_by=ROLL_CALL) for how in ("anti", "semi")
     )
-    large = materialize(large.repartitionByRange(shuffle_partitions(large.sparkSession), *PERIOD, *ROLL_CALL), "votes")
+    large = materialize(large.repartitionByRange(task_count(large), *PERIOD, *ROLL_CALL), "votes")
     return reduce(DataFrame.union, _fit_in_stages(large, settings), _fit_in_tasks(small, settings))
 
 

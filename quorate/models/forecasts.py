@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quorate.functions.measures import MEASURE_HEADINGS
 from quorate.functions.votes import is_absent, is_defeat
-from quorate.models.logistic import chance, fit, log_odds
+from quorate.models.logistic import fit, log_odds
 from quorate.operators.skew import join_sized
 from quorate.reports.absence import daily_attendance
 from quorate.reports.committees import named_referrals
@@ -40,13 +40,14 @@ def attendance_records(ballots: DataFrame) -> DataFrame:
     )
 
 
-def predict_absences(ballots: DataFrame, first_day: str, model_path: str) -> DataFrame:
+def predict_absences(ballots: DataFrame, first_day: str, output: str) -> DataFrame:
     """Learn from the ballots before ``first_day``, and give each later one its chance of being an absence."""
     days, weekday = materialize(attendance_records(ballots), "attendance-records"), F.weekday("vote_date")
     features = [*map(F.col, ("misses_days", "misses_votes", "missed_last_day")), weekday == MONDAY, weekday == FRIDAY]
-    fit(days.where(_is_before(first_day)), features, F.col("n_absent"), F.col("n_ballots"), model_path)
+    history = days.where(_is_before(first_day))
+    chance = fit(history, features, F.col("n_absent"), F.col("n_ballots"), output, "absence_model")
     key = [*PERSON, "vote_date"]
-    forecasts = days.where(~_is_before(first_day)).select(*key, chance(features, model_path).alias("p_absent"))
+    forecasts = days.where(~_is_before(first_day)).select(*key, chance.alias("p_absent"))
     scored = join_sized(ballots.where(~_is_before(first_day)), forecasts, key)
     return scored.select(*ROLL_CALL, "member", is_absent().alias("absent"), "p_absent")
 
@@ -77,13 +78,14 @@ def defeat_records(roll_calls: DataFrame, measures: DataFrame) -> DataFrame:
     return join_sized(records, types, ["measure_id"], "left")
 
 
-def predict_defeats(results: DataFrame, measures: DataFrame, first_day: str, model_path: str) -> DataFrame:
+def predict_defeats(results: DataFrame, measures: DataFrame, first_day: str, output: str) -> DataFrame:
     """Learn from the roll calls before ``first_day``, and give each later one its chance of being a defeat."""
     roll_calls = results.groupBy(*ROLL_CALL).agg(F.bool_or(is_defeat()).alias("defeated"))
     days = materialize(defeat_records(roll_calls, measures), "defeat-records")
     of_type = (F.col("measure_type").eqNullSafe(code) for code in MEASURE_HEADINGS)
     features = [F.col("own_record"), F.col("committee_record"), *of_type]
-    fit(days.where(_is_before(first_day)), features, F.col("n_defeats"), F.col("n_roll_calls"), model_path)
-    forecasts = days.select(*MEASURE_DAY, chance(features, model_path).alias("p_defeat"))
+    history = days.where(_is_before(first_day))
+    chance = fit(history, features, F.col("n_defeats"), F.col("n_roll_calls"), output, "defeat_model")
+    forecasts = days.select(*MEASURE_DAY, chance.alias("p_defeat"))
     scored = join_sized(roll_calls.where(~_is_before(first_day)), forecasts, MEASURE_DAY)
     return scored.select(*ROLL_CALL, "defeated", "p_defeat")

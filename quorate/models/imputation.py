@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from quorate.functions.votes import is_absent, is_yes, side, takes_a_side
-from quorate.models.logistic import chance, fit
+from quorate.models.logistic import fit
 from quorate.operators.skew import join_sized, join_skewed
 from quorate.reports.networks import persons
 from quorate.reports.parties import party_of_each, with_party
@@ -18,7 +18,9 @@ from quorate.session import materialize
 
 HELD_OUT_ONE_IN = 5
 # A member's votes are far from independent: however many there are, they count as at most this many.
-INDEPENDENT_VOTES = 30
+INDEPENDENT_VOTES = 100
+# Votes' worth of doubt, so that even a unanimous party does not rule out a member who differs.
+DOUBT = 0.3
 
 
 def _colleagues(ballots: DataFrame, roster: DataFrame) -> DataFrame:
@@ -40,7 +42,7 @@ def _colleagues(ballots: DataFrame, roster: DataFrame) -> DataFrame:
     return rows.withColumns(others)
 
 
-def predict_absentee_votes(ballots: DataFrame, roster: DataFrame, model_path: str) -> DataFrame:
+def predict_absentee_votes(ballots: DataFrame, roster: DataFrame, output: str) -> DataFrame:
     """``p_yes`` for every absence and every held-out vote, beside the truth ``yes`` and a ``p_baseline``.
 
     The model weighs how the voter's party leaned on that roll call against how the whole floor did. The
@@ -52,15 +54,10 @@ def predict_absentee_votes(ballots: DataFrame, roster: DataFrame, model_path: st
     party_lean = F.when(is_listed, F.col("party_balance") / (F.col("party_votes") + 1)).otherwise(0.0)
     party_doubt = F.when(is_listed, 1 / (F.col("party_votes") + 1)).otherwise(1.0)
     features = [F.atanh(floor_lean), F.atanh(party_lean), party_lean, floor_lean * party_doubt]
-    fit(rows.where(F.col("visible") != 0), features, F.col("yes"), F.lit(1), model_path)
+    chance = fit(rows.where(F.col("visible") != 0), features, F.col("yes"), F.lit(1), output, "absentee_model")
     baseline = (F.coalesce(F.try_divide("floor_balance", "floor_votes"), F.lit(0.0)) + 1) / 2
     return rows.where(F.col("visible") == 0).select(
-        *ROLL_CALL,
-        "member",
-        "held_out",
-        chance(features, model_path).alias("p_yes"),
-        "yes",
-        baseline.alias("p_baseline"),
+        *ROLL_CALL, "member", "held_out", chance.alias("p_yes"), "yes", baseline.alias("p_baseline")
     )
 
 
@@ -82,7 +79,8 @@ def infer_party(ballots: DataFrame, roster: DataFrame) -> DataFrame:
     is_known = F.col("party").isNotNull() & (F.length("member") % HELD_OUT_ONE_IN != 0)
     people = materialize(join_sized(persons(ballots), party_of_each(roster), PERSON, "left"), "voters")
     sides = with_party(ballots.where(takes_a_side()), roster, keep_unlisted=True).withColumn("side", side())
-    leans = sides.where(is_known).groupBy(*ROLL_CALL, "party").agg((F.sum("side") / (F.count("*") + 1)).alias("lean"))
+    lean = F.sum("side") / (F.count("*") + DOUBT)
+    leans = sides.where(is_known).groupBy(*ROLL_CALL, "party").agg(lean.alias("lean"))
     foretold = F.log1p(F.col("side") * F.col("lean")).cast("decimal(12,8)")
     evidence = F.sum(foretold) * INDEPENDENT_VOTES / (F.count("*") + INDEPENDENT_VOTES)
     fits = (

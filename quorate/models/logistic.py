@@ -9,7 +9,8 @@ from pyspark.ml.regression import GeneralizedLinearRegression, GeneralizedLinear
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quorate.session import materialize
+from quorate import filesystem
+from quorate.session import materialize, one_row
 
 # Features are rounded to this grid for fitting, so that equal cases merge and the passes stay short.
 GRID = 0.1
@@ -22,14 +23,15 @@ def log_odds(events: Column, trials: Column, prior_events: float, prior_trials:
     return F.log((events + prior_events) / (trials - events + prior_trials - prior_events))
 
 
-def fit(cases: DataFrame, features: Sequence[Column], events: Column, trials: Column, path: str) -> None:
-    """Fit the chance of an event from rows that each count some ``trials``, and save the model at ``path``.
+def fit(cases: DataFrame, features: Sequence[Column], events: Column, trials: Column, output: str, name: str) -> Column:
+    """Fit the chance of an event from rows that each count some ``trials``, and return it as an expression.
 
-    Half an event in one trial is added as a prior, so that a fit exists even without any history.
+    The model is saved as ``<output>/<name>``, and the expression is made from the saved copy. Half an event
+    in one trial is added as a prior, so that a fit exists even without any history.
     """
     on_grid = F.array(*(F.rint(feature.cast("double") / GRID).cast("int") for feature in features))
     counted = cases.groupBy(on_grid).agg(F.sum(events).cast("double"), F.sum(trials).cast("double"))
-    prior = cases.sparkSession.range(1, numPartitions=1).select(F.lit([0] * len(features)), F.lit(0.5), F.lit(1.0))
+    prior = one_row(cases.sparkSession, F.lit([0] * len(features)), F.lit(0.5), F.lit(1.0))
     training = (
         counted.union(prior)
         .toDF("cell", "events", "weight")
@@ -40,7 +42,9 @@ def fit(cases: DataFrame, features: Sequence[Column], events: Column, trials: Co
         )
     )
     estimator = GeneralizedLinearRegression(family="binomial", weightCol="weight", regParam=RIDGE, tol=1e-4)
+    path = filesystem.replaceable(cases.sparkSession, f"{output}/{name}")
     estimator.fit(materialize(training, "training")).write().overwrite().save(path)
+    return chance(features, path)
 
 
 def chance(features: Sequence[Column], path: str) -> Column:

@@ -49,7 +49,7 @@ def cutting_lines(spark: SparkSession, data_dir: str, *, months_per_period: int
 def predict_absentee_votes(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """How absent members would have voted, with the error on held-out votes stored beside a baseline's."""
     tables, output = Archive(spark, data_dir), output or scratch_folder(spark, "absentee-model")
-    predictions = imputation.predict_absentee_votes(tables.ballots, tables.roster, f"{output}/absentee_model")
+    predictions = imputation.predict_absentee_votes(tables.ballots, tables.roster, output)
     save_snapshot(imputation.held_out_error(predictions), output, "absentee_model_error")
     return predictions.drop("yes", "p_baseline")
 
@@ -59,7 +59,7 @@ def predict_absences(
 ) -> DataFrame:
     """The chance that each member misses each roll call from ``first_day`` on."""
     output = output or scratch_folder(spark, "absence-model")
-    return forecasts.predict_absences(Archive(spark, data_dir).ballots, first_day, f"{output}/absence_model")
+    return forecasts.predict_absences(Archive(spark, data_dir).ballots, first_day, output)
 
 
 def predict_defeats(
@@ -67,7 +67,7 @@ def predict_defeats(
 ) -> DataFrame:
     """The chance, before the vote, that each roll call from ``first_day`` on ends in defeat."""
     tables, output = Archive(spark, data_dir), output or scratch_folder(spark, "defeat-model")
-    return forecasts.predict_defeats(tables.results, tables.measures, first_day, f"{output}/defeat_model")
+    return forecasts.predict_defeats(tables.results, tables.measures, first_day, output)
 
 
 def infer_party(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

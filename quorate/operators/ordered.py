@@ -12,8 +12,8 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from quorate.operators.skew import join_sized
-from quorate.session import materialize, shuffle_partitions
+from quorate.operators.skew import join_sized, task_count
+from quorate.session import materialize
 
 
 def _pick(
@@ -39,7 +39,7 @@ def with_stretch(frame: DataFrame, group: Sequence[str], order: Sequence[str]) -
 
     The cuts come from a sample, so they are stored: every later reader must see the same ones.
     """
-    ranged = frame.repartitionByRange(shuffle_partitions(frame.sparkSession), *group, *order)
+    ranged = frame.repartitionByRange(task_count(frame), *group, *order)
     return materialize(ranged.withColumn("stretch", F.spark_partition_id()), "stretches")
 
 

@@ -33,6 +33,13 @@ def spread_if_small(frame: DataFrame, by: Sequence[str], bytes_per_core: int = S
     return frame.repartition(cores, *by) if planned_bytes(frame) < cores * bytes_per_core else frame
 
 
+def task_count(frame: DataFrame) -> int:
+    """Into how many partitions to cut a frame where Spark cannot merge needless ones afterwards."""
+    spark = frame.sparkSession
+    wanted = max(spark.sparkContext.defaultParallelism, planned_bytes(frame) // SMALLEST_SPLIT)
+    return min(shuffle_partitions(spark), wanted)
+
+
 def has_hot_key(frame: DataFrame, key: Sequence[str]) -> Column:
     """A condition that holds for every key with more than a quarter of one task's fair share of rows.
 

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from quorate.operators.skew import join_sized
 from quorate.reports.view import votes_view
 from quorate.schemas import BALLOTS, MEASURES, RESULTS, ROLL_CALL, ROSTER, TIME, VOTES_SCHEMA, columns
-from quorate.session import materialize
+from quorate.session import materialize, one_row
 from quorate.sources.archive import Archive
 from quorate.storage.batches import BATCH, BatchTable
 from quorate.storage.snapshots import save_snapshot
@@ -72,7 +72,7 @@ class GrowingView:
             waiting = join_sized(_loaded(ballots, None, ballots_after), new_results[ROLL_CALL], ROLL_CALL, "left_semi")
             added = added.union(votes_view(waiting, roster, measures, new_results))
         self.rows.write(added, refresh_no)
-        marks = self.spark.range(1, numPartitions=1).select(_time(ballots_through), _time(results_through))
+        marks = one_row(self.spark, _time(ballots_through), _time(results_through))
         self.progress.write(marks.toDF(*PROGRESS_SCHEMA.names), refresh_no)
         return refresh_no
 

@@ -52,7 +52,7 @@ def lay_out_files(files: DataFrame, folder: str) -> str:
     that it is not lost. A retried task writes the same bytes to the same paths.
     """
     spark, name = files.sparkSession, ["chamber_id", "file_name"]
-    target = filesystem.qualified(spark, folder)
+    target = filesystem.qualified(spark, folder).replace("s3a://", "s3://")
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         system, base = FileSystem.from_uri(target)

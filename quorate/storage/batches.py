@@ -38,7 +38,8 @@ class BatchTable:
         return max(self.batches(), default=0) + 1
 
     def write(self, rows: DataFrame, batch_no: int) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._folder(batch_no))
+        folder = filesystem.replaceable(self.spark, self._folder(batch_no))
+        rows.select(*self.schema.names).write.mode("overwrite").parquet(folder)
 
     def read(self, batches: Sequence[int] | None = None) -> DataFrame:
         """The rows of some batches, by default all complete ones, with their ``batch_no``."""

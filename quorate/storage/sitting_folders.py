@@ -6,9 +6,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorate import filesystem
-from quorate.operators.skew import join_sized
+from quorate.operators.skew import join_sized, task_count
 from quorate.schemas import BIGINT, DATE, LINE, LINE_TYPES, SITTING, columns
-from quorate.session import no_rows, shuffle_partitions
+from quorate.session import no_rows
 from quorate.sources.sheets import sheet_ballots
 from quorate.storage.csv_files import csv_reader, csv_writer
 
@@ -31,7 +31,7 @@ class SittingFolders:
         filled = sheets.where(F.col("reason").isNull() & (F.size("ballots") > 0))
         volume = F.floor(F.col("page_no") / PAGES_PER_FILE)
         # Whole sheets are shuffled and sorted, so the header fields are not repeated per ballot until the write.
-        gathered = filled.repartition(shuffle_partitions(self.spark), *SITTING, volume)
+        gathered = filled.repartition(task_count(filled), *SITTING, volume)
         ballots = sheet_ballots(gathered.sortWithinPartitions(*SITTING, "page_no")).select(*SITTING, *FILE_COLUMNS)
         if not had_content:
             csv_writer(ballots).partitionBy(*SITTING).mode("append").save(self.path)

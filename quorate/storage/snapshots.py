@@ -4,13 +4,15 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
+from quorate import filesystem
 from quorate.operators.constraints import require_none
 
 
 def save_snapshot(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write rows as Parquet to the subfolder ``name``, replacing the last snapshot, and read them back."""
-    rows.write.mode("overwrite").parquet(f"{folder}/{name}")
-    return rows.sparkSession.read.schema(rows.schema).parquet(f"{folder}/{name}")
+    path = filesystem.replaceable(rows.sparkSession, f"{folder}/{name}")
+    rows.write.mode("overwrite").parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def quarantine(rejects: DataFrame, folder: str, name: str, *, strict: bool = False) -> DataFrame:

@@ -6,6 +6,7 @@ There must be one writer at a time: keys are checked before a write, not enforce
 from __future__ import annotations
 
 import datetime
+import secrets
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
@@ -54,12 +55,14 @@ class StoredTable:
         return (rows if months is None else rows.where(F.col(MONTH).isin(list(months)))).select(*self.spec.columns)
 
     def append(self, rows: DataFrame) -> None:
-        self._writer(self._arranged(rows)).mode("append").save(self.path)
+        # Under the usual attempt number, the commit would also publish the task files of a killed earlier append.
+        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
+        self._writer(self._arranged(rows)).options(**attempt).mode("append").save(self.path)
 
     def replace(self, rows: DataFrame) -> None:
         """Empty the table and load ``rows``, which must not be read from it."""
         writer = self._writer(self._arranged(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").save(self.path)
+        writer.mode("overwrite").save(filesystem.replaceable(self.spark, self.path))
 
     def rewrite_months(self, rows: DataFrame) -> None:
         """Make ``rows`` the whole content of the months they fall in.

@@ -10,9 +10,8 @@ from quorate.functions.votes import is_absent
 from quorate.operators.skew import join_sized
 from quorate.reports.parties import party_of_each
 from quorate.schemas import BALLOTS, BIGINT, DATE, PERSON, TEXT, TIME, columns
-from quorate.session import materialize
 from quorate.storage.batches import BatchTable, KeyedTable
-from quorate.streaming.feeds import each_batch
+from quorate.streaming.feeds import computed_once, each_batch
 
 
 class AbsenceCounts:
@@ -43,8 +42,8 @@ class AbsenceCounts:
 
     def _update(self, changed: DataFrame, batch_no: int) -> None:
         # A join may skip a partition that has no partners, and the state of a skipped partition is not saved.
-        counted = materialize(changed, "absence-counts")
-        self.table.upsert(join_sized(counted, self.parties, PERSON), batch_no)
+        with computed_once(changed) as counted:
+            self.table.upsert(join_sized(counted, self.parties, PERSON), batch_no)
 
     def read(self) -> DataFrame:
         return self.table.read()

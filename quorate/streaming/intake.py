@@ -8,13 +8,12 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
 from quorate.operators.constraints import accepted, rejected, with_broken_rule
-from quorate.operators.skew import join_sized
 from quorate.schemas import BIGINT, DATE, INT, LINE_TYPES, STORABLE_LINE, TEXT, columns
-from quorate.session import materialize, run_together
+from quorate.session import run_together
 from quorate.sources.measure_pages import current_pages, parse_measure_pages
 from quorate.sources.sheets import parse_sheets, sheet_ballots, sheet_rejects, text_pages
 from quorate.storage.batches import BatchTable, KeyedTable, on_dates_of
-from quorate.streaming.feeds import each_batch
+from quorate.streaming.feeds import computed_once, each_batch
 
 
 class SheetIngest:
@@ -36,15 +35,15 @@ class SheetIngest:
         return [each_batch(parse_sheets(text_pages(documents)), self._append, self.output, "sheet_ballots")]
 
     def _append(self, batch: DataFrame, batch_no: int) -> None:
-        sheets = materialize(batch, "sheets")
-        ballots = sheet_ballots(sheets).select(*self.SCHEMA.names).distinct()
-        stored = on_dates_of(self.table.read(self.table.batches(before=batch_no)), sheets, "sitting_date")
-        new = join_sized(ballots, stored, self.SCHEMA.names, "left_anti").sortWithinPartitions("sitting_date")
-        run_together(
-            batch.sparkSession,
-            lambda: self.table.write(new, batch_no),
-            lambda: self.quarantine.write(sheet_rejects(sheets), batch_no),
-        )
+        with computed_once(batch) as sheets:
+            ballots = sheet_ballots(sheets).select(*self.SCHEMA.names).distinct()
+            stored = on_dates_of(self.table.read(self.table.batches(before=batch_no)), sheets, "sitting_date")
+            new = ballots.join(stored.hint("merge"), self.SCHEMA.names, "left_anti")
+            run_together(
+                batch.sparkSession,
+                lambda: self.table.write(new.sortWithinPartitions("sitting_date"), batch_no),
+                lambda: self.quarantine.write(sheet_rejects(sheets), batch_no),
+            )
 
     def read(self) -> DataFrame:
         return self.table.read().select(*self.SCHEMA.names)

@@ -6,12 +6,14 @@ progress after each. It is kept in ``output``, which must be new, or else in the
 
 from __future__ import annotations
 
+from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
+from quorate.operators.skew import task_count
 from quorate.schemas import BALLOTS, MEASURE_PAGES, RESULTS, SITTING_DOCS, STAGED_BALLOTS, TableSpec
-from quorate.session import run_together, scratch_folder
+from quorate.session import PARTITIONS_SETTING, changed_settings, run_together, scratch_folder
 from quorate.sources.archive import Archive
 from quorate.streaming.agreement import PairAgreement
 from quorate.streaming.attendance import AbsenceCounts, WeeklyTurnout
@@ -22,11 +24,17 @@ from quorate.streaming.outcomes import BallotOutcomes, close_feed
 DELIVERIES = 3
 
 
+def _sized_for(rows: DataFrame) -> AbstractContextManager:
+    """Every partition of streaming state writes files in every batch, so a small history gets few of them."""
+    return changed_settings(rows.sparkSession, {PARTITIONS_SETTING: task_count(rows)})
+
+
 def _backfill(job: StreamJob, spec: TableSpec, rows: DataFrame, time: str, deliveries: int) -> DataFrame:
     feed = Feed.new(rows.sparkSession, f"{job.output}/landing", spec)
-    for in_slice in time_slices(rows, time, deliveries):
-        feed.deliver(rows.where(in_slice))
-        catch_up(job.writers(feed.stream()))
+    with _sized_for(rows):
+        for in_slice in time_slices(rows, time, deliveries):
+            feed.deliver(rows.where(in_slice))
+            catch_up(job.writers(feed.stream()))
     return job.read()
 
 
@@ -86,9 +94,10 @@ def stream_ballot_outcomes(
     archive, job = Archive(spark, data_dir), BallotOutcomes(spark, output or scratch_folder(spark, "outcome-stream"))
     feeds = [Feed.new(spark, f"{job.output}/landing", spec) for spec in (BALLOTS, RESULTS)]
     slices = list(time_slices(archive.ballots, "loaded_at", deliveries))
-    for in_slice in slices:
-        run_together(spark, *(partial(feed.deliver, archive.table(feed.spec).where(in_slice)) for feed in feeds))
-        if in_slice is slices[-1]:
-            run_together(spark, *(partial(close_feed, feed) for feed in feeds))
-        catch_up(job.writers(*(feed.stream() for feed in feeds)))
+    with _sized_for(archive.ballots):
+        for in_slice in slices:
+            run_together(spark, *(partial(feed.deliver, archive.table(feed.spec).where(in_slice)) for feed in feeds))
+            if in_slice is slices[-1]:
+                run_together(spark, *(partial(close_feed, feed) for feed in feeds))
+            catch_up(job.writers(*(feed.stream() for feed in feeds)))
     return job.read()

@@ -7,7 +7,7 @@ from pathlib import Path
 
 import pytest
 
-from quorate.session import CHECKPOINT_SETTING, build_session
+from quorate.session import CHECKPOINT_SETTING, build_session, changed_settings
 from tests.archives import write_archive, write_awkward_archive
 
 
@@ -15,6 +15,12 @@ from tests.archives import write_archive, write_awkward_archive
 def spark(tmp_path_factory):
     settings = {
         "spark.driver.memory": "4g",
+        # Thousands of tiny jobs gain nothing from the optimizing compiler, and Hadoop starts a process per file.
+        "spark.driver.extraJavaOptions": (
+            "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
+            "-Djdk.lang.Process.launchMechanism=VFORK"
+        ),
+        "spark.default.parallelism": "4",
         "spark.log.level": "OFF",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.shuffle.partitions": "4",
@@ -50,20 +56,7 @@ def output(tmp_path):
 
 @pytest.fixture
 def settings(spark):
-    """Change session settings for the length of a block."""
-
-    @contextmanager
-    def changed(values):
-        before = {name: spark.conf.get(name) for name in values}
-        try:
-            for name, value in values.items():
-                spark.conf.set(name, value)
-            yield
-        finally:
-            for name, value in before.items():
-                spark.conf.set(name, value)
-
-    return changed
+    return partial(changed_settings, spark)
 
 
 @pytest.fixture

@@ -15,7 +15,8 @@ def parse(spark, *contents):
 
 
 def test_columns_are_matched_by_each_files_header(spark):
-    reordered = '\ufeff\r\n"tipo",número,votación,fecha,resultado,votante,voto\r\n\r\n"",,"+2",, x ,"Ana ""Ita"", ",\r\n'
+    reordered = '\ufeff\r\n"tipo",número,votación,fecha,resultado,votante,voto\r\n'
+    reordered += '\r\n"",,"+2",, x ,"Ana ""Ita"", ",\r\n'
     assert rows_of(accepted(parse(spark, f"{HEADER}\n{RECORD}", reordered, HEADER, "")).drop("record")) == in_order(
         [
             (1, "a.csv", "Ruiz, Ana", "A favor", "PS", 7, 1, MAY_3, "Aprobada"),

@@ -1,5 +1,7 @@
 import itertools
+import shutil
 from datetime import date, datetime
+from pathlib import Path
 
 import pytest
 from py4j.protocol import Py4JJavaError
@@ -84,6 +86,26 @@ def test_a_rewrite_that_stops_while_swapping_files_loses_nothing(spark, output,
     assert files_in(f"{table.path}/vote_month=2021-06-01") == june
 
 
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, output):
+    table = Store(spark, output).roster
+    table.append(spark.createDataFrame([(1, "A", "MVC", 0)], ROSTER.schema))
+    unpublished = Path(table.path, "_temporary/0/task_202101010000_0001_m_000000")
+    unpublished.mkdir(parents=True)
+    for path in files_in(table.path):
+        shutil.copy(path, unpublished / f"part-killed-{path.name}")
+    table.append(spark.createDataFrame([(1, "B", "MVC", 0)], ROSTER.schema))
+    assert rows_of(table.read(), "member") == [("A",), ("B",)]
+
+
+def test_a_folder_with_someone_elses_files_is_not_overwritten(spark, output):
+    notes = Path(output, "pairs", "notes.txt")
+    notes.parent.mkdir(parents=True)
+    notes.write_text("keep me")
+    with pytest.raises(FileExistsError):
+        export_csv(spark.createDataFrame([(1, "a")], PAIRS), output, "pairs")
+    assert notes.read_text() == "keep me"
+
+
 def test_stored_tables_answer_spark_sql(spark, output):
     store = Store(spark, output)
     store.create_tables("floor")
