@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from quorate import schemas
+from quorate.functions.votes import FOCUS_PARTY
 from quorate.plans import build, ingest, load, publish, stored_view
 from quorate.sources.archive import Archive
 from quorate.storage.database import Database
@@ -24,11 +25,18 @@ def update(spark: SparkSession, data_dir: str, *, output: str, strict: bool = Fa
 
 
 def load_store(
-    spark: SparkSession, data_dir: str, *, output: str, term: int = build.DEFAULT_TERM, corrections: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str,
+    term: int = build.DEFAULT_TERM,
+    party: str = FOCUS_PARTY,
+    corrections: bool = False,
 ) -> DataFrame:
-    """Load the roster and all staged lines into the store at ``output``, rebuild its view, and count the verdicts.
+    """Load the roster and all staged lines into the store at ``output``, and renew its view and main reports.
 
-    A line that contradicts a stored vote is quarantined, or with ``corrections`` replaces it.
+    A line that contradicts a stored vote is quarantined, or with ``corrections`` replaces it. The result counts
+    the verdicts on the ballots.
     """
     archive, store = Archive(spark, data_dir), Store(spark, output)
     built = build.staged_build(archive)
@@ -40,18 +48,18 @@ def load_store(
         verdicts = load.merge_ballots(store, built.ballot_lines("received_at", "line_id")).groupBy("action")
     else:
         verdicts = load.append_ballots(store, built.ballots()).groupBy("status")
-    stored_view.store_view(store, output)
+    stored_view.store_reports(stored_view.store_view(store.as_input(), output), store.roster.read(), party, output)
     return verdicts.count()
 
 
 def publish_store(spark: SparkSession, store_dir: str, *, url: str | None = None) -> DataFrame:
     """Copy a store's four tables to the database at a JDBC ``url``, or else to CSV in its ``export`` folder."""
-    store = Store(spark, store_dir)
+    tables = Store(spark, store_dir).as_input()
     if url is None:
-        return publish.export_tables(store, store_dir)
+        return publish.export_tables(tables, store_dir)
     database = Database(spark, url)
-    publish.load_database(store, database, store_dir)
-    return publish.verify_database(store, database)
+    publish.load_database(tables, database, store_dir)
+    return publish.verify_database(tables, database)
 
 
 def follow(spark: SparkSession, landing_dir: str, *, output: str, table: str) -> DataFrame:

@@ -13,9 +13,7 @@ from pyspark.sql import functions as F
 from quorate import filesystem, schemas
 from quorate.functions.votes import FOCUS_PARTY
 from quorate.plans import build, ingest, load
-from quorate.plans.stored_view import read_view, store_view
-from quorate.reports import absence, affinity
-from quorate.reports.view import tallies_of_view
+from quorate.plans.stored_view import read_view, store_reports, store_view
 from quorate.session import materialize, run_together
 from quorate.sources.archive import Archive
 from quorate.storage.csv_files import export_csv
@@ -59,7 +57,7 @@ class Project:
         inputs = {"input": self.archive.folder, "sizes": sizes, "strict": self.strict}
         self._stage("ingest", self._ingest, **inputs)
         self._stage("tables", self._load_tables, **inputs, term=self.term)
-        self._stage("view", partial(store_view, self.store, self.output), **inputs, term=self.term)
+        self._stage("view", partial(store_view, self.store.as_input(), self.output), **inputs, term=self.term)
         self._stage("reports", self._write_reports, **inputs, term=self.term, party=self.party)
         self._stage("export", self._export, **inputs, term=self.term, party=self.party)
         stacked = (
@@ -98,23 +96,11 @@ class Project:
         referred = spark.read.parquet(f"{self.output}/referred_measures")
         build.write_build(build.Build(lines, referred, self.archive.name_aliases), store, self.term, strict=self.strict)
         store.roster.replace(self.archive.roster)
-        ballots, results = store.ballots.read(), store.results.read()
-        # The tables were replaced, so no earlier row takes part in a violation.
-        violations = load.key_violations(ballots.where(F.lit(False)), ballots, results.where(F.lit(False)), results)
+        violations = load.key_violations(store.ballots.read(), store.results.read())
         save_snapshot(violations, f"{self.output}/reports", "key_violations")
 
     def _write_reports(self) -> None:
-        spark, folder = self.archive.spark, f"{self.output}/reports"
-        votes, roster = read_view(spark, self.output), self.store.roster.read()
-        roll_calls = materialize(affinity.roll_calls_of_view(votes), "roll-calls")
-        pairs = affinity.pair_agreement(roll_calls.drop("committees"), roster)
-        committee_pairs = affinity.pair_agreement(affinity.explode_committees(roll_calls), roster)
-        reports = {
-            "absence_ranking": absence.absence_ranking(tallies_of_view(votes), roster),
-            "member_affinity": affinity.member_affinity(pairs, self.party),
-            "committee_affinity": affinity.committee_affinity(committee_pairs, self.party),
-        }
-        run_together(spark, *(partial(save_snapshot, rows, folder, name) for name, rows in reports.items()))
+        store_reports(read_view(self.archive.spark, self.output), self.store.roster.read(), self.party, self.output)
 
     def _export(self) -> None:
         exports = {table.spec.name: table.read() for table in self.store.tables}

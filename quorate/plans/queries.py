@@ -119,7 +119,7 @@ def key_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The unique keys that the stored rows and the newly built ones together would break."""
     archive = Archive(spark, data_dir)
     built = staged_build(archive)
-    return load.key_violations(archive.ballots, built.ballots(), archive.results, built.results())
+    return load.key_violations(built.ballots(), built.results(), stored=archive)
 
 
 def build_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,23 +1,25 @@
-"""The wide view as a stored table: rebuilt whole, or kept up to date by adding to it."""
+"""The wide view as a stored table: rebuilt whole and shared by the main reports, or kept up to date by additions."""
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorate.operators.skew import join_sized
-from quorate.reports.view import votes_view
+from quorate.reports import absence, affinity
+from quorate.reports.view import tallies_of_view, votes_view
 from quorate.schemas import BALLOTS, MEASURES, RESULTS, ROLL_CALL, ROSTER, TIME, VOTES_SCHEMA, columns
-from quorate.session import materialize, one_row
+from quorate.session import materialize, one_row, run_together
 from quorate.sources.archive import Archive
-from quorate.storage.batches import BATCH, BatchTable
+from quorate.storage.batches import BATCH, BatchTable, on_dates_of
 from quorate.storage.snapshots import save_snapshot
-from quorate.storage.store import Store
 
 PROGRESS_SCHEMA = columns(ballots_through=TIME, results_through=TIME, nullable=("ballots_through", "results_through"))
 
 
-def store_view(tables: Archive | Store, output: str) -> DataFrame:
+def store_view(tables: Archive, output: str) -> DataFrame:
     """Write the view to ``<output>/votes``, replacing the last snapshot, and read it back."""
     return save_snapshot(votes_view(*map(tables.table, (BALLOTS, ROSTER, MEASURES, RESULTS))), output, "votes")
 
@@ -26,6 +28,20 @@ def read_view(spark: SparkSession, output: str) -> DataFrame:
     return spark.read.schema(VOTES_SCHEMA).parquet(f"{output}/votes")
 
 
+def store_reports(votes: DataFrame, roster: DataFrame, party: str, output: str) -> None:
+    """Write the absence, member affinity and committee affinity reports on a stored view to ``<output>/reports``."""
+    roll_calls = materialize(affinity.roll_calls_of_view(votes), "roll-calls")
+    pairs = affinity.pair_agreement(roll_calls.drop("committees"), roster)
+    committee_pairs = affinity.pair_agreement(affinity.explode_committees(roll_calls), roster)
+    reports = {
+        "absence_ranking": absence.absence_ranking(tallies_of_view(votes), roster),
+        "member_affinity": affinity.member_affinity(pairs, party),
+        "committee_affinity": affinity.committee_affinity(committee_pairs, party),
+    }
+    writes = (partial(save_snapshot, rows, f"{output}/reports", name) for name, rows in reports.items())
+    run_together(votes.sparkSession, *writes)
+
+
 def _time(text: str | None) -> Column:
     return F.lit(text).cast(TIME)
 
@@ -69,7 +85,8 @@ class GrowingView:
         added = votes_view(new_ballots, roster, measures, all_results)
         if ballots_after is not None and results_through != results_after:
             new_results = materialize(_loaded(results, results_after, results_through), "new-results")
-            waiting = join_sized(_loaded(ballots, None, ballots_after), new_results[ROLL_CALL], ROLL_CALL, "left_semi")
+            earlier = on_dates_of(_loaded(ballots, None, ballots_after), new_results, "vote_date")
+            waiting = join_sized(earlier, new_results.select(*ROLL_CALL), ROLL_CALL, "left_semi")
             added = added.union(votes_view(waiting, roster, measures, new_results))
         self.rows.write(added, refresh_no)
         marks = one_row(self.spark, _time(ballots_through), _time(results_through))

@@ -29,7 +29,7 @@ class Archive:
         return f"{self.folder}/{spec.name}.parquet"
 
     def table(self, spec: TableSpec) -> DataFrame:
-        return self.spark.read.schema(spec.schema).parquet(self._path(spec))
+        return self.spark.read.schema(spec.schema).parquet(self._path(spec)).select(*spec.columns)
 
     def size_in_bytes(self, spec: TableSpec) -> int:
         return filesystem.size_in_bytes(self.spark, self._path(spec))

@@ -16,6 +16,8 @@ FILE_COLUMNS = ["doc_id", *LINE]
 SCHEMA = columns(doc_id=BIGINT, **LINE_TYPES, chamber_id=BIGINT, sitting_date=DATE)
 # A marathon sitting is written by several tasks, as several files.
 PAGES_PER_FILE = 2_000
+# On a local disk Hadoop puts a hidden checksum beside each file, which doubles the files and forbids edits.
+NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 class SittingFolders:
@@ -34,16 +36,16 @@ class SittingFolders:
         gathered = filled.repartition(task_count(filled), *SITTING, volume)
         ballots = sheet_ballots(gathered.sortWithinPartitions(*SITTING, "page_no")).select(*SITTING, *FILE_COLUMNS)
         if not had_content:
-            csv_writer(ballots).partitionBy(*SITTING).mode("append").save(self.path)
+            self._write(ballots, "append")
             return
-        self._overwrite(ballots, header=True)
+        self._write(ballots, "overwrite")
         # Spark replaces only the folders that it has a row for, so an emptied sitting gets its header as one.
         emptied = join_sized(sittings.select(*SITTING), filled.select(*SITTING).distinct(), SITTING, "left_anti")
-        self._overwrite(emptied.withColumns({name: F.lit(name) for name in FILE_COLUMNS}), header=False)
+        self._write(emptied.withColumns({name: F.lit(name) for name in FILE_COLUMNS}), "overwrite", header=False)
 
-    def _overwrite(self, rows: DataFrame, *, header: bool) -> None:
-        writer = csv_writer(rows).options(header=header, partitionOverwriteMode="dynamic")
-        writer.partitionBy(*SITTING).mode("overwrite").save(self.path)
+    def _write(self, rows: DataFrame, mode: str, *, header: bool = True) -> None:
+        writer = csv_writer(rows).options(header=header, partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES)
+        writer.partitionBy(*SITTING).mode(mode).save(self.path)
 
     def read(self) -> DataFrame:
         if not filesystem.exists(self.spark, self.path):

@@ -16,6 +16,7 @@ from pyspark.sql.types import StructField, StructType
 from quorate import filesystem, schemas
 from quorate.functions.dates import month_of
 from quorate.schemas import DATE, TableSpec
+from quorate.sources.archive import Archive
 
 MONTH = "vote_month"
 
@@ -36,7 +37,7 @@ class StoredTable:
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
-        self.path = f"{folder}/tables/{spec.name}"
+        self.path = f"{folder}/tables/{spec.name}.parquet"
         self.redo_path = f"{folder}/redo/{spec.name}"
         self.partitions = [MONTH] if "vote_date" in spec.columns else []
         self.layout = StructType([*spec.schema.fields, *(StructField(name, DATE) for name in self.partitions)])
@@ -61,6 +62,7 @@ class StoredTable:
 
     def replace(self, rows: DataFrame) -> None:
         """Empty the table and load ``rows``, which must not be read from it."""
+        self.open_for_writing()
         writer = self._writer(self._arranged(rows)).option("partitionOverwriteMode", "static")
         writer.mode("overwrite").save(filesystem.replaceable(self.spark, self.path))
 
@@ -121,5 +123,6 @@ class Store:
             if namespace:
                 table.register(namespace)
 
-    def table(self, spec: TableSpec) -> DataFrame:
-        return StoredTable(self.spark, self.folder, spec).read()
+    def as_input(self) -> Archive:
+        """The tables as reports read them: ``<folder>/tables`` is laid out like any input folder."""
+        return Archive(self.spark, f"{self.folder}/tables")

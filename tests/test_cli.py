@@ -22,7 +22,7 @@ def test_a_query_with_an_option_saved_as_csv(spark, tiny_dir, output):
     assert {row["ally_rank"] for row in rows} == {"1"}
 
 
-def test_a_store_is_loaded_corrected_and_published(spark, tiny_dir, output, capsys):
+def test_a_store_is_loaded_corrected_published_and_reported_on(spark, tiny_dir, output, capsys):
     cli.main(["load_store", tiny_dir, "--output", output])
     assert "inserted" in capsys.readouterr().out
     cli.main(["load_store", tiny_dir, "--output", output, "--corrections"])
@@ -31,6 +31,9 @@ def test_a_store_is_loaded_corrected_and_published(spark, tiny_dir, output, caps
     assert len(keys) == len(set(keys))
     cli.main(["publish_store", output])
     assert f"|{len(keys)}" in capsys.readouterr().out
+    cli.main(["member_affinity", f"{output}/tables", "--save", output])
+    from_the_view = rows_of(spark.read.parquet(f"{output}/reports/member_affinity"))
+    assert from_the_view and rows_of(spark.read.parquet(f"{output}/member_affinity")) == from_the_view
 
 
 def test_following_a_landing_folder(spark, tiny_dir, tmp_path, output):
