@@ -1,4 +1,5 @@
-SELECT 'roster' AS table_name, count(*) AS n_rows, count(DISTINCT roster) AS n_distinct, count(*) - count(member) AS n_nulls,
+SELECT 'roster' AS table_name, count(*) AS n_rows, count(DISTINCT roster) AS n_distinct,
+       count(*) - count(member) AS n_nulls,
        coalesce(sum(length(concat(member, party))), 0)::BIGINT AS n_chars
 FROM roster
 UNION ALL
@@ -8,4 +9,5 @@ FROM measure_committees
 UNION ALL
 SELECT 'ballots', count(*), count(DISTINCT ballots), 0, coalesce(sum(length(member || vote)), 0)::BIGINT FROM ballots
 UNION ALL
-SELECT 'roll_results', count(*), count(DISTINCT roll_results), 0, coalesce(sum(length(outcome)), 0)::BIGINT FROM roll_results
+SELECT 'roll_results', count(*), count(DISTINCT roll_results), 0, coalesce(sum(length(outcome)), 0)::BIGINT
+FROM roll_results

@@ -3,7 +3,8 @@ WITH nodes AS (
     FROM bill_responses
     WHERE status = 200
 ), read AS (
-    SELECT chamber_id, regexp_extract_all(node ->> 'identifier', '[^\s\v\x85\pZ]+') AS words, node ->> '$.sources[0].url' AS url
+    SELECT chamber_id, regexp_extract_all(node ->> 'identifier', '[^\s\v\x85\pZ]+') AS words,
+           node ->> '$.sources[0].url' AS url
     FROM nodes
     WHERE json_array_length(node, '$.sources') = 1
 )

@@ -4,7 +4,8 @@ WITH listed AS (
     WHERE ok
     GROUP BY ALL
 )
-SELECT chamber_id, sitting_date, doc_id, CASE WHEN greatest(listed_at, fetched_at) < '2023-01-01' THEN 1 ELSE 2 END AS run_no,
+SELECT chamber_id, sitting_date, doc_id,
+       CASE WHEN greatest(listed_at, fetched_at) < '2023-01-01' THEN 1 ELSE 2 END AS run_no,
        count(line_no) AS n_ballots
 FROM listed JOIN $editions USING (chamber_id, sitting_date) LEFT JOIN $sheet_ballots USING (doc_id)
 WHERE edition_no = 1

@@ -1,4 +1,5 @@
-SELECT chamber_id, measure_id, vote_date, roll_no, member, vote, party, district, measure_type, measure_no, committees, outcome
+SELECT chamber_id, measure_id, vote_date, roll_no, member, vote, party, district,
+       measure_type, measure_no, committees, outcome
 FROM ballots
 JOIN roster USING (chamber_id, member)
 JOIN (SELECT measure_id, measure_type, measure_no, list(committee ORDER BY committee NULLS LAST) AS committees

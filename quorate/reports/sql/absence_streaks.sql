@@ -6,6 +6,7 @@ WITH days AS (
 )
 SELECT chamber_id, member, min(vote_date) AS first_date, max(vote_date) AS last_date, count(*) AS n_days,
        sum(n_ballots)::BIGINT AS n_roll_calls
-FROM (SELECT *, day_no - row_number() OVER (PARTITION BY chamber_id, member ORDER BY vote_date) AS run FROM days WHERE missed)
+FROM (SELECT *, day_no - row_number() OVER (PARTITION BY chamber_id, member ORDER BY vote_date) AS run
+      FROM days WHERE missed)
 GROUP BY chamber_id, member, run
 HAVING n_days >= 2

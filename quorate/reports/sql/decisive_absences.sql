@@ -4,7 +4,8 @@ WITH leaning AS (
     FROM $party_ballots
 ), counted AS (
     SELECT chamber_id, measure_id, vote_date, roll_no, count(*) FILTER (vote = 'A favor') AS n_yes,
-           count(*) FILTER (vote = 'En contra') AS n_no, count(party) FILTER (vote = 'Ausente' AND lean > 0) AS added_yes,
+           count(*) FILTER (vote = 'En contra') AS n_no,
+           count(party) FILTER (vote = 'Ausente' AND lean > 0) AS added_yes,
            count(party) FILTER (vote = 'Ausente' AND lean < 0) AS added_no
     FROM leaning
     GROUP BY ALL

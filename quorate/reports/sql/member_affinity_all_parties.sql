@@ -6,4 +6,5 @@ directed AS (
 SELECT chamber_id, a_party AS focus_party, b_member AS member, b_party AS party, a_member AS closest_member,
        ((20000 * n_agreed + n_shared) // (2 * n_shared) * 0.01)::DECIMAL(5, 2) AS agreement_pct
 FROM directed
-QUALIFY row_number() OVER (PARTITION BY chamber_id, a_party, b_member, b_party ORDER BY n_agreed / n_shared DESC, a_member) = 1
+QUALIFY row_number() OVER (PARTITION BY chamber_id, a_party, b_member, b_party
+                           ORDER BY n_agreed / n_shared DESC, a_member) = 1

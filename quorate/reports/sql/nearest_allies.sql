@@ -1,6 +1,7 @@
 WITH parties AS (SELECT chamber_id, member, min(party) AS party FROM roster GROUP BY ALL)
 SELECT chamber_id, member,
-       (row_number() OVER (PARTITION BY chamber_id, member ORDER BY n_agreed / n_shared DESC, n_shared DESC, partner))::INT AS ally_rank,
+       (row_number() OVER (PARTITION BY chamber_id, member
+                           ORDER BY n_agreed / n_shared DESC, n_shared DESC, partner))::INT AS ally_rank,
        partner AS ally, ally_party, n_shared, n_agreed / n_shared AS rate
 FROM $directed_agreement
 JOIN parties USING (chamber_id, member)

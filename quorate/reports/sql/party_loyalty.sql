@@ -1,6 +1,7 @@
 WITH sides AS (FROM $party_ballots WHERE vote IN ('A favor', 'En contra')),
 compared AS (
-    SELECT chamber_id, measure_id, vote_date, roll_no, party, one.member, count(*) FILTER (one.vote = other.vote) AS alike,
+    SELECT chamber_id, measure_id, vote_date, roll_no, party, one.member,
+           count(*) FILTER (one.vote = other.vote) AS alike,
            count(*) FILTER (one.vote <> other.vote) AS unlike
     FROM sides one JOIN sides other USING (chamber_id, measure_id, vote_date, roll_no, party)
     WHERE one.member <> other.member

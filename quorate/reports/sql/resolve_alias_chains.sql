@@ -9,5 +9,6 @@ paths AS (
     FROM paths WHERE NOT EXISTS (FROM moves WHERE moves.chamber_id = paths.chamber_id AND moves.spelling = path[-1])
 )
 SELECT chamber_id, spelling, path[-1] AS final_member, (len(path) - 1)::INT AS n_steps,
-       (SELECT count(*) FROM staged_ballots line WHERE line.chamber_id = fix.chamber_id AND line.member = fix.spelling) AS n_lines
+       (SELECT count(*) FROM staged_ballots line
+        WHERE line.chamber_id = fix.chamber_id AND line.member = fix.spelling) AS n_lines
 FROM name_aliases fix LEFT JOIN ended USING (chamber_id, spelling)

@@ -19,7 +19,7 @@ from quorate.sources.sheets import numbered_pages
 Decoder = Callable[[bytes], list[str]]
 
 OBJECT = re.compile(rb"(?<!\d)(\d+)\s+\d+\s+obj\b(.*?)(?:endobj|(stream)\r?\n|\Z)", re.DOTALL)
-REFERENCE = re.compile(rb"(\d+)\s+\d+\s+R\b")
+POINTER = re.compile(rb"(\d+)\s+\d+\s+R\b")
 DIRECT_LENGTH = re.compile(rb"/Length\s+(\d++)(?!\s+\d+\s+R)")
 CONTENT_TOKEN = re.compile(rb"""%[^\r\n]*|/[^\s/()<>\[\]]*|<<|<([0-9A-Fa-f\s]*)>|(\()|([A-Za-z'"][A-Za-z*]*)""")
 STRING_SYNTAX = re.compile(rb"\\.|[()]", re.DOTALL)
@@ -40,9 +40,9 @@ def _objects(data: bytes) -> dict[int, tuple[bytes, bytes]]:
     return objects
 
 
-def _references(dictionary: bytes, key: bytes) -> list[int]:
+def _pointers(dictionary: bytes, key: bytes) -> list[int]:
     values = re.findall(rb"/" + key + rb"\s*(\[[^\]]*\]|\d+\s+\d+\s+R)", dictionary)
-    return [int(number) for number in REFERENCE.findall(values[-1])] if values else []
+    return [int(number) for number in POINTER.findall(values[-1])] if values else []
 
 
 def _inflated(dictionary: bytes, stream: bytes) -> bytes:
@@ -92,16 +92,16 @@ def decode_pdf(data: bytes) -> list[str]:
         raise ValueError("cut off")
     try:
         objects = _objects(data)
-        (catalog,) = _references(data, b"Root")
-        (page_tree,) = _references(objects[catalog][0], b"Pages")
+        (catalog,) = _pointers(data, b"Root")
+        (page_tree,) = _pointers(objects[catalog][0], b"Pages")
         pending, pages = [page_tree], []
         while pending:
             # Each node is taken out when visited, so a tree that loops ends as a missing object.
             node, _ = objects.pop(pending.pop())
             if b"/Kids" in node:
-                pending.extend(reversed(_references(node, b"Kids")))
+                pending.extend(reversed(_pointers(node, b"Kids")))
             else:
-                content = b"\n".join(_inflated(*objects[number]) for number in _references(node, b"Contents"))
+                content = b"\n".join(_inflated(*objects[number]) for number in _pointers(node, b"Contents"))
                 pages.append(b"\n".join(_shown_strings(content)).decode("cp1252", errors="replace"))
     except (KeyError, zlib.error) as error:
         raise ValueError(f"damaged object or stream: {error}") from error

@@ -1,6 +1,7 @@
 WITH files AS (
     SELECT file_id, chamber_id, file_name,
-           [line FOR line IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n') IF line <> ''] AS lines
+           [line FOR line IN regexp_split_to_array(regexp_replace(content, '^\x{FEFF}', ''), '\r?\n')
+            IF line <> ''] AS lines
     FROM ballot_files
     WHERE ends_with(file_name, '.csv') AND NOT contains(file_name, '/')
 ), numbered AS (

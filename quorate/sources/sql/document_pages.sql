@@ -3,7 +3,8 @@ WITH pages AS (
     FROM (SELECT doc_id, string_split(text, chr(12)) AS pieces FROM sitting_docs WHERE text IS NOT NULL)
 ), split AS (
     SELECT doc_id, page_no,
-           [regexp_replace(line, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g') FOR line IN string_split(page, chr(10))] AS stripped
+           [regexp_replace(line, '^[\s\v\x85\pZ]+|[\s\v\x85\pZ]+$', '', 'g')
+            FOR line IN string_split(page, chr(10))] AS stripped
     FROM pages
 )
 SELECT doc_id, page_no, [line FOR line IN stripped IF line <> ''] AS lines,

@@ -2,7 +2,8 @@
 WITH bodies AS (
     SELECT page_id, chamber_id,
            regexp_extract_all(regexp_extract(regexp_replace(html, '(?is)<!--.*?-->|<script.*?</script>', '', 'g'),
-                                             '(?is)<tbody>(.*)</tbody>', 1), '(?is)<tr[^>]*>(.*?)</tr>', 1) AS table_rows
+                                             '(?is)<tbody>(.*)</tbody>', 1),
+                              '(?is)<tr[^>]*>(.*?)</tr>', 1) AS table_rows
     FROM index_pages
     WHERE status = 200
 ), split AS (
@@ -11,7 +12,8 @@ WITH bodies AS (
     FROM bodies
 ), linked AS (
     SELECT *, regexp_extract_all(cells[1], '(?is)<a [^>]*>.*?</a>') AS links,
-           regexp_extract(regexp_replace(links[1], '<[^>]*>', '', 'g'), '(\d{1,2}) de (\pL+) de (\d{4})$', ['d', 'm', 'y']) AS phrase
+           regexp_extract(regexp_replace(links[1], '<[^>]*>', '', 'g'),
+                          '(\d{1,2}) de (\pL+) de (\d{4})$', ['d', 'm', 'y']) AS phrase
     FROM split
 ), read AS (
     SELECT *, try_cast(phrase.y || '-' || month_no || '-' || phrase.d AS DATE) AS listed_date,

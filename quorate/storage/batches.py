@@ -88,4 +88,5 @@ def on_dates_of(stored: DataFrame, batch: DataFrame, date: str) -> DataFrame:
 
     As a literal list the filter reaches Parquet, which skips the rest of files that are sorted by date.
     """
-    return stored.where(F.col(date).isin([day for (day,) in batch.select(date).distinct().collect()]))
+    days = ", ".join(f"DATE '{day}'" for (day,) in batch.select(date).distinct().collect())
+    return stored.where(f"{date} IN ({days})" if days else F.lit(False))

@@ -32,14 +32,14 @@ def stamped(rows: DataFrame) -> DataFrame:
 
 
 class StoredTable:
-    """One table with a declared schema. Tables of votes are partitioned by month."""
+    """One table with a declared schema. The ballots, by far the largest, are partitioned by month."""
 
     def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
         self.spark = spark
         self.spec = spec
         self.path = f"{folder}/tables/{spec.name}.parquet"
         self.redo_path = f"{folder}/redo/{spec.name}"
-        self.partitions = [MONTH] if "vote_date" in spec.columns else []
+        self.partitions = [MONTH] if spec is schemas.BALLOTS else []
         self.layout = StructType([*spec.schema.fields, *(StructField(name, DATE) for name in self.partitions)])
 
     def open_for_writing(self) -> None:
@@ -51,7 +51,7 @@ class StoredTable:
                 self._publish(f"{self.redo_path}/{name}")
 
     def read(self, months: Sequence[datetime.date] | None = None) -> DataFrame:
-        """All rows, or only those of some months, whose other partitions are then not scanned."""
+        """All rows, or of a partitioned table only those of some months, without scanning the others."""
         rows = self.spark.read.schema(self.layout).parquet(self.path)
         return (rows if months is None else rows.where(F.col(MONTH).isin(list(months)))).select(*self.spec.columns)
 
@@ -84,7 +84,7 @@ class StoredTable:
     def _arranged(self, rows: DataFrame) -> DataFrame:
         typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.spec.schema))
         if not self.partitions:
-            return typed
+            return typed.sortWithinPartitions("vote_date") if "vote_date" in typed.columns else typed
         # Rebalancing gathers a quiet month into one file and splits a busy one over many tasks.
         return typed.withColumn(MONTH, month_of("vote_date")).hint("rebalance", MONTH)
 

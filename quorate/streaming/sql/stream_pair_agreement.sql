@@ -1 +1,3 @@
-SELECT chamber_id, member AS a_member, partner AS b_member, n_shared, n_agreed FROM $directed_agreement WHERE member < partner
+SELECT chamber_id, member AS a_member, partner AS b_member, n_shared, n_agreed
+FROM $directed_agreement
+WHERE member < partner
