@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+import dataclasses
+
 from pyspark.sql import DataFrame, SparkSession
 
-from quorate import schemas
+from quorate import filesystem, schemas
 from quorate.functions.votes import FOCUS_PARTY
 from quorate.plans import build, ingest, load, publish, stored_view
+from quorate.session import materialize
 from quorate.sources.archive import Archive
 from quorate.storage.database import Database
+from quorate.storage.sitting_folders import SittingFolders
 from quorate.storage.store import Store
 from quorate.streaming.agreement import PairAgreement
 from quorate.streaming.attendance import AbsenceCounts, WeeklyTurnout
@@ -31,15 +35,22 @@ def load_store(
     output: str,
     term: int = build.DEFAULT_TERM,
     party: str = FOCUS_PARTY,
+    ingested: str | None = None,
     corrections: bool = False,
 ) -> DataFrame:
     """Load the roster and all staged lines into the store at ``output``, and renew its view and main reports.
 
-    A line that contradicts a stored vote is quarantined, or with ``corrections`` replaces it. The result counts
-    the verdicts on the ballots.
+    With ``ingested``, the output folder of ``update``, its ballots are loaded instead of the staged lines. A line
+    that contradicts a stored vote is quarantined, or with ``corrections`` replaces it. The result counts the verdicts.
     """
+    if ingested and corrections:
+        raise ValueError("Corrections need staged lines, which say when they were received.")
+    if ingested and not filesystem.exists(spark, SittingFolders(spark, ingested).path):
+        raise FileNotFoundError(f"No sittings have been ingested into {ingested}.")
     archive, store = Archive(spark, data_dir), Store(spark, output)
     built = build.staged_build(archive)
+    if ingested:
+        built = dataclasses.replace(built, lines=materialize(SittingFolders(spark, ingested).read(), "gathered-lines"))
     build.quarantine_invalid_lines(built, output)
     load.load_roster(store, archive.roster)
     load.reload_measures(store, built.measures(term))

@@ -18,15 +18,18 @@ PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # Results do not depend on these settings; they help speed and keep streaming state off the heap.
 STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
-RECOMMENDED_SETTINGS = {
-    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
-    # A megabyte of Parquet holds almost a million ballots, so even small files are worth splitting.
-    "spark.sql.files.openCostInBytes": "256k",
+STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
+RECOMMENDED_SETTINGS = {
+    **STATE_ON_DISK,
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # A megabyte of Parquet holds almost a million ballots, so even small files are worth splitting.
+    "spark.sql.files.openCostInBytes": "256k",
+}
 
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
@@ -46,14 +49,17 @@ def shuffle_partitions(spark: SparkSession) -> int:
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, object]) -> Iterator[None]:
     """Change session settings for the length of a block."""
-    before = {name: spark.conf.get(name) for name in settings}
+    before = {name: spark.conf.get(name, None) for name in settings}
     try:
         for name, value in settings.items():
             spark.conf.set(name, str(value))
         yield
     finally:
         for name, value in before.items():
-            spark.conf.set(name, value)
+            if value is None:
+                spark.conf.unset(name)
+            else:
+                spark.conf.set(name, value)
 
 
 def shared_folder(spark: SparkSession) -> str:

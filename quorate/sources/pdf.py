@@ -115,24 +115,25 @@ def read_pdf_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_documents(documents: DataFrame, decoder: Decoder = decode_pdf) -> DataFrame:
-    """Replace ``pdf`` by ``pages``, or by a ``reason`` where the decoder raises ``ValueError``."""
+    """Replace ``pdf`` by ``pages``, or by a ``reason`` and ``detail`` where the decoder raises ``ValueError``."""
 
     def decode_one(data: bytes) -> tuple[list[str] | None, str | None]:
         try:
             return decoder(bytes(data)), None
         except ValueError as error:
-            return None, f"unreadable: {error}"
+            return None, str(error)
 
     def decode_all(files: pd.Series) -> pd.DataFrame:
-        return pd.DataFrame(map(decode_one, files), columns=["pages", "reason"])
+        return pd.DataFrame(map(decode_one, files), columns=["pages", "detail"])
 
     # Declared non-deterministic only to keep the optimizer from repeating the work inside filters.
-    decode = F.pandas_udf(decode_all, "pages array<string>, reason string").asNondeterministic()
+    decode = F.pandas_udf(decode_all, "pages array<string>, detail string").asNondeterministic()
     carried = [name for name in documents.columns if name not in ("text", "pdf")]
     decoded = documents.where(F.col("pdf").isNotNull()).select(*carried, decode("pdf").alias("decoded"))
-    return decoded.select(*carried, "decoded.*")
+    reason = F.when(F.col("decoded.pages").isNull(), "unreadable")
+    return decoded.select(*carried, "decoded.*", reason.alias("reason"))
 
 
 def pdf_pages(decoded: DataFrame) -> DataFrame:
     """The pages of the readable ones among decoded documents."""
-    return numbered_pages(decoded.drop("reason"), F.col("pages"))
+    return numbered_pages(decoded.drop("detail", "reason"), F.col("pages"))

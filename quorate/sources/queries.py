@@ -65,11 +65,17 @@ def sheet_rejects(spark: SparkSession, data_dir: str, *, output: str | None = No
     return rejects.select(*PAGE, *SITTING, "reason")
 
 
-def compile_ballot_files(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """All records of the chambers' per-sitting CSV files as one typed table; bad ones are quarantined."""
+def compile_ballot_files(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, csv_root: str | None = None
+) -> DataFrame:
+    """All records of the chambers' per-sitting CSV files as one typed table; bad ones are quarantined.
+
+    The files are those in ``<csv_root>/<chamber id>``, or else the archived ones, restored to scratch folders.
+    """
     output = output or scratch_folder(spark, "compiled-ballots")
-    roots = ballot_files.lay_out_files(Archive(spark, data_dir).ballot_files, scratch_folder(spark, "ballot-files"))
-    records = materialize(ballot_files.parse_ballot_files(ballot_files.read_ballot_files(spark, roots)), "records")
+    if csv_root is None:
+        csv_root = ballot_files.lay_out_files(Archive(spark, data_dir).ballot_files, scratch_folder(spark, "csv-files"))
+    records = materialize(ballot_files.parse_ballot_files(ballot_files.read_ballot_files(spark, csv_root)), "records")
     quarantine(rejected(records).select("chamber_id", "file_name", "record", "reason"), output, "csv_records")
     return accepted(records).drop("record")
 

@@ -11,9 +11,9 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quorate.operators.skew import task_count
+from quorate.operators.skew import planned_bytes, task_count
 from quorate.schemas import BALLOTS, MEASURE_PAGES, RESULTS, SITTING_DOCS, STAGED_BALLOTS, TableSpec
-from quorate.session import PARTITIONS_SETTING, changed_settings, run_together, scratch_folder
+from quorate.session import PARTITIONS_SETTING, STATE_ON_DISK, changed_settings, run_together, scratch_folder
 from quorate.sources.archive import Archive
 from quorate.streaming.agreement import PairAgreement
 from quorate.streaming.attendance import AbsenceCounts, WeeklyTurnout
@@ -22,11 +22,13 @@ from quorate.streaming.intake import CurrentReferrals, LatestBallots, SheetInges
 from quorate.streaming.outcomes import BallotOutcomes, close_feed
 
 DELIVERIES = 3
+LARGE_HISTORY_BYTES = 64 * 1024 * 1024
 
 
 def _sized_for(rows: DataFrame) -> AbstractContextManager:
-    """Every partition of streaming state writes files in every batch, so a small history gets few of them."""
-    return changed_settings(rows.sparkSession, {PARTITIONS_SETTING: task_count(rows)})
+    """Streaming state to suit a history: few partitions for a small one, and off the heap for a large one."""
+    store = STATE_ON_DISK if planned_bytes(rows) > LARGE_HISTORY_BYTES else {}
+    return changed_settings(rows.sparkSession, {PARTITIONS_SETTING: task_count(rows), **store})
 
 
 def _backfill(job: StreamJob, spec: TableSpec, rows: DataFrame, time: str, deliveries: int) -> DataFrame:

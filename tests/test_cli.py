@@ -4,6 +4,7 @@ import pytest
 
 from quorate import cli, schemas
 from quorate.sources.archive import Archive
+from quorate.storage.sitting_folders import SittingFolders
 from quorate.storage.store import Store
 from quorate.streaming.feeds import Feed
 from tests.comparison import files_in, rows_of
@@ -36,6 +37,17 @@ def test_a_store_is_loaded_corrected_published_and_reported_on(spark, tiny_dir,
     assert from_the_view and rows_of(spark.read.parquet(f"{output}/member_affinity")) == from_the_view
 
 
+def test_ingested_sittings_are_loaded_into_a_store(spark, tiny_dir, output):
+    load = ["load_store", tiny_dir, "--output", output, "--ingested", output]
+    with pytest.raises(FileNotFoundError):
+        cli.main(load)
+    cli.main(["update", tiny_dir, "--output", output])
+    cli.main(load)
+    roll_call = ("chamber_id", "vote_date", "roll_no")
+    stored = set(rows_of(Store(spark, output).ballots.read(), *roll_call))
+    assert stored and stored <= set(rows_of(SittingFolders(spark, output).read(), *roll_call))
+
+
 def test_following_a_landing_folder(spark, tiny_dir, tmp_path, output):
     ballots, landing = Archive(spark, tiny_dir).ballots, str(tmp_path / "landing")
     Feed(spark, landing, schemas.BALLOTS).deliver(ballots)

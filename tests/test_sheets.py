@@ -100,7 +100,7 @@ def test_a_folder_of_pdf_files(spark, tmp_path, output):
     files = read_pdf_folder(spark, str(folder))
 
     assert rows_of(ingest_pdf_files(files, output), "page_no", "member", "vote") == [(2, 'Ñu "Ito"', "Ausente")]
-    assert rows_of(spark.read.parquet(f"{output}/quarantine/pdf_files"), "reason") == [("unreadable: cut off",)]
+    assert rows_of(spark.read.parquet(f"{output}/quarantine/pdf_files"), "detail") == [("cut off",)]
     assert rows_of(spark.read.parquet(f"{output}/quarantine/pdf_sheets"), "page_no", "reason") == [(1, "no_header")]
     with pytest.raises(BadInput):
         ingest_pdf_files(files, output, strict=True)

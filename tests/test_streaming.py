@@ -1,5 +1,7 @@
 """Streamed tables do not depend on how the input is batched or ordered, nor on a stop between write and commit."""
 
+from pathlib import Path
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -95,6 +97,16 @@ def test_a_ballot_waits_a_day_for_its_outcome(spark, output):
     assert land() == [*settled, ("C", None)]
 
 
+def test_a_large_backfill_keeps_state_on_disk_and_restores_the_settings(spark, tiny_dir, output, monkeypatch):
+    monkeypatch.setattr(queries, "LARGE_HISTORY_BYTES", 0)
+    session = spark.newSession()
+    before = session.conf.getAll
+    table = queries.stream_absence_counts(session, tiny_dir, output=output, deliveries=1)
+    assert_matches_sql(table, "stream_absence_counts", tiny_dir)
+    assert "RocksDB" in Path(output, "progress/absence_counts/offsets/0").read_text()
+    assert session.conf.getAll == before
+
+
 def test_a_backfill_refuses_to_deliver_its_rows_again(spark, tiny_dir, output):
     queries.stream_weekly_turnout(spark, tiny_dir, output=output, deliveries=1)
     with pytest.raises(FileExistsError):
