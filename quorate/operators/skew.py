@@ -2,16 +2,26 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+import math
+from collections import defaultdict
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
-from quorate.session import shuffle_partitions
+from quorate.session import shuffle_partitions, spare_name
 
 MOST_HOT_KEYS = 2_000
+# A hot key is cut into pieces of at most this part of one task's fair share, unless they would be tiny.
+PIECES_PER_TASK = 4
+SMALLEST_PIECE = 32
 # Spark reads 4 MB in one task by default, so with less than this per core over half of the cores are idle.
 SMALLEST_SPLIT = 2 * 1024 * 1024
+FIELD_BYTES = 8
+
+MOST_MEASUREMENTS = 256
+_measurements: dict[tuple[int, int], list[Row]] = {}
 
 
 def planned_bytes(frame: DataFrame) -> int:
@@ -19,9 +29,50 @@ def planned_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
+def _measure(frame: DataFrame, summary: DataFrame) -> list[Row]:
+    """The few rows of a summary of ``frame``, computed only once for the same plan on input of the same size."""
+    identity = summary.semanticHash(), planned_bytes(frame)
+    if (rows := _measurements.get(identity)) is None:
+        if len(_measurements) >= MOST_MEASUREMENTS:
+            _measurements.clear()
+        rows = _measurements[identity] = summary.collect()
+    return rows
+
+
+def _width(value: Column, kind: T.DataType) -> Column:
+    """The bytes that a value takes in an uncompressed row."""
+    match kind:
+        case T.StringType() | T.BinaryType():
+            content = F.octet_length(value)
+        case T.StructType():
+            content = sum((_width(value[field.name], field.dataType) for field in kind), F.lit(0))
+        case T.ArrayType():
+            content = F.aggregate(value, F.lit(0), lambda total, item: total + _width(item, kind.elementType))
+        case T.MapType():
+            entry = T.StructType().add("key", kind.keyType).add("value", kind.valueType)
+            content = _width(F.map_entries(value), T.ArrayType(entry))
+        case _:
+            return F.lit(FIELD_BYTES)
+    return FIELD_BYTES + F.coalesce(content, F.lit(0))
+
+
+def _broadcast_limit(frame: DataFrame) -> int:
+    return frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+
+
 def fits_broadcast(frame: DataFrame) -> bool:
-    """Whether a frame's planned size is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    return planned_bytes(frame) <= frame.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
+    """Whether a frame's uncompressed rows are within ``spark.sql.autoBroadcastJoinThreshold``.
+
+    Small files prove nothing, since millions of ballots fit in a megabyte of Parquet. Their rows are measured,
+    but no more of them than could possibly fit.
+    """
+    limit = _broadcast_limit(frame)
+    if planned_bytes(frame) > limit:
+        return False
+    most_rows = limit // (FIELD_BYTES * (len(frame.columns) + 1)) + 1
+    widths = frame.select(_width(F.struct("*"), frame.schema).alias("width")).coalesce(1).limit(most_rows)
+    ((size,),) = _measure(frame, widths.agg(F.sum("width")))
+    return (size or 0) <= limit
 
 
 def spread_if_small(frame: DataFrame, by: Sequence[str], bytes_per_core: int = SMALLEST_SPLIT) -> DataFrame:
@@ -40,25 +91,50 @@ def task_count(frame: DataFrame) -> int:
     return min(shuffle_partitions(spark), wanted)
 
 
-def has_hot_key(frame: DataFrame, key: Sequence[str]) -> Column:
-    """A condition that holds for every key with more than a quarter of one task's fair share of rows.
+def hot_keys(frame: DataFrame, key: Sequence[str]) -> dict[int, int]:
+    """The hash of each key that would overload a task, and into how many pieces its share needs it cut.
 
-    One pass over the key columns finds them in fixed memory. It may name a few cold keys as well,
-    never more than ``MOST_HOT_KEYS`` in all, so the answer may steer placement but not results.
+    One pass over the key columns finds, in fixed memory, every key with over 1 / ``MOST_HOT_KEYS`` of the rows,
+    and a second counts those candidates. The number of pieces is rounded up to a power of two.
     """
-    support = 1 / min(4 * shuffle_partitions(frame.sparkSession), MOST_HOT_KEYS)
-    digest = F.xxhash64(*key)
-    (hot_digests,) = frame.select(digest.alias("digest")).freqItems(["digest"], support).first()
-    return digest.isin(hot_digests)
+    pieces = PIECES_PER_TASK * shuffle_partitions(frame.sparkSession)
+    digests = frame.select(F.xxhash64(*key).alias("digest"))
+    ((candidates,),) = _measure(digests, digests.freqItems(["digest"], 1 / min(pieces, MOST_HOT_KEYS)))
+    candidate = F.when(_is_among(F.col("digest"), candidates), F.col("digest"))
+    counts = dict(_measure(digests, digests.groupBy(candidate.alias("digest")).count()))
+    piece_rows = max(sum(counts.values()) / pieces, SMALLEST_PIECE)
+    counts.pop(None, None)
+    return {digest: 2 ** math.ceil(math.log2(n / piece_rows)) for digest, n in counts.items() if n > piece_rows}
 
 
-def join_sized(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on a key that cannot be hot: broadcast the lookup if it fits, else sort and merge.
+def _is_among(digest: Column, digests: Sequence[int]) -> Column:
+    return digest.isin(sorted(digests)) if digests else F.lit(False)
+
+
+def has_hot_key(frame: DataFrame, key: Sequence[str]) -> Column:
+    """A condition that holds for the rows with one of the ``hot_keys``. It may steer placement but not results."""
+    return _is_among(F.xxhash64(*key), list(hot_keys(frame, key)))
 
-    The facts are never broadcast. Ballots compress so well that their size on disk would tempt
-    the planner to do that with millions of rows.
-    """
-    return facts.join(lookup.hint("broadcast" if fits_broadcast(lookup) else "merge"), list(on), how)
+
+def _pieces_of_key(frame: DataFrame, key: Sequence[str]) -> Column:
+    keys_by_pieces = defaultdict(list)
+    for digest, pieces in hot_keys(frame, key).items():
+        keys_by_pieces[pieces].append(digest)
+    choices = (F.when(_is_among(F.xxhash64(*key), digests), pieces) for pieces, digests in keys_by_pieces.items())
+    return F.coalesce(*choices, F.lit(1))
+
+
+def _join_shuffled(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+    """Shuffle both sides. Spark may still broadcast one that it then finds small, but not on the word of its files."""
+    looks_small = min(planned_bytes(facts), planned_bytes(lookup)) <= _broadcast_limit(facts)
+    return facts.join(lookup.hint("merge") if looks_small else lookup, list(on), how)
+
+
+def join_sized(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """Join on a key that cannot be hot: broadcast the lookup if it fits, else shuffle."""
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(on), how)
+    return _join_shuffled(facts, lookup, on, how)
 
 
 def join_skewed(
@@ -72,17 +148,37 @@ def join_skewed(
 ) -> DataFrame:
     """Join on a key that may be hot among the facts: broadcast the lookup if it fits, else salt.
 
-    Facts with a hot key are dealt over all tasks by a hash of ``spread_by``, which a retried task
-    repeats exactly, and only the lookup rows of those keys are copied to meet them. ``how`` is any
-    join type that does not keep unmatched lookup rows. ``skew_like`` names a cheaper frame with
-    the same hot keys, to spare computing the facts twice.
+    Facts with a hot key are dealt over as many tasks as its share needs by a hash of ``spread_by``, which a
+    retried task repeats exactly, and only the lookup rows of those keys are copied to meet them. ``how`` is any
+    join type that does not keep unmatched lookup rows. ``skew_like`` names a cheaper frame with the same hot
+    keys, to spare computing the facts again.
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    hot = has_hot_key(facts if skew_like is None else skew_like, on)
-    ways = 2 * shuffle_partitions(facts.sparkSession)
-    dealt = facts.withColumn("_salt", F.when(hot, F.pmod(F.hash(*spread_by), F.lit(ways))).otherwise(0))
+    pieces, salt = _pieces_of_key(facts if skew_like is None else skew_like, on), spare_name("salt", facts, lookup)
+    dealt = facts.withColumn(salt, F.pmod(F.hash(*spread_by), pieces))
     # Equal keys only hash alike if they have the same type.
     aligned = lookup.withColumns({name: F.col(name).cast(facts.schema[name].dataType) for name in on})
-    copies = aligned.withColumn("_salt", F.explode(F.sequence(F.lit(0), F.when(hot, ways - 1).otherwise(0))))
-    return dealt.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
+    copies = aligned.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
+    return _join_shuffled(dealt, copies, [*on, salt], how).drop(salt)
+
+
+def with_group_totals(
+    frame: DataFrame,
+    key: Sequence[str],
+    *,
+    spread_by: Sequence[str],
+    **totals: tuple[Callable[[Column | str], Column], Column | str],
+) -> DataFrame:
+    """Give each row totals of its whole group, as a window would, without bringing the group into one task.
+
+    Each total is ``name=(function, value)`` with a function that can be applied again to its own results: ``min``,
+    ``max`` or ``sum``. A group is dealt into at most one piece per task, and only the pieces' totals meet.
+    Rows with a null key are left out.
+    """
+    salt = spare_name("salt", frame)
+    dealt = frame.withColumn(salt, F.pmod(F.hash(*spread_by), F.lit(shuffle_partitions(frame.sparkSession))))
+    pieces = dealt.groupBy(*key, salt).agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
+    group = Window.partitionBy(*key)
+    groups = pieces.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
+    return _join_shuffled(dealt, groups, [*key, salt], "inner").drop(salt)

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from quorate import filesystem
+
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
@@ -70,7 +72,7 @@ def shared_folder(spark: SparkSession) -> str:
     folder = spark.conf.get(CHECKPOINT_SETTING, None) or spark.sparkContext.getCheckpointDir()
     if folder:
         return folder.rstrip("/")
-    if not spark.sparkContext.master.startswith("local"):
+    if spark.sparkContext.master.partition("[")[0] != "local":
         raise RuntimeError(f"Set {CHECKPOINT_SETTING} to a folder that every executor can reach.")
     spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="quorate-"))
     return spark.sparkContext.getCheckpointDir()
@@ -91,15 +93,34 @@ def no_rows(spark: SparkSession, schema: StructType) -> DataFrame:
     return one_row(spark, *nulls).where(F.lit(False))
 
 
+def spare_name(stem: str, *frames: DataFrame) -> str:
+    """A name for a working column that none of the frames uses."""
+    taken = {name.lower() for frame in frames for name in frame.columns}
+    name = f"_{stem}"
+    while name in taken:
+        name += "_"
+    return name
+
+
+def _written(frame: DataFrame, folder: str) -> DataFrame:
+    frame.write.parquet(folder)
+    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+
+
 def materialize(frame: DataFrame, label: str) -> DataFrame:
     """Compute a frame once into a scratch Parquet table and continue from there.
 
     The table outlives lost executors, lets each later reader prune its own columns, and tells the
     planner its real size.
     """
-    folder = scratch_folder(frame.sparkSession, label)
-    frame.write.parquet(folder)
-    return frame.sparkSession.read.schema(frame.schema).parquet(folder)
+    return _written(frame, scratch_folder(frame.sparkSession, label))
+
+
+@contextmanager
+def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+    """A ``materialize`` for steps on the way to a result: its tables are removed when the block ends."""
+    with filesystem.staging_folder(spark, f"{shared_folder(spark)}/quorate") as folder:
+        yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")
 
 
 def run_together(spark: SparkSession, *actions: Callable[[], object]) -> list:

@@ -1,6 +1,8 @@
 import itertools
 import random
 from collections import Counter
+from pathlib import Path
+from urllib.parse import urlparse
 
 import hypothesis
 import pyarrow as pa
@@ -12,7 +14,8 @@ from pyspark.sql import functions as F
 from quorate.operators import agreement
 from quorate.operators.fuzzy import join_within_edits
 from quorate.operators.ordered import earliest, latest, with_position, with_previous, with_stretch
-from quorate.operators.skew import join_skewed
+from quorate.operators.skew import fits_broadcast, hot_keys, join_sized, join_skewed, planned_bytes, with_group_totals
+from quorate.session import materialize, working_tables
 from tests.brute_force import edit_distance
 from tests.comparison import rows_of
 
@@ -37,6 +40,44 @@ def test_a_salted_join_spreads_the_hot_key(spark, skewed, no_broadcast, settings
         assert max(count for _, count in joined.groupBy(F.spark_partition_id()).count().collect()) < 3_000 / 5
 
 
+def test_a_hot_key_is_cut_by_its_share_and_even_keys_are_not_hot(spark, settings):
+    key = F.when(F.col("id") % 2 == 0, -1).when(F.col("id") % 20 == 1, -2).otherwise(F.col("id"))
+    with settings({"spark.sql.shuffle.partitions": "100"}):
+        assert sorted(hot_keys(spark.range(100_000).select(key.alias("key")), ["key"]).values()) == [32, 256]
+    with settings({"spark.sql.shuffle.partitions": "8000"}):
+        assert hot_keys(spark.range(100_000), ["id"]) == {}
+
+
+def test_hot_keys_are_looked_for_only_once(spark, skewed):
+    found = hot_keys(skewed, ["key"])
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    latest_job = max(jobs())
+    assert hot_keys(skewed, ["key"]) == found
+    assert max(jobs()) == latest_job
+
+
+def test_rows_that_compress_well_are_not_broadcast(spark):
+    keys = materialize(spark.range(2_000_000).select((F.col("id") / 1000).cast("long").alias("id")), "keys")
+    texts = materialize(spark.range(200).select("id", F.array(F.repeat(F.lit("x"), 100_000)).alias("texts")), "texts")
+    for lookup in (keys, texts):
+        assert planned_bytes(lookup) < 2_000_000
+        assert "Broadcast" not in join_sized(keys, lookup, ["id"])._jdf.queryExecution().executedPlan().toString()
+    assert fits_broadcast(keys.where("id < 5"))
+
+
+def test_group_totals_equal_a_window(skewed):
+    totals = with_group_totals(skewed, ["key"], spread_by=["id"], least=(F.min, "id"), total=(F.sum, "id"))
+    group = Window.partitionBy("key")
+    assert rows_of(totals) == rows_of(skewed.dropna().select("*", F.min("id").over(group), F.sum("id").over(group)))
+
+
+def test_working_tables_last_as_long_as_their_block(spark):
+    with working_tables(spark) as store:
+        (path,) = (Path(urlparse(name).path) for name in store(spark.range(3, numPartitions=1)).inputFiles())
+        assert path.exists()
+    assert not path.exists()
+
+
 def test_stretches_give_the_same_answers_as_one_window(skewed):
     rows, whole_group = skewed.dropna(), Window.partitionBy("key").orderBy("id")
     stretched = with_stretch(rows.repartition(3), ["key"], ["id"])
