@@ -1,20 +1,40 @@
 """From links between distinct contents to a group for every row.
 
-Connected components are found by alternating large-star and small-star steps (Kiveris et al., 2014). No step
-gathers a node's neighbours or a component, so either may be of any size.
+Each task first contracts a bounded share of the links to stars. Alternating large-star and small-star steps
+(Kiveris et al., 2014) then merge the stars of different tasks. No step gathers a node's neighbours or a component,
+so either may be of any size.
 """
 
 from __future__ import annotations
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorate.llm.frames import Store
+from quorate.llm.arrays import starts_run, unite
+from quorate.llm.frames import Store, in_tasks
 from quorate.operators.skew import join_skewed, with_group_totals
 from quorate.session import materialize
 
 # Two 64-bit hashes that together identify a content.
 DIGEST = ["key", "check"]
+LINKS_PER_TASK = 500_000
+
+
+def _contract(links: pa.Table) -> pa.RecordBatch:
+    """Stars that connect the same nodes as the links do, each around its least node."""
+    ends = pa.concat_arrays([*links["node"].chunks, *links["root"].chunks])
+    ranks = [pc.rank(field, tiebreaker="dense").to_numpy() for field in ends.flatten()]
+    order = np.lexsort(ranks[::-1])
+    is_new = starts_run(*(rank[order] for rank in ranks))
+    numbers = np.empty(len(ends), np.int64)
+    numbers[order] = np.cumsum(is_new) - 1
+    nodes, roots = ends.take(order[is_new]), np.arange(is_new.sum())
+    unite(roots, *np.split(numbers, 2))
+    leaves = np.flatnonzero(roots != np.arange(len(roots)))
+    return pa.record_batch({"node": nodes.take(leaves), "root": nodes.take(roots[leaves])})
 
 
 def _with_least_neighbour(edges: DataFrame) -> DataFrame:
@@ -42,9 +62,10 @@ def _are_stars(edges: DataFrame) -> bool:
 
 
 def connected_components(links: DataFrame, store: Store) -> DataFrame:
-    """``(node, root)`` for each node of the two-column ``links`` that is not the least one of its component."""
-    ends = links.toDF("a", "b").where(F.col("a") != F.col("b"))
-    edges = store(ends.select(F.greatest("a", "b").alias("node"), F.least("a", "b").alias("root")).distinct())
+    """From ``(node, root)`` links between row keys, the same with each root the least key of its component."""
+    n_tasks = links.count() // LINKS_PER_TASK + 1
+    dealt = links.withColumn("task", F.pmod(F.hash("node", "root"), n_tasks))
+    edges = store(in_tasks(dealt, n_tasks, _contract, links.schema))
     while not _are_stars(edges):
         edges = store(_small_star(store(_large_star(edges))))
     return edges

@@ -11,6 +11,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quorate.llm.arrays import offsets_of, runs
 from quorate.session import changed_settings, spare_name, working_tables
@@ -65,6 +66,18 @@ def by_chunks(kernel: Callable[..., pa.Array], result_type: str, *inputs: Column
     return function(F.struct(*(column.alias(f"input_{n}") for n, column in enumerate(inputs))))
 
 
+def in_tasks(
+    rows: DataFrame, n_tasks: int, work: Callable[[pa.Table], pa.RecordBatch], schema: StructType | str
+) -> DataFrame:
+    """Apply ``work`` to all rows with the same number in ``task``. The caller measures how many tasks that needs."""
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        if received := [batch for batch in batches if batch.num_rows]:
+            yield work(pa.Table.from_batches(received))
+
+    return rows.repartitionById(n_tasks, F.col("task")).mapInArrow(run, schema)
+
+
 def bounded_sample(frame: DataFrame, draw: Column, most_rows: int) -> DataFrame:
     """At most ``most_rows`` rows with the smallest values of ``draw``, a 64-bit hash, in that order.
 

@@ -13,7 +13,7 @@ Shingles are compared by 64-bit hashes and whole sets by 128-bit ones. Texts are
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from functools import partial
 
 import numpy as np
@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from quorate.llm.arrays import combine, lists, offsets_of, ranges, runs, slices, starts_run, structs, unite, unsliced
 from quorate.llm.components import DIGEST, distinct_contents, with_groups
-from quorate.llm.frames import Store, by_chunks, chunks, or_empty, row_key, steps, with_fields
+from quorate.llm.frames import Store, by_chunks, chunks, in_tasks, or_empty, row_key, steps, with_fields
 from quorate.llm.signature_tree import SignatureForest, TokenSets
 from quorate.llm.words import NOT_SPACE, Words
 from quorate.operators.skew import join_sized, with_group_totals
@@ -188,16 +188,6 @@ def _assemble(replies: pa.Table) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
-def _in_tasks(rows: DataFrame, n_tasks: int, work: Callable[[pa.Table], pa.RecordBatch], schema: str) -> DataFrame:
-    """Apply ``work`` to all rows with the same number in ``task``."""
-
-    def run(batches: Batches) -> Batches:
-        if received := [batch for batch in batches if batch.num_rows]:
-            yield work(pa.Table.from_batches(received))
-
-    return rows.repartitionById(n_tasks, F.col("task")).mapInArrow(run, schema)
-
-
 def _shared_shingles(texts: DataFrame, survey: DataFrame, width: int) -> DataFrame:
     n_postings = survey.agg(F.sum("n_shingles")).first()[0] or 0
     n_tasks = n_postings // POSTINGS_PER_TASK + 1
@@ -205,9 +195,9 @@ def _shared_shingles(texts: DataFrame, survey: DataFrame, width: int) -> DataFra
     parcel = "task int, shingles binary, holders binary"
     postings = texts.mapInArrow(partial(_post, width=width, common=common, n_tasks=n_tasks), parcel)
     rank_shared = partial(_rank_shared, common=common, common_ranks=common_ranks, n_tasks=n_tasks)
-    replies = _in_tasks(postings, n_tasks, rank_shared, f"{parcel}, ranks binary")
+    replies = in_tasks(postings, n_tasks, rank_shared, f"{parcel}, ranks binary")
     schema = "key long, n_shared long, shingles binary, ranks array<struct<rank: long, n_before: long>>"
-    return _in_tasks(replies, n_tasks, _assemble, schema)
+    return in_tasks(replies, n_tasks, _assemble, schema)
 
 
 def _meetings(sets: DataFrame, shared: DataFrame, percent: int, block_weight: int, store: Store) -> DataFrame:
@@ -268,7 +258,7 @@ def _links(meetings: DataFrame, shared: DataFrame, percent: int, block_weight: i
     members = join_sized(contents, meetings, ["key"]).withColumn("task", F.pmod(F.hash("rank", "low", "high"), n_tasks))
     node = meetings.schema["node"].dataType.simpleString()
     schema = f"node {node}, root {node}, n_links long"
-    return _in_tasks(members, n_tasks, partial(_link_blocks, percent=percent), schema)
+    return in_tasks(members, n_tasks, partial(_link_blocks, percent=percent), schema)
 
 
 def _grouped_rows(documents: DataFrame, id_column: str, text: str, width: int, percent: int, weight: int) -> DataFrame:

@@ -67,11 +67,13 @@ def test_trees_prune_unrelated_sets_and_keep_every_link():
     assert pairs == {(a, b) for b in range(200) for a in range(b) if sets[a][0] == sets[b][0]}
 
 
-def test_components_of_a_chain_and_a_hub(spark, rng):
+def test_components_of_a_chain_and_a_hub_that_span_tasks(spark, rng, monkeypatch):
+    monkeypatch.setattr("quorate.llm.components.LINKS_PER_TASK", 60)
     chain = rng.sample(range(12), 12)
     links = [*zip(chain, chain[1:]), *((500, n) for n in range(100, 300)), (7, 7)]
+    keys = spark.createDataFrame([((a,), (b,)) for a, b in links], "node struct<id: long>, root struct<id: long>")
     with steps(spark) as store:
-        roots = rows_of(connected_components(spark.createDataFrame(links, "a long, b long"), store))
+        roots = rows_of(connected_components(keys, store), "node.id", "root.id")
     assert roots == in_order([*((n, 0) for n in range(1, 12)), *((n, 100) for n in [*range(101, 300), 500])])
 
 
