@@ -24,6 +24,8 @@ from quorate.llm.piece_lattice import CHANCE_UNIT, COST_UNIT, Lattice, Vocabular
 # A hypothesis follows sample ``parent`` up to ``byte`` and takes ``edge`` there. The first has no edge.
 HYPOTHESIS = np.dtype([("key", float), ("parent", np.int64), ("byte", np.int64), ("edge", np.int64)])
 FIRST_LOOK_AHEAD = 8
+# A search needs about a hundred bytes of memory for each byte of text.
+BATCH_BYTES = 1024 * 1024
 SAMPLES = "array<struct<ids: array<int>, log_probability: double, perturbed: double, log_inclusion: double>>"
 
 
@@ -181,7 +183,8 @@ def sample_segmentations(
         raise ValueError("At least one sample is needed, and alpha cannot be negative.")
     sample = partial(sample_batch, vocabulary=vocabulary, k=k, alpha=alpha)
     seeds = F.xxhash64(F.col(key).cast("string"), F.lit(seed))
-    return with_fields(documents, by_chunks(sample, f"samples {SAMPLES}, round_trip boolean", or_empty(text), seeds))
+    sampled = by_chunks(sample, f"samples {SAMPLES}, round_trip boolean", or_empty(text), seeds, size=BATCH_BYTES)
+    return with_fields(documents, sampled)
 
 
 def decode_pieces(ids: Column, vocabulary: Vocabulary) -> Column:
