@@ -5,15 +5,14 @@ from __future__ import annotations
 import json
 from collections.abc import Callable
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import partial
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from quorate import filesystem, schemas
 from quorate.functions.votes import FOCUS_PARTY
 from quorate.plans import build, ingest, load
-from quorate.plans.stored_view import read_view, store_reports, store_view
+from quorate.plans.stored_view import REPORTS, read_report, read_view, stacked_reports, store_reports, store_view
 from quorate.session import materialize, run_together
 from quorate.sources.archive import Archive
 from quorate.storage.csv_files import export_csv
@@ -29,19 +28,13 @@ INPUTS = (
     schemas.NAME_ALIASES,
     schemas.ROSTER,
 )
-# Each report with the column that names its subject and the one that holds its figure.
-REPORTS = {
-    "absence_ranking": ("member", "absences"),
-    "member_affinity": ("member", "agreement_pct"),
-    "committee_affinity": ("committee", "agreement_pct"),
-}
 
 
 @dataclass(frozen=True)
 class Project:
     """Five stages, each of which reads only what earlier ones stored in ``output``.
 
-    A finished stage leaves a note of the settings it ran with. It is skipped while that note still holds,
+    A finished stage leaves a note of its settings and input files. It is skipped while that note still holds,
     so a restart resumes where it stopped, and another focus party redoes only the last two stages.
     """
 
@@ -53,21 +46,13 @@ class Project:
 
     def run(self) -> DataFrame:
         """Run the unfinished stages and return the three reports stacked."""
-        sizes = {spec.name: self.archive.size_in_bytes(spec) for spec in INPUTS}
-        inputs = {"input": self.archive.folder, "sizes": sizes, "strict": self.strict}
+        inputs = {"input": self.archive.fingerprint(*INPUTS), "strict": self.strict}
         self._stage("ingest", self._ingest, **inputs)
         self._stage("tables", self._load_tables, **inputs, term=self.term)
         self._stage("view", partial(store_view, self.store.as_input(), self.output), **inputs, term=self.term)
         self._stage("reports", self._write_reports, **inputs, term=self.term, party=self.party)
         self._stage("export", self._export, **inputs, term=self.term, party=self.party)
-        stacked = (
-            self.report(name).select(F.lit(name), "chamber_id", subject, "party", F.col(figure).cast("decimal(20,2)"))
-            for name, (subject, figure) in REPORTS.items()
-        )
-        return reduce(DataFrame.union, stacked).toDF("report", "chamber_id", "subject", "party", "figure")
-
-    def report(self, name: str) -> DataFrame:
-        return self.archive.spark.read.parquet(f"{self.output}/reports/{name}")
+        return stacked_reports(self.archive.spark, self.output)
 
     @property
     def store(self) -> Store:
@@ -104,6 +89,6 @@ class Project:
 
     def _export(self) -> None:
         exports = {table.spec.name: table.read() for table in self.store.tables}
-        exports |= {name: self.report(name) for name in REPORTS}
+        exports |= {name: read_report(self.archive.spark, self.output, name) for name in REPORTS}
         folder = f"{self.output}/export"
         run_together(self.archive.spark, *(partial(export_csv, rows, folder, name) for name, rows in exports.items()))

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from functools import partial
+from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quorate.operators.skew import join_sized
+from quorate.operators.skew import join_sized, join_skewed
 from quorate.reports import absence, affinity
-from quorate.reports.view import tallies_of_view, votes_view
+from quorate.reports.view import VIEW_ORDER, tallies_of_view, votes_view
 from quorate.schemas import BALLOTS, MEASURES, RESULTS, ROLL_CALL, ROSTER, TIME, VOTES_SCHEMA, columns
 from quorate.session import materialize, one_row, run_together
 from quorate.sources.archive import Archive
@@ -17,11 +17,21 @@ from quorate.storage.batches import BATCH, BatchTable, on_dates_of
 from quorate.storage.snapshots import save_snapshot
 
 PROGRESS_SCHEMA = columns(ballots_through=TIME, results_through=TIME, nullable=("ballots_through", "results_through"))
+# Each report with the column that names its subject and the one that holds its figure.
+REPORTS = {
+    "absence_ranking": ("member", "absences"),
+    "member_affinity": ("member", "agreement_pct"),
+    "committee_affinity": ("committee", "agreement_pct"),
+}
 
 
 def store_view(tables: Archive, output: str) -> DataFrame:
-    """Write the view to ``<output>/votes``, replacing the last snapshot, and read it back."""
-    return save_snapshot(votes_view(*map(tables.table, (BALLOTS, ROSTER, MEASURES, RESULTS))), output, "votes")
+    """Write the view to ``<output>/votes``, replacing the last snapshot, and read it back.
+
+    It is stored in order, so that a reader who asks for some measures skips the files of all others.
+    """
+    view = votes_view(*map(tables.table, (BALLOTS, ROSTER, MEASURES, RESULTS)))
+    return save_snapshot(view.orderBy(*VIEW_ORDER), output, "votes")
 
 
 def read_view(spark: SparkSession, output: str) -> DataFrame:
@@ -31,6 +41,7 @@ def read_view(spark: SparkSession, output: str) -> DataFrame:
 def store_reports(votes: DataFrame, roster: DataFrame, party: str, output: str) -> None:
     """Write the absence, member affinity and committee affinity reports on a stored view to ``<output>/reports``."""
     roll_calls = materialize(affinity.roll_calls_of_view(votes), "roll-calls")
+    roll_calls = join_skewed(roll_calls, affinity.focus_members(roster, party), ["chamber_id"], spread_by=ROLL_CALL)
     pairs = affinity.pair_agreement(roll_calls.drop("committees"), roster)
     committee_pairs = affinity.pair_agreement(affinity.explode_committees(roll_calls), roster)
     reports = {
@@ -42,6 +53,21 @@ def store_reports(votes: DataFrame, roster: DataFrame, party: str, output: str)
     run_together(votes.sparkSession, *writes)
 
 
+def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
+    return spark.read.parquet(f"{output}/reports/{name}")
+
+
+def stacked_reports(spark: SparkSession, output: str) -> DataFrame:
+    """The three stored reports in one table."""
+    stacked = (
+        read_report(spark, output, name).select(
+            F.lit(name), "chamber_id", subject, "party", F.col(figure).cast("decimal(20,2)")
+        )
+        for name, (subject, figure) in REPORTS.items()
+    )
+    return reduce(DataFrame.union, stacked).toDF("report", "chamber_id", "subject", "party", "figure")
+
+
 def _time(text: str | None) -> Column:
     return F.lit(text).cast(TIME)
 

@@ -138,6 +138,20 @@ RESULTS = TableSpec(
 )
 STORED_TABLES = (ROSTER, MEASURES, BALLOTS, RESULTS)
 
+TENURES = TableSpec(
+    "tenures",
+    columns(
+        tenure_id=BIGINT,
+        chamber_id=BIGINT,
+        member=TEXT,
+        district=SMALLINT,
+        start_date=DATE,
+        end_date=DATE,
+        nullable=("member", "end_date"),
+    ),
+    key=("tenure_id",),
+)
+
 # The wide view over the four stored tables.
 VOTES_SCHEMA = columns(
     chamber_id=BIGINT,

@@ -5,12 +5,14 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quorate import filesystem, schemas
+from quorate import schemas
 from quorate.operators.skew import spread_if_small
 from quorate.schemas import TableSpec
 
 HTTP_OK = 200
 ROW_GROUP_BYTES = 128 * 1024 * 1024
+# However many cores there are, no more raw text than this is shuffled just to keep them busy.
+MOST_SPREAD_BYTES = 8 * ROW_GROUP_BYTES
 
 
 def is_ok_response() -> Column:
@@ -31,12 +33,15 @@ class Archive:
     def table(self, spec: TableSpec) -> DataFrame:
         return self.spark.read.schema(spec.schema).parquet(self._path(spec)).select(*spec.columns)
 
-    def size_in_bytes(self, spec: TableSpec) -> int:
-        return filesystem.size_in_bytes(self.spark, self._path(spec))
+    def fingerprint(self, *specs: TableSpec) -> str:
+        """A digest of the names, sizes and modification times of some tables' files, whose content is not read."""
+        files = self.spark.read.format("binaryFile").load(list(map(self._path, specs)), recursiveFileLookup=True)
+        return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
     def _documents(self, spec: TableSpec) -> DataFrame:
         """A table whose rows are costly to parse, and whose few row groups might leave most cores idle."""
-        return spread_if_small(self.table(spec), spec.key, ROW_GROUP_BYTES)
+        per_core = min(ROW_GROUP_BYTES, MOST_SPREAD_BYTES // self.spark.sparkContext.defaultParallelism)
+        return spread_if_small(self.table(spec), spec.key, per_core)
 
     @property
     def chambers(self) -> DataFrame:
@@ -85,3 +90,7 @@ class Archive:
     @property
     def results(self) -> DataFrame:
         return self.table(schemas.RESULTS)
+
+    @property
+    def tenures(self) -> DataFrame:
+        return self.table(schemas.TENURES)

@@ -6,18 +6,13 @@ their columns freely and are sometimes cut off, so each is read as text and chec
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-from urllib.parse import quote
-
-import pyarrow as pa
-from pyarrow.fs import FileSystem
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorate import filesystem
 from quorate.functions.dates import iso_date
 from quorate.functions.text import first_that_applies, whole_number
-from quorate.operators.skew import join_skewed
+from quorate.operators.skew import join_sized, spread_if_small
 
 # The header's name for each column.
 HEADER_NAMES = {
@@ -39,39 +34,19 @@ def is_ballot_file(file_name: Column) -> Column:
     return file_name.endswith(".csv") & ~file_name.contains("/")
 
 
-def _name_on_disk(file_name: str) -> str:
-    """Percent-encode what could leave the folder, or make Spark take the file for a hidden one."""
-    safe = quote(file_name, safe=" ()")
-    return f"%{ord(safe[0]):02X}{safe[1:]}" if safe[0] in "._" else safe
-
-
-def lay_out_files(files: DataFrame, folder: str) -> str:
-    """Restore archived files to their chambers' folders, from the executors; return the roots as a pattern.
+def restore_files(files: DataFrame, folder: str) -> DataFrame:
+    """Lay archived CSV files out in their chambers' folders, and read them as ``read_ballot_files`` would.
 
-    Files go below ``main``. One whose name is already taken in its chamber gets a root of its own, so
-    that it is not lost. A retried task writes the same bytes to the same paths.
+    A file is stored under its id and gets its name back afterwards, since no file system takes every name.
     """
-    spark, name = files.sparkSession, ["chamber_id", "file_name"]
-    target = filesystem.qualified(spark, folder).replace("s3a://", "s3://")
-
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, base = FileSystem.from_uri(target)
-        for batch in batches:
-            for file in batch.to_pylist():
-                parent = f"{base}/{file['root']}/{file['chamber_id']}"
-                system.create_dir(parent)
-                with system.open_output_stream(f"{parent}/{_name_on_disk(file['file_name'])}", None) as stream:
-                    stream.write(file["content"].encode())
-            yield batch.select(["file_id"])
-
-    files = files.where(F.col("file_name") != "")
-    contested = files.groupBy(*name).agg(F.min("file_id").alias("owner"), F.count("*").alias("n")).where("n > 1")
-    root = F.when(F.col("file_id") != F.col("owner"), F.concat(F.lit("copy-"), "file_id")).otherwise("main")
-    placed = join_skewed(files, contested, name, "left", spread_by=["file_id"])
-    placed = placed.select("file_id", *name, "content", root.alias("root"))
-    filesystem.touch(spark, f"{folder}/main/_RESTORED")
-    placed.mapInArrow(write, "file_id bigint").write.format("noop").mode("append").save()
-    return f"{folder}/*"
+    files = files.where(is_ballot_file(F.col("file_name")))
+    contents = spread_if_small(files.select("chamber_id", "file_id", "content"), ["chamber_id"])
+    contents.write.options(**filesystem.NO_CHECKSUM_FILES).partitionBy("chamber_id", "file_id").text(folder)
+    restored = files.sparkSession.read.schema("value string").text(folder, wholetext=True, recursiveFileLookup=True)
+    file_id = F.regexp_extract("_metadata.file_path", r"/file_id=(-?[0-9]+)/[^/]+\z", 1).cast("bigint")
+    named = join_sized(restored.withColumn("file_id", file_id), files.drop("content", "written_at"), ["file_id"])
+    # The writer has ended each file with one more line feed.
+    return named.select("chamber_id", "file_name", F.left("value", F.length("value") - 1).alias("content"))
 
 
 def read_ballot_files(spark: SparkSession, root: str) -> DataFrame:
@@ -80,8 +55,8 @@ def read_ballot_files(spark: SparkSession, root: str) -> DataFrame:
     files = reader.text(root, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
     depth = len([part for part in filesystem.qualified(spark, root).split("/") if part]) + 2
-    # The path is a URI, and the name inside it is percent-encoded once more by ``lay_out_files``.
-    file_name = _percent_decoded(_percent_decoded(F.regexp_extract(path, FILE_IN_CHAMBER_FOLDER, 2)))
+    # The path is a URI.
+    file_name = _percent_decoded(F.regexp_extract(path, FILE_IN_CHAMBER_FOLDER, 2))
     return (
         files.where(F.size(F.array_remove(F.split(path, "/"), "")) == depth)
         .select(

@@ -36,6 +36,8 @@ def _objects(data: bytes) -> dict[int, tuple[bytes, bytes]]:
         if found[3]:
             length = DIRECT_LENGTH.search(found[2])
             position = position + int(length[1]) if length else data.index(b"endstream", position)
+            if position > len(data):
+                raise ValueError("a stream is longer than the file")
         objects[int(found[1])] = found[2], data[found.end() : position]
     return objects
 
@@ -115,13 +117,13 @@ def read_pdf_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def decode_documents(documents: DataFrame, decoder: Decoder = decode_pdf) -> DataFrame:
-    """Replace ``pdf`` by ``pages``, or by a ``reason`` and ``detail`` where the decoder raises ``ValueError``."""
+    """Replace ``pdf`` by ``pages``, or by a ``reason`` and ``detail`` where the decoder fails in any way."""
 
     def decode_one(data: bytes) -> tuple[list[str] | None, str | None]:
         try:
             return decoder(bytes(data)), None
-        except ValueError as error:
-            return None, str(error)
+        except Exception as error:
+            return None, str(error) or type(error).__name__
 
     def decode_all(files: pd.Series) -> pd.DataFrame:
         return pd.DataFrame(map(decode_one, files), columns=["pages", "detail"])

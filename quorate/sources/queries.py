@@ -74,8 +74,10 @@ def compile_ballot_files(
     """
     output = output or scratch_folder(spark, "compiled-ballots")
     if csv_root is None:
-        csv_root = ballot_files.lay_out_files(Archive(spark, data_dir).ballot_files, scratch_folder(spark, "csv-files"))
-    records = materialize(ballot_files.parse_ballot_files(ballot_files.read_ballot_files(spark, csv_root)), "records")
+        files = ballot_files.restore_files(Archive(spark, data_dir).ballot_files, scratch_folder(spark, "csv-files"))
+    else:
+        files = ballot_files.read_ballot_files(spark, csv_root)
+    records = materialize(ballot_files.parse_ballot_files(files), "records")
     quarantine(rejected(records).select("chamber_id", "file_name", "record", "reason"), output, "csv_records")
     return accepted(records).drop("record")
 

@@ -16,8 +16,6 @@ FILE_COLUMNS = ["doc_id", *LINE]
 SCHEMA = columns(doc_id=BIGINT, **LINE_TYPES, chamber_id=BIGINT, sitting_date=DATE)
 # A marathon sitting is written by several tasks, as several files.
 PAGES_PER_FILE = 2_000
-# On a local disk Hadoop puts a hidden checksum beside each file, which doubles the files and forbids edits.
-NO_CHECKSUM_FILES = {"fs.file.impl": "org.apache.hadoop.fs.RawLocalFileSystem", "fs.file.impl.disable.cache": "true"}
 
 
 class SittingFolders:
@@ -44,8 +42,8 @@ class SittingFolders:
         self._write(emptied.withColumns({name: F.lit(name) for name in FILE_COLUMNS}), "overwrite", header=False)
 
     def _write(self, rows: DataFrame, mode: str, *, header: bool = True) -> None:
-        writer = csv_writer(rows).options(header=header, partitionOverwriteMode="dynamic", **NO_CHECKSUM_FILES)
-        writer.partitionBy(*SITTING).mode(mode).save(self.path)
+        writer = csv_writer(rows).options(header=header, partitionOverwriteMode="dynamic")
+        writer.options(**filesystem.NO_CHECKSUM_FILES).partitionBy(*SITTING).mode(mode).save(self.path)
 
     def read(self) -> DataFrame:
         if not filesystem.exists(self.spark, self.path):

@@ -107,6 +107,11 @@ AWKWARD_TABLES = {
         UNION ALL VALUES (7, '2021-09-05', 3, 'Derrotada', 9, '2021-09-06 00:30:00.000001'),
                          (7, '2021-09-05', 3, 'Derrotada ', 9, '2021-09-06 00:30:00.000002')
     """,
+    "tenures": """
+        FROM tenures
+        UNION ALL SELECT -1 - n, 9, 'link ' || n % 3, 0, DATE '2021-01-01' + n::INT, DATE '2021-01-02' + n::INT
+                  FROM range(21) numbers (n)
+    """,
 }
 
 
