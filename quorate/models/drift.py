@@ -15,6 +15,7 @@ stage. Intervals come from the curvature at the mode; they take the lines as kno
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import partial, reduce
@@ -41,7 +42,8 @@ def _typed(names: list[str], kind: str) -> str:
 
 EVIDENCE_SCHEMA = f"chamber_id bigint, period int, seat int, {_typed(EVIDENCE, 'double')}"
 PATHS_SCHEMA = (
-    f"chamber_id bigint, period int, {_typed(PATH_ARRAYS, 'array<double>')}, n_votes array<bigint>, move double"
+    f"chamber_id bigint, period int, {_typed(PATH_ARRAYS, 'array<double>')}, n_votes array<bigint>, "
+    "move double, fit double"
 )
 LINES_SCHEMA = (
     f"chamber_id bigint, measure_id bigint, vote_date date, roll_no smallint, {_typed(LINE_TERMS, 'double')}, "
@@ -54,16 +56,22 @@ class DriftSettings:
     """Distances are in units of a chamber's spread, in which a position's standard error is about 0.2.
 
     ``drift`` is the prior standard deviation of one period's move. A chamber is fitted until a pass moves its
-    members by less than ``tolerance``. ``left_party`` only decides which way the axes point.
+    members by less than ``tolerance``, or raises the log posterior per ballot by less than ``least_gain``. That is
+    bounded, so the fit ends without a limit on passes, also where a flat second axis lets members wander for
+    nothing. ``left_party`` only decides which way the axes point.
     """
 
     months_per_period: int = 6
     drift: float = 0.15
     tolerance: float = 0.03
-    most_passes: int = 20
+    least_gain: float = 1e-5
     left_party: str = FOCUS_PARTY
     task_ballots: int = 250_000
 
+    def has_settled(self, move: float | Column, gain: float | Column) -> bool | Column:
+        """The one stopping rule, for numbers within a task and for columns between stages."""
+        return (move < self.tolerance) | (gain < self.least_gain)
+
 
 def _seats(sides: DataFrame, roster: DataFrame) -> DataFrame:
     """Each chamber's voters, numbered from 0. Parties start at hashed places, their members scattered around them."""
@@ -86,17 +94,18 @@ def _roll_calls(sides: DataFrame, seats: DataFrame, months_per_period: int) -> D
 
 def _fit_in_tasks(roll_calls: DataFrame, settings: DriftSettings) -> DataFrame:
     def fit(rows: pa.Table) -> pa.Table:
-        chamber = RollCalls(rows)
-        for _ in range(settings.most_passes):
+        chamber, last_fit = RollCalls(rows), -math.inf
+        while True:
             paths = solve_paths(chamber.evidence(), settings.drift)
-            if paths["move"][0].as_py() < settings.tolerance:
-                break
+            move, reached = paths["move"][0].as_py(), paths["fit"][0].as_py()
+            if settings.has_settled(move, reached - last_fit):
+                return paths.append_column("gain", pa.array([reached - last_fit] * len(paths)))
             chamber.move_voters(paths)
-        return paths
+            last_fit = reached
 
     # The rows are few for the work they cause, so their partitions must not be merged by size.
     dealt = roll_calls.repartition(task_count(roll_calls), "chamber_id")
-    return dealt.groupBy("chamber_id").applyInArrow(fit, PATHS_SCHEMA)
+    return dealt.groupBy("chamber_id").applyInArrow(fit, f"{PATHS_SCHEMA}, gain double")
 
 
 def _placed(roll_calls: DataFrame, paths: DataFrame) -> DataFrame:
@@ -112,21 +121,23 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _fit_in_stages(roll_calls: DataFrame, settings: DriftSettings) -> Iterator[DataFrame]:
     """The paths of the chambers that settle in each pass; only the others go on to the next."""
-    unsettled = roll_calls
-    for passes_left in reversed(range(settings.most_passes)):
-        paths = materialize(
+    unsettled, last_fits = roll_calls, roll_calls.select(*PERIOD, F.lit(-math.inf).alias("last_fit")).distinct()
+    goes_on = ~settings.has_settled(F.col("move"), F.col("gain"))
+    while True:
+        solved = (
             unsettled.mapInArrow(_evidence, EVIDENCE_SCHEMA)
             .groupBy(*PERIOD, "seat")
             .agg(*(F.sum(name).alias(name) for name in EVIDENCE))
             .groupBy("chamber_id")
-            .applyInArrow(lambda evidence: solve_paths(evidence, settings.drift), PATHS_SCHEMA),
-            "paths",
+            .applyInArrow(lambda evidence: solve_paths(evidence, settings.drift), PATHS_SCHEMA)
         )
-        goes_on = (F.col("move") >= settings.tolerance) & F.lit(passes_left > 0)
+        compared = join_sized(solved, last_fits, PERIOD).withColumn("gain", F.col("fit") - F.col("last_fit"))
+        paths = materialize(compared.drop("last_fit"), "paths")
         yield paths.where(~goes_on)
         if paths.where(goes_on).isEmpty():
             return
         unsettled = _placed(roll_calls, paths.where(goes_on))
+        last_fits = paths.select(*PERIOD, F.col("fit").alias("last_fit"))
 
 
 def _fit(roll_calls: DataFrame, settings: DriftSettings) -> DataFrame:
@@ -157,7 +168,7 @@ class DriftModel:
         self.paths = materialize(_fit(self.roll_calls, settings), "paths")
 
         by_seat = F.posexplode(F.arrays_zip(*PATH_ARRAYS, "n_votes")).alias("seat", "values")
-        cells = self.paths.select(*PERIOD, "move", by_seat).select(*PERIOD, "move", "seat", "values.*")
+        cells = self.paths.select(*PERIOD, "move", "gain", by_seat).select(*PERIOD, "move", "gain", "seat", "values.*")
         self.seat_periods = join_sized(cells.where(F.col("n_votes") > 0), seats.drop(*AXES), ["chamber_id", "seat"])
         signs = (self._sign(axis).alias(f"{axis}_sign") for axis in AXES)
         self.signs = materialize(self.seat_periods.groupBy("chamber_id").agg(*signs), "signs")
@@ -175,8 +186,7 @@ class DriftModel:
     def positions(self) -> DataFrame:
         """Each member's position, with 95% intervals, in every period in which they took a side.
 
-        ``converged`` is false where a chamber was still moving after the last pass, as one with hardly any
-        second dimension may be.
+        ``converged`` confirms that the chamber met the stopping rule.
         """
         first_month = F.col("period") * self.settings.months_per_period
         intervals = [
@@ -190,7 +200,7 @@ class DriftModel:
             F.make_date(F.floor(first_month / 12), first_month % 12 + 1, F.lit(1)).alias("period_start"),
             "n_votes",
             *intervals,
-            (F.col("move") < self.settings.tolerance).alias("converged"),
+            self.settings.has_settled(F.col("move"), F.col("gain")).alias("converged"),
         )
 
     def cutting_lines(self) -> DataFrame:

@@ -8,12 +8,13 @@ import pyarrow.compute as pc
 
 PERIOD = ["chamber_id", "period"]
 # What ballots tell about one member and period. These add up over any split of the ballots.
-EVIDENCE = ["precision_11", "precision_12", "precision_22", "pull_1", "pull_2", "n_votes", "sum_1", "sum_2"]
+EVIDENCE = ["precision_11", "precision_12", "precision_22", "pull_1", "pull_2", "n_votes", "sum_1", "sum_2", "fit"]
 PATH_ARRAYS = ["x1", "x2", "error1", "error2"]
 LINE_TERMS = ["intercept", "slope1", "slope2"]
 # Prior precisions of a roll call's intercept and two slopes.
 LINE_PRIOR = np.diag([1 / 25, 1 / 4, 1 / 4])
-NEWTON_STEPS = 6
+# Lines are fitted until a step changes no ballot's log odds by more than this.
+LINE_TOLERANCE = 1e-3
 
 
 def flat(rows: pa.Table, name: str) -> np.ndarray:
@@ -29,6 +30,7 @@ class RollCalls:
         self.keys = {name: self._per_ballot(rows[name].to_numpy()) for name in PERIOD} | {"seat": flat(rows, "seats")}
         self.yes = flat(rows, "yeas")
         self.design = np.array([np.ones(len(self.yes)), flat(rows, "x1"), flat(rows, "x2")])
+        self._lines = np.zeros((len(self.sizes), len(LINE_TERMS)))
 
     def move_voters(self, paths: pa.Table) -> None:
         """Put the voters where the ``paths`` of their one chamber have them."""
@@ -41,20 +43,28 @@ class RollCalls:
     def _per_ballot(self, values: np.ndarray) -> np.ndarray:
         return np.repeat(values.T, self.sizes, axis=-1)
 
+    def _log_odds(self, lines: np.ndarray) -> np.ndarray:
+        return (self._per_ballot(lines) * self.design).sum(axis=0)
+
     def _chance(self, lines: np.ndarray) -> np.ndarray:
-        return (1 + np.tanh((self._per_ballot(lines) * self.design).sum(axis=0) / 2)) / 2
+        return (1 + np.tanh(self._log_odds(lines) / 2)) / 2
 
     def _fit(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every roll call's line and its covariance, by Newton's method on all of them at once."""
-        lines = np.zeros((len(self.sizes), len(LINE_TERMS)))
-        for _ in range(NEWTON_STEPS):
-            chance = self._chance(lines)
+        """Every roll call's line and its covariance, by Newton's method on all of them at once.
+
+        A step that would change some log odds by d is shortened to log(1 + d), which always raises the posterior.
+        """
+        while True:
+            chance = self._chance(self._lines)
             weighted = self.design * (chance * (1 - chance))
             curvature = np.stack([self._per_roll_call(weighted * term) for term in self.design], axis=-1)
-            gradient = self._per_roll_call(self.design * (self.yes - chance)) - lines @ LINE_PRIOR
+            gradient = self._per_roll_call(self.design * (self.yes - chance)) - self._lines @ LINE_PRIOR
             covariance = np.linalg.inv(curvature + LINE_PRIOR)
-            lines += (covariance @ gradient[..., None])[..., 0]
-        return lines, covariance
+            step = (covariance @ gradient[..., None])[..., 0]
+            change = np.maximum.reduceat(np.abs(self._log_odds(step)), np.cumsum(self.sizes) - self.sizes) + 1e-12
+            self._lines = self._lines + step * (np.log1p(change) / change)[:, None]
+            if not (change > LINE_TOLERANCE).any():
+                return self._lines, covariance
 
     def cutting_lines(self) -> dict[str, np.ndarray]:
         lines, covariance = self._fit()
@@ -73,7 +83,10 @@ class RollCalls:
         weight = chance * (1 - chance)
         precision = (weight * slope[first] * slope[second] for first, second in ((0, 0), (0, 1), (1, 1)))
         pull = slope * (self.yes - chance + weight * (slope * x).sum(axis=0))
-        ballots = pa.table(self.keys | dict(zip(EVIDENCE, [*precision, *pull, *self.design])))
+        # Each ballot's part of the log posterior of the lines.
+        fit = -np.logaddexp(0, np.where(self.yes, -1, 1) * self._log_odds(lines))
+        fit -= self._per_ballot((lines @ LINE_PRIOR * lines).sum(axis=1) / 2 / self.sizes)
+        ballots = pa.table(self.keys | dict(zip(EVIDENCE, [*precision, *pull, *self.design, fit])))
         sums = ballots.group_by(list(self.keys), use_threads=False).aggregate([(name, "sum") for name in EVIDENCE])
         return sums.rename_columns({f"{name}_sum": name for name in EVIDENCE})
 
@@ -100,7 +113,10 @@ def _mean_move(before: np.ndarray, after: np.ndarray, weights: np.ndarray) -> fl
 
 
 def solve_paths(evidence: pa.Table, drift: float) -> pa.Table:
-    """One chamber's paths: a row per period with arrays over the seats, and how far this step made them ``move``."""
+    """One chamber's paths: a row per period with arrays over the seats.
+
+    Each row also says how far this step made them ``move``, and the ``fit`` per ballot from which it started.
+    """
     column = {name: evidence[name].to_numpy() for name in evidence.column_names}
     periods, at = np.unique(column["period"], return_inverse=True)
     seat, votes, n_seats = column["seat"], column["n_votes"], column["seat"].max() + 1
@@ -121,5 +137,5 @@ def solve_paths(evidence: pa.Table, drift: float) -> pa.Table:
     return pa.table(
         {"chamber_id": np.full(len(periods), column["chamber_id"][0]), "period": periods}
         | {name: list(values) for name, values in zip([*PATH_ARRAYS, "n_votes"], [*x.T, *error.T, n_votes.T])}
-        | {"move": np.full(len(periods), move)}
+        | {"move": np.full(len(periods), move), "fit": np.full(len(periods), column["fit"].sum() / votes.sum())}
     )

@@ -12,8 +12,6 @@ from pyspark.sql import functions as F
 from quorate import filesystem
 from quorate.session import materialize, one_row
 
-# Features are rounded to this grid for fitting, so that equal cases merge and the passes stay short.
-GRID = 0.1
 RIDGE = 1e-4
 
 
@@ -23,20 +21,29 @@ def log_odds(events: Column, trials: Column, prior_events: float, prior_trials:
     return F.log((events + prior_events) / (trials - events + prior_trials - prior_events))
 
 
-def fit(cases: DataFrame, features: Sequence[Column], events: Column, trials: Column, output: str, name: str) -> Column:
+def fit(
+    cases: DataFrame,
+    features: Sequence[Column],
+    events: Column,
+    trials: Column,
+    output: str,
+    name: str,
+    grid: float = 0.1,
+) -> Column:
     """Fit the chance of an event from rows that each count some ``trials``, and return it as an expression.
 
     The model is saved as ``<output>/<name>``, and the expression is made from the saved copy. Half an event
-    in one trial is added as a prior, so that a fit exists even without any history.
+    in one trial is added as a prior, so that a fit exists even without any history. For the fit only, features
+    are rounded to ``grid``, so that equal cases merge and the passes stay short.
     """
-    on_grid = F.array(*(F.rint(feature.cast("double") / GRID).cast("int") for feature in features))
+    on_grid = F.array(*(F.rint(feature.cast("double") / grid).cast("int") for feature in features))
     counted = cases.groupBy(on_grid).agg(F.sum(events).cast("double"), F.sum(trials).cast("double"))
     prior = one_row(cases.sparkSession, F.lit([0] * len(features)), F.lit(0.5), F.lit(1.0))
     training = (
         counted.union(prior)
         .toDF("cell", "events", "weight")
         .select(
-            array_to_vector(F.transform("cell", lambda step: step * GRID)).alias("features"),
+            array_to_vector(F.transform("cell", lambda step: step * grid)).alias("features"),
             (F.col("events") / F.col("weight")).alias("label"),
             "weight",
         )

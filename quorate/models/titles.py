@@ -27,7 +27,7 @@ def _words() -> Column:
     return F.regexp_extract_all(F.lower("title"), F.lit(r"[\p{L}\p{M}]+"), 0)
 
 
-def fit_word_weights(training: DataFrame) -> DataFrame:
+def fit_word_weights(training: DataFrame, least_share: float = LEAST_SHARE) -> DataFrame:
     """How much likelier than usual a committee is when a word is in the title."""
     referred = training.select(F.array_distinct(_words()).alias("words"), F.array_distinct("committees").alias("to"))
     with_word = referred.select(F.explode("words").alias("word"), "to")
@@ -36,7 +36,7 @@ def fit_word_weights(training: DataFrame) -> DataFrame:
     both = with_word.select("word", F.explode("to").alias("committee")).groupBy("word", "committee")
     both = materialize(both.agg(F.count("*").alias("n_both")), "word-counts")
     telling = join_skewed(both, words, ["word"], spread_by=["committee"]).where(
-        F.col("n_both") >= LEAST_SHARE * F.col("n_word")
+        F.col("n_both") >= least_share * F.col("n_word")
     )
     by_chance = F.col("n_word") * (F.col("count") / F.lit(training.count()))
     weights = join_skewed(telling, committees, ["committee"], spread_by=["word"], skew_like=both).select(
@@ -62,7 +62,7 @@ def apply_word_weights(measures: DataFrame, model: DataFrame) -> DataFrame:
     return join_sized(measures, best, ["measure_id"], "left")
 
 
-def suggest_committee(pages: DataFrame, output: str) -> DataFrame:
+def suggest_committee(pages: DataFrame, output: str, least_share: float = LEAST_SHARE) -> DataFrame:
     """Suggestions for the measures without a committee, and for a held-out fifth of the others.
 
     The model and its held-out accuracy are stored in ``output``.
@@ -71,7 +71,7 @@ def suggest_committee(pages: DataFrame, output: str) -> DataFrame:
     measures = materialize(current.select("measure_id", "title", "committees"), "titles")
     is_referred = F.coalesce(F.array_size("committees") > 0, F.lit(False))
     held_out = is_referred & (F.col("measure_id") % HELD_OUT_ONE_IN == 0)
-    model = save_snapshot(fit_word_weights(measures.where(is_referred & ~held_out)), output, "title_model")
+    model = save_snapshot(fit_word_weights(measures.where(is_referred & ~held_out), least_share), output, "title_model")
     suggested = apply_word_weights(measures.where(held_out | ~is_referred), model).withColumn("held_out", held_out)
     suggested = save_snapshot(suggested.drop("title"), output, "committee_suggestions")
     is_right = F.coalesce(F.array_contains("committees", F.col("suggestion")), F.lit(False)).cast("int")

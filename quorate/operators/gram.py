@@ -18,9 +18,8 @@ from quorate.operators.skew import join_sized
 from quorate.session import materialize
 
 KRYLOV_SIZE = 64
-# A direction is accepted when its image deviates from it by at most this share of the image's length.
-RESIDUAL_IN_TASK = 1e-8
-RESIDUAL_BY_JOINS = 1e-5
+# Either solver accepts a direction when its image deviates from it by at most this share of the image's length.
+RESIDUAL = 1e-6
 
 
 def _centered(vector: np.ndarray) -> np.ndarray:
@@ -47,7 +46,7 @@ def _principal_in_task(gram: Graph) -> dict:
     if total <= 0:
         return {"position": np.zeros(gram.size), "explained": np.zeros(gram.size)}
     direction, variance, residual = _lanczos_pass(gram, _centered(np.random.default_rng(0).normal(size=gram.size)))
-    while residual > RESIDUAL_IN_TASK * variance:
+    while residual > RESIDUAL * np.hypot(variance, residual):
         direction, variance, residual = _lanczos_pass(gram, direction)
     direction *= np.sign(direction[np.abs(direction).argmax()])
     return {"position": direction, "explained": np.full(gram.size, min(variance / total, 1.0))}
@@ -64,7 +63,7 @@ def _principal_by_joins(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         F.sum(x * y).alias("variance"),
         F.signum(F.max_by(x, F.abs(x))).alias("sign"),
     ]
-    unsettled = F.col("squared_length") * (1 - RESIDUAL_BY_JOINS**2) > F.col("variance") ** 2 + 1e-18
+    unsettled = F.col("squared_length") * (1 - RESIDUAL**2) > F.col("variance") ** 2 + 1e-18
     while not (state := with_totals(state, *moments)).where(unsettled).isEmpty():
         unit = F.coalesce(F.try_divide(y - F.col("mean"), F.sqrt("squared_length")), F.lit(0.0))
         direction = state.select(*NODE, unit.alias("x"))

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from quorate import schemas
+from quorate.functions.votes import is_yes, takes_a_side
 from quorate.models import forecasts, imputation, titles
 from quorate.models.drift import DriftModel, DriftSettings
 from quorate.schemas import ROLL_CALL
@@ -113,3 +114,15 @@ def test_the_spatial_model_finds_planted_positions_and_a_member_who_crosses_the_
     predicted = (sides.reshape(600, 30) + lines[["intercept"]].to_numpy()) > 0
     correct = predicted == np.array([row[4] == "A favor" for row in ballots]).reshape(600, 30)
     assert list(correct.sum(axis=1)) == list(lines.n_explained) and correct.mean() > 0.8
+
+
+def test_the_spatial_model_foretells_votes_that_it_was_not_fitted_to(tables):
+    sides, hidden = tables.ballots.where(takes_a_side()), F.pmod(F.hash(*ROLL_CALL, "member"), 10) == 0
+    model = DriftModel(sides.where(~hidden), tables.roster, DriftSettings(months_per_period=12))
+    tests = sides.where(hidden).withColumn("period_start", F.trunc("vote_date", "year"))
+    majorities = sides.where(~hidden).groupBy(*ROLL_CALL).agg((F.avg(is_yes().cast("int")) > 0.5).alias("majority"))
+    placed = tests.join(model.positions(), ["chamber_id", "member", "period_start"])
+    guesses = F.expr("intercept + slope1 * x1 + slope2 * x2 > 0"), F.col("majority")
+    scored = placed.join(model.cutting_lines(), ROLL_CALL).join(majorities, ROLL_CALL)
+    model_errors, majority_errors = scored.agg(*(F.count_if(guess != is_yes()) for guess in guesses)).first()
+    assert model_errors < 0.7 * majority_errors
