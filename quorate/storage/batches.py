@@ -2,15 +2,18 @@
 
 from __future__ import annotations
 
+import json
 from collections.abc import Sequence
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quorate import filesystem
+from quorate.functions.dates import month_of
 from quorate.operators.ordered import latest
-from quorate.operators.skew import join_skewed
+from quorate.operators.skew import join_sized, join_skewed
 from quorate.schemas import BIGINT
 from quorate.session import no_rows
 
@@ -50,36 +53,90 @@ class BatchTable:
         return self.spark.read.schema(schema).option("basePath", self.path).parquet(*folders)
 
 
+def by_hash(name: str, buckets: int = 64) -> Column:
+    """Buckets for a ``KeyedTable`` by the hash of one column."""
+    return F.pmod(F.hash(name), buckets).cast("string")
+
+
+def by_month_and_chamber(date: str) -> Column:
+    """Buckets for a ``KeyedTable`` whose changes are mostly recent, so that earlier months are left alone."""
+    return F.concat_ws("-", month_of(date), by_hash("chamber_id", 16))
+
+
 class KeyedTable:
     """A table with one current row per key, in which an upsert costs only as much as the rows it changes.
 
     Each upsert is stored as a batch of changes, and the newest row of a key is the current one. Every
-    ``compact_every`` batches the current rows are stored whole, so that reading stays cheap.
+    ``compact_every`` batches, the buckets that have changed are stored anew, so that reading stays cheap.
+    ``bucket`` is an expression over the key. A bucket alternates between two copies, and a note names the current
+    ones, so a compaction overwrites the retired copy and never the one that it reads.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str], compact_every: int = 16):
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str],
+        bucket: Column | None = None,
+        compact_every: int = 16,
+    ):
+        self.spark = spark
+        self.path = path
         self.changes = BatchTable(spark, f"{path}/changes", schema)
-        self.compacted = BatchTable(spark, f"{path}/compacted", schema)
         self.key = list(key)
+        self.bucket = by_hash(key[0]) if bucket is None else bucket
         self.compact_every = compact_every
 
     def upsert(self, rows: DataFrame, batch_no: int) -> None:
         """Insert or replace by key. ``rows`` must hold each key once, and batch numbers must not fall."""
         self.changes.write(rows, batch_no)
         if (batch_no + 1) % self.compact_every == 0:
-            older = self._versions(self.compacted.batches(before=batch_no), self.changes.batches(before=batch_no + 1))
-            self.compacted.write(latest(older, self.key, [BATCH]), batch_no)
-
-    def _versions(self, compactions: list[int], changes: list[int]) -> DataFrame:
-        since = max(compactions, default=-1)
-        newer = [number for number in changes if number > since]
-        return self.compacted.read(compactions[-1:]).union(self.changes.read(newer))
+            self._compact(batch_no)
+
+    def _compact(self, batch_no: int) -> None:
+        note = f"{self.path}/compactions/{batch_no}"
+        filesystem.write_note(self.spark, note, "")
+        copies, changes = self._state(before=batch_no + 1)
+        changed = self._buckets_of(changes)
+        current = latest(self._compacted(copies, changed).union(changes), self.key, [BATCH])
+        copy = F.when(self.bucket.isin([bucket for bucket in changed if copies.get(bucket) == 0]), 1).otherwise(0)
+        placed = current.withColumns({"bucket": self.bucket, "copy": copy}).hint("rebalance", "bucket")
+        writer = placed.write.partitionBy("bucket", "copy").option("partitionOverwriteMode", "dynamic")
+        writer.mode("overwrite").parquet(f"{self.path}/buckets")
+        copies |= {bucket: 1 - copies.get(bucket, 1) for bucket in changed}
+        filesystem.write_note(self.spark, note, json.dumps(copies))
+
+    def _state(self, before: int | None) -> tuple[dict[str, int], DataFrame]:
+        """Each bucket's current copy by the last complete compaction before a batch, and the changes since."""
+        batches, copies, since = self.changes.batches(before), {}, -1
+        noted = set(map(int, filesystem.children(self.spark, f"{self.path}/compactions")))
+        for batch_no in sorted(noted.intersection(batches), reverse=True):
+            if (note := filesystem.read_note(self.spark, f"{self.path}/compactions/{batch_no}")).endswith("}"):
+                copies, since = json.loads(note), batch_no
+                break
+        return copies, self.changes.read([batch_no for batch_no in batches if batch_no > since])
+
+    def _buckets_of(self, rows: DataFrame) -> list[str]:
+        return [bucket for (bucket,) in rows.select(self.bucket).distinct().collect()]
+
+    def _compacted(self, copies: dict[str, int], buckets: Sequence[str]) -> DataFrame:
+        folders = [f"{self.path}/buckets/bucket={name}/copy={copies[name]}" for name in buckets if name in copies]
+        nothing = self.changes.read([])
+        return self.spark.read.schema(nothing.schema).parquet(*folders) if folders else nothing
 
     def read(self, before: int | None = None, matching: DataFrame | None = None) -> DataFrame:
-        """The current rows, optionally as of before a batch and only those that equal a row of ``matching``."""
-        versions = self._versions(self.compacted.batches(before), self.changes.batches(before))
+        """The current rows, optionally as of before the latest batch and only those that equal a row of ``matching``.
+
+        Only the buckets of ``matching`` are read, so it must have the columns that they depend on.
+        """
+        copies, changes = self._state(before)
+        buckets = self._buckets_of(matching) if copies and matching is not None else list(copies)
+        versions = self._compacted(copies, buckets).union(changes)
         if matching is not None:
-            versions = join_skewed(versions, matching, matching.columns, "left_semi", spread_by=self.key)
+            is_whole_key = set(matching.columns) >= set(self.key)
+            join = join_sized if is_whole_key else partial(join_skewed, spread_by=self.key)
+            versions = join(versions, matching, matching.columns, "left_semi")
         return latest(versions, self.key, [BATCH]).select(*self.changes.schema.names)
 
 

@@ -8,11 +8,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
 from quorate.operators.agreement import partial_pair_counts
-from quorate.operators.skew import join_sized
 from quorate.reports.affinity import gather_roll_calls
 from quorate.schemas import BIGINT, DATE, ROLL_CALL, SMALLINT, TEXT, columns
-from quorate.storage.batches import BATCH, BatchTable, KeyedTable, on_dates_of
-from quorate.streaming.feeds import each_batch
+from quorate.storage.batches import KeyedTable, by_month_and_chamber
+from quorate.streaming.feeds import computed_once, each_batch
 
 
 class PairAgreement:
@@ -35,16 +34,28 @@ class PairAgreement:
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        self.seen = BatchTable(spark, f"{output}/seen_roll_calls", self.SEEN)
+        bucket = by_month_and_chamber("vote_date")
+        self.seen = KeyedTable(spark, f"{output}/seen_roll_calls", self.SEEN, ROLL_CALL, bucket)
         self.table = KeyedTable(spark, f"{output}/pair_agreement", self.SCHEMA, self.KEY)
 
     def writers(self, ballots: DataFrame) -> list[DataStreamWriter]:
         return [each_batch(ballots, self._update, self.output, "pair_agreement")]
 
     def _update(self, ballots: DataFrame, batch_no: int) -> None:
-        self.seen.write(gather_roll_calls(ballots).sortWithinPartitions("vote_date"), batch_no)
-        arrived = self.seen.read([batch_no])
-        gains = partial_pair_counts(self._weighted_roll_calls(arrived, batch_no), ["chamber_id"]).select(
+        with computed_once(gather_roll_calls(ballots)) as arrived:
+            earlier = self.seen.read(before=batch_no, matching=arrived.select(*ROLL_CALL))
+            both = arrived.join(earlier.withColumnRenamed("votes", "earlier").hint("merge"), ROLL_CALL, "left")
+            with computed_once(both.withColumn("votes", F.coalesce(F.concat("earlier", "votes"), "votes"))) as so_far:
+                self.seen.upsert(so_far, batch_no)
+                self._add_pairs(so_far, batch_no)
+
+    def _add_pairs(self, arrived: DataFrame, batch_no: int) -> None:
+        terms = F.array(
+            F.struct("votes", F.lit(1).alias("weight")),
+            F.struct(F.col("earlier").alias("votes"), F.lit(-1).alias("weight")),
+        )
+        weighted = arrived.select(*ROLL_CALL, F.inline(terms)).where(F.col("votes").isNotNull())
+        gains = partial_pair_counts(weighted, ["chamber_id"]).select(
             "chamber_id", "a", "b", F.col("shared").cast("bigint"), F.col("agreed").cast("bigint"), F.lit(True)
         )
         before = self.table.read(before=batch_no, matching=arrived.select("chamber_id").distinct())
@@ -56,20 +67,5 @@ class PairAgreement:
         )
         self.table.upsert(totals.where("gained"), batch_no)
 
-    def _weighted_roll_calls(self, arrived: DataFrame, batch_no: int) -> DataFrame:
-        history = on_dates_of(self.seen.read(self.seen.batches(before=batch_no)), arrived, "vote_date")
-        earlier = (
-            join_sized(history, arrived.select(*ROLL_CALL), ROLL_CALL, "left_semi")
-            .groupBy(*ROLL_CALL)
-            .agg(F.flatten(F.collect_list("votes")).alias("earlier"))
-        )
-        so_far = F.coalesce(F.concat("earlier", "votes"), "votes")
-        terms = F.array(
-            F.struct(so_far.alias("votes"), F.lit(1).alias("weight")),
-            F.struct(F.col("earlier").alias("votes"), F.lit(-1).alias("weight")),
-        )
-        both = arrived.drop(BATCH).join(earlier.hint("merge"), ROLL_CALL, "left")
-        return both.select(*ROLL_CALL, F.inline(terms)).where(F.col("votes").isNotNull())
-
     def read(self) -> DataFrame:
         return self.table.read()

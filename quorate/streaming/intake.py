@@ -8,11 +8,11 @@ from pyspark.sql.streaming import DataStreamWriter
 from pyspark.sql.types import ArrayType
 
 from quorate.operators.constraints import accepted, rejected, with_broken_rule
-from quorate.schemas import BIGINT, DATE, INT, LINE_TYPES, STORABLE_LINE, TEXT, columns
+from quorate.schemas import BIGINT, DATE, INT, LINE_TYPES, SITTING, STORABLE_LINE, TEXT, TIME, columns
 from quorate.session import run_together
 from quorate.sources.measure_pages import current_pages, parse_measure_pages
 from quorate.sources.sheets import parse_sheets, sheet_ballots, sheet_rejects, text_pages
-from quorate.storage.batches import BatchTable, KeyedTable, on_dates_of
+from quorate.storage.batches import BatchTable, KeyedTable, by_month_and_chamber
 from quorate.streaming.feeds import computed_once, each_batch
 
 
@@ -20,7 +20,7 @@ class SheetIngest:
     """Parses documents as they land and appends each distinct ballot once.
 
     A copy may come any time later, so no watermark could expire a deduplication state. The table itself
-    serves as that state, and a batch reads only the sittings' dates that it touches.
+    serves as that state, and a batch reads only the buckets of the months and chambers that it touches.
     """
 
     SCHEMA = columns(chamber_id=BIGINT, sitting_date=DATE, **LINE_TYPES)
@@ -28,7 +28,8 @@ class SheetIngest:
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        self.table = BatchTable(spark, f"{output}/sheet_ballots", self.SCHEMA)
+        bucket = by_month_and_chamber("sitting_date")
+        self.table = KeyedTable(spark, f"{output}/sheet_ballots", self.SCHEMA, self.SCHEMA.names, bucket)
         self.quarantine = BatchTable(spark, f"{output}/quarantine/streamed_sheets", self.REJECTS)
 
     def writers(self, documents: DataFrame) -> list[DataStreamWriter]:
@@ -37,20 +38,23 @@ class SheetIngest:
     def _append(self, batch: DataFrame, batch_no: int) -> None:
         with computed_once(batch) as sheets:
             ballots = sheet_ballots(sheets).select(*self.SCHEMA.names).distinct()
-            stored = on_dates_of(self.table.read(self.table.batches(before=batch_no)), sheets, "sitting_date")
+            stored = self.table.read(before=batch_no, matching=sheets.select(*SITTING).distinct())
             new = ballots.join(stored.hint("merge"), self.SCHEMA.names, "left_anti")
             run_together(
                 batch.sparkSession,
-                lambda: self.table.write(new.sortWithinPartitions("sitting_date"), batch_no),
+                lambda: self.table.upsert(new, batch_no),
                 lambda: self.quarantine.write(sheet_rejects(sheets), batch_no),
             )
 
     def read(self) -> DataFrame:
-        return self.table.read().select(*self.SCHEMA.names)
+        return self.table.read()
 
 
 class LatestBallots:
-    """Keeps the latest received line of every ballot, and how often that ballot was delivered."""
+    """Keeps the latest received line of every ballot, and how often that ballot was delivered.
+
+    The stream has no state. Each batch is merged with the stored rows of its own keys.
+    """
 
     SCHEMA = columns(
         chamber_id=BIGINT,
@@ -61,6 +65,7 @@ class LatestBallots:
         member=TEXT,
         vote=TEXT,
         outcome=TEXT,
+        received_at=TIME,
         line_id=BIGINT,
         n_deliveries=BIGINT,
     )
@@ -68,37 +73,51 @@ class LatestBallots:
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
-        self.table = KeyedTable(spark, f"{output}/latest_ballots", self.SCHEMA, self.KEY)
+        bucket = by_month_and_chamber("vote_date")
+        self.table = KeyedTable(spark, f"{output}/latest_ballots", self.SCHEMA, self.KEY, bucket)
 
     def writers(self, lines: DataFrame) -> list[DataStreamWriter]:
-        checked = with_broken_rule(lines, STORABLE_LINE)
+        return [each_batch(with_broken_rule(lines, STORABLE_LINE), self._merge, self.output, "latest_ballots")]
+
+    def _merge(self, checked: DataFrame, batch_no: int) -> None:
+        lines = accepted(checked).withColumn("n_deliveries", F.lit(1)).select(*self.SCHEMA.names)
+        stored = self.table.read(before=batch_no, matching=lines.select(*self.KEY).distinct())
         winner = F.max(F.struct("received_at", "line_id", "vote", "outcome")).alias("winner")
-        ballots = accepted(checked).groupBy(*self.KEY).agg(winner, F.count("*").alias("n_deliveries"))
-        quarantine = BatchTable(lines.sparkSession, f"{self.output}/quarantine/streamed_lines", checked.schema)
-        return [
-            each_batch(ballots.select("*", "winner.*"), self.table.upsert, self.output, "latest_ballots", "update"),
-            each_batch(rejected(checked), quarantine.write, self.output, "invalid_lines"),
-        ]
+        merged = stored.union(lines).groupBy(*self.KEY).agg(winner, F.sum("n_deliveries").alias("n_deliveries"))
+        quarantine = BatchTable(checked.sparkSession, f"{self.output}/quarantine/streamed_lines", checked.schema)
+        run_together(
+            checked.sparkSession,
+            lambda: self.table.upsert(merged.select("*", "winner.*"), batch_no),
+            lambda: quarantine.write(rejected(checked), batch_no),
+        )
 
     def read(self) -> DataFrame:
-        return self.table.read()
+        return self.table.read().drop("received_at")
 
 
 class CurrentReferrals:
     """Keeps each measure's committees as its latest fetched page names them.
 
     A measure is stored as one row with an array, so one upsert inserts, replaces and deletes its committees.
+    The stream has no state. Each batch is merged with the stored rows of its own measures.
     """
 
-    SCHEMA = columns(measure_id=BIGINT, committees=ArrayType(TEXT), page_id=BIGINT, nullable=("committees",))
+    SCHEMA = columns(
+        measure_id=BIGINT, committees=ArrayType(TEXT), fetched_at=TIME, page_id=BIGINT, nullable=("committees",)
+    )
 
     def __init__(self, spark: SparkSession, output: str):
         self.output = output
         self.table = KeyedTable(spark, f"{output}/current_referrals", self.SCHEMA, ["measure_id"])
 
     def writers(self, pages: DataFrame) -> list[DataStreamWriter]:
-        current = current_pages(parse_measure_pages(pages).drop("title", "reason"))
-        return [each_batch(current, self.table.upsert, self.output, "current_referrals", "update")]
+        parsed = parse_measure_pages(pages).select(*self.SCHEMA.names)
+        return [each_batch(parsed, self._merge, self.output, "current_referrals")]
+
+    def _merge(self, batch: DataFrame, batch_no: int) -> None:
+        with computed_once(current_pages(batch)) as fetched:
+            stored = self.table.read(before=batch_no, matching=fetched.select("measure_id"))
+            self.table.upsert(current_pages(stored.union(fetched)), batch_no)
 
     def read(self) -> DataFrame:
         committee = F.explode(F.array_distinct("committees")).alias("committee")

@@ -6,14 +6,12 @@ progress after each. It is kept in ``output``, which must be new, or else in the
 
 from __future__ import annotations
 
-from contextlib import AbstractContextManager
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from quorate.operators.skew import planned_bytes, task_count
 from quorate.schemas import BALLOTS, MEASURE_PAGES, RESULTS, SITTING_DOCS, STAGED_BALLOTS, TableSpec
-from quorate.session import PARTITIONS_SETTING, STATE_ON_DISK, changed_settings, run_together, scratch_folder
+from quorate.session import STATE_ON_DISK, changed_settings, run_together, scratch_folder
 from quorate.sources.archive import Archive
 from quorate.streaming.agreement import PairAgreement
 from quorate.streaming.attendance import AbsenceCounts, WeeklyTurnout
@@ -22,18 +20,11 @@ from quorate.streaming.intake import CurrentReferrals, LatestBallots, SheetInges
 from quorate.streaming.outcomes import BallotOutcomes, close_feed
 
 DELIVERIES = 3
-LARGE_HISTORY_BYTES = 64 * 1024 * 1024
-
-
-def _sized_for(rows: DataFrame) -> AbstractContextManager:
-    """Streaming state to suit a history: few partitions for a small one, and off the heap for a large one."""
-    store = STATE_ON_DISK if planned_bytes(rows) > LARGE_HISTORY_BYTES else {}
-    return changed_settings(rows.sparkSession, {PARTITIONS_SETTING: task_count(rows), **store})
 
 
 def _backfill(job: StreamJob, spec: TableSpec, rows: DataFrame, time: str, deliveries: int) -> DataFrame:
     feed = Feed.new(rows.sparkSession, f"{job.output}/landing", spec)
-    with _sized_for(rows):
+    with changed_settings(rows.sparkSession, STATE_ON_DISK):
         for in_slice in time_slices(rows, time, deliveries):
             feed.deliver(rows.where(in_slice))
             catch_up(job.writers(feed.stream()))
@@ -96,7 +87,7 @@ def stream_ballot_outcomes(
     archive, job = Archive(spark, data_dir), BallotOutcomes(spark, output or scratch_folder(spark, "outcome-stream"))
     feeds = [Feed.new(spark, f"{job.output}/landing", spec) for spec in (BALLOTS, RESULTS)]
     slices = list(time_slices(archive.ballots, "loaded_at", deliveries))
-    with _sized_for(archive.ballots):
+    with changed_settings(spark, STATE_ON_DISK):
         for in_slice in slices:
             run_together(spark, *(partial(feed.deliver, archive.table(feed.spec).where(in_slice)) for feed in feeds))
             if in_slice is slices[-1]:

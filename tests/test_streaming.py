@@ -52,6 +52,7 @@ def test_latest_ballots(spark, archive, output):
     assert_matches_sql(table, "stream_latest_ballots", archive.folder)
     n_invalid = spark.read.parquet(f"{output}/quarantine/streamed_lines").count()
     assert table.agg(F.sum("n_deliveries")).first()[0] + n_invalid == archive.staged_ballots.count()
+    assert not files_in(f"{output}/progress", "state")
 
 
 def test_current_referrals(spark, archive, output):
@@ -76,7 +77,7 @@ def test_pair_agreement(spark, archive, output):
     assert_matches_sql(table, "stream_pair_agreement", archive.folder)
 
 
-def test_a_ballot_waits_a_day_for_its_outcome(spark, output):
+def test_a_ballot_waits_a_day_for_its_outcome_and_a_late_one_is_set_aside(spark, output):
     job = BallotOutcomes(spark, output)
     feeds = [Feed(spark, f"{output}/landing", spec) for spec in (schemas.BALLOTS, schemas.RESULTS)]
 
@@ -92,13 +93,20 @@ def test_a_ballot_waits_a_day_for_its_outcome(spark, output):
     later = [result("just in time", loaded_at=at(24)), result("too late", roll_no=2, loaded_at=at(48))]
     settled = [("A", "early"), ("A", "just in time"), ("B", None)]
     assert land([ballot("C", "x", roll_no=3, loaded_at=at(48))], later) == settled
+    assert job.late_rows.read().isEmpty()
+    land([ballot("late", "x", roll_no=4, loaded_at=at(45))])
     for feed in feeds:
         close_feed(feed)
-    assert land() == [*settled, ("C", None)]
+    assert [row for row in land() if row[0] != "late"] == [*settled, ("C", None)]
+    after_the_close = spark.createDataFrame([ballot("too late", "x", loaded_at=at(99))], schemas.BALLOTS.schema)
+    with pytest.raises(ValueError, match="closed"):
+        feeds[0].deliver(after_the_close)
+    after_the_close.write.mode("append").parquet(feeds[0].path)
+    land()
+    assert rows_of(job.late_rows.read(), "member", "reason") == [("late", "late_ballots"), ("too late", "late_ballots")]
 
 
-def test_a_large_backfill_keeps_state_on_disk_and_restores_the_settings(spark, tiny_dir, output, monkeypatch):
-    monkeypatch.setattr(queries, "LARGE_HISTORY_BYTES", 0)
+def test_a_backfill_keeps_state_on_disk_and_restores_the_settings(spark, tiny_dir, output):
     session = spark.newSession()
     before = session.conf.getAll
     table = queries.stream_absence_counts(session, tiny_dir, output=output, deliveries=1)
