@@ -115,7 +115,8 @@ def partial_pair_counts(roll_calls: DataFrame, by: Sequence[str], *, with_self:
     ``roll_calls`` has one row per roll call: the ``by`` columns; ``votes``, an array of structs
     (voter, vote) or (voter, vote, size); optionally a ``weight`` with which the row counts; and
     whatever else identifies it. A voter may occur several times in a row, as a party does. If there is
-    a ``focus`` array, the same throughout a group, only pairs with a voter in it are returned.
+    a ``focus`` array, the same throughout a group, only pairs with a voter in it are returned. A ``piece``
+    column that splits the large groups spares the sampling pass that is otherwise needed to balance the tasks.
 
     The result has the ``by`` columns, ``a`` and ``b`` in code point order, ``shared`` and ``agreed``.
     ``with_self`` adds rows with a = b; their ``own`` is the part that comes from ballots meeting themselves.
@@ -125,11 +126,11 @@ def partial_pair_counts(roll_calls: DataFrame, by: Sequence[str], *, with_self:
     weight = F.col("weight") if "weight" in roll_calls.columns else F.lit(1)
     # Roll calls with the same first voter tend to have the same voters, which keeps the matrices dense.
     first_voter = F.array_min(F.col("votes")[roll_calls.schema["votes"].dataType.elementType.names[0]])
-    runs = (
-        roll_calls.repartitionByRange(*by, first_voter, F.xxhash64(*identity))
-        .sortWithinPartitions(*by, first_voter)
-        .select(*by, weight.cast("double").alias("weight"), *arrays)
-    )
+    if "piece" in roll_calls.columns:
+        dealt = roll_calls.repartition(*by, "piece")
+    else:
+        dealt = roll_calls.repartitionByRange(*by, first_voter, F.xxhash64(*identity))
+    runs = dealt.sortWithinPartitions(*by, first_voter).select(*by, weight.cast("double").alias("weight"), *arrays)
     schema = StructType(
         [StructField(name, roll_calls.schema[name].dataType) for name in by]
         + [StructField(name, StringType()) for name in ("a", "b")]

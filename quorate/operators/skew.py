@@ -75,13 +75,17 @@ def fits_broadcast(frame: DataFrame) -> bool:
     return (size or 0) <= limit
 
 
-def spread_if_small(frame: DataFrame, by: Sequence[str], bytes_per_core: int = SMALLEST_SPLIT) -> DataFrame:
+def spread_if_small(
+    frame: DataFrame, by: Sequence[str], bytes_per_core: int = SMALLEST_SPLIT, *, in_ranges: bool = False
+) -> DataFrame:
     """Deal rows over all cores if their files are too small to be read by all; a large input is not shuffled.
 
-    This pays where the work on a row, such as parsing or encoding it, costs far more than reading it.
+    This pays where the work on a row, such as parsing or encoding it, costs far more than reading it. Dealing
+    ``in_ranges`` spares a later sort on the same columns its shuffle.
     """
     cores = frame.sparkSession.sparkContext.defaultParallelism
-    return frame.repartition(cores, *by) if planned_bytes(frame) < cores * bytes_per_core else frame
+    deal = frame.repartitionByRange if in_ranges else frame.repartition
+    return deal(cores, *by) if planned_bytes(frame) < cores * bytes_per_core else frame
 
 
 def task_count(frame: DataFrame) -> int:
@@ -116,7 +120,8 @@ def has_hot_key(frame: DataFrame, key: Sequence[str]) -> Column:
     return _is_among(F.xxhash64(*key), list(hot_keys(frame, key)))
 
 
-def _pieces_of_key(frame: DataFrame, key: Sequence[str]) -> Column:
+def pieces_of_key(frame: DataFrame, key: Sequence[str]) -> Column:
+    """Into how many pieces to cut each row's key; one unless it is among the ``hot_keys``."""
     keys_by_pieces = defaultdict(list)
     for digest, pieces in hot_keys(frame, key).items():
         keys_by_pieces[pieces].append(digest)
@@ -155,7 +160,7 @@ def join_skewed(
     """
     if fits_broadcast(lookup):
         return facts.join(F.broadcast(lookup), list(on), how)
-    pieces, salt = _pieces_of_key(facts if skew_like is None else skew_like, on), spare_name("salt", facts, lookup)
+    pieces, salt = pieces_of_key(facts if skew_like is None else skew_like, on), spare_name("salt", facts, lookup)
     dealt = facts.withColumn(salt, F.pmod(F.hash(*spread_by), pieces))
     # Equal keys only hash alike if they have the same type.
     aligned = lookup.withColumns({name: F.col(name).cast(facts.schema[name].dataType) for name in on})

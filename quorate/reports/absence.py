@@ -1,4 +1,4 @@
-"""Who misses votes. No window spans more than one person's days, or the ballots of one of those days."""
+"""Who misses votes. No window spans more than one person's days."""
 
 from __future__ import annotations
 
@@ -12,6 +12,7 @@ from quorate.reports.committees import named_referrals
 from quorate.reports.parties import party_of_each
 from quorate.reports.view import SEAT
 from quorate.schemas import PERSON, ROLL_CALL
+from quorate.session import materialize
 
 
 def absence_ranking(tallies: DataFrame, roster: DataFrame) -> DataFrame:
@@ -97,19 +98,30 @@ def absence_subtotals(ballots: DataFrame, roster: DataFrame) -> DataFrame:
     return totals.select("depth", *levels, "n_ballots", "n_absent", "n_absentees", absence_pct.alias("absence_pct"))
 
 
-def selective_absence(ballots: DataFrame, measures: DataFrame) -> DataFrame:
-    """Whether members step out for some committees' measures, judged on the days they attended at all.
+def selective_absence(ballots: DataFrame, measures: DataFrame, least_z: float, least_absences: int) -> DataFrame:
+    """The committees on whose measures a member steps out more than chance explains, on days they partly attended.
 
-    ``expected`` is how many of a committee's roll calls they would have missed had each day's absences fallen
-    evenly on that day's roll calls. There is a row wherever they missed one.
+    Had each day's absences fallen at random on that day's roll calls, a committee's would be hypergeometric, with
+    mean ``expected``. ``z`` is the ``excess`` over that in standard deviations. A row needs a positive excess,
+    a ``z`` of at least ``least_z``, and at least ``least_absences``.
     """
-    day, absent = Window.partitionBy(*PERSON, "vote_date"), is_absent().cast("int")
-    partly_missed = ballots.select(*ROLL_CALL, "member", absent.alias("absent"), F.avg(absent).over(day).alias("rate"))
-    partly_missed = partly_missed.where((F.col("rate") > 0) & (F.col("rate") < 1))
+    day, n, n_all = [*PERSON, "vote_date"], F.col("n_ballots"), F.col("n_all")
+    days = ballots.groupBy(*day).agg(F.count("*").alias("n_all"), F.avg(is_absent().cast("int")).alias("rate"))
+    partly_missed = materialize(days.where((F.col("rate") > 0) & (F.col("rate") < 1)), "partly-missed-days")
+    on_those_days = join_skewed(ballots, partly_missed, day, spread_by=ROLL_CALL)
+    expected = n * F.col("rate")
+    excess = F.col("n_stepped_out") - F.col("expected")
     return (
-        join_skewed(partly_missed, named_referrals(measures), ["measure_id"], spread_by=ROLL_CALL, skew_like=ballots)
+        join_skewed(on_those_days, named_referrals(measures), ["measure_id"], spread_by=ROLL_CALL, skew_like=ballots)
+        .groupBy(*day, "n_all", "rate", "committee")
+        .agg(*attendance_counts())
         .groupBy(*PERSON, "committee")
-        .agg(F.sum("absent").alias("n_stepped_out"), F.sum("rate").alias("expected"))
-        .where(F.col("n_stepped_out") > 0)
-        .withColumn("excess", F.col("n_stepped_out") - F.col("expected"))
+        .agg(
+            F.sum("n_absent").alias("n_stepped_out"),
+            F.sum(expected).alias("expected"),
+            F.sum(expected * (1 - F.col("rate")) * (n_all - n) / (n_all - 1)).alias("variance"),
+        )
+        .withColumns({"excess": excess, "z": F.round(F.try_divide(excess, F.sqrt("variance")), 6)})
+        .where((F.col("z") > 0) & (F.col("z") >= least_z) & (F.col("n_stepped_out") >= least_absences))
+        .drop("variance")
     )

@@ -15,7 +15,7 @@ from quorate.functions.names import precedes
 from quorate.functions.ratios import mean_percent, percent, share
 from quorate.functions.votes import is_present
 from quorate.operators.agreement import both_directions, partial_pair_counts
-from quorate.operators.skew import join_sized, join_skewed
+from quorate.operators.skew import fits_broadcast, join_sized, join_skewed, pieces_of_key
 from quorate.reports.view import roll_call_repeats
 from quorate.schemas import PERSON, ROLL_CALL
 
@@ -55,7 +55,8 @@ def weighted_roll_calls(
         weights = repeats.select(*ROLL_CALL, (F.col("repeats") * F.col("repeats")).alias("weight"))
     if focus is not None:
         weights = join_skewed(weights, focus, ["chamber_id"], spread_by=ROLL_CALL, skew_like=results)
-    return join_sized(gather_roll_calls(ballots), weights, ROLL_CALL)
+    piece = F.pmod(F.hash(*ROLL_CALL), pieces_of_key(results, ["chamber_id"]))
+    return join_sized(gather_roll_calls(ballots), weights, ROLL_CALL).withColumn("piece", piece)
 
 
 def roll_calls_of_view(votes: DataFrame) -> DataFrame:
@@ -77,14 +78,18 @@ def pair_agreement(roll_calls: DataFrame, roster: DataFrame) -> DataFrame:
     """Shared and agreeing roll calls of every two listed members; per ``committee`` if the roll calls have one.
 
     Parties are attached to pairs, not ballots, and before the partial counts are added up, so that a later
-    filter on a party spares the other pairs that shuffle.
+    filter on a party spares the other pairs that shuffle. Pair rows are shuffled only once: a roster too large to
+    broadcast is paired within its chambers first, and the sums are then taken where that join leaves them.
     """
     by = [name for name in ("chamber_id", "committee") if name in roll_calls.columns]
     seats = roster.groupBy(*PERSON, "party").count()
     pairs = partial_pair_counts(roll_calls, by).withColumnsRenamed({"a": "a_member", "b": "b_member"})
-    for side in ("a", "b"):
-        side_seats = seats.toDF("chamber_id", f"{side}_member", f"{side}_party", f"{side}_copies")
-        pairs = join_sized(pairs, side_seats, ["chamber_id", f"{side}_member"])
+    a, b = (seats.toDF("chamber_id", f"{side}_member", f"{side}_party", f"{side}_copies") for side in "ab")
+    if fits_broadcast(seats):
+        pairs = pairs.join(F.broadcast(a), ["chamber_id", "a_member"]).join(F.broadcast(b), ["chamber_id", "b_member"])
+    else:
+        seat_pairs = a.join(b.hint("merge"), "chamber_id").where(F.col("a_member") < F.col("b_member"))
+        pairs = pairs.join(seat_pairs.hint("merge"), ["chamber_id", "a_member", "b_member"])
     copies = F.col("a_copies") * F.col("b_copies")
     totals = (F.sum(F.col(name).cast("bigint") * copies).alias(f"n_{name}") for name in ("shared", "agreed"))
     return pairs.groupBy(*by, *A_SIDE, *B_SIDE).agg(*totals).withColumn("rate", F.col("n_agreed") / F.col("n_shared"))

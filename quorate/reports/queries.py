@@ -9,7 +9,19 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quorate.functions.votes import FOCUS_PARTY
 from quorate.operators import constraints
-from quorate.reports import absence, affinity, audits, committees, estimates, floor, names, networks, parties, view
+from quorate.reports import (
+    absence,
+    affinity,
+    audits,
+    committees,
+    estimates,
+    floor,
+    names,
+    networks,
+    parties,
+    seats,
+    view,
+)
 from quorate.schemas import STORABLE_LINE
 from quorate.session import scratch_folder
 from quorate.sources.archive import Archive
@@ -114,10 +126,17 @@ def absence_subtotals(spark: SparkSession, data_dir: str) -> DataFrame:
     return absence.absence_subtotals(tables.ballots, tables.roster)
 
 
-def selective_absence(spark: SparkSession, data_dir: str) -> DataFrame:
+def selective_absence(
+    spark: SparkSession, data_dir: str, *, least_z: float = 2.0, least_absences: int = 2
+) -> DataFrame:
     """The committees on whose measures a member steps out more often than chance would have it."""
     tables = Archive(spark, data_dir)
-    return absence.selective_absence(tables.ballots, tables.measures)
+    return absence.selective_absence(tables.ballots, tables.measures, least_z, least_absences)
+
+
+def seat_successions(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each member who left, the one who took over, and the seat that both held."""
+    return seats.seat_successions(Archive(spark, data_dir).tenures)
 
 
 def party_cohesion(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -30,7 +30,7 @@ def votes_view(ballots: DataFrame, roster: DataFrame, measures: DataFrame, resul
     """The view's rows. Measures are joined to roll calls, not ballots, which are many times more."""
     outcomes = results.select(*ROLL_CALL, "outcome")
     roll_calls = join_skewed(outcomes, committee_arrays(measures), ["measure_id"], spread_by=ROLL_CALL)
-    seated = join_skewed(spread_if_small(ballots, ROLL_CALL), roster, PERSON, spread_by=ROLL_CALL)
+    seated = join_skewed(spread_if_small(ballots, VIEW_ORDER, in_ranges=True), roster, PERSON, spread_by=ROLL_CALL)
     return join_sized(seated, materialize(roll_calls, "roll-calls"), ROLL_CALL).select(*VOTES_SCHEMA.names)
 
 
