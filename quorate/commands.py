@@ -8,12 +8,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quorate import filesystem, schemas
 from quorate.functions.votes import FOCUS_PARTY
-from quorate.plans import build, ingest, load, publish, stored_view
+from quorate.plans import build, ingest, load, publish, recurring
 from quorate.session import materialize
 from quorate.sources.archive import Archive
-from quorate.storage.database import Database
+from quorate.storage.database import Database, credentials
 from quorate.storage.sitting_folders import SittingFolders
-from quorate.storage.store import Store
+from quorate.storage.store import DEFAULT_BUCKETS, Store
 from quorate.streaming.agreement import PairAgreement
 from quorate.streaming.attendance import AbsenceCounts, WeeklyTurnout
 from quorate.streaming.feeds import Feed, catch_up
@@ -37,39 +37,42 @@ def load_store(
     party: str = FOCUS_PARTY,
     ingested: str | None = None,
     corrections: bool = False,
+    buckets: int = DEFAULT_BUCKETS,
 ) -> DataFrame:
     """Load the roster and all staged lines into the store at ``output``, and renew its view and main reports.
 
     With ``ingested``, the output folder of ``update``, its ballots are loaded instead of the staged lines. A line
     that contradicts a stored vote is quarantined, or with ``corrections`` replaces it. The result counts the verdicts.
+    A new store cuts each month of ballots into ``buckets`` parts; aim at some hundred megabytes in each.
     """
     if ingested and corrections:
         raise ValueError("Corrections need staged lines, which say when they were received.")
     if ingested and not filesystem.exists(spark, SittingFolders(spark, ingested).path):
         raise FileNotFoundError(f"No sittings have been ingested into {ingested}.")
-    archive, store = Archive(spark, data_dir), Store(spark, output)
+    archive, store = Archive(spark, data_dir), Store(spark, output, buckets)
     built = build.staged_build(archive)
     if ingested:
         built = dataclasses.replace(built, lines=materialize(SittingFolders(spark, ingested).read(), "gathered-lines"))
-    build.quarantine_invalid_lines(built, output)
     load.load_roster(store, archive.roster)
-    load.reload_measures(store, built.measures(term))
-    load.append_results(store, built.results())
-    if corrections:
-        verdicts = load.merge_ballots(store, built.ballot_lines("received_at", "line_id")).groupBy("action")
-    else:
-        verdicts = load.append_ballots(store, built.ballots()).groupBy("status")
-    stored_view.store_reports(stored_view.store_view(store.as_input(), output), store.roster.read(), party, output)
-    return verdicts.count()
+    verdicts = recurring.load_build(store, built, term, party, corrections=corrections)
+    return verdicts.groupBy("action" if corrections else "status").count()
 
 
-def publish_store(spark: SparkSession, store_dir: str, *, url: str | None = None) -> DataFrame:
+def publish_store(
+    spark: SparkSession,
+    store_dir: str,
+    *,
+    url: str | None = None,
+    user: str | None = None,
+    password_variable: str | None = None,
+    connections: int = 8,
+) -> DataFrame:
     """Copy a store's four tables to the database at a JDBC ``url``, or else to CSV in its ``export`` folder."""
     tables = Store(spark, store_dir).as_input()
     if url is None:
         return publish.export_tables(tables, store_dir)
-    database = Database(spark, url)
-    publish.load_database(tables, database, store_dir)
+    database = Database(spark, url, credentials(user, password_variable), connections)
+    publish.mirror_to_database(tables, database, store_dir)
     return publish.verify_database(tables, database)
 
 

@@ -2,28 +2,59 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quorate.functions.dates import iso_date
 from quorate.functions.text import first_that_applies
-from quorate.operators.constraints import accepted, count_on_each_side, with_broken_rule
+from quorate.operators.constraints import accepted, with_broken_rule
 from quorate.operators.skew import join_sized
 from quorate.plans.build import NUMBERED
-from quorate.schemas import SITTING, STORABLE_LINE
+from quorate.schemas import SITTING, SITTING_DOCS, STORABLE_LINE
+from quorate.session import materialize
+from quorate.sources.archive import Archive
+from quorate.sources.ballot_files import is_ballot_file, parse_ballot_files
 from quorate.sources.index_pages import index_rows
+from quorate.sources.sheets import parse_sheets, text_pages
 
+DAY_AND_NUMBER = ["chamber_id", "vote_date", "roll_no"]
 
-def sitting_coverage(index_pages: DataFrame, documents: DataFrame, lines: DataFrame, ballots: DataFrame) -> DataFrame:
-    """Every sitting that any step knows of, with its rows at each step and the furthest ``stage`` it has reached."""
-    counts = count_on_each_side(
-        SITTING,
-        n_listings=accepted(index_rows(index_pages)),
-        n_downloads=documents,
-        n_staged=lines.withColumnRenamed("vote_date", "sitting_date").dropna(subset="sitting_date"),
-        n_stored=ballots.withColumnRenamed("vote_date", "sitting_date"),
-    )
-    stages = {"stored": F.col("n_stored") > 0, "staged": F.col("n_staged") > 0, "downloaded": F.col("n_downloads") > 0}
-    return counts.withColumn("stage", first_that_applies(stages, "listed"))
+
+def _sittings_of_files(files: DataFrame) -> DataFrame:
+    """Each CSV file's sitting: the date with which its name begins, or else that of its earliest record."""
+    dated = files.where(is_ballot_file(F.col("file_name"))).withColumn("day", iso_date(F.substring("file_name", 1, 10)))
+    records = accepted(parse_ballot_files(dated.where(F.isnull("day")))).dropna(subset="vote_date")
+    by_content = records.groupBy("chamber_id", "file_name").agg(F.min("vote_date")).drop("file_name")
+    return dated.select("chamber_id", "day").dropna().union(by_content).toDF(*SITTING)
+
+
+def sitting_coverage(archive: Archive) -> DataFrame:
+    """Every sitting that any step knows of, with its rows at each step and the furthest ``stage`` it has reached.
+
+    A sitting may run past midnight. So a ballot belongs to the sitting whose document has a sheet of its date and
+    roll number, and only without one to the sitting of its own date.
+    """
+    sheets = accepted(parse_sheets(text_pages(archive.sitting_docs))).where(F.size("ballots") > 0)
+    held_in = materialize(sheets.groupBy(*DAY_AND_NUMBER).agg(F.min("sitting_date").alias("held_in")), "sheet-days")
+
+    def by_sitting(ballots: DataFrame) -> DataFrame:
+        roll_calls = ballots.dropna(subset="vote_date").groupBy(*DAY_AND_NUMBER).count()
+        placed = join_sized(roll_calls, held_in, DAY_AND_NUMBER, "left")
+        return placed.select("chamber_id", F.coalesce("held_in", "vote_date"), "count")
+
+    steps = {
+        ("listed", "n_listings"): accepted(index_rows(archive.index_pages)).select(*SITTING, F.lit(1)),
+        ("downloaded", "n_downloads"): archive.table(SITTING_DOCS).select(*SITTING, F.lit(1)),
+        ("parsed", "n_files"): _sittings_of_files(archive.ballot_files).select(*SITTING, F.lit(1)),
+        ("staged", "n_staged"): by_sitting(archive.staged_ballots),
+        ("stored", "n_stored"): by_sitting(archive.ballots),
+    }
+    seen = (rows.toDF(*SITTING, "n").withColumn("step", F.lit(stage)) for (stage, _), rows in steps.items())
+    totals = (F.sum(F.when(F.col("step") == stage, F.col("n")).otherwise(0)).alias(name) for stage, name in steps)
+    furthest = first_that_applies({stage: F.col(name) > 0 for stage, name in reversed(steps)})
+    return reduce(DataFrame.union, seen).groupBy(*SITTING).agg(*totals).withColumn("stage", furthest)
 
 
 def build_loss_audit(lines: DataFrame, sources: DataFrame, pages: DataFrame) -> DataFrame:

@@ -1,27 +1,31 @@
 """The jobs, each run from start to end on a folder of input tables and returning an account of its work.
 
-Each takes an ``output`` folder and otherwise uses a new one in the shared scratch space. The loads first
-copy the given table into a store there, so they show what a load would do without touching the original.
+Each takes an ``output`` folder and otherwise uses a new one in the shared scratch space. The loads work on the
+store in that folder. If it lacks their table, they first copy the given one there, which is never touched itself.
 """
 
 from __future__ import annotations
 
+import uuid
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorate.functions.votes import FOCUS_PARTY
-from quorate.plans import build, coverage, ingest, load, publish, revisions, stored_view
+from quorate.plans import build, coverage, ingest, load, publish, recurring, revisions, stored_view
 from quorate.plans.build import DEFAULT_TERM, Build, staged_build
 from quorate.plans.project import Project
+from quorate.reports.names import name_match_candidates
 from quorate.reports.view import VIEW_ORDER
-from quorate.schemas import MEASURES, SITTING_DOCS, TIME
+from quorate.schemas import BIGINT, MEASURES, PERSON, ROSTER, TEXT, TIME, VOTES_SCHEMA, columns
 from quorate.session import run_together, scratch_folder
-from quorate.sources import measure_pages
+from quorate.sources import ballot_files, measure_pages
 from quorate.sources.archive import Archive
 from quorate.sources.pdf import read_pdf_folder
-from quorate.storage.csv_files import export_csv
-from quorate.storage.database import Database, embedded_database_url
-from quorate.storage.store import Store, StoredTable
+from quorate.storage.csv_files import export_csv, read_foreign_csv
+from quorate.storage.database import Database, credentials, embedded_database_url
+from quorate.storage.store import DEFAULT_BUCKETS, Store, StoredTable, register_table
 
 
 def _before(rows: DataFrame, column: str, time: str) -> DataFrame:
@@ -29,9 +33,8 @@ def _before(rows: DataFrame, column: str, time: str) -> DataFrame:
 
 
 def _build_beside_copy(archive: Archive, table: StoredTable) -> Build:
-    """Build the staged lines while the table that they are meant for is copied from the archive."""
-    stored = archive.table(table.spec)
-    built, _ = run_together(archive.spark, lambda: staged_build(archive), lambda: table.replace(stored))
+    """Build the staged lines while the table that they are meant for is copied from the archive, if it is new."""
+    built, _ = run_together(archive.spark, lambda: staged_build(archive), lambda: load.seed(table, archive))
     return built
 
 
@@ -129,20 +132,58 @@ def build_loss_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def sitting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How far each known sitting has come: listed, downloaded, staged or stored."""
-    archive = Archive(spark, data_dir)
-    documents = archive.table(SITTING_DOCS)
-    return coverage.sitting_coverage(archive.index_pages, documents, archive.staged_ballots, archive.ballots)
+    """How far each known sitting has come: listed, downloaded, parsed, staged or stored."""
+    return coverage.sitting_coverage(Archive(spark, data_dir))
+
 
+def _roster_file(archive: Archive, roster_csv: str | None, output: str) -> DataFrame:
+    if roster_csv:
+        return read_foreign_csv(archive.spark, ROSTER.schema, roster_csv)
+    return export_csv(archive.roster, f"{output}/export", "roster")
 
-def load_roster(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Load the roster from CSV twice, which must double nobody, and return the verdict on each row."""
+
+def load_roster(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, roster_csv: str | None = None
+) -> DataFrame:
+    """Load the roster from CSV twice, which must double nobody, and return the verdict on each row.
+
+    The file is ``roster_csv``, or else one that is written from the roster table.
+    """
     store = Store(spark, output or scratch_folder(spark, "roster-load"))
-    incoming = export_csv(Archive(spark, data_dir).roster, f"{store.folder}/export", "roster")
+    incoming = _roster_file(Archive(spark, data_dir), roster_csv, store.folder)
     load.load_roster(store, incoming)
     return load.load_roster(store, incoming)
 
 
+def load_ballot_folders(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    csv_root: str | None = None,
+    roster_csv: str | None = None,
+    term: int = DEFAULT_TERM,
+    party: str = FOCUS_PARTY,
+    buckets: int = DEFAULT_BUCKETS,
+    first_load_before: str = "2023-01-01",
+) -> DataFrame:
+    """Load the chambers' CSV folders and a roster file into a lasting store, renew its reports, and return its view.
+
+    The files are those in ``<csv_root>/<chamber id>``. Without that, the archived files are laid out and loaded in
+    two steps: those written before ``first_load_before``, and then all.
+    """
+    archive, store = Archive(spark, data_dir), Store(spark, output or scratch_folder(spark, "store"), buckets)
+    roster, lookups = _roster_file(archive, roster_csv, store.folder), staged_build(archive)
+    if csv_root:
+        deliveries = [ballot_files.read_ballot_files(spark, csv_root)]
+    else:
+        archived = [_before(archive.ballot_files, "written_at", first_load_before), archive.ballot_files]
+        deliveries = (ballot_files.restore_files(files, scratch_folder(spark, "csv-files")) for files in archived)
+    for files in deliveries:
+        recurring.load_files(store, files, roster, lookups, term, party)
+    return stored_view.read_view(spark, store.folder)
+
+
 def reload_measures(
     spark: SparkSession, data_dir: str, *, output: str | None = None, term: int = DEFAULT_TERM
 ) -> DataFrame:
@@ -171,6 +212,23 @@ def merge_corrected_ballots(spark: SparkSession, data_dir: str, *, output: str |
     return load.merge_ballots(store, built.ballot_lines("received_at", "line_id"))
 
 
+def repair_stored_names(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, corrections_csv: str | None = None
+) -> DataFrame:
+    """Correct misspelled names on stored ballots without breaking the unique key, and return the verdict on each.
+
+    ``corrections_csv`` has the columns chamber_id, member and corrected_member. Without it, each unlisted voter
+    gets the nearest name in the roster, if one is near.
+    """
+    archive, store = Archive(spark, data_dir), Store(spark, output or scratch_folder(spark, "name-repair"))
+    load.seed(store.ballots, archive)
+    layout = columns(chamber_id=BIGINT, member=TEXT, corrected_member=TEXT)
+    if corrections_csv:
+        return load.repair_names(store, read_foreign_csv(spark, layout, corrections_csv))
+    candidates = name_match_candidates(store.ballots.read(), archive.roster)
+    return load.repair_names(store, candidates.select(*PERSON, "suggestion").toDF(*layout.names))
+
+
 def votes_view(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Store the wide view of ballots with party, committees and outcome, and return it in order."""
     tables, output = Archive(spark, data_dir), output or scratch_folder(spark, "view")
@@ -193,16 +251,72 @@ def export_tables_csv(spark: SparkSession, data_dir: str, *, output: str | None
     return publish.export_tables(Archive(spark, data_dir), output or scratch_folder(spark, "export"))
 
 
+def register_sql_tables(
+    spark: SparkSession, data_dir: str, *, store_dir: str | None = None, namespace: str | None = None
+) -> DataFrame:
+    """Publish a store's four tables and its view under their names in SQL, and profile them by those names.
+
+    The default namespace is ``roll_calls``. Without ``store_dir``, a new store is filled from the input tables, and
+    the default gets a suffix, so that such a trial cannot take over the names of a real store.
+    """
+    store = Store(spark, store_dir or scratch_folder(spark, "store"))
+    namespace = namespace or ("roll_calls" if store_dir else f"roll_calls_{uuid.uuid4().hex[:8]}")
+    if not store_dir:
+        run_together(spark, *(partial(load.seed, table, Archive(spark, data_dir)) for table in store.tables))
+    store.create_tables(namespace)
+    stored_view.store_view(store.as_input(), store.folder)
+    register_table(spark, namespace, "votes_view", f"{store.folder}/votes", VOTES_SCHEMA)
+    named = {table.spec.name: table.spec.columns for table in store.tables} | {"votes_view": VOTES_SCHEMA.names}
+    return reduce(DataFrame.union, (publish.profile_columns(spark, namespace, *table) for table in named.items()))
+
+
 def load_relational_store(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, url: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    url: str | None = None,
+    user: str | None = None,
+    password_variable: str | None = None,
+    connections: int = 8,
 ) -> DataFrame:
     """Publish the four tables to the database at a JDBC ``url``, or an embedded one, and verify them there."""
-    tables, database = Archive(spark, data_dir), Database(spark, url or embedded_database_url(spark))
+    database = Database(spark, url or embedded_database_url(spark), credentials(user, password_variable), connections)
+    tables = Archive(spark, data_dir)
     publish.load_database(tables, database, output or scratch_folder(spark, "database-load"))
     database.replace(MEASURES, publish.storable_rows(tables, MEASURES))
     return publish.verify_database(tables, database)
 
 
+def report_from_database(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    url: str | None = None,
+    user: str | None = None,
+    password_variable: str | None = None,
+    connections: int = 8,
+    party: str = FOCUS_PARTY,
+) -> DataFrame:
+    """Export the tables of the database at ``url`` and the three reports on them as CSV, and return both stacked.
+
+    Without a ``url``, an embedded database is first filled from the input tables.
+    """
+    database = Database(spark, url or embedded_database_url(spark), credentials(user, password_variable), connections)
+    output = output or scratch_folder(spark, "database-reports")
+    if not url:
+        publish.load_database(Archive(spark, data_dir), database, output)
+    tables = publish.copy_of_database(database)
+    stored_view.store_reports(stored_view.store_view(tables, output), tables.roster, party, output)
+    for name in stored_view.REPORTS:
+        export_csv(stored_view.read_report(spark, output, name), f"{output}/export", name)
+    exports = publish.export_tables(tables, output).select(
+        F.lit("export"), F.lit(None), "table_name", F.lit(None), F.col("n_rows").cast("decimal(20,2)")
+    )
+    return stored_view.stacked_reports(spark, output).union(exports)
+
+
 def sheets_to_reports(
     spark: SparkSession,
     data_dir: str,

@@ -2,16 +2,35 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame
 
 from quorate import filesystem
 from quorate.operators.constraints import require_none
+from quorate.session import working_tables
+
+
+@contextmanager
+def secured(rows: DataFrame, path: str) -> Iterator[DataFrame]:
+    """The rows with which to overwrite a folder, first stored in full in the scratch space if it has content.
+
+    An overwrite empties its folder before it computes anything, so a failing job would take the last good copy
+    with it. If the final copying is stopped, the scratch table with the new rows is kept.
+    """
+    if not filesystem.exists(rows.sparkSession, f"{path}/_SUCCESS"):
+        yield rows
+        return
+    with working_tables(rows.sparkSession) as store:
+        yield store(rows)
 
 
 def save_snapshot(rows: DataFrame, folder: str, name: str) -> DataFrame:
     """Write rows as Parquet to the subfolder ``name``, replacing the last snapshot, and read them back."""
     path = filesystem.replaceable(rows.sparkSession, f"{folder}/{name}")
-    rows.write.mode("overwrite").parquet(path)
+    with secured(rows, path) as complete:
+        complete.write.mode("overwrite").parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 

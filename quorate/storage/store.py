@@ -5,25 +5,20 @@ There must be one writer at a time: keys are checked before a write, not enforce
 
 from __future__ import annotations
 
-import datetime
 import secrets
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField, StructType
 
 from quorate import filesystem, schemas
 from quorate.functions.dates import month_of
-from quorate.schemas import DATE, TableSpec
+from quorate.schemas import DATE, INT, TableSpec
 from quorate.sources.archive import Archive
 
-MONTH = "vote_month"
-
-
-def months_of(rows: DataFrame) -> list[datetime.date]:
-    """The months in which rows were voted; the calendar bounds their number."""
-    return sorted(month for (month,) in rows.select(month_of("vote_date")).distinct().collect())
+MONTH, BUCKET = StructField("vote_month", DATE), StructField("bucket", INT)
+DEFAULT_BUCKETS = 4
 
 
 def stamped(rows: DataFrame) -> DataFrame:
@@ -31,29 +26,70 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("loaded_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()))
 
 
+def register_table(
+    spark: SparkSession, namespace: str, name: str, path: str, layout: StructType, partitions: Sequence[str] = ()
+) -> None:
+    """Make a Parquet folder readable by name in SQL, as it is now. Only the catalog's entry is replaced, no file."""
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+    name = f"`{namespace}`.`{name}`"
+    if spark.catalog.tableExists(name):
+        if spark.catalog.getTable(name).tableType != "EXTERNAL":
+            raise ValueError(f"{name} exists and holds data of its own; choose another namespace.")
+        spark.sql(f"DROP TABLE {name}")
+    partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
+    location = filesystem.qualified(spark, path).replace("'", r"\'")
+    spark.sql(f"CREATE TABLE {name} ({layout.toDDL()}) USING parquet {partitioning} LOCATION '{location}'")
+    if partitions:
+        spark.catalog.recoverPartitions(name)
+
+
 class StoredTable:
-    """One table with a declared schema. The ballots, by far the largest, are partitioned by month."""
+    """One table with a declared schema.
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec):
+    The ballots, by far the largest, are cut into parts by month and by a hash of the roll call, so that a
+    correction rewrites only one of a month's ``buckets``. Their number is fixed when the table is first written.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, buckets: int):
         self.spark = spark
         self.spec = spec
         self.path = f"{folder}/tables/{spec.name}.parquet"
         self.redo_path = f"{folder}/redo/{spec.name}"
-        self.partitions = [MONTH] if spec is schemas.BALLOTS else []
-        self.layout = StructType([*spec.schema.fields, *(StructField(name, DATE) for name in self.partitions)])
+        self._buckets_path = f"{folder}/buckets/{spec.name}"
+        self.buckets = int(filesystem.read_note(spark, self._buckets_path) or buckets)
+        partitions = [MONTH, BUCKET] if spec is schemas.BALLOTS else []
+        self.partitions = [column.name for column in partitions]
+        self.layout = StructType([*spec.schema.fields, *partitions])
+
+    def is_loaded(self) -> bool:
+        """Whether a completed write has left data files in the table."""
+        names = filesystem.children(self.spark, self.path)
+        return "_SUCCESS" in names and any(name[0] not in "._" for name in names)
 
     def open_for_writing(self) -> None:
         """Create the table if it is missing, and complete a rewrite that a stop interrupted."""
         if not filesystem.exists(self.spark, self.path):
             filesystem.touch(self.spark, f"{self.path}/_SUCCESS")
+        if self.partitions and not filesystem.read_note(self.spark, self._buckets_path):
+            filesystem.write_note(self.spark, self._buckets_path, str(self.buckets))
         for name in filesystem.committed_children(self.spark, self.redo_path):
             if not filesystem.exists(self.spark, f"{self.redo_path}/{name}/_PUBLISHED"):
                 self._publish(f"{self.redo_path}/{name}")
 
-    def read(self, months: Sequence[datetime.date] | None = None) -> DataFrame:
-        """All rows, or of a partitioned table only those of some months, without scanning the others."""
+    def _placement(self) -> dict[str, Column]:
+        roll_call = F.col("measure_id").cast("bigint"), "vote_date", F.col("roll_no").cast("int")
+        return {MONTH.name: month_of("vote_date"), BUCKET.name: F.pmod(F.hash(*roll_call), self.buckets)}
+
+    def parts_of(self, ballots: DataFrame) -> list[str]:
+        """The parts, named ``month/bucket``, in which ballots belong. Calendar and buckets bound their number."""
+        return [part for (part,) in ballots.select(F.concat_ws("/", *self._placement().values())).distinct().collect()]
+
+    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
+        """All rows, or of the ballots only those of some parts, without scanning the others."""
         rows = self.spark.read.schema(self.layout).parquet(self.path)
-        return (rows if months is None else rows.where(F.col(MONTH).isin(list(months)))).select(*self.spec.columns)
+        if parts is not None:
+            rows = rows.where(F.concat_ws("/", *self.partitions).isin(list(parts)))
+        return rows.select(*self.spec.columns)
 
     def append(self, rows: DataFrame) -> None:
         # Under the usual attempt number, the commit would also publish the task files of a killed earlier append.
@@ -61,67 +97,64 @@ class StoredTable:
         self._writer(self._arranged(rows)).options(**attempt).mode("append").save(self.path)
 
     def replace(self, rows: DataFrame) -> None:
-        """Empty the table and load ``rows``, which must not be read from it."""
+        """Make ``rows`` the whole content of the table."""
         self.open_for_writing()
-        writer = self._writer(self._arranged(rows)).option("partitionOverwriteMode", "static")
-        writer.mode("overwrite").save(filesystem.replaceable(self.spark, self.path))
+        if self.is_loaded():
+            self._swap(rows, whole=True)
+        else:
+            self._overwrite(self._arranged(rows), whole=True)
+
+    def rewrite_parts(self, ballots: DataFrame) -> None:
+        """Make ``ballots`` the whole content of the parts they fall in."""
+        self._swap(ballots, whole=False)
 
-    def rewrite_months(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the months they fall in.
+    def _swap(self, rows: DataFrame, *, whole: bool) -> None:
+        """Swapping files is not atomic, and the old ones are the only copy of their rows.
 
-        Swapping a month's files is not atomic, and the old files are the only copy of its rows. So
-        the new content is stored in full first, where ``open_for_writing`` finds it after a stop.
+        So the new content is stored in full first, where ``open_for_writing`` finds it after a stop.
         """
         with filesystem.staging_folder(self.spark, self.redo_path) as redo:
+            if whole:
+                filesystem.touch(self.spark, f"{redo}/_WHOLE")
             self._arranged(rows).write.mode("append").parquet(redo)
             self._publish(redo)
 
     def _publish(self, redo: str) -> None:
         rows = self.spark.read.schema(self.layout).parquet(redo)
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").mode("overwrite").save(self.path)
+        filesystem.touch(self.spark, f"{self.path}/_SUCCESS")
+        self._overwrite(rows, whole=filesystem.exists(self.spark, f"{redo}/_WHOLE"))
         filesystem.touch(self.spark, f"{redo}/_PUBLISHED")
 
+    def _overwrite(self, arranged: DataFrame, *, whole: bool) -> None:
+        writer = self._writer(arranged).option("partitionOverwriteMode", "static" if whole else "dynamic")
+        writer.mode("overwrite").save(filesystem.replaceable(self.spark, self.path))
+
     def _arranged(self, rows: DataFrame) -> DataFrame:
         typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.spec.schema))
         if not self.partitions:
             return typed.sortWithinPartitions("vote_date") if "vote_date" in typed.columns else typed
-        # Rebalancing gathers a quiet month into one file and splits a busy one over many tasks.
-        return typed.withColumn(MONTH, month_of("vote_date")).hint("rebalance", MONTH)
+        # Rebalancing gathers a quiet part into one file and splits a busy one over many tasks.
+        return typed.withColumns(self._placement()).hint("rebalance", *self.partitions)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.write.format("parquet").partitionBy(*self.partitions)
 
-    def register(self, namespace: str) -> None:
-        """Declare the table in the catalog unless it is there, and tell the catalog of new months."""
-        name = f"`{namespace}`.`{self.spec.name}`"
-        partitioning = f"PARTITIONED BY ({MONTH})" if self.partitions else ""
-        location = filesystem.qualified(self.spark, self.path).replace("'", r"\'")
-        self.spark.sql(
-            f"CREATE TABLE IF NOT EXISTS {name} ({self.layout.toDDL()}) "
-            f"USING parquet {partitioning} LOCATION '{location}'"
-        )
-        if self.partitions:
-            self.spark.catalog.recoverPartitions(name)
-        self.spark.catalog.refreshTable(name)
-
 
 class Store:
     """The roster, measures, ballots and results below one folder."""
 
-    def __init__(self, spark: SparkSession, folder: str):
+    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
         self.spark = spark
         self.folder = folder
-        self.tables = [StoredTable(spark, folder, spec) for spec in schemas.STORED_TABLES]
+        self.tables = [StoredTable(spark, folder, spec, buckets) for spec in schemas.STORED_TABLES]
         self.roster, self.measures, self.ballots, self.results = self.tables
 
     def create_tables(self, namespace: str | None = None) -> None:
         """Create the missing tables; with a namespace, also make them available to Spark SQL."""
-        if namespace:
-            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
         for table in self.tables:
             table.open_for_writing()
             if namespace:
-                table.register(namespace)
+                register_table(self.spark, namespace, table.spec.name, table.path, table.layout, table.partitions)
 
     def as_input(self) -> Archive:
         """The tables as reports read them: ``<folder>/tables`` is laid out like any input folder."""

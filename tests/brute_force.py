@@ -7,6 +7,7 @@ import math
 import re
 import unicodedata
 import zlib
+from collections import Counter
 
 import numpy as np
 import pandas as pd
@@ -72,7 +73,7 @@ def ingest_pdf_files(result, tables):
     assert_same_rows(_rows(result), expected.fetchall())
 
 
-def name_match_candidates(result, tables):
+def _nearest_names(tables):
     def fold(name):
         return "".join(c for c in unicodedata.normalize("NFD", name) if not unicodedata.combining(c)).lower()
 
@@ -86,6 +87,33 @@ def name_match_candidates(result, tables):
         measured = ((edit_distance(fold(member), fold(name)), name) for name in colleagues)
         distance, suggestion = min((pair for pair in measured if pair[0] <= 2), default=(None, None))
         expected.append((chamber_id, member, n_ballots, suggestion, distance))
+    return expected
+
+
+def name_match_candidates(result, tables):
+    assert_same_rows(_rows(result), _nearest_names(tables))
+
+
+def repair_stored_names(result, tables):
+    corrections = {row[:2]: row[3] for row in _nearest_names(tables) if row[3] is not None}
+    ballots = tables.sql(f"SELECT {KEY}, member, vote FROM ballots").fetchall()
+    affected = [(*row, corrections[row[0], row[4]]) for row in ballots if (row[0], row[4]) in corrections]
+    claims = Counter([*(row[1:5] for row in ballots), *((*row[1:4], row[6]) for row in affected)])
+    expected = [(*row, "conflict" if claims[(*row[1:4], row[6])] > 1 else "renamed") for row in affected]
+    assert_same_rows(_rows(result), expected)
+
+
+def seat_successions(result, tables):
+    tenures = tables.sql("""
+        SELECT min(tenure_id) AS id, chamber_id, district, member, start_date, end_date FROM tenures
+        WHERE member IS NOT NULL AND (end_date IS NULL OR end_date >= start_date) GROUP BY ALL ORDER BY start_date, id
+    """).fetchall()
+    seats, expected = {}, []
+    for ended in sorted((tenure for tenure in tenures if tenure[5]), key=lambda tenure: (tenure[5], tenure[0])):
+        seat, succession = seats.get(ended[0], ended[0]), [None] * 4
+        if heir := next((t for t in tenures if t[1:3] == ended[1:3] and t[4] > ended[5] and t[0] not in seats), None):
+            seats[heir[0]], succession = seat, [heir[0], heir[3], heir[4], (heir[4] - ended[5]).days - 1]
+        expected.append((*ended, *succession, seat))
     assert_same_rows(_rows(result), expected)
 
 
@@ -133,6 +161,7 @@ def dynamic_ideal_points(result, tables):
         FROM ballots WHERE vote IN ('A favor', 'En contra') GROUP BY ALL
     """)
     assert_same_rows(_rows(result, "chamber_id", "member", "period_start", "n_votes"), periods.fetchall())
+    assert result.converged.all()
     for axis in ("x1", "x2"):
         assert ((result[f"{axis}_low"] < result[axis]) & (result[axis] < result[f"{axis}_high"])).all()
 

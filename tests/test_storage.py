@@ -6,6 +6,7 @@ from pathlib import Path
 import pytest
 from py4j.protocol import Py4JJavaError
 from pyspark.sql import DataFrameWriter
+from pyspark.sql import functions as F
 
 from quorate import session
 from quorate.plans.publish import verify_copy
@@ -69,13 +70,25 @@ def test_a_keyed_table_across_a_repeated_compaction(spark, output):
     assert not any("changes/batch_no=0" in path for path in table.read().inputFiles())
 
 
+def test_compactions_rewrite_only_changed_buckets_and_retire_old_copies(spark, output):
+    table = KeyedTable(spark, output, PAIRS, ["key"], F.col("key").cast("string"), compact_every=1)
+    table.upsert(spark.createDataFrame([(1, "a"), (2, "a")], PAIRS), 0)
+    quiet = files_in(f"{output}/buckets/bucket=1")
+    for batch_no, value in enumerate("bcd", start=1):
+        table.upsert(spark.createDataFrame([(2, value)], PAIRS), batch_no)
+    assert rows_of(table.read()) == [(1, "a"), (2, "d")]
+    assert files_in(f"{output}/buckets/bucket=1") == quiet
+    assert rows_of(spark.read.parquet(f"{output}/buckets/bucket=2"), "value") == [("c",), ("d",)]
+    assert all("bucket=1" in path for path in table.read(matching=spark.range(1, 2).toDF("key")).inputFiles())
+
+
 def test_a_rewrite_that_stops_while_swapping_files_loses_nothing(spark, output, stopped_at):
     table = Store(spark, output).ballots
     stored = [ballot("A", "x"), ballot("B", "x"), ballot("A", "x", vote_date=JUNE_1)]
     table.replace(spark.createDataFrame(stored, BALLOTS.schema))
     june = files_in(f"{table.path}/vote_month=2021-06-01")
     with stopped_at(StoredTable, "_publish"):
-        table.rewrite_months(table.read([date(2021, 5, 1)]).replace("x", "y"))
+        table.rewrite_parts(table.read().where("month(vote_date) = 5").replace("x", "y"))
     for path in files_in(f"{table.path}/vote_month=2021-05-01"):
         path.unlink()
 
