@@ -1,8 +1,8 @@
-"""Extracting the main text of web pages by removing what their site repeats on most of them.
+"""Extracting the main text of web pages by removing what their site repeats on many of them.
 
 A first pass hashes the subtree of every block element, and Spark counts on how many pages of its host each occurs.
-A second pass deletes the subtrees that recur. What varies from page to page, such as adverts and reader comments,
-cannot be caught by counting, and goes by what the markup says about it.
+A second pass deletes the subtrees that recur: the fixed ones, which most pages have, and the boxes that rotate, such
+as adverts. What counting cannot catch, such as reader comments, goes by what the markup says about it.
 """
 
 from __future__ import annotations
@@ -23,6 +23,7 @@ HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#\s]+)"
 # Stands for the page itself among its subtrees, so that one count also gives the number of pages of a host.
 WHOLE_PAGE = 0
 MENU_LINK_SHARE = 0.7
+PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre tbody td th thead tr".split())
 
 
 def _inside(page: Outline, elements: Iterable[Element]) -> list[bool]:
@@ -49,9 +50,19 @@ def _sizes(page: Outline, counted: Iterable[bool]) -> _Amounts:
     return _Amounts(len(block) * counts for block, counts in zip(page.blocks, counted))
 
 
-def _template_parts(page: Outline, template: set[int]) -> list[Element]:
-    """The recurring subtrees. An article whose own headline recurs is one that the site has many editions of."""
-    recurring = [element for element in page.elements if element.digest in template]
+def _rotating_boxes(page: Outline, rotating: set[int]) -> list[Element]:
+    """Articles quote each other, so paragraphs and what holds the headline or most text are not taken for boxes."""
+    if not (recurring := [e for e in page.elements if e.digest in rotating and e.tag not in PROSE_TAGS]):
+        return []
+    size = _Amounts(map(len, page.blocks))
+    headlines = _Amounts(_inside(page, (e for e in page.elements if e.tag == "h1")))
+    longest_paragraph = max(page.elements, key=lambda e: (e.end - e.start == 1, size(e)))
+    return [e for e in recurring if e.tag != longest_paragraph.tag and not headlines(e) and 2 * size(e) < size.total]
+
+
+def _template_parts(page: Outline, fixed: set[int], rotating: set[int]) -> list[Element]:
+    """The subtrees to delete. An article whose own headline is fixed is one that the site has many editions of."""
+    recurring = [element for element in page.elements if element.digest in fixed] + _rotating_boxes(page, rotating)
     headlines = _Amounts(_inside(page, (element for element in recurring if element.tag == "h1")))
     if not headlines.total:
         return recurring
@@ -108,10 +119,11 @@ def _fingerprints(pages: pa.Array) -> pa.Array:
     return pa.array(rows, pa.struct({"content": pa.int64(), "subtrees": pa.list_(pa.int64())}))
 
 
-def _extract(pages: pa.Array, templates: pa.Array) -> pa.Array:
+def _extract(pages: pa.Array, fixed: pa.Array, rotating: pa.Array) -> pa.Array:
     rows = []
-    for page, template in zip(map(Outline, pages.to_pylist()), templates):
-        deleted = _template_parts(page, set(template.values.to_numpy().tolist())) if template.is_valid else []
+    for page, *template in zip(map(Outline, pages.to_pylist()), fixed, rotating):
+        subtrees = (set(hashes.values.to_numpy().tolist() if hashes.is_valid else ()) for hashes in template)
+        deleted = _template_parts(page, *subtrees)
         rows.append(("\n".join(_main_blocks(page, deleted)), len(deleted)))
     return pa.array(rows, pa.struct({"text": pa.string(), "n_template_parts": pa.int64()}))
 
@@ -121,15 +133,22 @@ def _host(url: str) -> Column:
 
 
 def site_templates(
-    pages: DataFrame, *, url: str = "url", html: str = "html", least_pages: int = 5, share: float = 0.5
+    pages: DataFrame,
+    *,
+    url: str = "url",
+    html: str = "html",
+    least_pages: int = 5,
+    fixed_share: float = 0.5,
+    rotating_share: float = 0.01,
 ) -> DataFrame:
-    """``(host, template)``: the hashes of the subtrees on ``least_pages`` or more and over ``share`` of its pages.
+    """``(host, fixed, rotating)``: the hashes of the subtrees on at least ``least_pages`` of a host's pages.
 
-    Pages with the same content count as one, so copies do not make an article a template. A host's template has
-    at most the subtrees of an average page divided by ``share``, however many pages it has.
+    A subtree is fixed if it is on more than ``fixed_share`` of them, and else rotating if on more than
+    ``rotating_share``. Pages with the same content count as one, so copies do not make an article a template.
+    However many pages a host has, it gets at most the subtrees of an average page divided by ``rotating_share``.
     """
-    if not 0 < share < 1:
-        raise ValueError("The share must lie between 0 and 1.")
+    if not 0 < rotating_share <= fixed_share < 1:
+        raise ValueError("The shares must lie between 0 and 1, the rotating one first.")
     hosted = pages.select(_host(url).alias("host"), F.col(html).alias("html")).dropna()
     hashed = with_fields(hosted, by_chunks(_fingerprints, "content long, subtrees array<long>", F.col("html")))
     with steps(pages.sparkSession) as store:
@@ -141,11 +160,15 @@ def site_templates(
         )
         is_total = F.col("subtree") == WHOLE_PAGE
         totals = counts.where(is_total).select("host", F.col("n_pages").alias("all_pages"))
+        share, subtree = F.col("n_pages") / F.col("all_pages"), F.col("subtree")
         templates = (
             join_skewed(counts.where(~is_total), totals, ["host"], spread_by=["subtree"])
-            .where(F.col("n_pages") > share * F.col("all_pages"))
+            .where(share > rotating_share)
             .groupBy("host")
-            .agg(F.collect_list("subtree").alias("template"))
+            .agg(
+                F.collect_list(F.when(share > fixed_share, subtree)).alias("fixed"),
+                F.collect_list(F.when(share <= fixed_share, subtree)).alias("rotating"),
+            )
         )
         return materialize(templates, "site-templates")
 
@@ -161,8 +184,8 @@ def extract_main_text(
     """
     if templates is None:
         templates = site_templates(pages, url=url, html=html)
-    host, template = spare_name("host", pages), spare_name("template", pages)
-    lookup = templates.select(F.col("host").alias(host), F.col("template").alias(template))
+    host, fixed, rotating = (spare_name(stem, pages) for stem in ("host", "fixed", "rotating"))
+    lookup = templates.select("host", "fixed", "rotating").toDF(host, fixed, rotating)
     matched = join_skewed(pages.withColumn(host, _host(url)), lookup, [host], "left", spread_by=[url, html])
-    extracted = by_chunks(_extract, "text string, n_template_parts long", or_empty(html), F.col(template))
-    return with_fields(matched, extracted).drop(host, template)
+    extracted = by_chunks(_extract, "text string, n_template_parts long", or_empty(html), F.col(fixed), F.col(rotating))
+    return with_fields(matched, extracted).drop(host, fixed, rotating)

@@ -35,7 +35,7 @@ def test_markup_and_furniture_are_removed_from_single_pages(spark):
     assert extracted(spark, [*rows, rows[0], (None, None, "x")]) == in_order([*expected, expected[0], (None, "x")])
 
 
-def test_only_what_recurs_on_most_pages_of_the_same_host_is_deleted(spark, rng, no_broadcast):
+def test_only_what_recurs_on_many_pages_of_the_same_host_is_deleted(spark, rng, no_broadcast):
     def page(n, *paragraphs):
         body = "".join(f"<p>{paragraph}</p>" for paragraph in paragraphs)
         return f"<div data-n={n}><p>Welcome to our site</p></div>{body}<p>Tell your\n friends</p>"
@@ -43,7 +43,8 @@ def test_only_what_recurs_on_most_pages_of_the_same_host_is_deleted(spark, rng,
     cases = []
     for n in range(12):
         own = [prose(rng, 20), *["A saying that some articles quote"] * (n < 5)]
-        cases.append((f"https://{'BIG' if n % 2 else 'big'}.example/{n}", page(n, *own), "\n".join(own)))
+        html = page(n, *own) + "<div>An advert that takes turns</div>" * (n > 6)
+        cases.append((f"https://{'BIG' if n % 2 else 'big'}.example/{n}", html, "\n".join(own)))
     cases += [cases[-1]] * 30
     for n in range(2):
         cases.append((f"http://small.example/{n}", page(n, n), f"Welcome to our site\n{n}\nTell your friends"))
