@@ -21,6 +21,8 @@ from quorate.session import materialize, spare_name
 
 # Asking for only some of an alternative's trigrams is still safe, and this many fit in one bit mask.
 MOST_TRIGRAMS = 62
+# Candidates are hashed into this many slots, which bounds what is broadcast about them.
+SLOTS = 2**22
 SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
 
 
@@ -97,6 +99,14 @@ def _candidates(index: DataFrame, demands: pa.Table) -> DataFrame:
     )
 
 
+def _with_candidates(documents: DataFrame, candidates: DataFrame, key: str) -> DataFrame:
+    """A left join in which only the documents that share a slot with some candidate have to move."""
+    slot = F.pmod(F.xxhash64(key), SLOTS)
+    taken = F.broadcast(candidates.select(slot.alias("slot")).distinct())
+    near, far = (documents.join(taken, slot == taken["slot"], how) for how in ("left_semi", "left_anti"))
+    return join_sized(near, candidates, [key], "left").unionByName(far, allowMissingColumns=True)
+
+
 def _spans(text: Column, rule: SecretRule, number: int) -> Column:
     """Where a rule's secrets lie in a text."""
     pattern = F.lit(rule.pattern)
@@ -139,7 +149,7 @@ def find_secrets(
     key, promising = spare_name("row", documents), spare_name("rules", documents)
     candidates = _candidates(index.where(F.col("trigram").isin(trigrams)), demands).toDF(key, promising)
     keyed = documents.withColumn(key, row_key(id_column, text))
-    marked = join_sized(keyed, materialize(candidates, "secret-candidates"), [key], "left")
+    marked = _with_candidates(keyed, materialize(candidates, "secret-candidates"), key)
     found = [none := F.array().cast(SPANS)]
     for number, (rule, query) in enumerate(zip(rules, queries)):
         is_candidate = F.lit(True) if query == ANY_TEXT else F.array_contains(promising, number)
