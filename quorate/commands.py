@@ -22,10 +22,10 @@ from quorate.streaming.outcomes import BallotOutcomes
 
 
 def update(spark: SparkSession, data_dir: str, *, output: str, strict: bool = False) -> DataFrame:
-    """Turn the listed sittings that are not finished yet into CSV folders; show all finished sittings."""
+    """Turn the listed sittings that are not finished yet into CSV folders, and show those."""
     archive = Archive(spark, data_dir)
     ingest.resume_ingest(archive.index_pages, archive.sitting_docs, output, strict=strict)
-    return ingest.ingest_progress(spark, output)
+    return ingest.ingest_progress(spark, output, last_run=True)
 
 
 def load_store(

@@ -5,12 +5,13 @@ from __future__ import annotations
 import math
 from collections import defaultdict
 from collections.abc import Callable, Sequence
+from functools import partial
 
 from pyspark.sql import Column, DataFrame, Row, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from quorate.session import shuffle_partitions, spare_name
+from quorate.session import run_together, shuffle_partitions, spare_name
 
 MOST_HOT_KEYS = 2_000
 # A hot key is cut into pieces of at most this part of one task's fair share, unless they would be tiny.
@@ -21,7 +22,7 @@ SMALLEST_SPLIT = 2 * 1024 * 1024
 FIELD_BYTES = 8
 
 MOST_MEASUREMENTS = 256
-_measurements: dict[tuple[int, int], list[Row]] = {}
+_measurements: dict[tuple[str, int, int], list[Row]] = {}
 
 
 def planned_bytes(frame: DataFrame) -> int:
@@ -29,13 +30,13 @@ def planned_bytes(frame: DataFrame) -> int:
     return int(frame._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())
 
 
-def _measure(frame: DataFrame, summary: DataFrame) -> list[Row]:
-    """The few rows of a summary of ``frame``, computed only once for the same plan on input of the same size."""
-    identity = summary.semanticHash(), planned_bytes(frame)
+def _measure(frame: DataFrame, question: str, summarize: Callable[[], DataFrame]) -> list[Row]:
+    """The few rows that answer a question, computed only once for the same plan on input of the same size."""
+    identity = question, frame.semanticHash(), planned_bytes(frame)
     if (rows := _measurements.get(identity)) is None:
         if len(_measurements) >= MOST_MEASUREMENTS:
             _measurements.clear()
-        rows = _measurements[identity] = summary.collect()
+        rows = _measurements[identity] = summarize().collect()
     return rows
 
 
@@ -70,11 +71,20 @@ def fits_broadcast(frame: DataFrame) -> bool:
     if planned_bytes(frame) > limit:
         return False
     most_rows = limit // (FIELD_BYTES * (len(frame.columns) + 1)) + 1
-    widths = frame.select(_width(F.struct("*"), frame.schema).alias("width")).coalesce(1).limit(most_rows)
-    ((size,),) = _measure(frame, widths.agg(F.sum("width")))
+
+    def total_width() -> DataFrame:
+        widths = frame.select(_width(F.struct("*"), frame.schema).alias("width"))
+        return widths.coalesce(1).limit(most_rows).agg(F.sum("width"))
+
+    ((size,),) = _measure(frame, f"bytes of {most_rows} rows", total_width)
     return (size or 0) <= limit
 
 
+def measure_together(*lookups: DataFrame) -> None:
+    """Measure the lookups of a query side by side, so that its joins do not have to wait for one after another."""
+    run_together(lookups[0].sparkSession, *(partial(fits_broadcast, lookup) for lookup in lookups))
+
+
 def spread_if_small(
     frame: DataFrame, by: Sequence[str], bytes_per_core: int = SMALLEST_SPLIT, *, in_ranges: bool = False
 ) -> DataFrame:
@@ -103,9 +113,10 @@ def hot_keys(frame: DataFrame, key: Sequence[str]) -> dict[int, int]:
     """
     pieces = PIECES_PER_TASK * shuffle_partitions(frame.sparkSession)
     digests = frame.select(F.xxhash64(*key).alias("digest"))
-    ((candidates,),) = _measure(digests, digests.freqItems(["digest"], 1 / min(pieces, MOST_HOT_KEYS)))
+    support = 1 / min(pieces, MOST_HOT_KEYS)
+    ((candidates,),) = _measure(digests, f"keys above {support}", lambda: digests.freqItems(["digest"], support))
     candidate = F.when(_is_among(F.col("digest"), candidates), F.col("digest"))
-    counts = dict(_measure(digests, digests.groupBy(candidate.alias("digest")).count()))
+    counts = dict(_measure(digests, f"counts above {support}", digests.groupBy(candidate.alias("digest")).count))
     piece_rows = max(sum(counts.values()) / pieces, SMALLEST_PIECE)
     counts.pop(None, None)
     return {digest: 2 ** math.ceil(math.log2(n / piece_rows)) for digest, n in counts.items() if n > piece_rows}

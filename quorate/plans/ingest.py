@@ -6,6 +6,8 @@ A strict run fails before it writes any ballot.
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,9 +19,9 @@ from quorate.session import materialize, run_together
 from quorate.sources.index_pages import failed_fetches, index_rows
 from quorate.sources.pdf import Decoder, decode_documents, decode_pdf, pdf_pages
 from quorate.sources.sheets import parse_sheets, sheet_ballots, sheet_rejects, text_pages
-from quorate.storage.batches import BATCH, BatchTable
+from quorate.storage.batches import BATCH, BatchTable, on_dates_of
 from quorate.storage.sitting_folders import SittingFolders
-from quorate.storage.snapshots import quarantine
+from quorate.storage.snapshots import quarantine, write_with_quarantine
 
 EDITION_ORDER = ["fetched_at", "doc_id"]
 FINISHED_SCHEMA = columns(chamber_id=BIGINT, sitting_date=DATE, doc_id=BIGINT)
@@ -47,8 +49,12 @@ def _listed_first_editions(index_pages: DataFrame, documents: DataFrame, output:
         lambda: materialize(index_rows(index_pages), "index-rows"),
         lambda: quarantine(failed_fetches(index_pages), output, "index_pages", strict=strict),
     )
-    quarantine(rejected(rows), output, "index_rows", strict=strict)
-    return join_sized(first_editions(documents), accepted(rows).select(*SITTING).distinct(), SITTING, "left_semi")
+    listed, _ = run_together(
+        documents.sparkSession,
+        lambda: join_sized(first_editions(documents), accepted(rows).select(*SITTING).distinct(), SITTING, "left_semi"),
+        lambda: quarantine(rejected(rows), output, "index_rows", strict=strict),
+    )
+    return listed
 
 
 def write_editions(
@@ -57,9 +63,9 @@ def write_editions(
     """Parse the ``chosen`` document of each sitting and make its ballots the content of that sitting's folder."""
     picked = join_sized(documents, chosen.select("doc_id"), ["doc_id"], "left_semi")
     sheets = materialize(parse_sheets(text_pages(picked)), "sheets")
-    quarantine(sheet_rejects(sheets), output, rejects_name, strict=strict)
     folders = SittingFolders(documents.sparkSession, output)
-    folders.replace(chosen, sheets)
+    write = partial(folders.replace, chosen, sheets)
+    write_with_quarantine(sheet_rejects(sheets), output, rejects_name, write, strict=strict)
     return folders
 
 
@@ -96,10 +102,15 @@ def resume_ingest(index_pages: DataFrame, documents: DataFrame, output: str, *,
     finished.write(unfinished, run_no)
 
 
-def ingest_progress(spark: SparkSession, output: str) -> DataFrame:
-    """Each finished sitting with its document, the run that finished it, and the ballots now in its folder."""
-    counts = SittingFolders(spark, output).read().groupBy(*SITTING).count()
-    return join_sized(_finished_sittings(spark, output).read(), counts, SITTING, "left").select(
+def ingest_progress(spark: SparkSession, output: str, *, last_run: bool = False) -> DataFrame:
+    """Each finished sitting with its document, the run that finished it, and the ballots now in its folder.
+
+    With ``last_run``, only the sittings of that run are shown, and only the folders of their dates are read.
+    """
+    runs, ballots = _finished_sittings(spark, output), SittingFolders(spark, output).read()
+    finished = runs.read(runs.batches()[-1:] if last_run else None)
+    counts = (on_dates_of(ballots, finished, "sitting_date") if last_run else ballots).groupBy(*SITTING).count()
+    return join_sized(finished, materialize(counts, "ballot-counts"), SITTING, "left").select(
         *SITTING, "doc_id", F.col(BATCH).cast("int").alias("run_no"), zero_fill("count").alias("n_ballots")
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 
 from quorate.operators.constraints import accepted, rejected
 from quorate.plans import load, stored_view
-from quorate.plans.build import Build, quarantine_invalid_lines
+from quorate.plans.build import Build
 from quorate.session import materialize, run_together
 from quorate.sources.ballot_files import parse_ballot_files
 from quorate.storage.snapshots import quarantine
@@ -31,7 +31,7 @@ def load_build(store: Store, built: Build, term: int, party: str, *, corrections
         load_ballots,
         lambda: load.append_results(store, built.results()),
         lambda: load.merge_measures(store, built.measures(term)),
-        lambda: quarantine_invalid_lines(built, store.folder),
+        lambda: quarantine(built.invalid_lines(), store.folder, "lines"),
     )
     votes = stored_view.store_view(store.as_input(), store.folder)
     stored_view.store_reports(votes, store.roster.read(), party, store.folder)

@@ -15,9 +15,10 @@ from quorate.functions.names import precedes
 from quorate.functions.ratios import mean_percent, percent, share
 from quorate.functions.votes import is_present
 from quorate.operators.agreement import both_directions, partial_pair_counts
-from quorate.operators.skew import fits_broadcast, join_sized, join_skewed, pieces_of_key
-from quorate.reports.view import roll_call_repeats
+from quorate.operators.skew import fits_broadcast, join_sized, join_skewed, measure_together, pieces_of_key
+from quorate.reports.view import measure_counts, roll_call_repeats
 from quorate.schemas import PERSON, ROLL_CALL
+from quorate.session import run_together
 
 A_SIDE = ["a_member", "a_party"]
 B_SIDE = ["b_member", "b_party"]
@@ -45,9 +46,13 @@ def weighted_roll_calls(
 
     A report on one party can pass its ``focus_members``, so that pairs without one of them are never produced.
     """
+    mentions = measures.groupBy("measure_id", "committee").agg(F.count("*").alias("mentions"))
+    lookups = [measure_counts(measures), *[mentions] * by_committee, *[focus] * (focus is not None)]
+    pieces, _ = run_together(
+        ballots.sparkSession, lambda: pieces_of_key(results, ["chamber_id"]), lambda: measure_together(*lookups)
+    )
     repeats = roll_call_repeats(measures, results)
     if by_committee:
-        mentions = measures.groupBy("measure_id", "committee").agg(F.count("*").alias("mentions"))
         weights = join_skewed(repeats, mentions, ["measure_id"], spread_by=ROLL_CALL, skew_like=results).select(
             *ROLL_CALL, "committee", (F.col("mentions") * F.col("n_outcomes") * F.col("repeats")).alias("weight")
         )
@@ -55,7 +60,7 @@ def weighted_roll_calls(
         weights = repeats.select(*ROLL_CALL, (F.col("repeats") * F.col("repeats")).alias("weight"))
     if focus is not None:
         weights = join_skewed(weights, focus, ["chamber_id"], spread_by=ROLL_CALL, skew_like=results)
-    piece = F.pmod(F.hash(*ROLL_CALL), pieces_of_key(results, ["chamber_id"]))
+    piece = F.pmod(F.hash(*ROLL_CALL), pieces)
     return join_sized(gather_roll_calls(ballots), weights, ROLL_CALL).withColumn("piece", piece)
 
 

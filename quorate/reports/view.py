@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorate.operators.skew import join_sized, join_skewed, spread_if_small
+from quorate.operators.skew import join_sized, join_skewed, measure_together, spread_if_small
 from quorate.schemas import PERSON, ROLL_CALL, VOTES_SCHEMA
 from quorate.session import materialize
 
@@ -28,8 +28,9 @@ def committee_arrays(measures: DataFrame) -> DataFrame:
 
 def votes_view(ballots: DataFrame, roster: DataFrame, measures: DataFrame, results: DataFrame) -> DataFrame:
     """The view's rows. Measures are joined to roll calls, not ballots, which are many times more."""
-    outcomes = results.select(*ROLL_CALL, "outcome")
-    roll_calls = join_skewed(outcomes, committee_arrays(measures), ["measure_id"], spread_by=ROLL_CALL)
+    outcomes, committees = results.select(*ROLL_CALL, "outcome"), committee_arrays(measures)
+    measure_together(committees, roster)
+    roll_calls = join_skewed(outcomes, committees, ["measure_id"], spread_by=ROLL_CALL)
     seated = join_skewed(spread_if_small(ballots, VIEW_ORDER, in_ranges=True), roster, PERSON, spread_by=ROLL_CALL)
     return join_sized(seated, materialize(roll_calls, "roll-calls"), ROLL_CALL).select(*VOTES_SCHEMA.names)
 
@@ -54,9 +55,10 @@ def roll_call_repeats(measures: DataFrame, results: DataFrame) -> DataFrame:
 
 def vote_tallies(ballots: DataFrame, roster: DataFrame, measures: DataFrame, results: DataFrame) -> DataFrame:
     """The number ``n`` of view rows per seat and vote, without building the view."""
+    seats = roster.groupBy(*SEAT).agg(F.count("*").alias("copies"))
+    measure_together(measure_counts(measures), seats)
     repeats = materialize(roll_call_repeats(measures, results).drop("n_outcomes"), "repeats")
     counts = join_sized(ballots, repeats, ROLL_CALL).groupBy(*PERSON, "vote").agg(F.sum("repeats").alias("n"))
-    seats = roster.groupBy(*SEAT).agg(F.count("*").alias("copies"))
     return join_sized(counts, seats, PERSON).select(*SEAT, "vote", (F.col("n") * F.col("copies")).alias("n"))
 
 

@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame
 
 from quorate import filesystem
 from quorate.operators.constraints import require_none
-from quorate.session import working_tables
+from quorate.session import run_together, working_tables
 
 
 @contextmanager
@@ -40,3 +40,14 @@ def quarantine(rejects: DataFrame, folder: str, name: str, *, strict: bool = Fal
     if strict:
         require_none(kept, f"rows, kept in {folder}/quarantine/{name}")
     return kept
+
+
+def write_with_quarantine(
+    rejects: DataFrame, folder: str, name: str, *writes: Callable[[], object], strict: bool = False
+) -> None:
+    """Quarantine refused rows while the accepted ones are written; if ``strict``, before any of them is."""
+    if strict:
+        quarantine(rejects, folder, name, strict=True)
+    else:
+        writes = (*writes, lambda: quarantine(rejects, folder, name))
+    run_together(rejects.sparkSession, *writes)

@@ -137,7 +137,7 @@ class StoredTable:
         return typed.withColumns(self._placement()).hint("rebalance", *self.partitions)
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet").partitionBy(*self.partitions)
+        return rows.write.format("parquet").options(**filesystem.NO_CHECKSUM_FILES).partitionBy(*self.partitions)
 
 
 class Store:

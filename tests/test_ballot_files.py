@@ -43,7 +43,8 @@ def test_why_a_record_is_bad(spark):
 
 def test_only_csv_files_directly_in_a_chambers_folder_are_read(spark, tmp_path):
     root = tmp_path / "data folders"
-    for name in ("1/a.csv", "1/a (1)+5%41%.csv", "1/b.CSV", "1/c.csv.tmp", "1/2/d.csv", "2/a.csv", "notes/e.csv", "f.csv"):
+    names = ("1/a.csv", "1/a (1)+5%41%.csv", "1/b.CSV", "1/c.csv.tmp", "1/2/d.csv", "2/a.csv", "notes/e.csv", "f.csv")
+    for name in names:
         (root / name).parent.mkdir(parents=True, exist_ok=True)
         (root / name).write_text(HEADER, encoding="utf-8")
     found = rows_of(read_ballot_files(spark, str(root)), "chamber_id", "file_name")
