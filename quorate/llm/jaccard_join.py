@@ -311,8 +311,9 @@ def drop_near_duplicates(
     Of rows that tie on the id, the hash of the text decides.
     """
     rows = _grouped_rows(documents, id_column, text, shingle_words, percent, block_weight)
-    key, repeat = spare_name("row", documents), spare_name("repeat", documents)
-    keyed = documents.withColumn(key, row_key(id_column, text))
+    key, repeat, is_copy = (spare_name(stem, documents) for stem in ("row", "repeat", "is_copy"))
+    # With exactly the stored type, the join needs no cast and reuses the window's shuffle of the texts.
+    keyed = documents.withColumn(key, row_key(id_column, text).cast(rows.schema["row"].dataType))
     once = keyed.withColumn(repeat, F.row_number().over(Window.partitionBy(key).orderBy(key))).where(F.col(repeat) == 1)
-    dropped = rows.where(~F.col("kept")).select(F.col("row").alias(key))
-    return join_sized(once, dropped, [key], "left_anti").drop(key, repeat)
+    copies = rows.where(~F.col("kept")).select(F.col("row").alias(key), F.lit(True).alias(is_copy))
+    return join_sized(once, copies, [key], "left").where(F.isnull(is_copy)).drop(key, repeat, is_copy)

@@ -9,7 +9,15 @@ from quorate.llm.components import connected_components
 from quorate.llm.frames import steps
 from quorate.llm.signature_tree import SignatureForest, TokenSets
 from tests.comparison import in_order, rows_of
-from tests.llm.corpora import collect_with_extras, documents_of, edited, groups_by_brute_force, prose, with_odd_rows
+from tests.llm.corpora import (
+    collect_with_extras,
+    documents_of,
+    edited,
+    groups_by_brute_force,
+    physical_plan,
+    prose,
+    with_odd_rows,
+)
 
 
 def shingles(text):
@@ -44,11 +52,13 @@ def test_the_join_equals_brute_force_when_everything_is_cut_small(spark, rng, mo
     assert rows_of(joined) == in_order(join_by_brute_force(rows))
 
 
-def test_exactly_one_row_of_each_group_stays(spark, rng):
+def test_exactly_one_row_of_each_group_stays(spark, rng, no_broadcast):
     first, second = prose(rng, 200), prose(rng, 200)
     rows = [(5, first), (3, first + " more"), (3, first + " more"), (None, first), (8, second), (8, second + " more")]
     rows += [(9, None), (10, None), (11, ""), (None, "no id")]
-    kept = collect_with_extras(joins.drop_near_duplicates(documents_of(spark, rows)), "doc_id")
+    deduplicated = joins.drop_near_duplicates(documents_of(spark, rows))
+    assert physical_plan(deduplicated).count("Exchange") == 2
+    kept = collect_with_extras(deduplicated, "doc_id")
     assert in_order(kept) == in_order([(3,), (8,), (9,), (10,), (11,), (None,)])
 
 
