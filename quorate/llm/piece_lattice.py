@@ -82,7 +82,7 @@ class Vocabulary:
 def load_vocabulary(model_path: str | None = None) -> Vocabulary:
     """Read a model file, by default ``DEFAULT_MODEL`` in the folder that ``TOKENIZER_DIR`` names.
 
-    Only the driver reads it. It must be lossless: with byte fallback, a space before the text, and no other
+    Executors do not need it. It must be lossless: with byte fallback, a space before the text, and no other
     normalization. A unigram model's scores are log probabilities already. A BPE model has only the order of its
     merges, which is turned into probabilities by Zipf's law.
     """
