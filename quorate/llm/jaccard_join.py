@@ -98,7 +98,7 @@ def _rank(n_holders: np.ndarray, least_holder: np.ndarray) -> np.ndarray:
     return magnitude << np.uint64(56) | least_holder >> np.uint64(8)
 
 
-def _survey(texts: pa.Array, width: int) -> pa.Array:
+def _census(texts: pa.Array, width: int) -> pa.Array:
     """Each set's digest and size, and the shingles that recur in this chunk of which it is the least holder."""
     sets = _Shingles(texts, width)
     keys = sets.keys.view(np.int64)
@@ -116,10 +116,10 @@ def _survey(texts: pa.Array, width: int) -> pa.Array:
     )
 
 
-def _common_shingles(survey: DataFrame, n_postings: int) -> tuple[np.ndarray, np.ndarray]:
+def _common_shingles(census: DataFrame, n_postings: int) -> tuple[np.ndarray, np.ndarray]:
     """The sorted shingles whose holders are too many to meet in one task, and their ranks."""
     common = (
-        survey.select("key", F.inline("recurring"))
+        census.select("key", F.inline("recurring"))
         .groupBy("shingle")
         .agg(F.sum("n_holders").alias("n_holders"), F.min("key").alias("key"))
         .where(F.col("n_holders") >= max(COMMON_HOLDERS, n_postings / MOST_COMMON_SHINGLES))
@@ -188,10 +188,10 @@ def _assemble(replies: pa.Table) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
-def _shared_shingles(texts: DataFrame, survey: DataFrame, width: int) -> DataFrame:
-    n_postings = survey.agg(F.sum("n_shingles")).first()[0] or 0
+def _shared_shingles(texts: DataFrame, census: DataFrame, width: int) -> DataFrame:
+    n_postings = census.agg(F.sum("n_shingles")).first()[0] or 0
     n_tasks = n_postings // POSTINGS_PER_TASK + 1
-    common, common_ranks = _common_shingles(survey, n_postings)
+    common, common_ranks = _common_shingles(census, n_postings)
     parcel = "task int, shingles binary, holders binary"
     postings = texts.mapInArrow(partial(_post, width=width, common=common, n_tasks=n_tasks), parcel)
     rank_shared = partial(_rank_shared, common=common, common_ranks=common_ranks, n_tasks=n_tasks)
@@ -264,13 +264,13 @@ def _links(meetings: DataFrame, shared: DataFrame, percent: int, block_weight: i
 def _grouped_rows(documents: DataFrame, id_column: str, text: str, width: int, percent: int, weight: int) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity is a percentage from 1 to 100.")
-    surveyed = "key long, check long, n_shingles long, recurring array<struct<shingle: long, n_holders: long>>"
+    fields = "key long, check long, n_shingles long, recurring array<struct<shingle: long, n_holders: long>>"
     texts = documents.select(row_key(id_column, text).alias("row"), or_empty(text).alias("text"))
     with steps(documents.sparkSession) as store:
-        survey = store(with_fields(texts, by_chunks(partial(_survey, width=width), surveyed, texts.text)).drop("text"))
-        rows = survey.select("row", *DIGEST, "n_shingles")
+        census = store(with_fields(texts, by_chunks(partial(_census, width=width), fields, texts.text)).drop("text"))
+        rows = census.select("row", *DIGEST, "n_shingles")
         sets = store(distinct_contents(rows, "n_shingles"))
-        shared = store(_shared_shingles(texts.select("text"), survey, width))
+        shared = store(_shared_shingles(texts.select("text"), census, width))
         meetings = store(_meetings(sets, shared, percent, weight, store))
         return with_groups(rows, sets, store(_links(meetings, shared, percent, weight)), store)
 

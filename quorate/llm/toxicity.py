@@ -39,7 +39,7 @@ LEAST_VOTES = 2
 LEAST_VOTE_SHARE = 0.1
 EVIDENCE_UNIT = 0.25
 CURVE_PENALTY = 0.2
-VERDICT = "evidence double, score double, clauses array<struct<text: string, weight: double>>"
+FINDINGS = "evidence double, score double, clauses array<struct<text: string, weight: double>>"
 
 
 def _words(texts: pa.Array) -> Words:
@@ -70,7 +70,7 @@ class ToxicityModel:
         return sigmoid(self.intercept + self.slope * np.log1p(evidence / EVIDENCE_UNIT))
 
 
-class _Judge:
+class _Scorer:
     """Weighs the clauses of a batch of texts. A clause without an abusive or violent word has no path to weigh."""
 
     def __init__(self, model: ToxicityModel):
@@ -219,4 +219,4 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text: str = "t
 
     Only the text is read. A null or empty text has no clauses, and scores like any text without evidence.
     """
-    return with_fields(documents, by_chunks(_Judge(model), VERDICT, or_empty(text)))
+    return with_fields(documents, by_chunks(_Scorer(model), FINDINGS, or_empty(text)))
