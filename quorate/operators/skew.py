@@ -140,17 +140,23 @@ def pieces_of_key(frame: DataFrame, key: Sequence[str]) -> Column:
     return F.coalesce(*choices, F.lit(1))
 
 
-def _join_shuffled(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
+def join_shuffled(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Shuffle both sides. Spark may still broadcast one that it then finds small, but not on the word of its files."""
     looks_small = min(planned_bytes(facts), planned_bytes(lookup)) <= _broadcast_limit(facts)
     return facts.join(lookup.hint("merge") if looks_small else lookup, list(on), how)
 
 
-def join_sized(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join on a key that cannot be hot: broadcast the lookup if it fits, else shuffle."""
-    if fits_broadcast(lookup):
+def join_sized(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, summary_of: DataFrame | None = None
+) -> DataFrame:
+    """Join on a key that cannot be hot: broadcast the lookup if it fits, else shuffle.
+
+    A lookup that only filters, groups and counts a table's rows is a ``summary_of`` that table. The table then bounds
+    its size and is measured instead: once for all of its summaries, and without computing any of them.
+    """
+    if fits_broadcast(lookup if summary_of is None else summary_of):
         return facts.join(F.broadcast(lookup), list(on), how)
-    return _join_shuffled(facts, lookup, on, how)
+    return join_shuffled(facts, lookup, on, how)
 
 
 def join_skewed(
@@ -161,22 +167,23 @@ def join_skewed(
     *,
     spread_by: Sequence[str],
     skew_like: DataFrame | None = None,
+    summary_of: DataFrame | None = None,
 ) -> DataFrame:
     """Join on a key that may be hot among the facts: broadcast the lookup if it fits, else salt.
 
     Facts with a hot key are dealt over as many tasks as its share needs by a hash of ``spread_by``, which a
     retried task repeats exactly, and only the lookup rows of those keys are copied to meet them. ``how`` is any
     join type that does not keep unmatched lookup rows. ``skew_like`` names a cheaper frame with the same hot
-    keys, to spare computing the facts again.
+    keys, to spare computing the facts again. ``summary_of`` is as in ``join_sized``.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup if summary_of is None else summary_of):
         return facts.join(F.broadcast(lookup), list(on), how)
     pieces, salt = pieces_of_key(facts if skew_like is None else skew_like, on), spare_name("salt", facts, lookup)
     dealt = facts.withColumn(salt, F.pmod(F.hash(*spread_by), pieces))
     # Equal keys only hash alike if they have the same type.
     aligned = lookup.withColumns({name: F.col(name).cast(facts.schema[name].dataType) for name in on})
     copies = aligned.withColumn(salt, F.explode(F.sequence(F.lit(0), pieces - 1)))
-    return _join_shuffled(dealt, copies, [*on, salt], how).drop(salt)
+    return join_shuffled(dealt, copies, [*on, salt], how).drop(salt)
 
 
 def with_group_totals(
@@ -197,4 +204,4 @@ def with_group_totals(
     pieces = dealt.groupBy(*key, salt).agg(*(total(value).alias(name) for name, (total, value) in totals.items()))
     group = Window.partitionBy(*key)
     groups = pieces.withColumns({name: total(name).over(group) for name, (total, _) in totals.items()})
-    return _join_shuffled(dealt, groups, [*key, salt], "inner").drop(salt)
+    return join_shuffled(dealt, groups, [*key, salt], "inner").drop(salt)

@@ -49,9 +49,10 @@ def _listed_first_editions(index_pages: DataFrame, documents: DataFrame, output:
         lambda: materialize(index_rows(index_pages), "index-rows"),
         lambda: quarantine(failed_fetches(index_pages), output, "index_pages", strict=strict),
     )
+    sittings = accepted(rows).select(*SITTING)
     listed, _ = run_together(
         documents.sparkSession,
-        lambda: join_sized(first_editions(documents), accepted(rows).select(*SITTING).distinct(), SITTING, "left_semi"),
+        lambda: join_sized(first_editions(documents), sittings.distinct(), SITTING, "left_semi", summary_of=sittings),
         lambda: quarantine(rejected(rows), output, "index_rows", strict=strict),
     )
     return listed

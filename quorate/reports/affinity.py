@@ -15,8 +15,8 @@ from quorate.functions.names import precedes
 from quorate.functions.ratios import mean_percent, percent, share
 from quorate.functions.votes import is_present
 from quorate.operators.agreement import both_directions, partial_pair_counts
-from quorate.operators.skew import fits_broadcast, join_sized, join_skewed, measure_together, pieces_of_key
-from quorate.reports.view import measure_counts, roll_call_repeats
+from quorate.operators.skew import fits_broadcast, join_shuffled, join_skewed, measure_together, pieces_of_key
+from quorate.reports.view import roll_call_repeats
 from quorate.schemas import PERSON, ROLL_CALL
 from quorate.session import run_together
 
@@ -46,22 +46,23 @@ def weighted_roll_calls(
 
     A report on one party can pass its ``focus_members``, so that pairs without one of them are never produced.
     """
-    mentions = measures.groupBy("measure_id", "committee").agg(F.count("*").alias("mentions"))
-    lookups = [measure_counts(measures), *[mentions] * by_committee, *[focus] * (focus is not None)]
+    lookups = [measures] if focus is None else [measures, focus]
     pieces, _ = run_together(
         ballots.sparkSession, lambda: pieces_of_key(results, ["chamber_id"]), lambda: measure_together(*lookups)
     )
     repeats = roll_call_repeats(measures, results)
     if by_committee:
-        weights = join_skewed(repeats, mentions, ["measure_id"], spread_by=ROLL_CALL, skew_like=results).select(
-            *ROLL_CALL, "committee", (F.col("mentions") * F.col("n_outcomes") * F.col("repeats")).alias("weight")
-        )
+        mentions = measures.groupBy("measure_id", "committee").agg(F.count("*").alias("mentions"))
+        weights = join_skewed(
+            repeats, mentions, ["measure_id"], spread_by=ROLL_CALL, skew_like=results, summary_of=measures
+        ).select(*ROLL_CALL, "committee", (F.col("mentions") * F.col("n_outcomes") * F.col("repeats")).alias("weight"))
     else:
         weights = repeats.select(*ROLL_CALL, (F.col("repeats") * F.col("repeats")).alias("weight"))
     if focus is not None:
         weights = join_skewed(weights, focus, ["chamber_id"], spread_by=ROLL_CALL, skew_like=results)
     piece = F.pmod(F.hash(*ROLL_CALL), pieces)
-    return join_sized(gather_roll_calls(ballots), weights, ROLL_CALL).withColumn("piece", piece)
+    # Gathering has already shuffled the ballots by roll call, so a broadcast would save nothing.
+    return join_shuffled(gather_roll_calls(ballots), weights, ROLL_CALL, "inner").withColumn("piece", piece)
 
 
 def roll_calls_of_view(votes: DataFrame) -> DataFrame:
@@ -90,7 +91,7 @@ def pair_agreement(roll_calls: DataFrame, roster: DataFrame) -> DataFrame:
     seats = roster.groupBy(*PERSON, "party").count()
     pairs = partial_pair_counts(roll_calls, by).withColumnsRenamed({"a": "a_member", "b": "b_member"})
     a, b = (seats.toDF("chamber_id", f"{side}_member", f"{side}_party", f"{side}_copies") for side in "ab")
-    if fits_broadcast(seats):
+    if fits_broadcast(roster):
         pairs = pairs.join(F.broadcast(a), ["chamber_id", "a_member"]).join(F.broadcast(b), ["chamber_id", "b_member"])
     else:
         seat_pairs = a.join(b.hint("merge"), "chamber_id").where(F.col("a_member") < F.col("b_member"))

@@ -29,8 +29,8 @@ def committee_arrays(measures: DataFrame) -> DataFrame:
 def votes_view(ballots: DataFrame, roster: DataFrame, measures: DataFrame, results: DataFrame) -> DataFrame:
     """The view's rows. Measures are joined to roll calls, not ballots, which are many times more."""
     outcomes, committees = results.select(*ROLL_CALL, "outcome"), committee_arrays(measures)
-    measure_together(committees, roster)
-    roll_calls = join_skewed(outcomes, committees, ["measure_id"], spread_by=ROLL_CALL)
+    measure_together(measures, roster)
+    roll_calls = join_skewed(outcomes, committees, ["measure_id"], spread_by=ROLL_CALL, summary_of=measures)
     seated = join_skewed(spread_if_small(ballots, VIEW_ORDER, in_ranges=True), roster, PERSON, spread_by=ROLL_CALL)
     return join_sized(seated, materialize(roll_calls, "roll-calls"), ROLL_CALL).select(*VOTES_SCHEMA.names)
 
@@ -47,19 +47,19 @@ def outcome_counts(results: DataFrame) -> DataFrame:
 
 def roll_call_repeats(measures: DataFrame, results: DataFrame) -> DataFrame:
     """The roll calls that the view keeps; it ``repeats`` their ballots so often per roster row."""
-    counted = join_skewed(
-        outcome_counts(results), measure_counts(measures), ["measure_id"], spread_by=ROLL_CALL, skew_like=results
-    )
-    return counted.select(*ROLL_CALL, "n_outcomes", (F.col("n_outcomes") * F.col("n_numbers")).alias("repeats"))
+    outcomes, numbers = outcome_counts(results), measure_counts(measures)
+    kept = join_skewed(outcomes, numbers, ["measure_id"], spread_by=ROLL_CALL, skew_like=results, summary_of=measures)
+    return kept.select(*ROLL_CALL, "n_outcomes", (F.col("n_outcomes") * F.col("n_numbers")).alias("repeats"))
 
 
 def vote_tallies(ballots: DataFrame, roster: DataFrame, measures: DataFrame, results: DataFrame) -> DataFrame:
     """The number ``n`` of view rows per seat and vote, without building the view."""
     seats = roster.groupBy(*SEAT).agg(F.count("*").alias("copies"))
-    measure_together(measure_counts(measures), seats)
-    repeats = materialize(roll_call_repeats(measures, results).drop("n_outcomes"), "repeats")
-    counts = join_sized(ballots, repeats, ROLL_CALL).groupBy(*PERSON, "vote").agg(F.sum("repeats").alias("n"))
-    return join_sized(counts, seats, PERSON).select(*SEAT, "vote", (F.col("n") * F.col("copies")).alias("n"))
+    measure_together(measures, results, roster)
+    repeated = join_sized(ballots, roll_call_repeats(measures, results), ROLL_CALL, summary_of=results)
+    counts = repeated.groupBy(*PERSON, "vote").agg(F.sum("repeats").alias("n"))
+    seated = join_sized(counts, seats, PERSON, summary_of=roster)
+    return seated.select(*SEAT, "vote", (F.col("n") * F.col("copies")).alias("n"))
 
 
 def tallies_of_view(votes: DataFrame) -> DataFrame:

@@ -19,7 +19,14 @@ CHECKPOINT_SETTING = "spark.checkpoint.dir"
 PARTITIONS_SETTING = "spark.sql.shuffle.partitions"
 
 # Results do not depend on these settings; they help speed and keep streaming state off the heap.
-STARTUP_SETTINGS = {"spark.ui.enabled": "false", "spark.python.sql.dataFrameDebugging.enabled": "false"}
+STARTUP_SETTINGS = {
+    "spark.ui.enabled": "false",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates more classes than the default 100, so loops and stream batches would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # No session adds classes of its own, and looking for them slows every compilation.
+    "spark.sql.artifact.isolation.enabled": "false",
+}
 STATE_ON_DISK = {
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

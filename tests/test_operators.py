@@ -65,6 +65,23 @@ def test_rows_that_compress_well_are_not_broadcast(spark):
     assert fits_broadcast(keys.where("id < 5"))
 
 
+def test_summaries_are_sized_by_one_measurement_of_their_table(spark, skewed, settings):
+    table = materialize(skewed, "table")
+    summaries = table.groupBy("key").count(), table.select("key").distinct()
+
+    def broadcast():
+        joins = (join_sized(skewed, summary, ["key"], summary_of=table) for summary in summaries)
+        return ["Broadcast" in join._jdf.queryExecution().executedPlan().toString() for join in joins]
+
+    assert fits_broadcast(table)
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    latest_job = max(jobs())
+    assert all(broadcast())
+    assert max(jobs()) == latest_job
+    with settings({"spark.sql.autoBroadcastJoinThreshold": planned_bytes(table)}):
+        assert not any(broadcast())
+
+
 def test_group_totals_equal_a_window(skewed):
     totals = with_group_totals(skewed, ["key"], spread_by=["id"], least=(F.min, "id"), total=(F.sum, "id"))
     group = Window.partitionBy("key")
