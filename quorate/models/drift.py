@@ -30,7 +30,7 @@ from quorate.operators.skew import join_sized, join_skewed, task_count
 from quorate.reports.floor import matrix_legend
 from quorate.reports.parties import party_of_each
 from quorate.schemas import PERSON, ROLL_CALL
-from quorate.session import materialize
+from quorate.session import StoreStep, materialize, working_tables
 
 AXES = ["x1", "x2"]
 Z_95 = 1.96
@@ -119,7 +119,7 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from RollCalls(pa.table(batch)).evidence().to_batches()
 
 
-def _fit_in_stages(roll_calls: DataFrame, settings: DriftSettings) -> Iterator[DataFrame]:
+def _fit_in_stages(roll_calls: DataFrame, settings: DriftSettings, store: StoreStep) -> Iterator[DataFrame]:
     """The paths of the chambers that settle in each pass; only the others go on to the next."""
     unsettled, last_fits = roll_calls, roll_calls.select(*PERIOD, F.lit(-math.inf).alias("last_fit")).distinct()
     goes_on = ~settings.has_settled(F.col("move"), F.col("gain"))
@@ -132,7 +132,7 @@ def _fit_in_stages(roll_calls: DataFrame, settings: DriftSettings) -> Iterator[D
             .applyInArrow(lambda evidence: solve_paths(evidence, settings.drift), PATHS_SCHEMA)
         )
         compared = join_sized(solved, last_fits, PERIOD).withColumn("gain", F.col("fit") - F.col("last_fit"))
-        paths = materialize(compared.drop("last_fit"), "paths")
+        paths = store(compared.drop("last_fit"))
         yield paths.where(~goes_on)
         if paths.where(goes_on).isEmpty():
             return
@@ -140,7 +140,7 @@ def _fit_in_stages(roll_calls: DataFrame, settings: DriftSettings) -> Iterator[D
         last_fits = paths.select(*PERIOD, F.col("fit").alias("last_fit"))
 
 
-def _fit(roll_calls: DataFrame, settings: DriftSettings) -> DataFrame:
+def _fit(roll_calls: DataFrame, settings: DriftSettings, store: StoreStep) -> DataFrame:
     sizes = roll_calls.groupBy("chamber_id").agg(F.sum(F.size("yeas")).alias("n_ballots"))
     oversized = sizes.where(F.col("n_ballots") > settings.task_ballots).select("chamber_id")
     if oversized.isEmpty():
@@ -148,8 +148,8 @@ def _fit(roll_calls: DataFrame, settings: DriftSettings) -> DataFrame:
     small, large = (
         join_skewed(roll_calls, oversized, ["chamber_id"], how, spread_by=ROLL_CALL) for how in ("anti", "semi")
     )
-    large = materialize(large.repartitionByRange(task_count(large), *PERIOD, *ROLL_CALL), "votes")
-    return reduce(DataFrame.union, _fit_in_stages(large, settings), _fit_in_tasks(small, settings))
+    large = store(large.repartitionByRange(task_count(large), *PERIOD, *ROLL_CALL))
+    return reduce(DataFrame.union, _fit_in_stages(large, settings, store), _fit_in_tasks(small, settings))
 
 
 def _cutting_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -165,7 +165,8 @@ class DriftModel:
         seats = materialize(_seats(sides, roster), "seats")
         self.settings = settings
         self.roll_calls = materialize(_roll_calls(sides, seats, settings.months_per_period), "votes")
-        self.paths = materialize(_fit(self.roll_calls, settings), "paths")
+        with working_tables(ballots.sparkSession) as store:
+            self.paths = materialize(_fit(self.roll_calls, settings, store), "paths")
 
         by_seat = F.posexplode(F.arrays_zip(*PATH_ARRAYS, "n_votes")).alias("seat", "values")
         cells = self.paths.select(*PERIOD, "move", "gain", by_seat).select(*PERIOD, "move", "gain", "seat", "values.*")

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quorate.operators.graphs import NODE, TASK_ROWS, Graph, messages, solve_each, with_totals
 from quorate.operators.skew import join_sized
-from quorate.session import materialize
+from quorate.session import StoreStep
 
 KRYLOV_SIZE = 64
 # Either solver accepts a direction when its image deviates from it by at most this share of the image's length.
@@ -52,7 +52,7 @@ def _principal_in_task(gram: Graph) -> dict:
     return {"position": direction, "explained": np.full(gram.size, min(variance / total, 1.0))}
 
 
-def _principal_by_joins(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def _principal_by_joins(nodes: DataFrame, edges: DataFrame, store: StoreStep) -> DataFrame:
     """Power iteration."""
     x, y, value = F.col("x"), F.col("y"), F.col("value")
     state = nodes.select(*NODE, F.lit(0.0).alias("x"), (F.hash("node") / 2**31).alias("y"))
@@ -64,16 +64,16 @@ def _principal_by_joins(nodes: DataFrame, edges: DataFrame) -> DataFrame:
         F.signum(F.max_by(x, F.abs(x))).alias("sign"),
     ]
     unsettled = F.col("squared_length") * (1 - RESIDUAL**2) > F.col("variance") ** 2 + 1e-18
-    while not (state := with_totals(state, *moments)).where(unsettled).isEmpty():
+    while not (state := with_totals(state, store, *moments)).where(unsettled).isEmpty():
         unit = F.coalesce(F.try_divide(y - F.col("mean"), F.sqrt("squared_length")), F.lit(0.0))
         direction = state.select(*NODE, unit.alias("x"))
         images = messages(direction, edges).groupBy(*NODE).agg(F.sum(x * value).alias("y"))
-        state = materialize(join_sized(direction, images, NODE, "left").fillna({"y": 0.0}), "directions")
+        state = store(join_sized(direction, images, NODE, "left").fillna({"y": 0.0}))
     sums = edges.groupBy("graph").agg(
         F.sum(F.when(F.col("a") == F.col("b"), value)).alias("trace"), F.sum(value).alias("everything")
     )
     total = F.col("trace") - F.col("everything") / F.col("size")
-    return join_sized(state, materialize(sums, "gram-sums"), ["graph"], "left").select(
+    return join_sized(state, store(sums), ["graph"], "left").select(
         *NODE,
         F.when(total > 0, x * F.col("sign")).otherwise(0.0).alias("position"),
         F.when(total > 0, F.col("variance") / total).otherwise(0.0).alias("explained"),
@@ -117,7 +117,7 @@ def _k_means_in_task(gram: Graph, k: int) -> dict:
             return {"cluster": gram.names.take(least_member[place]), "distance": own}
 
 
-def _with_distances(state: DataFrame, edges: DataFrame, k: int) -> DataFrame:
+def _with_distances(state: DataFrame, edges: DataFrame, store: StoreStep, k: int) -> DataFrame:
     """Add ``distances`` to the mean of each cluster; it is infinite for an empty one and for number k."""
     is_in = [F.col("number") == number for number in range(k)]
     pull_sums = F.array(*(F.sum(F.when(member, F.col("value")).otherwise(0.0)) for member in is_in))
@@ -130,15 +130,15 @@ def _with_distances(state: DataFrame, edges: DataFrame, k: int) -> DataFrame:
         F.when(size > 0, _squared_distance(F.col("norm"), pull, size, mass)).otherwise(float("inf"))
         for pull, size, mass in clusters
     )
-    totalled = with_totals(materialize(pulled, "pulls"), sizes.alias("sizes"), masses.alias("masses"))
-    return materialize(totalled.select(*state.columns, "sizes", F.array(*distances).alias("distances")), "distances")
+    totalled = with_totals(store(pulled), store, sizes.alias("sizes"), masses.alias("masses"))
+    return store(totalled.select(*state.columns, "sizes", F.array(*distances).alias("distances")))
 
 
-def _k_means_by_joins(nodes: DataFrame, edges: DataFrame, k: int) -> DataFrame:
+def _k_means_by_joins(nodes: DataFrame, edges: DataFrame, store: StoreStep, k: int) -> DataFrame:
     norms = edges.where(F.col("a") == F.col("b")).select("graph", "a", "value").toDF(*NODE, "norm")
     state = join_sized(nodes.select(*NODE), norms, NODE, "left").fillna({"norm": 0.0})
     is_seed = F.col("node") == F.col("seed")
-    state = with_totals(state, F.min_by("node", F.struct(-F.col("norm"), "node")).alias("seed")).select(
+    state = with_totals(state, store, F.min_by("node", F.struct(-F.col("norm"), "node")).alias("seed")).select(
         *NODE, "norm", F.when(is_seed, 0).otherwise(k).alias("number")
     )
     own, nearest = F.get("distances", F.col("number")), F.array_min("distances")
@@ -146,12 +146,13 @@ def _k_means_by_joins(nodes: DataFrame, edges: DataFrame, k: int) -> DataFrame:
     seeding = (vacant >= 0) & (F.col("farthest") > 0)
     while True:
         measured = with_totals(
-            _with_distances(state, edges, k),
+            _with_distances(state, edges, store, k),
+            store,
             F.max(nearest).alias("farthest"),
             F.min_by("node", F.struct(-nearest, "node")).alias("seed"),
         )
         if measured.where(seeding | (nearest < own)).isEmpty():
-            named = with_totals(measured, F.min("node").alias("cluster"), by=("graph", "number"))
+            named = with_totals(measured, store, F.min("node").alias("cluster"), by=("graph", "number"))
             return named.select(*NODE, "cluster", own.alias("distance"))
         number = (
             F.when(seeding & is_seed, vacant)

@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorate.operators.skew import join_sized, join_skewed
-from quorate.session import materialize
+from quorate.session import StoreStep, materialize, working_tables
 
 # Nodes and edges that one task takes on: about 200 MB with their names.
 TASK_ROWS = 2_000_000
@@ -53,11 +53,14 @@ def graph_rows(rows: DataFrame, graph: str, a: str, b: str | None = None, value:
 def solve_each(
     graphs: DataFrame,
     in_task: Callable[[Graph], dict[str, np.ndarray | pa.Array]],
-    by_joins: Callable[[DataFrame, DataFrame], DataFrame],
+    by_joins: Callable[[DataFrame, DataFrame, StoreStep], DataFrame],
     columns: str,
     task_rows: int,
 ) -> DataFrame:
-    """One row per node, with ``columns`` from ``in_task`` or, for oversized graphs, ``by_joins(nodes, edges)``."""
+    """One row per node, with ``columns`` from ``in_task`` or, for oversized graphs, ``by_joins(nodes, edges, store)``.
+
+    The steps that ``by_joins`` stores are removed as soon as its result is written.
+    """
 
     def solve(key: tuple[pa.Scalar, ...], rows: pa.Table) -> pa.Table:
         graph = Graph(rows)
@@ -69,10 +72,11 @@ def solve_each(
     if oversized.isEmpty():
         return graphs.groupBy("graph").applyInArrow(solve, schema)
     small, large = (join_skewed(graphs, oversized, ["graph"], how, spread_by=["a", "b"]) for how in ("anti", "semi"))
-    large = materialize(large, "large-graphs")
-    nodes = large.where(F.col("b").isNull()).select("graph", F.col("a").alias("node"), "value")
-    edges = large.where(F.col("b").isNotNull())
-    return small.groupBy("graph").applyInArrow(solve, schema).unionByName(by_joins(nodes, edges))
+    with working_tables(graphs.sparkSession) as store:
+        large = store(large)
+        nodes = large.where(F.col("b").isNull()).select("graph", F.col("a").alias("node"), "value")
+        solved = materialize(by_joins(nodes, large.where(F.col("b").isNotNull()), store), "large-graphs")
+    return small.groupBy("graph").applyInArrow(solve, schema).unionByName(solved)
 
 
 def messages(senders: DataFrame, edges: DataFrame) -> DataFrame:
@@ -81,9 +85,9 @@ def messages(senders: DataFrame, edges: DataFrame) -> DataFrame:
     return sent.withColumnRenamed("b", "node")
 
 
-def with_totals(nodes: DataFrame, *totals: Column, by: tuple[str, ...] = ("graph",)) -> DataFrame:
+def with_totals(nodes: DataFrame, store: StoreStep, *totals: Column, by: tuple[str, ...] = ("graph",)) -> DataFrame:
     """Aggregates over each graph beside each of its nodes, without a window over the whole graph."""
-    return join_skewed(nodes, materialize(nodes.groupBy(*by).agg(*totals), "totals"), by, spread_by=["node"])
+    return join_skewed(nodes, store(nodes.groupBy(*by).agg(*totals)), by, spread_by=["node"])
 
 
 def _components_in_task(graph: Graph) -> dict:
@@ -97,16 +101,16 @@ def _components_in_task(graph: Graph) -> dict:
         label = lowered
 
 
-def _components_by_joins(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def _components_by_joins(nodes: DataFrame, edges: DataFrame, store: StoreStep) -> DataFrame:
     labels = changed = nodes.select(*NODE, F.col("node").alias("component"))
     while not changed.isEmpty():
         offers = messages(changed, edges).groupBy(*NODE).agg(F.min("component").alias("offer"))
         step = join_sized(labels, offers, NODE, "left").select(
             *NODE, F.least("component", "offer").alias("component"), (F.col("offer") < F.col("component")).alias("new")
         )
-        step = materialize(step, "components")
+        step = store(step)
         labels, changed = step.drop("new"), step.where("new").drop("new")
-    return with_totals(labels, F.count("*").alias("size"), by=("graph", "component"))
+    return with_totals(labels, store, F.count("*").alias("size"), by=("graph", "component"))
 
 
 def connected_components(graphs: DataFrame, task_rows: int = TASK_ROWS) -> DataFrame:
@@ -124,7 +128,7 @@ def _hops_in_task(graph: Graph) -> dict:
     return {"hops": pa.array(hops, mask=hops < 0), "via": graph.names.take(pa.array(via, mask=hops <= 0))}
 
 
-def _hops_by_joins(nodes: DataFrame, edges: DataFrame) -> DataFrame:
+def _hops_by_joins(nodes: DataFrame, edges: DataFrame, store: StoreStep) -> DataFrame:
     state = nodes.select(*NODE, F.when(F.col("value") > 0, 0).alias("hops"), F.lit(None).cast("string").alias("via"))
     depth = 0
     while not (frontier := state.where(F.col("hops") == depth).select(*NODE)).isEmpty():
@@ -136,7 +140,7 @@ def _hops_by_joins(nodes: DataFrame, edges: DataFrame) -> DataFrame:
             F.when(reached, depth).otherwise(F.col("hops")).alias("hops"),
             F.when(reached, F.col("offer")).otherwise(F.col("via")).alias("via"),
         )
-        state = materialize(step, "hops")
+        state = store(step)
     return state
 
 
@@ -154,17 +158,17 @@ def _pagerank_in_task(graph: Graph, damping: float, steps: int) -> dict:
     return {"score": visits / visits.sum()}
 
 
-def _pagerank_by_joins(nodes: DataFrame, edges: DataFrame, damping: float, steps: int) -> DataFrame:
+def _pagerank_by_joins(nodes: DataFrame, edges: DataFrame, store: StoreStep, damping: float, steps: int) -> DataFrame:
     outflows = edges.groupBy("graph", "a").agg(F.sum("value").alias("outflow"))
     passed_on = (damping * F.col("value") / F.col("outflow")).alias("value")
-    edges = materialize(join_sized(edges, outflows, ["graph", "a"]).select("graph", "a", "b", passed_on), "edges")
+    edges = store(join_sized(edges, outflows, ["graph", "a"]).select("graph", "a", "b", passed_on))
     visits = starts = nodes.select(*NODE, F.lit(1.0).alias("visits"))
     for step in range(1, steps + 1):
         arrivals = messages(visits, edges).select(*NODE, F.col("visits") * F.col("value"))
         visits = starts.union(arrivals).groupBy(*NODE).agg(F.sum("visits").alias("visits"))
         if step % STEPS_BETWEEN_CUTS == 0 or step == steps:
-            visits = materialize(visits, "visits")
-    totalled = with_totals(visits, F.sum("visits").alias("all_visits"))
+            visits = store(visits)
+    totalled = with_totals(visits, store, F.sum("visits").alias("all_visits"))
     return totalled.select(*NODE, (F.col("visits") / F.col("all_visits")).alias("score"))
 
 

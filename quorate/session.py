@@ -40,6 +40,8 @@ RECOMMENDED_SETTINGS = {
     "spark.sql.files.openCostInBytes": "256k",
 }
 
+StoreStep = Callable[[DataFrame], DataFrame]
+
 
 def build_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
     """A session with the recommended settings, except where ``settings`` or spark-submit give others."""
@@ -124,7 +126,7 @@ def materialize(frame: DataFrame, label: str) -> DataFrame:
 
 
 @contextmanager
-def working_tables(spark: SparkSession) -> Iterator[Callable[[DataFrame], DataFrame]]:
+def working_tables(spark: SparkSession) -> Iterator[StoreStep]:
     """A ``materialize`` for steps on the way to a result: its tables are removed when the block ends."""
     with filesystem.staging_folder(spark, f"{shared_folder(spark)}/quorate") as folder:
         yield lambda frame: _written(frame, f"{folder}/{uuid.uuid4().hex}")

@@ -1,10 +1,13 @@
 """Each algorithm runs once wholly inside tasks, and once with its larger graphs declared too large for one."""
 
+from pathlib import Path
+
 import numpy as np
 import pytest
 
 from quorate.operators.gram import k_means, principal_direction
 from quorate.operators.graphs import TASK_ROWS, connected_components, hops_from_sources, pagerank
+from quorate.session import shared_folder
 from tests.comparison import assert_same_rows, rows_of
 
 pytestmark = pytest.mark.parametrize("task_rows", [TASK_ROWS, 1], ids=["in_tasks", "by_joins"])
@@ -31,6 +34,14 @@ def test_components_follow_chains(spark, task_rows):
     assert_same_rows(connected_components(graphs, task_rows).collect(), [*expected, (2, "a", "a", 1)])
 
 
+def test_a_loop_leaves_only_its_input_and_result_in_the_scratch_space(spark, task_rows):
+    scratch = Path(shared_folder(spark))
+    before = set(scratch.rglob("_SUCCESS"))
+    graphs = spark.createDataFrame(graph("abc", *both_ways("ab", "bc")), SCHEMA)
+    assert connected_components(graphs, task_rows).where("size = 3").count() == 3
+    assert len(set(scratch.rglob("_SUCCESS")) - before) <= 2
+
+
 def test_hops_name_the_least_neighbour_on_a_shortest_path(spark, task_rows):
     edges = both_ways("ed", "ec", "da", "ca", "ab", "cd")
     graphs = spark.createDataFrame(graph("abcdef", *edges, sources="e") + LONER, SCHEMA)
