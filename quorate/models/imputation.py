@@ -5,7 +5,9 @@ Both hide a fixed fifth of the known answers, treat them like the unknown ones,
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from itertools import product, starmap
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quorate.functions.votes import is_absent, is_yes, side, takes_a_side
@@ -18,9 +20,12 @@ from quorate.session import materialize
 
 HELD_OUT_ONE_IN = 5
 # A member's votes are far from independent: however many there are, they count as at most this many.
-INDEPENDENT_VOTES = 100
+INDEPENDENT_VOTES = (10, 30, 100, 300)
 # Votes' worth of doubt, so that even a unanimous party does not rule out a member who differs.
-DOUBT = 0.3
+DOUBTS = (0.1, 0.3, 1.0, 3.0)
+SETTINGS = list(product(DOUBTS, INDEPENDENT_VOTES))
+# The part of the known members on whom the settings are tried.
+TRIED_ONE_IN = 2
 
 
 def _colleagues(ballots: DataFrame, roster: DataFrame) -> DataFrame:
@@ -70,30 +75,53 @@ def held_out_error(predictions: DataFrame) -> DataFrame:
     )
 
 
+def _party_evidence(sides: DataFrame) -> DataFrame:
+    """For each of the ``SETTINGS``, how much better than a coin a party's other known members foretell a person."""
+    known = sides.dropna(subset="known_party").groupBy(*ROLL_CALL, F.col("known_party").alias("party"))
+    tallies = known.agg(F.sum("side").alias("balance"), F.count("*").alias("n_votes"))
+    tried = sides.where(F.col("known_party").isNull() | (F.pmod(F.hash(*PERSON), TRIED_ONE_IN) == 0))
+    balance, n_votes = F.col("balance") - _own() * F.col("side"), F.col("n_votes") - _own()
+
+    def evidence(doubt: float, most_votes: int) -> Column:
+        foretold = F.log1p(F.col("side") * balance / (n_votes + doubt)).cast("decimal(12,8)")
+        return F.sum(foretold).cast("double") * most_votes / (F.count("*") + most_votes)
+
+    return (
+        join_sized(tried.drop("party"), tallies, ROLL_CALL)
+        .where(n_votes > 0)
+        .groupBy(*PERSON, "known_party", "party")
+        .agg(F.array(*starmap(evidence, SETTINGS)).alias("by_setting"))
+    )
+
+
+def _own() -> Column:
+    """1 where a person is among the known members of the party being scored, and has to be left out of it."""
+    return F.col("party").eqNullSafe(F.col("known_party")).cast("int")
+
+
 def infer_party(ballots: DataFrame, roster: DataFrame) -> DataFrame:
     """The likeliest party of every unlisted or held-out voter, beside the true ``party`` if there is one.
 
     A party scores by its size and by how well its known members' votes foretell the person's, compared with
-    a coin. Someone who never voted beside a known member gets the chamber's largest party.
+    a coin. Of the ``SETTINGS``, that one is used which is most often right on a part of the known members, each
+    left out of their own party. Someone who never voted beside a known member gets the chamber's largest party.
     """
     is_known = F.col("party").isNotNull() & (F.length("member") % HELD_OUT_ONE_IN != 0)
     people = materialize(join_sized(persons(ballots), party_of_each(roster), PERSON, "left"), "voters")
-    sides = with_party(ballots.where(takes_a_side()), roster, keep_unlisted=True).withColumn("side", side())
-    lean = F.sum("side") / (F.count("*") + DOUBT)
-    leans = sides.where(is_known).groupBy(*ROLL_CALL, "party").agg(lean.alias("lean"))
-    foretold = F.log1p(F.col("side") * F.col("lean")).cast("decimal(12,8)")
-    evidence = F.sum(foretold) * INDEPENDENT_VOTES / (F.count("*") + INDEPENDENT_VOTES)
-    fits = (
-        join_sized(sides.where(~is_known).drop("party"), leans, ROLL_CALL)
-        .groupBy(*PERSON, "party")
-        .agg(evidence.cast("double").alias("evidence"))
-    )
+    sides = with_party(ballots.where(takes_a_side()), roster, keep_unlisted=True)
+    fits = _party_evidence(sides.withColumns({"side": side(), "known_party": F.when(is_known, F.col("party"))}))
     sizes = people.where(is_known).groupBy("chamber_id", "party").count()
-    likeliest = (
-        join_skewed(fits, sizes, ["chamber_id", "party"], spread_by=["member"], skew_like=people)
-        .groupBy(*PERSON)
-        .agg(F.min_by("party", F.struct(-F.col("evidence") - F.log("count"), "party")).alias("likeliest"))
+    score = F.col("evidence") + F.log(F.col("count") - _own())
+    guesses = materialize(
+        join_skewed(fits, sizes, ["chamber_id", "party"], spread_by=["member"], skew_like=people, summary_of=people)
+        .select("*", F.posexplode("by_setting").alias("setting", "evidence"))
+        .groupBy(*PERSON, "known_party", "setting")
+        .agg(F.min_by("party", F.struct(-score, "party")).alias("likeliest")),
+        "party-guesses",
     )
+    trials = guesses.groupBy("setting").agg(F.count_if(F.col("likeliest") != F.col("known_party")).alias("n_wrong"))
+    (best,) = trials.agg(F.min_by("setting", F.struct("n_wrong", "setting"))).first()
+    likeliest = guesses.where(F.col("setting") == F.lit(best)).select(*PERSON, "likeliest")
     largest = sizes.groupBy("chamber_id").agg(F.min_by("party", F.struct(-F.col("count"), "party")).alias("largest"))
     asked = join_skewed(people.where(~is_known), largest, ["chamber_id"], "left", spread_by=["member"])
     answered = join_sized(asked, likeliest, PERSON, "left")
