@@ -23,7 +23,7 @@ from quorate.session import materialize, spare_name
 MOST_TRIGRAMS = 62
 # Candidates are hashed into this many slots, which bounds what is broadcast about them.
 SLOTS = 2**22
-SPANS = "array<struct<start: int, rule: int, end: int, kind: string>>"
+SPANS = "array<struct<start: int, rule: int, end: int, kind: string, value_start: int>>"
 
 
 @dataclass(frozen=True)
@@ -108,23 +108,19 @@ def _with_candidates(documents: DataFrame, candidates: DataFrame, key: str) -> D
 
 
 def _spans(text: Column, rule: SecretRule, number: int) -> Column:
-    """Where a rule's secrets lie in a text."""
-    pattern = F.lit(rule.pattern)
+    """Where a rule's matches, and the secrets in them, lie in a text."""
+    matches, values = (F.regexp_extract_all(text, F.lit(rule.pattern), group) for group in (0, rule.group))
     # Spark has no running sum over an array. Counting down through each match and the gap before it, one number per
     # character, finds the ends of all matches in linear time. The last gap has no match and gives no stride.
-    strides = F.zip_with(
-        F.split(text, rule.pattern),
-        F.regexp_extract_all(text, pattern, 0),
-        lambda gap, match: F.length(gap) + F.length(match),
-    )
+    strides = F.zip_with(F.split(text, rule.pattern), matches, lambda gap, match: F.length(gap) + F.length(match))
     countdown = F.flatten(F.transform(F.array_compact(strides), lambda stride: F.sequence(stride, F.lit(1))))
     ends = F.array_compact(F.transform(countdown, lambda left, position: F.when(left == 1, position + 1)))
     spans = F.zip_with(
         ends,
-        F.regexp_extract_all(text, pattern, rule.group),
-        lambda end, secret: F.struct(end - F.length(secret), F.lit(number), end, F.lit(rule.kind)),
+        F.zip_with(matches, values, lambda match, value: F.array(F.length(match), F.length(value))),
+        lambda end, lengths: F.struct(end - lengths[0], F.lit(number), end, F.lit(rule.kind), end - lengths[1]),
     )
-    return F.filter(spans.cast(SPANS), lambda span: span["end"] - span["start"] >= rule.least_length)
+    return F.filter(spans.cast(SPANS), lambda span: span["end"] - span["value_start"] >= rule.least_length)
 
 
 def find_secrets(
@@ -135,11 +131,12 @@ def find_secrets(
     text: str = "text",
     index: DataFrame | None = None,
 ) -> DataFrame:
-    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each, ordered by start and then as the rules are.
+    """Add ``secrets``: the ``kind``, ``start`` and ``end`` of each match, ordered by start and then as the rules are.
 
-    Positions count code points from 0, and the end is exclusive. Secrets of different kinds may overlap. A null or
-    empty text has none. ``index`` is a stored ``trigram_index`` of the same documents; without it, one is built for
-    just the trigrams that the rules ask about.
+    The secret itself, which is what a redaction should hide, runs from ``value_start`` to the end. Positions count
+    code points from 0, and the end is exclusive. Matches of different kinds may overlap. A null or empty text has
+    none. ``index`` is a stored ``trigram_index`` of the same documents; without it, one is built for just the
+    trigrams that the rules ask about.
     """
     queries = [trigram_query(rule.pattern) for rule in rules]
     demands = _demands(queries)
@@ -155,7 +152,6 @@ def find_secrets(
         is_candidate = F.lit(True) if query == ANY_TEXT else F.array_contains(promising, number)
         matches = F.when(is_candidate, F.col(text).rlike(rule.pattern))
         found.append(F.when(matches, _spans(F.col(text), rule, number)).otherwise(none))
-    secrets = F.transform(
-        F.sort_array(F.concat(*found)), lambda span: F.struct(*(span[n].alias(n) for n in ("kind", "start", "end")))
-    )
+    fields = "kind", "start", "value_start", "end"
+    secrets = F.transform(F.sort_array(F.concat(*found)), lambda span: F.struct(*(span[n].alias(n) for n in fields)))
     return marked.withColumn("secrets", secrets).drop(key, promising)

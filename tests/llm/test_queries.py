@@ -60,7 +60,7 @@ def test_secret_spans_equal_a_direct_scan(spark, small_dir, tables):
     expected = []
     for doc_id, text in tables.sql("SELECT doc_id, text FROM documents").fetchall():
         found = [
-            (kind, *match.span(group))
+            (kind, *match.span())
             for kind, (pattern, group, least) in kinds.items()
             for match in re.finditer(pattern, text, re.ASCII)
             if len(match[group]) >= least
