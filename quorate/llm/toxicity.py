@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 from collections.abc import Iterator, Mapping
 from dataclasses import dataclass, field, replace
-from functools import partial
+from functools import partial, reduce
 from heapq import nlargest
 
 import numpy as np
@@ -32,14 +32,18 @@ CLAUSE_ENDS = bytes(byte in b".!?;\n" for byte in range(256))
 PLAIN_MARKS = {"[“”„«»]": '"', "’": "'", r"[^\x00-\x7F\pL\pM\pN]": " "}
 # A lexicon entry that ends in a star stands for all words that begin with its letters.
 STEM_LETTERS = 5
+# Stems of these lengths are also judged as families of words, in which no one word may outweigh the others.
+FAMILY_LETTERS = range(8, 2, -1)
+MOST_TEXTS_PER_MEMBER = 3
 UNSEEN_CLEAN_DOCUMENTS = 2
 # A toxic text votes for its most telling entries. An entry needs this many votes, and from this share of its texts.
 VOTES_PER_TEXT = 3
 LEAST_VOTES = 2
 LEAST_VOTE_SHARE = 0.1
 EVIDENCE_UNIT = 0.25
+LENGTH_UNIT = 500
 CURVE_PENALTY = 0.2
-FINDINGS = "evidence double, score double, clauses array<struct<text: string, weight: double>>"
+FINDINGS = "evidence double, n_words long, score double, clauses array<struct<text: string, weight: double>>"
 
 
 def _words(texts: pa.Array) -> Words:
@@ -49,25 +53,38 @@ def _words(texts: pa.Array) -> Words:
     return Words(texts, LETTER)
 
 
-def _forms(word: str) -> tuple[str, str]:
-    return word, word[:STEM_LETTERS] + "*"
+def _forms(word: str) -> list[str]:
+    """The entries that could stand for a word, the most specific first."""
+    return [word, *(word[:letters] + "*" for letters in FAMILY_LETTERS if letters <= len(word))]
 
 
-def _stems(words: pa.Array) -> pa.Array:
-    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, STEM_LETTERS), "*", "")
+def _stems(words: pa.Array, letters: int = STEM_LETTERS) -> pa.Array:
+    return pc.binary_join_element_wise(pc.utf8_slice_codeunits(words, 0, letters), "*", "")
+
+
+def _curve_inputs(evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+    """The length counts too, since a long text gathers some evidence by chance."""
+    return np.column_stack([np.ones(len(evidence)), *np.log1p([evidence / EVIDENCE_UNIT, n_words / LENGTH_UNIT])])
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """``lexicon`` gives each abusive word or stem, in lower case, a strength from 0 to 1."""
+    """``lexicon`` gives each abusive word or stem, in lower case, a strength from 0 to 1.
+
+    Stems have three to eight letters. The most specific entry counts, so a word of strength 0 is exempt from its stem.
+    """
 
     lexicon: Mapping[str, float]
     weights: GrammarWeights = field(default_factory=GrammarWeights)
     intercept: float = -4.0
     slope: float = 6.0
+    length_slope: float = 0.0
 
-    def probability(self, evidence: np.ndarray) -> np.ndarray:
-        return sigmoid(self.intercept + self.slope * np.log1p(evidence / EVIDENCE_UNIT))
+    def curve(self) -> np.ndarray:
+        return np.array([self.intercept, self.slope, self.length_slope])
+
+    def probability(self, evidence: np.ndarray, n_words: np.ndarray) -> np.ndarray:
+        return sigmoid(_curve_inputs(evidence, n_words) @ self.curve())
 
 
 class _Scorer:
@@ -76,13 +93,15 @@ class _Scorer:
     def __init__(self, model: ToxicityModel):
         self.model, self.grammar = model, abuse_grammar(model.weights)
         self.triggers = pa.array([*model.lexicon, *CLASS_WORDS["violent"].split()])
+        exempt = [word for word, strength in model.lexicon.items() if not strength and word not in CLASS_OF]
+        self.exempt = pa.array(exempt, pa.string())
 
     def _classes(self, clause: str) -> Iterator[tuple[str, float]]:
         lexicon = self.model.lexicon
         for word in TOKEN.findall(clause.replace("n't", " not").replace("'ll", " will")):
             if word in CLASS_OF:
                 yield CLASS_OF[word], 1.0
-            elif strength := max(lexicon.get(form, 0.0) for form in _forms(word)):
+            elif strength := next((lexicon[form] for form in _forms(word) if form in lexicon), 0.0):
                 yield "abusive", strength
             else:
                 yield "other", 1.0
@@ -90,7 +109,9 @@ class _Scorer:
     def __call__(self, texts: pa.Array) -> pa.Array:
         words = _words(texts)
         encoded = words.strings().dictionary_encode()
-        listed = pc.or_(*(pc.is_in(form, self.triggers) for form in (encoded.dictionary, _stems(encoded.dictionary))))
+        forms = encoded.dictionary, *(_stems(encoded.dictionary, letters) for letters in FAMILY_LETTERS)
+        listed = reduce(pc.or_, (pc.is_in(form, self.triggers) for form in forms))
+        listed = pc.and_not(listed, pc.is_in(encoded.dictionary, self.exempt))
         triggers = words.starts[listed.to_numpy(zero_copy_only=False)[encoded.indices.to_numpy()]]
         stops = np.flatnonzero(np.frombuffer(words.content.translate(CLAUSE_ENDS), bool))
         matched = np.unique(np.searchsorted(stops, triggers))
@@ -106,7 +127,8 @@ class _Scorer:
         found = structs(text=pa.array(clauses, pa.string()), weight=pa.array(weights, pa.float64()))
         return structs(
             evidence=evidence,
-            score=self.model.probability(evidence),
+            n_words=words.counts,
+            score=self.model.probability(evidence, words.counts),
             clauses=lists(np.bincount(rows, minlength=len(texts)), found),
         )
 
@@ -129,31 +151,54 @@ def _surprise(n: Column, expected: Column) -> Column:
     return F.when(n > 0, n * F.log(n / expected)).otherwise(0.0)
 
 
-def _candidates(sample: DataFrame, purity: float, significance: float, most_entries: int) -> dict[str, Row]:
-    """The words and stems that occur mostly in toxic texts."""
-    toxic_share = sample.agg(F.avg("label")).first()[0]
+def _entry_counts(sample: DataFrame) -> DataFrame:
+    counts = sample.select("text", "label").mapInArrow(_count_entries, "entry string, n_all long, n_toxic long")
+    return counts.groupBy("entry").agg(*(F.sum(name).alias(name) for name in ("n_all", "n_toxic")))
+
+
+def _family_members(counts: DataFrame) -> DataFrame:
+    """Each counted word once for every ``stem`` that it begins with."""
+    stems = F.array(*(F.concat(F.substring("entry", 1, letters), F.lit("*")) for letters in FAMILY_LETTERS))
+    return counts.where(~F.col("entry").endswith("*")).withColumn("stem", F.explode(F.array_distinct(stems)))
+
+
+def _candidates(
+    counts: DataFrame, toxic_share: float | None, purity: float, significance: float, most_entries: int
+) -> dict[str, Row]:
+    """The words and stems that occur mostly in toxic texts, and the stems most of whose words do."""
     if toxic_share in (None, 0, 1):
         return {}
-    counts = sample.select("text", "label").mapInArrow(_count_entries, "entry string, n_all long, n_toxic long")
-    n_all, n_toxic = F.sum("n_all"), F.sum("n_toxic")
+    n_all, n_toxic = F.col("n_all"), F.col("n_toxic")
+    say = F.least(n_all, F.lit(MOST_TEXTS_PER_MEMBER))
+    toxic_say = (say * n_toxic / n_all).cast("decimal(12,8)")
+    families = _family_members(counts).groupBy("stem").agg(F.sum(say), F.sum(toxic_say).cast("double"))
+    is_short_stem = F.col("entry").endswith("*") & (F.length("entry") <= STEM_LETTERS)
     log_ratio = _surprise(n_toxic, n_all * toxic_share) + _surprise(n_all - n_toxic, n_all * (1 - toxic_share))
-    entries = counts.groupBy("entry").agg(
-        n_toxic.alias("n_toxic"),
-        (n_toxic / n_all).alias("purity"),
-        (n_toxic / (n_all + UNSEEN_CLEAN_DOCUMENTS)).alias("strength"),
-        log_ratio.alias("log_ratio"),
+    telling = (
+        counts.where(~is_short_stem)
+        .union(families)
+        .withColumns({"strength": n_toxic / (n_all + UNSEEN_CLEAN_DOCUMENTS), "log_ratio": log_ratio})
+        .where((n_toxic / n_all >= max(purity, toxic_share)) & (F.col("log_ratio") >= significance))
     )
-    telling = entries.where((F.col("purity") >= max(purity, toxic_share)) & (F.col("log_ratio") >= significance))
-    return {row.entry: row for row in telling.orderBy(F.desc("log_ratio"), "entry").take(most_entries)}
+    # A stem may be telling in both ways; the more significant one comes last and stays.
+    return {row.entry: row for row in reversed(telling.orderBy(F.desc("log_ratio"), "entry").take(most_entries))}
+
+
+def _exceptions(counts: DataFrame, lexicon: Mapping[str, float], most_entries: int) -> dict[str, float]:
+    """The most frequent words that begin with an abusive stem and yet occur mostly in clean texts."""
+    is_harmless = F.col("n_all") - F.col("n_toxic") > F.greatest("n_toxic", F.lit(1))
+    harmless = _family_members(counts).where(is_harmless & F.col("stem").isin(list(lexicon))).drop("stem").distinct()
+    return {row.entry: 0.0 for row in harmless.orderBy(F.desc("n_all"), "entry").take(most_entries)}
 
 
 def _votes(texts: pa.Array, candidates: dict[str, Row]) -> pa.Array:
-    """Each text's most significant candidates. A word stands for itself or for its stem, whichever is stronger."""
+    """The candidates that stand for each text's most telling words; of a word's forms, the most significant one."""
     words, votes = _words(texts), []
     for text in lists(words.counts, words.strings()).to_pylist():
         listed = ([form for form in _forms(word) if form in candidates] for word in set(text))
-        entries = {max(forms, key=lambda form: candidates[form].strength) for forms in listed if forms}
-        votes.append(nlargest(VOTES_PER_TEXT, entries, key=lambda entry: (candidates[entry].log_ratio, entry)))
+        entries = [max(forms, key=lambda form: candidates[form].log_ratio) for forms in listed if forms]
+        chosen = nlargest(VOTES_PER_TEXT, entries, key=lambda entry: (candidates[entry].log_ratio, entry))
+        votes.append(sorted(set(chosen)))
     return pa.array(votes, pa.list_(pa.string()))
 
 
@@ -170,17 +215,17 @@ def _elected(sample: DataFrame, candidates: dict[str, Row]) -> dict[str, float]:
 
 def _calibrated(model: ToxicityModel, sample: DataFrame) -> ToxicityModel:
     """Fit the curve from evidence to probability, drawn towards the default where the labels say little."""
-    evidence, is_toxic = (c.to_numpy() for c in score_toxicity(sample, model).select("evidence", "label").toArrow())
-    inputs = np.column_stack([np.ones(len(evidence)), np.log1p(evidence / EVIDENCE_UNIT)])
-    default = np.array([model.intercept, model.slope])
+    scored = score_toxicity(sample, model).select("evidence", "n_words", "label").toArrow()
+    evidence, n_words, is_toxic = (column.to_numpy() for column in scored)
+    inputs, default = _curve_inputs(evidence, n_words), model.curve()
 
     def objective(curve: np.ndarray) -> tuple[float, np.ndarray]:
         log_odds, pull = inputs @ curve, CURVE_PENALTY * (curve - default)
         loss = np.logaddexp(0, log_odds).sum() - log_odds @ is_toxic + pull @ (curve - default) / 2
         return loss, inputs.T @ (sigmoid(log_odds) - is_toxic) + pull
 
-    intercept, slope = minimize(objective, default)
-    return replace(model, intercept=round(float(intercept), 6), slope=round(float(slope), 6))
+    intercept, slope, length_slope = minimize(objective, default).round(6).tolist()
+    return replace(model, intercept=intercept, slope=slope, length_slope=length_slope)
 
 
 def fit_toxicity(
@@ -203,20 +248,23 @@ def fit_toxicity(
     The model is fitted on a sample of at most ``sample_rows`` whole texts of at most ``sample_bytes`` in all. A
     word or stem is a candidate if at least ``purity`` of its documents are toxic and the log-likelihood ratio
     against chance reaches ``significance``. The toxic texts elect the lexicon from the ``most_entries`` most
-    significant, and ``known_words`` are added to it. Other labels and nulls are ignored, and copies of a text count
-    once. Without labels the defaults stay.
+    significant. Harmless words are exempted from its stems, and ``known_words`` are added to it. Other labels and
+    nulls are ignored, and copies of a text count once. Without labels the defaults stay.
     """
     binary = labels.where(F.col(label).cast("int").isin(0, 1))
     with steps(documents.sparkSession) as store:
         bounds = {"most_rows": sample_rows, "most_bytes": sample_bytes}
         sample = labelled_sample(documents, binary, store, id_column=id_column, text=text, label=label, **bounds)
-        lexicon = _elected(sample, _candidates(sample, purity, significance, most_entries))
+        counts, toxic_share = store(_entry_counts(sample)), sample.agg(F.avg("label")).first()[0]
+        lexicon = _elected(sample, _candidates(counts, toxic_share, purity, significance, most_entries))
+        lexicon |= _exceptions(counts, lexicon, most_entries)
         return _calibrated(ToxicityModel({**lexicon, **(known_words or {})}, weights or GrammarWeights()), sample)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel, *, text: str = "text") -> DataFrame:
     """Add the matched ``clauses`` in lower case with their weights, their sum ``evidence``, and a ``score`` to 1.
 
-    Only the text is read. A null or empty text has no clauses, and scores like any text without evidence.
+    Only the text is read, whose ``n_words`` is added too. A null or empty text has no words and no clauses, and
+    scores like any short text without evidence.
     """
     return with_fields(documents, by_chunks(_Scorer(model), FINDINGS, or_empty(text)))

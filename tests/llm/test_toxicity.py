@@ -55,6 +55,16 @@ def test_the_lexicon_is_learned_and_holds_on_unseen_documents(spark, rng):
     assert all((score >= 0.5) == truth[n] for n, score in collect_with_extras(unseen, "doc_id", "score"))
 
 
+def test_a_family_of_rare_insults_is_learned_despite_a_frequent_harmless_member(spark, rng):
+    insults = [f"grub{first}{second}" for first in "aeiou" for second in "klmnp"]
+    toxic = [f"{prose(rng, 30)} {' '.join(rng.sample(insults, 3))}" for _ in range(12)]
+    texts = toxic + [f"{prose(rng, 30)} grubstake" for _ in range(100)]
+    labels = spark.createDataFrame([(n, int(n < len(toxic))) for n in range(len(texts))], LABELS)
+    model = fit_toxicity(documents_of(spark, list(enumerate(texts))), labels)
+    unseen = score_toxicity(documents_of(spark, [(1, "You grubworm"), (2, "Your grubstake")]), model)
+    assert {n: score >= 0.5 for n, score in collect_with_extras(unseen, "doc_id", "score")} == {1: True, 2: False}
+
+
 def test_without_rows_the_defaults_stay(spark, no_documents):
     model = fit_toxicity(no_documents, spark.createDataFrame([], LABELS), known_words={"oaf": 1.0})
     assert model == ToxicityModel({"oaf": 1.0})
