@@ -14,7 +14,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterator
-from functools import partial
+from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
@@ -30,6 +30,8 @@ from quorate.operators.skew import join_sized, with_group_totals
 from quorate.session import spare_name
 
 POSTINGS_PER_TASK = 2_000_000
+# Postings outweigh the texts, so the shingles are counted in parts, and only one part's are on disk at a time.
+PARTS = 2
 # A shingle is common if it has this many holders and also this part of all postings, which bounds their number.
 COMMON_HOLDERS = 200
 MOST_COMMON_SHINGLES = 4_000_000
@@ -139,8 +141,8 @@ def _parcels(addresses: np.ndarray, n_tasks: int, **columns: np.ndarray) -> pa.R
     return pa.record_batch({"task": tasks[order[starts]].astype(np.int32), **packed})
 
 
-def _post(batches: Batches, width: int, common: np.ndarray, n_tasks: int) -> Batches:
-    """Address each posting to the task that counts its shingle. Those of common shingles are dealt over all."""
+def _post(batches: Batches, width: int, common: np.ndarray, n_tasks: int, part: int) -> Batches:
+    """Address a part's postings to the tasks that count their shingles. Those of common shingles are dealt over all."""
     seen = set()
     for batch in batches:
         for rows in chunks(batch[0]):
@@ -151,6 +153,8 @@ def _post(batches: Batches, width: int, common: np.ndarray, n_tasks: int) -> Bat
                 seen.add(key)
             shingles = sets.hashes[np.repeat(is_first, sets.sizes)]
             holders = np.repeat(sets.keys, sets.sizes * is_first)
+            in_part = (shingles >> np.uint64(32)) % PARTS == part
+            shingles, holders = shingles[in_part], holders[in_part]
             addresses, (hot, _) = shingles.copy(), _find(common, shingles)
             addresses[hot] += holders[hot]
             yield _parcels(addresses, n_tasks, shingles=shingles, holders=holders)
@@ -188,14 +192,19 @@ def _assemble(replies: pa.Table) -> pa.RecordBatch:
     return pa.record_batch(columns)
 
 
-def _shared_shingles(texts: DataFrame, census: DataFrame, width: int) -> DataFrame:
+def _shared_shingles(texts: DataFrame, census: DataFrame, width: int, store: Store) -> DataFrame:
     n_postings = census.agg(F.sum("n_shingles")).first()[0] or 0
     n_tasks = n_postings // POSTINGS_PER_TASK + 1
     common, common_ranks = _common_shingles(census, n_postings)
     parcel = "task int, shingles binary, holders binary"
-    postings = texts.mapInArrow(partial(_post, width=width, common=common, n_tasks=n_tasks), parcel)
+    n_counters = math.ceil(n_tasks / PARTS)
     rank_shared = partial(_rank_shared, common=common, common_ranks=common_ranks, n_tasks=n_tasks)
-    replies = in_tasks(postings, n_tasks, rank_shared, f"{parcel}, ranks binary")
+
+    def replies_of(part: int) -> DataFrame:
+        postings = texts.mapInArrow(partial(_post, width=width, common=common, n_tasks=n_counters, part=part), parcel)
+        return store(in_tasks(postings, n_counters, rank_shared, f"{parcel}, ranks binary"))
+
+    replies = reduce(DataFrame.union, map(replies_of, range(PARTS)))
     schema = "key long, n_shared long, shingles binary, ranks array<struct<rank: long, n_before: long>>"
     return in_tasks(replies, n_tasks, _assemble, schema)
 
@@ -270,7 +279,7 @@ def _grouped_rows(documents: DataFrame, id_column: str, text: str, width: int, p
         census = store(with_fields(texts, by_chunks(partial(_census, width=width), fields, texts.text)).drop("text"))
         rows = census.select("row", *DIGEST, "n_shingles")
         sets = store(distinct_contents(rows, "n_shingles"))
-        shared = store(_shared_shingles(texts.select("text"), census, width))
+        shared = store(_shared_shingles(texts.select("text"), census, width, store))
         meetings = store(_meetings(sets, shared, percent, weight, store))
         return with_groups(rows, sets, store(_links(meetings, shared, percent, weight)), store)
 
