@@ -7,26 +7,29 @@
 3. A task builds a signature tree per block, traverses pairs of trees, and checks the surviving pairs exactly. It
    reports a count and one spanning link per set, never the pairs.
 
+To count links, all blocks of a neighbourhood must meet. To find just the groups, sets that are already connected
+need not, so a mass of near copies then costs in proportion to its size.
+
 Shingles are compared by 64-bit hashes and whole sets by 128-bit ones. Texts are never shuffled.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import partial, reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quorate.llm.arrays import combine, lists, offsets_of, ranges, runs, slices, starts_run, structs, unite, unsliced
-from quorate.llm.components import DIGEST, distinct_contents, with_groups
+from quorate.llm.components import DIGEST, connected_components, distinct_contents, with_groups
 from quorate.llm.frames import Store, by_chunks, chunks, in_tasks, or_empty, row_key, steps, with_fields
 from quorate.llm.signature_tree import SignatureForest, TokenSets
 from quorate.llm.words import NOT_SPACE, Words
-from quorate.operators.skew import join_sized, with_group_totals
+from quorate.operators.skew import join_sized, join_skewed, with_group_totals
 from quorate.session import spare_name
 
 POSTINGS_PER_TASK = 2_000_000
@@ -42,6 +45,7 @@ BLOCKS_PER_TASK = 4
 FILTER_BITS = 22
 
 Batches = Iterator[pa.RecordBatch]
+JoinBlocks = Callable[[DataFrame], DataFrame]
 
 
 class _Shingles:
@@ -209,8 +213,8 @@ def _shared_shingles(texts: DataFrame, census: DataFrame, width: int, store: Sto
     return in_tasks(replies, n_tasks, _assemble, schema)
 
 
-def _meetings(sets: DataFrame, shared: DataFrame, percent: int, block_weight: int, store: Store) -> DataFrame:
-    """A row for each set and each pair of blocks, ``low`` and ``high``, in which it takes part."""
+def _neighbourhoods(sets: DataFrame, shared: DataFrame, percent: int, block_weight: int, store: Store) -> DataFrame:
+    """A row for each set and each ``rank`` under which it may find a partner, with that rank's ``n_blocks``."""
     # A set must share ``percent`` of its shingles with a partner, so it can miss only so many before the first.
     may_miss = F.col("n_shared") - F.ceil(F.col("n_shingles") * percent / 100)
     members = store(
@@ -219,19 +223,48 @@ def _meetings(sets: DataFrame, shared: DataFrame, percent: int, block_weight: in
         .select("*", F.inline(F.filter("ranks", lambda rank: rank["n_before"] <= may_miss)))
         .select("key", "node", "copies", "n_shingles", "rank", (F.col("n_shared") + SET_WEIGHT).alias("weight"))
     )
-    n_blocks = F.ceil(F.col("total") / block_weight)
     return (
         with_group_totals(members, ["rank"], spread_by=["key"], total=(F.sum, "weight"))
         .where(F.col("total") > F.col("weight"))
-        .withColumn("block", F.pmod(F.xxhash64("key"), n_blocks))
-        .withColumn("other", F.explode(F.sequence(F.lit(0), n_blocks - 1)))
+        .withColumn("n_blocks", F.ceil(F.col("total") / block_weight))
+        .drop("total")
+    )
+
+
+def _one_of(n_blocks: Column) -> Column:
+    return F.pmod(F.xxhash64("key"), n_blocks)
+
+
+def _meetings(members: DataFrame, block: Column, first: Column, last: Column) -> DataFrame:
+    """A row for each set and each pair of blocks, ``low`` and ``high``: its own with ``first`` to ``last``."""
+    return (
+        members.withColumn("block", block)
+        .withColumn("other", F.explode(F.sequence(first, last)))
         .withColumns({"low": F.least("block", "other"), "high": F.greatest("block", "other")})
-        .drop("total", "other")
+        .select("key", "node", "copies", "n_shingles", "rank", "weight", "block", "low", "high")
+    )
+
+
+def _meetings_of_outsiders(members: DataFrame, roots: DataFrame, block_weight: int, store: Store) -> DataFrame:
+    """Meetings of all sets of a neighbourhood, except of those in its largest known group with each other."""
+    grouped = store(join_sized(members, roots, ["node"], "left").withColumn("root", F.coalesce("root", "node")))
+    inner_weight = F.col("largest.weight")
+    divided = store(
+        grouped.groupBy("rank", "root")
+        .agg(F.sum("weight").alias("weight"))
+        .groupBy("rank")
+        .agg(F.sum("weight").alias("total"), F.max(F.struct("weight", "root")).alias("largest"))
+        .where(F.col("total") > inner_weight)
     )
+    n_outer, n_inner = (F.ceil(weight / block_weight) for weight in (F.col("total") - inner_weight, inner_weight))
+    is_inner = F.col("root") == F.col("largest.root")
+    block = F.when(is_inner, n_outer + _one_of(n_inner)).otherwise(_one_of(n_outer))
+    n_met = F.when(is_inner, n_outer).otherwise(n_outer + n_inner)
+    return _meetings(join_skewed(grouped, divided, ["rank"], spread_by=["key"]), block, F.lit(0), n_met - 1)
 
 
-def _link_blocks(members: pa.Table, percent: int) -> pa.RecordBatch:
-    """Join the pairs of blocks that met in this task."""
+def _link_blocks(members: pa.Table, percent: int, count_links: bool) -> pa.RecordBatch:
+    """Join the pairs of blocks that met in this task. Unless links are counted, connected sets are not compared."""
     order = ["rank", "low", "high", "block", "n_shingles"]
     members = members.sort_by([(name, "ascending") for name in order]).combine_chunks()
     rank, low, high, block, sizes, copies = (members[name].to_numpy() for name in (*order, "copies"))
@@ -249,6 +282,8 @@ def _link_blocks(members: pa.Table, percent: int) -> pa.RecordBatch:
     roots, n_links = np.arange(len(members)), np.zeros(len(members), np.int64)
     for left, right in forest.candidates(np.append(alone, second - 1), np.append(alone, second), percent):
         pairs = np.argsort(left, kind="stable")
+        if not count_links:
+            pairs = pairs[roots[left[pairs]] != roots[right[pairs]]]
         pairs = pairs[rarer_ranks.overlaps(left[pairs], right[pairs]) == 0]
         overlaps = shingles.overlaps(left[pairs], right[pairs])
         pairs = pairs[100 * overlaps >= percent * (sizes[left[pairs]] + sizes[right[pairs]] - overlaps)]
@@ -260,17 +295,41 @@ def _link_blocks(members: pa.Table, percent: int) -> pa.RecordBatch:
     return pa.record_batch({"node": nodes.take(linked), "root": nodes.take(roots[linked]), "n_links": n_links[linked]})
 
 
-def _links(meetings: DataFrame, shared: DataFrame, percent: int, block_weight: int) -> DataFrame:
+def _links(meetings: DataFrame, shared: DataFrame, percent: int, block_weight: int, count_links: bool) -> DataFrame:
     weight = meetings.agg(F.sum("weight")).first()[0] or 1
     n_tasks = math.ceil(weight / (BLOCKS_PER_TASK * block_weight))
     contents = shared.select("key", "shingles", F.col("ranks.rank").alias("ranks"))
     members = join_sized(contents, meetings, ["key"]).withColumn("task", F.pmod(F.hash("rank", "low", "high"), n_tasks))
     node = meetings.schema["node"].dataType.simpleString()
     schema = f"node {node}, root {node}, n_links long"
-    return in_tasks(members, n_tasks, partial(_link_blocks, percent=percent), schema)
+    return in_tasks(members, n_tasks, partial(_link_blocks, percent=percent, count_links=count_links), schema)
+
+
+def _all_links(members: DataFrame, join_blocks: JoinBlocks) -> DataFrame:
+    n_blocks = F.col("n_blocks")
+    return join_blocks(_meetings(members, _one_of(n_blocks), F.lit(0), n_blocks - 1))
 
 
-def _grouped_rows(documents: DataFrame, id_column: str, text: str, width: int, percent: int, weight: int) -> DataFrame:
+def _spanning_links(members: DataFrame, join_blocks: JoinBlocks, block_weight: int, store: Store) -> DataFrame:
+    """Enough links to give exactly the groups that all links would.
+
+    Each block first meets itself and the blocks beside it. That settles a neighbourhood of one or two blocks, and
+    chains up a mass of near copies in a larger one. Whatever is left outside that mass then meets every block.
+    """
+    block, n_blocks = F.col("block"), F.col("n_blocks")
+    before, after = F.greatest(block - 1, F.lit(0)), F.least(block + 1, n_blocks - 1)
+    nearby = join_blocks(_meetings(members, _one_of(n_blocks), before, after))
+    unsettled = members.where(n_blocks > 2)
+    if unsettled.isEmpty():
+        return nearby
+    roots = connected_components(nearby.select("node", "root"), store)
+    remaining = join_blocks(_meetings_of_outsiders(unsettled, roots, block_weight, store))
+    return remaining.unionByName(roots.withColumn("n_links", F.lit(1)))
+
+
+def _grouped_rows(
+    documents: DataFrame, id_column: str, text: str, width: int, percent: int, weight: int, count_links: bool
+) -> DataFrame:
     if width < 1 or not 0 < percent <= 100:
         raise ValueError("Shingles need at least one word, and the similarity is a percentage from 1 to 100.")
     fields = "key long, check long, n_shingles long, recurring array<struct<shingle: long, n_holders: long>>"
@@ -280,8 +339,15 @@ def _grouped_rows(documents: DataFrame, id_column: str, text: str, width: int, p
         rows = census.select("row", *DIGEST, "n_shingles")
         sets = store(distinct_contents(rows, "n_shingles"))
         shared = store(_shared_shingles(texts.select("text"), census, width, store))
-        meetings = store(_meetings(sets, shared, percent, weight, store))
-        return with_groups(rows, sets, store(_links(meetings, shared, percent, weight)), store)
+        members = _neighbourhoods(sets, shared, percent, weight, store)
+
+        def join_blocks(meetings: DataFrame) -> DataFrame:
+            return store(_links(store(meetings), shared, percent, weight, count_links))
+
+        if count_links:
+            return with_groups(rows, sets, _all_links(members, join_blocks), store)
+        links = _spanning_links(store(members), join_blocks, weight, store)
+        return with_groups(rows, sets, links, store).drop("n_links")
 
 
 def jaccard_join(
@@ -292,6 +358,7 @@ def jaccard_join(
     shingle_words: int = 5,
     percent: int = 75,
     block_weight: int = 250_000,
+    count_links: bool = True,
 ) -> DataFrame:
     """Link documents whose shingle sets have ``100 * intersection >= percent * union``, and group them.
 
@@ -301,9 +368,13 @@ def jaccard_join(
     Returns one row for every input row, repeated ones included: the id, ``n_shingles``, ``component_id`` (the
     smallest id reachable by links; null only if no such row has an id) and ``n_links`` (other rows linked
     directly). ``block_weight``, about the number of shingles in a block, affects only the size of tasks.
+
+    Counting takes quadratic time within a group of near copies. Without ``count_links`` the groups are the same,
+    that time is spared, and there is no ``n_links``.
     """
-    rows = _grouped_rows(documents, id_column, text, shingle_words, percent, block_weight)
-    return rows.select(F.col("row.id").alias(id_column), "n_shingles", "component_id", "n_links")
+    rows = _grouped_rows(documents, id_column, text, shingle_words, percent, block_weight, count_links)
+    counts = ["n_links"] if count_links else []
+    return rows.select(F.col("row.id").alias(id_column), "n_shingles", "component_id", *counts)
 
 
 def drop_near_duplicates(
@@ -319,7 +390,7 @@ def drop_near_duplicates(
 
     Of rows that tie on the id, the hash of the text decides.
     """
-    rows = _grouped_rows(documents, id_column, text, shingle_words, percent, block_weight)
+    rows = _grouped_rows(documents, id_column, text, shingle_words, percent, block_weight, count_links=False)
     key, repeat, is_copy = (spare_name(stem, documents) for stem in ("row", "repeat", "is_copy"))
     # With exactly the stored type, the join needs no cast and reuses the window's shuffle of the texts.
     keyed = documents.withColumn(key, row_key(id_column, text).cast(rows.schema["row"].dataType))

@@ -50,6 +50,21 @@ def test_the_join_equals_brute_force_when_everything_is_cut_small(spark, rng, mo
     rows = with_odd_rows(texts)
     joined = joins.jaccard_join(documents_of(spark, rows), block_weight=8_000)
     assert rows_of(joined) == in_order(join_by_brute_force(rows))
+    grouped = joins.jaccard_join(documents_of(spark, rows), block_weight=2_000, count_links=False)
+    assert rows_of(grouped) == in_order(row[:-1] for row in join_by_brute_force(rows))
+
+
+def test_near_copies_meet_few_blocks_and_lone_pairs_among_them_are_still_found(spark, rng, monkeypatch):
+    n_meetings, links = [], joins._links
+    monkeypatch.setattr(joins, "_links", lambda met, *rest: n_meetings.append(met.count()) or links(met, *rest))
+    crowd = " ".join(f"w{n}" for n in range(104))
+    texts = [f"{crowd} own{n} end{n}" for n in range(600)]
+    # With 33 shingles of their own, these link to the bare text and to no other, in whichever block it is.
+    texts += [crowd, *(crowd + "".join(f" tail{n}x{k}" for k in range(33)) for n in range(5))]
+    rows = list(enumerate(texts))
+    grouped = joins.jaccard_join(documents_of(spark, rows), block_weight=7_000, count_links=False)
+    assert rows_of(grouped, "doc_id", "component_id") == in_order((n, 0) for n, _ in rows)
+    assert n_meetings[1] > 0 and sum(n_meetings) < 5 * len(rows)
 
 
 def test_exactly_one_row_of_each_group_stays(spark, rng, no_broadcast):
