@@ -15,6 +15,8 @@ LINE_TERMS = ["intercept", "slope1", "slope2"]
 LINE_PRIOR = np.diag([1 / 25, 1 / 4, 1 / 4])
 # Lines are fitted until a step changes no ballot's log odds by more than this.
 LINE_TOLERANCE = 1e-3
+# A seat's equations grow with the square of the periods, so only this many of their terms are held at a time.
+MOST_DENSE_TERMS = 2_000_000
 
 
 def flat(rows: pa.Table, name: str) -> np.ndarray:
@@ -97,6 +99,19 @@ def _walk_precision(periods: np.ndarray, drift: float) -> np.ndarray:
     return np.linalg.inv(1 + drift**2 * np.minimum.outer(elapsed, elapsed))
 
 
+def _solve_seats(prior: np.ndarray, precision: np.ndarray, pull: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The position of each seat in each period, and its covariance."""
+    x, covariance = np.empty_like(pull), np.empty_like(precision)
+    at_once = max(MOST_DENSE_TERMS // prior.size, 1)
+    for first in range(0, len(pull), at_once):
+        seats = slice(first, first + at_once)
+        diagonal = np.einsum("spij,pq->spiqj", precision[seats], np.eye(pull.shape[1]))
+        inverse = np.linalg.inv(prior + diagonal.reshape(-1, *prior.shape)).reshape(diagonal.shape)
+        x[seats] = np.einsum("spiqj,sqj->spi", inverse, pull[seats])
+        covariance[seats] = np.einsum("spipj->spij", inverse)
+    return x, covariance
+
+
 def _standard_axes(x: np.ndarray, weights: np.ndarray, precision: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """The center and linear map that give positions unit spread, with the better measured direction first."""
     center = np.average(x, axis=0, weights=weights)
@@ -122,17 +137,14 @@ def solve_paths(evidence: pa.Table, drift: float) -> pa.Table:
     seat, votes, n_seats = column["seat"], column["n_votes"], column["seat"].max() + 1
     measured = np.array([[column[f"precision_{pair}"] for pair in row] for row in (("11", "12"), ("12", "22"))]).T
 
-    precision = np.tile(np.kron(_walk_precision(periods, drift), np.eye(2)), (n_seats, 1, 1))
-    by_period = (n_seats, len(periods), 2, len(periods), 2)
-    precision.reshape(by_period)[seat, at, :, at, :] += measured
-    pull, n_votes = np.zeros((n_seats, len(periods), 2)), np.zeros((n_seats, len(periods)), dtype=np.int64)
-    pull[seat, at], n_votes[seat, at] = np.c_[column["pull_1"], column["pull_2"]], votes
-    covariance = np.linalg.inv(precision)
-    x = (covariance @ pull.reshape(n_seats, -1, 1)).reshape(pull.shape)
+    cells = n_seats, len(periods)
+    precision, pull, n_votes = np.zeros((*cells, 2, 2)), np.zeros((*cells, 2)), np.zeros(cells, dtype=np.int64)
+    precision[seat, at], pull[seat, at], n_votes[seat, at] = measured, np.c_[column["pull_1"], column["pull_2"]], votes
+    x, covariance = _solve_seats(np.kron(_walk_precision(periods, drift), np.eye(2)), precision, pull)
 
     center, axes = _standard_axes(x[seat, at], votes, measured.sum(axis=0))
     x = (x - center) @ axes
-    error = np.sqrt(np.einsum("spipj,ik,jk->spk", covariance.reshape(by_period), axes, axes))
+    error = np.sqrt(np.einsum("spij,ik,jk->spk", covariance, axes, axes))
     move = _mean_move(np.c_[column["sum_1"], column["sum_2"]] / votes[:, None], x[seat, at], votes)
     return pa.table(
         {"chamber_id": np.full(len(periods), column["chamber_id"][0]), "period": periods}
