@@ -32,10 +32,11 @@ def select_by_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove boilerplate lines, correct ``n_chars``, and drop the documents that consisted of nothing else.
+    """Remove boilerplate and repeated passages, correct ``n_chars``, and drop the documents that had nothing else.
 
     Each line stays in the first text that has it. Otherwise a document with many near copies would lose all its
-    lines in all of them, before the next stage could keep one.
+    lines in all of them, before the next stage could keep one. Its near copies keep its passages too, so that the
+    next stage still knows them for copies.
     """
     texts = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("doc"))
     cleaned = drop_recurring_lines(texts, keep_first=True)

@@ -8,6 +8,7 @@ The tree is built by grouping, so the result does not depend on the order of the
    fewer tokens than there are stretches share a branch, so no line has to be compared with a whole leaf.
 4. The most frequent line of each busy branch is a model. A line follows the most frequent model on its branches
    that it resembles enough. The template is the model with ``<*>`` wherever a follower differs.
+5. A short line's template recurs if many texts have it. A long line is a passage, which no two texts share by chance.
 
 Everything is done by built-in expressions. Only hashes are shuffled until the lines on busy branches are known.
 """
@@ -15,6 +16,7 @@ Everything is done by built-in expressions. Only hashes are shuffled until the l
 from __future__ import annotations
 
 from dataclasses import dataclass
+from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -26,16 +28,34 @@ from quorate.session import materialize, spare_name
 WILDCARD = "<*>"
 VARIABLE_SIGN = "[0-9@]|://"
 VARIABLE_TOKEN = rf"(?<!\S)(?=\S*?(?:{VARIABLE_SIGN}))\S+"
+# Near copies as ``drop_near_duplicates`` finds them by default.
+SHINGLE_WORDS = 5
+NEAR_COPY_PERCENT = 75
+# The hashes of a text and of the first text that has one of its lines.
+PAIR = ["content", "first_text"]
 
 
 @dataclass(frozen=True)
 class TemplateTree:
-    """How lines are parsed, and in how many different texts a template must occur to count as recurring."""
+    """How lines are parsed, and in how many different texts a template must occur to count as recurring.
+
+    That is ``least_passage_documents`` for lines of over ``short_tokens`` tokens, and else ``least_documents``.
+    """
 
     least_documents: int = 10
     leading_tokens: int = 2
     stretches: int = 4
     similarity: float = 0.6
+    short_tokens: int = 50
+    least_passage_documents: int = 2
+
+    def is_passage(self, tokens: Column) -> Column:
+        return F.size(tokens) > self.short_tokens
+
+    def recurs(self, count: str) -> Column:
+        """Whether a count is high enough for the kind of line that the column ``is_passage`` tells."""
+        for_passages = min(self.least_passage_documents, self.least_documents)
+        return F.col(count) >= F.when(F.col("is_passage"), for_passages).otherwise(self.least_documents)
 
     def branches(self, tokens: Column) -> Column:
         """The hashes of the paths from the root of the tree to each stretch of a line."""
@@ -69,12 +89,18 @@ def _differences(shape: Column, model: Column) -> Column:
 def _lines_on_busy_branches(texts: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
     """``(row, line_no, shape)`` for the lines that might recur. A shape is a line's tokens joined by spaces."""
     lines = texts.select("row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    paths = store(
-        lines.where(F.col("line").rlike(r"\S")).select(
-            "row", "line_no", let(_tokens(F.col("line")), tree.branches).alias("branches")
-        )
-    ).select("row", "line_no", F.explode("branches").alias("branch"))
-    busy = store(paths.groupBy("branch").count().where(F.col("count") >= tree.least_documents).select("branch"))
+    parsed = F.transform(
+        F.array(_tokens(F.col("line"))),
+        lambda tokens: F.struct(tree.is_passage(tokens).alias("is_passage"), tree.branches(tokens).alias("branches")),
+    )
+    paths = store(lines.where(F.col("line").rlike(r"\S")).select("row", "line_no", F.inline(parsed))).select(
+        "row", "line_no", "is_passage", F.explode("branches").alias("branch")
+    )
+    # Exact copies count once, so a passage that only they have need not be fetched.
+    holder = F.when(F.col("is_passage"), F.col("row.content"))
+    most_texts = F.when(F.min(holder) == F.max(holder), 1).otherwise(F.count("*")).alias("most_texts")
+    traffic = paths.groupBy("branch", "is_passage").agg(most_texts)
+    busy = store(traffic.where(tree.recurs("most_texts")).select("branch"))
     suspects = join_skewed(paths, busy, ["branch"], "left_semi", spread_by=["row", "line_no"])
     wanted = store(suspects.groupBy("row").agg(F.collect_set("line_no").alias("line_nos")))
     picked = let(
@@ -90,8 +116,9 @@ def _lines_on_busy_branches(texts: DataFrame, tree: TemplateTree, store: Store)
 
 
 def _models(lines: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
-    """``(shape_id, shape, model, model_id)``: the model that each shape follows, which is itself if none fits."""
-    shapes = store(lines.groupBy("shape_id", "shape").agg(F.count("*").alias("n_lines")))
+    """``(shape_id, shape, is_passage, model, model_id)``: the model that each shape follows, itself if none fits."""
+    counted = lines.groupBy("shape_id", "shape").agg(F.count("*").alias("n_lines"))
+    shapes = store(counted.withColumn("is_passage", tree.is_passage(F.split("shape", " "))))
     own = F.struct("n_lines", "shape")
     on_branches = with_group_totals(
         shapes.withColumn("branch", F.explode(let(F.split("shape", " "), tree.branches))),
@@ -102,8 +129,9 @@ def _models(lines: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
     )
     n_tokens = F.size(F.split("shape", " "))
     resembles = (n_tokens - F.size(_differences(F.col("shape"), F.col("offered.shape")))) / n_tokens >= tree.similarity
-    choice = F.when((F.col("traffic") >= tree.least_documents) & resembles, F.col("offered")).otherwise(own)
-    models = on_branches.groupBy("shape_id", "shape").agg(F.max(choice)["shape"].alias("model"))
+    is_another = F.col("offered.shape") != F.col("shape")
+    choice = F.when(tree.recurs("traffic") & is_another & resembles, F.col("offered")).otherwise(own)
+    models = on_branches.groupBy("shape_id", "shape", "is_passage").agg(F.max(choice)["shape"].alias("model"))
     return store(models.withColumn("model_id", F.xxhash64("model")))
 
 
@@ -111,16 +139,70 @@ def _parse(texts: DataFrame, tree: TemplateTree, store: Store) -> tuple[DataFram
     """The lines with their ``model_id``, the shapes with their models, and the models that recur."""
     lines = _lines_on_busy_branches(texts, tree, store)
     models = _models(lines, tree, store)
-    places, model_ids = lines.drop("shape"), models.select("shape_id", "model_id")
+    places, model_ids = lines.drop("shape"), models.select("shape_id", "model_id", "is_passage")
     uses = store(join_skewed(places, model_ids, ["shape_id"], spread_by=["row", "line_no"]).drop("shape_id"))
     recurring = (
-        uses.groupBy("model_id", "row.content")
+        uses.groupBy("model_id", "is_passage", "row.content")
         .agg(F.min("row").alias("row"))
-        .groupBy("model_id")
+        .groupBy("model_id", "is_passage")
         .agg(F.count("*").alias("n_documents"), F.min("row")["content"].alias("first_text"))
-        .where(F.col("n_documents") >= tree.least_documents)
+        .where(tree.recurs("n_documents"))
     )
-    return uses, models, store(recurring)
+    return uses.drop("is_passage"), models, store(recurring)
+
+
+def _shingles(text: Column) -> Column:
+    """The distinct hashes of a text's runs of words, with A-Z in lower case."""
+
+    def hashes(words: Column) -> Column:
+        starts = F.sequence(F.lit(1), F.greatest(F.size(words) - SHINGLE_WORDS + 1, F.lit(1)))
+        return F.array_distinct(F.transform(starts, lambda start: F.xxhash64(F.slice(words, start, SHINGLE_WORDS))))
+
+    return let(F.array_remove(F.split(F.translate(text, ascii_uppercase, ascii_lowercase), r"\s+"), ""), hashes)
+
+
+def _without_lines(text: str, dropped: str) -> Column:
+    remaining = let(
+        F.split(text, "\n"),
+        lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped), lambda n: lines[n]),
+    )
+    return F.when(F.col(dropped).isNull(), F.col(text)).otherwise(F.array_join(remaining, "\n"))
+
+
+def _unlike_pairs(pairs: DataFrame, texts: DataFrame, doomed: DataFrame, store: Store) -> DataFrame:
+    """The pairs of texts that are no near copies once their ``doomed`` lines are gone."""
+    ends = pairs.select(F.explode(F.array(*PAIR)).alias("content"), F.lit(None).alias("line_no"))
+    drops = store(
+        ends.union(doomed.select("content", "line_no"))
+        .groupBy("content")
+        .agg(F.collect_set("line_no").alias("dropped"), F.bool_or(F.isnull("line_no")).alias("is_paired"))
+        .where("is_paired")
+    )
+    holders = join_skewed(texts.select("*", "row.content"), drops, ["content"], spread_by=["row"])
+    cleaned = holders.select("content", _without_lines("text", "dropped").alias("text")).distinct()
+    sets = store(cleaned.select("content", _shingles(F.col("text")).alias("ours")))
+    with_ours = join_sized(pairs, sets, ["content"])
+    both = join_skewed(with_ours, sets.toDF("first_text", "theirs"), ["first_text"], spread_by=PAIR, skew_like=pairs)
+    is_near = let(
+        F.size(F.array_intersect("ours", "theirs")).cast("long"),
+        lambda common: 100 * common >= NEAR_COPY_PERCENT * (F.size("ours") + F.size("theirs") - common),
+    )
+    return store(both.where(~is_near).select(*PAIR))
+
+
+def _outside_first_texts(lines: DataFrame, texts: DataFrame, store: Store) -> DataFrame:
+    """The lines that are neither in their ``first_text`` nor in a near copy that has a passage of that text.
+
+    Texts are compared as they will be returned, so one that loses more lines has its other pairs compared again.
+    """
+    later = store(lines.withColumn("content", F.col("row.content")).where(F.col("content") != F.col("first_text")))
+    spared = unsettled = store(later.where("is_passage").select(*PAIR).distinct())
+    while not unsettled.isEmpty():
+        unlike = _unlike_pairs(unsettled, texts, join_skewed(later, spared, PAIR, "anti", spread_by=["row"]), store)
+        spared = store(join_sized(spared, unlike, PAIR, "anti"))
+        ends, changed = spared.withColumn("end", F.explode(F.array(*PAIR))), unlike.select("content").toDF("end")
+        unsettled = store(join_skewed(ends, changed, ["end"], "semi", spread_by=PAIR).select(*PAIR).distinct())
+    return join_skewed(later, spared, PAIR, "anti", spread_by=["row"])
 
 
 def recurring_templates(
@@ -152,7 +234,9 @@ def drop_recurring_lines(
 
     Lines end at line feeds, and tokens at ASCII white space. Exact copies of a document count as one, so they do
     not erase each other, and repeats within one document do not make a line recur. With ``keep_first``, a
-    template stays in the text of the smallest id that has it, so that nothing vanishes from the corpus.
+    template stays in the text of the smallest id that has it, so that nothing vanishes from the corpus. It also
+    stays in the near copies that have a passage of that text: cut down to their edits, they would pass for texts
+    of their own, whereas ``drop_near_duplicates`` can remove them whole.
 
     Blank lines always stay. A null text stays null, and a text that loses every line becomes empty.
     """
@@ -162,14 +246,10 @@ def drop_recurring_lines(
         uses, _, recurring = _parse(texts, tree, store)
         doomed = join_skewed(uses, recurring.drop("n_documents"), ["model_id"], spread_by=["row", "line_no"])
         if keep_first:
-            doomed = doomed.where(F.col("row.content") != F.col("first_text"))
+            doomed = _outside_first_texts(doomed, texts, store)
         drops = materialize(doomed.groupBy("row").agg(F.collect_set("line_no")).toDF(key, dropped), "dropped-lines")
-    remaining = let(
-        F.split(text, "\n"),
-        lambda lines: F.transform(F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), dropped), lambda n: lines[n]),
-    )
     changes = {
-        text: F.when(F.col(dropped).isNull(), F.col(text)).otherwise(F.array_join(remaining, "\n")),
+        text: _without_lines(text, dropped),
         "n_lines_dropped": F.coalesce(F.array_size(dropped), F.lit(0)).cast("long"),
     }
     keyed = documents.withColumn(key, row_key(id_column, text))

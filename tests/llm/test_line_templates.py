@@ -48,5 +48,21 @@ def test_the_first_text_may_keep_its_lines(spark, corpus):
     assert rows_of(cleaned, "doc_id", "text") == list(enumerate([first, *("\n".join(corpus[t]) for t in others)]))
 
 
+@pytest.mark.parametrize("keep_first", [False, True])
+def test_a_passage_recurs_from_two_texts_and_a_short_line_from_ten(spark, rng, no_broadcast, keep_first):
+    reworded, copied, refrain = prose(rng, 80), prose(rng, 70), prose(rng, 60)
+    cases = [([prose(rng, n_words)] * n_texts, True) for n_words, n_texts in [(51, 2), (86, 3), (300, 9), (50, 10)]]
+    cases += [([f"{reworded} today", f"{reworded} again"], True), ([prose(rng, 50)] * 9, False)]
+    texts = [copied, copied, copied, f"{refrain}\n{refrain}"]
+    expected = list(texts)
+    for lines, recurs in cases:
+        for n, line in enumerate(lines):
+            own = prose(rng, 120)
+            texts.append(f"{own}\n{line}")
+            expected.append(own if recurs and (n or not keep_first) else texts[-1])
+    cleaned = drop_recurring_lines(documents_of(spark, list(enumerate(texts))), keep_first=keep_first)
+    assert rows_of(cleaned, "doc_id", "text") == in_order(enumerate(expected))
+
+
 def test_an_empty_table_stays_empty(no_documents):
     assert drop_recurring_lines(no_documents).count() == 0

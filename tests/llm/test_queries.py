@@ -92,6 +92,25 @@ def test_each_stage_removes_what_it_should_and_nothing_else(spark, small_dir, ta
     assert encoded == [(True,)] * len(kept)
 
 
+def test_a_passage_is_kept_once_and_so_is_each_group_of_near_copies(spark, small_dir, rng):
+    passage, own = prose(rng, 60), [prose(rng, 90) for _ in range(3)]
+    texts = [f"{text}\n{passage}" for text in own]
+    expected = list(enumerate([texts[0], *own[1:]]))
+    for n_copies in (2, 3, 12):
+        body = "\n".join(prose(rng, n_words) for n_words in (70, 20, 110, 30))
+        copies = [f"{body}\n{prose(rng, 8)}" for _ in range(n_copies)]
+        expected.append((len(texts), copies[0]))
+        texts += copies
+    # These two are near copies only until they lose the first passage.
+    second, ends = prose(rng, 55), [prose(rng, 14) for _ in range(2)]
+    expected += [(len(texts), f"{second}\n{ends[0]}"), (len(texts) + 1, ends[1])]
+    texts += [f"{passage}\n{second}\n{end}" for end in ends]
+    docs = documents_of(spark, [(n, t, "xx", None, len(t)) for n, t in enumerate(texts)], queries.SCHEMAS["documents"])
+    for stage in (corpus_pipeline.remove_recurring_lines, corpus_pipeline.remove_near_duplicates):
+        docs = materialize(stage(spark, docs, small_dir), "stage")
+    assert sorted(collect_with_extras(docs, "doc_id", "text")) == expected
+
+
 def test_the_pipeline_keeps_most_documents(spark, tiny_dir):
     encoded = corpus_pipeline.run(spark, tiny_dir).select("doc_id", "round_trip").collect()
     assert len(set(encoded)) == len(encoded) and all(row.round_trip for row in encoded)
