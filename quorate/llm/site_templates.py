@@ -14,7 +14,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quorate.llm.frames import by_chunks, or_empty, steps, with_fields
+from quorate.llm.frames import Store, by_chunks, or_empty, steps, with_fields
 from quorate.llm.page_outline import HEADINGS, Element, Outline, digest_of
 from quorate.operators.skew import join_skewed
 from quorate.session import materialize, spare_name
@@ -22,6 +22,8 @@ from quorate.session import materialize, spare_name
 HOST = r"^\s*(?:[A-Za-z][A-Za-z0-9+.-]*:)?//(?:[^/?#@]*@)?([^/?#\s]+)"
 # Stands for the page itself among its subtrees, so that one count also gives the number of pages of a host.
 WHOLE_PAGE = 0
+LEAST_PAGES = 5
+FIXED_SHARE = 0.5
 MENU_LINK_SHARE = 0.7
 PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre tbody td th thead tr".split())
 
@@ -132,47 +134,61 @@ def _host(url: str) -> Column:
     return F.nullif(F.lower(F.regexp_extract(url, HOST, 1)), F.lit(""))
 
 
+def _subtrees(pages: DataFrame, url: str, html: str, store: Store) -> DataFrame:
+    """``(host, page, content, subtree)`` for each subtree of each page, where ``page`` is a hash of the markup."""
+    hosted = pages.select(_host(url).alias("host"), F.xxhash64(html).alias("page"), F.col(html).alias("html")).dropna()
+    hashed = with_fields(hosted, by_chunks(_fingerprints, "content long, subtrees array<long>", F.col("html")))
+    distinct = store(hashed.drop("html").distinct())
+    return distinct.select("host", "page", "content", F.explode("subtrees").alias("subtree"))
+
+
+def _recurring(subtrees: DataFrame, least_pages: int, fixed_share: float, store: Store) -> DataFrame:
+    counts = store(
+        subtrees.groupBy("host", "subtree")
+        .agg(F.count_distinct("content").alias("n_pages"))
+        .where(F.col("n_pages") >= least_pages)
+    )
+    is_total = F.col("subtree") == WHOLE_PAGE
+    totals = counts.where(is_total).select("host", F.col("n_pages").alias("all_pages"))
+    return join_skewed(counts.where(~is_total), totals, ["host"], spread_by=["subtree"]).select(
+        "host", "subtree", (F.col("n_pages") / F.col("all_pages") > fixed_share).alias("is_fixed")
+    )
+
+
 def site_templates(
     pages: DataFrame,
     *,
     url: str = "url",
     html: str = "html",
-    least_pages: int = 5,
-    fixed_share: float = 0.5,
-    rotating_share: float = 0.01,
+    least_pages: int = LEAST_PAGES,
+    fixed_share: float = FIXED_SHARE,
 ) -> DataFrame:
-    """``(host, fixed, rotating)``: the hashes of the subtrees on at least ``least_pages`` of a host's pages.
+    """``(host, subtree, is_fixed)``: a row for the hash of each subtree on at least ``least_pages`` of a host's pages.
 
-    A subtree is fixed if it is on more than ``fixed_share`` of them, and else rotating if on more than
-    ``rotating_share``. Pages with the same content count as one, so copies do not make an article a template.
-    However many pages a host has, it gets at most the subtrees of an average page divided by ``rotating_share``.
+    A subtree is fixed if it is on more than ``fixed_share`` of them, and else rotating, however small its share.
+    Pages with the same content count as one, so copies do not make an article a template.
     """
-    if not 0 < rotating_share <= fixed_share < 1:
-        raise ValueError("The shares must lie between 0 and 1, the rotating one first.")
-    hosted = pages.select(_host(url).alias("host"), F.col(html).alias("html")).dropna()
-    hashed = with_fields(hosted, by_chunks(_fingerprints, "content long, subtrees array<long>", F.col("html")))
+    if not 0 < fixed_share < 1:
+        raise ValueError("The share must lie between 0 and 1.")
     with steps(pages.sparkSession) as store:
-        counts = store(
-            hashed.select("host", "content", F.explode("subtrees").alias("subtree"))
-            .groupBy("host", "subtree")
-            .agg(F.count_distinct("content").alias("n_pages"))
-            .where(F.col("n_pages") >= least_pages)
-        )
-        is_total = F.col("subtree") == WHOLE_PAGE
-        totals = counts.where(is_total).select("host", F.col("n_pages").alias("all_pages"))
-        share, subtree = F.col("n_pages") / F.col("all_pages"), F.col("subtree")
-        templates = (
-            join_skewed(counts.where(~is_total), totals, ["host"], spread_by=["subtree"])
-            .where(share > rotating_share)
-            .groupBy("host")
-            .agg(
-                F.collect_list(F.when(share > fixed_share, subtree)).alias("fixed"),
-                F.collect_list(F.when(share <= fixed_share, subtree)).alias("rotating"),
-            )
-        )
+        templates = _recurring(_subtrees(pages, url, html, store), least_pages, fixed_share, store)
         return materialize(templates, "site-templates")
 
 
+def _templates_by_page(subtrees: DataFrame, templates: DataFrame) -> DataFrame:
+    """``(host, page, fixed, rotating)``. A page lists only its own subtrees, so no row grows with its host."""
+    is_fixed, subtree = F.col("is_fixed"), F.col("subtree")
+    lookup = templates.select("host", "subtree", "is_fixed")
+    return (
+        join_skewed(subtrees, lookup, ["host", "subtree"], spread_by=["page"])
+        .groupBy("host", "page")
+        .agg(
+            F.collect_set(F.when(is_fixed, subtree)).alias("fixed"),
+            F.collect_set(F.when(~is_fixed, subtree)).alias("rotating"),
+        )
+    )
+
+
 def extract_main_text(
     pages: DataFrame, templates: DataFrame | None = None, *, url: str = "url", html: str = "html"
 ) -> DataFrame:
@@ -182,10 +198,13 @@ def extract_main_text(
     decoded, white space within a block becomes one space, and blocks are joined by line feeds in page order. Null
     or empty markup gives an empty text. A page whose address is null or names no host has no template.
     """
-    if templates is None:
-        templates = site_templates(pages, url=url, html=html)
-    host, fixed, rotating = (spare_name(stem, pages) for stem in ("host", "fixed", "rotating"))
-    lookup = templates.select("host", "fixed", "rotating").toDF(host, fixed, rotating)
-    matched = join_skewed(pages.withColumn(host, _host(url)), lookup, [host], "left", spread_by=[url, html])
+    with steps(pages.sparkSession) as store:
+        subtrees = _subtrees(pages, url, html, store)
+        if templates is None:
+            templates = store(_recurring(subtrees, LEAST_PAGES, FIXED_SHARE, store))
+        by_page = materialize(_templates_by_page(subtrees, templates), "page-templates")
+    host, page, fixed, rotating = names = [spare_name(stem, pages) for stem in by_page.columns]
+    keyed = pages.withColumns({host: _host(url), page: F.xxhash64(html)})
+    matched = join_skewed(keyed, by_page.toDF(*names), [host, page], "left", spread_by=[url])
     extracted = by_chunks(_extract, "text string, n_template_parts long", or_empty(html), F.col(fixed), F.col(rotating))
-    return with_fields(matched, extracted).drop(host, fixed, rotating)
+    return with_fields(matched, extracted).drop(*names)

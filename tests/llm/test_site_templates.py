@@ -1,7 +1,7 @@
 """All pages and reader comments here are made up for the tests."""
 
-from quorate.llm.site_templates import extract_main_text
-from tests.comparison import in_order
+from quorate.llm.site_templates import extract_main_text, site_templates
+from tests.comparison import in_order, rows_of
 from tests.llm.corpora import collect_with_extras, documents_of, prose
 
 PAGES = "page_id long, url string, html string"
@@ -55,5 +55,18 @@ def test_only_what_recurs_on_many_pages_of_the_same_host_is_deleted(spark, rng,
     assert extracted(spark, rows) == in_order((n, text) for n, (_, _, text) in enumerate(cases))
 
 
+def test_a_box_on_a_tiny_share_of_a_large_host_is_deleted(spark, rng, no_broadcast):
+    rows, expected = [], []
+    for n in range(600):
+        own, rare = prose(rng, 20), ["On just four pages"] * (5 <= n < 9)
+        boxes = "".join(f"<div>{box}</div>" for box in ["On five pages of one section"] * (n < 5) + rare)
+        rows.append((n, f"https://big.example/{n}", f"<p>{own}</p>{boxes}"))
+        expected.append((n, "\n".join([own, *rare])))
+    assert extracted(spark, rows) == in_order(expected)
+    pages = documents_of(spark, rows, PAGES)
+    alone = extract_main_text(pages.where("page_id = 0"), site_templates(pages))
+    assert rows_of(alone, "page_id", "text") == expected[:1]
+
+
 def test_an_empty_table_stays_empty(spark):
     assert extracted(spark, []) == []
