@@ -10,7 +10,8 @@ period, and the lines have normal priors. The posterior mode is found by alterna
    the chamber's seats, not with its roll calls.
 
 A chamber with few enough ballots goes through all passes within one task. For the others each step is a Spark
-stage. Intervals come from the curvature at the mode; they take the lines as known, and so are somewhat narrow.
+stage: paths are solved in buckets of seats and the axes come from sums, so no task or row holds a whole chamber.
+Intervals come from the curvature at the mode; they take the lines as known, and so are somewhat narrow.
 """
 
 from __future__ import annotations
@@ -25,7 +26,17 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorate.functions.votes import FOCUS_PARTY, is_yes, takes_a_side
-from quorate.models.drift_steps import EVIDENCE, LINE_TERMS, PATH_ARRAYS, PERIOD, RollCalls, solve_paths
+from quorate.models.drift_steps import (
+    EVIDENCE,
+    LINE_TERMS,
+    PATH_ARRAYS,
+    PERIOD,
+    SOLUTION,
+    RollCalls,
+    axes_and_move,
+    solve_bucket,
+    solve_paths,
+)
 from quorate.operators.skew import join_sized, join_skewed, task_count
 from quorate.reports.floor import matrix_legend
 from quorate.reports.parties import party_of_each
@@ -33,6 +44,7 @@ from quorate.schemas import PERSON, ROLL_CALL
 from quorate.session import StoreStep, materialize, working_tables
 
 AXES = ["x1", "x2"]
+CELL = [*PERIOD, "seat"]
 Z_95 = 1.96
 
 
@@ -45,6 +57,7 @@ PATHS_SCHEMA = (
     f"chamber_id bigint, period int, {_typed(PATH_ARRAYS, 'array<double>')}, n_votes array<bigint>, "
     "move double, fit double"
 )
+SOLVED_SCHEMA = f"{EVIDENCE_SCHEMA}, first_period int, bucket bigint, {_typed(SOLUTION, 'double')}"
 LINES_SCHEMA = (
     f"chamber_id bigint, measure_id bigint, vote_date date, roll_no smallint, {_typed(LINE_TERMS, 'double')}, "
     f"{_typed([f'{term}_error' for term in LINE_TERMS], 'double')}, n_votes bigint, n_explained bigint"
@@ -58,7 +71,8 @@ class DriftSettings:
     ``drift`` is the prior standard deviation of one period's move. A chamber is fitted until a pass moves its
     members by less than ``tolerance``, or raises the log posterior per ballot by less than ``least_gain``. That is
     bounded, so the fit ends without a limit on passes, also where a flat second axis lets members wander for
-    nothing. ``left_party`` only decides which way the axes point.
+    nothing. ``left_party`` only decides which way the axes point. ``task_ballots`` and ``task_seats`` affect only
+    the size of tasks.
     """
 
     months_per_period: int = 6
@@ -67,6 +81,7 @@ class DriftSettings:
     least_gain: float = 1e-5
     left_party: str = FOCUS_PARTY
     task_ballots: int = 250_000
+    task_seats: int = 2_000
 
     def has_settled(self, move: float | Column, gain: float | Column) -> bool | Column:
         """The one stopping rule, for numbers within a task and for columns between stages."""
@@ -105,13 +120,22 @@ def _fit_in_tasks(roll_calls: DataFrame, settings: DriftSettings) -> DataFrame:
 
     # The rows are few for the work they cause, so their partitions must not be merged by size.
     dealt = roll_calls.repartition(task_count(roll_calls), "chamber_id")
-    return dealt.groupBy("chamber_id").applyInArrow(fit, f"{PATHS_SCHEMA}, gain double")
+    paths = dealt.groupBy("chamber_id").applyInArrow(fit, f"{PATHS_SCHEMA}, gain double")
+    by_seat = F.posexplode(F.arrays_zip(*PATH_ARRAYS, "n_votes")).alias("seat", "values")
+    cells = paths.select(*PERIOD, "move", "gain", by_seat).select(*CELL, "values.*", "move", "gain")
+    return cells.where(F.col("n_votes") > 0)
 
 
 def _placed(roll_calls: DataFrame, paths: DataFrame) -> DataFrame:
     """The roll calls of the chambers in ``paths``, each with the positions of its own voters."""
-    joined = join_skewed(roll_calls.drop(*AXES), paths.select(*PERIOD, *AXES), PERIOD, spread_by=ROLL_CALL)
-    return joined.withColumns({axis: F.transform("seats", partial(F.get, axis)) for axis in AXES})
+    ballots = roll_calls.select(*ROLL_CALL, "period", F.inline(F.arrays_zip("seats", "yeas")).alias("seat", "yeas"))
+    return (
+        join_skewed(ballots, paths.select(*CELL, *AXES), CELL, spread_by=ROLL_CALL)
+        .groupBy(*ROLL_CALL, "period")
+        .agg(F.collect_list(F.struct(F.col("seat").alias("seats"), "yeas", *AXES)).alias("voters"))
+        .withColumns({name: F.col("voters")[name] for name in ("seats", "yeas", *AXES)})
+        .drop("voters")
+    )
 
 
 def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -119,28 +143,67 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from RollCalls(pa.table(batch)).evidence().to_batches()
 
 
+def _chamber_axes(solved: DataFrame) -> DataFrame:
+    """Each chamber's ``center`` and ``axes``, how far its members ``move``, and its ``fit`` per ballot before that."""
+    votes = F.col("n_votes")
+    terms = [F.lit(1.0), *map(F.col, AXES), F.col("sum_1") / votes, F.col("sum_2") / votes]
+    moments = (F.array(*(F.sum(votes * first * second) / F.sum(votes) for second in terms)) for first in terms)
+    precision = (F.array(*(F.sum(f"precision_{pair}") for pair in row)) for row in (("11", "12"), ("12", "22")))
+    sums = solved.groupBy("chamber_id").agg(
+        F.array(*moments).alias("moments"),
+        F.array(*precision).alias("precision"),
+        (F.sum("fit") / F.sum(votes)).alias("fit"),
+    )
+    find = F.udf(axes_and_move, "axes array<array<double>>, move double", useArrow=False)
+    found = find("moments", "precision").alias("found")
+    center = F.slice(F.col("moments")[0], 2, len(AXES)).alias("center")
+    return sums.select("*", found).select("chamber_id", center, "found.*", "fit")
+
+
+def _on_axes(solved: DataFrame, chambers: DataFrame) -> DataFrame:
+    """The solved positions and their errors along the axes of their chambers."""
+    axes, center, both = F.col("axes"), F.col("center"), range(len(AXES))
+    x = (sum((F.col(AXES[i]) - center[i]) * axes[i][k] for i in both) for k in both)
+    errors = (
+        F.sqrt(sum(F.col(f"covariance_{i + 1}{j + 1}") * axes[i][k] * axes[j][k] for i in both for j in both))
+        for k in both
+    )
+    values = (value.alias(name) for name, value in zip(PATH_ARRAYS, [*x, *errors]))
+    lookup = chambers.select("chamber_id", "center", "axes", "move", "gain")
+    return join_skewed(solved, lookup, ["chamber_id"], spread_by=CELL).select(
+        *CELL, *values, F.col("n_votes").cast("bigint"), "move", "gain"
+    )
+
+
 def _fit_in_stages(roll_calls: DataFrame, settings: DriftSettings, store: StoreStep) -> Iterator[DataFrame]:
     """The paths of the chambers that settle in each pass; only the others go on to the next."""
-    unsettled, last_fits = roll_calls, roll_calls.select(*PERIOD, F.lit(-math.inf).alias("last_fit")).distinct()
+    starts = roll_calls.groupBy("chamber_id").agg(F.min("period").alias("first_period"), F.lit(-math.inf).alias("fit"))
+    unsettled, chambers = roll_calls, store(starts)
     goes_on = ~settings.has_settled(F.col("move"), F.col("gain"))
     while True:
-        solved = (
+        last = chambers.select("chamber_id", "first_period", F.col("fit").alias("last_fit"))
+        evidence = (
             unsettled.mapInArrow(_evidence, EVIDENCE_SCHEMA)
-            .groupBy(*PERIOD, "seat")
+            .groupBy(*CELL)
             .agg(*(F.sum(name).alias(name) for name in EVIDENCE))
-            .groupBy("chamber_id")
-            .applyInArrow(lambda evidence: solve_paths(evidence, settings.drift), PATHS_SCHEMA)
         )
-        compared = join_sized(solved, last_fits, PERIOD).withColumn("gain", F.col("fit") - F.col("last_fit"))
-        paths = store(compared.drop("last_fit"))
+        solved = store(
+            join_skewed(evidence, last.drop("last_fit"), ["chamber_id"], spread_by=CELL, skew_like=roll_calls)
+            .withColumn("bucket", F.floor(F.col("seat") / settings.task_seats))
+            .groupBy("chamber_id", "bucket")
+            .applyInArrow(lambda bucket: solve_bucket(bucket, settings.drift), SOLVED_SCHEMA)
+        )
+        compared = join_sized(_chamber_axes(solved), last, ["chamber_id"])
+        chambers = store(compared.withColumn("gain", F.col("fit") - F.col("last_fit")))
+        paths = store(_on_axes(solved, chambers))
         yield paths.where(~goes_on)
-        if paths.where(goes_on).isEmpty():
+        if chambers.where(goes_on).isEmpty():
             return
         unsettled = _placed(roll_calls, paths.where(goes_on))
-        last_fits = paths.select(*PERIOD, F.col("fit").alias("last_fit"))
 
 
 def _fit(roll_calls: DataFrame, settings: DriftSettings, store: StoreStep) -> DataFrame:
+    """The paths of all chambers, with a row for each seat and period that has votes."""
     sizes = roll_calls.groupBy("chamber_id").agg(F.sum(F.size("yeas")).alias("n_ballots"))
     oversized = sizes.where(F.col("n_ballots") > settings.task_ballots).select("chamber_id")
     if oversized.isEmpty():
@@ -168,9 +231,7 @@ class DriftModel:
         with working_tables(ballots.sparkSession) as store:
             self.paths = materialize(_fit(self.roll_calls, settings, store), "paths")
 
-        by_seat = F.posexplode(F.arrays_zip(*PATH_ARRAYS, "n_votes")).alias("seat", "values")
-        cells = self.paths.select(*PERIOD, "move", "gain", by_seat).select(*PERIOD, "move", "gain", "seat", "values.*")
-        self.seat_periods = join_sized(cells.where(F.col("n_votes") > 0), seats.drop(*AXES), ["chamber_id", "seat"])
+        self.seat_periods = join_sized(self.paths, seats.drop(*AXES), ["chamber_id", "seat"])
         signs = (self._sign(axis).alias(f"{axis}_sign") for axis in AXES)
         self.signs = materialize(self.seat_periods.groupBy("chamber_id").agg(*signs), "signs")
 

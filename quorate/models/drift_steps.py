@@ -10,6 +10,8 @@ PERIOD = ["chamber_id", "period"]
 # What ballots tell about one member and period. These add up over any split of the ballots.
 EVIDENCE = ["precision_11", "precision_12", "precision_22", "pull_1", "pull_2", "n_votes", "sum_1", "sum_2", "fit"]
 PATH_ARRAYS = ["x1", "x2", "error1", "error2"]
+# A position and its covariance before the chamber's axes are fixed.
+SOLUTION = ["x1", "x2", "covariance_11", "covariance_12", "covariance_21", "covariance_22"]
 LINE_TERMS = ["intercept", "slope1", "slope2"]
 # Prior precisions of a roll call's intercept and two slopes.
 LINE_PRIOR = np.diag([1 / 25, 1 / 4, 1 / 4])
@@ -112,13 +114,12 @@ def _solve_seats(prior: np.ndarray, precision: np.ndarray, pull: np.ndarray) ->
     return x, covariance
 
 
-def _standard_axes(x: np.ndarray, weights: np.ndarray, precision: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The center and linear map that give positions unit spread, with the better measured direction first."""
-    center = np.average(x, axis=0, weights=weights)
-    spreads, directions = np.linalg.eigh((x - center).T * weights @ (x - center) / weights.sum())
+def _standard_axes(spread: np.ndarray, precision: np.ndarray) -> np.ndarray:
+    """The linear map that gives centered positions unit spread, with the better measured direction first."""
+    spreads, directions = np.linalg.eigh(spread)
     scale = np.sqrt(np.maximum(spreads, 1e-3))
     _, turn = np.linalg.eigh((directions * scale).T @ precision @ (directions * scale))
-    return center, directions / scale @ turn[:, ::-1]
+    return directions / scale @ turn[:, ::-1]
 
 
 def _mean_move(before: np.ndarray, after: np.ndarray, weights: np.ndarray) -> float:
@@ -127,6 +128,41 @@ def _mean_move(before: np.ndarray, after: np.ndarray, weights: np.ndarray) -> fl
     return float(np.sqrt(np.average(((before @ left @ right - after) ** 2).sum(axis=1), weights=weights)))
 
 
+def _measured(column: dict[str, np.ndarray]) -> np.ndarray:
+    return np.array([[column[f"precision_{pair}"] for pair in row] for row in (("11", "12"), ("12", "22"))]).T
+
+
+def _solve_evidence(
+    column: dict[str, np.ndarray], seat: np.ndarray, at: np.ndarray, periods: np.ndarray, drift: float
+) -> tuple[np.ndarray, np.ndarray]:
+    """``_solve_seats`` for rows of evidence, each of which is of a ``seat`` ``at`` one of the ``periods``."""
+    cells = seat.max() + 1, len(periods)
+    precision, pull = np.zeros((*cells, 2, 2)), np.zeros((*cells, 2))
+    precision[seat, at], pull[seat, at] = _measured(column), np.c_[column["pull_1"], column["pull_2"]]
+    return _solve_seats(np.kron(_walk_precision(periods, drift), np.eye(2)), precision, pull)
+
+
+def solve_bucket(evidence: pa.Table, drift: float) -> pa.Table:
+    """Add the ``SOLUTION`` to the evidence of some seats of a chamber, whose walks start in its ``first_period``."""
+    column = {name: evidence[name].to_numpy() for name in evidence.column_names}
+    periods = np.union1d(column["period"], column["first_period"])
+    at, (_, seat) = np.searchsorted(periods, column["period"]), np.unique(column["seat"], return_inverse=True)
+    x, covariance = _solve_evidence(column, seat, at, periods, drift)
+    return pa.table(column | dict(zip(SOLUTION, np.c_[x[seat, at], covariance[seat, at].reshape(-1, 4)].T)))
+
+
+def axes_and_move(moments: list[list[float]], precision: list[list[float]]) -> tuple[list[list[float]], float]:
+    """A chamber's ``_standard_axes`` and ``_mean_move`` from sums alone.
+
+    ``moments`` are the mean products, per ballot, of one, the two new coordinates and the two previous ones.
+    """
+    means, new, old = np.array(moments), slice(1, 3), slice(3, 5)
+    centered = means - np.outer(means[0], means[0])
+    axes = _standard_axes(centered[new, new], np.array(precision))
+    squares = np.trace(means[old, old]) + np.trace(axes.T @ centered[new, new] @ axes)
+    return axes.tolist(), float(np.sqrt(max(squares - 2 * np.linalg.norm(centered[old, new] @ axes, "nuc"), 0)))
+
+
 def solve_paths(evidence: pa.Table, drift: float) -> pa.Table:
     """One chamber's paths: a row per period with arrays over the seats.
 
@@ -134,15 +170,14 @@ def solve_paths(evidence: pa.Table, drift: float) -> pa.Table:
     """
     column = {name: evidence[name].to_numpy() for name in evidence.column_names}
     periods, at = np.unique(column["period"], return_inverse=True)
-    seat, votes, n_seats = column["seat"], column["n_votes"], column["seat"].max() + 1
-    measured = np.array([[column[f"precision_{pair}"] for pair in row] for row in (("11", "12"), ("12", "22"))]).T
-
-    cells = n_seats, len(periods)
-    precision, pull, n_votes = np.zeros((*cells, 2, 2)), np.zeros((*cells, 2)), np.zeros(cells, dtype=np.int64)
-    precision[seat, at], pull[seat, at], n_votes[seat, at] = measured, np.c_[column["pull_1"], column["pull_2"]], votes
-    x, covariance = _solve_seats(np.kron(_walk_precision(periods, drift), np.eye(2)), precision, pull)
-
-    center, axes = _standard_axes(x[seat, at], votes, measured.sum(axis=0))
+    seat, votes = column["seat"], column["n_votes"]
+    x, covariance = _solve_evidence(column, seat, at, periods, drift)
+    n_votes = np.zeros(x.shape[:2], dtype=np.int64)
+    n_votes[seat, at] = votes
+
+    center = np.average(x[seat, at], axis=0, weights=votes)
+    centered = x[seat, at] - center
+    axes = _standard_axes(centered.T * votes @ centered / votes.sum(), _measured(column).sum(axis=0))
     x = (x - center) @ axes
     error = np.sqrt(np.einsum("spij,ik,jk->spk", covariance, axes, axes))
     move = _mean_move(np.c_[column["sum_1"], column["sum_2"]] / votes[:, None], x[seat, at], votes)

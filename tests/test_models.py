@@ -4,6 +4,7 @@ from datetime import date
 
 import numpy as np
 import pytest
+from pyspark.sql import GroupedData
 from pyspark.sql import functions as F
 
 from quorate import schemas
@@ -116,6 +117,37 @@ def test_the_spatial_model_finds_planted_positions_and_a_member_who_crosses_the_
     assert list(correct.sum(axis=1)) == list(lines.n_explained) and correct.mean() > 0.8
 
 
+def test_an_oversized_chamber_is_solved_in_buckets_of_seats_with_the_same_result(spark, archive_of, monkeypatch):
+    random, ballots = np.random.default_rng(1), []
+    positions = random.normal(size=(12, 2))
+    # The last bucket's members only arrive in the second period.
+    for year, n_seats in ((2021, 10), (2022, 12), (2024, 12)):
+        for roll_no in range(40):
+            leaning = positions @ random.normal(size=2, scale=(3, 1.5)) + random.logistic(size=12)
+            for seat, vote in enumerate(np.where(leaning > 0, "A favor", "En contra").tolist()[:n_seats]):
+                ballots.append(ballot(f"m{seat:02}", vote, vote_date=date(year, 5, 3), roll_no=roll_no))
+    tables, apply = Archive(spark, archive_of(ballots=ballots)), GroupedData.applyInArrow
+
+    def fitted(**sizes):
+        model = DriftModel(tables.ballots, tables.roster, DriftSettings(months_per_period=12, tolerance=0.15, **sizes))
+        results = model.positions().orderBy("period_start", "member"), model.cutting_lines().orderBy(*ROLL_CALL)
+        progress = model.paths.select("move", "gain").distinct()
+        return [frame.toPandas().select_dtypes("number").to_numpy() for frame in (*results, progress)]
+
+    def apply_to_few_seats(groups, function, schema):
+        def checked(rows):
+            if len(rows["seat"].unique()) > 5:
+                raise ValueError("A group holds too many seats.")
+            return function(rows)
+
+        return apply(groups, checked, schema)
+
+    whole = fitted()
+    monkeypatch.setattr(GroupedData, "applyInArrow", apply_to_few_seats)
+    for found, expected in zip(fitted(task_ballots=0, task_seats=5), whole):
+        np.testing.assert_allclose(found, expected, atol=1e-4)
+
+
 def test_the_spatial_model_foretells_votes_that_it_was_not_fitted_to(tables):
     sides, hidden = tables.ballots.where(takes_a_side()), F.pmod(F.hash(*ROLL_CALL, "member"), 10) == 0
     model = DriftModel(sides.where(~hidden), tables.roster, DriftSettings(months_per_period=12))
