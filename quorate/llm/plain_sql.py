@@ -90,3 +90,59 @@ SELECT page_id, strlen(payload) AS payload_bytes, sha1(payload) AS payload_diges
     CASE WHEN refers_to IS NULL THEN 'response' ELSE 'revisit' END AS record_type, refers_to
 FROM references_made
 """
+
+PHRASE_COLLOCATIONS = r"""
+WITH pieces AS (
+    SELECT lang, regexp_extract_all(piece, '[^\x20\x09]+') AS words
+    FROM (SELECT coalesce(lang, 'und') AS lang,
+                 unnest(regexp_split_to_array(
+                     translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\x0A-\x0D]'
+                 )) AS piece
+          FROM documents)
+), totals AS (
+    SELECT lang, sum(len(words))::BIGINT AS n FROM pieces GROUP BY lang
+), frequent AS MATERIALIZED (
+    SELECT lang, phrase, string_split(phrase, ' ') AS words, count(*) AS f
+    FROM (SELECT lang, unnest([array_to_string(words[i:i + size - 1], ' ') FOR i IN range(1, len(words) - size + 2)])
+                       AS phrase
+          FROM pieces, range(1, 6) sizes (size))
+    GROUP BY lang, phrase HAVING f >= 100
+), cuts AS (
+    SELECT *, unnest(range(1, len(words))) AS k FROM frequent candidate
+    WHERE NOT EXISTS (
+        FROM frequent longer
+        WHERE longer.lang = candidate.lang AND longer.f = candidate.f AND longer.phrase <> candidate.phrase
+          AND contains(' ' || longer.phrase || ' ', ' ' || candidate.phrase || ' ')
+    )
+), scored AS (
+    SELECT cuts.lang, cuts.phrase, cuts.f AS a, head.f AS l, tail.f AS r, n,
+           (1000::HUGEINT * a * n // (l::HUGEINT * r))::BIGINT AS score
+    FROM cuts
+    JOIN totals USING (lang)
+    JOIN frequent head ON head.lang = cuts.lang AND head.words = cuts.words[:k]
+    JOIN frequent tail ON tail.lang = cuts.lang AND tail.words = cuts.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY cuts.lang, cuts.phrase ORDER BY score, k) = 1
+)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank, * EXCLUDE (lang)
+FROM scored QUALIFY rank <= 2000
+"""
+
+# Only the columns about the three basic phrases.
+LICENSE_PHRASES = r"""
+WITH texts AS MATERIALIZED (
+    SELECT doc_id, regexp_extract_all(
+        translate(coalesce(text, ''), 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'),
+        '[^\x00-\x2F\x3A-\x60\x7B-\x7F]+'
+    ) AS words
+    FROM documents
+), places AS (
+    SELECT doc_id, label, unnest([i FOR i IN range(len(words)) IF words[i + 1:i + len(phrase)] = phrase]) AS start
+    FROM texts, (VALUES ('mit', ['under', 'the', 'mit', 'license']), ('cc-by-nc', ['cc', 'by', 'nc']),
+                        ('apache-2', ['apache', 'license', 'version', '2'])) phrases (label, phrase)
+    WHERE list_has_all(words, phrase)
+)
+SELECT doc_id, len(words) AS n_words, count(start) AS n_base, min(start) AS first_word, max(start) AS last_word,
+       coalesce(string_agg(DISTINCT label, ',' ORDER BY label), '') AS base_labels
+FROM texts LEFT JOIN places USING (doc_id)
+GROUP BY ALL
+"""

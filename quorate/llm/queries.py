@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quorate.llm.collocations import mine_collocations, top_collocations
 from quorate.llm.decontamination import find_contamination
 from quorate.llm.embedding_dedup import embedding_duplicates
 from quorate.llm.jaccard_join import jaccard_join
+from quorate.llm.license_scan import BASE_PHRASES, find_licenses
 from quorate.llm.line_templates import drop_recurring_lines
 from quorate.llm.piece_lattice import load_vocabulary
 from quorate.llm.piece_sampling import sample_segmentations
@@ -139,3 +141,27 @@ def archived_pages(spark: SparkSession, data_dir: str, output: str | None = None
     folder = output or scratch_folder(spark, "web-archives")
     write_warc(read_table(spark, data_dir, "pages"), folder)
     return read_warc(spark, folder).select("page_id", "payload_bytes", "payload_digest", "record_type", "refers_to")
+
+
+def phrase_collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The 2,000 phrases of each language that hold together most strongly, of those that occur 100 times."""
+    return top_collocations(mine_collocations(read_table(spark, data_dir, "documents")))
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The licenses that every document names or quotes, and where the three basic phrases stand in it."""
+
+    def listed(matches: Column) -> Column:
+        return F.array_join(F.sort_array(F.array_distinct(matches["label"])), ",")
+
+    found, base = F.col("licenses"), F.filter("licenses", lambda match: match["template"] < len(BASE_PHRASES))
+    return find_licenses(read_table(spark, data_dir, "documents")).select(
+        "doc_id",
+        "n_words",
+        F.size(base).cast("long").alias("n_base"),
+        F.array_min(base["first_word"]).alias("first_word"),
+        F.array_max(base["first_word"]).alias("last_word"),
+        listed(base).alias("base_labels"),
+        listed(found).alias("labels"),
+        F.coalesce(F.array_max(found["containment"]), F.lit(0.0)).alias("score"),
+    )

@@ -20,7 +20,8 @@ def tables(small_dir):
 
 
 @pytest.mark.parametrize(
-    "name", ["benchmark_overlap", "near_duplicate_texts", "near_duplicate_vectors", "archived_pages"]
+    "name",
+    ["benchmark_overlap", "near_duplicate_texts", "near_duplicate_vectors", "archived_pages", "phrase_collocations"],
 )
 def test_a_query_equals_its_sql(spark, small_dir, tables, name):
     result, expected = getattr(queries, name)(spark, small_dir), tables.sql(getattr(plain_sql, name.upper()))
@@ -44,6 +45,16 @@ def test_a_classifier_is_right_on_held_out_documents(spark, data_root, query, de
         assert sum(right) >= 0.85 * len(right) > 0
 
 
+def test_license_labels_hold_the_phrases_that_sql_finds(spark, small_dir, tables):
+    result, expected = queries.license_labels(spark, small_dir), tables.sql(plain_sql.LICENSE_PHRASES)
+    rows = result.collect()
+    assert result.columns == [*expected.columns, "labels", "score"]
+    assert_same_rows((row[:-2] for row in rows), expected.fetchall())
+    assert all(set(row.base_labels.split(",")) <= {"", *row.labels.split(",")} for row in rows)
+    assert all(bool(row.labels) == (0.8 <= row.score <= 1) for row in rows)
+    assert {"mit", "apache-2", "cc-by-nc", "gpl"} <= {row.labels for row in rows}
+
+
 def test_main_texts_are_the_articles(spark, small_dir, tables):
     expected = []
     for page_id, url, markup in tables.sql("FROM pages").fetchall():
