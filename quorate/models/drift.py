@@ -2,24 +2,26 @@
 
 A member at x in some period votes yes on a roll call of that period with chance sigmoid(intercept + slope . x),
 so each roll call has a cutting line, intercept + slope . x = 0. Positions follow a random walk from period to
-period, and the lines have normal priors. The posterior mode is found by alternating two steps:
+period, and they and the lines have normal priors. The posterior mode is found by alternating two steps, neither of
+which can lower the posterior:
 
 1. Given the positions, every roll call is fitted on its own. This is the step that reads the ballots, and it
    splits anywhere. It returns only their evidence: a few sums for each member and period.
-2. Given the evidence, every member's path is solved and the chamber's axes are fixed. The work grows with
-   the chamber's seats, not with its roll calls.
+2. Given the evidence, every member's path takes a Newton step. The work grows with the chamber's seats, not with
+   its roll calls.
 
 A chamber with few enough ballots goes through all passes within one task. For the others each step is a Spark
-stage: paths are solved in buckets of seats and the axes come from sums, so no task or row holds a whole chamber.
-Intervals come from the curvature at the mode; they take the lines as known, and so are somewhat narrow.
+stage, and paths are solved in buckets of seats, so no task or row holds a whole chamber. The axes are fixed once, at
+the end, from sums, and the cutting lines are fitted to the positions on those axes. Intervals come from the curvature
+at the mode, less the share of it that the same ballots spend on the lines; they are still somewhat narrow.
 """
 
 from __future__ import annotations
 
-import math
+import itertools
 from collections.abc import Iterator
 from dataclasses import dataclass
-from functools import partial, reduce
+from functools import reduce
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
@@ -29,13 +31,12 @@ from quorate.functions.votes import FOCUS_PARTY, is_yes, takes_a_side
 from quorate.models.drift_steps import (
     EVIDENCE,
     LINE_TERMS,
-    PATH_ARRAYS,
     PERIOD,
     SOLUTION,
     RollCalls,
-    axes_and_move,
-    solve_bucket,
+    mean_move,
     solve_paths,
+    standard_axes,
 )
 from quorate.operators.skew import join_sized, join_skewed, task_count
 from quorate.reports.floor import matrix_legend
@@ -53,11 +54,8 @@ def _typed(names: list[str], kind: str) -> str:
 
 
 EVIDENCE_SCHEMA = f"chamber_id bigint, period int, seat int, {_typed(EVIDENCE, 'double')}"
-PATHS_SCHEMA = (
-    f"chamber_id bigint, period int, {_typed(PATH_ARRAYS, 'array<double>')}, n_votes array<bigint>, "
-    "move double, fit double"
-)
-SOLVED_SCHEMA = f"{EVIDENCE_SCHEMA}, first_period int, bucket bigint, {_typed(SOLUTION, 'double')}"
+SOLVED = [*CELL, *EVIDENCE, *SOLUTION]
+SOLVED_SCHEMA = f"{EVIDENCE_SCHEMA}, {_typed(SOLUTION, 'double')}"
 LINES_SCHEMA = (
     f"chamber_id bigint, measure_id bigint, vote_date date, roll_no smallint, {_typed(LINE_TERMS, 'double')}, "
     f"{_typed([f'{term}_error' for term in LINE_TERMS], 'double')}, n_votes bigint, n_explained bigint"
@@ -66,27 +64,22 @@ LINES_SCHEMA = (
 
 @dataclass(frozen=True)
 class DriftSettings:
-    """Distances are in units of a chamber's spread, in which a position's standard error is about 0.2.
+    """Distances are in the units of the fit, in which a chamber's members have a spread of one to two.
 
-    ``drift`` is the prior standard deviation of one period's move. A chamber is fitted until a pass moves its
-    members by less than ``tolerance``, or raises the log posterior per ballot by less than ``least_gain``. That is
-    bounded, so the fit ends without a limit on passes, also where a flat second axis lets members wander for
-    nothing. ``left_party`` only decides which way the axes point. ``task_ballots`` and ``task_seats`` affect only
-    the size of tasks.
+    ``drift`` is the prior standard deviation of one period's move. A chamber has converged when its members lie less
+    than ``tolerance`` from the best positions for its lines. Until then each pass raises the posterior, which is
+    bounded, so every fit gets there unless the caller sets ``most_passes``. ``left_party`` only decides which way the
+    axes point. ``task_ballots`` and ``task_seats`` affect only the size of tasks.
     """
 
     months_per_period: int = 6
     drift: float = 0.15
     tolerance: float = 0.03
-    least_gain: float = 1e-5
+    most_passes: int | None = None
     left_party: str = FOCUS_PARTY
     task_ballots: int = 250_000
     task_seats: int = 2_000
 
-    def has_settled(self, move: float | Column, gain: float | Column) -> bool | Column:
-        """The one stopping rule, for numbers within a task and for columns between stages."""
-        return (move < self.tolerance) | (gain < self.least_gain)
-
 
 def _seats(sides: DataFrame, roster: DataFrame) -> DataFrame:
     """Each chamber's voters, numbered from 0. Parties start at hashed places, their members scattered around them."""
@@ -109,21 +102,16 @@ def _roll_calls(sides: DataFrame, seats: DataFrame, months_per_period: int) -> D
 
 def _fit_in_tasks(roll_calls: DataFrame, settings: DriftSettings) -> DataFrame:
     def fit(rows: pa.Table) -> pa.Table:
-        chamber, last_fit = RollCalls(rows), -math.inf
-        while True:
+        chamber = RollCalls(rows)
+        for pass_no in itertools.count(1):
             paths = solve_paths(chamber.evidence(), settings.drift)
-            move, reached = paths["move"][0].as_py(), paths["fit"][0].as_py()
-            if settings.has_settled(move, reached - last_fit):
-                return paths.append_column("gain", pa.array([reached - last_fit] * len(paths)))
+            if (move := mean_move(paths)) < settings.tolerance or pass_no == settings.most_passes:
+                return paths.select(SOLVED).append_column("move", pa.array([move] * len(paths)))
             chamber.move_voters(paths)
-            last_fit = reached
 
     # The rows are few for the work they cause, so their partitions must not be merged by size.
     dealt = roll_calls.repartition(task_count(roll_calls), "chamber_id")
-    paths = dealt.groupBy("chamber_id").applyInArrow(fit, f"{PATHS_SCHEMA}, gain double")
-    by_seat = F.posexplode(F.arrays_zip(*PATH_ARRAYS, "n_votes")).alias("seat", "values")
-    cells = paths.select(*PERIOD, "move", "gain", by_seat).select(*CELL, "values.*", "move", "gain")
-    return cells.where(F.col("n_votes") > 0)
+    return dealt.groupBy("chamber_id").applyInArrow(fit, f"{SOLVED_SCHEMA}, move double")
 
 
 def _placed(roll_calls: DataFrame, paths: DataFrame) -> DataFrame:
@@ -143,61 +131,63 @@ def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield from RollCalls(pa.table(batch)).evidence().to_batches()
 
 
+def _per_ballot(value: Column) -> Column:
+    """Aggregate: the mean of a value of seats and periods, each weighing as many as it has votes."""
+    return F.sum(value * F.col("n_votes")) / F.sum("n_votes")
+
+
 def _chamber_axes(solved: DataFrame) -> DataFrame:
-    """Each chamber's ``center`` and ``axes``, how far its members ``move``, and its ``fit`` per ballot before that."""
-    votes = F.col("n_votes")
-    terms = [F.lit(1.0), *map(F.col, AXES), F.col("sum_1") / votes, F.col("sum_2") / votes]
-    moments = (F.array(*(F.sum(votes * first * second) / F.sum(votes) for second in terms)) for first in terms)
-    precision = (F.array(*(F.sum(f"precision_{pair}") for pair in row)) for row in (("11", "12"), ("12", "22")))
+    """Each chamber's ``center``, and the matrix that maps its positions onto its ``axes``, row by row."""
+    x = [F.col(axis) for axis in AXES]
     sums = solved.groupBy("chamber_id").agg(
-        F.array(*moments).alias("moments"),
-        F.array(*precision).alias("precision"),
-        (F.sum("fit") / F.sum(votes)).alias("fit"),
+        F.array(*map(_per_ballot, x)).alias("center"),
+        F.array(*(_per_ballot(a * b) - _per_ballot(a) * _per_ballot(b) for a in x for b in x)).alias("spread"),
+        F.array(*(F.sum(f"precision_{pair}") for pair in ("11", "12", "12", "22"))).alias("precision"),
     )
-    find = F.udf(axes_and_move, "axes array<array<double>>, move double", useArrow=False)
-    found = find("moments", "precision").alias("found")
-    center = F.slice(F.col("moments")[0], 2, len(AXES)).alias("center")
-    return sums.select("*", found).select("chamber_id", center, "found.*", "fit")
+    axes = F.arrow_udf(standard_axes, "array<double>")("spread", "precision")
+    return sums.select("chamber_id", "center", axes.alias("axes"))
 
 
 def _on_axes(solved: DataFrame, chambers: DataFrame) -> DataFrame:
     """The solved positions and their errors along the axes of their chambers."""
-    axes, center, both = F.col("axes"), F.col("center"), range(len(AXES))
+    center, both = F.col("center"), range(len(AXES))
+    axes = [[F.col("axes")[2 * i + k] for k in both] for i in both]
     x = (sum((F.col(AXES[i]) - center[i]) * axes[i][k] for i in both) for k in both)
     errors = (
         F.sqrt(sum(F.col(f"covariance_{i + 1}{j + 1}") * axes[i][k] * axes[j][k] for i in both for j in both))
         for k in both
     )
-    values = (value.alias(name) for name, value in zip(PATH_ARRAYS, [*x, *errors]))
-    lookup = chambers.select("chamber_id", "center", "axes", "move", "gain")
-    return join_skewed(solved, lookup, ["chamber_id"], spread_by=CELL).select(
-        *CELL, *values, F.col("n_votes").cast("bigint"), "move", "gain"
+    values = (value.alias(name) for name, value in zip([*AXES, "error1", "error2"], [*x, *errors]))
+    return join_skewed(solved, chambers, ["chamber_id"], spread_by=CELL).select(
+        *CELL, *values, F.col("n_votes").cast("bigint"), "move"
     )
 
 
 def _fit_in_stages(roll_calls: DataFrame, settings: DriftSettings, store: StoreStep) -> Iterator[DataFrame]:
-    """The paths of the chambers that settle in each pass; only the others go on to the next."""
-    starts = roll_calls.groupBy("chamber_id").agg(F.min("period").alias("first_period"), F.lit(-math.inf).alias("fit"))
-    unsettled, chambers = roll_calls, store(starts)
-    goes_on = ~settings.has_settled(F.col("move"), F.col("gain"))
-    while True:
-        last = chambers.select("chamber_id", "first_period", F.col("fit").alias("last_fit"))
+    """The paths of the chambers that end with each pass; only the others go on to the next."""
+    starts = store(roll_calls.groupBy("chamber_id").agg(F.min("period").alias("first_period")))
+    unsettled = roll_calls
+    for pass_no in itertools.count(1):
         evidence = (
             unsettled.mapInArrow(_evidence, EVIDENCE_SCHEMA)
             .groupBy(*CELL)
-            .agg(*(F.sum(name).alias(name) for name in EVIDENCE))
+            .agg(*(F.call_function(aggregate, name).alias(name) for name, aggregate in EVIDENCE.items()))
         )
         solved = store(
-            join_skewed(evidence, last.drop("last_fit"), ["chamber_id"], spread_by=CELL, skew_like=roll_calls)
+            join_skewed(evidence, starts, ["chamber_id"], spread_by=CELL, skew_like=roll_calls)
             .withColumn("bucket", F.floor(F.col("seat") / settings.task_seats))
             .groupBy("chamber_id", "bucket")
-            .applyInArrow(lambda bucket: solve_bucket(bucket, settings.drift), SOLVED_SCHEMA)
+            .applyInArrow(lambda bucket: solve_paths(bucket, settings.drift).select(SOLVED), SOLVED_SCHEMA)
         )
-        compared = join_sized(_chamber_axes(solved), last, ["chamber_id"])
-        chambers = store(compared.withColumn("gain", F.col("fit") - F.col("last_fit")))
-        paths = store(_on_axes(solved, chambers))
+        moves = store(solved.groupBy("chamber_id").agg(F.sqrt(_per_ballot(F.col("squared_step"))).alias("move")))
+        goes_on = (F.col("move") >= settings.tolerance) & F.lit(pass_no != settings.most_passes)
+        n_going_on, n_ending = moves.agg(F.count_if(goes_on), F.count_if(~goes_on)).first()
+        if n_going_on and not n_ending:
+            unsettled = _placed(roll_calls, solved)
+            continue
+        paths = join_skewed(solved, moves, ["chamber_id"], spread_by=CELL)
         yield paths.where(~goes_on)
-        if chambers.where(goes_on).isEmpty():
+        if not n_going_on:
             return
         unsettled = _placed(roll_calls, paths.where(goes_on))
 
@@ -229,11 +219,13 @@ class DriftModel:
         self.settings = settings
         self.roll_calls = materialize(_roll_calls(sides, seats, settings.months_per_period), "votes")
         with working_tables(ballots.sparkSession) as store:
-            self.paths = materialize(_fit(self.roll_calls, settings, store), "paths")
+            solved = store(_fit(self.roll_calls, settings, store))
+            self.paths = materialize(_on_axes(solved, store(_chamber_axes(solved))), "paths")
 
         self.seat_periods = join_sized(self.paths, seats.drop(*AXES), ["chamber_id", "seat"])
         signs = (self._sign(axis).alias(f"{axis}_sign") for axis in AXES)
-        self.signs = materialize(self.seat_periods.groupBy("chamber_id").agg(*signs), "signs")
+        converged = (F.max("move") < settings.tolerance).alias("converged")
+        self.chambers = materialize(self.seat_periods.groupBy("chamber_id").agg(*signs, converged), "chambers")
 
     def _sign(self, axis: str) -> Column:
         """Aggregate: the factor that makes the left party, or without it the first name, negative on an axis."""
@@ -241,15 +233,13 @@ class DriftModel:
         return F.when(F.coalesce(party_mean, F.avg(F.when(F.col("seat") == 0, F.col(axis)))) > 0, -1).otherwise(1)
 
     def _oriented(self, rows: DataFrame, names: list[str], spread_by: list[str]) -> DataFrame:
-        signed = join_skewed(rows, self.signs, ["chamber_id"], spread_by=spread_by, skew_like=self.roll_calls)
+        """The rows with two columns mirrored as their chamber's axes are, and with whether its fit ``converged``."""
+        signed = join_skewed(rows, self.chambers, ["chamber_id"], spread_by=spread_by, skew_like=self.roll_calls)
         mirrored = {name: F.col(name) * F.col(f"{axis}_sign") for name, axis in zip(names, AXES)}
-        return signed.withColumns(mirrored).select(*rows.columns)
+        return signed.withColumns(mirrored).select(*rows.columns, "converged")
 
     def positions(self) -> DataFrame:
-        """Each member's position, with 95% intervals, in every period in which they took a side.
-
-        ``converged`` confirms that the chamber met the stopping rule.
-        """
+        """Each member's position, with 95% intervals, in every period in which they took a side."""
         first_month = F.col("period") * self.settings.months_per_period
         intervals = [
             (F.col(f"x{axis}") + sign * Z_95 * F.col(f"error{axis}")).alias(f"x{axis}{suffix}")
@@ -262,7 +252,7 @@ class DriftModel:
             F.make_date(F.floor(first_month / 12), first_month % 12 + 1, F.lit(1)).alias("period_start"),
             "n_votes",
             *intervals,
-            self.settings.has_settled(F.col("move"), F.col("gain")).alias("converged"),
+            "converged",
         )
 
     def cutting_lines(self) -> DataFrame:

@@ -7,14 +7,17 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 PERIOD = ["chamber_id", "period"]
-# What ballots tell about one member and period. These add up over any split of the ballots.
-EVIDENCE = ["precision_11", "precision_12", "precision_22", "pull_1", "pull_2", "n_votes", "sum_1", "sum_2", "fit"]
-PATH_ARRAYS = ["x1", "x2", "error1", "error2"]
-# A position and its covariance before the chamber's axes are fixed.
-SOLUTION = ["x1", "x2", "covariance_11", "covariance_12", "covariance_21", "covariance_22"]
+# What ballots tell about one member and period, and the aggregate that combines it over any split of the ballots.
+SUMS = ["precision_11", "precision_12", "precision_22", "pull_1", "pull_2", "n_votes", "sum_1", "sum_2", "absorbed"]
+EVIDENCE = dict.fromkeys(SUMS, "sum") | {"steepest": "max"}
+# A position and its covariance before the chamber's axes are fixed, and how far it lay from the best for its lines.
+SOLUTION = ["x1", "x2", "covariance_11", "covariance_12", "covariance_21", "covariance_22", "squared_step"]
 LINE_TERMS = ["intercept", "slope1", "slope2"]
 # Prior precisions of a roll call's intercept and two slopes.
 LINE_PRIOR = np.diag([1 / 25, 1 / 4, 1 / 4])
+# The prior precision that each roll call shares out among its voters' positions. It balances the slopes' prior, which
+# would else blow the positions up without end, at a spread of one to two for any number of roll calls.
+SPREAD_PRIOR = 0.1
 # Lines are fitted until a step changes no ballot's log odds by more than this.
 LINE_TOLERANCE = 1e-3
 # A seat's equations grow with the square of the periods, so only this many of their terms are held at a time.
@@ -26,6 +29,11 @@ def flat(rows: pa.Table, name: str) -> np.ndarray:
     return pc.list_flatten(rows[name]).to_numpy()
 
 
+def _damping(change: np.ndarray) -> np.ndarray:
+    """A Newton step that would change some log odds by d is shortened to log(1 + d), so it raises the posterior."""
+    return np.log1p(change + 1e-12) / (change + 1e-12)
+
+
 class RollCalls:
     """Rows of roll calls, with lists of their voters' ``seats``, ``yeas`` and positions, as flat arrays."""
 
@@ -38,8 +46,12 @@ class RollCalls:
 
     def move_voters(self, paths: pa.Table) -> None:
         """Put the voters where the ``paths`` of their one chamber have them."""
-        row = np.searchsorted(paths["period"].to_numpy(), self.keys["period"])
-        self.design[1:] = [flat(paths, name).reshape(len(paths), -1)[row, self.keys["seat"]] for name in ("x1", "x2")]
+        period, seat = paths["period"].to_numpy(), paths["seat"].to_numpy()
+        periods, at = np.unique(period, return_inverse=True)
+        rows = np.zeros((len(periods), seat.max() + 1), np.int64)
+        rows[at, seat] = np.arange(len(paths))
+        row = rows[np.searchsorted(periods, self.keys["period"]), self.keys["seat"]]
+        self.design[1:] = [paths[name].to_numpy()[row] for name in ("x1", "x2")]
 
     def _per_roll_call(self, values: np.ndarray) -> np.ndarray:
         return np.add.reduceat(values, np.cumsum(self.sizes) - self.sizes, axis=-1).T
@@ -54,10 +66,7 @@ class RollCalls:
         return (1 + np.tanh(self._log_odds(lines) / 2)) / 2
 
     def _fit(self) -> tuple[np.ndarray, np.ndarray]:
-        """Every roll call's line and its covariance, by Newton's method on all of them at once.
-
-        A step that would change some log odds by d is shortened to log(1 + d), which always raises the posterior.
-        """
+        """Every roll call's line and its covariance, by Newton's method on all of them at once."""
         while True:
             chance = self._chance(self._lines)
             weighted = self.design * (chance * (1 - chance))
@@ -65,8 +74,8 @@ class RollCalls:
             gradient = self._per_roll_call(self.design * (self.yes - chance)) - self._lines @ LINE_PRIOR
             covariance = np.linalg.inv(curvature + LINE_PRIOR)
             step = (covariance @ gradient[..., None])[..., 0]
-            change = np.maximum.reduceat(np.abs(self._log_odds(step)), np.cumsum(self.sizes) - self.sizes) + 1e-12
-            self._lines = self._lines + step * (np.log1p(change) / change)[:, None]
+            change = np.maximum.reduceat(np.abs(self._log_odds(step)), np.cumsum(self.sizes) - self.sizes)
+            self._lines = self._lines + step * _damping(change)[:, None]
             if not (change > LINE_TOLERANCE).any():
                 return self._lines, covariance
 
@@ -82,17 +91,19 @@ class RollCalls:
 
     def evidence(self) -> pa.Table:
         """``EVIDENCE`` per chamber, period and seat, from a quadratic expansion around the present positions."""
-        lines, _ = self._fit()
+        lines, covariance = self._fit()
         chance, slope, x = self._chance(lines), self._per_ballot(lines)[1:], self.design[1:]
         weight = chance * (1 - chance)
-        precision = (weight * slope[first] * slope[second] for first, second in ((0, 0), (0, 1), (1, 1)))
+        shrinkage = self._per_ballot(SPREAD_PRIOR / self.sizes)
+        precision = (weight * slope[i] * slope[j] + shrinkage * (i == j) for i, j in ((0, 0), (0, 1), (1, 1)))
         pull = slope * (self.yes - chance + weight * (slope * x).sum(axis=0))
-        # Each ballot's part of the log posterior of the lines.
-        fit = -np.logaddexp(0, np.where(self.yes, -1, 1) * self._log_odds(lines))
-        fit -= self._per_ballot((lines @ LINE_PRIOR * lines).sum(axis=1) / 2 / self.sizes)
-        ballots = pa.table(self.keys | dict(zip(EVIDENCE, [*precision, *pull, *self.design, fit])))
-        sums = ballots.group_by(list(self.keys), use_threads=False).aggregate([(name, "sum") for name in EVIDENCE])
-        return sums.rename_columns({f"{name}_sum": name for name in EVIDENCE})
+        # The share of a ballot's information that goes into placing the line, and so not into placing the voter.
+        leverage = weight * sum(term * self._log_odds(covariance[:, n]) for n, term in enumerate(self.design))
+        steepness = np.hypot(*slope)
+        values = [*precision, *pull, *self.design, leverage * weight * steepness**2, steepness]
+        ballots = pa.table(self.keys | dict(zip(EVIDENCE, values)))
+        totals = ballots.group_by(list(self.keys), use_threads=False).aggregate(list(EVIDENCE.items()))
+        return totals.rename_columns({f"{name}_{aggregate}": name for name, aggregate in EVIDENCE.items()})
 
 
 def _walk_precision(periods: np.ndarray, drift: float) -> np.ndarray:
@@ -114,18 +125,16 @@ def _solve_seats(prior: np.ndarray, precision: np.ndarray, pull: np.ndarray) ->
     return x, covariance
 
 
-def _standard_axes(spread: np.ndarray, precision: np.ndarray) -> np.ndarray:
-    """The linear map that gives centered positions unit spread, with the better measured direction first."""
-    spreads, directions = np.linalg.eigh(spread)
-    scale = np.sqrt(np.maximum(spreads, 1e-3))
-    _, turn = np.linalg.eigh((directions * scale).T @ precision @ (directions * scale))
-    return directions / scale @ turn[:, ::-1]
+def standard_axes(spreads: pa.Array, precisions: pa.Array) -> pa.Array:
+    """The linear maps that give centered positions unit spread, with the better measured direction first.
 
-
-def _mean_move(before: np.ndarray, after: np.ndarray, weights: np.ndarray) -> float:
-    """The root mean square distance between two sets of positions, apart from a turn of the axes."""
-    left, _, right = np.linalg.svd(before.T * weights @ after)
-    return float(np.sqrt(np.average(((before @ left @ right - after) ** 2).sum(axis=1), weights=weights)))
+    Each row of the arguments and of the result is a 2 x 2 matrix as a list of four.
+    """
+    spread, precision = (rows.flatten().to_numpy().reshape(-1, 2, 2) for rows in (spreads, precisions))
+    variances, directions = np.linalg.eigh(spread)
+    scale = np.sqrt(np.maximum(variances, 1e-3))[:, None, :]
+    _, turn = np.linalg.eigh((directions * scale).mT @ precision @ (directions * scale))
+    return pa.array(list((directions / scale @ turn[..., ::-1]).reshape(-1, 4)), pa.list_(pa.float64()))
 
 
 def _measured(column: dict[str, np.ndarray]) -> np.ndarray:
@@ -142,47 +151,24 @@ def _solve_evidence(
     return _solve_seats(np.kron(_walk_precision(periods, drift), np.eye(2)), precision, pull)
 
 
-def solve_bucket(evidence: pa.Table, drift: float) -> pa.Table:
-    """Add the ``SOLUTION`` to the evidence of some seats of a chamber, whose walks start in its ``first_period``."""
-    column = {name: evidence[name].to_numpy() for name in evidence.column_names}
-    periods = np.union1d(column["period"], column["first_period"])
-    at, (_, seat) = np.searchsorted(periods, column["period"]), np.unique(column["seat"], return_inverse=True)
-    x, covariance = _solve_evidence(column, seat, at, periods, drift)
-    return pa.table(column | dict(zip(SOLUTION, np.c_[x[seat, at], covariance[seat, at].reshape(-1, 4)].T)))
-
-
-def axes_and_move(moments: list[list[float]], precision: list[list[float]]) -> tuple[list[list[float]], float]:
-    """A chamber's ``_standard_axes`` and ``_mean_move`` from sums alone.
-
-    ``moments`` are the mean products, per ballot, of one, the two new coordinates and the two previous ones.
-    """
-    means, new, old = np.array(moments), slice(1, 3), slice(3, 5)
-    centered = means - np.outer(means[0], means[0])
-    axes = _standard_axes(centered[new, new], np.array(precision))
-    squares = np.trace(means[old, old]) + np.trace(axes.T @ centered[new, new] @ axes)
-    return axes.tolist(), float(np.sqrt(max(squares - 2 * np.linalg.norm(centered[old, new] @ axes, "nuc"), 0)))
-
-
 def solve_paths(evidence: pa.Table, drift: float) -> pa.Table:
-    """One chamber's paths: a row per period with arrays over the seats.
+    """Add the ``SOLUTION`` to the evidence of some seats of a chamber: one Newton step along each seat's path.
 
-    Each row also says how far this step made them ``move``, and the ``fit`` per ballot from which it started.
+    The walks start in the ``first_period`` if there is such a column, and else in the first of these rows.
     """
     column = {name: evidence[name].to_numpy() for name in evidence.column_names}
-    periods, at = np.unique(column["period"], return_inverse=True)
-    seat, votes = column["seat"], column["n_votes"]
-    x, covariance = _solve_evidence(column, seat, at, periods, drift)
-    n_votes = np.zeros(x.shape[:2], dtype=np.int64)
-    n_votes[seat, at] = votes
-
-    center = np.average(x[seat, at], axis=0, weights=votes)
-    centered = x[seat, at] - center
-    axes = _standard_axes(centered.T * votes @ centered / votes.sum(), _measured(column).sum(axis=0))
-    x = (x - center) @ axes
-    error = np.sqrt(np.einsum("spij,ik,jk->spk", covariance, axes, axes))
-    move = _mean_move(np.c_[column["sum_1"], column["sum_2"]] / votes[:, None], x[seat, at], votes)
-    return pa.table(
-        {"chamber_id": np.full(len(periods), column["chamber_id"][0]), "period": periods}
-        | {name: list(values) for name, values in zip([*PATH_ARRAYS, "n_votes"], [*x.T, *error.T, n_votes.T])}
-        | {"move": np.full(len(periods), move), "fit": np.full(len(periods), column["fit"].sum() / votes.sum())}
-    )
+    periods = np.union1d(column["period"], column.get("first_period", column["period"]))
+    at, (_, seat) = np.searchsorted(periods, column["period"]), np.unique(column["seat"], return_inverse=True)
+    best, covariance = _solve_evidence(column, seat, at, periods, drift)
+    before = np.c_[column["sum_1"], column["sum_2"]] / column["n_votes"][:, None]
+    step, change = best[seat, at] - before, np.zeros(len(best))
+    np.maximum.at(change, seat, column["steepest"] * np.hypot(*step.T))
+    x = before + step * _damping(change)[seat, None]
+    own_share = 1 - column["absorbed"] / (column["precision_11"] + column["precision_22"])
+    solution = np.c_[x, covariance[seat, at].reshape(-1, 4) / own_share[:, None], (step**2).sum(axis=1)]
+    return pa.table(column | dict(zip(SOLUTION, solution.T)))
+
+
+def mean_move(paths: pa.Table) -> float:
+    """The root mean square, over a chamber's ballots, of the whole Newton step that ``solve_paths`` found."""
+    return float(np.sqrt(np.average(paths["squared_step"].to_numpy(), weights=paths["n_votes"].to_numpy())))

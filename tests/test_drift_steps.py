@@ -18,8 +18,31 @@ def test_paths_do_not_depend_on_how_many_seats_are_solved_at_once(monkeypatch):
     together = drift_steps.solve_paths(evidence, drift=0.15)
     monkeypatch.setattr(drift_steps, "MOST_DENSE_TERMS", 300)
     in_threes = drift_steps.solve_paths(evidence, drift=0.15)
-    for name in drift_steps.PATH_ARRAYS:
-        assert np.allclose(drift_steps.flat(together, name), drift_steps.flat(in_threes, name))
+    for name in drift_steps.SOLUTION:
+        assert np.allclose(together[name], in_threes[name])
+
+
+def test_no_pass_lowers_the_whole_posterior_and_the_steps_die_down():
+    # Made up: two disciplined parties and no second axis, which leaves the members free to wander along it.
+    random, n_seats, drift = np.random.default_rng(3), 15, 0.15
+    period, x = np.repeat(np.arange(4), 40), np.tile(random.normal(size=(n_seats, 2)), (4, 1, 1))
+    leaning = np.outer(random.normal(size=160, scale=6), np.arange(n_seats) % 2 - 0.5)
+    yeas = leaning + random.logistic(size=leaning.shape) > 0
+    voters = {"seats": [list(range(n_seats))] * 160, "yeas": list(yeas)}
+    starts = {"x1": list(x[period, :, 0]), "x2": list(x[period, :, 1])}
+    chamber = drift_steps.RollCalls(pa.table({"chamber_id": [1] * 160, "period": period} | voters | starts))
+    posteriors = []
+    for _ in range(150):
+        lines = np.array([chamber.cutting_lines()[term] for term in drift_steps.LINE_TERMS]).T
+        log_odds = lines[:, :1] + np.einsum("rk,rsk->rs", lines[:, 1:], x[period])
+        walk = (x[0] ** 2).sum() + (np.diff(x, axis=0) ** 2).sum() / drift**2
+        spread = drift_steps.SPREAD_PRIOR * (x[period] ** 2).sum() / n_seats
+        penalty = (lines @ drift_steps.LINE_PRIOR * lines).sum() + walk + spread
+        posteriors.append(-np.logaddexp(0, np.where(yeas, -log_odds, log_odds)).sum() - penalty / 2)
+        paths = drift_steps.solve_paths(chamber.evidence(), drift)
+        chamber.move_voters(paths)
+        x[paths["period"].to_numpy(), paths["seat"].to_numpy()] = np.c_[paths["x1"], paths["x2"]]
+    assert (np.diff(posteriors) > -1e-6).all() and drift_steps.mean_move(paths) < 1e-3
 
 
 def test_a_huge_chamber_is_solved_without_holding_all_its_equations():

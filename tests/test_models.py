@@ -131,7 +131,7 @@ def test_an_oversized_chamber_is_solved_in_buckets_of_seats_with_the_same_result
     def fitted(**sizes):
         model = DriftModel(tables.ballots, tables.roster, DriftSettings(months_per_period=12, tolerance=0.15, **sizes))
         results = model.positions().orderBy("period_start", "member"), model.cutting_lines().orderBy(*ROLL_CALL)
-        progress = model.paths.select("move", "gain").distinct()
+        progress = model.paths.select("move").distinct()
         return [frame.toPandas().select_dtypes("number").to_numpy() for frame in (*results, progress)]
 
     def apply_to_few_seats(groups, function, schema):
@@ -148,6 +148,13 @@ def test_an_oversized_chamber_is_solved_in_buckets_of_seats_with_the_same_result
         np.testing.assert_allclose(found, expected, atol=1e-4)
 
 
+@pytest.mark.parametrize("task_ballots", [DriftSettings.task_ballots, 0], ids=["in_tasks", "in_stages"])
+def test_a_fit_that_is_cut_short_says_so(tables, task_ballots):
+    model = DriftModel(tables.ballots, tables.roster, DriftSettings(most_passes=1, task_ballots=task_ballots))
+    for result in (model.positions(), model.cutting_lines()):
+        assert rows_of(result.select("converged").distinct()) == [(False,)]
+
+
 def test_the_spatial_model_foretells_votes_that_it_was_not_fitted_to(tables):
     sides, hidden = tables.ballots.where(takes_a_side()), F.pmod(F.hash(*ROLL_CALL, "member"), 10) == 0
     model = DriftModel(sides.where(~hidden), tables.roster, DriftSettings(months_per_period=12))
