@@ -7,6 +7,7 @@ from __future__ import annotations
 
 import re
 from collections import Counter
+from collections.abc import Set
 from html import unescape
 
 from xxhash import xxh3_64_intdigest
@@ -37,7 +38,7 @@ IMPLIED_ENDS = {
     **dict.fromkeys(HEADINGS, HEADINGS),
 }
 
-# Tags, and words in a class, id or role, by which a page says that an element is not its content.
+# Tags, and words in the name of a class, id or role, by which a page says that an element is not its content.
 FURNITURE_TAGS = frozenset(
     "aside audio button canvas dialog footer form iframe menu nav noscript object select svg template video".split()
 )
@@ -46,9 +47,19 @@ FURNITURE_WORDS = frozenset(
     contentinfo cookie cookies dialog footer masthead menu modal nav navbar navigation newsletter notice pagination
     popup promo related replies share sidebar social sponsor sponsored subscribe widget""".split()
 )
-# Names such as has-sidebar or tag-social describe the content, and do not make it furniture.
-DESCRIPTION = re.compile(r"\b(?:has|with|no|tag|category)[-_]\S*")
-NAME_PART = re.compile(r"[A-Z]?[a-z0-9]+|[A-Z]+")
+# Words that only say where a box is or what form it has. Any other, as in share-price, makes a name one of content.
+LAYOUT_WORDS = frozenset(
+    """area article articles bar block body bottom box btn button buttons container content entry form global icons
+    inner item items js left link links list main mobile outer page panel post posts primary reader right secondary
+    section site slot stories sub thread tools top unit user wrap wrapper""".split()
+)
+NAME_PART = re.compile(r"[A-Z]?[a-z]+|[A-Z]+")
+
+
+def _is_named(value: str, words: Set[str]) -> bool:
+    """Whether one of an attribute's names consists wholly of these words, apart from numbers and layout words."""
+    names = ({part.lower() for part in NAME_PART.findall(name)} - LAYOUT_WORDS for name in value.split())
+    return any(parts and parts <= words for parts in names)
 
 
 def _role(tag: str, attributes: str) -> str | None:
@@ -59,12 +70,11 @@ def _role(tag: str, attributes: str) -> str | None:
     for name, *values in ATTRIBUTE.findall(attributes) if attributes and tag not in ("html", "body") else ():
         name, value = name.lower(), "".join(values)
         if name in ("class", "id", "role"):
-            words = {word.lower().rstrip("0123456789") for word in NAME_PART.findall(DESCRIPTION.sub("", value))}
-            if words & FURNITURE_WORDS and not (name == "id" and tag in HEADINGS):
+            if _is_named(value, FURNITURE_WORDS) and not (name == "id" and tag in HEADINGS):
                 return "furniture"
             if name == "role" and value in ("article", "main"):
                 role = value
-            elif "header" in words and tag in BLOCK_TAGS:
+            elif tag in BLOCK_TAGS and _is_named(value, {"header"}):
                 role = "header"
         elif name == "hidden" or name == "style" and "display:none" in value.replace(" ", ""):
             return "furniture"

@@ -25,7 +25,9 @@ WHOLE_PAGE = 0
 LEAST_PAGES = 5
 FIXED_SHARE = 0.5
 MENU_LINK_SHARE = 0.7
-PROSE_TAGS = HEADINGS | frozenset("blockquote caption dd dt figcaption li p pre tbody td th thead tr".split())
+# Subheadings, items and cells, which mean something only within the container around them.
+DEPENDENT_TAGS = HEADINGS - {"h1"} | frozenset("caption dd dt figcaption li tbody td th thead tr".split())
+PROSE_TAGS = DEPENDENT_TAGS | frozenset("blockquote h1 p pre".split())
 
 
 def _inside(page: Outline, elements: Iterable[Element]) -> list[bool]:
@@ -62,25 +64,46 @@ def _rotating_boxes(page: Outline, rotating: set[int]) -> list[Element]:
     return [e for e in recurring if e.tag != longest_paragraph.tag and not headlines(e) and 2 * size(e) < size.total]
 
 
+def _in_content(page: Outline) -> list[bool]:
+    return _inside(page, (element for element in page.elements if element.role in ("article", "main")))
+
+
 def _template_parts(page: Outline, fixed: set[int], rotating: set[int]) -> list[Element]:
-    """The subtrees to delete. An article whose own headline is fixed is one that the site has many editions of."""
+    """The subtrees to delete. An article whose own headline is fixed is one that the site has many editions of.
+
+    Every recipe has its "Ingredients" and its "1 egg". So subheadings, items and cells, and within marked content
+    all prose, go only with a container that recurs as a whole.
+    """
     recurring = [element for element in page.elements if element.digest in fixed] + _rotating_boxes(page, rotating)
+    in_content = _in_content(page)
+    parts = [e for e in recurring if e.tag not in (PROSE_TAGS if in_content[e.start] else DEPENDENT_TAGS)]
     headlines = _Amounts(_inside(page, (element for element in recurring if element.tag == "h1")))
     if not headlines.total:
-        return recurring
+        return parts
     editions = _Amounts(_inside(page, (e for e in page.elements if e.role == "article" and headlines(e))))
-    return [element for element in recurring if not editions(element)]
+    return [element for element in parts if not editions(element)]
+
+
+def _anchors(page: Outline) -> _Amounts:
+    """How many signs of the page's content each element holds: its headline and its main part.
+
+    Reader comments are often articles too, so those count only if no sign at all stands outside the furniture.
+    """
+    signs = [element for element in page.elements if element.tag == "h1" or element.role == "main"]
+    articles = [element for element in page.elements if "article" in (element.tag, element.role)]
+    aside = _Amounts(_inside(page, (e for e in page.elements if e.role in ("furniture", "header"))))
+    if all(aside(element) == element.end - element.start for element in signs + articles):
+        signs += articles
+    starts = {element.start for element in signs}
+    return _Amounts(block in starts for block in range(len(page.blocks)))
 
 
 def _without_furniture(page: Outline, kept: list[bool]) -> list[bool]:
     """Drop what calls itself furniture or a header. An article's own header keeps its headings.
 
-    An element that holds the headline or the main part, and most of the text too, is a misnamed wrapper and stays.
+    An element that holds a sign of the content, and most of the text too, is a misnamed wrapper and stays.
     """
-    size = _sizes(page, kept)
-    anchor_starts = {element.start for element in page.elements if element.tag == "h1" or element.role == "main"}
-    anchors = _Amounts(block in anchor_starts for block in range(len(kept)))
-    in_content = _inside(page, (e for e in page.elements if e.role in ("article", "main")))
+    size, anchors, in_content = _sizes(page, kept), _anchors(page), _in_content(page)
     in_heading = _inside(page, (e for e in page.elements if e.tag in HEADINGS))
     minor = [e for e in page.elements if e.role and not (anchors(e) and 2 * size(e) > size.total)]
     in_furniture = _inside(page, (e for e in minor if e.role == "furniture"))

@@ -1,7 +1,13 @@
 """All pages and reader comments here are made up for the tests."""
 
+import re
+from collections import Counter
+
+from pyspark.sql import functions as F
+
+from quorate.llm.page_outline import Outline
 from quorate.llm.site_templates import extract_main_text, site_templates
-from tests.comparison import in_order, rows_of
+from tests.comparison import connect, in_order, rows_of
 from tests.llm.corpora import collect_with_extras, documents_of, prose
 
 PAGES = "page_id long, url string, html string"
@@ -16,6 +22,12 @@ SINGLE_PAGES = {
     f"<form>Sign up</form><div id=comments><article>{BODY * 3}</article></div></article><p>Other</p>": f"Title\n{BODY}",
     f"<form><div class='page has-sidebar'><h1>Title</h1>{BODY}<p hidden>x<p class=cookieNotice>y": f"Title\n{BODY}",
     f"<div><a href=/>Home</a> <a href=/a>About</a></div><div><h1>Title</h1><p>{BODY}</div><div>Nice!": f"Title\n{BODY}",
+    "<article>It closed at <span class='share-price'>12 euros</span> today.</article>": "It closed at 12 euros today.",
+    f"<article>{BODY}<section id=related-work>Others</section><p class=related-posts>More": f"{BODY}\nOthers",
+    f"<article class='post comments-open'><h2>Title</h2>{BODY}</article><p class=comment-7>Nice": f"Title\n{BODY}",
+    f"<header><h1>Site</h1></header><form><nav>Menu</nav><article><h2>Title</h2>{BODY}</article>": f"Title\n{BODY}",
+    f"<article class='post sponsored'><h2>Title</h2>{BODY}</article><footer>Legal</footer>": f"Title\n{BODY}",
+    f"<div><h1>Title</h1>{BODY}</div><div id=comments><article>{BODY * 3}</article></div>": f"Title\n{BODY}",
     "<div>" * 20_000 + "deep": "deep",
     "<p>long</p>" * 20_000: "\n".join(["long"] * 20_000),
     "<p>cut &#" + "9" * 5_000 + "; off <a href='x": "cut � off",
@@ -26,7 +38,8 @@ SINGLE_PAGES = {
 
 
 def extracted(spark, rows):
-    return in_order(collect_with_extras(extract_main_text(documents_of(spark, rows, PAGES)), "page_id", "text"))
+    pages = documents_of(spark, rows, PAGES).withColumn("text", F.lit("replaced by the result"))
+    return in_order(collect_with_extras(extract_main_text(pages), "page_id", "text"))
 
 
 def test_markup_and_furniture_are_removed_from_single_pages(spark):
@@ -68,5 +81,42 @@ def test_a_box_on_a_tiny_share_of_a_large_host_is_deleted(spark, rng, no_broadca
     assert rows_of(alone, "page_id", "text") == expected[:1]
 
 
+def test_headings_items_and_cells_that_all_articles_share_stay(spark, rng):
+    rows, expected = [], []
+    for n in range(6):
+        own = [prose(rng, 8) for _ in range(3)]
+        recipe = f"<h1>{own[0]}</h1><p>Serves 4<h2>Ingredients</h2><ul><li>1 egg<li>{own[1]}</ul>"
+        recipe += f"<table><tr><td>{own[2]}<td>No</table><div><p>Get our book<p>It is new</div>"
+        rows.append((n, f"https://cook.example/{n}", f"<article>{recipe}</article>"))
+        expected.append((n, "\n".join([own[0], "Serves 4", "Ingredients", "1 egg", *own[1:], "No"])))
+    assert extracted(spark, rows) == expected
+
+
+def test_templates_equal_a_direct_count_of_subtrees_per_host(spark, rng):
+    boxes = [f"<ul><li>{prose(rng, 3)}<li>{prose(rng, 3)}</ul>" for _ in range(8)]
+    hosts = rng.choices(["a.example", "b.example", "c.example"], [12, 5, 1], k=60)
+    pages = [prose(rng, 20) + "".join(box for n, box in enumerate(boxes) if rng.random() < n / 8) for _ in hosts]
+    counts = Counter((host, d) for host, page in zip(hosts, pages) for d in {e.digest for e in Outline(page).elements})
+    expected = [(host, digest, 2 * n > hosts.count(host)) for (host, digest), n in counts.items() if n >= 5]
+    rows = [(n, f"https://{host}/{n}", page) for n, (host, page) in enumerate(zip(hosts, pages))]
+    assert rows_of(site_templates(documents_of(spark, rows, PAGES))) == in_order(expected)
+
+
+def test_counting_finds_the_articles_of_a_large_host_without_any_telling_markup(spark, data_root):
+    def unmarked(html):
+        return re.sub("<(/?)(?:article|nav|footer|div)[^>]*>", r"<\1div>", html.replace("h1>", "p>"))
+
+    rows = connect(data_root / "sf0.1").sql("FROM pages").fetchall()
+    ((host, _),) = Counter(url.split("/")[2] for _, url, _ in rows).most_common(1)
+    rows = [row for row in rows if row[1].split("/")[2] == host]
+    bare = [(*row, unmarked(html)) for *row, html in rows]
+    articles, counted = dict(extracted(spark, rows)), dict(extracted(spark, bare))
+    no_templates = spark.createDataFrame([], "host string, subtree long, is_fixed boolean")
+    uncounted = rows_of(extract_main_text(documents_of(spark, bare, PAGES), no_templates), "page_id", "text")
+    assert all(article in counted[page_id] for page_id, article in articles.items())
+    # The other pages have an advert or a footer that is too rare to count as a template.
+    assert len(articles.items() & counted.items()) > 2 / 3 * len(rows) and not articles.items() & uncounted
+
+
 def test_an_empty_table_stays_empty(spark):
     assert extracted(spark, []) == []
