@@ -229,6 +229,7 @@ def drop_recurring_lines(
     id_column: str = "doc_id",
     text: str = "text",
     keep_first: bool = False,
+    keep_first_passage: bool = False,
 ) -> DataFrame:
     """Remove from ``text`` the lines whose template recurs, and add ``n_lines_dropped``.
 
@@ -236,7 +237,8 @@ def drop_recurring_lines(
     not erase each other, and repeats within one document do not make a line recur. With ``keep_first``, a
     template stays in the text of the smallest id that has it, so that nothing vanishes from the corpus. It also
     stays in the near copies that have a passage of that text: cut down to their edits, they would pass for texts
-    of their own, whereas ``drop_near_duplicates`` can remove them whole.
+    of their own, whereas ``drop_near_duplicates`` can remove them whole. With only ``keep_first_passage``, each
+    passage stays in its first text and nowhere else, while short lines, which are boilerplate, go everywhere.
 
     Blank lines always stay. A null text stays null, and a text that loses every line becomes empty.
     """
@@ -247,6 +249,8 @@ def drop_recurring_lines(
         doomed = join_skewed(uses, recurring.drop("n_documents"), ["model_id"], spread_by=["row", "line_no"])
         if keep_first:
             doomed = _outside_first_texts(doomed, texts, store)
+        elif keep_first_passage:
+            doomed = doomed.where(~F.col("is_passage") | (F.col("row.content") != F.col("first_text")))
         drops = materialize(doomed.groupBy("row").agg(F.collect_set("line_no")).toDF(key, dropped), "dropped-lines")
     changes = {
         text: _without_lines(text, dropped),

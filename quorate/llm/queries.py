@@ -58,8 +58,8 @@ def quality_model(spark: SparkSession, data_dir: str) -> QualityModel:
 
 
 def line_dedup(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's text without the lines whose template recurs across documents."""
-    cleaned = drop_recurring_lines(read_table(spark, data_dir, "documents"))
+    """Every document's text without the lines whose template recurs; a repeated passage stays in its first text."""
+    cleaned = drop_recurring_lines(read_table(spark, data_dir, "documents"), keep_first_passage=True)
     return cleaned.select("doc_id", "text", "n_lines_dropped")
 
 

@@ -1,7 +1,11 @@
+import re
+from collections import Counter, defaultdict
+
 import pytest
 
+from quorate.llm import queries
 from quorate.llm.line_templates import TemplateTree, drop_recurring_lines, recurring_templates
-from tests.comparison import in_order, rows_of
+from tests.comparison import connect, in_order, rows_of
 from tests.llm.corpora import collect_with_extras, documents_of, physical_plan, prose, with_odd_rows
 
 TREE = TemplateTree(least_documents=4)
@@ -64,5 +68,52 @@ def test_a_passage_recurs_from_two_texts_and_a_short_line_from_ten(spark, rng, n
     assert rows_of(cleaned, "doc_id", "text") == in_order(enumerate(expected))
 
 
+def cleaned_by_a_plain_tree(rows, tree):
+    """The whole method on one machine, keeping each passage in its first text."""
+
+    def shape_of(line):
+        tokens = re.findall(r"\S+", line, re.ASCII)
+        masked = ["<*>" if re.search("[0-9@]|://", token) else token for token in tokens]
+        return tuple(masked if any(letter.isalpha() for letter in "".join(masked)) else tokens)
+
+    def branches_of(shape):
+        rest = shape[tree.leading_tokens :]
+        n = max(min(len(rest), tree.stretches), 1)
+        stretches = (rest[k * len(rest) // n : (k + 1) * len(rest) // n] for k in range(n))
+        return [(len(shape), shape[: tree.leading_tokens], *stretch) for stretch in enumerate(stretches)]
+
+    def least(shape):
+        return tree.least_passage_documents if len(shape) > tree.short_tokens else tree.least_documents
+
+    def most_frequent(shapes):
+        return max(shapes, key=lambda shape: (counts[shape], " ".join(shape)))
+
+    def choice(shape, neighbours):
+        offered, is_busy = most_frequent(neighbours), sum(map(counts.get, neighbours)) >= least(shape)
+        resembles = sum(a == b for a, b in zip(shape, offered)) / len(shape) >= tree.similarity
+        return offered if is_busy and resembles else shape
+
+    lines = [(doc_id, text, line, shape_of(line)) for doc_id, text in sorted(rows) for line in text.split("\n")]
+    counts, branches, holders = Counter(shape for *_, shape in lines if shape), defaultdict(list), defaultdict(dict)
+    for shape in counts:
+        for branch in branches_of(shape):
+            branches[branch].append(shape)
+    models = {shape: most_frequent([choice(shape, branches[b]) for b in branches_of(shape)]) for shape in counts}
+    for _, text, _, shape in lines:
+        holders[models.get(shape)][text] = True
+    kept = {doc_id: [] for doc_id, _ in rows}
+    for doc_id, text, line, shape in lines:
+        texts = holders[models.get(shape)]
+        if not shape or len(texts) < least(shape) or len(shape) > tree.short_tokens and text == next(iter(texts)):
+            kept[doc_id].append(line)
+    return [(doc_id, "\n".join(remaining)) for doc_id, remaining in kept.items()]
+
+
+def test_the_query_equals_a_plain_tree_that_leaves_each_passage_in_one_text(spark, small_dir):
+    rows = connect(small_dir).sql("SELECT doc_id, text FROM documents").fetchall()
+    expected = in_order(cleaned_by_a_plain_tree(rows, TemplateTree()))
+    assert rows_of(queries.line_dedup(spark, small_dir), "doc_id", "text") == expected != in_order(rows)
+
+
 def test_an_empty_table_stays_empty(no_documents):
     assert drop_recurring_lines(no_documents).count() == 0
