@@ -10,9 +10,9 @@ from __future__ import annotations
 from collections import defaultdict
 from collections.abc import Callable, Hashable, Iterable
 from dataclasses import dataclass
-from functools import reduce
+from functools import cache, reduce
 
-CLASSES = ("other", "abusive", "violent", "intent", "target", "negator", "reporter", "quote", "pause")
+CLASSES = ("other", "abusive", "violent", "intent", "target", "negator", "speaker", "reporter", "quote", "pause")
 MARKS = ("insult", "threat")
 
 # The closed word classes in English, Spanish, French and German. Abusive words are learned instead.
@@ -22,6 +22,7 @@ CLASS_WORDS = {
     "intent": "will shall gonna going wanna want voy vamos quiero vais allons veux werde werden",
     "target": "you your yours yourself yourselves tú eres usted ustedes tu toi vous du dich dir dein deine euch",
     "negator": "not no never neither nor nobody cannot nunca jamás tampoco pas jamais nicht kein keine nie niemals",
+    "speaker": "i we yo nosotros je j nous ich wir",
     "reporter": """said says wrote writes called calls claimed claims quoted reported shouted told
         dijo dice escribió llamó dit écrit traité sagte sagt schrieb nannte""",
     "quote": '"',
@@ -29,6 +30,9 @@ CLASS_WORDS = {
 }
 CLASS_OF = {word: name for name, words in CLASS_WORDS.items() for word in words.split()}
 
+# "I have told you" is the speaker's own word as much as "I told you" is.
+SPEAKER_REACH = 2
+
 Arcs = Iterable[tuple[str, Hashable, float]]
 
 
@@ -82,7 +86,9 @@ class Transducer:
         return sum(so_far * self.finals[state] for state, so_far in reached.items())
 
 
-def abuse_grammar(weights: GrammarWeights) -> Transducer:
+def abuse_cascade(weights: GrammarWeights) -> list[Transducer]:
+    """The transducers for insults, threats, their target, negation and reported speech, in that order."""
+
     def scope(words_left: int, symbol: str, opener: str) -> int:
         """For how many more words an opener is in force. A pause or a quotation mark ends that."""
         if symbol == opener:
@@ -115,17 +121,29 @@ def abuse_grammar(weights: GrammarWeights) -> Transducer:
     def negation(negated: int, symbol: str) -> Arcs:
         yield symbol, scope(negated, symbol, "negator"), weights.negated if negated and symbol in MARKS else 1.0
 
-    def reported_speech(state: tuple[bool, bool], symbol: str) -> Arcs:
-        quoted, reported = state
-        weight = weights.reported if (quoted or reported) and symbol in MARKS else 1.0
-        yield symbol, (not quoted, False) if symbol == "quote" else (quoted, reported or symbol == "reporter"), weight
+    def reported_speech(state: tuple[bool, str | None, int], symbol: str) -> Arcs:
+        """Only someone else's words are reported, up to the first pause after they have begun."""
+        quoted, report, speaker = state
+        weight = weights.reported if (quoted or report) and symbol in MARKS else 1.0
+        if symbol == "reporter" and not speaker:
+            report = "announced"
+        elif symbol == "quote" or symbol == "pause" and report != "announced":
+            report = None
+        elif report:
+            report = "begun"
+        speaker = SPEAKER_REACH if symbol == "speaker" else max(speaker - 1, 0)
+        yield symbol, (quoted != (symbol == "quote"), report, speaker), weight
 
     endings = {"unmarked": 0.0, "aimed": 1.0, "insult": weights.unaimed_insult, "threat": weights.unaimed_threat}
-    cascade = [
+    return [
         Transducer(None, insult, lambda _: 1.0),
         Transducer(0, threat, lambda _: 1.0),
         Transducer(("unmarked", 0), target, lambda state: endings[state[0]]),
         Transducer(0, negation, lambda _: 1.0),
-        Transducer((False, False), reported_speech, lambda _: 1.0),
+        Transducer((False, None, 0), reported_speech, lambda _: 1.0),
     ]
-    return reduce(Transducer.compose, cascade)
+
+
+@cache
+def abuse_grammar(weights: GrammarWeights) -> Transducer:
+    return reduce(Transducer.compose, abuse_cascade(weights))

@@ -29,12 +29,14 @@ def labelled_sample(
     """Distinct whole ``(text, label)`` rows, at most ``most_rows`` with at most ``most_bytes`` of text in all.
 
     They are chosen by hash, so the same input gives the same sample. Only the chosen labels travel; the corpus
-    is not shuffled. Labels that are null, or whose id is null or has no document, are left out.
+    is not shuffled. Labels that are null, or whose id is null or has no document, are left out. So is a text of over
+    a tenth of ``most_bytes``, which would crowd out the others.
     """
     known = labels.select(F.col(id_column).alias("id"), F.col(label).cast("int").alias("label")).dropna()
     chosen = bounded_sample(known.distinct(), F.xxhash64("id", "label"), most_rows)
     texts = documents.select(F.col(id_column).alias("id"), or_empty(text).alias("text"))
-    sample = texts.join(F.broadcast(chosen), "id").select("text", "label").distinct()
+    labelled = texts.join(F.broadcast(chosen), "id").where(F.octet_length("text") <= most_bytes // 10)
+    sample = labelled.select("text", "label").distinct()
     sample = store(sample.withColumns({"draw": F.xxhash64("text", "label"), "n_bytes": F.octet_length("text")}))
     sizes = sample.select("draw", "n_bytes").orderBy("draw").limit(most_rows).toArrow()
     draws = sizes["draw"].to_numpy()[np.cumsum(sizes["n_bytes"].to_numpy()) <= most_bytes]

@@ -30,6 +30,8 @@ TOKEN = re.compile(rf'{LETTER}+|[",:]')
 CLAUSE_ENDS = bytes(byte in b".!?;\n" for byte in range(256))
 # Typographic marks and the plain ones that stand for them; any other symbol beyond ASCII separates words.
 PLAIN_MARKS = {"[“”„«»]": '"', "’": "'", r"[^\x00-\x7F\pL\pM\pN]": " "}
+# A quotation that closes on its line, or else a mark that opens none, such as that for inches.
+QUOTATION_OR_STRAY_MARK = r'("[^"\n]*")|([0-9]?)"'
 # A lexicon entry that ends in a star stands for all words that begin with its letters.
 STEM_LETTERS = 5
 # Stems of these lengths are also judged as families of words, in which no one word may outweigh the others.
@@ -50,7 +52,7 @@ def _words(texts: pa.Array) -> Words:
     texts = pc.utf8_lower(texts)
     for typographic, plain in PLAIN_MARKS.items():
         texts = pc.replace_substring_regex(texts, typographic, plain)
-    return Words(texts, LETTER)
+    return Words(pc.replace_substring_regex(texts, QUOTATION_OR_STRAY_MARK, r"\1\2 "), LETTER)
 
 
 def _forms(word: str) -> list[str]:
@@ -162,6 +164,12 @@ def _family_members(counts: DataFrame) -> DataFrame:
     return counts.where(~F.col("entry").endswith("*")).withColumn("stem", F.explode(F.array_distinct(stems)))
 
 
+def _all_rows(entries: DataFrame, most_entries: int) -> list[Row]:
+    if len(rows := entries.take(most_entries + 1)) > most_entries:
+        raise ValueError(f"The labels single out over {most_entries} words; raise most_entries or significance.")
+    return rows
+
+
 def _candidates(
     counts: DataFrame, toxic_share: float | None, purity: float, significance: float, most_entries: int
 ) -> dict[str, Row]:
@@ -181,14 +189,14 @@ def _candidates(
         .where((n_toxic / n_all >= max(purity, toxic_share)) & (F.col("log_ratio") >= significance))
     )
     # A stem may be telling in both ways; the more significant one comes last and stays.
-    return {row.entry: row for row in reversed(telling.orderBy(F.desc("log_ratio"), "entry").take(most_entries))}
+    return {row.entry: row for row in reversed(_all_rows(telling.orderBy(F.desc("log_ratio"), "entry"), most_entries))}
 
 
 def _exceptions(counts: DataFrame, lexicon: Mapping[str, float], most_entries: int) -> dict[str, float]:
-    """The most frequent words that begin with an abusive stem and yet occur mostly in clean texts."""
+    """The words that begin with an abusive stem and yet occur mostly in clean texts."""
     is_harmless = F.col("n_all") - F.col("n_toxic") > F.greatest("n_toxic", F.lit(1))
     harmless = _family_members(counts).where(is_harmless & F.col("stem").isin(list(lexicon))).drop("stem").distinct()
-    return {row.entry: 0.0 for row in harmless.orderBy(F.desc("n_all"), "entry").take(most_entries)}
+    return {row.entry: 0.0 for row in _all_rows(harmless.orderBy("entry"), most_entries)}
 
 
 def _votes(texts: pa.Array, candidates: dict[str, Row]) -> pa.Array:
@@ -247,9 +255,10 @@ def fit_toxicity(
 
     The model is fitted on a sample of at most ``sample_rows`` whole texts of at most ``sample_bytes`` in all. A
     word or stem is a candidate if at least ``purity`` of its documents are toxic and the log-likelihood ratio
-    against chance reaches ``significance``. The toxic texts elect the lexicon from the ``most_entries`` most
-    significant. Harmless words are exempted from its stems, and ``known_words`` are added to it. Other labels and
-    nulls are ignored, and copies of a text count once. Without labels the defaults stay.
+    against chance reaches ``significance``. The toxic texts elect the lexicon from all candidates. Harmless words are
+    exempted from its stems, and ``known_words`` are added to it. More than ``most_entries`` candidates or exemptions
+    raise a ValueError. Other labels and nulls are ignored, and copies of a text count once. A text that would fill
+    over a tenth of the sample is not learned from. Without labels the defaults stay.
     """
     binary = labels.where(F.col(label).cast("int").isin(0, 1))
     with steps(documents.sparkSession) as store:

@@ -2,7 +2,8 @@
 
 import pytest
 
-from quorate.llm.abuse_grammar import GrammarWeights
+from quorate.llm.abuse_grammar import CLASSES, MARKS, GrammarWeights, abuse_cascade, abuse_grammar
+from quorate.llm.fitting import labelled_sample
 from quorate.llm.toxicity import ToxicityModel, fit_toxicity, score_toxicity
 from tests.llm.corpora import ODD_TEXTS, collect_with_extras, documents_of, prose, with_odd_rows
 
@@ -21,6 +22,13 @@ EVIDENCE = {
     "“Go. You idiot” was on the wall": W.reported,
     '"Hello" to you idiot': 1.0,
     "They said you are not an idiot": W.reported * W.negated,
+    "They said: you idiot": W.reported,
+    "They said so, but you are an idiot": 1.0,
+    "I told you, you are an idiot": 1.0,
+    "I said it and I will kill you": 1.0,
+    'My 5" screen broke. You are an idiot. I will kill you.': 2.0,
+    'It is 5" wide. You idiot. It is 7" high': 1.0,
+    'Never "closed. You idiot': 1.0,
     "I'll kill you": 1.0,
     "I will never kill you": W.negated,
     "That could hurt you": W.threat_without_intent,
@@ -41,6 +49,31 @@ def test_clauses_are_weighed_by_their_grammar(spark):
     assert found["You were there. An idiot spoke."][2] == [{"text": "an idiot spoke", "weight": W.unaimed_insult}]
 
 
+def test_the_composed_grammar_equals_listing_every_path_through_its_five_parts(rng):
+    def outputs(transducer, symbols):
+        paths = [((), 0, 1.0)]
+        for symbol in symbols:
+            arcs = ((path, arc) for path in paths for arc in transducer.arcs[path[1]][symbol])
+            paths = [((*text, output), state, so_far * weight) for (text, _, so_far), (output, state, weight) in arcs]
+        return [(text, so_far * transducer.finals[state]) for text, state, so_far in paths]
+
+    cascade = abuse_cascade(W)
+    for _ in range(2_000):
+        clause = [(rng.choice(CLASSES), rng.random()) for _ in range(rng.randint(0, 12))]
+        readings = [([symbol for symbol, _ in clause], 1.0)]
+        for part in cascade:
+            readings = [(text, so_far * weight) for given, so_far in readings for text, weight in outputs(part, given)]
+        marked = (weight * clause[n][1] for text, weight in readings for n, mark in enumerate(text) if mark in MARKS)
+        assert abuse_grammar(W).weigh(clause) == pytest.approx(sum(marked))
+
+
+def test_a_huge_labelled_text_costs_the_sample_only_itself(spark):
+    documents = documents_of(spark, [(n, str(n) * (1 if n % 20 else 2_000)) for n in range(100)])
+    labels = spark.createDataFrame([(n, 0) for n in range(100)], LABELS)
+    names = {"id_column": "doc_id", "text": "text", "label": "toxic"}
+    assert labelled_sample(documents, labels, lambda rows: rows, **names, most_rows=100, most_bytes=1_000).count() == 95
+
+
 def test_the_lexicon_is_learned_and_holds_on_unseen_documents(spark, rng):
     def text(is_toxic):
         rude = rng.sample(["wretch", "wretches", "ölgötze", "lout", "oaf"], 2) if is_toxic else []
@@ -63,6 +96,8 @@ def test_a_family_of_rare_insults_is_learned_despite_a_frequent_harmless_member(
     model = fit_toxicity(documents_of(spark, list(enumerate(texts))), labels)
     unseen = score_toxicity(documents_of(spark, [(1, "You grubworm"), (2, "Your grubstake")]), model)
     assert {n: score >= 0.5 for n, score in collect_with_extras(unseen, "doc_id", "score")} == {1: True, 2: False}
+    with pytest.raises(ValueError, match="most_entries"):
+        fit_toxicity(documents_of(spark, list(enumerate(texts))), labels, most_entries=1)
 
 
 def test_without_rows_the_defaults_stay(spark, no_documents):
