@@ -38,6 +38,8 @@ CONTENT_LENGTH = re.compile(rb"^content-length:\s*(\d+)", re.IGNORECASE | re.MUL
 ROW_BYTES = 1024 * 1024
 # Zstandard learns from the beginnings of its samples, so a long record contributes only this much.
 SAMPLE_BYTES = 16 * 1024
+# It refuses to train on fewer.
+LEAST_SAMPLES = 7
 
 
 def _hashed(pages: DataFrame, id_column: str, url: str, html: str) -> DataFrame:
@@ -95,10 +97,9 @@ def _record(original: Column, date: str) -> Column:
 
 def _train(samples: list[bytes], size: int, level: int) -> bytes:
     """A dictionary for records like these, or none if they are too few to learn from."""
-    try:
-        return zstandard.train_dictionary(size, samples, k=1024, d=8, level=level).as_bytes()
-    except zstandard.ZstdError:
+    if len(samples) < LEAST_SAMPLES:
         return b""
+    return zstandard.train_dictionary(size, samples, k=1024, d=8, level=level).as_bytes()
 
 
 def _compress(
@@ -145,8 +146,9 @@ def write_warc(
     has an id. Null markup is an empty payload. A null or empty address is written as ``about:blank``, and white
     space in an address is percent-encoded.
 
-    The dictionary is built from at most ``sample_rows`` of the records. If they are too few for that, as for an
-    empty table, the files have no dictionary frame. Files are closed at about ``file_megabytes``.
+    The dictionary is built from at most ``sample_rows`` of the records. With fewer than seven, as for an empty
+    table, the files have no dictionary frame. Files are closed at about ``file_megabytes`` and keep the names that
+    Spark gives them; see ``name_archives`` for tools that go by the ending.
     """
     spark, hashed = pages.sparkSession, _hashed(pages, id_column, url, html)
     date = (captured_at or datetime.now(UTC)).astimezone(UTC).strftime("%Y-%m-%dT%H:%M:%SZ")
@@ -167,6 +169,10 @@ def write_warc(
         frames = matched.select(_record(F.col("original"), date).alias("record")).mapInArrow(compress, "frames binary")
         sink = frames.select(F.col("frames").cast("string")).write.option("maxRecordsPerFile", file_megabytes)
         sink.text(folder, compression="none", lineSep=EMPTY_FRAME)
+
+
+def name_archives(spark: SparkSession, folder: str) -> None:
+    """Give written archives the ending ``.warc.zst``, one by one. After a stop, call it again."""
     for name in filesystem.children(spark, folder):
         if name.endswith(".txt"):
             filesystem.rename(spark, f"{folder}/{name}", f"{folder}/{name.removesuffix('.txt')}{EXTENSION}")

@@ -6,7 +6,7 @@ from pathlib import Path
 import pytest
 import zstandard
 
-from quorate.llm.warc import read_warc, write_warc
+from quorate.llm.warc import name_archives, read_warc, write_warc
 from tests.comparison import in_order, rows_of
 from tests.llm.corpora import documents_of, prose
 
@@ -31,6 +31,7 @@ def test_every_file_has_the_dictionary_and_every_record_a_frame(spark, rng, outp
     layout = prose(rng, 150)
     rows = [(n, f"http://site.example/{n}", f"<nav>{layout}</nav><p>{prose(rng, 30)}</p>") for n in range(300)]
     write_warc(documents_of(spark, rows, PAGES), output, dictionary_bytes=8_000, file_megabytes=2)
+    name_archives(spark, output)
     files, n_records = [path for path in Path(output).glob("*.warc.zst")], 0
     assert len(files) > 4
     for path in files:
@@ -64,6 +65,11 @@ def test_large_copies_revisit_the_last_and_odd_rows_come_back(spark, output, no_
     assert rows_of(read_warc(spark, output).drop("url", "record_id")) == in_order(expected)
 
 
+def test_a_dictionary_that_cannot_be_trained_is_an_error(spark, output):
+    with pytest.raises(zstandard.ZstdError):
+        write_warc(documents_of(spark, [(n, None, "x") for n in range(7)], PAGES), output, dictionary_bytes=1)
+
+
 def test_an_empty_table_gives_an_empty_archive_that_is_not_overwritten(spark, output):
     write_warc(documents_of(spark, [], PAGES), output)
     assert read_warc(spark, output).count() == 0
