@@ -36,7 +36,8 @@ def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
     Each line stays in the first text that has it. Otherwise a document with many near copies would lose all its
     lines in all of them, before the next stage could keep one. Its near copies keep its passages too, so that the
-    next stage still knows them for copies.
+    next stage still knows them for copies. Null and empty texts pass unchanged, repeated rows count as one text and
+    fare alike, and long texts are read whole.
     """
     texts = docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("doc"))
     cleaned = drop_recurring_lines(texts, keep_first=True)
@@ -47,18 +48,30 @@ def remove_recurring_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each group of exact and near copies."""
+    """Keep the document with the smallest id of each group of exact and near copies.
+
+    Whole texts are compared, and those without words, null ones included, are copies of no other document. A repeated
+    row is kept once, and of rows that tie on the id the hash of the text decides.
+    """
     return drop_near_duplicates(docs)
 
 
 def remove_contaminated(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that hold a passage of a benchmark item."""
+    """Drop the documents that hold a passage of a benchmark item anywhere in their text.
+
+    Each row is judged alone, so repeated rows fare alike. Null and empty texts have no words and stay.
+    """
     marked = find_contamination(_wrapped(docs), read_table(spark, sf_dir, "benchmark"), text="doc.text")
     return marked.where(F.size("hit_words") == 0).select("doc.*")
 
 
 def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Replace each text by its sampled segmentations, and say whether all of them decode to it."""
+    """Replace each text by its sampled segmentations, and say whether all of them decode to it.
+
+    They come as ``samples`` and ``round_trip``, in place of any columns of those names. A null or empty text has one
+    segmentation without pieces, and repeated rows get the same ones. A long text is encoded whole, by one task, whose
+    memory grows with it.
+    """
     return sample_segmentations(docs, load_vocabulary()).drop("text")
 
 
