@@ -9,6 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorate.functions.text import first_that_applies
+from quorate.operators.bloom import might_match
 from quorate.schemas import SMALLINT, TableSpec
 
 SMALLINT_RANGE = (-32_768, 32_767)
@@ -76,7 +77,17 @@ def count_on_each_side(key: Sequence[str], **sides: DataFrame) -> DataFrame:
     return reduce(DataFrame.union, tagged).groupBy(*key).agg(*counts)
 
 
+def differences(before: DataFrame, after: DataFrame) -> DataFrame:
+    """Each distinct row that two tables do not hold equally often, with the counts ``n_before`` and ``n_after``."""
+    counts = count_on_each_side(before.columns, n_before=before, n_after=after)
+    return counts.where(F.col("n_before") != F.col("n_after"))
+
+
 def key_violations(stored: DataFrame, incoming: DataFrame, key: Sequence[str]) -> DataFrame:
-    """The keys that stored and incoming rows together hold more than once, with each side's count."""
-    counts = count_on_each_side(key, n_stored=stored, n_incoming=incoming)
-    return counts.where(F.col("n_stored") + F.col("n_incoming") > 1)
+    """The incoming keys that stored and incoming rows together hold more than once, with each side's count.
+
+    A Bloom filter of the incoming keys keeps nearly all other stored rows out of the shuffle. To check a stored table
+    by itself, give it as the incoming one.
+    """
+    counts = count_on_each_side(key, n_stored=might_match(stored, incoming, key), n_incoming=incoming)
+    return counts.where((F.col("n_incoming") > 0) & (F.col("n_stored") + F.col("n_incoming") > 1))

@@ -12,6 +12,8 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from quorate.operators import agreement
+from quorate.operators.bloom import might_match
+from quorate.operators.constraints import key_violations
 from quorate.operators.fuzzy import join_within_edits
 from quorate.operators.ordered import earliest, latest, with_position, with_previous, with_stretch
 from quorate.operators.skew import fits_broadcast, hot_keys, join_sized, join_skewed, planned_bytes, with_group_totals
@@ -169,3 +171,16 @@ def test_the_edit_join_misses_nothing(spark, most_edits):
     found = join_within_edits(probes, targets, ["group"], "probe", "target", most_edits)
     measured = ((probe, target, edit_distance(probe, target)) for probe in texts for target in texts)
     assert set(rows_of(found, "probe", "target", "distance")) == {row for row in measured if row[2] <= most_edits}
+
+
+@pytest.mark.parametrize("n_words, most_passing", [(2**20, 310), (64, 3_000), (1, 100_000)])
+def test_a_bloom_filter_loses_no_match_and_passes_few_others(spark, no_broadcast, n_words, most_passing):
+    rows = spark.range(100_000).selectExpr("id", "nullif(string(id % 3), '0') AS name")
+    keys = rows.where("id < 300").withColumn("id", F.col("id").cast("int"))
+    passing = might_match(rows, keys, ["id", "name"], n_words)
+    assert passing.where("id < 300").count() == 300 <= passing.count() <= most_passing
+
+
+def test_key_violations_are_exact_behind_the_filter(spark):
+    stored, incoming = spark.range(100_000), spark.createDataFrame([(7,), (-1,), (-2,), (-2,)], "id long")
+    assert rows_of(key_violations(stored, incoming, ["id"])) == [(-2, 0, 2), (7, 1, 1)]
