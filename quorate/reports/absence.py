@@ -21,11 +21,11 @@ def absence_ranking(tallies: DataFrame, roster: DataFrame) -> DataFrame:
     Counts are matched by name alone, so someone with two different roster rows appears four times.
     """
     absences = tallies.where(is_absent()).select(*PERSON, "n")
-    return (
-        roster.join(absences, PERSON, "left")
-        .select(*SEAT, zero_fill("n").alias("absences"))
-        .orderBy("chamber_id", F.desc("absences"), F.asc_nulls_last("member"), "party", "district")
-    )
+    return most_absent_first(roster.join(absences, PERSON, "left").select(*SEAT, zero_fill("n").alias("absences")))
+
+
+def most_absent_first(ranking: DataFrame) -> DataFrame:
+    return ranking.orderBy("chamber_id", F.desc("absences"), F.asc_nulls_last("member"), "party", "district")
 
 
 def daily_attendance(ballots: DataFrame) -> DataFrame:

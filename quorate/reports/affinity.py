@@ -15,7 +15,7 @@ from quorate.functions.names import precedes
 from quorate.functions.ratios import mean_percent, percent, share
 from quorate.functions.votes import is_present
 from quorate.operators.agreement import both_directions, partial_pair_counts
-from quorate.operators.skew import fits_broadcast, join_shuffled, join_skewed, measure_together, pieces_of_key
+from quorate.operators.skew import join_shuffled, join_sized, join_skewed, measure_together, pieces_of_key
 from quorate.reports.view import roll_call_repeats
 from quorate.schemas import PERSON, ROLL_CALL
 from quorate.session import run_together
@@ -83,19 +83,17 @@ def explode_committees(rows: DataFrame) -> DataFrame:
 def pair_agreement(roll_calls: DataFrame, roster: DataFrame) -> DataFrame:
     """Shared and agreeing roll calls of every two listed members; per ``committee`` if the roll calls have one.
 
-    Parties are attached to pairs, not ballots, and before the partial counts are added up, so that a later
-    filter on a party spares the other pairs that shuffle. Pair rows are shuffled only once: a roster too large to
-    broadcast is paired within its chambers first, and the sums are then taken where that join leaves them.
+    Parties are attached to pairs, not ballots. A roster that can be broadcast is joined before the partial counts are
+    added up, so that a later filter on a party spares the other pairs that shuffle. A larger one is joined to each
+    side in turn, and the sums are taken where the second join leaves the rows. Seats are never paired with each
+    other, so members who do not vote, or do not meet, cost only their own rows.
     """
     by = [name for name in ("chamber_id", "committee") if name in roll_calls.columns]
     seats = roster.groupBy(*PERSON, "party").count()
     pairs = partial_pair_counts(roll_calls, by).withColumnsRenamed({"a": "a_member", "b": "b_member"})
-    a, b = (seats.toDF("chamber_id", f"{side}_member", f"{side}_party", f"{side}_copies") for side in "ab")
-    if fits_broadcast(roster):
-        pairs = pairs.join(F.broadcast(a), ["chamber_id", "a_member"]).join(F.broadcast(b), ["chamber_id", "b_member"])
-    else:
-        seat_pairs = a.join(b.hint("merge"), "chamber_id").where(F.col("a_member") < F.col("b_member"))
-        pairs = pairs.join(seat_pairs.hint("merge"), ["chamber_id", "a_member", "b_member"])
+    for side in "ab":
+        named = seats.toDF("chamber_id", f"{side}_member", f"{side}_party", f"{side}_copies")
+        pairs = join_sized(pairs, named, ["chamber_id", f"{side}_member"], summary_of=roster)
     copies = F.col("a_copies") * F.col("b_copies")
     totals = (F.sum(F.col(name).cast("bigint") * copies).alias(f"n_{name}") for name in ("shared", "agreed"))
     return pairs.groupBy(*by, *A_SIDE, *B_SIDE).agg(*totals).withColumn("rate", F.col("n_agreed") / F.col("n_shared"))
@@ -142,7 +140,11 @@ def _closest_party(party_means: DataFrame, *by: str) -> DataFrame:
 def member_affinity(pairs: DataFrame, party: str, *, symmetric: bool = False) -> DataFrame:
     """Each outsider's highest agreement with any member of the focus party."""
     best = cross_party_pairs(pairs, party, symmetric=symmetric).groupBy(*PERSON, "party").agg(_best_percent())
-    return best.orderBy("chamber_id", F.desc("agreement_pct"), "member", "party")
+    return closest_member_first(best)
+
+
+def closest_member_first(report: DataFrame) -> DataFrame:
+    return report.orderBy("chamber_id", F.desc("agreement_pct"), "member", "party")
 
 
 def member_affinity_all_parties(pairs: DataFrame) -> DataFrame:
@@ -168,11 +170,12 @@ def party_agreement_by_committee(pairs: DataFrame, party: str, *, symmetric: boo
 def committee_affinity(pairs: DataFrame, party: str, *, symmetric: bool = False) -> DataFrame:
     """The party closest to the focus party on each committee's measures, least agreement first."""
     means = party_agreement_by_committee(pairs, party, symmetric=symmetric)
-    return (
-        _closest_party(means, "chamber_id", "committee")
-        .select("chamber_id", committee_label(F.col("committee")).alias("committee"), "party", "agreement_pct")
-        .orderBy("chamber_id", "agreement_pct", F.asc_nulls_last("committee"), "party")
-    )
+    closest, label = _closest_party(means, "chamber_id", "committee"), committee_label(F.col("committee"))
+    return least_agreement_first(closest.select("chamber_id", label.alias("committee"), "party", "agreement_pct"))
+
+
+def least_agreement_first(report: DataFrame) -> DataFrame:
+    return report.orderBy("chamber_id", "agreement_pct", F.asc_nulls_last("committee"), "party")
 
 
 def committee_affinity_all_parties(pairs: DataFrame) -> DataFrame:
