@@ -25,7 +25,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
         elif option.default is False:
             parser.add_argument(flag, action="store_true")
         elif option.default is None:
-            parser.add_argument(flag)
+            parser.add_argument(flag, type=int if option.annotation == "int | None" else str)
         else:
             parser.add_argument(flag, type=type(option.default), default=option.default, help="default: %(default)s")
     parser.add_argument("--save", metavar="FOLDER", help="write the whole result here instead of showing a preview")

@@ -2,18 +2,17 @@
 
 from __future__ import annotations
 
-import dataclasses
-
 from pyspark.sql import DataFrame, SparkSession
 
 from quorate import filesystem, schemas
 from quorate.functions.votes import FOCUS_PARTY
-from quorate.plans import build, ingest, load, publish, recurring
+from quorate.plans import build, ingest, publish, recurring, upkeep
+from quorate.plans.corrections import propagate, read_corrections
 from quorate.session import materialize
 from quorate.sources.archive import Archive
 from quorate.storage.database import Database, credentials
 from quorate.storage.sitting_folders import SittingFolders
-from quorate.storage.store import DEFAULT_BUCKETS, Store
+from quorate.storage.store import Store, existing_store
 from quorate.streaming.agreement import PairAgreement
 from quorate.streaming.attendance import AbsenceCounts, WeeklyTurnout
 from quorate.streaming.feeds import Feed, catch_up
@@ -37,27 +36,41 @@ def load_store(
     party: str = FOCUS_PARTY,
     ingested: str | None = None,
     corrections: bool = False,
-    buckets: int = DEFAULT_BUCKETS,
+    part_rows: int | None = None,
 ) -> DataFrame:
     """Load the roster and all staged lines into the store at ``output``, and renew its view and main reports.
 
     With ``ingested``, the output folder of ``update``, its ballots are loaded instead of the staged lines. A line
     that contradicts a stored vote is quarantined, or with ``corrections`` replaces it. The result counts the verdicts.
-    A new store cuts each month of ballots into ``buckets`` parts; aim at some hundred megabytes in each.
+    Tables are cut into parts of at most ``part_rows`` rows; aim at some hundred megabytes in each.
     """
     if ingested and corrections:
         raise ValueError("Corrections need staged lines, which say when they were received.")
     if ingested and not filesystem.exists(spark, SittingFolders(spark, ingested).path):
         raise FileNotFoundError(f"No sittings have been ingested into {ingested}.")
-    archive, store = Archive(spark, data_dir), Store(spark, output, buckets)
-    built = build.staged_build(archive)
-    if ingested:
-        built = dataclasses.replace(built, lines=materialize(SittingFolders(spark, ingested).read(), "gathered-lines"))
-    load.load_roster(store, archive.roster)
-    verdicts = recurring.load_build(store, built, term, party, corrections=corrections)
+    archive, store = Archive(spark, data_dir), Store(spark, output, part_rows)
+    lines = materialize(SittingFolders(spark, ingested).read(), "gathered-lines") if ingested else None
+    built = build.staged_build(archive, lines)
+    verdicts = recurring.load_build(store, built, archive.roster, term, party, corrections=corrections)
     return verdicts.groupBy("action" if corrections else "status").count()
 
 
+def correct_store(spark: SparkSession, store_dir: str, *, corrections_dir: str) -> DataFrame:
+    """Apply a folder of corrections to a store's tables, view and reports; count the view rows that each alters.
+
+    The folder holds any of names, votes, results, referrals, roster, withdrawn_ballots and withdrawn_results, each as
+    ``.csv`` or ``.parquet``.
+    """
+    store = existing_store(spark, store_dir)
+    return propagate(store, read_corrections(spark, corrections_dir), upkeep.report_party(store) or FOCUS_PARTY)
+
+
+def retired_folders(spark: SparkSession, store_dir: str) -> DataFrame:
+    """List the folders of a store that newer versions have replaced, for a clean-up job to delete."""
+    paths = existing_store(spark, store_dir).retired_folders()
+    return spark.createDataFrame([(path,) for path in paths], "path string")
+
+
 def publish_store(
     spark: SparkSession,
     store_dir: str,
@@ -67,8 +80,8 @@ def publish_store(
     password_variable: str | None = None,
     connections: int = 8,
 ) -> DataFrame:
-    """Copy a store's four tables to the database at a JDBC ``url``, or else to CSV in its ``export`` folder."""
-    tables = Store(spark, store_dir).as_input()
+    """Mirror a store's four tables in the database at a JDBC ``url``, or else as CSV in its ``export`` folder."""
+    tables = Archive(spark, existing_store(spark, store_dir).manifest.folder)
     if url is None:
         return publish.export_tables(tables, store_dir)
     database = Database(spark, url, credentials(user, password_variable), connections)
@@ -98,4 +111,4 @@ def follow(spark: SparkSession, landing_dir: str, *, output: str, table: str) ->
     return job.read()
 
 
-COMMANDS = {command.__name__: command for command in (update, load_store, publish_store, follow)}
+COMMANDS = {job.__name__: job for job in (update, load_store, correct_store, publish_store, retired_folders, follow)}

@@ -12,11 +12,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorate.functions.ratios import zero_fill
-from quorate.operators.constraints import accepted, rejected
-from quorate.operators.skew import join_sized
+from quorate.operators.constraints import rejected
+from quorate.operators.skew import join_shuffled, join_sized
+from quorate.plans.listings import Listings
 from quorate.schemas import BIGINT, DATE, SITTING, columns
 from quorate.session import materialize, run_together
-from quorate.sources.index_pages import failed_fetches, index_rows
 from quorate.sources.pdf import Decoder, decode_documents, decode_pdf, pdf_pages
 from quorate.sources.sheets import parse_sheets, sheet_ballots, sheet_rejects, text_pages
 from quorate.storage.batches import BATCH, BatchTable, on_dates_of
@@ -44,18 +44,9 @@ def corrected_editions(documents: DataFrame) -> DataFrame:
 
 
 def _listed_first_editions(index_pages: DataFrame, documents: DataFrame, output: str, strict: bool) -> DataFrame:
-    rows, _ = run_together(
-        documents.sparkSession,
-        lambda: materialize(index_rows(index_pages), "index-rows"),
-        lambda: quarantine(failed_fetches(index_pages), output, "index_pages", strict=strict),
-    )
-    sittings = accepted(rows).select(*SITTING)
-    listed, _ = run_together(
-        documents.sparkSession,
-        lambda: join_sized(first_editions(documents), sittings.distinct(), SITTING, "left_semi", summary_of=sittings),
-        lambda: quarantine(rejected(rows), output, "index_rows", strict=strict),
-    )
-    return listed
+    sittings = Listings(documents.sparkSession, output).update(index_pages, strict=strict).select(*SITTING)
+    # Choosing the editions has already shuffled them by sitting, so a broadcast would save nothing.
+    return join_shuffled(first_editions(documents), sittings, SITTING, "left_semi")
 
 
 def write_editions(

@@ -11,13 +11,14 @@ from pyspark.sql import DataFrame
 
 from quorate import filesystem, schemas
 from quorate.functions.votes import FOCUS_PARTY
-from quorate.plans import build, ingest, load
-from quorate.plans.stored_view import REPORTS, read_report, read_view, stacked_reports, store_reports, store_view
+from quorate.plans import build, ingest, load, upkeep
+from quorate.plans.name_repair import corrected_build
+from quorate.plans.stored_view import REPORTS, read_report, stacked_reports
 from quorate.session import materialize, run_together
 from quorate.sources.archive import Archive
 from quorate.storage.csv_files import export_csv
 from quorate.storage.sitting_folders import SittingFolders
-from quorate.storage.snapshots import save_snapshot
+from quorate.storage.snapshots import read_snapshot, save_snapshot
 from quorate.storage.store import Store
 
 INPUTS = (
@@ -49,7 +50,7 @@ class Project:
         inputs = {"input": self.archive.fingerprint(*INPUTS), "strict": self.strict}
         self._stage("ingest", self._ingest, **inputs)
         self._stage("tables", self._load_tables, **inputs, term=self.term)
-        self._stage("view", partial(store_view, self.store.as_input(), self.output), **inputs, term=self.term)
+        self._stage("view", partial(upkeep.rebuild_view, self.store), **inputs, term=self.term)
         self._stage("reports", self._write_reports, **inputs, term=self.term, party=self.party)
         self._stage("export", self._export, **inputs, term=self.term, party=self.party)
         return stacked_reports(self.archive.spark, self.output)
@@ -78,14 +79,16 @@ class Project:
     def _load_tables(self) -> None:
         spark, store = self.archive.spark, self.store
         lines = materialize(SittingFolders(spark, self.output).read(), "gathered-lines")
-        referred = spark.read.parquet(f"{self.output}/referred_measures")
-        build.write_build(build.Build(lines, referred, self.archive.name_aliases), store, self.term, strict=self.strict)
-        store.roster.replace(self.archive.roster)
+        referred = read_snapshot(spark, self.output, "referred_measures")
+        built = corrected_build(store, build.Build(lines, referred, self.archive.name_aliases))
+        with store.transaction():
+            build.write_build(built, store, self.term, strict=self.strict)
+            store.roster.replace(self.archive.roster)
         violations = load.key_violations(store.ballots.read(), store.results.read())
         save_snapshot(violations, f"{self.output}/reports", "key_violations")
 
     def _write_reports(self) -> None:
-        store_reports(read_view(self.archive.spark, self.output), self.store.roster.read(), self.party, self.output)
+        upkeep.refresh_reports(self.store, self.party)
 
     def _export(self) -> None:
         exports = {table.spec.name: table.read() for table in self.store.tables}

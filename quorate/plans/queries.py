@@ -1,43 +1,66 @@
 """The jobs, each run from start to end on a folder of input tables and returning an account of its work.
 
 Each takes an ``output`` folder and otherwise uses a new one in the shared scratch space. The loads work on the
-store in that folder. If it lacks their table, they first copy the given one there, which is never touched itself.
+store in that folder. If it lacks their table, they first copy the given one there, which is never touched itself. If
+it has a view, reports or SQL names, these follow.
 """
 
 from __future__ import annotations
 
 import uuid
-from functools import partial, reduce
+from collections.abc import Iterator
+from contextlib import contextmanager
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorate.functions.votes import FOCUS_PARTY
-from quorate.plans import build, coverage, ingest, load, publish, recurring, revisions, stored_view
+from quorate.plans import (
+    build,
+    corrections,
+    coverage,
+    ingest,
+    load,
+    name_repair,
+    publish,
+    recurring,
+    revisions,
+    stored_view,
+    upkeep,
+)
 from quorate.plans.build import DEFAULT_TERM, Build, staged_build
 from quorate.plans.project import Project
-from quorate.reports.names import name_match_candidates
 from quorate.reports.view import VIEW_ORDER
-from quorate.schemas import BIGINT, MEASURES, PERSON, ROSTER, TEXT, TIME, VOTES_SCHEMA, columns
-from quorate.session import run_together, scratch_folder
+from quorate.schemas import MEASURES, NAME_ALIASES, NAME_CORRECTIONS, ROSTER, TIME
+from quorate.session import no_rows, run_together, scratch_folder
 from quorate.sources import ballot_files, measure_pages
 from quorate.sources.archive import Archive
 from quorate.sources.pdf import read_pdf_folder
 from quorate.storage.csv_files import export_csv, read_foreign_csv
 from quorate.storage.database import Database, credentials, embedded_database_url
-from quorate.storage.store import DEFAULT_BUCKETS, Store, StoredTable, register_table
+from quorate.storage.parts import PartedTable
+from quorate.storage.store import Store, existing_store
 
 
 def _before(rows: DataFrame, column: str, time: str) -> DataFrame:
     return rows.where(F.col(column) < F.lit(time).cast(TIME))
 
 
-def _build_beside_copy(archive: Archive, table: StoredTable) -> Build:
+def _build_beside_copy(archive: Archive, table: PartedTable) -> Build:
     """Build the staged lines while the table that they are meant for is copied from the archive, if it is new."""
     built, _ = run_together(archive.spark, lambda: staged_build(archive), lambda: load.seed(table, archive))
     return built
 
 
+@contextmanager
+def _changing(spark: SparkSession, output: str | None, label: str, part_rows: int | None = None) -> Iterator[Store]:
+    """The store in ``output``, or a new one, whose view and reports follow what the block does to its tables."""
+    store = Store(spark, output or scratch_folder(spark, label), part_rows)
+    yield store
+    upkeep.catch_up(store)
+
+
 def ingest_sittings(
     spark: SparkSession, data_dir: str, *, output: str | None = None, strict: bool = False
 ) -> DataFrame:
@@ -136,10 +159,24 @@ def sitting_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     return coverage.sitting_coverage(Archive(spark, data_dir))
 
 
-def _roster_file(archive: Archive, roster_csv: str | None, output: str) -> DataFrame:
+def _roster_file(archive: Archive, roster_csv: str | None) -> DataFrame:
     if roster_csv:
         return read_foreign_csv(archive.spark, ROSTER.schema, roster_csv)
-    return export_csv(archive.roster, f"{output}/export", "roster")
+    return export_csv(archive.roster, scratch_folder(archive.spark, "csv-files"), "roster")
+
+
+def _ballot_files(archive: Archive, csv_root: str | None, written_before: str | None = None) -> DataFrame:
+    """The files below ``csv_root``, or else the archived ones laid out as such, optionally only the earlier ones."""
+    if csv_root:
+        files = ballot_files.read_ballot_files(archive.spark, csv_root)
+        return _before(files, "written_at", written_before) if written_before else files
+    archived = _before(archive.ballot_files, "written_at", written_before) if written_before else archive.ballot_files
+    return ballot_files.restore_files(archived, scratch_folder(archive.spark, "csv-files"))
+
+
+def _namespace(store_dir: str | None) -> str:
+    """A trial store gets a suffix, so that it cannot take over the names of a real one."""
+    return "roll_calls" if store_dir else f"roll_calls_{uuid.uuid4().hex[:8]}"
 
 
 def load_roster(
@@ -149,10 +186,10 @@ def load_roster(
 
     The file is ``roster_csv``, or else one that is written from the roster table.
     """
-    store = Store(spark, output or scratch_folder(spark, "roster-load"))
-    incoming = _roster_file(Archive(spark, data_dir), roster_csv, store.folder)
-    load.load_roster(store, incoming)
-    return load.load_roster(store, incoming)
+    incoming = _roster_file(Archive(spark, data_dir), roster_csv)
+    with _changing(spark, output, "roster-load") as store:
+        load.load_roster(store, incoming)
+        return load.load_roster(store, incoming)
 
 
 def load_ballot_folders(
@@ -164,69 +201,145 @@ def load_ballot_folders(
     roster_csv: str | None = None,
     term: int = DEFAULT_TERM,
     party: str = FOCUS_PARTY,
-    buckets: int = DEFAULT_BUCKETS,
+    part_rows: int | None = None,
     first_load_before: str = "2023-01-01",
 ) -> DataFrame:
     """Load the chambers' CSV folders and a roster file into a lasting store, renew its reports, and return its view.
 
-    The files are those in ``<csv_root>/<chamber id>``. Without that, the archived files are laid out and loaded in
-    two steps: those written before ``first_load_before``, and then all.
+    The files are those in ``<csv_root>/<chamber id>``, of which only new and changed ones are parsed. Without that,
+    the archived files are laid out and loaded in two steps: those written before ``first_load_before``, and then all.
     """
-    archive, store = Archive(spark, data_dir), Store(spark, output or scratch_folder(spark, "store"), buckets)
-    roster, lookups = _roster_file(archive, roster_csv, store.folder), staged_build(archive)
-    if csv_root:
-        deliveries = [ballot_files.read_ballot_files(spark, csv_root)]
+    archive, store = Archive(spark, data_dir), Store(spark, output or scratch_folder(spark, "store"), part_rows)
+    roster, referred = _roster_file(archive, roster_csv), build.saved_referrals(archive)
+    for written_before in [None] if csv_root else [first_load_before, None]:
+        files = _ballot_files(archive, csv_root, written_before)
+        recurring.load_files(store, files, roster, referred, archive.name_aliases, term, party)
+    return store.view.read()
+
+
+def keep_name_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    csv_root: str | None = None,
+    roster_csv: str | None = None,
+    corrections_csv: str | None = None,
+    namespace: str | None = None,
+    term: int = DEFAULT_TERM,
+    party: str = FOCUS_PARTY,
+    part_rows: int | None = None,
+    first_load_before: str = "2023-01-01",
+) -> DataFrame:
+    """Load the early files as printed, repair their names, load all files, and show each voter after each stage.
+
+    The corrections are those in ``corrections_csv``, or else the name aliases. Only the repair is given them: the
+    second load finds them in the store. Ballots and view rows are counted by their SQL names, registered once.
+    """
+    archive, store = Archive(spark, data_dir), Store(spark, output or scratch_folder(spark, "store"), part_rows)
+    roster, referred = _roster_file(archive, roster_csv), build.saved_referrals(archive)
+    namespace, stages = namespace or _namespace(output), []
+
+    def load_files(written_before: str | None = None) -> None:
+        files = _ballot_files(archive, csv_root, written_before)
+        recurring.load_files(store, files, roster, referred, no_rows(spark, NAME_ALIASES.schema), term, party)
+
+    def take_stock(stage: str) -> None:
+        ranking = stored_view.read_report(spark, store.folder, "absence_ranking")
+        stages.append(publish.member_totals(spark, namespace, ranking).select(F.lit(stage).alias("stage"), "*"))
+
+    load_files(first_load_before)
+    store.create_tables(namespace)
+    take_stock("loaded")
+    if corrections_csv:
+        name_repair.repair_names(store, read_foreign_csv(spark, NAME_CORRECTIONS.schema, corrections_csv))
     else:
-        archived = [_before(archive.ballot_files, "written_at", first_load_before), archive.ballot_files]
-        deliveries = (ballot_files.restore_files(files, scratch_folder(spark, "csv-files")) for files in archived)
-    for files in deliveries:
-        recurring.load_files(store, files, roster, lookups, term, party)
-    return stored_view.read_view(spark, store.folder)
+        name_repair.repair_names(store, name_repair.as_corrections(archive.name_aliases))
+    upkeep.catch_up(store)
+    take_stock("repaired")
+    load_files()
+    take_stock("reloaded")
+    return reduce(DataFrame.union, stages)
 
 
 def reload_measures(
     spark: SparkSession, data_dir: str, *, output: str | None = None, term: int = DEFAULT_TERM
 ) -> DataFrame:
     """Replace the stored measures by the newly built ones and report what changed."""
-    store = Store(spark, output or scratch_folder(spark, "measures-load"))
-    return load.reload_measures(store, _build_beside_copy(Archive(spark, data_dir), store.measures).measures(term))
+    with _changing(spark, output, "measures-load") as store:
+        return load.reload_measures(store, _build_beside_copy(Archive(spark, data_dir), store.measures).measures(term))
 
 
-def append_ballots(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def append_ballots(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, part_rows: int | None = None
+) -> DataFrame:
     """Append the newly built ballots without breaking the unique key, and return the verdict on each."""
-    store = Store(spark, output or scratch_folder(spark, "ballots-load"))
-    return load.append_ballots(store, _build_beside_copy(Archive(spark, data_dir), store.ballots).ballots())
+    with _changing(spark, output, "ballots-load", part_rows) as store:
+        built = name_repair.corrected_build(store, _build_beside_copy(Archive(spark, data_dir), store.ballots))
+        return load.append_ballots(store, built.ballots())
 
 
 def append_results(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Append the newly built outcomes that the table lacks, and return the final table."""
-    store = Store(spark, output or scratch_folder(spark, "results-load"))
-    appended = load.append_results(store, _build_beside_copy(Archive(spark, data_dir), store.results).results())
-    return load.results_after_append(store.results.read(), appended)
+    with _changing(spark, output, "results-load") as store:
+        appended = load.append_results(store, _build_beside_copy(Archive(spark, data_dir), store.results).results())
+        return load.results_after_append(store.results.read(), appended)
 
 
-def merge_corrected_ballots(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def merge_corrected_ballots(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, part_rows: int | None = None
+) -> DataFrame:
     """Upsert redelivered and corrected lines into the stored ballots, the latest delivery winning."""
-    store = Store(spark, output or scratch_folder(spark, "ballots-merge"))
-    built = _build_beside_copy(Archive(spark, data_dir), store.ballots)
-    return load.merge_ballots(store, built.ballot_lines("received_at", "line_id"))
+    with _changing(spark, output, "ballots-merge", part_rows) as store:
+        built = name_repair.corrected_build(store, _build_beside_copy(Archive(spark, data_dir), store.ballots))
+        return load.merge_ballots(store, built.ballot_lines("received_at", "line_id"))
 
 
 def repair_stored_names(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, corrections_csv: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    corrections_csv: str | None = None,
+    part_rows: int | None = None,
 ) -> DataFrame:
     """Correct misspelled names on stored ballots without breaking the unique key, and return the verdict on each.
 
     ``corrections_csv`` has the columns chamber_id, member and corrected_member. Without it, each unlisted voter
-    gets the nearest name in the roster, if one is near.
+    gets the nearest name in the roster, if one is near. The store applies the corrections to all later loads too.
     """
-    archive, store = Archive(spark, data_dir), Store(spark, output or scratch_folder(spark, "name-repair"))
-    load.seed(store.ballots, archive)
-    layout = columns(chamber_id=BIGINT, member=TEXT, corrected_member=TEXT)
-    if corrections_csv:
-        return load.repair_names(store, read_foreign_csv(spark, layout, corrections_csv))
-    candidates = name_match_candidates(store.ballots.read(), archive.roster)
-    return load.repair_names(store, candidates.select(*PERSON, "suggestion").toDF(*layout.names))
+    archive = Archive(spark, data_dir)
+    with _changing(spark, output, "name-repair", part_rows) as store:
+        load.seed(store.ballots, archive)
+        if corrections_csv:
+            return name_repair.repair_names(store, read_foreign_csv(spark, NAME_CORRECTIONS.schema, corrections_csv))
+        return name_repair.repair_names(store, corrections.suggested_names(store.ballots.read(), archive.roster))
+
+
+def propagate_corrections(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    corrections_dir: str | None = None,
+    term: int = DEFAULT_TERM,
+    party: str = FOCUS_PARTY,
+    part_rows: int | None = None,
+) -> DataFrame:
+    """Carry corrections into a store's tables, view and reports; count the view rows that each alters per day.
+
+    They are the files in ``corrections_dir``, as for ``correct_store``. Without it they come from the input tables:
+    near names for unlisted voters, the votes, outcomes and referrals of the staged lines, and the sound roster rows.
+    """
+    archive, store = Archive(spark, data_dir), Store(spark, output or scratch_folder(spark, "store"), part_rows)
+
+    def gather() -> dict[str, DataFrame]:
+        if corrections_dir:
+            return corrections.read_corrections(spark, corrections_dir)
+        return corrections.pending_corrections(archive, term)
+
+    changes, _ = run_together(spark, gather, lambda: load.seed_store(store, archive))
+    return corrections.propagate(store, changes, party)
 
 
 def votes_view(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -256,18 +369,19 @@ def register_sql_tables(
 ) -> DataFrame:
     """Publish a store's four tables and its view under their names in SQL, and profile them by those names.
 
-    The default namespace is ``roll_calls``. Without ``store_dir``, a new store is filled from the input tables, and
-    the default gets a suffix, so that such a trial cannot take over the names of a real store.
+    The names follow every later change to the store. They are registered twice, which must change nothing. The default
+    namespace is ``roll_calls``. Without ``store_dir``, a new store is filled from the input tables, and the default
+    gets a suffix.
     """
-    store = Store(spark, store_dir or scratch_folder(spark, "store"))
-    namespace = namespace or ("roll_calls" if store_dir else f"roll_calls_{uuid.uuid4().hex[:8]}")
+    store = existing_store(spark, store_dir) if store_dir else Store(spark, scratch_folder(spark, "store"))
+    namespace = namespace or _namespace(store_dir)
     if not store_dir:
-        run_together(spark, *(partial(load.seed, table, Archive(spark, data_dir)) for table in store.tables))
-    store.create_tables(namespace)
-    stored_view.store_view(store.as_input(), store.folder)
-    register_table(spark, namespace, "votes_view", f"{store.folder}/votes", VOTES_SCHEMA)
-    named = {table.spec.name: table.spec.columns for table in store.tables} | {"votes_view": VOTES_SCHEMA.names}
-    return reduce(DataFrame.union, (publish.profile_columns(spark, namespace, *table) for table in named.items()))
+        load.seed_store(store, Archive(spark, data_dir))
+    for _ in range(2):
+        upkeep.refresh_view(store)
+        store.create_tables(namespace)
+    specs = (table.spec for table in (*store.tables, store.view))
+    return reduce(DataFrame.union, (publish.profile_columns(spark, namespace, s.name, s.columns) for s in specs))
 
 
 def load_relational_store(
@@ -288,6 +402,34 @@ def load_relational_store(
     return publish.verify_database(tables, database)
 
 
+def sync_relational_store(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    store_dir: str | None = None,
+    url: str | None = None,
+    user: str | None = None,
+    password_variable: str | None = None,
+    connections: int = 8,
+) -> DataFrame:
+    """Bring the database at a JDBC ``url``, or an embedded one, in line with a store; return the rows that changed.
+
+    Rows that the store no longer has are deleted. Without ``store_dir``, the input tables are first published to the
+    database, and a new store is filled from them and given the corrections of ``propagate_corrections``.
+    """
+    store = existing_store(spark, store_dir) if store_dir else Store(spark, scratch_folder(spark, "store"))
+    database = Database(spark, url or embedded_database_url(spark), credentials(user, password_variable), connections)
+    archive = Archive(spark, data_dir)
+
+    def fill_and_correct() -> None:
+        load.seed_store(store, archive)
+        corrections.correct_tables(store, corrections.pending_corrections(archive))
+
+    if not store_dir:
+        run_together(spark, fill_and_correct, lambda: publish.load_database(archive, database, store.folder))
+    return publish.sync_database(Archive(spark, store.manifest.folder), database, store.folder)
+
+
 def report_from_database(
     spark: SparkSession,
     data_dir: str,

@@ -1,26 +1,22 @@
-"""The recurring load: new lines into a lasting store, whose earlier loads stay in its tables, view and reports."""
+"""The recurring load: new lines into a lasting store, whose earlier loads stay in its tables, view and reports.
 
-from __future__ import annotations
+A load publishes its tables and the view in one step, and then renews the reports. Names are corrected by the given
+aliases and by the repairs that the store remembers.
+"""
 
-import dataclasses
+from __future__ import annotations
 
 from pyspark.sql import DataFrame
 
-from quorate.operators.constraints import accepted, rejected
-from quorate.plans import load, stored_view
-from quorate.plans.build import Build
-from quorate.session import materialize, run_together
-from quorate.sources.ballot_files import parse_ballot_files
+from quorate.plans import file_ledger, load, upkeep
+from quorate.plans.build import Build, invalid_lines
+from quorate.plans.name_repair import corrected_build, corrections_in_force
+from quorate.session import run_together
 from quorate.storage.snapshots import quarantine
 from quorate.storage.store import Store
 
 
-def load_build(store: Store, built: Build, term: int, party: str, *, corrections: bool = False) -> DataFrame:
-    """Add a build to a store and renew its view and main reports; return the verdict on each ballot.
-
-    A line that contradicts a stored vote is quarantined, or with ``corrections`` replaces it.
-    """
-
+def _add_to_tables(store: Store, built: Build, term: int, *, corrections: bool = False) -> DataFrame:
     def load_ballots() -> DataFrame:
         if corrections:
             return load.merge_ballots(store, built.ballot_lines("received_at", "line_id"))
@@ -31,16 +27,44 @@ def load_build(store: Store, built: Build, term: int, party: str, *, corrections
         load_ballots,
         lambda: load.append_results(store, built.results()),
         lambda: load.merge_measures(store, built.measures(term)),
-        lambda: quarantine(built.invalid_lines(), store.folder, "lines"),
     )
-    votes = stored_view.store_view(store.as_input(), store.folder)
-    stored_view.store_reports(votes, store.roster.read(), party, store.folder)
     return verdicts
 
 
-def load_files(store: Store, files: DataFrame, roster: DataFrame, lookups: Build, term: int, party: str) -> None:
-    """Load the records of the chambers' CSV files, and make the rows of a roster file the stored members."""
-    records = materialize(parse_ballot_files(files), "records")
-    quarantine(rejected(records).select("chamber_id", "file_name", "record", "reason"), store.folder, "csv_records")
-    store.roster.replace(roster)
-    load_build(store, dataclasses.replace(lookups, lines=accepted(records).drop("record")), term, party)
+def load_build(
+    store: Store, built: Build, roster: DataFrame, term: int, party: str, *, corrections: bool = False
+) -> DataFrame:
+    """Add a build and the new members of a roster to a store; return the verdict on each ballot.
+
+    A line that contradicts a stored vote is quarantined, or with ``corrections`` replaces it.
+    """
+    with store.transaction():
+        built = corrected_build(store, built)
+        verdicts, *_ = run_together(
+            store.spark,
+            lambda: _add_to_tables(store, built, term, corrections=corrections),
+            lambda: load.load_roster(store, roster),
+            lambda: quarantine(invalid_lines(built.lines), store.folder, "lines"),
+        )
+        upkeep.refresh_view(store)
+    upkeep.refresh_reports(store, party)
+    return verdicts
+
+
+def load_files(
+    store: Store, files: DataFrame, roster: DataFrame, referred: DataFrame, aliases: DataFrame, term: int, party: str
+) -> None:
+    """Load the records of the chambers' CSV files, and make the rows of a roster file the stored members.
+
+    Give all files every time. Only new and changed ones are parsed, and an old line is still loaded once its measure
+    has an id and a committee. A load without any new input writes nothing.
+    """
+
+    def load_lines() -> None:
+        if built := file_ledger.due_build(store, files, referred, corrections_in_force(store, aliases), term):
+            _add_to_tables(store, built, term)
+
+    with store.transaction():
+        run_together(store.spark, load_lines, lambda: store.roster.mirror(roster))
+        upkeep.refresh_view(store)
+    upkeep.refresh_reports(store, party)

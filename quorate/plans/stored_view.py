@@ -1,20 +1,25 @@
-"""The wide view as a stored table: rebuilt whole and shared by the main reports, or kept up to date by additions."""
+"""The wide view and the three main reports as stored tables. ``upkeep`` keeps those of a store current."""
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
 from functools import partial, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quorate.operators.skew import join_sized, join_skewed
+from quorate.operators.skew import fits_broadcast, join_shuffled, join_sized, join_skewed, spread_if_small
 from quorate.reports import absence, affinity
-from quorate.reports.view import VIEW_ORDER, tallies_of_view, votes_view
-from quorate.schemas import BALLOTS, MEASURES, RESULTS, ROLL_CALL, ROSTER, TIME, VOTES_SCHEMA, columns
+from quorate.reports.view import VIEW_ORDER, described_roll_calls, tallies_of_view, votes_view
+from quorate.schemas import PERSON, ROLL_CALL, TIME, VOTES_SCHEMA, columns
 from quorate.session import materialize, one_row, run_together
 from quorate.sources.archive import Archive
 from quorate.storage.batches import BATCH, BatchTable, on_dates_of
-from quorate.storage.snapshots import save_snapshot
+from quorate.storage.snapshots import read_snapshot, save_snapshot
+from quorate.storage.sql_names import RANGE
+from quorate.storage.store import Store
+from quorate.storage.versions import Pointer
 
 PROGRESS_SCHEMA = columns(ballots_through=TIME, results_through=TIME, nullable=("ballots_through", "results_through"))
 # Each report with the column that names its subject and the one that holds its figure.
@@ -23,23 +28,69 @@ REPORTS = {
     "member_affinity": ("member", "agreement_pct"),
     "committee_affinity": ("committee", "agreement_pct"),
 }
+REPORT_ORDERS = {
+    "absence_ranking": absence.most_absent_first,
+    "member_affinity": affinity.closest_member_first,
+    "committee_affinity": affinity.least_agreement_first,
+}
+
+
+@contextmanager
+def view_in_buckets(store: Store) -> Iterator[DataFrame]:
+    """The view of a store's tables, with the part of each row's ballot as ``RANGE``, for the length of a block.
+
+    No ballot is shuffled, however large the other tables are. The roll calls are dealt to the buckets of their
+    ballots, and so are the roster rows of each part's voters if the roster cannot be broadcast.
+    """
+
+    def beside_ballots(rows: DataFrame) -> DataFrame:
+        return rows.repartition(store.ballots.buckets, RANGE).hint("merge")
+
+    roster, roll_calls = store.roster.read(), described_roll_calls(store.measures.read(), store.results.read())
+    with store.ballots.in_buckets() as ballots:
+        if fits_broadcast(roster):
+            seated = ballots.join(F.broadcast(roster), PERSON)
+        else:
+            seats = join_shuffled(ballots.select(RANGE, *PERSON).distinct(), roster, PERSON, "inner")
+            seated = ballots.join(beside_ballots(seats), [RANGE, *PERSON])
+        view = seated.join(beside_ballots(roll_calls.withColumn(RANGE, store.ballots.part())), [RANGE, *ROLL_CALL])
+        yield view.select(*VOTES_SCHEMA.names, RANGE)
 
 
 def store_view(tables: Archive, output: str) -> DataFrame:
     """Write the view to ``<output>/votes``, replacing the last snapshot, and read it back.
 
-    It is stored in order, so that a reader who asks for some measures skips the files of all others.
+    Each file is in order, so that a reader who asks for some measures skips most of it.
     """
-    view = votes_view(*map(tables.table, (BALLOTS, ROSTER, MEASURES, RESULTS)))
-    return save_snapshot(view.orderBy(*VIEW_ORDER), output, "votes")
 
+    def save(view: DataFrame) -> DataFrame:
+        return save_snapshot(view.select(*VOTES_SCHEMA.names).sortWithinPartitions(*VIEW_ORDER), output, "votes")
 
-def read_view(spark: SparkSession, output: str) -> DataFrame:
-    return spark.read.schema(VOTES_SCHEMA).parquet(f"{output}/votes")
+    if tables.store:
+        with view_in_buckets(tables.store) as rows:
+            return save(rows)
+    return save(votes_view(spread_if_small(tables.ballots, ROLL_CALL), tables.roster, tables.measures, tables.results))
 
 
-def store_reports(votes: DataFrame, roster: DataFrame, party: str, output: str) -> None:
-    """Write the absence, member affinity and committee affinity reports on a stored view to ``<output>/reports``."""
+def store_reports(
+    votes: DataFrame, roster: DataFrame, party: str, output: str, *, chambers: DataFrame | None = None
+) -> None:
+    """Write the absence, member affinity and committee affinity reports on a stored view to ``<output>/reports``.
+
+    If ``chambers`` lists some by their id, only these are worked out, and the others keep their stored rows.
+    """
+
+    def of_chambers(rows: DataFrame, how: str = "left_semi") -> DataFrame:
+        spread_by = [name for name in rows.columns if name != "committees"]
+        return rows if chambers is None else join_skewed(rows, chambers, ["chamber_id"], how, spread_by=spread_by)
+
+    def write(name: str, rows: DataFrame) -> None:
+        if chambers is not None:
+            others = of_chambers(read_report(votes.sparkSession, output, name), "left_anti")
+            rows = REPORT_ORDERS[name](rows.unionByName(others))
+        save_snapshot(rows, f"{output}/reports", name)
+
+    votes, roster = of_chambers(votes), of_chambers(roster)
     roll_calls = materialize(affinity.roll_calls_of_view(votes), "roll-calls")
     roll_calls = join_skewed(roll_calls, affinity.focus_members(roster, party), ["chamber_id"], spread_by=ROLL_CALL)
     pairs = affinity.pair_agreement(roll_calls.drop("committees"), roster)
@@ -49,12 +100,16 @@ def store_reports(votes: DataFrame, roster: DataFrame, party: str, output: str)
         "member_affinity": affinity.member_affinity(pairs, party),
         "committee_affinity": affinity.committee_affinity(committee_pairs, party),
     }
-    writes = (partial(save_snapshot, rows, f"{output}/reports", name) for name, rows in reports.items())
-    run_together(votes.sparkSession, *writes)
+    run_together(votes.sparkSession, *(partial(write, name, rows) for name, rows in reports.items()))
 
 
 def read_report(spark: SparkSession, output: str, name: str) -> DataFrame:
-    return spark.read.parquet(f"{output}/reports/{name}")
+    return read_snapshot(spark, f"{output}/reports", name)
+
+
+def report_versions(spark: SparkSession, output: str) -> list[int]:
+    """How often each of the three reports has been written."""
+    return [Pointer(spark, f"{output}/reports/{name}").latest()[0] for name in REPORTS]
 
 
 def stacked_reports(spark: SparkSession, output: str) -> DataFrame:
@@ -82,11 +137,11 @@ def _last_load(rows: DataFrame, at_least: str | None) -> str | None:
 
 
 class GrowingView:
-    """A stored view that follows appends to the ballots and results.
+    """A stored view of plain tables, which have no versions to compare, that follows appends to them.
 
     New ballots and results only ever add view rows, so a refresh writes just those, as a batch of its own,
-    and rewrites nothing. Rows must be loaded in the order of their ``loaded_at``. A change to the roster,
-    the measures or a stored vote calls for a new view instead.
+    and rewrites nothing. Rows must be loaded in the order of their ``loaded_at``. Tables that are also
+    corrected belong in a store, whose view follows every kind of change.
     """
 
     def __init__(self, spark: SparkSession, output: str):

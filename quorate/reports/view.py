@@ -10,9 +10,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quorate.operators.skew import join_sized, join_skewed, measure_together, spread_if_small
+from quorate.operators.skew import join_sized, join_skewed, measure_together
 from quorate.schemas import PERSON, ROLL_CALL, VOTES_SCHEMA
-from quorate.session import materialize
+from quorate.session import materialize, run_together
 
 MEASURE = ["measure_id", "measure_type", "measure_no"]
 SEAT = [*PERSON, "party", "district"]
@@ -26,13 +26,20 @@ def committee_arrays(measures: DataFrame) -> DataFrame:
     return measures.groupBy(*MEASURE).agg(committees.alias("committees"))
 
 
-def votes_view(ballots: DataFrame, roster: DataFrame, measures: DataFrame, results: DataFrame) -> DataFrame:
-    """The view's rows. Measures are joined to roll calls, not ballots, which are many times more."""
+def described_roll_calls(measures: DataFrame, results: DataFrame) -> DataFrame:
+    """Each outcome with its measure. Measures are joined to roll calls, not ballots, which are many times more."""
     outcomes, committees = results.select(*ROLL_CALL, "outcome"), committee_arrays(measures)
-    measure_together(measures, roster)
-    roll_calls = join_skewed(outcomes, committees, ["measure_id"], spread_by=ROLL_CALL, summary_of=measures)
-    seated = join_skewed(spread_if_small(ballots, VIEW_ORDER, in_ranges=True), roster, PERSON, spread_by=ROLL_CALL)
-    return join_sized(seated, materialize(roll_calls, "roll-calls"), ROLL_CALL).select(*VOTES_SCHEMA.names)
+    return join_skewed(outcomes, committees, ["measure_id"], spread_by=ROLL_CALL, summary_of=measures)
+
+
+def votes_view(ballots: DataFrame, roster: DataFrame, measures: DataFrame, results: DataFrame) -> DataFrame:
+    """The view's rows."""
+    roll_calls, seated = run_together(
+        ballots.sparkSession,
+        lambda: materialize(described_roll_calls(measures, results), "roll-calls"),
+        lambda: join_skewed(ballots, roster, PERSON, spread_by=ROLL_CALL),
+    )
+    return join_sized(seated, roll_calls, ROLL_CALL).select(*VOTES_SCHEMA.names)
 
 
 def measure_counts(measures: DataFrame) -> DataFrame:

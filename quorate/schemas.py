@@ -17,11 +17,12 @@ from pyspark.sql.types import (
     StructField,
     StructType,
     TimestampNTZType,
+    TimestampType,
 )
 
 TEXT, BYTES = StringType(), BinaryType()
 SMALLINT, INT, BIGINT = ShortType(), IntegerType(), LongType()
-DATE, TIME = DateType(), TimestampNTZType()
+DATE, TIME, INSTANT = DateType(), TimestampNTZType(), TimestampType()
 
 PERSON = ["chamber_id", "member"]
 SITTING = ["chamber_id", "sitting_date"]
@@ -137,6 +138,9 @@ RESULTS = TableSpec(
     key=("measure_id", "vote_date", "roll_no", "outcome"),
 )
 STORED_TABLES = (ROSTER, MEASURES, BALLOTS, RESULTS)
+BALLOT_KEY, RESULT_KEY = list(BALLOTS.key), list(RESULTS.key)
+# Both keys leave out the chamber, since a measure id belongs to one.
+STORED_ROLL_CALL = ["measure_id", "vote_date", "roll_no"]
 
 TENURES = TableSpec(
     "tenures",
@@ -167,6 +171,24 @@ VOTES_SCHEMA = columns(
     committees=ArrayType(TEXT),
     outcome=TEXT,
 )
+VOTES_VIEW = TableSpec("votes_view", VOTES_SCHEMA)
+
+NAME_CORRECTIONS = TableSpec(
+    "name_corrections", columns(chamber_id=BIGINT, member=TEXT, corrected_member=TEXT), key=("chamber_id", "member")
+)
+
+# What a store remembers of its last load of CSV files.
+FILE_TYPES = {"chamber_id": BIGINT, "file_name": TEXT, "n_bytes": BIGINT, "written_at": INSTANT}
+LOADED_FILES = TableSpec("loaded_files", columns(**FILE_TYPES), key=tuple(FILE_TYPES))
+LOADED_RECORDS = TableSpec(
+    "loaded_records",
+    columns(**FILE_TYPES, **LINE_TYPES, record=TEXT, reason=TEXT, nullable=(*LINE, "record", "reason")),
+)
+LOADED_REFERRALS = TableSpec(
+    "loaded_referrals",
+    columns(measure_id=BIGINT, chamber_id=BIGINT, measure_type=TEXT, measure_no=INT, committees=ArrayType(TEXT)),
+)
+LOADED_CORRECTIONS = TableSpec("loaded_corrections", NAME_CORRECTIONS.schema)
 
 # What a parsed line must satisfy for its fields to fit the stored tables.
 STORABLE_LINE = TableSpec(

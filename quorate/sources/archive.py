@@ -1,13 +1,16 @@
-"""The input tables: a folder with one ``NAME.parquet`` file or folder for each."""
+"""The input tables: a folder with one ``NAME.parquet`` file or folder for each, or a store with its four."""
 
 from __future__ import annotations
 
+from functools import cached_property
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quorate import schemas
+from quorate import filesystem, schemas
 from quorate.operators.skew import spread_if_small
 from quorate.schemas import TableSpec
+from quorate.storage.store import Store
 
 HTTP_OK = 200
 ROW_GROUP_BYTES = 128 * 1024 * 1024
@@ -30,7 +33,15 @@ class Archive:
     def _path(self, spec: TableSpec) -> str:
         return f"{self.folder}/{spec.name}.parquet"
 
+    @cached_property
+    def store(self) -> Store | None:
+        """The store whose folder or ``tables`` folder this is, unless it has plain files of its own."""
+        store = Store(self.spark, str(self.folder).rstrip("/").removesuffix("/tables"))
+        return store if store.exists() and not filesystem.exists(self.spark, self._path(schemas.ROSTER)) else None
+
     def table(self, spec: TableSpec) -> DataFrame:
+        if spec in schemas.STORED_TABLES and self.store:
+            return self.store.table(spec).read()
         return self.spark.read.schema(spec.schema).parquet(self._path(spec)).select(*spec.columns)
 
     def fingerprint(self, *specs: TableSpec) -> str:

@@ -6,6 +6,8 @@ their columns freely and are sometimes cut off, so each is read as text and chec
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -26,6 +28,7 @@ HEADER_NAMES = {
 }
 CONVERSIONS = {"measure_no": whole_number, "roll_no": whole_number, "vote_date": iso_date}
 
+FILE_NAME = ("chamber_id", "file_name")
 FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
 FILE_IN_CHAMBER_FOLDER = r"/(-?[0-9]+)/([^/]+)\z"
 
@@ -44,15 +47,19 @@ def restore_files(files: DataFrame, folder: str) -> DataFrame:
     contents.write.options(**filesystem.NO_CHECKSUM_FILES).partitionBy("chamber_id", "file_id").text(folder)
     restored = files.sparkSession.read.schema("value string").text(folder, wholetext=True, recursiveFileLookup=True)
     file_id = F.regexp_extract("_metadata.file_path", r"/file_id=(-?[0-9]+)/[^/]+\z", 1).cast("bigint")
-    named = join_sized(restored.withColumn("file_id", file_id), files.drop("content", "written_at"), ["file_id"])
+    named = join_sized(restored.withColumn("file_id", file_id), files.drop("content"), ["file_id"])
     # The writer has ended each file with one more line feed.
-    return named.select("chamber_id", "file_name", F.left("value", F.length("value") - 1).alias("content"))
+    content = F.left("value", F.length("value") - 1).alias("content")
+    n_bytes = (F.octet_length("value") - 1).cast("bigint").alias("n_bytes")
+    return named.select(*FILE_NAME, n_bytes, F.col("written_at").cast("timestamp"), content)
 
 
 def read_ballot_files(spark: SparkSession, root: str) -> DataFrame:
-    """``chamber_id``, ``file_name`` and ``content`` of the CSV files directly in each chamber's folder."""
-    reader = spark.read.schema("value string")
-    files = reader.text(root, wholetext=True, pathGlobFilter="*.csv", recursiveFileLookup=True)
+    """The CSV files directly in each chamber's folder. None is opened unless its ``content`` is asked for.
+
+    The other columns are ``chamber_id``, ``file_name``, ``n_bytes`` and ``written_at``.
+    """
+    files = spark.read.format("binaryFile").load(root, pathGlobFilter="*.csv", recursiveFileLookup=True)
     path = F.col("_metadata.file_path")
     depth = len([part for part in filesystem.qualified(spark, root).split("/") if part]) + 2
     # The path is a URI.
@@ -62,7 +69,9 @@ def read_ballot_files(spark: SparkSession, root: str) -> DataFrame:
         .select(
             F.regexp_extract(path, FILE_IN_CHAMBER_FOLDER, 1).try_cast("bigint").alias("chamber_id"),
             file_name.alias("file_name"),
-            F.col("value").alias("content"),
+            F.col("length").alias("n_bytes"),
+            F.col("modificationTime").alias("written_at"),
+            F.col("content").cast("string"),
         )
         .where(is_ballot_file(F.col("file_name")))
     )
@@ -84,8 +93,8 @@ def _value(field: Column) -> Column:
     return F.when(field.isin("", '""'), None).when(field.startswith('"'), unquoted).otherwise(field)
 
 
-def parse_ballot_files(files: DataFrame) -> DataFrame:
-    """One typed row per record, its columns matched by the header of its own file.
+def parse_ballot_files(files: DataFrame, origin: Sequence[str] = FILE_NAME) -> DataFrame:
+    """One typed row per record with the ``origin`` columns of its file, by whose header its fields are matched.
 
     A bad record has a ``reason``, and only such a record keeps its ``record`` text.
     """
@@ -96,7 +105,7 @@ def parse_ballot_files(files: DataFrame) -> DataFrame:
         files.withColumn("lines", lines)
         .withColumn("header", header)
         .withColumn("places", places)
-        .select("chamber_id", "file_name", "places", F.explode(F.slice("lines", 2, F.size("lines"))).alias("record"))
+        .select(*origin, "places", F.explode(F.slice("lines", 2, F.size("lines"))).alias("record"))
         .withColumn("fields", _fields(F.col("record")))
         .withColumns(
             {f"raw_{name}": _value(F.get("fields", F.get("places", index))) for index, name in enumerate(HEADER_NAMES)}
@@ -111,8 +120,7 @@ def parse_ballot_files(files: DataFrame) -> DataFrame:
         **{name: F.col(f"raw_{name}").isNotNull() & F.col(name).isNull() for name in CONVERSIONS},
     }
     return typed.withColumn("reason", first_that_applies(problems)).select(
-        "chamber_id",
-        "file_name",
+        *origin,
         *HEADER_NAMES,
         F.when(F.col("reason").isNotNull(), F.col("record")).alias("record"),
         "reason",

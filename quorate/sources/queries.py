@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quorate.functions.measures import measure_identifier
 from quorate.functions.text import clean_lines
 from quorate.operators.constraints import accepted, rejected
+from quorate.plans.listings import Listings
 from quorate.schemas import LINE, SITTING
 from quorate.session import materialize, scratch_folder
 from quorate.sources import ballot_files, bills, index_pages, measure_pages, sheets, worklists
@@ -87,10 +88,13 @@ def referral_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return measure_pages.referral_history(Archive(spark, data_dir).measure_pages)
 
 
-def pending_downloads(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The sittings that an index lists but whose document has not been downloaded."""
-    archive = Archive(spark, data_dir)
-    return worklists.pending_downloads(archive.index_pages, archive.chambers, archive.sitting_docs)
+def pending_downloads(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+    """The sittings that an index lists but whose document has not been downloaded.
+
+    With the ``output`` of an earlier run or of an ingest, only the index pages fetched since are parsed.
+    """
+    archive, listings = Archive(spark, data_dir), Listings(spark, output or scratch_folder(spark, "listings"))
+    return worklists.pending_downloads(listings.update(archive.index_pages), archive.chambers, archive.sitting_docs)
 
 
 def lookup_worklist(spark: SparkSession, data_dir: str) -> DataFrame:

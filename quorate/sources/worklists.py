@@ -7,21 +7,25 @@ from pyspark.sql import functions as F
 
 from quorate.functions.measures import document_file_name, measure_identifier, measure_url
 from quorate.functions.ratios import zero_fill
-from quorate.operators.constraints import accepted
 from quorate.operators.ordered import earliest, with_position, with_stretch
 from quorate.operators.skew import join_sized, join_skewed
 from quorate.schemas import SITTING
-from quorate.sources.index_pages import index_rows, with_document_url
+from quorate.sources.index_pages import with_document_url
 from quorate.sources.measure_pages import FETCH_ORDER, is_usable_page
 
+LISTING_ORDER = ["fetched_at", "page_id", "row_no"]
 
-def pending_downloads(index_pages: DataFrame, chambers: DataFrame, documents: DataFrame) -> DataFrame:
+
+def first_listings(listings: DataFrame) -> DataFrame:
+    """Of the good rows of index pages, the first for each sitting."""
+    return earliest(listings, SITTING, LISTING_ORDER)
+
+
+def pending_downloads(listings: DataFrame, chambers: DataFrame, documents: DataFrame) -> DataFrame:
     """Listed sittings without any download, each with the address from its first listing."""
-    listing_order = ["fetched_at", "page_id", "row_no"]
-    listings = accepted(index_rows(index_pages)).select(*SITTING, *listing_order, "href")
     downloaded = documents.select(*SITTING).distinct()
-    missing = join_sized(earliest(listings, SITTING, listing_order), downloaded, SITTING, "left_anti")
-    return with_document_url(missing, chambers, index_pages).select(
+    missing = join_sized(first_listings(listings[*SITTING, *LISTING_ORDER, "href"]), downloaded, SITTING, "left_anti")
+    return with_document_url(missing, chambers, listings).select(
         *SITTING, "pdf_url", document_file_name(F.col("sitting_date")).alias("file_name")
     )
 

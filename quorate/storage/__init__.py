@@ -1,5 +1,5 @@
 """Writing tables so that a rerun, or a restart after a stop, neither loses nor doubles rows.
 
-Nothing here deletes a path that it was given. Content is replaced by Spark's own overwrite, and only
-in subfolders that this package names.
+Nothing here deletes a path that it was given. Stored tables, snapshots and exports get new versions beside the old
+ones. Batches and sittings are replaced by Spark's own overwrite, and only in subfolders that this package names.
 """

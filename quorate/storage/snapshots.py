@@ -1,44 +1,70 @@
-"""Results that every run writes anew."""
+"""Results that every run writes anew, each as a new version of its folder."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from quorate import filesystem
 from quorate.operators.constraints import require_none
-from quorate.session import run_together, working_tables
+from quorate.operators.skew import join_sized
+from quorate.session import run_together
+from quorate.storage.versions import VERSION, Pointer, unused_name, version_prefix
 
 
-@contextmanager
-def secured(rows: DataFrame, path: str) -> Iterator[DataFrame]:
-    """The rows with which to overwrite a folder, first stored in full in the scratch space if it has content.
+def current_folder(spark: SparkSession, path: str) -> str | None:
+    """The plain folder of data files that a snapshot or an export now consists of; None before the first."""
+    _, note = Pointer(spark, path).latest()
+    return f"{path}/{note['folder']}" if note else None
 
-    An overwrite empties its folder before it computes anything, so a failing job would take the last good copy
-    with it. If the final copying is stopped, the scratch table with the new rows is kept.
-    """
-    if not filesystem.exists(rows.sparkSession, f"{path}/_SUCCESS"):
-        yield rows
-        return
-    with working_tables(rows.sparkSession) as store:
-        yield store(rows)
+
+def retired_folders(spark: SparkSession, path: str) -> list[str]:
+    """The folders of a snapshot's earlier versions, and of failed attempts at them."""
+    current = version_prefix(Pointer(spark, path).latest()[0])
+    return [f"{path}/{name}" for name in filesystem.children(spark, path) if VERSION.fullmatch(name) and name < current]
+
+
+def publish_version(spark: SparkSession, path: str, write: Callable[[str], None]) -> str:
+    """Have ``write`` fill a new subfolder of ``path``, make that the current one, and return it."""
+    if not all(VERSION.fullmatch(name) or name[0] in "._" for name in filesystem.children(spark, path)):
+        raise FileExistsError(f"{path} holds something that is no version of a result; choose another output folder.")
+    pointer = Pointer(spark, path)
+    number = pointer.latest()[0] + 1
+    name = unused_name(number)
+    write(f"{path}/{name}")
+    pointer.publish(number, {"folder": name})
+    return f"{path}/{name}"
 
 
 def save_snapshot(rows: DataFrame, folder: str, name: str) -> DataFrame:
-    """Write rows as Parquet to the subfolder ``name``, replacing the last snapshot, and read them back."""
-    path = filesystem.replaceable(rows.sparkSession, f"{folder}/{name}")
-    with secured(rows, path) as complete:
-        complete.write.mode("overwrite").parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """Write rows as Parquet below the subfolder ``name``, replacing the last snapshot, and read them back."""
+    spark = rows.sparkSession
+    return spark.read.schema(rows.schema).parquet(publish_version(spark, f"{folder}/{name}", rows.write.parquet))
 
 
-def quarantine(rejects: DataFrame, folder: str, name: str, *, strict: bool = False) -> DataFrame:
-    """Keep refused rows, each with its ``reason``, in ``quarantine/<name>``; if ``strict``, fail on any."""
-    kept = save_snapshot(rejects, f"{folder}/quarantine", name)
+def read_snapshot(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """The current rows of a snapshot."""
+    if (current := current_folder(spark, f"{folder}/{name}")) is None:
+        raise FileNotFoundError(f"Nothing has been published in {folder}/{name}.")
+    return spark.read.parquet(current)
+
+
+def quarantine(
+    rejects: DataFrame, folder: str, name: str, *, strict: bool = False, examined: DataFrame | None = None
+) -> DataFrame:
+    """Keep refused rows, each with its ``reason``, in ``quarantine/<name>``; if ``strict``, fail on any.
+
+    A job that has looked at only some of the input gives the keys that it ``examined``. Earlier rejects with other
+    keys then stay.
+    """
+    spark, everything = rejects.sparkSession, rejects
+    if examined is not None and (current := current_folder(spark, f"{folder}/quarantine/{name}")):
+        earlier = spark.read.schema(rejects.schema).parquet(current)
+        everything = rejects.unionByName(join_sized(earlier, examined, examined.columns, "left_anti"))
+    kept = save_snapshot(everything, f"{folder}/quarantine", name)
     if strict:
-        require_none(kept, f"rows, kept in {folder}/quarantine/{name}")
+        require_none(kept if everything is rejects else rejects, f"rows, kept in {folder}/quarantine/{name}")
     return kept
 
 

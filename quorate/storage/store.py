@@ -1,24 +1,24 @@
-"""The four stored tables, as plain Parquet folders that any tool can read.
+"""A lasting store: the four tables, their wide view and the spelling corrections, published together.
 
 There must be one writer at a time: keys are checked before a write, not enforced by it.
 """
 
 from __future__ import annotations
 
-import secrets
-from collections.abc import Sequence
+from collections.abc import Callable
+from contextlib import AbstractContextManager
 
-from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, StructType
 
 from quorate import filesystem, schemas
-from quorate.functions.dates import month_of
-from quorate.schemas import DATE, INT, TableSpec
-from quorate.sources.archive import Archive
+from quorate.schemas import TableSpec
+from quorate.storage import snapshots
+from quorate.storage.parts import PartedTable
+from quorate.storage.versions import Manifest
 
-MONTH, BUCKET = StructField("vote_month", DATE), StructField("bucket", INT)
-DEFAULT_BUCKETS = 4
+NAMESPACES = "namespaces"
+SNAPSHOT_GROUPS = ("export", "quarantine", "reports")
 
 
 def stamped(rows: DataFrame) -> DataFrame:
@@ -26,136 +26,94 @@ def stamped(rows: DataFrame) -> DataFrame:
     return rows.withColumn("loaded_at", F.convert_timezone(None, F.lit("UTC"), F.localtimestamp()))
 
 
-def register_table(
-    spark: SparkSession, namespace: str, name: str, path: str, layout: StructType, partitions: Sequence[str] = ()
-) -> None:
-    """Make a Parquet folder readable by name in SQL, as it is now. Only the catalog's entry is replaced, no file."""
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
-    name = f"`{namespace}`.`{name}`"
-    if spark.catalog.tableExists(name):
-        if spark.catalog.getTable(name).tableType != "EXTERNAL":
-            raise ValueError(f"{name} exists and holds data of its own; choose another namespace.")
-        spark.sql(f"DROP TABLE {name}")
-    partitioning = f"PARTITIONED BY ({', '.join(partitions)})" if partitions else ""
-    location = filesystem.qualified(spark, path).replace("'", r"\'")
-    spark.sql(f"CREATE TABLE {name} ({layout.toDDL()}) USING parquet {partitioning} LOCATION '{location}'")
-    if partitions:
-        spark.catalog.recoverPartitions(name)
-
-
-class StoredTable:
-    """One table with a declared schema.
-
-    The ballots, by far the largest, are cut into parts by month and by a hash of the roll call, so that a
-    correction rewrites only one of a month's ``buckets``. Their number is fixed when the table is first written.
-    """
+def _packed(*fields: tuple[Column, int]) -> Column:
+    """The lowest bits of some whole numbers side by side, at most 63 in all. Rows that tie only share a part."""
+    position = F.lit(0).cast("bigint")
+    for value, n_bits in fields:
+        position = F.shiftleft(position, n_bits).bitwiseOR(value.cast("bigint").bitwiseAND(2**n_bits - 1))
+    return position
+
+
+def by_roll_call() -> Column:
+    """By day first, so that a sitting lies in few parts and new sittings in the last; a long one can still be cut."""
+    day = F.datediff("vote_date", F.lit("0001-01-01").cast("date"))
+    return _packed((day, 22), (F.col("measure_id"), 29), (F.shiftright(F.col("roll_no").cast("int"), 4), 12))
+
+
+def by_measure() -> Column:
+    return _packed((F.col("measure_id"), 62))
 
-    def __init__(self, spark: SparkSession, folder: str, spec: TableSpec, buckets: int):
-        self.spark = spark
-        self.spec = spec
-        self.path = f"{folder}/tables/{spec.name}.parquet"
-        self.redo_path = f"{folder}/redo/{spec.name}"
-        self._buckets_path = f"{folder}/buckets/{spec.name}"
-        self.buckets = int(filesystem.read_note(spark, self._buckets_path) or buckets)
-        partitions = [MONTH, BUCKET] if spec is schemas.BALLOTS else []
-        self.partitions = [column.name for column in partitions]
-        self.layout = StructType([*spec.schema.fields, *partitions])
-
-    def is_loaded(self) -> bool:
-        """Whether a completed write has left data files in the table."""
-        names = filesystem.children(self.spark, self.path)
-        return "_SUCCESS" in names and any(name[0] not in "._" for name in names)
-
-    def open_for_writing(self) -> None:
-        """Create the table if it is missing, and complete a rewrite that a stop interrupted."""
-        if not filesystem.exists(self.spark, self.path):
-            filesystem.touch(self.spark, f"{self.path}/_SUCCESS")
-        if self.partitions and not filesystem.read_note(self.spark, self._buckets_path):
-            filesystem.write_note(self.spark, self._buckets_path, str(self.buckets))
-        for name in filesystem.committed_children(self.spark, self.redo_path):
-            if not filesystem.exists(self.spark, f"{self.redo_path}/{name}/_PUBLISHED"):
-                self._publish(f"{self.redo_path}/{name}")
-
-    def _placement(self) -> dict[str, Column]:
-        roll_call = F.col("measure_id").cast("bigint"), "vote_date", F.col("roll_no").cast("int")
-        return {MONTH.name: month_of("vote_date"), BUCKET.name: F.pmod(F.hash(*roll_call), self.buckets)}
-
-    def parts_of(self, ballots: DataFrame) -> list[str]:
-        """The parts, named ``month/bucket``, in which ballots belong. Calendar and buckets bound their number."""
-        return [part for (part,) in ballots.select(F.concat_ws("/", *self._placement().values())).distinct().collect()]
-
-    def read(self, parts: Sequence[str] | None = None) -> DataFrame:
-        """All rows, or of the ballots only those of some parts, without scanning the others."""
-        rows = self.spark.read.schema(self.layout).parquet(self.path)
-        if parts is not None:
-            rows = rows.where(F.concat_ws("/", *self.partitions).isin(list(parts)))
-        return rows.select(*self.spec.columns)
-
-    def append(self, rows: DataFrame) -> None:
-        # Under the usual attempt number, the commit would also publish the task files of a killed earlier append.
-        attempt = {"mapreduce.job.application.attempt.id": secrets.randbelow(2**31)}
-        self._writer(self._arranged(rows)).options(**attempt).mode("append").save(self.path)
-
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
-        self.open_for_writing()
-        if self.is_loaded():
-            self._swap(rows, whole=True)
-        else:
-            self._overwrite(self._arranged(rows), whole=True)
-
-    def rewrite_parts(self, ballots: DataFrame) -> None:
-        """Make ``ballots`` the whole content of the parts they fall in."""
-        self._swap(ballots, whole=False)
-
-    def _swap(self, rows: DataFrame, *, whole: bool) -> None:
-        """Swapping files is not atomic, and the old ones are the only copy of their rows.
-
-        So the new content is stored in full first, where ``open_for_writing`` finds it after a stop.
-        """
-        with filesystem.staging_folder(self.spark, self.redo_path) as redo:
-            if whole:
-                filesystem.touch(self.spark, f"{redo}/_WHOLE")
-            self._arranged(rows).write.mode("append").parquet(redo)
-            self._publish(redo)
-
-    def _publish(self, redo: str) -> None:
-        rows = self.spark.read.schema(self.layout).parquet(redo)
-        filesystem.touch(self.spark, f"{self.path}/_SUCCESS")
-        self._overwrite(rows, whole=filesystem.exists(self.spark, f"{redo}/_WHOLE"))
-        filesystem.touch(self.spark, f"{redo}/_PUBLISHED")
-
-    def _overwrite(self, arranged: DataFrame, *, whole: bool) -> None:
-        writer = self._writer(arranged).option("partitionOverwriteMode", "static" if whole else "dynamic")
-        writer.mode("overwrite").save(filesystem.replaceable(self.spark, self.path))
-
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        typed = rows.select(*(F.col(column.name).cast(column.dataType) for column in self.spec.schema))
-        if not self.partitions:
-            return typed.sortWithinPartitions("vote_date") if "vote_date" in typed.columns else typed
-        # Rebalancing gathers a quiet part into one file and splits a busy one over many tasks.
-        return typed.withColumns(self._placement()).hint("rebalance", *self.partitions)
-
-    def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return rows.write.format("parquet").options(**filesystem.NO_CHECKSUM_FILES).partitionBy(*self.partitions)
+
+def by_person() -> Column:
+    return _packed((F.col("chamber_id"), 46), (F.hash("member"), 16))
+
+
+def by_file() -> Column:
+    """By the time of writing, so that new files lie in the last parts."""
+    return _packed((F.unix_seconds("written_at"), 38), (F.hash("chamber_id", "file_name"), 24))
 
 
 class Store:
-    """The roster, measures, ballots and results below one folder."""
+    """The tables below ``<folder>/tables``. Reports, exports and the quarantine lie beside them.
+
+    A correction rewrites parts of at most about ``part_rows`` rows. For a large store choose it so that a part holds
+    some hundred megabytes.
+    """
 
-    def __init__(self, spark: SparkSession, folder: str, buckets: int = DEFAULT_BUCKETS):
+    def __init__(self, spark: SparkSession, folder: str, part_rows: int | None = None):
         self.spark = spark
         self.folder = folder
-        self.tables = [StoredTable(spark, folder, spec, buckets) for spec in schemas.STORED_TABLES]
-        self.roster, self.measures, self.ballots, self.results = self.tables
-
-    def create_tables(self, namespace: str | None = None) -> None:
-        """Create the missing tables; with a namespace, also make them available to Spark SQL."""
-        for table in self.tables:
-            table.open_for_writing()
-            if namespace:
-                register_table(self.spark, namespace, table.spec.name, table.path, table.layout, table.partitions)
-
-    def as_input(self) -> Archive:
-        """The tables as reports read them: ``<folder>/tables`` is laid out like any input folder."""
-        return Archive(self.spark, f"{self.folder}/tables")
+        self.manifest = Manifest(spark, f"{folder}/tables", after_transaction=self._renew_sql_names)
+        self._by_name: dict[str, PartedTable] = {}
+
+        def declare(spec: TableSpec, position: Callable[[], Column], *, bucketed: bool = False) -> PartedTable:
+            self._by_name[spec.name] = PartedTable(self.manifest, spec, position, part_rows, bucketed=bucketed)
+            return self._by_name[spec.name]
+
+        self.roster = declare(schemas.ROSTER, by_person)
+        self.measures = declare(schemas.MEASURES, by_measure)
+        self.ballots = declare(schemas.BALLOTS, by_roll_call, bucketed=True)
+        self.results = declare(schemas.RESULTS, by_roll_call)
+        self.tables = [self.roster, self.measures, self.ballots, self.results]
+        self.view = declare(schemas.VOTES_VIEW, by_roll_call)
+        self.corrections = declare(schemas.NAME_CORRECTIONS, by_person)
+        # What the last load of CSV files was given.
+        self.loaded_files = declare(schemas.LOADED_FILES, by_file)
+        self.loaded_records = declare(schemas.LOADED_RECORDS, by_file)
+        self.loaded_referrals = declare(schemas.LOADED_REFERRALS, by_measure)
+        self.loaded_corrections = declare(schemas.LOADED_CORRECTIONS, by_person)
+
+    def exists(self) -> bool:
+        return self.manifest.next_number > 1
+
+    def table(self, spec: TableSpec) -> PartedTable:
+        return self._by_name[spec.name]
+
+    def transaction(self) -> AbstractContextManager[None]:
+        """A block whose writes others see all at once when it ends, or not at all if it fails or is stopped."""
+        return self.manifest.transaction()
+
+    def create_tables(self, namespace: str) -> None:
+        """Make the four tables and the view readable by name in SQL. The names follow every later change."""
+        self.manifest.set(NAMESPACES, sorted({*self.manifest.get(NAMESPACES, []), namespace}))
+
+    def _renew_sql_names(self) -> None:
+        for namespace in self.manifest.get(NAMESPACES, []):
+            self.spark.sql(f"CREATE NAMESPACE IF NOT EXISTS `{namespace}`")
+            for table in (*self.tables, self.view):
+                table.show_in(namespace)
+
+    def retired_folders(self) -> list[str]:
+        """The folders that newer versions have replaced. They can be deleted once no running job reads them."""
+        retired = [folder for table in self._by_name.values() for folder in table.retired_folders()]
+        for group in (f"{self.folder}/{name}" for name in SNAPSHOT_GROUPS):
+            for name in filesystem.children(self.spark, group):
+                retired += snapshots.retired_folders(self.spark, f"{group}/{name}")
+        return retired
+
+
+def existing_store(spark: SparkSession, folder: str) -> Store:
+    """The store in a folder, for jobs that would mistake a wrong path for a store without rows."""
+    if not (store := Store(spark, folder)).exists():
+        raise FileNotFoundError(f"There is no store in {folder}.")
+    return store

@@ -10,24 +10,25 @@ from quorate import schemas
 from quorate.schemas import TableSpec
 from tests.comparison import connect
 
-INPUT_TABLES = {
-    spec.name: spec
-    for spec in vars(schemas).values()
-    if isinstance(spec, TableSpec) and spec is not schemas.STORABLE_LINE
-}
+SPECS = {spec.name: spec for spec in vars(schemas).values() if isinstance(spec, TableSpec)}
 
 
-def write_archive(folder, **rows_by_table):
-    """Write every input table, empty unless its rows are given as tuples in column order."""
+def write_tables(folder, **rows_by_table):
+    """Write some input tables, whose rows are given as tuples in column order."""
     Path(folder).mkdir(parents=True, exist_ok=True)
-    for name, spec in INPUT_TABLES.items():
-        rows = [dict(zip(spec.columns, row, strict=True)) for row in rows_by_table.pop(name, [])]
-        table = pa.Table.from_pylist(rows, to_arrow_schema(spec.schema.toNullable()))
+    for name, rows in rows_by_table.items():
+        spec = SPECS[name]
+        named = [dict(zip(spec.columns, row, strict=True)) for row in rows]
+        table = pa.Table.from_pylist(named, to_arrow_schema(spec.schema.toNullable()))
         pq.write_table(table, f"{folder}/{name}.parquet")
-    assert not rows_by_table
     return str(folder)
 
 
+def write_archive(folder, **rows_by_table):
+    """Write every input table, empty unless its rows are given."""
+    return write_tables(folder, **dict.fromkeys(INPUT_TABLES, ()) | rows_by_table)
+
+
 # All of this damage is made up for the tests. Names get outer spaces, quotes, line breaks and letters
 # outside the basic plane; times tie; rows repeat; keys go missing or gain second values.
 ODD_NAME = r"""
@@ -113,6 +114,7 @@ AWKWARD_TABLES = {
                   FROM range(21) numbers (n)
     """,
 }
+INPUT_TABLES = {name: SPECS[name] for name in AWKWARD_TABLES}
 
 
 def write_awkward_archive(source, folder):

@@ -20,6 +20,8 @@ def spark(tmp_path_factory):
             "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC "
             "-Djdk.lang.Process.launchMechanism=VFORK"
         ),
+        # Every sort and aggregate clears a whole page, which by default is sized for large tasks.
+        "spark.buffer.pageSize": "512k",
         "spark.default.parallelism": "4",
         "spark.log.level": "OFF",
         "spark.ui.showConsoleProgress": "false",

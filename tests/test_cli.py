@@ -5,6 +5,7 @@ import pytest
 from quorate import cli, schemas
 from quorate.sources.archive import Archive
 from quorate.storage.sitting_folders import SittingFolders
+from quorate.storage.snapshots import read_snapshot
 from quorate.storage.store import Store
 from quorate.streaming.feeds import Feed
 from tests.comparison import files_in, rows_of
@@ -33,8 +34,8 @@ def test_a_store_is_loaded_corrected_published_and_reported_on(spark, tiny_dir,
     cli.main(["publish_store", output])
     assert f"|{len(keys)}" in capsys.readouterr().out
     cli.main(["member_affinity", f"{output}/tables", "--save", output])
-    from_the_view = rows_of(spark.read.parquet(f"{output}/reports/member_affinity"))
-    assert from_the_view and rows_of(spark.read.parquet(f"{output}/member_affinity")) == from_the_view
+    from_the_view = rows_of(read_snapshot(spark, output, "reports/member_affinity"))
+    assert from_the_view and rows_of(read_snapshot(spark, output, "member_affinity")) == from_the_view
 
 
 def test_ingested_sittings_are_loaded_into_a_store(spark, tiny_dir, output):

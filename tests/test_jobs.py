@@ -14,6 +14,7 @@ from quorate.plans.stored_view import GrowingView
 from quorate.schemas import BALLOTS, MEASURES, RESULTS, ROSTER, STORED_TABLES
 from quorate.sources.archive import Archive
 from quorate.storage.batches import BatchTable
+from quorate.storage.snapshots import read_snapshot
 from quorate.storage.store import Store
 from tests.comparison import assert_matches_sql, files_in, rows_of
 from tests.samples import (
@@ -63,7 +64,7 @@ def store(spark, output):
 
 
 def reasons(spark, output, name):
-    return [reason for (reason,) in rows_of(spark.read.parquet(f"{output}/quarantine/{name}"), "reason")]
+    return [reason for (reason,) in rows_of(read_snapshot(spark, output, f"quarantine/{name}"), "reason")]
 
 
 def test_ingest_quarantines_bad_input_and_a_rerun_doubles_nothing(spark, archive, output):
@@ -118,7 +119,7 @@ def test_the_project_resumes_after_its_last_finished_stage(spark, archive, outpu
     assert finished.items() < files_in(output).items()
     exported = {path.name for path in Path(output, "export").iterdir()}
     assert exported == {*REPORTS, *(spec.name for spec in STORED_TABLES)}
-    violations = spark.read.parquet(f"{output}/reports/key_violations")
+    violations = read_snapshot(spark, output, "reports/key_violations")
     assert rows_of(violations, "key_text", "n_incoming") == [("Ortiz, Omar", 2)]
     assert reasons(spark, output, "bill_responses") == ["null_node"]
 
@@ -157,10 +158,11 @@ def test_appending_results_twice(spark, store):
     assert rows_of(store.results.read(), "outcome") == [("Aprobada",), ("Recibido",)]
 
 
-def test_a_merge_rewrites_only_the_months_that_change(spark, store):
+def test_a_merge_rewrites_only_the_parts_that_change(spark, output):
+    store = Store(spark, output, part_rows=2)
     stored = [ballot("A", "x"), ballot("B", "x"), ballot("J", "x", vote_date=JUNE_1)]
     store.ballots.replace(spark.createDataFrame(stored, BALLOTS.schema))
-    june = files_in(f"{store.ballots.path}/vote_month=2021-06-01")
+    _, june = store.ballots.folders()
     corrections = [ballot("A", "new", loaded_at=at(-1)), ballot("A", "older", loaded_at=at(-2))]
     delivered = [*corrections, ballot("C", "x"), stored[2]]
     lines = spark.createDataFrame(delivered, BALLOTS.schema).withColumnRenamed("loaded_at", "received_at")
@@ -172,7 +174,7 @@ def test_a_merge_rewrites_only_the_months_that_change(spark, store):
         ("J", "x", "x", "unchanged"),
     ]
     merged = files_in(store.folder)
-    assert june.items() < merged.items()
+    assert june in store.ballots.folders()
     assert set(stored[1:]) < set(rows_of(store.ballots.read())) and store.ballots.read().count() == 4
     assert rows_of(load.merge_ballots(store, lines), "action") == [("unchanged",)] * 3
     assert files_in(store.folder) == merged

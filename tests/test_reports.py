@@ -10,8 +10,9 @@ from quorate.reports.view import VIEW_ORDER, tallies_of_view
 from quorate.schemas import SITTING_DOCS
 from quorate.sources.archive import Archive
 from quorate.sources.sheets import parse_sheets, sheet_ballots, text_pages
+from quorate.storage.snapshots import current_folder
 from tests.brute_force import KEY, party_agreement_on
-from tests.comparison import assert_matches_sql, assert_same_rows, connect
+from tests.comparison import assert_matches_sql, assert_same_rows, connect, rows_of
 from tests.samples import ballot, result
 
 PARTIES = dict(Acosta="PPD", Bravo="MVC", Cruz="PNP", Duarte="MVC", Ortiz="PPD", Ruiz="PNP", Vega="PIP")
@@ -96,7 +97,7 @@ def test_the_stored_view_is_ordered_and_gives_the_same_counts_as_the_tables(spar
 def test_the_sample_is_a_tenth_of_each_chamber_and_the_estimate_is_its_mean(spark, awkward_dir, output):
     estimates = queries.sampled_party_agreement(spark, awkward_dir, output=output).collect()
     tables = connect(awkward_dir)
-    tables.read_parquet(f"{output}/sampled_roll_calls/*.parquet").create_view("drawn")
+    tables.read_parquet(current_folder(spark, f"{output}/sampled_roll_calls") + "/*.parquet").create_view("drawn")
     assert_same_rows(
         tables.sql(f"SELECT chamber_id, count(DISTINCT ({KEY})) FROM drawn GROUP BY ALL").fetchall(),
         tables.sql(f"SELECT chamber_id, (count(DISTINCT ({KEY})) + 9) // 10 FROM ballots GROUP BY ALL").fetchall(),
@@ -116,3 +117,11 @@ def test_affinity_scans_the_ballots_once_and_joins_only_on_keys(spark, tiny_dir,
     plan = plan_of(queries.committee_affinity(spark, tiny_dir), capsys)
     assert plan.count("ballots.parquet") == 1
     assert not any(step in plan for step in ("Cartesian", "NestedLoop", "Broadcast", "SinglePartition"))
+
+
+def test_members_who_never_vote_are_not_paired(spark, no_broadcast):
+    # Made up: pairing these seats with each other would take twenty billion comparisons.
+    roster = spark.range(200_000).selectExpr("1L AS chamber_id", "string(id) AS member", "'MVC' AS party")
+    layout = "chamber_id long, roll_no int, votes array<struct<member string, vote string>>"
+    roll_calls = spark.createDataFrame([(1, 1, [("1", "x"), ("2", "x")])], layout)
+    assert rows_of(affinity.pair_agreement(roll_calls, roster), "a_member", "b_member", "n_agreed") == [("1", "2", 1)]

@@ -7,11 +7,12 @@ from pyspark.sql import functions as F
 
 from quorate import commands
 from quorate.plans import queries
+from quorate.plans.stored_view import read_report
 from quorate.schemas import BALLOTS, ROSTER
 from quorate.sources.queries import compile_ballot_files
 from quorate.storage.csv_files import export_csv
 from quorate.storage.database import Database, embedded_database_url
-from quorate.storage.snapshots import save_snapshot
+from quorate.storage.snapshots import read_snapshot, save_snapshot
 from quorate.storage.store import Store
 from tests.archives import write_archive
 from tests.comparison import files_in, rows_of
@@ -59,12 +60,12 @@ def test_appends_and_merges_keep_what_earlier_runs_stored(spark, inputs, output)
 
 
 def test_one_correction_leaves_most_files_of_its_month_untouched(spark, inputs, output):
-    table = Store(spark, output, buckets=8).ballots
-    table.replace(spark.createDataFrame([ballot("Ana", "x", 7, roll_no=n) for n in range(60)], BALLOTS.schema))
-    before = files_in(table.path)
+    table = Store(spark, output, part_rows=32).ballots
+    table.replace(spark.createDataFrame([ballot("Ana", "x", 7, roll_no=n) for n in range(128)], BALLOTS.schema))
+    before = set(table.read().inputFiles())
     merged = queries.merge_corrected_ballots(spark, inputs(staged_ballots=[line(42)]), output=output)
-    assert rows_of(merged, "action") == [("updated",)] and table.read().count() == 60
-    assert (len(before), len(before.items() & files_in(table.path).items())) == (8, 7)
+    assert rows_of(merged, "action") == [("updated",)] and table.read().count() == 128
+    assert (len(before), len(before & set(table.read().inputFiles()))) == (8, 7)
 
 
 def test_loads_add_up_and_a_correction_reaches_the_database_and_sql(spark, inputs, output, monkeypatch):
@@ -73,7 +74,7 @@ def test_loads_add_up_and_a_correction_reaches_the_database_and_sql(spark, input
     commands.publish_store(spark, output, url=url, connections=2)
     queries.register_sql_tables(spark, "", **names)
     commands.load_store(spark, inputs(staged_ballots=[line(43)]), output=output, corrections=True)
-    assert rows_of(spark.read.parquet(f"{output}/reports/absence_ranking"), "absences") == [(0,), (2,)]
+    assert rows_of(read_report(spark, output, "absence_ranking"), "absences") == [(0,), (2,)]
 
     queries.register_sql_tables(spark, "", **names)
     assert rows_of(spark.sql("SELECT measure_id, vote FROM reruns.votes_view")) == [(7, "Ausente"), (8, "Ausente")]
@@ -94,7 +95,7 @@ def test_the_users_csv_folders_and_roster_give_the_reports(spark, inputs, tmp_pa
     paths = {"csv_root": str(tmp_path / "csv"), "roster_csv": str(tmp_path / "roster.csv")}
     view = queries.load_ballot_folders(spark, inputs(), output=output, **paths)
     assert rows_of(view, "member", "party") == [("Eva", "MVC"), ("Noé", "PNP")]
-    assert rows_of(spark.read.parquet(f"{output}/reports/committee_affinity")) == [(1, "Salud", "PNP", 100)]
+    assert rows_of(read_report(spark, output, "committee_affinity")) == [(1, "Salud", "PNP", 100)]
 
 
 def test_a_change_of_the_same_size_reaches_the_reports(spark, tmp_path, output):
@@ -144,7 +145,7 @@ def test_damaged_pdf_files_are_quarantined_while_good_ones_load(spark, inputs, o
     documents = [(doc_id, 1, MAY_3, at(), None, data) for doc_id, data in enumerate([good, *damaged])]
     ballots = queries.ingest_pdf_files(spark, inputs(sitting_docs=documents), output=output)
     assert rows_of(ballots, "doc_id") == [(0,)] * 2
-    assert rows_of(spark.read.parquet(f"{output}/quarantine/pdf_files"), "doc_id") == [(1,), (2,)]
+    assert rows_of(read_snapshot(spark, output, "quarantine/pdf_files"), "doc_id") == [(1,), (2,)]
 
 
 def test_any_file_name_comes_back_unchanged(spark, inputs):

@@ -8,6 +8,7 @@ from quorate.operators.constraints import BadInput
 from quorate.plans.ingest import ingest_pdf_files
 from quorate.sources.pdf import decode_pdf, read_pdf_folder
 from quorate.sources.sheets import parse_sheets, sheet_ballots, sheet_rejects, text_pages
+from quorate.storage.snapshots import read_snapshot
 from tests.comparison import rows_of
 from tests.samples import MAY_3, TITLE, pdf, sheet, shown
 
@@ -100,8 +101,8 @@ def test_a_folder_of_pdf_files(spark, tmp_path, output):
     files = read_pdf_folder(spark, str(folder))
 
     assert rows_of(ingest_pdf_files(files, output), "page_no", "member", "vote") == [(2, 'Ñu "Ito"', "Ausente")]
-    assert rows_of(spark.read.parquet(f"{output}/quarantine/pdf_files"), "detail") == [("cut off",)]
-    assert rows_of(spark.read.parquet(f"{output}/quarantine/pdf_sheets"), "page_no", "reason") == [(1, "no_header")]
+    assert rows_of(read_snapshot(spark, output, "quarantine/pdf_files"), "detail") == [("cut off",)]
+    assert rows_of(read_snapshot(spark, output, "quarantine/pdf_sheets"), "page_no", "reason") == [(1, "no_header")]
     with pytest.raises(BadInput):
         ingest_pdf_files(files, output, strict=True)
 

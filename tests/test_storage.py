@@ -1,5 +1,4 @@
 import itertools
-import shutil
 from datetime import date, datetime
 from pathlib import Path
 
@@ -14,7 +13,8 @@ from quorate.schemas import BALLOTS, BIGINT, MEASURES, ROSTER, TEXT, columns
 from quorate.storage.batches import BatchTable, KeyedTable
 from quorate.storage.csv_files import export_csv
 from quorate.storage.database import Database, embedded_database_url
-from quorate.storage.store import Store, StoredTable
+from quorate.storage.store import Store
+from quorate.storage.versions import Pointer
 from tests.comparison import files_in, in_order, rows_of
 from tests.samples import ballot
 
@@ -82,32 +82,28 @@ def test_compactions_rewrite_only_changed_buckets_and_retire_old_copies(spark, o
     assert all("bucket=1" in path for path in table.read(matching=spark.range(1, 2).toDF("key")).inputFiles())
 
 
-def test_a_rewrite_that_stops_while_swapping_files_loses_nothing(spark, output, stopped_at):
-    table = Store(spark, output).ballots
+def test_a_rewrite_that_stops_before_it_is_published_loses_nothing(spark, output, stopped_at):
+    table = Store(spark, output, part_rows=2).ballots
     stored = [ballot("A", "x"), ballot("B", "x"), ballot("A", "x", vote_date=JUNE_1)]
     table.replace(spark.createDataFrame(stored, BALLOTS.schema))
-    june = files_in(f"{table.path}/vote_month=2021-06-01")
-    with stopped_at(StoredTable, "_publish"):
-        table.rewrite_parts(table.read().where("month(vote_date) = 5").replace("x", "y"))
-    for path in files_in(f"{table.path}/vote_month=2021-05-01"):
-        path.unlink()
+    may, (_, june) = table.read().where("month(vote_date) = 5"), table.folders()
+    with stopped_at(Pointer, "publish"):
+        table.edit(removed=may.select(*BALLOTS.key), added=may.replace("x", "y"))
+    assert rows_of(table.read()) == in_order(stored)
 
-    table.open_for_writing()
+    table.edit(removed=may.select(*BALLOTS.key), added=may.replace("x", "y"))
     table.append(spark.createDataFrame([ballot("C", "z")], BALLOTS.schema))
-    table.open_for_writing()
     assert rows_of(table.read(), "member", "vote") == [("A", "x"), ("A", "y"), ("B", "y"), ("C", "z")]
-    assert files_in(f"{table.path}/vote_month=2021-06-01") == june
+    assert table.folders()[-1] == june
 
 
-def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, output):
+def test_an_append_does_not_publish_what_a_killed_one_left_behind(spark, output, stopped_at):
     table = Store(spark, output).roster
     table.append(spark.createDataFrame([(1, "A", "MVC", 0)], ROSTER.schema))
-    unpublished = Path(table.path, "_temporary/0/task_202101010000_0001_m_000000")
-    unpublished.mkdir(parents=True)
-    for path in files_in(table.path):
-        shutil.copy(path, unpublished / f"part-killed-{path.name}")
+    with stopped_at(Pointer, "publish"):
+        table.append(spark.createDataFrame([(1, "killed", "MVC", 0)], ROSTER.schema))
     table.append(spark.createDataFrame([(1, "B", "MVC", 0)], ROSTER.schema))
-    assert rows_of(table.read(), "member") == [("A",), ("B",)]
+    assert len(files_in(table.path)) == 3 and rows_of(table.read(), "member") == [("A",), ("B",)]
 
 
 def test_a_folder_with_someone_elses_files_is_not_overwritten(spark, output):
