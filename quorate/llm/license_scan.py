@@ -26,7 +26,8 @@ from quorate.llm.frames import fold_ascii, let, or_empty, row_key
 from quorate.operators.skew import join_sized, join_skewed
 from quorate.session import materialize, spare_name
 
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Java looks single characters up in a table, but tests ranges one after another, which takes several times as long.
+WORD = "[^" + "".join(f"\\x{code:02X}" for code in range(128) if not chr(code).isalnum()) + "]+"
 MATCHES = "array<struct<first_word: long, end_word: long, template: int, label: string, containment: double>>"
 INDEX = pa.schema(
     {
