@@ -132,10 +132,10 @@ class PartedTable:
         files = PartFiles(self.spark, self.path, self.spec.schema, buckets=0)
         files.show_as(namespace, self.spec.name, self.folders(), version_prefix(self._manifest.next_number))
 
-    def replace(self, rows: DataFrame) -> None:
-        """Make ``rows`` the whole content of the table."""
+    def replace(self, rows: DataFrame, most_rows: int | None = None) -> None:
+        """Make ``rows`` the whole content of the table. Knowing roughly the ``most_rows`` spares counting them."""
         rows = self._typed(rows)
-        n_rows = rows.count()
+        n_rows = rows.count() if most_rows is None else most_rows
         part_rows = max(self.part_rows, 2 * n_rows // MOST_PARTS)
         starts = cut_ranges(rows, self._position(), [0], part_rows) if n_rows > part_rows else [0]
         with self._manifest.transaction():
@@ -154,15 +154,18 @@ class PartedTable:
                 return
             rows = materialize(self._typed(rows), self.spec.name)
             if parts := self.parts_of(differences(self.read(), rows)):
-                self._rewrite(parts, rows.where(self.part() == range_start(self._position(), parts)))
+                rows = rows.where(self.part() == range_start(self._position(), parts))
+                self._rewrite(parts, rows, sized_like=rows)
 
     def edit(self, *, removed: DataFrame | None = None, added: DataFrame | None = None) -> None:
         """Drop the rows that equal one of ``removed`` in all its columns, and add others, in one step."""
         added = no_rows(self.spark, self.spec.schema) if added is None else self._typed(added)
         with self._manifest.transaction():
             if parts := self.parts_of(added, *([] if removed is None else [removed])):
-                kept = self.read(parts) if removed is None else self._compared(self.read(parts), removed, "left_anti")
-                self._rewrite(parts, kept.union(added))
+                stored = self.read(parts)
+                kept = stored if removed is None else self._compared(stored, removed, "left_anti")
+                # Counting the removed rows too may cut a part early, but spares running the join twice.
+                self._rewrite(parts, kept.union(added), sized_like=stored.union(added))
 
     def append(self, rows: DataFrame) -> None:
         self.edit(added=rows)
@@ -177,8 +180,8 @@ class PartedTable:
     def _placed(self, rows: DataFrame, starts: list[int]) -> DataFrame:
         return rows.withColumn(PART, range_start(self._position(), starts)).repartition(PART)
 
-    def _rewrite(self, parts: list[int], rows: DataFrame) -> None:
-        starts = cut_ranges(rows, self._position(), parts, self.part_rows)
+    def _rewrite(self, parts: list[int], rows: DataFrame, *, sized_like: DataFrame) -> None:
+        starts = cut_ranges(sized_like, self._position(), parts, self.part_rows)
         self._write(self._placed(rows, starts), parts, self.part_rows)
 
     def _write(self, placed: DataFrame, replaced: Collection[int], part_rows: int) -> None:
