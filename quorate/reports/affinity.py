@@ -15,13 +15,21 @@ from quorate.functions.names import precedes
 from quorate.functions.ratios import mean_percent, percent, share
 from quorate.functions.votes import is_present
 from quorate.operators.agreement import both_directions, partial_pair_counts
-from quorate.operators.skew import join_shuffled, join_sized, join_skewed, measure_together, pieces_of_key
+from quorate.operators.skew import (
+    fits_broadcast,
+    join_shuffled,
+    join_sized,
+    join_skewed,
+    measure_together,
+    pieces_of_key,
+)
 from quorate.reports.view import roll_call_repeats
 from quorate.schemas import PERSON, ROLL_CALL
 from quorate.session import run_together
 
 A_SIDE = ["a_member", "a_party"]
 B_SIDE = ["b_member", "b_party"]
+MOST_PAIRED_SEATS = 256
 
 
 def gather_roll_calls(ballots: DataFrame, voter: str = "member") -> DataFrame:
@@ -80,20 +88,31 @@ def explode_committees(rows: DataFrame) -> DataFrame:
     return rows.withColumn("committee", F.explode("committees")).drop("committees")
 
 
+def _with_seats(pairs: DataFrame, roster: DataFrame) -> DataFrame:
+    """Give both members of each pair every party that they are listed with, and the copies of that listing.
+
+    The roster is joined to each side in turn, which takes linear work. If it cannot be broadcast, that shuffles the
+    pairs twice. So where no chamber has over ``MOST_PAIRED_SEATS``, the seats are paired first and joined at once.
+    """
+    seats = roster.groupBy(*PERSON, "party").count()
+    a, b = (seats.toDF("chamber_id", f"{side}_member", f"{side}_party", f"{side}_copies") for side in "ab")
+    crowded = seats.groupBy("chamber_id").count().where(F.col("count") > MOST_PAIRED_SEATS)
+    if fits_broadcast(roster) or not crowded.isEmpty():
+        with_first = join_sized(pairs, a, ["chamber_id", "a_member"], summary_of=roster)
+        return join_sized(with_first, b, ["chamber_id", "b_member"], summary_of=roster)
+    seat_pairs = a.join(b.hint("merge"), "chamber_id").where(F.col("a_member") < F.col("b_member"))
+    return pairs.join(seat_pairs.hint("merge"), ["chamber_id", "a_member", "b_member"])
+
+
 def pair_agreement(roll_calls: DataFrame, roster: DataFrame) -> DataFrame:
     """Shared and agreeing roll calls of every two listed members; per ``committee`` if the roll calls have one.
 
-    Parties are attached to pairs, not ballots. A roster that can be broadcast is joined before the partial counts are
-    added up, so that a later filter on a party spares the other pairs that shuffle. A larger one is joined to each
-    side in turn, and the sums are taken where the second join leaves the rows. Seats are never paired with each
-    other, so members who do not vote, or do not meet, cost only their own rows.
+    Parties are attached to pairs, not ballots, and before the partial counts are added up, so that a later
+    filter on a party spares the other pairs that shuffle.
     """
     by = [name for name in ("chamber_id", "committee") if name in roll_calls.columns]
-    seats = roster.groupBy(*PERSON, "party").count()
     pairs = partial_pair_counts(roll_calls, by).withColumnsRenamed({"a": "a_member", "b": "b_member"})
-    for side in "ab":
-        named = seats.toDF("chamber_id", f"{side}_member", f"{side}_party", f"{side}_copies")
-        pairs = join_sized(pairs, named, ["chamber_id", f"{side}_member"], summary_of=roster)
+    pairs = _with_seats(pairs, roster)
     copies = F.col("a_copies") * F.col("b_copies")
     totals = (F.sum(F.col(name).cast("bigint") * copies).alias(f"n_{name}") for name in ("shared", "agreed"))
     return pairs.groupBy(*by, *A_SIDE, *B_SIDE).agg(*totals).withColumn("rate", F.col("n_agreed") / F.col("n_shared"))
