@@ -35,8 +35,12 @@ class Archive:
 
     @cached_property
     def store(self) -> Store | None:
-        """The store whose folder or ``tables`` folder this is, unless it has plain files of its own."""
+        """The store whose folder or ``tables`` folder this is, unless it has plain files of its own.
+
+        All its tables are read as they were when the first one was, even if a load ends in between.
+        """
         store = Store(self.spark, str(self.folder).rstrip("/").removesuffix("/tables"))
+        store.manifest.pin()
         return store if store.exists() and not filesystem.exists(self.spark, self._path(schemas.ROSTER)) else None
 
     def table(self, spec: TableSpec) -> DataFrame:

@@ -80,10 +80,15 @@ class Manifest:
         self._lock = threading.RLock()
         self._n_open, self._has_failed = 0, False
         self._number, self._published, self._draft = 0, {}, {}
+        self._pinned: tuple[int, dict] | None = None
+
+    def pin(self) -> None:
+        """Keep showing the present version, whatever is published later. This is for readers of several entries."""
+        self._pinned = self._pointer.latest()
 
     def _current(self) -> tuple[int, dict]:
         with self._lock:
-            return (self._number, self._draft) if self._n_open else self._pointer.latest()
+            return (self._number, self._draft) if self._n_open else self._pinned or self._pointer.latest()
 
     @property
     def next_number(self) -> int:

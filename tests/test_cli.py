@@ -53,4 +53,4 @@ def test_following_a_landing_folder(spark, tiny_dir, tmp_path, output):
     ballots, landing = Archive(spark, tiny_dir).ballots, str(tmp_path / "landing")
     Feed(spark, landing, schemas.BALLOTS).deliver(ballots)
     cli.main(["follow", landing, "--output", output, "--table", "weekly_turnout", "--save", output])
-    assert spark.read.parquet(f"{output}/follow").selectExpr("sum(n_ballots + n_late)").first()[0] == ballots.count()
+    assert read_snapshot(spark, output, "follow").selectExpr("sum(n_ballots + n_late)").first()[0] == ballots.count()

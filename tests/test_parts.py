@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from quorate import commands, filesystem
 from quorate.operators.ranges import range_start
 from quorate.schemas import BALLOTS, ROSTER
+from quorate.sources.archive import Archive
 from quorate.storage.csv_files import csv_reader, export_csv
 from quorate.storage.snapshots import current_folder, read_snapshot, save_snapshot
 from quorate.storage.sql_names import PartFiles
@@ -113,6 +114,15 @@ def test_a_transaction_shows_all_its_writes_or_none(spark, output):
     assert rows_of(store.roster.read()) == [OMAR]
 
 
+def test_a_report_reads_all_tables_of_a_store_in_the_same_version(spark, output):
+    store = Store(spark, output)
+    store.roster.replace(roster_of(spark, ANA))
+    tables = Archive(spark, output)
+    assert rows_of(tables.roster) == [ANA]
+    store.ballots.replace(spark.createDataFrame([ballot("Omar", "x")], BALLOTS.schema))
+    assert (tables.ballots.count(), Archive(spark, output).ballots.count()) == (0, 1)
+
+
 def test_sql_names_show_one_whole_version_and_catch_up_after_a_stop(spark, tmp_path, monkeypatch):
     store, add = Store(spark, str(tmp_path / "the clerk's store")), PartFiles.add
     store.ballots.append(spark.createDataFrame([ballot("Ana", "x")], BALLOTS.schema))
