@@ -1,8 +1,12 @@
 """Exact near-duplicate detection among embeddings, by dual traversal of cover trees.
 
-The top of the tree is spread over the cluster: each distinct vector goes to the cell of its nearest pivot, and
-pairs of cells are pruned by their covering radii. A cell is cut into blocks of bounded size, each block becomes a
-cover tree, and one task traverses each surviving pair of trees. Tasks report counts and spanning links, not pairs.
+The top of the tree is spread over the cluster. Each distinct vector goes to the cell of its nearest pivot, whose
+radius is halved for as long as it still covers nearly all of them. The outliers that this leaves uncovered are pooled,
+so that they widen no cell. A cell is cut into blocks of bounded size along its vectors' next nearest pivots, and each
+block becomes a cover tree.
+
+Two trees meet only if their roots are in reach and each has a vector in reach of the other's cell, and only such
+vectors are sent. One task traverses each meeting, and reports counts and spanning links, not pairs.
 
 How much is pruned depends on the data. Where vectors fill many dimensions evenly, no exact bound prunes, and the
 traversal comes down to blocked matrix products whose cost is quadratic.
@@ -11,24 +15,39 @@ traversal comes down to blocked matrix products whose cost is quadratic.
 from __future__ import annotations
 
 import math
+from collections.abc import Iterator
+from dataclasses import dataclass
 from functools import partial
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from quorate.llm import cover_tree
-from quorate.llm.arrays import offsets_of, structs, unite
+from quorate.llm.arrays import lists, offsets_of, runs, starts_run, structs, unite
 from quorate.llm.components import DIGEST, distinct_contents, with_groups
 from quorate.llm.cover_tree import CoverTree
 from quorate.llm.frames import Store, bounded_sample, by_chunks, row_key, steps, with_fields
+from quorate.operators.skew import join_sized, join_skewed
 from quorate.session import shuffle_partitions
 
 MOST_PIVOTS = 1024
 MOST_PIVOT_NUMBERS = 4_000_000
 # Cells are planned this full, so that most of them fit in one block.
 CELL_FILL = 0.7
+# A cell's radius covers at least this share of the vectors that are nearest to its pivot.
+COVERED_SHARE = 0.8
+# A cell that would fill less of a block is not worth meetings of its own, and joins the outliers.
+LEAST_FILL = 1 / 16
+OUTLIERS = MOST_PIVOTS
+# So many nearest pivots make the path by which a cell's vectors are ordered.
+PATH_PIVOTS = 4
+PLACE = "cell int, path long, distance double"
+CARRIED = ["node", "copies", "vector", "cell"]
+TREE = "block long, place long, level long, targets array<int>, radius double, centre array<double>"
 
 
 def _has_direction(vector: Column) -> Column:
@@ -42,14 +61,19 @@ def _matrix(vectors: pa.Array | pa.ChunkedArray) -> np.ndarray:
 
 
 def _place(vectors: pa.Array, pivots: np.ndarray) -> pa.Array:
-    """The nearest pivot and the distance to it. Vectors of another length get a cell of that length, negated."""
+    """Each vector's ``PLACE``. Those of another length than the pivots get a cell of that length, negated."""
     lengths = vectors.value_lengths().to_numpy()
-    cells, distances = -lengths, np.zeros(len(vectors))
+    cells, paths, distances = -lengths, np.zeros(len(vectors), np.int64), np.zeros(len(vectors))
     if (usual := lengths == pivots.shape[1]).any():
         points = cover_tree.unit(_matrix(vectors.filter(usual)))
-        cells[usual] = (points @ pivots.T).argmax(axis=1)
+        cosines = points @ pivots.T
+        cells[usual] = cosines.argmax(axis=1)
         distances[usual] = np.linalg.norm(points - pivots[cells[usual]], axis=1)
-    return structs(cell=cells, distance=distances)
+        for _ in range(PATH_PIVOTS):
+            nearest = cosines.argmax(axis=1)
+            paths[usual] = paths[usual] * len(pivots) + nearest
+            cosines[np.arange(len(points)), nearest] = -np.inf
+    return structs(cell=cells, path=paths, distance=distances)
 
 
 def _pivots(vectors: DataFrame, block_rows: int) -> np.ndarray:
@@ -63,36 +87,108 @@ def _pivots(vectors: DataFrame, block_rows: int) -> np.ndarray:
     return cover_tree.unit(_matrix(sample.select("vector").toArrow()["vector"]))
 
 
-def _plan_cells(placed: DataFrame, pivots: np.ndarray, threshold: float, block_rows: int) -> list[DataFrame]:
-    """The blocks of each cell, and the blocks within its reach. Their sizes are bounded by ``MOST_PIVOTS``."""
-    summary = placed.groupBy("cell").agg(F.count("*"), F.max("distance")).toArrow().sort_by("cell")
-    cells, n_rows, radii = (column.to_numpy() for column in summary.columns)
-    n_blocks = -(-n_rows // block_rows)
-    first_blocks = offsets_of(n_blocks)[:-1]
-    centres = pivots[np.maximum(cells, 0)]
-    reach = cover_tree.reach_of(threshold) + radii[:, None] + radii
-    in_reach = (2 - 2 * centres @ centres.T <= reach**2 + cover_tree.ROUNDING) & np.outer(cells >= 0, cells >= 0)
-    ours, theirs = np.nonzero(in_reach | np.eye(len(cells), dtype=bool))
-    tables = (
-        {"cell": cells, "first_block": first_blocks, "n_blocks": n_blocks},
-        {"cell": cells[ours], "first_block": first_blocks[theirs], "n_blocks": n_blocks[theirs]},
-    )
-    return [F.broadcast(placed.sparkSession.createDataFrame(pa.table(table))) for table in tables]
+def _cell_radii(placed: DataFrame, n_pivots: int, threshold: float, block_rows: int) -> np.ndarray:
+    """For each pivot, the radius of the deepest level that covers most of its cell; -1 if it is to have no cell."""
+    depth = sum((F.col("distance") <= radius).cast("int") for radius in cover_tree.level_radii(threshold))
+    shells = placed.where(F.col("cell") >= 0).groupBy("cell", depth.alias("depth")).agg(F.count("*"), F.max("distance"))
+    shells = shells.toArrow().sort_by([("cell", "ascending"), ("depth", "descending")])
+    cells, _, n_rows, distances = (column.to_numpy() for column in shells.columns)
+    radii = np.full(n_pivots, -1.0)
+    for start, n_shells in zip(*runs(cells)):
+        covered = np.cumsum(n_rows[start : start + n_shells])
+        if covered[-1] >= LEAST_FILL * block_rows:
+            radii[cells[start]] = distances[start + np.searchsorted(covered, COVERED_SHARE * covered[-1])]
+    return radii
+
+
+def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
+    """Sorted rows in runs of one cell and at most ``block_rows``."""
+    waiting = []
+    for batch in filter(len, batches):
+        rows = pa.Table.from_batches([*waiting, batch])
+        cells = (rows.slice(start, size) for start, size in zip(*runs(rows["cell"].to_numpy())))
+        *whole, last = (cell.slice(start, block_rows) for cell in cells for start in range(0, len(cell), block_rows))
+        yield from whole
+        waiting = last.to_batches()
+    if waiting:
+        yield pa.Table.from_batches(waiting)
+
 
+@dataclass(frozen=True)
+class _Top:
+    """The level of the tree above the blocks: the centre and the radius of each cell."""
 
-def _grow_tree(block: pa.Table, threshold: float) -> pa.Table:
-    block = block.sort_by("key")
-    order, levels = cover_tree.grow(cover_tree.unit(_matrix(block["vector"])), cover_tree.level_radii(threshold))
-    tree = block.take(order).drop_columns(["place", "level"])
-    return tree.append_column("place", pa.array(np.arange(len(order)))).append_column("level", pa.array(levels))
+    pivots: np.ndarray
+    radii: np.ndarray
+    threshold: float
+
+    def final_cell(self) -> Column:
+        radii = F.from_json(F.lit(str(self.radii.tolist())), "array<double>")
+        return F.when(F.col("distance") > F.get(radii, "cell"), OUTLIERS).otherwise(F.col("cell"))
+
+    def targets(self, points: np.ndarray, cell: int) -> pa.Array:
+        """The cells in which each point of a cell may have a partner."""
+        if cell < 0:
+            return lists(np.ones(len(points), np.int64), np.full(len(points), cell, np.int32))
+        squares, reach = np.maximum(2 - 2 * points @ self.pivots.T, 0), cover_tree.reach_of(self.threshold)
+        # A partner is no farther from its own pivot than from the one nearest to the point.
+        farthest = np.minimum(self.radii, np.sqrt(squares.min(axis=1, keepdims=True) + cover_tree.ROUNDING) + reach)
+        in_reach = (squares <= (farthest + reach) ** 2 + cover_tree.ROUNDING) & (self.radii >= 0)
+        in_reach = np.column_stack([in_reach, np.ones(len(points), bool)])
+        cells = np.append(np.arange(len(self.pivots)), OUTLIERS).astype(np.int32)
+        return lists(in_reach.sum(axis=1), cells[np.nonzero(in_reach)[1]])
+
+    def grow_trees(self, block_rows: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        """The rows of each block with the columns of its ``TREE``. Only the root has the ``centre``."""
+        for number, block in enumerate(_blocks(batches, block_rows), TaskContext.get().partitionId() << 32):
+            points = cover_tree.unit(_matrix(block["vector"]))
+            order, levels = cover_tree.grow(points, cover_tree.level_radii(self.threshold))
+            points, block = points[order], block.take(order)
+            tree = {
+                "block": np.full(len(block), number),
+                "place": np.arange(len(block)),
+                "level": levels,
+                "targets": self.targets(points, block["cell"][0].as_py()),
+                "radius": np.full(len(block), np.linalg.norm(points - points[0], axis=1).max()),
+                "centre": lists((levels == 0) * points.shape[1], points[0]),
+            }
+            yield from pa.table({name: block[name] for name in CARRIED} | tree).to_batches()
+
+
+def _trees(vectors: DataFrame, threshold: float, block_rows: int, store: Store) -> DataFrame:
+    pivots = _pivots(vectors, block_rows)
+    place = by_chunks(partial(_place, pivots=pivots), PLACE, F.col("vector"), size=1 << 18)
+    placed = store(with_fields(vectors, place))
+    top = _Top(pivots, _cell_radii(placed, len(pivots), threshold, block_rows), threshold)
+    # Every border between tasks cuts a block, so there are no more tasks than full blocks.
+    n_tasks = min(shuffle_partitions(vectors.sparkSession), placed.count() // block_rows + 1)
+    order = ["cell", "path", *DIGEST]
+    ordered = placed.withColumn("cell", top.final_cell()).repartitionByRange(n_tasks, *order)
+    ordered = ordered.sortWithinPartitions(*order).select(*CARRIED)
+    schema = StructType([*ordered.schema, *StructType.fromDDL(TREE)])
+    return store(ordered.mapInArrow(partial(top.grow_trees, block_rows), schema))
+
+
+def _meetings(trees: DataFrame, threshold: float, store: Store) -> DataFrame:
+    """``(block, target, other)``: each pair of blocks that cannot be pruned, both ways, with the other's cell."""
+    roots = trees.where(F.col("place") == 0).select("block", "cell", "centre", "radius")
+    reached = trees.select("block", F.explode("targets").alias("target")).distinct()
+    ours = store(reached.join(roots.hint("merge"), "block").select("block", "cell", "target", "centre", "radius"))
+    theirs = ours.toDF("other", "target", "cell", "other_centre", "other_radius")
+    cosine = F.aggregate(F.zip_with("centre", "other_centre", lambda x, y: x * y), F.lit(0.0), lambda a, b: a + b)
+    reach = F.col("radius") + F.col("other_radius") + cover_tree.reach_of(threshold)
+    mutual = join_skewed(ours, theirs, ["cell", "target"], spread_by=["block"])
+    return store(mutual.where(2 - 2 * cosine <= reach * reach + cover_tree.ROUNDING).select("block", "target", "other"))
 
 
 def _link_trees(rows: pa.Table, threshold: float) -> pa.Table:
-    """Traverse a block's tree against itself or against that of another block."""
+    """Traverse a block's tree against itself, or what was sent of it against what was sent of another."""
     rows = rows.sort_by([("block", "ascending"), ("place", "ascending")])
     vectors = _matrix(rows["vector"])
     blocks, levels, copies, low, high = (rows[name].to_numpy() for name in ("block", "level", "copies", "low", "high"))
     shift = np.searchsorted(blocks, high[0])
+    # Radii are measured on the points at hand, so any part of a tree is a tree once it has a root.
+    levels = np.where(starts_run(blocks), 0, levels)
     copies_before, roots = offsets_of(copies), np.arange(len(rows))
     # Both hold differences between neighbouring points, so that a whole node is updated in one step.
     link_steps, bond_steps = np.zeros((2, len(rows) + 1), np.int64)
@@ -117,28 +213,14 @@ def _link_trees(rows: pa.Table, threshold: float) -> pa.Table:
 
 
 def _links(vectors: DataFrame, threshold: float, block_rows: int, store: Store) -> DataFrame:
-    pivots = _pivots(vectors, block_rows)
-    place = by_chunks(partial(_place, pivots=pivots), "cell int, distance double", F.col("vector"), size=1 << 18)
-    placed = store(with_fields(vectors, place))
-    cells, neighbours = _plan_cells(placed, pivots, threshold, block_rows)
-    blocks = placed.join(cells, "cell").select(
-        *("cell", "key", "node", "copies", "vector"),
-        (F.col("first_block") + F.pmod("check", "n_blocks")).alias("block"),
-        *(F.lit(None).cast("long").alias(name) for name in ("place", "level")),
-    )
+    trees = _trees(vectors, threshold, block_rows, store)
     # The work is in the arithmetic, not in the bytes, so small partitions must not be merged.
     n_tasks = shuffle_partitions(vectors.sparkSession)
-    by_block = blocks.repartition(n_tasks, "block").groupBy("block")
-    trees = store(by_block.applyInArrow(lambda block: _grow_tree(block, threshold), blocks.schema))
-    meetings = (
-        trees.repartition(n_tasks, "key")
-        .join(neighbours, "cell")
-        .withColumn("other", F.explode(F.sequence("first_block", F.col("first_block") + F.col("n_blocks") - 1)))
-        .select(
-            *("node", "copies", "vector", "block", "place", "level"),
-            F.least("block", "other").alias("low"),
-            F.greatest("block", "other").alias("high"),
-        )
+    offered = trees.withColumn("target", F.explode("targets"))
+    meetings = join_sized(offered, _meetings(trees, threshold, store), ["block", "target"]).select(
+        *("node", "copies", "vector", "block", "place", "level"),
+        F.least("block", "other").alias("low"),
+        F.greatest("block", "other").alias("high"),
     )
     node = vectors.schema["node"].dataType.simpleString()
     by_pair = meetings.repartition(n_tasks, "low", "high").groupBy("low", "high")
@@ -160,7 +242,7 @@ def embedding_duplicates(
 
     Returns one row for every input row, repeated ones included: the id, ``n_links`` (other rows linked directly),
     ``component_id`` (the smallest id reachable by links; null only if no such row has an id) and ``kept`` (the id
-    is that one). ``block_rows``, about the number of vectors in a tree, affects only the size of tasks.
+    is that one). ``block_rows``, the most vectors in a tree, affects only the size of tasks.
     """
     if not -1 <= threshold <= 1:
         raise ValueError("The threshold is a cosine, from -1 to 1.")

@@ -3,7 +3,7 @@ import math
 import numpy as np
 import pytest
 
-from quorate.llm import cover_tree
+from quorate.llm import cover_tree, embedding_dedup
 from quorate.llm.embedding_dedup import embedding_duplicates
 from tests.comparison import in_order, rows_of
 from tests.llm.corpora import documents_of, groups_by_brute_force
@@ -62,6 +62,35 @@ def test_groups_equal_brute_force(spark, no_broadcast):
     assert rows_of(embedding_duplicates(documents_of(spark, rows, SCHEMA), block_rows=16)) == in_order(expected)
 
 
+def assert_groups_are_exact(spark, vectors, threshold, block_rows):
+    linked = cover_tree.unit(vectors) @ cover_tree.unit(vectors).T >= threshold
+    groups = groups_by_brute_force(list(range(len(vectors))), linked.item)
+    frame = documents_of(spark, list(enumerate(vectors.tolist())), SCHEMA)
+    found = embedding_duplicates(frame, threshold=threshold, block_rows=block_rows)
+    assert rows_of(found, "vec_id", "component_id", "n_links") == in_order([(n, *g) for n, g in enumerate(groups)])
+
+
+def test_outliers_do_not_make_far_clusters_meet(spark, monkeypatch):
+    generator, met, plan = np.random.default_rng(5), [], embedding_dedup._meetings
+    vectors = np.repeat(generator.normal(size=(12, 32)), 100, axis=0) + generator.normal(size=(1200, 32)) * 0.05
+    vectors[::100] = generator.normal(size=(12, 32))
+
+    def noting(*arguments):
+        meetings = plan(*arguments)
+        met.extend(rows_of(meetings, "block", "other"))
+        return meetings
+
+    monkeypatch.setattr(embedding_dedup, "_meetings", noting)
+    assert_groups_are_exact(spark, vectors, 0.9, block_rows=32)
+    # A twelfth of all pairs of blocks lie within a cluster.
+    assert len(met) < len({block for block, _ in met}) ** 2 / 8
+
+
+@pytest.mark.parametrize(("dimensions", "threshold"), [(2, 0.9999), (3, 0.99), (4, -0.2)])
+def test_links_across_cells_and_to_outliers_are_kept(spark, dimensions, threshold):
+    assert_groups_are_exact(spark, clustered(np.random.default_rng(1), 400, dimensions), threshold, block_rows=40)
+
+
 def test_extreme_magnitudes_keep_their_direction():
     assert np.allclose(cover_tree.unit(np.array([[3e300, 4e300], [3e-300, 4e-300]])), [0.6, 0.8])
 
