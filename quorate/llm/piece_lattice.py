@@ -20,6 +20,7 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # Costs and chances are integers, so that their sums do not depend on which other texts share a batch.
 COST_UNIT = 2**30
 CHANCE_UNIT = 2**32
+CUT_SEARCH_BYTES = 4096
 
 
 class Vocabulary:
@@ -70,6 +71,15 @@ class Vocabulary:
         order = np.argsort(origins, kind="stable")
         return origins[order], pieces[order], lengths[order]
 
+    def next_cut(self, data: np.ndarray, start: int) -> int:
+        """The first place from ``start`` on, between two characters, that no piece spans; else the end of ``data``."""
+        for at in range(start, len(data), CUT_SEARCH_BYTES):
+            near = data[at - 1 : at + CUT_SEARCH_BYTES].astype(np.uint16)
+            is_cut = ~self.are_adjacent[near[:-1] << 8 | near[1:]] & (near[1:] & 0xC0 != 0x80)
+            if is_cut.any():
+                return at + int(is_cut.argmax())
+        return len(data)
+
     def decode(self, ids: pa.ListArray) -> pa.Array:
         """The bytes that each list of ids spells; null if it is null or holds something that is no id."""
         flat = ids.flatten().fill_null(-1).to_numpy()
@@ -111,10 +121,12 @@ class Lattice:
     per word, and equal segments share their nodes. A node's edges lie from ``first_edges[node]`` to the next
     node's. An edge's ``costs`` entry is minus the logarithm of its probability given its node, all that can follow
     it included, so the cost of a partial path is an exact guide to the best that can become of it.
+
+    A text is spelled with a space ``before`` it, unless it only continues another.
     """
 
-    def __init__(self, texts: pa.Array, vocabulary: Vocabulary, alpha: float):
-        self.row_bytes, data = end_to_end(texts, " ")
+    def __init__(self, texts: pa.Array, vocabulary: Vocabulary, alpha: float, before: str = " "):
+        self.row_bytes, data = end_to_end(texts, before)
         self.n_bytes = len(data)
         is_cut = np.append(True, ~vocabulary.are_adjacent[data[:-1].astype(np.uint16) << 8 | data[1:]])
         is_cut[self.row_bytes[:-1]] = True
@@ -137,7 +149,7 @@ class Lattice:
 
         # The space before an empty text is not spelled.
         n_segments = np.diff(np.searchsorted(cuts, self.row_bytes))
-        is_spelled = np.repeat(np.diff(self.row_bytes) > 1, n_segments)
+        is_spelled = np.repeat(np.diff(self.row_bytes) > len(before), n_segments)
         self.segment_bytes = cuts[is_spelled]
         self.segment_nodes = node_at[offsets[:-1]][segments.indices.to_numpy()[is_spelled]]
 

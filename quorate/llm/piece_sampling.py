@@ -5,11 +5,16 @@ A* search finds those k without listing the rest (Maddison et al., 2014; Kool et
 partial path, and its key is the largest perturbed score of any path that completes it. One child inherits that key,
 each as likely as it is probable, so the best hypothesis runs straight to its end. The other children on the way
 join the agenda with keys drawn below it. The texts of a batch are searched side by side.
+
+The noise is bounded, so once all paths have become unlikely enough, no later turn can make the agenda. A long text is
+therefore searched until that holds, and its paths are then drawn to the end a run of segments at a time. The samples
+are the same as if its whole lattice had been built.
 """
 
 from __future__ import annotations
 
 from functools import partial
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -17,7 +22,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quorate.llm.arrays import ODD_MULTIPLIER, lists, mix, offsets_of, owners_of, ranges, structs
+from quorate.llm.arrays import ODD_MULTIPLIER, lists, mix, offsets_of, owners_of, ranges, runs, slices, structs, unsliced
 from quorate.llm.frames import by_chunks, or_empty, with_fields
 from quorate.llm.piece_lattice import CHANCE_UNIT, COST_UNIT, Lattice, Vocabulary
 
@@ -41,6 +46,19 @@ def _gumbel(draws: np.ndarray | int) -> np.ndarray:
 LARGEST_NOISE = float(_gumbel(CHANCE_UNIT - 1))
 
 
+def _walk(lattice: Lattice, path: np.ndarray, positions: np.ndarray, nodes: np.ndarray, streams: np.ndarray) -> None:
+    """Draw edges into ``path`` from some nodes to the ends of their segments."""
+    while len(going := np.flatnonzero(nodes != lattice.end)):
+        positions, streams = positions[going], streams[going]
+        edges = lattice.draw_edges(nodes[going], _draws(streams + positions))
+        path[positions] = edges
+        positions, nodes = positions + lattice.lengths[edges], lattice.targets[edges]
+
+
+def _stream_starts(seeds: np.ndarray, number: int) -> np.ndarray:
+    return mix((seeds + number + 1).view(np.uint64)).view(np.int64)
+
+
 class _Search:
     """The agenda of each text, best first, holding only as many hypotheses as can still be needed."""
 
@@ -54,7 +72,7 @@ class _Search:
 
     def _streams(self, number: int) -> np.ndarray:
         """For each text, what to add to a position in the batch to get a counter that is the text's own."""
-        return mix((self.seeds + number + 1).view(np.uint64)).view(np.int64) - self.lattice.row_bytes[:-1]
+        return _stream_starts(self.seeds, number) - self.lattice.row_bytes[:-1]
 
     def next_sample(self, number: int) -> tuple[np.ndarray, np.ndarray, pa.ListArray]:
         """Take each text's best hypothesis to its end. The keys, which are -inf where none was left, scores and ids."""
@@ -84,11 +102,7 @@ class _Search:
         positions = np.append(lattice.segment_bytes[segments], resumed[forked])
         nodes = np.append(lattice.segment_nodes[segments], lattice.targets[forks["edge"]])
         streams = np.append(np.repeat(streams, last - first), streams[forked])
-        while len(going := np.flatnonzero(nodes != lattice.end)):
-            positions, streams = positions[going], streams[going]
-            edges = lattice.draw_edges(nodes[going], _draws(streams + positions))
-            path[positions] = edges
-            positions, nodes = positions + lattice.lengths[edges], lattice.targets[edges]
+        _walk(lattice, path, positions, nodes, streams)
         return resumed
 
     def _branch(
@@ -141,23 +155,78 @@ def _log_inclusion(margin: np.ndarray) -> np.ndarray:
     return np.where(margin < -30, margin, np.log(-np.expm1(-np.exp(np.clip(margin, -30, 30)))))
 
 
-def sample_batch(texts: pa.Array, seeds: pa.Array, vocabulary: Vocabulary, k: int, alpha: float) -> pa.Array:
-    """The ``samples`` of each text, and whether all of them decode to it."""
-    search = _Search(Lattice(texts, vocabulary, alpha), seeds.to_numpy(), k)
+class _Found(NamedTuple):
+    """The ``keys``, ``scores`` and ``ids`` of each sample and text, and as ``bars`` each text's next best key."""
+
+    keys: np.ndarray
+    scores: np.ndarray
+    ids: list[pa.ListArray]
+    bars: np.ndarray
+
+
+def _search(texts: pa.Array, seeds: np.ndarray, vocabulary: Vocabulary, k: int, alpha: float) -> _Found:
+    search = _Search(Lattice(texts, vocabulary, alpha), seeds, k)
     keys, scores, ids = zip(*(search.next_sample(number) for number in range(k)))
-    keys, scores, originals = np.array(keys), np.array(scores), texts.cast(pa.binary())
+    return _Found(np.array(keys), np.array(scores), list(ids), search.agenda["key"][:, 0])
+
+
+def _search_in_runs(
+    text: pa.Array, seed: np.ndarray, vocabulary: Vocabulary, k: int, alpha: float, run_bytes: int
+) -> _Found:
+    """``_search`` for one long text, holding the lattice of about ``run_bytes`` of it at a time."""
+    _, data = unsliced(text)
+
+    def run_of(start: int, end: int) -> pa.Array:
+        return slices(np.array([start, end]), data, pa.string())
+
+    end = vocabulary.next_cut(data, run_bytes)
+    found = _search(run_of(0, end), seed, vocabulary, k, alpha)
+    while end < len(data) and found.scores.max() + LARGEST_NOISE >= found.bars[0]:
+        end = vocabulary.next_cut(data, 2 * end)
+        found = _search(run_of(0, end), seed, vocabulary, k, alpha)
+    pieces, costs = [[ids.values.to_numpy()] for ids in found.ids], np.rint(-found.scores * COST_UNIT).astype(np.int64)
+    while (start := end) < len(data):
+        end = vocabulary.next_cut(data, start + run_bytes)
+        lattice = Lattice(run_of(start, end), vocabulary, alpha, before="")
+        for number in range(k):
+            path = np.full(lattice.n_bytes, -1, np.int32)
+            # The text's own positions count the space before it.
+            streams = np.repeat(_stream_starts(seed, 2 * number) + start + 1, len(lattice.segment_bytes))
+            _walk(lattice, path, lattice.segment_bytes, lattice.segment_nodes, streams)
+            edges = path[path >= 0]
+            pieces[number].append(lattice.pieces[edges])
+            costs[number] += lattice.costs[edges].sum()
+    ids = [lists(np.array([len(whole)]), whole) for whole in map(np.concatenate, pieces)]
+    return found._replace(scores=-costs / COST_UNIT, ids=ids)
+
+
+def _described(texts: pa.Array, found: _Found, vocabulary: Vocabulary) -> pa.Array:
+    (keys, scores, ids, bars), originals = found, texts.cast(pa.binary())
     exists = keys > -np.inf
     restores = np.array([pc.equal(vocabulary.decode(one), originals).to_numpy(zero_copy_only=False) for one in ids])
     samples = structs(
         ids=pa.concat_arrays(ids),
         log_probability=scores.ravel(),
         perturbed=keys.ravel(),
-        log_inclusion=_log_inclusion(scores - search.agenda["key"][:, 0]).ravel(),
+        log_inclusion=_log_inclusion(scores - bars).ravel(),
     )
     by_text = samples.take(np.arange(keys.size).reshape(keys.shape).T[exists.T])
     return structs(samples=lists(exists.sum(axis=0), by_text), round_trip=(restores | ~exists).all(axis=0))
 
 
+def sample_batch(
+    texts: pa.Array, seeds: pa.Array, vocabulary: Vocabulary, k: int, alpha: float, run_bytes: int = BATCH_BYTES
+) -> pa.Array:
+    """The ``samples`` of each text, and whether all of them decode to it. ``run_bytes`` changes no result."""
+    is_long, results = pc.binary_length(texts).to_numpy() > run_bytes, []
+    for start, count in zip(*runs(np.where(is_long, np.arange(len(texts)), -1))):
+        search = partial(_search_in_runs, run_bytes=run_bytes) if is_long[start] else _search
+        rows = slice(start, start + count)
+        found = search(texts[rows], seeds[rows].to_numpy(), vocabulary, k, alpha)
+        results.append(_described(texts[rows], found, vocabulary))
+    return pa.concat_arrays(results)
+
+
 def sample_segmentations(
     documents: DataFrame,
     vocabulary: Vocabulary,
@@ -178,6 +247,9 @@ def sample_segmentations(
     The samples depend only on the text, the row's ``key`` and ``seed``, so repeated rows and retried tasks get the
     same ones; a null key is a key like any other. A text with at most ``k`` segmentations gets them all, each
     included for certain. A null or empty text has a single one without pieces.
+
+    A long text is encoded whole, a megabyte at a time. Beyond its samples it needs more memory only for a longer
+    stretch that no segment ends in, or if it opens with a longer one that has next to no choice of pieces.
     """
     if k < 1 or alpha < 0:
         raise ValueError("At least one sample is needed, and alpha cannot be negative.")

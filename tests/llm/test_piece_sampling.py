@@ -1,6 +1,7 @@
 import math
 import os
 from collections import Counter
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -8,7 +9,7 @@ import pytest
 import sentencepiece
 from pyspark.sql import functions as F
 
-from quorate.llm.piece_lattice import DEFAULT_MODEL, Vocabulary, load_vocabulary
+from quorate.llm.piece_lattice import DEFAULT_MODEL, Lattice, Vocabulary, load_vocabulary
 from quorate.llm.piece_sampling import decode_pieces, sample_batch, sample_segmentations
 from tests.llm.corpora import collect_with_extras, documents_of, prose, with_odd_rows
 
@@ -81,6 +82,27 @@ def test_the_bound_on_noise_prunes_nothing_that_would_be_sampled(vocabulary, rng
     assert sample(texts, vocabulary, 4) == pruned
 
 
+@pytest.mark.parametrize("run_bytes", [1, 50, 2_000])
+def test_a_text_searched_in_runs_gets_the_samples_of_its_whole_lattice(vocabulary, rng, run_bytes):
+    without_choice = "😀" * 700
+    texts = ["a", prose(rng, 600), "", "b c", without_choice, without_choice + prose(rng, 400), "ab" * 1_500 + " end"]
+    search = partial(sample_batch, pa.array(texts), pa.array(range(len(texts))), vocabulary, k=3, alpha=0.5)
+    assert search(run_bytes=run_bytes).to_pylist() == search().to_pylist()
+
+
+def test_the_lattice_does_not_grow_with_a_text(vocabulary, rng, monkeypatch):
+    sizes = []
+
+    def noting(*arguments, **options):
+        lattice = Lattice(*arguments, **options)
+        sizes.append(lattice.n_bytes)
+        return lattice
+
+    monkeypatch.setattr("quorate.llm.piece_sampling.Lattice", noting)
+    (result,) = sample_batch(pa.array([prose(rng, 20_000)]), pa.array([1]), vocabulary, 3, 0.5, run_bytes=5_000)
+    assert result["round_trip"].as_py() and max(sizes) < 5_100
+
+
 def test_every_sample_is_distinct_and_decodes_to_its_whole_text(spark, vocabulary, rng):
     rows = with_odd_rows([prose(rng, 40), "  two  spaces ", "梦と漢字\r\n\ttab", "<s> <0x41> </s>", " " * 100])
     sampled = sample_segmentations(documents_of(spark, rows), vocabulary)
