@@ -6,7 +6,9 @@ where they lie and are never shuffled. A benchmark too large for that is split,
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -17,6 +19,7 @@ from pyspark.sql import functions as F
 from quorate.llm.arrays import combine, lists, offsets_of, ranges, structs
 from quorate.llm.frames import by_chunks, let, or_empty, steps, with_fields
 from quorate.llm.words import Words
+from quorate.operators.skew import join_skewed
 from quorate.session import materialize, spare_name
 
 LETTER = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]"
@@ -26,6 +29,8 @@ SLOTS_PER_WINDOW = 64
 STRETCH_WORDS = 128
 # What a window costs in the tables, besides its own bytes.
 WINDOW_OVERHEAD = 160
+HITS = ("hit_words", "item_ids")
+UNHASHABLE = re.compile("map<|variant")
 FINDINGS = "n_words long, hit_words array<struct<start: long, end: long>>, item_ids array<string>"
 
 
@@ -149,6 +154,26 @@ def _shards(windows: DataFrame, shard_bytes: int) -> Iterator[_Shard]:
         n_shards += n_shards // 4 + 1
 
 
+def _with_more_findings(marked: DataFrame, text: str, shards: Iterator[_Shard], store: Store) -> DataFrame:
+    """Add what further shards find. Each has a pass of its own, which stores only the digests and hits of its texts."""
+    digest = F.sha2(or_empty(text), 256)
+
+    def hits_of(shard: _Shard) -> DataFrame:
+        found = marked.select(digest.alias("digest"), by_chunks(shard, FINDINGS, or_empty(text)).alias("found"))
+        return store(found.select("digest", "found.*").where(F.size("hit_words") > 0).distinct())
+
+    if not (passes := list(map(hits_of, shards))):
+        return marked
+    key, more = spare_name("digest", marked), spare_name("more", marked)
+    gathered = F.struct(*(F.flatten(F.collect_list(name)).alias(name) for name in HITS))
+    hits = reduce(DataFrame.union, passes).groupBy("digest").agg(gathered).toDF(key, more)
+    keyed = marked.withColumn(key, digest)
+    hashable = [f"`{name}`" for name, kind in keyed.drop("n_words", *HITS).dtypes if not UNHASHABLE.search(kind)]
+    joined = join_skewed(keyed, materialize(hits, "contamination"), [key], "left", spread_by=hashable)
+    merged = {name: F.coalesce(F.array_union(name, F.col(more)[name]), name) for name in HITS}
+    return joined.withColumns(merged).drop(key, more)
+
+
 def find_contamination(
     documents: DataFrame,
     benchmark: DataFrame,
@@ -173,10 +198,5 @@ def find_contamination(
     with steps(documents.sparkSession) as store:
         shards = _shards(store(item_windows(benchmark, item_id, item_text, window_words)), shard_bytes)
         marked = with_fields(documents, by_chunks(next(shards), FINDINGS, or_empty(text)))
-        for shard in shards:
-            # Storing each pass keeps a task from holding the tables of two shards.
-            more = spare_name("more", marked)
-            marked = materialize(marked, "contamination").withColumn(more, by_chunks(shard, FINDINGS, or_empty(text)))
-            merged = {name: F.array_union(name, F.col(more)[name]) for name in ("hit_words", "item_ids")}
-            marked = marked.withColumns(merged).drop(more)
-    return marked.withColumns({name: F.sort_array(name) for name in ("hit_words", "item_ids")})
+        marked = _with_more_findings(marked, text, shards, store)
+    return marked.withColumns({name: F.sort_array(name) for name in HITS})
