@@ -69,8 +69,8 @@ def encode(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Replace each text by its sampled segmentations, and say whether all of them decode to it.
 
     They come as ``samples`` and ``round_trip``, in place of any columns of those names. A null or empty text has one
-    segmentation without pieces, and repeated rows get the same ones. A long text is encoded whole, by one task, whose
-    memory grows with it.
+    segmentation without pieces, and repeated rows get the same ones. A long text is encoded whole, a megabyte at a
+    time.
     """
     return sample_segmentations(docs, load_vocabulary()).drop("text")
 
