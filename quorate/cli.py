@@ -21,7 +21,7 @@ def _add_options(parser: argparse.ArgumentParser, function: Callable) -> None:
     for option in options:
         flag = "--" + option.name.replace("_", "-")
         if option.default is option.empty:
-            parser.add_argument(flag, required=True)
+            parser.add_argument(flag, type=int if option.annotation == "int" else str, required=True)
         elif option.default is False:
             parser.add_argument(flag, action="store_true")
         elif option.default is None:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quorate import filesystem, schemas
 from quorate.functions.votes import FOCUS_PARTY
-from quorate.plans import build, ingest, publish, recurring, upkeep
+from quorate.plans import build, history, ingest, lookups, publish, recurring, upkeep
 from quorate.plans.corrections import propagate, read_corrections
 from quorate.session import materialize
 from quorate.sources.archive import Archive
@@ -49,8 +49,8 @@ def load_store(
     if ingested and not filesystem.exists(spark, SittingFolders(spark, ingested).path):
         raise FileNotFoundError(f"No sittings have been ingested into {ingested}.")
     archive, store = Archive(spark, data_dir), Store(spark, output, part_rows)
-    lines = materialize(SittingFolders(spark, ingested).read(), "gathered-lines") if ingested else None
-    built = build.staged_build(archive, lines)
+    lines = materialize(SittingFolders(spark, ingested).read(), "lines") if ingested else archive.staged_ballots
+    built = build.Build(lines, lookups.stored_referrals(store, archive), archive.name_aliases)
     verdicts = recurring.load_build(store, built, archive.roster, term, party, corrections=corrections)
     return verdicts.groupBy("action" if corrections else "status").count()
 
@@ -65,6 +65,29 @@ def correct_store(spark: SparkSession, store_dir: str, *, corrections_dir: str)
     return propagate(store, read_corrections(spark, corrections_dir), upkeep.report_party(store) or FOCUS_PARTY)
 
 
+def compact_store(spark: SparkSession, store_dir: str, *, part_rows: int | None = None) -> DataFrame:
+    """Merge the small parts of a store's tables, and count each table's parts before and after.
+
+    No row changes, and nothing is derived anew. Give a larger ``part_rows`` to a store that has outgrown its limit.
+    """
+    counts = [(name, *n_parts) for name, n_parts in existing_store(spark, store_dir, part_rows).compact().items()]
+    return spark.createDataFrame(counts, "table_name string, n_before int, n_after int")
+
+
+def store_history(spark: SparkSession, store_dir: str, *, last: int = 20, since: int | None = None) -> DataFrame:
+    """List which tables the ``last`` versions of a store changed, or count the rows changed ``since`` one of them."""
+    store = existing_store(spark, store_dir)
+    return history.recent_versions(store, last) if since is None else history.changes_since(store, since)
+
+
+def restore_store(spark: SparkSession, store_dir: str, *, version: int) -> DataFrame:
+    """Undo all loads and corrections after a version of a store, and count the rows that this adds and removes."""
+    store = existing_store(spark, store_dir)
+    before = store.manifest.next_number - 1
+    history.restore(store, version)
+    return history.changes_since(store, before)
+
+
 def retired_folders(spark: SparkSession, store_dir: str) -> DataFrame:
     """List the folders of a store that newer versions have replaced, for a clean-up job to delete."""
     paths = existing_store(spark, store_dir).retired_folders()
@@ -111,4 +134,6 @@ def follow(spark: SparkSession, landing_dir: str, *, output: str, table: str) ->
     return job.read()
 
 
-COMMANDS = {job.__name__: job for job in (update, load_store, correct_store, publish_store, retired_folders, follow)}
+LOADING = update, load_store, correct_store, publish_store, follow
+HOUSEKEEPING = store_history, restore_store, compact_store, retired_folders
+COMMANDS = {job.__name__: job for job in (*LOADING, *HOUSEKEEPING)}

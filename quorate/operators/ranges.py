@@ -1,8 +1,8 @@
-"""Dealing rows into ranges of a whole number, and finding where to cut the ranges that hold too many."""
+"""Dealing rows into ranges of a whole number, and finding the ranges to cut and those to merge."""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -44,3 +44,15 @@ def cut_ranges(rows: DataFrame, position: Column, starts: Sequence[int], most_ro
         .where((size > n_full) & (rank > 0) & (rank % n_piece == 0) & (2 * (size - rank) >= n_piece))
     )
     return sorted({*starts, *(cut for (cut,) in cuts.select("position").collect())})
+
+
+def merge_ranges(sizes: Mapping[int, int], most_rows: int) -> list[list[int]]:
+    """The starts of each run of two or more neighbouring ranges whose ``sizes`` add up to at most ``most_rows``."""
+    groups, n_rows = [], 0
+    for start, size in sorted(sizes.items()):
+        if not groups or n_rows + size > most_rows:
+            groups.append([])
+            n_rows = 0
+        groups[-1].append(start)
+        n_rows += size
+    return [group for group in groups if len(group) > 1]

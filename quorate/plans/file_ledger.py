@@ -18,6 +18,7 @@ from quorate.plans.name_repair import as_aliases
 from quorate.schemas import LINE, LOADED_FILES, PERSON
 from quorate.session import materialize, run_together
 from quorate.sources import ballot_files
+from quorate.storage.parts import PartedTable
 from quorate.storage.snapshots import quarantine
 from quorate.storage.store import Store
 
@@ -70,12 +71,22 @@ def _due_measures(store: Store) -> DataFrame:
     return materialize(with_new_lines.union(store.loaded_referrals.changes(LOAD)[["measure_id"]]).distinct(), "due")
 
 
+def _inputs(store: Store) -> list[PartedTable]:
+    return [store.loaded_records, store.loaded_referrals, store.loaded_corrections]
+
+
+def mark_loaded(store: Store, term: int | None) -> None:
+    """Note that the store's tables hold what the recorded inputs give for a term; None if nothing was ever loaded."""
+    store.manifest.set(TERM, term)
+    for table in _inputs(store):
+        table.mark_seen(LOAD)
+
+
 def due_build(store: Store, files: DataFrame, referred: DataFrame, corrections: DataFrame, term: int) -> Build | None:
     """Record the inputs of a load, and return the part of their build that may alter the store; None if none may.
 
     The caller must load that build within the same transaction.
     """
-    inputs = store.loaded_records, store.loaded_referrals, store.loaded_corrections
     run_together(
         store.spark,
         lambda: take_in(store, files),
@@ -84,13 +95,11 @@ def due_build(store: Store, files: DataFrame, referred: DataFrame, corrections:
     )
     lines, referred = _lines(store), store.loaded_referrals.read()
     if store.manifest.get(TERM) == term:
-        if not any(table.has_changed(LOAD) for table in inputs):
+        if not any(table.has_changed(LOAD) for table in _inputs(store)):
             return None
         due = join_skewed(referred, _due_measures(store), ["measure_id"], "left_semi", spread_by=NUMBERED)
         referred = materialize(due, "due-referrals")
         numbers = referred.select(*NUMBERED).distinct()
         lines = materialize(join_skewed(lines, numbers, NUMBERED, "left_semi", spread_by=LINE), "due-lines")
-    store.manifest.set(TERM, term)
-    for table in inputs:
-        table.mark_seen(LOAD)
+    mark_loaded(store, term)
     return Build(lines, referred, as_aliases(store.loaded_corrections.read()))

@@ -22,6 +22,7 @@ from quorate.plans import (
     coverage,
     ingest,
     load,
+    lookups,
     name_repair,
     publish,
     recurring,
@@ -210,7 +211,7 @@ def load_ballot_folders(
     the archived files are laid out and loaded in two steps: those written before ``first_load_before``, and then all.
     """
     archive, store = Archive(spark, data_dir), Store(spark, output or scratch_folder(spark, "store"), part_rows)
-    roster, referred = _roster_file(archive, roster_csv), build.saved_referrals(archive)
+    roster, referred = _roster_file(archive, roster_csv), lookups.stored_referrals(store, archive)
     for written_before in [None] if csv_root else [first_load_before, None]:
         files = _ballot_files(archive, csv_root, written_before)
         recurring.load_files(store, files, roster, referred, archive.name_aliases, term, party)
@@ -237,7 +238,7 @@ def keep_name_corrections(
     second load finds them in the store. Ballots and view rows are counted by their SQL names, registered once.
     """
     archive, store = Archive(spark, data_dir), Store(spark, output or scratch_folder(spark, "store"), part_rows)
-    roster, referred = _roster_file(archive, roster_csv), build.saved_referrals(archive)
+    roster, referred = _roster_file(archive, roster_csv), lookups.stored_referrals(store, archive)
     namespace, stages = namespace or _namespace(output), []
 
     def load_files(written_before: str | None = None) -> None:

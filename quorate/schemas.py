@@ -190,6 +190,18 @@ LOADED_REFERRALS = TableSpec(
 )
 LOADED_CORRECTIONS = TableSpec("loaded_corrections", NAME_CORRECTIONS.schema)
 
+# What a store has read from each saved fetch. One that gave nothing has a single row without a measure.
+SOURCE_TYPES = {"chamber_id": BIGINT, "measure_type": TEXT, "measure_no": INT, "measure_id": BIGINT}
+PARSED_RESPONSES = TableSpec(
+    "parsed_responses",
+    columns(response_id=BIGINT, fetched_at=TIME, digest=BIGINT, **SOURCE_TYPES, nullable=tuple(SOURCE_TYPES)),
+)
+REFERRAL_TYPES = {"measure_id": BIGINT, "committees": ArrayType(TEXT)}
+PARSED_PAGES = TableSpec(
+    "parsed_pages",
+    columns(page_id=BIGINT, fetched_at=TIME, digest=BIGINT, **REFERRAL_TYPES, nullable=tuple(REFERRAL_TYPES)),
+)
+
 # What a parsed line must satisfy for its fields to fit the stored tables.
 STORABLE_LINE = TableSpec(
     "storable_line",

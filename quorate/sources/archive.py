@@ -53,7 +53,7 @@ class Archive:
         files = self.spark.read.format("binaryFile").load(list(map(self._path, specs)), recursiveFileLookup=True)
         return str(files.agg(F.bit_xor(F.xxhash64("path", "length", "modificationTime"))).first()[0])
 
-    def _documents(self, spec: TableSpec) -> DataFrame:
+    def documents(self, spec: TableSpec) -> DataFrame:
         """A table whose rows are costly to parse, and whose few row groups might leave most cores idle."""
         per_core = min(ROW_GROUP_BYTES, MOST_SPREAD_BYTES // self.spark.sparkContext.defaultParallelism)
         return spread_if_small(self.table(spec), spec.key, per_core)
@@ -68,19 +68,19 @@ class Archive:
 
     @property
     def index_pages(self) -> DataFrame:
-        return self._documents(schemas.INDEX_PAGES)
+        return self.documents(schemas.INDEX_PAGES)
 
     @property
     def sitting_docs(self) -> DataFrame:
-        return self._documents(schemas.SITTING_DOCS)
+        return self.documents(schemas.SITTING_DOCS)
 
     @property
     def bill_responses(self) -> DataFrame:
-        return self._documents(schemas.BILL_RESPONSES)
+        return self.documents(schemas.BILL_RESPONSES)
 
     @property
     def measure_pages(self) -> DataFrame:
-        return self._documents(schemas.MEASURE_PAGES)
+        return self.documents(schemas.MEASURE_PAGES)
 
     @property
     def ballot_files(self) -> DataFrame:

@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 
 from quorate import filesystem
 from quorate.operators.constraints import differences
-from quorate.operators.ranges import cut_ranges, range_start
+from quorate.operators.ranges import cut_ranges, merge_ranges, range_start
 from quorate.operators.skew import join_sized, join_skewed
 from quorate.schemas import TableSpec
 from quorate.session import changed_settings, materialize, no_rows, shuffle_partitions
@@ -27,6 +27,8 @@ from quorate.storage.versions import Manifest, unused_name, version_prefix
 DEFAULT_PART_ROWS = 250_000
 # A table that is written whole gets larger parts rather than more than these, which keeps its manifest small.
 MOST_PARTS = 100_000
+# Merged parts keep room to grow, so that the next change does not cut them again.
+MERGED_FILL = 0.75
 # By default Spark shuffles a side that is partitioned by only some of the join keys.
 JOIN_WITHIN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
@@ -174,6 +176,34 @@ class PartedTable:
         """Drop the rows that are ``matching`` some keys. Keys that match nothing cause no write."""
         self.edit(removed=materialize(self.matching(keys).select(*keys.columns), "removed-keys"))
 
+    def compact(self) -> None:
+        """Merge neighbouring parts that together fill no more than ``MERGED_FILL`` of one. No row changes.
+
+        Parts get small when rows are removed or the limit is raised. The others are not written, and a follower that
+        was up to date stays so.
+        """
+        with self._manifest.transaction():
+            if len(self.folders()) < 2:
+                return
+            sizes = dict(self.read().groupBy(self.part()).count().collect())
+            if groups := merge_ranges(sizes, int(MERGED_FILL * self.part_rows)):
+                up_to_date = [name for name in self._entry().get("seen_by", {}) if not self.has_changed(name)]
+                parts = [start for group in groups for start in group]
+                self._write(self._placed(self.read(parts), [group[0] for group in groups]), parts, self.part_rows)
+                for follower in up_to_date:
+                    self.mark_seen(follower)
+
+    def restore(self, earlier: PartedTable) -> None:
+        """Go back to the rows and parts of an earlier version of this table. The parts that both have are left alone.
+
+        The others are copied and not just listed again, since a clean-up may be about to delete their folders.
+        """
+        with self._manifest.transaction():
+            wanted, current = set(earlier.folders()), set(self.folders())
+            if wanted != current:
+                placed = self._placed(self._read(wanted - current), earlier._starts())
+                self._write(placed, list(map(_start, current - wanted)), self.part_rows)
+
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in self.spec.schema))
 
@@ -210,8 +240,15 @@ class PartedTable:
 
     def changes(self, follower: str) -> DataFrame:
         """The ``differences`` between what a follower has seen and the present rows. Unchanged parts are not read."""
-        seen, current = set(self._seen_by(follower)), set(self.folders())
-        return differences(self._read(seen - current), self._read(current - seen))
+        return self._differences_from(self._seen_by(follower))
+
+    def changes_since(self, earlier: PartedTable) -> DataFrame:
+        """The ``differences`` between an earlier version of this table and the present rows."""
+        return self._differences_from(earlier.folders())
+
+    def _differences_from(self, folders: Iterable[str]) -> DataFrame:
+        before, current = set(folders), set(self.folders())
+        return differences(self._read(before - current), self._read(current - before))
 
     def mark_seen(self, follower: str) -> None:
         self._record(seen_by=self._entry().get("seen_by", {}) | {follower: self.folders()})

@@ -34,9 +34,13 @@ def _packed(*fields: tuple[Column, int]) -> Column:
     return position
 
 
+def _day_number(name: str) -> Column:
+    return F.datediff(F.col(name).cast("date"), F.lit("0001-01-01").cast("date"))
+
+
 def by_roll_call() -> Column:
     """By day first, so that a sitting lies in few parts and new sittings in the last; a long one can still be cut."""
-    day = F.datediff("vote_date", F.lit("0001-01-01").cast("date"))
+    day = _day_number("vote_date")
     return _packed((day, 22), (F.col("measure_id"), 29), (F.shiftright(F.col("roll_no").cast("int"), 4), 12))
 
 
@@ -53,6 +57,11 @@ def by_file() -> Column:
     return _packed((F.unix_seconds("written_at"), 38), (F.hash("chamber_id", "file_name"), 24))
 
 
+def by_fetch() -> Column:
+    """By the day of the fetch, so that new fetches lie in the last parts."""
+    return _packed((_day_number("fetched_at"), 22), (F.col("digest"), 40))
+
+
 class Store:
     """The tables below ``<folder>/tables``. Reports, exports and the quarantine lie beside them.
 
@@ -66,8 +75,10 @@ class Store:
         self.manifest = Manifest(spark, f"{folder}/tables", after_transaction=self._renew_sql_names)
         self._by_name: dict[str, PartedTable] = {}
 
-        def declare(spec: TableSpec, position: Callable[[], Column], *, bucketed: bool = False) -> PartedTable:
-            self._by_name[spec.name] = PartedTable(self.manifest, spec, position, part_rows, bucketed=bucketed)
+        def declare(
+            spec: TableSpec, position: Callable[[], Column], within: Manifest = self.manifest, *, bucketed: bool = False
+        ) -> PartedTable:
+            self._by_name[spec.name] = PartedTable(within, spec, position, part_rows, bucketed=bucketed)
             return self._by_name[spec.name]
 
         self.roster = declare(schemas.ROSTER, by_person)
@@ -82,6 +93,11 @@ class Store:
         self.loaded_records = declare(schemas.LOADED_RECORDS, by_file)
         self.loaded_referrals = declare(schemas.LOADED_REFERRALS, by_measure)
         self.loaded_corrections = declare(schemas.LOADED_CORRECTIONS, by_person)
+        self.ledger = [self.loaded_files, self.loaded_records, self.loaded_referrals, self.loaded_corrections]
+        # What was parsed holds whether or not the load succeeds, so it is published by itself.
+        self.lookups = Manifest(spark, f"{folder}/lookups")
+        self.parsed_responses = declare(schemas.PARSED_RESPONSES, by_fetch, self.lookups)
+        self.parsed_pages = declare(schemas.PARSED_PAGES, by_fetch, self.lookups)
 
     def exists(self) -> bool:
         return self.manifest.next_number > 1
@@ -89,6 +105,21 @@ class Store:
     def table(self, spec: TableSpec) -> PartedTable:
         return self._by_name[spec.name]
 
+    def as_of(self, version: int) -> Store:
+        """The store as one of its versions left it, for reading. Version 0 has no rows."""
+        earlier = Store(self.spark, self.folder)
+        earlier.manifest.pin(version)
+        return earlier
+
+    def compact(self) -> dict[str, tuple[int, int]]:
+        """Merge the small parts of every table; return for each how many parts it had and how many it has."""
+        tables = [table for table in self._by_name.values() if table.exists()]
+        before = [len(table.folders()) for table in tables]
+        with self.transaction(), self.lookups.transaction():
+            for table in tables:
+                table.compact()
+        return {table.spec.name: (n_parts, len(table.folders())) for table, n_parts in zip(tables, before)}
+
     def transaction(self) -> AbstractContextManager[None]:
         """A block whose writes others see all at once when it ends, or not at all if it fails or is stopped."""
         return self.manifest.transaction()
@@ -112,8 +143,8 @@ class Store:
         return retired
 
 
-def existing_store(spark: SparkSession, folder: str) -> Store:
+def existing_store(spark: SparkSession, folder: str, part_rows: int | None = None) -> Store:
     """The store in a folder, for jobs that would mistake a wrong path for a store without rows."""
-    if not (store := Store(spark, folder)).exists():
+    if not (store := Store(spark, folder, part_rows)).exists():
         raise FileNotFoundError(f"There is no store in {folder}.")
     return store

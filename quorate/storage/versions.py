@@ -57,6 +57,12 @@ class Pointer:
             self._last_read = number, json.loads(filesystem.read_note(self.spark, self._path(number)))
         return self._last_read
 
+    def at(self, number: int) -> tuple[int, dict]:
+        """``latest`` as it was when ``number`` was the current note."""
+        if not 0 <= number <= (latest := self.latest()[0]):
+            raise ValueError(f"{self.folder} has no version {number}; its latest is {latest}.")
+        return number, json.loads(filesystem.read_note(self.spark, self._path(number))) if number else {}
+
     def publish(self, number: int, note: dict) -> None:
         draft = f"{self.folder}/_{unused_name(number)}"
         filesystem.write_note(self.spark, draft, json.dumps(note))
@@ -82,9 +88,9 @@ class Manifest:
         self._number, self._published, self._draft = 0, {}, {}
         self._pinned: tuple[int, dict] | None = None
 
-    def pin(self) -> None:
-        """Keep showing the present version, whatever is published later. This is for readers of several entries."""
-        self._pinned = self._pointer.latest()
+    def pin(self, number: int | None = None) -> None:
+        """Keep showing one version, by default the present one, whatever is published later. This is for readers."""
+        self._pinned = self._pointer.latest() if number is None else self._pointer.at(number)
 
     def _current(self) -> tuple[int, dict]:
         with self._lock:

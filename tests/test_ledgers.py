@@ -5,10 +5,11 @@ from datetime import date
 import pytest
 
 from quorate import commands
-from quorate.plans import queries
+from quorate.plans import build, lookups, queries
 from quorate.plans.listings import Listings
 from quorate.plans.stored_view import read_report
-from quorate.sources import ballot_files, index_pages
+from quorate.sources import ballot_files, bills, index_pages, measure_pages
+from quorate.sources.archive import Archive
 from quorate.sources.queries import pending_downloads
 from quorate.storage.snapshots import read_snapshot
 from quorate.storage.store import Store
@@ -87,6 +88,59 @@ def test_a_repair_reaches_the_view_reports_and_sql_names_and_lasts(spark, load,
         assert rows_of(spark.sql(f"SELECT member, vote, measure_id FROM lasting.{name}")) == expected
 
 
+def test_a_restore_undoes_a_repair_and_a_load_everywhere(spark, load, tmp_path, output):
+    first = [("Ana", "Ausente", 1)]
+    assert load([1, 2], a=first) == first
+    store = Store(spark, output)
+    good = store.manifest.next_number - 1
+    store.create_tables("restored")
+    (tmp_path / "names.csv").write_text("chamber_id,member,corrected_member\n1,Ana,Omar\n")
+    queries.repair_stored_names(spark, "", output=output, corrections_csv=f"{tmp_path}/names.csv")
+    assert load([1, 2], b=[("Ana", "x", 2)]) == [("Omar", "Ausente", 1), ("Omar", "x", 2)]
+
+    assert rows_of(commands.restore_store(spark, output, version=good)) == [
+        ("ballots", 1, 2),
+        ("measure_committees", 0, 1),
+        ("name_corrections", 0, 1),
+        ("roll_results", 0, 1),
+        ("roster", 0, 0),
+    ]
+    for name in ("ballots", "votes_view"):
+        assert rows_of(spark.sql(f"SELECT member, vote, measure_id FROM restored.{name}")) == first
+    assert rows_of(read_report(spark, output, "absence_ranking"), "member", "absences") == [("Ana", 1), ("Omar", 0)]
+    assert load([1, 2]) == [*first, ("Ana", "x", 2)]
+
+
+def test_each_response_and_measure_page_is_parsed_once(spark, parsed, tmp_path_factory, output, no_broadcast):
+    responses = [(1, 1, at(), 200, response(bill("PS 1", 1), bill("PS 2", 2))), (2, 1, at(), 500, None)]
+    pages = [(1, 1, at(5), 200, measure_page(referral("Salud"))), (2, 2, at(5), None, None)]
+    late, refetched = (3, 2, at(1), 200, pages[0][-1]), (4, 1, at(9), 200, measure_page(referral("Agua")))
+    rewritten = 1, 1, at(), 200, response(bill("PS 7", 1))
+    states = [(responses, pages), (responses, [*pages, late, refetched]), ([rewritten, responses[1]], [*pages, late])]
+    archives = [
+        Archive(spark, write_tables(tmp_path_factory.mktemp("input"), bill_responses=answers, measure_pages=fetched))
+        for answers, fetched in states
+    ]
+    calls = parsed(bills, "parse_responses", "response_id"), parsed(measure_pages, "parse_measure_pages", "page_id")
+
+    def referred(archive):
+        found = lookups.stored_referrals(Store(spark, output), archive)
+        return rows_of(found.selectExpr("measure_no", "committees[0]"))
+
+    assert list(map(referred, archives)) == [[(1, "Salud")], [(1, "Agua"), (2, "Salud")], [(7, "Salud")]]
+    written = files_in(output, "*")
+    assert referred(archives[-1]) == [(7, "Salud")] and files_in(output, "*") == written
+    assert calls == ([[1, 2], [1]], [[1, 2], [3, 4]])
+    assert not Store(spark, output).exists()
+
+
+@pytest.mark.parametrize("tables", ["awkward_dir", "empty_dir"])
+def test_stored_lookups_equal_those_of_the_whole_archive(spark, request, output, tables):
+    archive = Archive(spark, request.getfixturevalue(tables))
+    stored = lookups.stored_referrals(Store(spark, output, part_rows=200), archive)
+    assert rows_of(stored) == rows_of(build.saved_referrals(archive))
+
+
 def test_each_index_page_is_parsed_once(spark, parsed, tmp_path_factory, output):
     calls, may_4 = parsed(index_pages, "index_rows", "page_id"), "4 de mayo de 2021"
     pages = [

@@ -79,6 +79,42 @@ def test_an_emptied_part_disappears_and_a_mirror_keeps_equal_parts(spark, output
     assert (len(before), len(table.folders()), table.folders()[1:]) == (4, 3, before[2:])
 
 
+def test_compacting_merges_only_small_parts_and_keeps_followers_up_to_date(spark, output):
+    store = Store(spark, output, part_rows=1_000)
+    table = store.ballots
+    table.replace(many_ballots(spark, 1))
+    table.mark_seen("behind")
+    table.remove(table.read().where("vote_date < '2021-05-11' AND member <> '0'").select(*BALLOTS.key))
+    table.mark_seen("current")
+    store.create_tables("compacted")
+    before, rows = table.folders(), rows_of(table.read())
+
+    ((_, n_before, n_after),) = rows_of(commands.compact_store(spark, output))
+    assert n_after == len(table.folders()) <= n_before - 3 and set(before) & set(table.folders())
+    assert rows_of(table.read()) == rows == rows_of(spark.table("compacted.ballots"))
+    assert rows_of(table.matching(table.read().select(*BALLOTS.key))) == rows
+    assert not table.has_changed("current") and table.changes("behind").count() == 1_900
+    assert rows_of(commands.compact_store(spark, output)) == [("ballots", n_after, n_after)]
+    assert rows_of(commands.compact_store(spark, output, part_rows=10_000)) == [("ballots", n_after, 1)]
+
+
+def test_a_restore_writes_only_changed_parts_and_needs_the_folders_of_its_version(spark, output):
+    table, rows = Store(spark, output, part_rows=2).roster, [(chamber, "Ana", "MVC", 0) for chamber in range(4)]
+    table.replace(roster_of(spark, *rows))
+    table.append(roster_of(spark, OMAR))
+    assert ("roster", 1, 0) in rows_of(commands.store_history(spark, output, since=1))
+    commands.restore_store(spark, output, version=1)
+    assert rows_of(table.read()) == rows
+    assert rows_of(commands.store_history(spark, output), "version", "n_written") == [(1, 4), (2, 1), (3, 1)]
+
+    for folder in table.retired_folders():
+        shutil.rmtree(folder)
+    for version, message in ((2, "PATH_NOT_FOUND"), (4, "no version 4")):
+        with pytest.raises(Exception, match=message):
+            commands.restore_store(spark, output, version=version)
+    assert rows_of(table.read()) == rows and Store(spark, output).manifest.next_number == 4
+
+
 @pytest.mark.parametrize("step", ["write_note", "rename"])
 def test_a_stop_leaves_the_old_version_and_rows_are_written_once(spark, output, stopped_at, step):
     def exported():
