@@ -87,18 +87,21 @@ def _pivots(vectors: DataFrame, block_rows: int) -> np.ndarray:
     return cover_tree.unit(_matrix(sample.select("vector").toArrow()["vector"]))
 
 
-def _cell_radii(placed: DataFrame, n_pivots: int, threshold: float, block_rows: int) -> np.ndarray:
-    """For each pivot, the radius of the deepest level that covers most of its cell; -1 if it is to have no cell."""
+def _measure_cells(placed: DataFrame, n_pivots: int, threshold: float, block_rows: int) -> tuple[np.ndarray, list[int]]:
+    """Each pivot's radius, and the cells that need several blocks.
+
+    The radius is that of the deepest level that covers most of the pivot's vectors, or -1 if it is to have no cell.
+    """
     depth = sum((F.col("distance") <= radius).cast("int") for radius in cover_tree.level_radii(threshold))
     shells = placed.where(F.col("cell") >= 0).groupBy("cell", depth.alias("depth")).agg(F.count("*"), F.max("distance"))
     shells = shells.toArrow().sort_by([("cell", "ascending"), ("depth", "descending")])
     cells, _, n_rows, distances = (column.to_numpy() for column in shells.columns)
-    radii = np.full(n_pivots, -1.0)
+    radii, sizes = np.full(n_pivots, -1.0), np.bincount(cells, n_rows, minlength=n_pivots)
     for start, n_shells in zip(*runs(cells)):
         covered = np.cumsum(n_rows[start : start + n_shells])
         if covered[-1] >= LEAST_FILL * block_rows:
             radii[cells[start]] = distances[start + np.searchsorted(covered, COVERED_SHARE * covered[-1])]
-    return radii
+    return radii, np.flatnonzero(sizes > block_rows).tolist()
 
 
 def _blocks(batches: Iterator[pa.RecordBatch], block_rows: int) -> Iterator[pa.Table]:
@@ -159,12 +162,13 @@ def _trees(vectors: DataFrame, threshold: float, block_rows: int, store: Store)
     pivots = _pivots(vectors, block_rows)
     place = by_chunks(partial(_place, pivots=pivots), PLACE, F.col("vector"), size=1 << 18)
     placed = store(with_fields(vectors, place))
-    top = _Top(pivots, _cell_radii(placed, len(pivots), threshold, block_rows), threshold)
-    # Every border between tasks cuts a block, so there are no more tasks than full blocks.
+    radii, crowded = _measure_cells(placed, len(pivots), threshold, block_rows)
+    top, cell, within_cell = _Top(pivots, radii, threshold), F.col("cell"), ["path", *DIGEST]
+    # A border between tasks cuts a block, so there are few of them, and none in a cell that fits in one block.
     n_tasks = min(shuffle_partitions(vectors.sparkSession), placed.count() // block_rows + 1)
-    order = ["cell", "path", *DIGEST]
-    ordered = placed.withColumn("cell", top.final_cell()).repartitionByRange(n_tasks, *order)
-    ordered = ordered.sortWithinPartitions(*order).select(*CARRIED)
+    cut_by = (F.when((cell < 0) | cell.isin(OUTLIERS, *crowded), F.col(name)) for name in within_cell)
+    dealt = placed.withColumn("cell", top.final_cell()).repartitionByRange(n_tasks, cell, *cut_by)
+    ordered = dealt.sortWithinPartitions(cell, *within_cell).select(*CARRIED)
     schema = StructType([*ordered.schema, *StructType.fromDDL(TREE)])
     return store(ordered.mapInArrow(partial(top.grow_trees, block_rows), schema))
 
