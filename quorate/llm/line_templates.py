@@ -16,6 +16,8 @@ Everything is done by built-in expressions. Only hashes are shuffled until the l
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import reduce
+from operator import or_
 from string import ascii_lowercase, ascii_uppercase
 
 from pyspark.sql import Column, DataFrame
@@ -28,6 +30,8 @@ from quorate.session import materialize, spare_name
 WILDCARD = "<*>"
 VARIABLE_SIGN = "[0-9@]|://"
 VARIABLE_TOKEN = rf"(?<!\S)(?=\S*?(?:{VARIABLE_SIGN}))\S+"
+# White space within a line that is not just one space.
+ODD_GAPS = ("  ", "\t", "\v", "\f", "\r")
 # Near copies as ``drop_near_duplicates`` finds them by default.
 SHINGLE_WORDS = 5
 NEAR_COPY_PERCENT = 75
@@ -49,35 +53,60 @@ class TemplateTree:
     short_tokens: int = 50
     least_passage_documents: int = 2
 
-    def is_passage(self, tokens: Column) -> Column:
-        return F.size(tokens) > self.short_tokens
+    def is_passage(self, n_tokens: Column) -> Column:
+        return n_tokens > self.short_tokens
 
     def recurs(self, count: str) -> Column:
         """Whether a count is high enough for the kind of line that the column ``is_passage`` tells."""
         for_passages = min(self.least_passage_documents, self.least_documents)
         return F.col(count) >= F.when(F.col("is_passage"), for_passages).otherwise(self.least_documents)
 
-    def branches(self, tokens: Column) -> Column:
-        """The hashes of the paths from the root of the tree to each stretch of a line."""
-        n_other = F.greatest(F.size(tokens) - self.leading_tokens, F.lit(0))
+    def branches(self, shape: Column, n_tokens: Column) -> Column:
+        """The hashes of the paths from the root of the tree to each stretch of a line.
+
+        Stretches are cut from the line's shape, which is far cheaper than making a string of every token.
+        """
+        n_other = F.greatest(n_tokens - self.leading_tokens, F.lit(0))
         n_stretches = F.greatest(F.least(n_other, F.lit(self.stretches)), F.lit(1))
 
         def branch(number: Column) -> Column:
             start, end = (F.floor(n * n_other / n_stretches).cast("int") for n in (number, number + 1))
-            stretch = F.slice(tokens, start + self.leading_tokens + 1, end - start)
-            return F.xxhash64(F.size(tokens), F.slice(tokens, 1, self.leading_tokens), number, stretch)
+            stretch = _outer_tokens(_outer_tokens(shape, self.leading_tokens + end), start - end)
+            return F.xxhash64(n_tokens, _outer_tokens(shape, F.lit(self.leading_tokens)), number, stretch)
 
         return F.transform(F.sequence(F.lit(0), n_stretches - 1), branch)
 
 
-def _tokens(line: Column) -> Column:
-    """A line's tokens with the variable ones masked. A line of nothing else, such as a row of figures, keeps them."""
+def _outer_tokens(shape: Column, count: Column) -> Column:
+    """The first ``count`` tokens of a shape, or for a negative count the last."""
+    return F.call_function("substring_index", shape, F.lit(" "), count)
+
+
+def _n_tokens(shape: Column) -> Column:
+    return F.octet_length(shape) - F.octet_length(F.replace(shape, F.lit(" "))) + 1
+
+
+def _shape(line: Column) -> Column:
+    """A line's tokens joined by spaces, the variable ones masked. A line of nothing else, as of figures, keeps them."""
     masked = let(
         F.regexp_replace(line, VARIABLE_TOKEN, WILDCARD),
         lambda masked: F.when(masked.rlike(r"\p{L}"), masked).otherwise(line),
     )
-    has_variable = line.rlike("[0-9@]") | line.contains("://")
-    return F.array_remove(F.split(F.when(has_variable, masked).otherwise(line), r"\s+"), "")
+    tokens = F.when(line.rlike("[0-9@]") | line.contains("://"), masked).otherwise(line)
+    has_odd_gap = reduce(or_, map(line.contains, ODD_GAPS))
+    return F.trim(F.when(has_odd_gap, F.regexp_replace(tokens, r"\s+", " ")).otherwise(tokens))
+
+
+def _paths(line: Column, tree: TemplateTree) -> Column:
+    """Whether a line ``is_passage``, and its ``branches``."""
+
+    def of_shape(shape: Column) -> Column:
+        return let(
+            _n_tokens(shape),
+            lambda n: F.struct(tree.is_passage(n).alias("is_passage"), tree.branches(shape, n).alias("branches")),
+        )
+
+    return let(_shape(line), of_shape)
 
 
 def _differences(shape: Column, model: Column) -> Column:
@@ -89,10 +118,7 @@ def _differences(shape: Column, model: Column) -> Column:
 def _lines_on_busy_branches(texts: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
     """``(row, line_no, shape)`` for the lines that might recur. A shape is a line's tokens joined by spaces."""
     lines = texts.select("row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    parsed = F.transform(
-        F.array(_tokens(F.col("line"))),
-        lambda tokens: F.struct(tree.is_passage(tokens).alias("is_passage"), tree.branches(tokens).alias("branches")),
-    )
+    parsed = F.array(_paths(F.col("line"), tree))
     paths = store(lines.where(F.col("line").rlike(r"\S")).select("row", "line_no", F.inline(parsed))).select(
         "row", "line_no", "is_passage", F.explode("branches").alias("branch")
     )
@@ -110,7 +136,7 @@ def _lines_on_busy_branches(texts: DataFrame, tree: TemplateTree, store: Store)
     return store(
         join_sized(texts, wanted, ["row"])
         .select("row", F.inline(picked))
-        .select("row", "line_no", F.array_join(_tokens(F.col("line")), " ").alias("shape"))
+        .select("row", "line_no", _shape(F.col("line")).alias("shape"))
         .withColumn("shape_id", F.xxhash64("shape"))
     )
 
@@ -118,16 +144,16 @@ def _lines_on_busy_branches(texts: DataFrame, tree: TemplateTree, store: Store)
 def _models(lines: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
     """``(shape_id, shape, is_passage, model, model_id)``: the model that each shape follows, itself if none fits."""
     counted = lines.groupBy("shape_id", "shape").agg(F.count("*").alias("n_lines"))
-    shapes = store(counted.withColumn("is_passage", tree.is_passage(F.split("shape", " "))))
+    n_tokens = _n_tokens(F.col("shape"))
+    shapes = store(counted.withColumn("is_passage", tree.is_passage(n_tokens)))
     own = F.struct("n_lines", "shape")
     on_branches = with_group_totals(
-        shapes.withColumn("branch", F.explode(let(F.split("shape", " "), tree.branches))),
+        shapes.withColumn("branch", F.explode(let(n_tokens, lambda n: tree.branches(F.col("shape"), n)))),
         ["branch"],
         spread_by=["shape_id"],
         traffic=(F.sum, "n_lines"),
         offered=(F.max, own),
     )
-    n_tokens = F.size(F.split("shape", " "))
     resembles = (n_tokens - F.size(_differences(F.col("shape"), F.col("offered.shape")))) / n_tokens >= tree.similarity
     is_another = F.col("offered.shape") != F.col("shape")
     choice = F.when(tree.recurs("traffic") & is_another & resembles, F.col("offered")).otherwise(own)
