@@ -59,8 +59,11 @@ def update_lookups(store: Store, archive: Archive) -> None:
     def update(spec: TableSpec, table: PartedTable, parse: Parser) -> None:
         # The files are noted before they are listed for reading, so one that lands in between is not missed later.
         if (files := archive.fingerprint(spec)) != store.lookups.get(spec.name):
+            before = table.folders()
             _take_in(table, archive.documents(spec), parse)
-            store.lookups.set(spec.name, files)
+            # Files that were only copied or rewritten bring nothing new, and so must cause no write.
+            if table.folders() != before:
+                store.lookups.set(spec.name, files)
 
     with store.lookups.transaction():
         run_together(
