@@ -22,7 +22,18 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quorate.llm.arrays import ODD_MULTIPLIER, lists, mix, offsets_of, owners_of, ranges, runs, slices, structs, unsliced
+from quorate.llm.arrays import (
+    ODD_MULTIPLIER,
+    lists,
+    mix,
+    offsets_of,
+    owners_of,
+    ranges,
+    runs,
+    slices,
+    structs,
+    unsliced,
+)
 from quorate.llm.frames import by_chunks, or_empty, with_fields
 from quorate.llm.piece_lattice import CHANCE_UNIT, COST_UNIT, Lattice, Vocabulary
 
