@@ -11,8 +11,7 @@ from quorate.functions.dates import iso_date
 from quorate.functions.text import first_that_applies
 from quorate.operators.constraints import accepted, with_broken_rule
 from quorate.operators.skew import join_sized
-from quorate.plans.build import NUMBERED
-from quorate.schemas import SITTING, SITTING_DOCS, STORABLE_LINE
+from quorate.schemas import NUMBERED, SITTING, SITTING_DOCS, STORABLE_LINE
 from quorate.session import materialize
 from quorate.sources.archive import Archive
 from quorate.sources.ballot_files import is_ballot_file, parse_ballot_files

@@ -27,6 +27,8 @@ DATE, TIME, INSTANT = DateType(), TimestampNTZType(), TimestampType()
 PERSON = ["chamber_id", "member"]
 SITTING = ["chamber_id", "sitting_date"]
 ROLL_CALL = ["chamber_id", "measure_id", "vote_date", "roll_no"]
+# A measure as a vote sheet names it.
+NUMBERED = ["chamber_id", "measure_type", "measure_no"]
 
 
 def columns(*, nullable: tuple[str, ...] = (), **types: DataType) -> StructType:

@@ -33,7 +33,8 @@ MERGED_FILL = 0.75
 JOIN_WITHIN_BUCKETS = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
 
 
-def _start(folder: str) -> int:
+def start_of(folder: str) -> int:
+    """The position at which the part in a folder starts."""
     return int(folder.rpartition("=")[2])
 
 
@@ -85,7 +86,7 @@ class PartedTable:
         return "folders" in self._entry()
 
     def _starts(self) -> list[int]:
-        return sorted({0, *map(_start, self.folders())})
+        return sorted({0, *map(start_of, self.folders())})
 
     def part(self) -> Column:
         """The part in which a row belongs."""
@@ -105,7 +106,13 @@ class PartedTable:
     def read(self, parts: Collection[int] | None = None) -> DataFrame:
         """All rows, or only those of some parts."""
         wanted = None if parts is None else set(parts)
-        return self._read(folder for folder in self.folders() if wanted is None or _start(folder) in wanted)
+        return self._read(folder for folder in self.folders() if wanted is None or start_of(folder) in wanted)
+
+    def with_parts(self, folders: Collection[str]) -> DataFrame:
+        """The rows of some ``folders``, each with the start of the part in whose folder it lies as ``PART``."""
+        path = F.col("_metadata.file_path") if folders else F.lit("")
+        start = F.substring_index(F.substring_index(path, f"/{PART}=", -1), "/", 1)
+        return self._read(folders).withColumn(PART, start.try_cast("bigint"))
 
     def around(self, keys: DataFrame) -> DataFrame:
         """The rows of the parts that may hold some keys."""
@@ -202,7 +209,7 @@ class PartedTable:
             wanted, current = set(earlier.folders()), set(self.folders())
             if wanted != current:
                 placed = self._placed(self._read(wanted - current), earlier._starts())
-                self._write(placed, list(map(_start, current - wanted)), self.part_rows)
+                self._write(placed, list(map(start_of, current - wanted)), self.part_rows)
 
     def _typed(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(column.name).cast(column.dataType) for column in self.spec.schema))
@@ -228,8 +235,8 @@ class PartedTable:
             writer.parquet(folder, partitionBy=PART)
         written = [f"{version}/{name}" for name in filesystem.children(self.spark, folder) if name.startswith(PART)]
         replaced = set(replaced)
-        kept = [folder for folder in self.folders() if _start(folder) not in replaced]
-        self._record(folders=sorted(kept + written, key=_start), part_rows=part_rows, buckets=buckets)
+        kept = [folder for folder in self.folders() if start_of(folder) not in replaced]
+        self._record(folders=sorted(kept + written, key=start_of), part_rows=part_rows, buckets=buckets)
 
     def _seen_by(self, follower: str) -> list[str]:
         return self._entry().get("seen_by", {}).get(follower, [])

@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from quorate import filesystem, schemas
 from quorate.schemas import TableSpec
 from quorate.storage import snapshots
+from quorate.storage.indexes import PartIndex, by_start, entries_spec
 from quorate.storage.parts import PartedTable
 from quorate.storage.versions import Manifest
 
@@ -81,6 +82,9 @@ class Store:
             self._by_name[spec.name] = PartedTable(within, spec, position, part_rows, bucketed=bucketed)
             return self._by_name[spec.name]
 
+        def index(table: PartedTable, label: str, on: list[str]) -> PartIndex:
+            return PartIndex(self.manifest, table, on, declare(entries_spec(f"{table.spec.name}_by_{label}"), by_start))
+
         self.roster = declare(schemas.ROSTER, by_person)
         self.measures = declare(schemas.MEASURES, by_measure)
         self.ballots = declare(schemas.BALLOTS, by_roll_call, bucketed=True)
@@ -88,12 +92,16 @@ class Store:
         self.tables = [self.roster, self.measures, self.ballots, self.results]
         self.view = declare(schemas.VOTES_VIEW, by_roll_call)
         self.corrections = declare(schemas.NAME_CORRECTIONS, by_person)
+        self.ballots_by_person = index(self.ballots, "person", schemas.PERSON)
+        self.view_by_chamber = index(self.view, "chamber", ["chamber_id"])
         # What the last load of CSV files was given.
         self.loaded_files = declare(schemas.LOADED_FILES, by_file)
         self.loaded_records = declare(schemas.LOADED_RECORDS, by_file)
         self.loaded_referrals = declare(schemas.LOADED_REFERRALS, by_measure)
         self.loaded_corrections = declare(schemas.LOADED_CORRECTIONS, by_person)
         self.ledger = [self.loaded_files, self.loaded_records, self.loaded_referrals, self.loaded_corrections]
+        self.records_by_measure = index(self.loaded_records, "measure", schemas.NUMBERED)
+        self.records_by_person = index(self.loaded_records, "person", schemas.PERSON)
         # What was parsed holds whether or not the load succeeds, so it is published by itself.
         self.lookups = Manifest(spark, f"{folder}/lookups")
         self.parsed_responses = declare(schemas.PARSED_RESPONSES, by_fetch, self.lookups)
