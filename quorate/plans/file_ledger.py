@@ -13,21 +13,23 @@ from pyspark.sql import functions as F
 
 from quorate.operators.constraints import accepted, count_on_each_side
 from quorate.operators.skew import join_sized, join_skewed
-from quorate.plans.build import NUMBERED, Build, invalid_lines
+from quorate.plans.build import Build, invalid_lines
 from quorate.plans.name_repair import as_aliases
-from quorate.schemas import LINE, LOADED_FILES, PERSON
+from quorate.schemas import LINE, LOADED_FILES, NUMBERED, PERSON
 from quorate.session import materialize, run_together
 from quorate.sources import ballot_files
 from quorate.storage.parts import PartedTable
 from quorate.storage.snapshots import quarantine
 from quorate.storage.store import Store
+from quorate.storage.versions import Pointer
 
-LOAD, TERM = "load", "loaded_term"
+LOAD, TERM, QUARANTINE = "load", "loaded_term", "quarantine"
+SIDE_TABLES = BROKEN_RECORDS, INVALID_LINES = "csv_records", "lines"
 FILE = LOADED_FILES.columns
 
 
-def _lines(store: Store) -> DataFrame:
-    return accepted(store.loaded_records.read()).select("chamber_id", "file_name", *LINE)
+def _lines(records: DataFrame) -> DataFrame:
+    return accepted(records).select("chamber_id", "file_name", *LINE)
 
 
 def _parsed(files: DataFrame, new: DataFrame) -> DataFrame | None:
@@ -39,6 +41,31 @@ def _parsed(files: DataFrame, new: DataFrame) -> DataFrame | None:
     return materialize(ballot_files.parse_ballot_files(join_sized(recent, new, FILE, "left_semi"), FILE), "records")
 
 
+def _renew_quarantine(store: Store) -> None:
+    """Set aside the records that cannot be loaded, reading only those of the files that have changed since last time.
+
+    All are read if the quarantine is not as that load left it, as after a stop or a load of staged lines.
+    """
+
+    def versions() -> list[int]:
+        return [Pointer(store.spark, f"{store.folder}/quarantine/{name}").latest()[0] for name in SIDE_TABLES]
+
+    if store.manifest.get(QUARANTINE) == versions():
+        names = materialize(store.loaded_files.changes(QUARANTINE).select("chamber_id", "file_name"), "changed-files")
+        present = join_sized(store.loaded_files.read(), names, names.columns, "left_semi")
+        records = store.loaded_records.matching(materialize(present, "present-files"))
+    else:
+        names, records = None, store.loaded_records.read()
+    broken = records.dropna(subset="reason")["chamber_id", "file_name", "record", "reason"]
+    run_together(
+        store.spark,
+        lambda: quarantine(broken, store.folder, BROKEN_RECORDS, examined=names),
+        lambda: quarantine(invalid_lines(_lines(records)), store.folder, INVALID_LINES, examined=names),
+    )
+    store.manifest.set(QUARANTINE, versions())
+    store.loaded_files.mark_seen(QUARANTINE)
+
+
 def take_in(store: Store, files: DataFrame) -> None:
     """Make the stored records those of ``files``, parsing only the ones with a new name, size or time."""
     compared = count_on_each_side(FILE, n_known=store.loaded_files.read(), n_listed=files)
@@ -52,12 +79,7 @@ def take_in(store: Store, files: DataFrame) -> None:
             lambda: store.loaded_files.edit(removed=gone, added=new),
             lambda: store.loaded_records.edit(removed=gone, added=_parsed(files, new)),
         )
-        broken = store.loaded_records.read().dropna(subset="reason")["chamber_id", "file_name", "record", "reason"]
-        run_together(
-            store.spark,
-            lambda: quarantine(broken, store.folder, "csv_records"),
-            lambda: quarantine(invalid_lines(_lines(store)), store.folder, "lines"),
-        )
+        _renew_quarantine(store)
 
 
 def _due_measures(store: Store) -> DataFrame:
@@ -65,7 +87,8 @@ def _due_measures(store: Store) -> DataFrame:
     numbers = store.loaded_records.changes(LOAD).select(*NUMBERED)
     if store.loaded_corrections.has_changed(LOAD):
         names = materialize(store.loaded_corrections.changes(LOAD).select(*PERSON).distinct(), "changed-names")
-        numbers = numbers.union(join_skewed(_lines(store), names, PERSON, "left_semi", spread_by=LINE)[NUMBERED])
+        nearby = _lines(store.records_by_person.around(names))
+        numbers = numbers.union(join_skewed(nearby, names, PERSON, "left_semi", spread_by=LINE)[NUMBERED])
     numbers = materialize(numbers.distinct(), "changed-measures")
     with_new_lines = join_sized(store.loaded_referrals.read(), numbers, NUMBERED, "left_semi").select("measure_id")
     return materialize(with_new_lines.union(store.loaded_referrals.changes(LOAD)[["measure_id"]]).distinct(), "due")
@@ -93,13 +116,16 @@ def due_build(store: Store, files: DataFrame, referred: DataFrame, corrections:
         lambda: store.loaded_referrals.mirror(referred),
         lambda: store.loaded_corrections.mirror(corrections),
     )
-    lines, referred = _lines(store), store.loaded_referrals.read()
+    referred = store.loaded_referrals.read()
     if store.manifest.get(TERM) == term:
         if not any(table.has_changed(LOAD) for table in _inputs(store)):
             return None
         due = join_skewed(referred, _due_measures(store), ["measure_id"], "left_semi", spread_by=NUMBERED)
         referred = materialize(due, "due-referrals")
         numbers = referred.select(*NUMBERED).distinct()
-        lines = materialize(join_skewed(lines, numbers, NUMBERED, "left_semi", spread_by=LINE), "due-lines")
+        nearby = _lines(store.records_by_measure.around(numbers))
+        lines = materialize(join_skewed(nearby, numbers, NUMBERED, "left_semi", spread_by=LINE), "due-lines")
+    else:
+        lines = _lines(store.loaded_records.read())
     mark_loaded(store, term)
     return Build(lines, referred, as_aliases(store.loaded_corrections.read()))

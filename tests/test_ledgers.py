@@ -5,12 +5,13 @@ from datetime import date
 import pytest
 
 from quorate import commands
-from quorate.plans import build, lookups, queries
+from quorate.plans import build, file_ledger, lookups, queries
 from quorate.plans.listings import Listings
 from quorate.plans.stored_view import read_report
 from quorate.sources import ballot_files, bills, index_pages, measure_pages
 from quorate.sources.archive import Archive
 from quorate.sources.queries import pending_downloads
+from quorate.storage import indexes
 from quorate.storage.snapshots import read_snapshot
 from quorate.storage.store import Store
 from tests.archives import write_tables
@@ -60,7 +61,8 @@ def load(spark, tmp_path, tmp_path_factory, output):
     return run
 
 
-def test_a_load_parses_only_new_files_and_takes_up_lines_that_waited(spark, load, parsed, output):
+def test_a_load_parses_only_new_files_and_takes_up_lines_that_waited(spark, load, parsed, output, monkeypatch):
+    monkeypatch.setattr(indexes, "LEAST_INDEXED_PARTS", 1)
     calls = parsed(ballot_files, "parse_ballot_files", "file_name")
     disputed = [("Ana", "x", 3), ("Ana", "y", 3)]
     assert load([1, 3], a=[("Ana", "x", 1), ("Ana", "x", 2)], b=disputed) == [("Ana", "x", 1)]
@@ -75,6 +77,30 @@ def test_a_load_parses_only_new_files_and_takes_up_lines_that_waited(spark, load
     assert calls == [["a.csv", "b.csv"], ["c.csv"], ["b.csv"]]
 
 
+def test_the_quarantine_follows_changed_files_and_recovers_from_a_stop(spark, parsed, tmp_path, output):
+    store, folder, weighed = Store(spark, output), tmp_path / "csv/1", parsed(file_ledger, "invalid_lines", "file_name")
+    sound = f"{HEADER}\nAna,x,PS,1,1,2021-05-03,Aprobada"
+    flawed = f"{HEADER}\nAna,x,LONG,1,1,2021-05-03,Aprobada\ncut,off"
+    folder.mkdir(parents=True)
+
+    def take_in(**files):
+        for name, content in files.items():
+            (folder / f"{name}.csv").write_text(content, encoding="utf-8")
+        file_ledger.take_in(store, ballot_files.read_ballot_files(spark, str(folder.parent)))
+        broken, invalid = (read_snapshot(spark, f"{output}/quarantine", name) for name in file_ledger.SIDE_TABLES)
+        assert rows_of(broken, "file_name") == rows_of(invalid, "file_name")
+        return [name for (name,) in rows_of(broken, "file_name")]
+
+    assert take_in(a=flawed, b=flawed) == ["a.csv", "b.csv"]
+    assert take_in(b=sound, c=flawed) == ["a.csv", "c.csv"]
+    assert weighed == [["a.csv", "b.csv"], ["b.csv", "c.csv"]]
+    with pytest.raises(InterruptedError), store.transaction():
+        assert "d.csv" in take_in(d=flawed)
+        raise InterruptedError
+    (folder / "d.csv").unlink()
+    assert take_in(e=sound) == ["a.csv", "c.csv"]
+
+
 def test_a_repair_reaches_the_view_reports_and_sql_names_and_lasts(spark, load, tmp_path, output):
     assert load([1, 2], a=[("Anna", "Ausente", 1), ("Omar", "x", 1)]) == [("Omar", "x", 1)]
     Store(spark, output).create_tables("lasting")
