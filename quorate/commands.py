@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quorate import filesystem, schemas
 from quorate.functions.votes import FOCUS_PARTY
-from quorate.plans import build, history, ingest, lookups, publish, recurring, upkeep
+from quorate.plans import build, history, ingest, lookups, publish, recurring, upkeep, verification
 from quorate.plans.corrections import propagate, read_corrections
 from quorate.session import materialize
 from quorate.sources.archive import Archive
@@ -74,6 +74,14 @@ def compact_store(spark: SparkSession, store_dir: str, *, part_rows: int | None
     return spark.createDataFrame(counts, "table_name string, n_before int, n_after int")
 
 
+def verify_store(spark: SparkSession, store_dir: str, *, mend: bool = False) -> DataFrame:
+    """Count what breaks a store's column rules, keys or layout, and the days on which its view is out of date.
+
+    A sound store gives no rows. With ``mend``, the view and the reports are put right where they are wrong.
+    """
+    return verification.verify(existing_store(spark, store_dir), mend=mend)
+
+
 def store_history(spark: SparkSession, store_dir: str, *, last: int = 20, since: int | None = None) -> DataFrame:
     """List which tables the ``last`` versions of a store changed, or count the rows changed ``since`` one of them."""
     store = existing_store(spark, store_dir)
@@ -135,5 +143,5 @@ def follow(spark: SparkSession, landing_dir: str, *, output: str, table: str) ->
 
 
 LOADING = update, load_store, correct_store, publish_store, follow
-HOUSEKEEPING = store_history, restore_store, compact_store, retired_folders
+HOUSEKEEPING = verify_store, store_history, restore_store, compact_store, retired_folders
 COMMANDS = {job.__name__: job for job in (*LOADING, *HOUSEKEEPING)}
