@@ -28,8 +28,9 @@ from quorate.operators.skew import join_sized, join_skewed, with_group_totals
 from quorate.session import materialize, spare_name
 
 WILDCARD = "<*>"
-VARIABLE_SIGN = "[0-9@]|://"
-VARIABLE_TOKEN = rf"(?<!\S)(?=\S*?(?:{VARIABLE_SIGN}))\S+"
+# Java looks single characters up in a table, which is several times as fast as a range beside them.
+VARIABLE_CHARACTER = "[0123456789@]"
+VARIABLE_TOKEN = rf"(?<!\S)(?=\S*?(?:{VARIABLE_CHARACTER}|://))\S+"
 # White space within a line that is not just one space.
 ODD_GAPS = ("  ", "\t", "\v", "\f", "\r")
 # Near copies as ``drop_near_duplicates`` finds them by default.
@@ -61,52 +62,61 @@ class TemplateTree:
         for_passages = min(self.least_passage_documents, self.least_documents)
         return F.col(count) >= F.when(F.col("is_passage"), for_passages).otherwise(self.least_documents)
 
-    def branches(self, shape: Column, n_tokens: Column) -> Column:
-        """The hashes of the paths from the root of the tree to each stretch of a line.
+    def with_branches(self, lines: DataFrame) -> DataFrame:
+        """Add whether each ``shape`` ``is_passage``, and its ``branches``: the hash of the path to each stretch.
 
-        Stretches are cut from the line's shape, which is far cheaper than making a string of every token.
+        Stretches are cut off the shape one after another, which is far cheaper than making a string of every token.
+        Each cut is a column of its own, so that it is compiled and computed once.
         """
-        n_other = F.greatest(n_tokens - self.leading_tokens, F.lit(0))
-        n_stretches = F.greatest(F.least(n_other, F.lit(self.stretches)), F.lit(1))
-
-        def branch(number: Column) -> Column:
+        n_tokens, cut, rest = map(F.col, ("n_tokens", "cut", "rest"))
+        n_other = F.greatest(n_tokens - self.leading_tokens, F.lit(0)).cast("long")
+        n_stretches = F.greatest(F.least(n_other, F.lit(self.stretches)), F.lit(1)).cast("int")
+        parsed = (
+            lines.withColumns({"n_tokens": _n_tokens(F.col("shape")), "rest": F.col("shape")})
+            .withColumn("cut", _first_tokens(rest, F.lit(self.leading_tokens)))
+            .withColumns({"leaf": F.xxhash64(n_tokens, cut), "rest": _after(cut, rest)})
+        )
+        names = [f"branch_{number}" for number in range(self.stretches)]
+        for number, name in enumerate(names):
             start, end = (F.floor(n * n_other / n_stretches).cast("int") for n in (number, number + 1))
-            stretch = _outer_tokens(_outer_tokens(shape, self.leading_tokens + end), start - end)
-            return F.xxhash64(n_tokens, _outer_tokens(shape, F.lit(self.leading_tokens)), number, stretch)
+            parsed = parsed.withColumn("cut", rest if name == names[-1] else _first_tokens(rest, end - start))
+            parsed = parsed.withColumns({name: F.xxhash64("leaf", F.lit(number), cut), "rest": _after(cut, rest)})
+        branches = F.slice(F.array(*names), 1, n_stretches).alias("branches")
+        return parsed.select(*lines.columns, self.is_passage(n_tokens).alias("is_passage"), branches)
+
 
-        return F.transform(F.sequence(F.lit(0), n_stretches - 1), branch)
+def _on_branches(parsed: DataFrame) -> DataFrame:
+    """A row for each ``branch``. For a plain ``explode`` Spark would compute them twice, to see that there are any."""
+    return parsed.withColumn("branch", F.explode_outer("branches")).drop("branches")
 
 
-def _outer_tokens(shape: Column, count: Column) -> Column:
-    """The first ``count`` tokens of a shape, or for a negative count the last."""
+def _first_tokens(shape: Column, count: Column) -> Column:
     return F.call_function("substring_index", shape, F.lit(" "), count)
 
 
-def _n_tokens(shape: Column) -> Column:
-    return F.octet_length(shape) - F.octet_length(F.replace(shape, F.lit(" "))) + 1
+def _after(first_tokens: Column, shape: Column) -> Column:
+    """The other tokens of a shape. Counting in bytes spares a scan of its characters."""
+    return F.substr(shape.cast("binary"), F.octet_length(first_tokens) + 2).cast("string")
 
 
-def _shape(line: Column) -> Column:
-    """A line's tokens joined by spaces, the variable ones masked. A line of nothing else, as of figures, keeps them."""
-    masked = let(
-        F.regexp_replace(line, VARIABLE_TOKEN, WILDCARD),
-        lambda masked: F.when(masked.rlike(r"\p{L}"), masked).otherwise(line),
-    )
-    tokens = F.when(line.rlike("[0-9@]") | line.contains("://"), masked).otherwise(line)
-    has_odd_gap = reduce(or_, map(line.contains, ODD_GAPS))
-    return F.trim(F.when(has_odd_gap, F.regexp_replace(tokens, r"\s+", " ")).otherwise(tokens))
+def _n_tokens(shape: Column) -> Column:
+    return F.octet_length(shape) - F.octet_length(F.replace(shape, F.lit(" "))) + 1
 
 
-def _paths(line: Column, tree: TemplateTree) -> Column:
-    """Whether a line ``is_passage``, and its ``branches``."""
+def _shaped(lines: DataFrame) -> DataFrame:
+    """Each ``line`` as its ``shape``: its tokens joined by spaces, the variable ones masked.
 
-    def of_shape(shape: Column) -> Column:
-        return let(
-            _n_tokens(shape),
-            lambda n: F.struct(tree.is_passage(n).alias("is_passage"), tree.branches(shape, n).alias("branches")),
-        )
-
-    return let(_shape(line), of_shape)
+    A line of nothing else, as of figures, keeps them.
+    """
+    line = F.col("line")
+    masked = F.regexp_replace(line, VARIABLE_TOKEN, WILDCARD)
+    has_variables = line.rlike(VARIABLE_CHARACTER) | line.contains("://")
+    has_odd_gap = reduce(or_, map(line.contains, ODD_GAPS))
+    return (
+        lines.withColumn("line", F.when(has_variables & masked.rlike(r"\p{L}"), masked).otherwise(line))
+        .withColumn("shape", F.trim(F.when(has_odd_gap, F.regexp_replace(line, r"\s+", " ")).otherwise(line)))
+        .drop("line")
+    )
 
 
 def _differences(shape: Column, model: Column) -> Column:
@@ -116,12 +126,10 @@ def _differences(shape: Column, model: Column) -> Column:
 
 
 def _lines_on_busy_branches(texts: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
-    """``(row, line_no, shape)`` for the lines that might recur. A shape is a line's tokens joined by spaces."""
+    """``(row, line_no, shape, shape_id)`` for the lines that might recur."""
     lines = texts.select("row", F.posexplode(F.split("text", "\n")).alias("line_no", "line"))
-    parsed = F.array(_paths(F.col("line"), tree))
-    paths = store(lines.where(F.col("line").rlike(r"\S")).select("row", "line_no", F.inline(parsed))).select(
-        "row", "line_no", "is_passage", F.explode("branches").alias("branch")
-    )
+    parsed = tree.with_branches(_shaped(lines.where(F.col("line").rlike(r"\S"))))
+    paths = _on_branches(store(parsed.drop("shape")))
     # Exact copies count once, so a passage that only they have need not be fetched.
     holder = F.when(F.col("is_passage"), F.col("row.content"))
     most_texts = F.when(F.min(holder) == F.max(holder), 1).otherwise(F.count("*")).alias("most_texts")
@@ -133,31 +141,33 @@ def _lines_on_busy_branches(texts: DataFrame, tree: TemplateTree, store: Store)
         F.split("text", "\n"),
         lambda lines: F.transform("line_nos", lambda n: F.struct(n.alias("line_no"), lines[n].alias("line"))),
     )
-    return store(
-        join_sized(texts, wanted, ["row"])
-        .select("row", F.inline(picked))
-        .select("row", "line_no", _shape(F.col("line")).alias("shape"))
-        .withColumn("shape_id", F.xxhash64("shape"))
-    )
+    fetched = join_sized(texts, wanted, ["row"]).select("row", F.inline(picked))
+    return store(_shaped(fetched).withColumn("shape_id", F.xxhash64("shape")))
 
 
 def _models(lines: DataFrame, tree: TemplateTree, store: Store) -> DataFrame:
     """``(shape_id, shape, is_passage, model, model_id)``: the model that each shape follows, itself if none fits."""
     counted = lines.groupBy("shape_id", "shape").agg(F.count("*").alias("n_lines"))
     n_tokens = _n_tokens(F.col("shape"))
-    shapes = store(counted.withColumn("is_passage", tree.is_passage(n_tokens)))
     own = F.struct("n_lines", "shape")
     on_branches = with_group_totals(
-        shapes.withColumn("branch", F.explode(let(n_tokens, lambda n: tree.branches(F.col("shape"), n)))),
+        _on_branches(store(tree.with_branches(counted))),
         ["branch"],
         spread_by=["shape_id"],
         traffic=(F.sum, "n_lines"),
         offered=(F.max, own),
     )
-    resembles = (n_tokens - F.size(_differences(F.col("shape"), F.col("offered.shape")))) / n_tokens >= tree.similarity
-    is_another = F.col("offered.shape") != F.col("shape")
-    choice = F.when(tree.recurs("traffic") & is_another & resembles, F.col("offered")).otherwise(own)
-    models = on_branches.groupBy("shape_id", "shape", "is_passage").agg(F.max(choice)["shape"].alias("model"))
+    is_offer = tree.recurs("traffic") & (F.col("offered.shape") != F.col("shape"))
+    # Most of a shape's branches offer the same model, which is compared with it only once.
+    offers = on_branches.groupBy("shape_id", "shape", "is_passage", "n_lines").agg(
+        F.collect_set(F.when(is_offer, F.col("offered"))).alias("offers")
+    )
+
+    def resembles(offer: Column) -> Column:
+        return (n_tokens - F.size(_differences(F.col("shape"), offer["shape"]))) / n_tokens >= tree.similarity
+
+    choice = F.coalesce(F.array_max(F.filter("offers", resembles)), own)
+    models = offers.select("shape_id", "shape", "is_passage", choice["shape"].alias("model"))
     return store(models.withColumn("model_id", F.xxhash64("model")))
 
 
