@@ -167,8 +167,9 @@ def license_matches(
     vocabulary = {word for template in templates for passage in _passages(template, stride) for word in passage}
     order = _rarest_first(documents, text, vocabulary)
     index = _prefix_index(templates, stride, order)
-    of_text = let(words_of(text), lambda words: _blocks(words, stride, order))
-    blocks = documents.select(row_key(id_column, text).alias("row"), F.inline(of_text))
+    # Selected beside the blocks, the key would have the whole text copied and hashed once for each of them.
+    texts = documents.select(row_key(id_column, text).alias("row"), F.col(text).alias("text"))
+    blocks = texts.select("row", F.inline(let(words_of("text"), lambda words: _blocks(words, stride, order))))
     n_tokens, needed = F.size("tokens"), F.col("needed")
     prefix_length = F.greatest(n_tokens - min(index["needed"].to_pylist(), default=1) + 1, F.lit(0))
     probes = blocks.select("*", F.posexplode(F.slice("tokens", 1, prefix_length)).alias("position", "token"))

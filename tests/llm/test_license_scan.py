@@ -77,5 +77,11 @@ def test_the_join_needs_no_python_and_no_shuffle(spark):
     assert "BroadcastHashJoin" in plan and not re.search("Python|Arrow|Exchange hash|Cartesian|NestedLoop", plan)
 
 
+def test_a_text_is_hashed_once_and_not_for_each_of_its_blocks(spark):
+    plan = physical_plan(license_matches(documents_of(spark, [(1, "x")])))
+    above_blocks, _, below = plan.partition("Generate inline")
+    assert "text#" not in above_blocks and "xxhash64(text#" in below
+
+
 def test_an_empty_table_stays_empty(no_documents):
     assert find_licenses(no_documents).collect() == []
