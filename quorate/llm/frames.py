@@ -14,11 +14,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quorate.llm.arrays import offsets_of, runs
-from quorate.session import changed_settings, spare_name, working_tables
+from quorate.session import FREE_SHUFFLE_FILES, changed_settings, spare_name, working_tables
 
 CHUNK_BYTES = 2 * 1024 * 1024
 ROW_BYTES = 64
-FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 Store = Callable[[DataFrame], DataFrame]
 
