@@ -2,20 +2,35 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quorate import filesystem
 from quorate.operators.skew import join_sized, task_count
 from quorate.schemas import BIGINT, DATE, LINE, LINE_TYPES, SITTING, columns
-from quorate.session import no_rows
+from quorate.session import changed_settings, no_rows
 from quorate.sources.sheets import sheet_ballots
-from quorate.storage.csv_files import csv_reader, csv_writer
+from quorate.storage.csv_files import LINE_END, csv_line, csv_reader, csv_writer
+from quorate.storage.small_files import blank_other_files, write_files
 
 FILE_COLUMNS = ["doc_id", *LINE]
 SCHEMA = columns(doc_id=BIGINT, **LINE_TYPES, chamber_id=BIGINT, sitting_date=DATE)
 # A marathon sitting is written by several tasks, as several files.
 PAGES_PER_FILE = 2_000
+FILE_NAME = "part-%05d.csv"
+HEADER = ",".join(FILE_COLUMNS) + LINE_END
+# By default Spark lists each chamber's folder in a task of its own, up to ten thousand.
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_TASKS_PER_CORE = 4
+# The parser would else clear a buffer of a million characters for every file.
+READ_BUFFER = 16_384
+NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
+
+
+def _folder() -> Column:
+    """A sitting's folder, named as Spark's readers expect it."""
+    values = (F.coalesce(F.col(name).cast("string"), F.lit(NULL_FOLDER)) for name in SITTING)
+    return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.url_encode(value)) for name, value in zip(SITTING, values)))
 
 
 class SittingFolders:
@@ -27,12 +42,23 @@ class SittingFolders:
 
     def replace(self, sittings: DataFrame, sheets: DataFrame) -> None:
         """Make the ballots of parsed ``sheets`` the whole content of ``sittings``; others stay untouched."""
-        had_content = bool(filesystem.children(self.spark, self.path))
+        had_content = filesystem.has_children(self.spark, self.path)
         filled = sheets.where(F.col("reason").isNull() & (F.size("ballots") > 0))
         volume = F.floor(F.col("page_no") / PAGES_PER_FILE)
         # Whole sheets are shuffled and sorted, so the header fields are not repeated per ballot until the write.
-        gathered = filled.repartition(task_count(filled), *SITTING, volume)
-        ballots = sheet_ballots(gathered.sortWithinPartitions(*SITTING, "page_no")).select(*SITTING, *FILE_COLUMNS)
+        gathered = filled.repartition(task_count(filled), *SITTING, volume).sortWithinPartitions(*SITTING, "page_no")
+        if root := filesystem.mounted_path(self.spark, self.path):
+            name = F.format_string(FILE_NAME, volume)
+            lines = sheet_ballots(gathered.withColumn("path", F.concat_ws("/", _folder(), name)))
+            write_files(lines.withColumn("text", csv_line(FILE_COLUMNS)), root, HEADER)
+            if had_content:
+                names = filled.select(*SITTING, name.alias("name")).union(sittings.select(*SITTING, F.lit(None)))
+                folders = names.repartition(task_count(filled), *SITTING).groupBy(*SITTING)
+                kept = folders.agg(F.collect_set("name").alias("kept")).withColumn("folder", _folder())
+                blank_other_files(kept, root, HEADER, FILE_NAME % 0)
+            filesystem.touch(self.spark, f"{self.path}/_SUCCESS")
+            return
+        ballots = sheet_ballots(gathered).select(*SITTING, *FILE_COLUMNS)
         if not had_content:
             self._write(ballots, "append")
             return
@@ -48,4 +74,8 @@ class SittingFolders:
     def read(self) -> DataFrame:
         if not filesystem.exists(self.spark, self.path):
             return no_rows(self.spark, SCHEMA).select(*SITTING, *FILE_COLUMNS)
-        return csv_reader(self.spark, SCHEMA).load(self.path).select(*SITTING, *FILE_COLUMNS)
+        n_tasks = LISTING_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
+        with changed_settings(self.spark, {LISTING_TASKS: n_tasks}):
+            rows = csv_reader(self.spark, SCHEMA).option("inputBufferSize", READ_BUFFER).load(self.path)
+        # Spark reckons megabytes for opening a file, and would start a task for every few sittings.
+        return rows.select(*SITTING, *FILE_COLUMNS).coalesce(task_count(rows))

@@ -7,16 +7,18 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from quorate import filesystem
 from quorate.operators.constraints import BadInput
 from quorate.plans import ingest, load
 from quorate.plans.project import REPORTS, Project
 from quorate.plans.stored_view import GrowingView
 from quorate.schemas import BALLOTS, MEASURES, RESULTS, ROSTER, STORED_TABLES
 from quorate.sources.archive import Archive
+from quorate.storage import sitting_folders
 from quorate.storage.batches import BatchTable
 from quorate.storage.snapshots import read_snapshot
 from quorate.storage.store import Store
-from tests.comparison import assert_matches_sql, files_in, rows_of
+from tests.comparison import assert_matches_sql, files_in, in_order, rows_of
 from tests.samples import (
     MAY_3,
     at,
@@ -193,3 +195,37 @@ def test_a_refreshed_view_equals_one_built_whole(spark, awkward_dir, output, sto
         view.refresh(*everything)
     assert first_files.items() < files_in(output).items()
     assert_matches_sql(view.read().drop("refresh_no"), "votes_view", awkward_dir)
+
+
+@pytest.fixture
+def no_folder_commits(monkeypatch):
+    """Fail if the sittings go through Spark's writer, whose commit moves their folders one by one on the driver."""
+    monkeypatch.delattr(sitting_folders.SittingFolders, "_write")
+
+
+def test_many_sittings_are_written_in_place_and_read_by_few_tasks(
+    spark, archive_of, output, settings, no_folder_commits
+):
+    rows = [(n, n % 200, MAY_3, at(n), sheet(), None) for n in range(250)]
+    documents = Archive(spark, archive_of(sitting_docs=rows)).sitting_docs
+    with settings({"spark.sql.files.openCostInBytes": "4m"}):
+        ingest.write_editions(ingest.first_editions(documents), documents, output)
+        ballots = ingest.apply_corrections(documents, output).read()
+        assert rows_of(ballots.groupBy("doc_id").count()) == in_order((n, 2) for n in range(50, 250))
+        assert ballots.select(F.spark_partition_id()).distinct().count() <= 4
+
+
+def test_every_file_system_gets_the_same_text_also_when_a_sitting_shrinks(spark, archive_of, tmp_path, monkeypatch):
+    monkeypatch.setattr(sitting_folders, "PAGES_PER_FILE", 1)
+    page = sheet(ballots=['Núñez, "Pepe"  A favor', "a\\b\rc  Ausente", '#  "'])
+    rows = [(1, -1, MAY_3, at(1), "\f".join([page] * 3), None), (2, -1, MAY_3, at(2), page, None)]
+    documents = Archive(spark, archive_of(sitting_docs=rows)).sitting_docs
+
+    def written(output):
+        ingest.write_editions(ingest.first_editions(documents), documents, output)
+        ballots = rows_of(ingest.apply_corrections(documents, output).read())
+        return ballots, {line for path in files_in(f"{output}/sittings") for line in path.read_bytes().split(b"\n")}
+
+    on_disk = written(str(tmp_path / "disk"))
+    monkeypatch.setattr(filesystem, "mounted_path", lambda spark, path: None)
+    assert len(on_disk[0]) == 3 and on_disk == written(str(tmp_path / "elsewhere"))
