@@ -229,3 +229,9 @@ def test_every_file_system_gets_the_same_text_also_when_a_sitting_shrinks(spark,
     on_disk = written(str(tmp_path / "disk"))
     monkeypatch.setattr(filesystem, "mounted_path", lambda spark, path: None)
     assert len(on_disk[0]) == 3 and on_disk == written(str(tmp_path / "elsewhere"))
+
+
+def test_the_project_writes_its_sittings_in_place(archive, output, stopped_at, no_folder_commits):
+    with stopped_at(Project, "_load_tables"):
+        Project(archive, output).run()
+    assert rows_of(sitting_folders.SittingFolders(archive.spark, output).read(), "doc_id") == [(1,), (1,), (4,)]
