@@ -11,15 +11,16 @@ which can lower the posterior:
    its roll calls.
 
 A chamber with few enough ballots goes through all passes within one task. For the others each step is a Spark
-stage, and paths are solved in buckets of seats, so no task or row holds a whole chamber. The axes are fixed once, at
-the end, from sums, and the cutting lines are fitted to the positions on those axes. Intervals come from the curvature
-at the mode, less the share of it that the same ballots spend on the lines; they are still somewhat narrow.
+stage: roll calls are fitted in blocks, each of which is sent its voters' positions once, and paths are solved in
+buckets of seats, so no task or row holds a whole chamber. The axes are fixed once, at the end, from sums, and the
+cutting lines are fitted to the positions on those axes. Intervals come from the curvature at the mode, less the share
+of it that the same ballots spend on the lines; they are still somewhat narrow.
 """
 
 from __future__ import annotations
 
 import itertools
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import reduce
 
@@ -38,7 +39,7 @@ from quorate.models.drift_steps import (
     solve_paths,
     standard_axes,
 )
-from quorate.operators.skew import join_sized, join_skewed, task_count
+from quorate.operators.skew import join_in_groups, join_sized, join_skewed, task_count
 from quorate.reports.floor import matrix_legend
 from quorate.reports.parties import party_of_each
 from quorate.schemas import PERSON, ROLL_CALL
@@ -46,6 +47,7 @@ from quorate.session import StoreStep, materialize, working_tables
 
 AXES = ["x1", "x2"]
 CELL = [*PERIOD, "seat"]
+BLOCK = ["chamber_id", "block"]
 Z_95 = 1.96
 
 
@@ -90,45 +92,62 @@ def _seats(sides: DataFrame, roster: DataFrame) -> DataFrame:
 
 def _roll_calls(sides: DataFrame, seats: DataFrame, months_per_period: int) -> DataFrame:
     month = F.year("vote_date") * 12 + F.month("vote_date") - 1
+    period = F.floor(month / months_per_period).cast("int").alias("period")
+    # A ballot travels as one number, which is far cheaper to gather than a struct.
     return (
-        join_skewed(sides, seats.drop("party"), PERSON, spread_by=ROLL_CALL)
+        join_in_groups(sides, seats.select(*PERSON, "seat"), PERSON, together=ROLL_CALL)
         .groupBy(*ROLL_CALL)
-        .agg(F.collect_list(F.struct(F.col("seat").alias("seats"), is_yes().alias("yeas"), *AXES)).alias("voters"))
-        .select(*ROLL_CALL, F.floor(month / months_per_period).cast("int").alias("period"), F.col("voters"))
-        .withColumns({name: F.col("voters")[name] for name in ("seats", "yeas", *AXES)})
-        .drop("voters")
+        .agg(F.collect_list(2 * F.col("seat") + is_yes().cast("int")).alias("votes"))
+        .select(
+            *ROLL_CALL,
+            period,
+            F.transform("votes", lambda vote: F.shiftright(vote, 1)).alias("seats"),
+            F.transform("votes", lambda vote: vote % 2 == 1).alias("yeas"),
+        )
     )
 
 
-def _fit_in_tasks(roll_calls: DataFrame, settings: DriftSettings) -> DataFrame:
-    def fit(rows: pa.Table) -> pa.Table:
-        chamber = RollCalls(rows)
+def _in_blocks(roll_calls: DataFrame, task_ballots: int) -> DataFrame:
+    """Add the ``block`` of each roll call: one of the ``n_blocks`` of about ``task_ballots`` that its chamber fills."""
+    n_blocks = F.ceil(F.sum(F.size("yeas")) / max(task_ballots, 1)).cast("int").alias("n_blocks")
+    oversized = materialize(roll_calls.groupBy("chamber_id").agg(n_blocks).where(F.col("n_blocks") > 1), "blocks")
+    sized = join_skewed(roll_calls, oversized, ["chamber_id"], "left", spread_by=ROLL_CALL).fillna({"n_blocks": 1})
+    return sized.withColumn("block", F.pmod(F.xxhash64(*ROLL_CALL), "n_blocks").cast("int"))
+
+
+def _voters(roll_calls: DataFrame) -> DataFrame:
+    """The seats and periods that have votes in each block."""
+    return roll_calls.select(*BLOCK, "n_blocks", "period", F.explode("seats").alias("seat")).distinct()
+
+
+def _placed(voters: DataFrame, paths: DataFrame) -> DataFrame:
+    """The ``_voters`` of the chambers in ``paths``, with their positions. A seat has at most one row per block."""
+    return join_sized(voters.select(*CELL, "block"), paths.select(*CELL, *AXES), CELL)
+
+
+def _per_block(
+    roll_calls: DataFrame, placed: DataFrame, work: Callable[[pa.Table, RollCalls], pa.Table], schema: str
+) -> DataFrame:
+    """Apply ``work`` to the roll calls of each block whose voters are ``placed``."""
+
+    def run(rows: pa.Table, positions: pa.Table) -> pa.Table:
+        return work(rows, RollCalls(rows, positions)) if len(rows) and len(positions) else pa.table({})
+
+    # The rows are few for the work they cause, so their partitions must not be merged by size.
+    n_tasks = task_count(roll_calls)
+    blocks, positions = (rows.repartition(n_tasks, *BLOCK).groupBy(*BLOCK) for rows in (roll_calls, placed))
+    return blocks.cogroup(positions).applyInArrow(run, schema)
+
+
+def _fit_in_tasks(roll_calls: DataFrame, placed: DataFrame, settings: DriftSettings) -> DataFrame:
+    def fit(_: pa.Table, chamber: RollCalls) -> pa.Table:
         for pass_no in itertools.count(1):
             paths = solve_paths(chamber.evidence(), settings.drift)
             if (move := mean_move(paths)) < settings.tolerance or pass_no == settings.most_passes:
                 return paths.select(SOLVED).append_column("move", pa.array([move] * len(paths)))
             chamber.move_voters(paths)
 
-    # The rows are few for the work they cause, so their partitions must not be merged by size.
-    dealt = roll_calls.repartition(task_count(roll_calls), "chamber_id")
-    return dealt.groupBy("chamber_id").applyInArrow(fit, f"{SOLVED_SCHEMA}, move double")
-
-
-def _placed(roll_calls: DataFrame, paths: DataFrame) -> DataFrame:
-    """The roll calls of the chambers in ``paths``, each with the positions of its own voters."""
-    ballots = roll_calls.select(*ROLL_CALL, "period", F.inline(F.arrays_zip("seats", "yeas")).alias("seat", "yeas"))
-    return (
-        join_skewed(ballots, paths.select(*CELL, *AXES), CELL, spread_by=ROLL_CALL)
-        .groupBy(*ROLL_CALL, "period")
-        .agg(F.collect_list(F.struct(F.col("seat").alias("seats"), "yeas", *AXES)).alias("voters"))
-        .withColumns({name: F.col("voters")[name] for name in ("seats", "yeas", *AXES)})
-        .drop("voters")
-    )
-
-
-def _evidence(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield from RollCalls(pa.table(batch)).evidence().to_batches()
+    return _per_block(roll_calls, placed, fit, f"{SOLVED_SCHEMA}, move double")
 
 
 def _per_ballot(value: Column) -> Column:
@@ -163,13 +182,15 @@ def _on_axes(solved: DataFrame, chambers: DataFrame) -> DataFrame:
     )
 
 
-def _fit_in_stages(roll_calls: DataFrame, settings: DriftSettings, store: StoreStep) -> Iterator[DataFrame]:
+def _fit_in_stages(
+    roll_calls: DataFrame, voters: DataFrame, settings: DriftSettings, store: StoreStep
+) -> Iterator[DataFrame]:
     """The paths of the chambers that end with each pass; only the others go on to the next."""
     starts = store(roll_calls.groupBy("chamber_id").agg(F.min("period").alias("first_period")))
-    unsettled = roll_calls
+    unsettled = voters
     for pass_no in itertools.count(1):
         evidence = (
-            unsettled.mapInArrow(_evidence, EVIDENCE_SCHEMA)
+            _per_block(roll_calls, unsettled, lambda _, block: block.evidence(), EVIDENCE_SCHEMA)
             .groupBy(*CELL)
             .agg(*(F.call_function(aggregate, name).alias(name) for name, aggregate in EVIDENCE.items()))
         )
@@ -183,31 +204,30 @@ def _fit_in_stages(roll_calls: DataFrame, settings: DriftSettings, store: StoreS
         goes_on = (F.col("move") >= settings.tolerance) & F.lit(pass_no != settings.most_passes)
         n_going_on, n_ending = moves.agg(F.count_if(goes_on), F.count_if(~goes_on)).first()
         if n_going_on and not n_ending:
-            unsettled = _placed(roll_calls, solved)
+            unsettled = _placed(voters, solved)
             continue
         paths = join_skewed(solved, moves, ["chamber_id"], spread_by=CELL)
         yield paths.where(~goes_on)
         if not n_going_on:
             return
-        unsettled = _placed(roll_calls, paths.where(goes_on))
+        unsettled = _placed(voters, paths.where(goes_on))
 
 
-def _fit(roll_calls: DataFrame, settings: DriftSettings, store: StoreStep) -> DataFrame:
+def _fit(
+    roll_calls: DataFrame, voters: DataFrame, seats: DataFrame, settings: DriftSettings, store: StoreStep
+) -> DataFrame:
     """The paths of all chambers, with a row for each seat and period that has votes."""
-    sizes = roll_calls.groupBy("chamber_id").agg(F.sum(F.size("yeas")).alias("n_ballots"))
-    oversized = sizes.where(F.col("n_ballots") > settings.task_ballots).select("chamber_id")
-    if oversized.isEmpty():
-        return _fit_in_tasks(roll_calls, settings)
-    small, large = (
-        join_skewed(roll_calls, oversized, ["chamber_id"], how, spread_by=ROLL_CALL) for how in ("anti", "semi")
-    )
-    large = store(large.repartitionByRange(task_count(large), *PERIOD, *ROLL_CALL))
-    return reduce(DataFrame.union, _fit_in_stages(large, settings, store), _fit_in_tasks(small, settings))
+    placed = store(join_sized(voters, seats.select("chamber_id", "seat", *AXES), ["chamber_id", "seat"]))
+    is_large = F.col("n_blocks") > 1
+    small = _fit_in_tasks(roll_calls.where(~is_large), placed.where(~is_large), settings)
+    if placed.where(is_large).isEmpty():
+        return small
+    large = (store(rows.where(is_large)) for rows in (roll_calls, placed))
+    return reduce(DataFrame.union, _fit_in_stages(*large, settings, store), small)
 
 
-def _cutting_lines(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        yield pa.record_batch({name: batch[name] for name in ROLL_CALL} | RollCalls(pa.table(batch)).cutting_lines())
+def _cutting_lines(rows: pa.Table, block: RollCalls) -> pa.Table:
+    return pa.table({name: rows[name] for name in ROLL_CALL} | block.cutting_lines())
 
 
 class DriftModel:
@@ -217,9 +237,11 @@ class DriftModel:
         sides = ballots.where(takes_a_side())
         seats = materialize(_seats(sides, roster), "seats")
         self.settings = settings
-        self.roll_calls = materialize(_roll_calls(sides, seats, settings.months_per_period), "votes")
         with working_tables(ballots.sparkSession) as store:
-            solved = store(_fit(self.roll_calls, settings, store))
+            gathered = store(_roll_calls(sides, seats, settings.months_per_period))
+            self.roll_calls = materialize(_in_blocks(gathered, settings.task_ballots), "votes")
+            self.voters = materialize(_voters(self.roll_calls), "voters")
+            solved = store(_fit(self.roll_calls, self.voters, seats, settings, store))
             self.paths = materialize(_on_axes(solved, store(_chamber_axes(solved))), "paths")
 
         self.seat_periods = join_sized(self.paths, seats.drop(*AXES), ["chamber_id", "seat"])
@@ -257,5 +279,5 @@ class DriftModel:
 
     def cutting_lines(self) -> DataFrame:
         """Each roll call's line with standard errors, and how many of its votes fall on the expected side."""
-        lines = _placed(self.roll_calls, self.paths).mapInArrow(_cutting_lines, LINES_SCHEMA)
+        lines = _per_block(self.roll_calls, _placed(self.voters, self.paths), _cutting_lines, LINES_SCHEMA)
         return self._oriented(lines, ["slope1", "slope2"], ROLL_CALL)

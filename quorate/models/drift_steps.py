@@ -35,13 +35,20 @@ def _damping(change: np.ndarray) -> np.ndarray:
 
 
 class RollCalls:
-    """Rows of roll calls, with lists of their voters' ``seats``, ``yeas`` and positions, as flat arrays."""
+    """Rows of roll calls, with lists of their voters' ``seats``, ``yeas`` and positions, as flat arrays.
 
-    def __init__(self, rows: pa.Table):
+    Rows of one chamber may have its ``paths`` in place of the lists of positions.
+    """
+
+    def __init__(self, rows: pa.Table, paths: pa.Table | None = None):
         self.sizes = pc.list_value_length(rows["yeas"]).to_numpy()
         self.keys = {name: self._per_ballot(rows[name].to_numpy()) for name in PERIOD} | {"seat": flat(rows, "seats")}
         self.yes = flat(rows, "yeas")
-        self.design = np.array([np.ones(len(self.yes)), flat(rows, "x1"), flat(rows, "x2")])
+        self.design = np.ones((len(LINE_TERMS), len(self.yes)))
+        if paths is None:
+            self.design[1:] = flat(rows, "x1"), flat(rows, "x2")
+        else:
+            self.move_voters(paths)
         self._lines = np.zeros((len(self.sizes), len(LINE_TERMS)))
 
     def move_voters(self, paths: pa.Table) -> None:
@@ -80,6 +87,8 @@ class RollCalls:
                 return self._lines, covariance
 
     def cutting_lines(self) -> dict[str, np.ndarray]:
+        # A fit's covariance precedes its last step. Fitting again takes it at the mode, however small the block.
+        self._fit()
         lines, covariance = self._fit()
         errors = np.sqrt(np.einsum("rii->ir", covariance))
         explained = (self._chance(lines) > 0.5) == self.yes

@@ -21,6 +21,8 @@ SMALLEST_PIECE = 32
 # Spark reads 4 MB in one task by default, so with less than this per core over half of the cores are idle.
 SMALLEST_SPLIT = 2 * 1024 * 1024
 FIELD_BYTES = 8
+# Files say little about their rows, so ``join_in_groups`` sizes its tasks by this many facts.
+TASK_ROWS = 1_000_000
 
 MOST_MEASUREMENTS = 256
 _measurements: dict[tuple[str, int, int], list[Row]] = {}
@@ -128,15 +130,19 @@ def has_hot_key(frame: DataFrame, key: Sequence[str]) -> Column:
     return _is_among(F.xxhash64(*key), list(hot_keys(frame, key)))
 
 
-def pieces_of_key(frame: DataFrame, key: Sequence[str]) -> Column:
-    """Into how many pieces to cut each row's key; one unless it is among the ``hot_keys``."""
+def _pieces(key: Sequence[str], pieces_by_digest: dict[int, int]) -> Column:
     keys_by_pieces = defaultdict(list)
-    for digest, pieces in hot_keys(frame, key).items():
+    for digest, pieces in pieces_by_digest.items():
         keys_by_pieces[pieces].append(digest)
     choices = (F.when(_is_among(F.xxhash64(*key), digests), pieces) for pieces, digests in keys_by_pieces.items())
     return F.coalesce(*choices, F.lit(1))
 
 
+def pieces_of_key(frame: DataFrame, key: Sequence[str]) -> Column:
+    """Into how many pieces to cut each row's key; one unless it is among the ``hot_keys``."""
+    return _pieces(key, hot_keys(frame, key))
+
+
 def join_shuffled(facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str) -> DataFrame:
     """Shuffle both sides. Spark may still broadcast one that it then finds small, but not on the word of its files."""
     looks_small = min(planned_bytes(facts), planned_bytes(lookup)) <= _broadcast_limit(facts)
@@ -197,6 +203,42 @@ def join_sparse(
     return joined.unionByName(cannot_match(facts, lookup, on)) if how == "left_anti" else joined
 
 
+def _tasks_and_pieces(facts: DataFrame, group: Sequence[str]) -> tuple[int, Column]:
+    """How many tasks of about ``TASK_ROWS`` the facts fill, and over how many of them to deal each row's group."""
+    digests = facts.select(F.xxhash64(*group).alias("digest"))
+    ((n_rows,),) = _measure(digests, "rows", digests.groupBy().count)
+    n_tasks = max(facts.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / TASK_ROWS))
+    piece_rows = max(n_rows // min(PIECES_PER_TASK * n_tasks, MOST_HOT_KEYS), SMALLEST_PIECE)
+    large = digests.groupBy("digest").count().where(F.col("count") > piece_rows)
+    sizes = _measure(digests, f"groups above {piece_rows}", lambda: large)
+    pieces = {digest: min(2 ** math.ceil(math.log2(n / piece_rows)), n_tasks) for digest, n in sizes}
+    return n_tasks, _pieces(group, pieces)
+
+
+def join_in_groups(
+    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, together: Sequence[str]
+) -> DataFrame:
+    """``join_skewed`` for facts that are grouped by ``together`` next, and a lookup with far fewer rows.
+
+    The columns in both ``on`` and ``together`` name a group, such as a chamber. The facts are dealt by group and not
+    sorted, a large group over several tasks, each with a copy of that group's lookup rows. Facts that belong together
+    thus stay in one task, which reduces them before the next shuffle.
+    """
+    if fits_broadcast(lookup):
+        return facts.join(F.broadcast(lookup), list(on), how)
+    group, task = [name for name in on if name in together], spare_name("task", facts, lookup)
+    n_tasks, pieces = _tasks_and_pieces(facts, group)
+
+    def dealt(rows: DataFrame, piece: Column) -> DataFrame:
+        place = (F.pmod(F.hash(*group), n_tasks) + F.col(task)) % n_tasks
+        return rows.withColumn(task, piece).withColumn(task, place).repartitionById(n_tasks, F.col(task))
+
+    # Equal keys only hash alike if they have the same type.
+    aligned = lookup.withColumns({name: F.col(name).cast(facts.schema[name].dataType) for name in on})
+    copies = dealt(aligned, F.explode(F.sequence(F.lit(0), pieces - 1))).hint("shuffle_hash")
+    return dealt(facts, F.pmod(F.hash(*together), pieces)).join(copies, [*on, task], how).drop(task)
+
+
 def with_group_totals(
     frame: DataFrame,
     key: Sequence[str],

@@ -3,6 +3,7 @@
 import pytest
 from pyspark.sql import functions as F
 
+from quorate.models.drift import DriftModel, DriftSettings
 from quorate.operators import constraints, skew
 from quorate.plans import corrections, load
 from quorate.sources.archive import Archive
@@ -69,3 +70,26 @@ def test_checksums_miss_no_moved_null_and_no_repeat(spark):
     before, after = (spark.createDataFrame(same + rows, schema) for rows in sides)
     found = rows_of(constraints.sparse_differences(before, after, F.col("key")))
     assert len(found) == 10 and found == rows_of(constraints.differences(before, after))
+
+
+def plan_of(frame):
+    return frame._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_a_join_in_groups_has_small_tasks_and_equals_a_plain_one(spark, no_broadcast, monkeypatch, how):
+    monkeypatch.setattr(skew, "TASK_ROWS", 500)
+    group = F.when(F.col("id") < 3_000, 1).when(F.col("id") > 3_050, F.col("id") % 40).cast("int")
+    facts = spark.range(4_000).select(group, F.col("id") % 7, F.floor(F.col("id") / 7)).toDF("group", "key", "row")
+    values = [(1, 0, "a"), (1, 0, "b"), (1, 3, "c"), (2, 3, "d"), (None, 3, "e"), (99, 1, "f")]
+    lookup, on = spark.createDataFrame(values, "group long, key long, value string"), ["group", "key"]
+    joined = skew.join_in_groups(facts, lookup, on, how, together=["group", "row"])
+    assert rows_of(joined) == rows_of(facts.join(lookup, on, how))
+    placed = joined.withColumn("task", F.spark_partition_id()).toPandas()
+    assert placed.task.value_counts().max() < 1_000 and placed.groupby(["group", "row"]).task.nunique().max() == 1
+
+
+def test_cutting_lines_do_not_gather_the_ballots_again(spark, chambers):
+    tables = Archive(spark, chambers)
+    lines = DriftModel(tables.ballots, tables.roster, DriftSettings(most_passes=1)).cutting_lines()
+    assert "collect_list" not in plan_of(lines) and lines.count() == N_ROLL_CALLS
