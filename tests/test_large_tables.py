@@ -1,5 +1,6 @@
 """What keeps jobs within bounds on large tables, shown on small ones with broadcasts switched off."""
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
@@ -93,3 +94,14 @@ def test_cutting_lines_do_not_gather_the_ballots_again(spark, chambers):
     tables = Archive(spark, chambers)
     lines = DriftModel(tables.ballots, tables.roster, DriftSettings(most_passes=1)).cutting_lines()
     assert "collect_list" not in plan_of(lines) and lines.count() == N_ROLL_CALLS
+
+
+def test_passes_over_large_chambers_move_positions_and_not_ballots(spark, chambers, sorted_rows):
+    tables = Archive(spark, chambers)
+
+    def fitted(**sizes):
+        model = DriftModel(tables.ballots, tables.roster, DriftSettings(tolerance=0.5, most_passes=4, **sizes))
+        return model.positions().orderBy("chamber_id", "member").toPandas().select_dtypes("number").to_numpy()
+
+    np.testing.assert_allclose(fitted(task_ballots=60), fitted(), atol=1e-4)
+    assert max(sorted_rows) < N_BALLOTS / 4
