@@ -11,7 +11,7 @@ from quorate.functions.dates import month_of, seconds_since
 from quorate.functions.votes import is_present
 from quorate.operators.agreement import partial_pair_counts
 from quorate.operators.ordered import with_position
-from quorate.operators.skew import join_sized, join_skewed
+from quorate.operators.skew import join_sized, join_skewed, join_sparse
 from quorate.reports.committees import named_referrals
 from quorate.reports.parties import with_party
 from quorate.schemas import PERSON, ROLL_CALL
@@ -80,7 +80,8 @@ def sample_roll_calls(ballots: DataFrame, one_in: int = 10, seed: int = 0) -> Da
 
 def mean_party_agreement(ballots: DataFrame, roster: DataFrame, roll_calls: DataFrame) -> DataFrame:
     """For every two parties, the mean over ``roll_calls`` of the share of their members' pairs that agree."""
-    chosen = join_sized(ballots.where(is_present()), roll_calls, ROLL_CALL, "left_semi")
+    present = ballots.where(is_present()).select(*ROLL_CALL, "member", "vote")
+    chosen = materialize(join_sparse(present, roll_calls, ROLL_CALL, "left_semi"), "sampled-ballots")
     camps = with_party(chosen, roster).groupBy(*ROLL_CALL, "party", "vote").count().repartition(*ROLL_CALL)
     # With each party's votes scaled to sum to 1, a meeting counts 1 and an agreement its share of pairs.
     size = F.col("count") / F.sum("count").over(Window.partitionBy(*ROLL_CALL, "party"))

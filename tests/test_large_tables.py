@@ -4,6 +4,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from quorate.catalog import QUERIES
 from quorate.models.drift import DriftModel, DriftSettings
 from quorate.operators import constraints, skew
 from quorate.plans import corrections, load
@@ -105,3 +106,8 @@ def test_passes_over_large_chambers_move_positions_and_not_ballots(spark, chambe
 
     np.testing.assert_allclose(fitted(task_ballots=60), fitted(), atol=1e-4)
     assert max(sorted_rows) < N_BALLOTS / 4
+
+
+def test_ballots_outside_the_sample_are_not_shuffled(spark, chambers, sorted_rows):
+    assert rows_of(QUERIES["sampled_party_agreement"](spark, chambers), "n_sampled") == [(11,)] * 3
+    assert max(sorted_rows) < N_BALLOTS / 4
