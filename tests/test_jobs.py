@@ -235,3 +235,12 @@ def test_the_project_writes_its_sittings_in_place(archive, output, stopped_at, n
     with stopped_at(Project, "_load_tables"):
         Project(archive, output).run()
     assert rows_of(sitting_folders.SittingFolders(archive.spark, output).read(), "doc_id") == [(1,), (1,), (4,)]
+
+
+def test_a_repeated_ingest_writes_the_same_files_in_place(archive, output, no_folder_commits):
+    def ingested():
+        ingest.ingest_sittings(archive.index_pages, archive.sitting_docs, output)
+        return {path: path.read_bytes() for path in files_in(f"{output}/sittings")}
+
+    first = ingested()
+    assert len(first) == 2 and ingested() == first
