@@ -111,3 +111,10 @@ def test_passes_over_large_chambers_move_positions_and_not_ballots(spark, chambe
 def test_ballots_outside_the_sample_are_not_shuffled(spark, chambers, sorted_rows):
     assert rows_of(QUERIES["sampled_party_agreement"](spark, chambers), "n_sampled") == [(11,)] * 3
     assert max(sorted_rows) < N_BALLOTS / 4
+
+
+def test_a_merge_looks_up_only_the_ballots_of_its_roll_calls(store, sorted_rows):
+    delivery = {"vote": F.lit("Abstenido"), "received_at": F.col("loaded_at"), "line_id": F.lit(1)}
+    lines = store.ballots.read().where("member = 'aaax'").withColumns(delivery)
+    assert rows_of(load.merge_ballots(store, lines), "vote", "old_vote") == [("Abstenido", "A favor")]
+    assert max(sorted_rows) == N_SEATS and store.ballots.read().count() == N_BALLOTS
