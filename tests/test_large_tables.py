@@ -118,3 +118,9 @@ def test_a_merge_looks_up_only_the_ballots_of_its_roll_calls(store, sorted_rows)
     lines = store.ballots.read().where("member = 'aaax'").withColumns(delivery)
     assert rows_of(load.merge_ballots(store, lines), "vote", "old_vote") == [("Abstenido", "A favor")]
     assert max(sorted_rows) == N_SEATS and store.ballots.read().count() == N_BALLOTS
+
+
+def test_a_repair_looks_up_only_the_misspelled_ballots(spark, chambers, sorted_rows):
+    verdicts = QUERIES["repair_stored_names"](spark, chambers)
+    assert rows_of(verdicts, "member", "corrected_member", "status") == [("aaax", "aaaa", "renamed")]
+    assert max(sorted_rows) < N_BALLOTS / 4
