@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from quorate.catalog import QUERIES
 from quorate.models.drift import DriftModel, DriftSettings
 from quorate.operators import constraints, skew
-from quorate.plans import corrections, load
+from quorate.plans import corrections, load, publish
 from quorate.sources.archive import Archive
 from quorate.storage.store import Store
 from tests.comparison import rows_of
@@ -124,3 +124,14 @@ def test_a_repair_looks_up_only_the_misspelled_ballots(spark, chambers, sorted_r
     verdicts = QUERIES["repair_stored_names"](spark, chambers)
     assert rows_of(verdicts, "member", "corrected_member", "status") == [("aaax", "aaaa", "renamed")]
     assert max(sorted_rows) < N_BALLOTS / 4
+
+
+def test_a_copy_is_verified_and_counted_in_groups(spark):
+    def table(*values):
+        return spark.createDataFrame([(2, "other"), *((1, value) for value in values)], "key long, value string")
+
+    original = table("a", "a", "b", None)
+    assert rows_of(publish.verify_in_groups("t", original, table(None, "b", "a", "a"), ["key"])) == [("t", 5, 4, 1, 8)]
+    for copy in (table("a", "b", "b", None), table("a", "a", "b", ""), table("a", "b", None), table().limit(0)):
+        with pytest.raises(Exception, match="differs"):
+            publish.verify_in_groups("t", original, copy, ["key"])
