@@ -244,3 +244,14 @@ def test_a_repeated_ingest_writes_the_same_files_in_place(archive, output, no_fo
 
     first = ingested()
     assert len(first) == 2 and ingested() == first
+
+
+def test_resuming_in_place_supersedes_whatever_a_stop_left(spark, archive, output, no_folder_commits):
+    folder = Path(output, "sittings/chamber_id=1/sitting_date=2021-05-03")
+    folder.mkdir(parents=True)
+    # Made up for the test: files that a stop cut off.
+    for name in (".draft", "part-00007-earlier.csv"):
+        (folder / name).write_text(f'{sitting_folders.HEADER}1,"Acos')
+    ingest.resume_ingest(archive.index_pages, archive.sitting_docs, output)
+    progress = rows_of(ingest.ingest_progress(spark, output), "sitting_date", "n_ballots")
+    assert progress == [(MAY_3, 2), (MAY_4, 0), (MAY_5, 1)]
