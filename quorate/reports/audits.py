@@ -80,7 +80,8 @@ def missing_ballots(ballots: DataFrame, roster: DataFrame) -> DataFrame:
     Each roll call meets one list of those who served that year and subtracts its own voters, so rows are
     made only for the missing.
     """
-    listed = join_sized(service_periods(ballots), roster.select(*PERSON).distinct(), PERSON, "left_semi")
+    # Spark would move a semi join below the grouping, and shuffle and sort every ballot for it.
+    listed = join_sized(service_periods(ballots), roster.select(*PERSON).distinct(), PERSON)
     benches = (
         listed.withColumn("year", F.explode(F.sequence(F.year("first_date"), F.year("last_date"))))
         .groupBy("chamber_id", "year")

@@ -135,3 +135,19 @@ def test_a_copy_is_verified_and_counted_in_groups(spark):
     for copy in (table("a", "b", "b", None), table("a", "a", "b", ""), table("a", "b", None), table().limit(0)):
         with pytest.raises(Exception, match="differs"):
             publish.verify_in_groups("t", original, copy, ["key"])
+
+
+def joins_single_ballots(frame):
+    """Whether some join is fed with ballots that have not been grouped."""
+
+    def search(node, below_join):
+        if node.nodeName() == "LogicalRelation":
+            return below_join and "vote#" in node.toString()
+        below_join = node.nodeName() == "Join" or (below_join and node.nodeName() != "Aggregate")
+        return any(search(node.children().apply(n), below_join) for n in range(node.children().size()))
+
+    return search(frame._jdf.queryExecution().optimizedPlan(), False)
+
+
+def test_missing_ballots_meet_the_roster_once_per_person(spark, chambers):
+    assert not joins_single_ballots(QUERIES["missing_ballots"](spark, chambers))
