@@ -92,7 +92,8 @@ def _with_seats(pairs: DataFrame, roster: DataFrame) -> DataFrame:
     """Give both members of each pair every party that they are listed with, and the copies of that listing.
 
     The roster is joined to each side in turn, which takes linear work. If it cannot be broadcast, that shuffles the
-    pairs twice. So where no chamber has over ``MOST_PAIRED_SEATS``, the seats are paired first and joined at once.
+    pairs twice. So where no chamber has over ``MOST_PAIRED_SEATS``, the pairs are dealt by chamber and look both
+    members up in one map of its seats. No later grouping within a chamber then needs a shuffle.
     """
     seats = roster.groupBy(*PERSON, "party").count()
     a, b = (seats.toDF("chamber_id", f"{side}_member", f"{side}_party", f"{side}_copies") for side in "ab")
@@ -100,8 +101,14 @@ def _with_seats(pairs: DataFrame, roster: DataFrame) -> DataFrame:
     if fits_broadcast(roster) or not crowded.isEmpty():
         with_first = join_sized(pairs, a, ["chamber_id", "a_member"], summary_of=roster)
         return join_sized(with_first, b, ["chamber_id", "b_member"], summary_of=roster)
-    seat_pairs = a.join(b.hint("merge"), "chamber_id").where(F.col("a_member") < F.col("b_member"))
-    return pairs.join(seat_pairs.hint("merge"), ["chamber_id", "a_member", "b_member"])
+    listings = F.collect_list(F.struct("party", "count")).alias("listings")
+    by_name = F.map_from_entries(F.collect_list(F.struct("member", "listings"))).alias("by_name")
+    chambers = seats.dropna(subset="member").groupBy(*PERSON).agg(listings).groupBy("chamber_id").agg(by_name)
+    pairs = pairs.join(chambers.hint("shuffle_hash"), "chamber_id")
+    for side in "ab":
+        listed = F.try_element_at("by_name", f"{side}_member")
+        pairs = pairs.select("*", F.inline(listed).alias(f"{side}_party", f"{side}_copies"))
+    return pairs.drop("by_name")
 
 
 def pair_agreement(roll_calls: DataFrame, roster: DataFrame) -> DataFrame:

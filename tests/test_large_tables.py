@@ -10,7 +10,7 @@ from quorate.operators import constraints, skew
 from quorate.plans import corrections, load, publish
 from quorate.sources.archive import Archive
 from quorate.storage.store import Store
-from tests.comparison import rows_of
+from tests.comparison import assert_matches_sql, rows_of
 from tests.samples import MAY_3, ballot, result
 
 N_SEATS, N_ROLL_CALLS = 12, 100
@@ -151,3 +151,9 @@ def joins_single_ballots(frame):
 
 def test_missing_ballots_meet_the_roster_once_per_person(spark, chambers):
     assert not joins_single_ballots(QUERIES["missing_ballots"](spark, chambers))
+
+
+def test_pairs_become_party_affinities_in_one_shuffle(spark, chambers, no_broadcast):
+    found = QUERIES["committee_affinity_all_parties"](spark, chambers)
+    assert plan_of(found).partition("MapInArrow")[0].count("Exchange") == 1
+    assert_matches_sql(found, "committee_affinity_all_parties", chambers)
