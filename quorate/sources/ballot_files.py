@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from quorate import filesystem
 from quorate.functions.dates import iso_date
 from quorate.functions.text import first_that_applies, whole_number
-from quorate.operators.skew import join_sized, spread_if_small
+from quorate.operators.skew import join_sized, spread_if_small, task_count
+from quorate.storage.small_files import few_listing_tasks, write_files
 
 # The header's name for each column.
 HEADER_NAMES = {
@@ -30,6 +31,7 @@ CONVERSIONS = {"measure_no": whole_number, "roll_no": whole_number, "vote_date":
 
 FILE_NAME = ("chamber_id", "file_name")
 FIELD = r'(?:"(?:[^"]++|"")*+"|(?!")[^,]*+)'
+RESTORED_PATH = "chamber_id=%s/file_id=%s/part-%05d.txt"
 FILE_IN_CHAMBER_FOLDER = r"/(-?[0-9]+)/([^/]+)\z"
 
 
@@ -42,12 +44,19 @@ def restore_files(files: DataFrame, folder: str) -> DataFrame:
 
     A file is stored under its id and gets its name back afterwards, since no file system takes every name.
     """
-    files = files.where(is_ballot_file(F.col("file_name")))
+    spark, files = files.sparkSession, files.where(is_ballot_file(F.col("file_name")))
     contents = spread_if_small(files.select("chamber_id", "file_id", "content"), ["chamber_id"])
-    contents.write.options(**filesystem.NO_CHECKSUM_FILES).partitionBy("chamber_id", "file_id").text(folder)
-    restored = files.sparkSession.read.schema("value string").text(folder, wholetext=True, recursiveFileLookup=True)
+    if root := filesystem.mounted_path(spark, folder):
+        path = F.format_string(RESTORED_PATH, "chamber_id", "file_id", F.spark_partition_id()).alias("path")
+        write_files(contents.select(path, F.concat("content", F.lit("\n")).alias("text")), root)
+        filesystem.touch(spark, f"{folder}/_SUCCESS")
+    else:
+        contents.write.options(**filesystem.NO_CHECKSUM_FILES).partitionBy("chamber_id", "file_id").text(folder)
+    with few_listing_tasks(spark):
+        restored = spark.read.schema("value string").text(folder, wholetext=True, recursiveFileLookup=True)
     file_id = F.regexp_extract("_metadata.file_path", r"/file_id=(-?[0-9]+)/[^/]+\z", 1).cast("bigint")
-    named = join_sized(restored.withColumn("file_id", file_id), files.drop("content"), ["file_id"])
+    numbered = restored.withColumn("file_id", file_id).coalesce(task_count(restored))
+    named = join_sized(numbered, files.drop("content"), ["file_id"])
     # The writer has ended each file with one more line feed.
     content = F.left("value", F.length("value") - 1).alias("content")
     n_bytes = (F.octet_length("value") - 1).cast("bigint").alias("n_bytes")

@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from quorate import filesystem
 from quorate.operators.skew import join_sized, task_count
 from quorate.schemas import BIGINT, DATE, LINE, LINE_TYPES, SITTING, columns
-from quorate.session import changed_settings, no_rows
+from quorate.session import no_rows
 from quorate.sources.sheets import sheet_ballots
 from quorate.storage.csv_files import LINE_END, csv_line, csv_reader, csv_writer
-from quorate.storage.small_files import blank_other_files, write_files
+from quorate.storage.small_files import blank_other_files, few_listing_tasks, write_files
 
 FILE_COLUMNS = ["doc_id", *LINE]
 SCHEMA = columns(doc_id=BIGINT, **LINE_TYPES, chamber_id=BIGINT, sitting_date=DATE)
@@ -19,9 +19,6 @@ SCHEMA = columns(doc_id=BIGINT, **LINE_TYPES, chamber_id=BIGINT, sitting_date=DA
 PAGES_PER_FILE = 2_000
 FILE_NAME = "part-%05d.csv"
 HEADER = ",".join(FILE_COLUMNS) + LINE_END
-# By default Spark lists each chamber's folder in a task of its own, up to ten thousand.
-LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
-LISTING_TASKS_PER_CORE = 4
 # The parser would else clear a buffer of a million characters for every file.
 READ_BUFFER = 16_384
 NULL_FOLDER = "__HIVE_DEFAULT_PARTITION__"
@@ -74,8 +71,7 @@ class SittingFolders:
     def read(self) -> DataFrame:
         if not filesystem.exists(self.spark, self.path):
             return no_rows(self.spark, SCHEMA).select(*SITTING, *FILE_COLUMNS)
-        n_tasks = LISTING_TASKS_PER_CORE * self.spark.sparkContext.defaultParallelism
-        with changed_settings(self.spark, {LISTING_TASKS: n_tasks}):
+        with few_listing_tasks(self.spark):
             rows = csv_reader(self.spark, SCHEMA).option("inputBufferSize", READ_BUFFER).load(self.path)
         # Spark reckons megabytes for opening a file, and would start a task for every few sittings.
         return rows.select(*SITTING, *FILE_COLUMNS).coalesce(task_count(rows))

@@ -8,17 +8,27 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Iterable, Iterator
+from contextlib import AbstractContextManager
 from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from pathlib import Path
 
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quorate.session import changed_settings
+
 # Spark's readers skip files whose names begin so.
 HIDDEN = (".", "_")
+LISTING_TASKS = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+LISTING_TASKS_PER_CORE = 4
+
+
+def few_listing_tasks(spark: SparkSession) -> AbstractContextManager[None]:
+    """A block in which readers list folders in a few tasks. By default each has its own, up to ten thousand."""
+    return changed_settings(spark, {LISTING_TASKS: LISTING_TASKS_PER_CORE * spark.sparkContext.defaultParallelism})
 
 
 def _put(path: Path, pieces: Iterable[bytes]) -> None:

@@ -2,16 +2,19 @@
 
 import numpy as np
 import pytest
+from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
 from quorate.catalog import QUERIES
 from quorate.models.drift import DriftModel, DriftSettings
 from quorate.operators import constraints, skew
 from quorate.plans import corrections, load, publish
+from quorate.session import scratch_folder
 from quorate.sources.archive import Archive
+from quorate.sources.ballot_files import restore_files
 from quorate.storage.store import Store
-from tests.comparison import assert_matches_sql, rows_of
-from tests.samples import MAY_3, ballot, result
+from tests.comparison import assert_matches_sql, in_order, rows_of
+from tests.samples import MAY_3, at, ballot, result
 
 N_SEATS, N_ROLL_CALLS = 12, 100
 N_BALLOTS = N_SEATS * N_ROLL_CALLS
@@ -157,3 +160,11 @@ def test_pairs_become_party_affinities_in_one_shuffle(spark, chambers, no_broadc
     found = QUERIES["committee_affinity_all_parties"](spark, chambers)
     assert plan_of(found).partition("MapInArrow")[0].count("Exchange") == 1
     assert_matches_sql(found, "committee_affinity_all_parties", chambers)
+
+
+def test_archived_files_are_restored_in_place(spark, archive_of, monkeypatch):
+    monkeypatch.delattr(DataFrameWriter, "text")
+    rows = [(n, n % 50, f"{n}.csv", at(), "año\r\n" * (n % 3)) for n in range(200)]
+    restored = restore_files(Archive(spark, archive_of(ballot_files=rows)).ballot_files, scratch_folder(spark, "csv"))
+    expected = ((chamber, name, len(content.encode()), content) for _, chamber, name, _, content in rows)
+    assert rows_of(restored.drop("written_at")) == in_order(expected)
