@@ -5,6 +5,7 @@ import pytest
 from pyspark.sql import DataFrameWriter
 from pyspark.sql import functions as F
 
+from quorate import session
 from quorate.catalog import QUERIES
 from quorate.models.drift import DriftModel, DriftSettings
 from quorate.operators import constraints, skew
@@ -168,3 +169,21 @@ def test_archived_files_are_restored_in_place(spark, archive_of, monkeypatch):
     restored = restore_files(Archive(spark, archive_of(ballot_files=rows)).ballot_files, scratch_folder(spark, "csv"))
     expected = ((chamber, name, len(content.encode()), content) for _, chamber, name, _, content in rows)
     assert rows_of(restored.drop("written_at")) == in_order(expected)
+
+
+@pytest.fixture
+def stored_steps(monkeypatch):
+    """The frames that a job stores on the way to its result."""
+    frames, write = [], session._written
+
+    def recorded(frame, folder):
+        frames.append(frame)
+        return write(frame, folder)
+
+    monkeypatch.setattr(session, "_written", recorded)
+    return frames
+
+
+def test_unlisted_voters_meet_the_roster_once_per_name(spark, chambers, stored_steps):
+    assert rows_of(QUERIES["name_match_candidates"](spark, chambers)) == [(1, "aaax", 1, "aaaa", 1)]
+    assert stored_steps and not any(map(joins_single_ballots, stored_steps))
