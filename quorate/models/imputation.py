@@ -77,9 +77,15 @@ def held_out_error(predictions: DataFrame) -> DataFrame:
 
 def _party_evidence(sides: DataFrame) -> DataFrame:
     """For each of the ``SETTINGS``, how much better than a coin a party's other known members foretell a person."""
-    known = sides.dropna(subset="known_party").groupBy(*ROLL_CALL, F.col("known_party").alias("party"))
-    tallies = known.agg(F.sum("side").alias("balance"), F.count("*").alias("n_votes"))
-    tried = sides.where(F.col("known_party").isNull() | (F.pmod(F.hash(*PERSON), TRIED_ONE_IN) == 0))
+    is_known, roll_call = F.col("known_party").isNotNull(), ["task", *ROLL_CALL]
+    is_tried = ~is_known | (F.pmod(F.hash(*PERSON), TRIED_ONE_IN) == 0)
+    benches = sides.groupBy(*roll_call, "known_party").agg(
+        F.sum("side").alias("balance"),
+        F.count("*").alias("n_votes"),
+        F.collect_list(F.when(is_tried, F.struct("member", "side"))).alias("tried"),
+    )
+    tally = F.when(is_known, F.struct(F.col("known_party").alias("party"), "balance", "n_votes"))
+    tallies = F.collect_list(tally).over(Window.partitionBy(*roll_call)).alias("tallies")
     balance, n_votes = F.col("balance") - _own() * F.col("side"), F.col("n_votes") - _own()
 
     def evidence(doubt: float, most_votes: int) -> Column:
@@ -87,7 +93,9 @@ def _party_evidence(sides: DataFrame) -> DataFrame:
         return F.sum(foretold).cast("double") * most_votes / (F.count("*") + most_votes)
 
     return (
-        join_sized(tried.drop("party"), tallies, ROLL_CALL)
+        benches.select("chamber_id", "known_party", "tried", tallies)
+        .select("chamber_id", "known_party", "tallies", F.inline("tried"))
+        .select(*PERSON, "known_party", "side", F.inline("tallies"))
         .where(n_votes > 0)
         .groupBy(*PERSON, "known_party", "party")
         .agg(F.array(*starmap(evidence, SETTINGS)).alias("by_setting"))
@@ -108,7 +116,7 @@ def infer_party(ballots: DataFrame, roster: DataFrame) -> DataFrame:
     """
     is_known = F.col("party").isNotNull() & (F.length("member") % HELD_OUT_ONE_IN != 0)
     people = materialize(join_sized(persons(ballots), party_of_each(roster), PERSON, "left"), "voters")
-    sides = with_party(ballots.where(takes_a_side()), roster, keep_unlisted=True)
+    sides = with_party(ballots.where(takes_a_side()), roster, keep_unlisted=True, task_as="task")
     fits = _party_evidence(sides.withColumns({"side": side(), "known_party": F.when(is_known, F.col("party"))}))
     sizes = people.where(is_known).groupBy("chamber_id", "party").count()
     score = F.col("evidence") + F.log(F.col("count") - _own())

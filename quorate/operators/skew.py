@@ -216,17 +216,25 @@ def _tasks_and_pieces(facts: DataFrame, group: Sequence[str]) -> tuple[int, Colu
 
 
 def join_in_groups(
-    facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner", *, together: Sequence[str]
+    facts: DataFrame,
+    lookup: DataFrame,
+    on: Sequence[str],
+    how: str = "inner",
+    *,
+    together: Sequence[str],
+    task_as: str | None = None,
 ) -> DataFrame:
     """``join_skewed`` for facts that are grouped by ``together`` next, and a lookup with far fewer rows.
 
     The columns in both ``on`` and ``together`` name a group, such as a chamber. The facts are dealt by group and not
     sorted, a large group over several tasks, each with a copy of that group's lookup rows. Facts that belong together
-    thus stay in one task, which reduces them before the next shuffle.
+    thus stay in one task, which reduces them before the next shuffle. ``task_as`` names a column to add that is the
+    same for such facts; grouping by it as well tells Spark that they need not be shuffled a second time.
     """
     if fits_broadcast(lookup):
-        return facts.join(F.broadcast(lookup), list(on), how)
-    group, task = [name for name in on if name in together], spare_name("task", facts, lookup)
+        joined = facts.join(F.broadcast(lookup), list(on), how)
+        return joined.withColumn(task_as, F.lit(0)) if task_as else joined
+    group, task = [name for name in on if name in together], task_as or spare_name("task", facts, lookup)
     n_tasks, pieces = _tasks_and_pieces(facts, group)
 
     def dealt(rows: DataFrame, piece: Column) -> DataFrame:
@@ -236,7 +244,8 @@ def join_in_groups(
     # Equal keys only hash alike if they have the same type.
     aligned = lookup.withColumns({name: F.col(name).cast(facts.schema[name].dataType) for name in on})
     copies = dealt(aligned, F.explode(F.sequence(F.lit(0), pieces - 1))).hint("shuffle_hash")
-    return dealt(facts, F.pmod(F.hash(*together), pieces)).join(copies, [*on, task], how).drop(task)
+    joined = dealt(facts, F.pmod(F.hash(*together), pieces)).join(copies, [*on, task], how)
+    return joined if task_as else joined.drop(task)
 
 
 def with_group_totals(

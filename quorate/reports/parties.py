@@ -9,7 +9,7 @@ from quorate.functions.dates import month_of
 from quorate.functions.ratios import percent
 from quorate.functions.votes import is_absent, side, side_counts, takes_a_side
 from quorate.operators.agreement import pair_counts
-from quorate.operators.skew import join_skewed
+from quorate.operators.skew import join_in_groups
 from quorate.reports.affinity import gather_roll_calls
 from quorate.schemas import PERSON, ROLL_CALL
 
@@ -19,10 +19,15 @@ def party_of_each(roster: DataFrame) -> DataFrame:
     return roster.where(F.col("member").isNotNull()).groupBy(*PERSON).agg(F.min("party").alias("party"))
 
 
-def with_party(ballots: DataFrame, roster: DataFrame, *, keep_unlisted: bool = False) -> DataFrame:
-    """Ballots with their voter's party; unlisted voters are left out, or kept with a null party."""
+def with_party(
+    ballots: DataFrame, roster: DataFrame, *, keep_unlisted: bool = False, task_as: str | None = None
+) -> DataFrame:
+    """Ballots with their voter's party; unlisted voters are left out, or kept with a null party.
+
+    ``task_as`` is as in ``join_in_groups``, for grouping the result by roll call.
+    """
     how = "left" if keep_unlisted else "inner"
-    return join_skewed(ballots, party_of_each(roster), PERSON, how, spread_by=ROLL_CALL)
+    return join_in_groups(ballots, party_of_each(roster), PERSON, how, together=ROLL_CALL, task_as=task_as)
 
 
 def party_tallies(ballots: DataFrame, roster: DataFrame, *, keep_unlisted: bool = False) -> DataFrame:

@@ -187,3 +187,9 @@ def stored_steps(monkeypatch):
 def test_unlisted_voters_meet_the_roster_once_per_name(spark, chambers, stored_steps):
     assert rows_of(QUERIES["name_match_candidates"](spark, chambers)) == [(1, "aaax", 1, "aaaa", 1)]
     assert stored_steps and not any(map(joins_single_ballots, stored_steps))
+
+
+def test_party_evidence_reads_the_ballots_once(spark, chambers, stored_steps, no_broadcast):
+    assert QUERIES["infer_party"](spark, chambers).count() == 7
+    (guesses,) = (frame for frame in stored_steps if "likeliest" in frame.columns)
+    assert plan_of(guesses).count("FileScan parquet [measure_id") == 1
