@@ -193,3 +193,13 @@ def test_party_evidence_reads_the_ballots_once(spark, chambers, stored_steps, no
     assert QUERIES["infer_party"](spark, chambers).count() == 7
     (guesses,) = (frame for frame in stored_steps if "likeliest" in frame.columns)
     assert plan_of(guesses).count("FileScan parquet [measure_id") == 1
+
+
+def assert_right_without_merge_joins(spark, name, data_dir):
+    found = QUERIES[name](spark, data_dir)
+    assert "SortMergeJoin" not in plan_of(found)
+    assert_matches_sql(found, name, data_dir)
+
+
+def test_coalitions_are_found_without_sorting_ballots(spark, chambers, no_broadcast):
+    assert_right_without_merge_joins(spark, "winning_coalitions", chambers)
