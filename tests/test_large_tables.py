@@ -203,3 +203,7 @@ def assert_right_without_merge_joins(spark, name, data_dir):
 
 def test_coalitions_are_found_without_sorting_ballots(spark, chambers, no_broadcast):
     assert_right_without_merge_joins(spark, "winning_coalitions", chambers)
+
+
+def test_party_lines_are_found_without_sorting_ballots(spark, chambers, no_broadcast):
+    assert_right_without_merge_joins(spark, "party_line_votes", chambers)
