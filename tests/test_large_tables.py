@@ -207,3 +207,7 @@ def test_coalitions_are_found_without_sorting_ballots(spark, chambers, no_broadc
 
 def test_party_lines_are_found_without_sorting_ballots(spark, chambers, no_broadcast):
     assert_right_without_merge_joins(spark, "party_line_votes", chambers)
+
+
+def test_the_trend_gets_its_parties_without_sorting_ballots(spark, chambers, no_broadcast):
+    assert_right_without_merge_joins(spark, "party_agreement_trend", chambers)
