@@ -211,3 +211,7 @@ def test_party_lines_are_found_without_sorting_ballots(spark, chambers, no_broad
 
 def test_the_trend_gets_its_parties_without_sorting_ballots(spark, chambers, no_broadcast):
     assert_right_without_merge_joins(spark, "party_agreement_trend", chambers)
+
+
+def test_decisive_absences_are_found_without_sorting_ballots(spark, chambers, no_broadcast):
+    assert_right_without_merge_joins(spark, "decisive_absences", chambers)
