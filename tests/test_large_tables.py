@@ -215,3 +215,7 @@ def test_the_trend_gets_its_parties_without_sorting_ballots(spark, chambers, no_
 
 def test_decisive_absences_are_found_without_sorting_ballots(spark, chambers, no_broadcast):
     assert_right_without_merge_joins(spark, "decisive_absences", chambers)
+
+
+def test_cohesion_is_measured_without_sorting_ballots(spark, chambers, no_broadcast):
+    assert_right_without_merge_joins(spark, "party_cohesion", chambers)
