@@ -1,6 +1,10 @@
 """Index pages, measure pages and bill lookups. The malformed ones are made up for the tests."""
 
+import random
+from xml.etree.ElementTree import tostring
+
 from quorate import schemas
+from quorate.sources import markup
 from quorate.sources.bills import bill_sources, parse_responses
 from quorate.sources.index_pages import index_entries, index_rows
 from quorate.sources.markup import nested, parse_html, text_of
@@ -112,3 +116,27 @@ def test_only_a_whole_valid_body_counts(spark):
     answers = [(200, body) for body in bodies] + [(500, good), (None, good), (200, response())]
     parsed = parse_responses(responses(spark, *answers))
     assert rows_of(parsed, "reason") == [("http_status",)] * 2 + [("no_data_object",)] * len(bodies)
+
+
+def standard_tree(html):
+    reader = markup._PageReader()
+    reader.feed(html)
+    reader.close()
+    return tostring(reader.root)
+
+
+def test_plain_markup_does_not_need_the_standard_parser(monkeypatch):
+    page = '<!DOCTYPE html><title>T</title><script>a<b&amp;"</td>"</script><!-- <p> --><P ID="x">a&ntilde;o<br></p>'
+    expected = standard_tree(page)
+    monkeypatch.setattr(markup._PageReader, "feed", None)
+    assert tostring(parse_html(page)) == expected
+
+
+def test_any_markup_gives_the_tree_of_the_standard_parser():
+    names = ["p", "A", "table", "tr", "td", "br", "div", "SCRIPT", "titles", *markup.TEXT_TAGS.split("|")]
+    pieces = [form.format(name) for name in names for form in ("<{}>", "</{}>", '<{} id="1" ID="2">', "<{0}>x</{0}>")]
+    pieces += ["<", ">", "&", "&amp", "&lt;", "&#24", "1;", " ", "ñ\n", "-", '"', "<!--", "-->", "--!>", "</ script>"]
+    pieces += ["<!-- - -->", "<!doctype html>", "<br/>", '<a href="?a&amp;b">', "<a href=b>", '<a title="<p>">'] * 2
+    choices = random.Random(0).choices
+    for page in ("".join(choices(pieces, k=n % 9)) for n in range(20_000)):
+        assert tostring(parse_html(page)) == standard_tree(page), page
