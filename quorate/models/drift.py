@@ -95,8 +95,8 @@ def _roll_calls(sides: DataFrame, seats: DataFrame, months_per_period: int) -> D
     period = F.floor(month / months_per_period).cast("int").alias("period")
     # A ballot travels as one number, which is far cheaper to gather than a struct.
     return (
-        join_in_groups(sides, seats.select(*PERSON, "seat"), PERSON, together=ROLL_CALL)
-        .groupBy(*ROLL_CALL)
+        join_in_groups(sides, seats.select(*PERSON, "seat"), PERSON, together=ROLL_CALL, task_as="task")
+        .groupBy(*ROLL_CALL, "task")
         .agg(F.collect_list(2 * F.col("seat") + is_yes().cast("int")).alias("votes"))
         .select(
             *ROLL_CALL,

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -22,6 +25,8 @@ SPREAD_PRIOR = 0.1
 LINE_TOLERANCE = 1e-3
 # A seat's equations grow with the square of the periods, so only this many of their terms are held at a time.
 MOST_DENSE_TERMS = 2_000_000
+# So many roll calls share a matrix. It affects only speed and memory.
+TILE_ROWS = 16
 
 
 def flat(rows: pa.Table, name: str) -> np.ndarray:
@@ -34,23 +39,82 @@ def _damping(change: np.ndarray) -> np.ndarray:
     return np.log1p(change + 1e-12) / (change + 1e-12)
 
 
+def _ranks(groups: np.ndarray) -> np.ndarray:
+    """The place of each of some sorted values among its equals."""
+    return np.arange(len(groups)) - np.searchsorted(groups, groups)
+
+
+def _inverses(matrices: np.ndarray) -> np.ndarray:
+    """The inverses of symmetric 3 x 3 matrices, by cofactors, which spares a library call for each."""
+    a, b, c, _, d, e, _, _, f = matrices.reshape(-1, 9).T
+    ab, ac, bc = c * e - b * f, b * e - c * d, b * c - a * e
+    cofactors = np.array([d * f - e * e, ab, ac, ab, a * f - c * c, bc, ac, bc, a * d - b * b])
+    return (cofactors / (a * cofactors[0] + b * ab + c * ac)).T.reshape(-1, 3, 3)
+
+
+class _Tiles(NamedTuple):
+    """A stack of matrices, each with a few roll calls of one period as rows and their voters as columns.
+
+    ``cast`` and ``yeas`` count ballots. Rows and columns that only fill a matrix up have none, and the number -1.
+    """
+
+    roll_calls: np.ndarray
+    voters: np.ndarray
+    cast: np.ndarray
+    yeas: np.ndarray
+
+
+def _tiled(period: np.ndarray, roll: np.ndarray, seat: np.ndarray, yes: np.ndarray) -> tuple[list[_Tiles], np.ndarray]:
+    """Ballots as stacks of tiles, and one ballot of each voter, which is a seat in a ``period`` of the roll calls.
+
+    Only tiles of similar width share a stack, so the cells grow no faster than the ballots, whoever votes when.
+    """
+    order = np.argsort(period, kind="stable")
+    tile, row = np.empty((2, len(order)), np.int64)
+    row[order] = _ranks(period[order]) % TILE_ROWS
+    tile[order] = np.cumsum(row[order] == 0) - 1
+    n_seats, ballot_tile = int(seat.max()) + 1, tile[roll]
+    _, ballot, column = np.unique(ballot_tile * n_seats + seat, return_index=True, return_inverse=True)
+    _, first, voter = np.unique(period[roll[ballot]] * n_seats + seat[ballot], return_index=True, return_inverse=True)
+    place, widths = _ranks(ballot_tile[ballot]), np.bincount(ballot_tile[ballot])
+
+    def stack(chosen: np.ndarray) -> _Tiles:
+        shape, own = (chosen.sum(), TILE_ROWS, widths[chosen].max()), chosen[ballot_tile]
+        at = (np.cumsum(chosen) - 1)[ballot_tile[own]], row[roll[own]], place[column[own]]
+        roll_calls, voters = np.full(shape[:2], -1), np.full(shape[::2], -1)
+        roll_calls[at[:2]], voters[at[::2]] = roll[own], voter[column[own]]
+        cell = np.ravel_multi_index(at, shape)
+        counts = (np.bincount(cell, each, np.prod(shape)).reshape(shape) for each in (np.ones(len(cell)), yes[own]))
+        return _Tiles(roll_calls, voters, *counts)
+
+    halvings = np.log2(widths.max() // widths).astype(int)
+    return [stack(halvings == n) for n in np.unique(halvings)], ballot[first]
+
+
 class RollCalls:
-    """Rows of roll calls, with lists of their voters' ``seats``, ``yeas`` and positions, as flat arrays.
+    """Rows of roll calls, with lists of their voters' ``seats``, ``yeas`` and positions, as tiles.
 
+    Every sum over ballots is then a matrix product, and neither a line nor a position is copied for each ballot.
     Rows of one chamber may have its ``paths`` in place of the lists of positions.
     """
 
     def __init__(self, rows: pa.Table, paths: pa.Table | None = None):
         self.sizes = pc.list_value_length(rows["yeas"]).to_numpy()
-        self.keys = {name: self._per_ballot(rows[name].to_numpy()) for name in PERIOD} | {"seat": flat(rows, "seats")}
-        self.yes = flat(rows, "yeas")
-        self.design = np.ones((len(LINE_TERMS), len(self.yes)))
+        keys = {name: rows[name].to_numpy() for name in PERIOD}
+        chamber, period = (np.unique(values, return_inverse=True)[1] for values in keys.values())
+        roll, seat = np.repeat(np.arange(len(rows)), self.sizes), flat(rows, "seats")
+        self._stacks, ballot = _tiled(chamber * len(rows) + period, roll, seat, flat(rows, "yeas"))
+        self.keys = {name: values[roll[ballot]] for name, values in keys.items()} | {"seat": seat[ballot]}
         if paths is None:
-            self.design[1:] = flat(rows, "x1"), flat(rows, "x2")
+            self._place(flat(rows, "x1")[ballot], flat(rows, "x2")[ballot])
         else:
             self.move_voters(paths)
         self._lines = np.zeros((len(self.sizes), len(LINE_TERMS)))
 
+    def _place(self, x1: np.ndarray, x2: np.ndarray) -> None:
+        self.design = np.column_stack([np.ones(len(x1)), x1, x2])
+        self._products = (self.design[:, :, None] * self.design[:, None, :]).reshape(-1, 9)
+
     def move_voters(self, paths: pa.Table) -> None:
         """Put the voters where the ``paths`` of their one chamber have them."""
         period, seat = paths["period"].to_numpy(), paths["seat"].to_numpy()
@@ -58,30 +122,50 @@ class RollCalls:
         rows = np.zeros((len(periods), seat.max() + 1), np.int64)
         rows[at, seat] = np.arange(len(paths))
         row = rows[np.searchsorted(periods, self.keys["period"]), self.keys["seat"]]
-        self.design[1:] = [paths[name].to_numpy()[row] for name in ("x1", "x2")]
-
-    def _per_roll_call(self, values: np.ndarray) -> np.ndarray:
-        return np.add.reduceat(values, np.cumsum(self.sizes) - self.sizes, axis=-1).T
-
-    def _per_ballot(self, values: np.ndarray) -> np.ndarray:
-        return np.repeat(values.T, self.sizes, axis=-1)
-
-    def _log_odds(self, lines: np.ndarray) -> np.ndarray:
-        return (self._per_ballot(lines) * self.design).sum(axis=0)
-
-    def _chance(self, lines: np.ndarray) -> np.ndarray:
-        return (1 + np.tanh(self._log_odds(lines) / 2)) / 2
+        self._place(*(paths[name].to_numpy()[row] for name in ("x1", "x2")))
+
+    def _per_roll_call(self, of_rows: Callable[..., np.ndarray], *arguments: np.ndarray) -> np.ndarray:
+        """What a function gives for the rows of each stack, in the order of the roll calls."""
+        found = [of_rows(tiles, *arguments) for tiles in self._stacks]
+        values = np.empty((len(self.sizes) + 1, *found[0].shape[2:]))
+        for tiles, rows in zip(self._stacks, found):
+            values[tiles.roll_calls] = rows
+        return values[:-1]
+
+    def _log_odds(self, tiles: _Tiles, lines: np.ndarray) -> np.ndarray:
+        return lines.take(tiles.roll_calls, axis=0) @ self.design.take(tiles.voters, axis=0).mT
+
+    def _chance(self, tiles: _Tiles) -> np.ndarray:
+        chance = self._log_odds(tiles, self._lines / 2)
+        np.tanh(chance, out=chance)
+        chance += 1
+        chance *= 0.5
+        return chance
+
+    def _derivatives(self, tiles: _Tiles) -> np.ndarray:
+        """The three terms of each row's gradient, and the nine of its curvature."""
+        chance = self._chance(tiles)
+        expected = tiles.cast * chance
+        gradient = (tiles.yeas - expected) @ self.design.take(tiles.voters, axis=0)
+        expected *= np.subtract(1, chance, out=chance)
+        return np.concatenate([gradient, expected @ self._products.take(tiles.voters, axis=0)], axis=-1)
+
+    def _largest_change(self, tiles: _Tiles, step: np.ndarray) -> np.ndarray:
+        change = self._log_odds(tiles, step)
+        change *= tiles.cast > 0
+        return np.abs(change, out=change).max(axis=-1)
+
+    def _n_explained(self, tiles: _Tiles) -> np.ndarray:
+        return np.where(self._chance(tiles) > 0.5, tiles.yeas, tiles.cast - tiles.yeas).sum(axis=-1)
 
     def _fit(self) -> tuple[np.ndarray, np.ndarray]:
         """Every roll call's line and its covariance, by Newton's method on all of them at once."""
         while True:
-            chance = self._chance(self._lines)
-            weighted = self.design * (chance * (1 - chance))
-            curvature = np.stack([self._per_roll_call(weighted * term) for term in self.design], axis=-1)
-            gradient = self._per_roll_call(self.design * (self.yes - chance)) - self._lines @ LINE_PRIOR
-            covariance = np.linalg.inv(curvature + LINE_PRIOR)
-            step = (covariance @ gradient[..., None])[..., 0]
-            change = np.maximum.reduceat(np.abs(self._log_odds(step)), np.cumsum(self.sizes) - self.sizes)
+            derivatives = self._per_roll_call(self._derivatives)
+            gradient = derivatives[:, :3] - self._lines @ LINE_PRIOR
+            covariance = _inverses(derivatives[:, 3:].reshape(-1, 3, 3) + LINE_PRIOR)
+            step = np.einsum("rij,rj->ri", covariance, gradient)
+            change = self._per_roll_call(self._largest_change, step)
             self._lines = self._lines + step * _damping(change)[:, None]
             if not (change > LINE_TOLERANCE).any():
                 return self._lines, covariance
@@ -91,28 +175,39 @@ class RollCalls:
         self._fit()
         lines, covariance = self._fit()
         errors = np.sqrt(np.einsum("rii->ir", covariance))
-        explained = (self._chance(lines) > 0.5) == self.yes
+        n_explained = self._per_roll_call(self._n_explained)
         return (
             dict(zip(LINE_TERMS, lines.T))
             | {f"{term}_error": error for term, error in zip(LINE_TERMS, errors)}
-            | {"n_votes": self.sizes.astype(np.int64), "n_explained": self._per_roll_call(explained.astype(np.int64))}
+            | {"n_votes": self.sizes.astype(np.int64), "n_explained": n_explained.astype(np.int64)}
         )
 
+    def _column_evidence(self, tiles: _Tiles, covariance: np.ndarray) -> np.ndarray:
+        """The ``EVIDENCE`` in each column of each tile, along the last axis."""
+        chance, slope = self._chance(tiles), self._lines[tiles.roll_calls, 1:]
+        design, products = self.design.take(tiles.voters, axis=0), self._products.take(tiles.voters, axis=0)
+        variance = chance * (1 - chance)
+        weight = tiles.cast * variance
+        measured = weight.mT @ (slope[..., [0, 0, 1]] * slope[..., [0, 1, 1]]).copy()
+        shrinkage = tiles.cast.mT @ (SPREAD_PRIOR / self.sizes)[tiles.roll_calls, None]
+        held = measured[..., :2] * design[..., 1:2] + measured[..., 1:] * design[..., 2:]
+        pull = (tiles.yeas - tiles.cast * chance).mT @ slope + held
+        steepness = np.hypot(slope[..., :1], slope[..., 1:])
+        # The share of a ballot's information that goes into placing the line, and so not into placing the voter.
+        spent = (weight * variance).mT @ (covariance.reshape(-1, 9).take(tiles.roll_calls, axis=0) * steepness**2)
+        absorbed = np.einsum("tvk,tvk->tv", spent, products)
+        sums, steepest = tiles.cast.sum(axis=1)[..., None] * design, ((tiles.cast > 0) * steepness).max(axis=1)
+        return np.dstack([measured + shrinkage * [1, 0, 1], pull, sums, absorbed, steepest])
+
     def evidence(self) -> pa.Table:
         """``EVIDENCE`` per chamber, period and seat, from a quadratic expansion around the present positions."""
-        lines, covariance = self._fit()
-        chance, slope, x = self._chance(lines), self._per_ballot(lines)[1:], self.design[1:]
-        weight = chance * (1 - chance)
-        shrinkage = self._per_ballot(SPREAD_PRIOR / self.sizes)
-        precision = (weight * slope[i] * slope[j] + shrinkage * (i == j) for i, j in ((0, 0), (0, 1), (1, 1)))
-        pull = slope * (self.yes - chance + weight * (slope * x).sum(axis=0))
-        # The share of a ballot's information that goes into placing the line, and so not into placing the voter.
-        leverage = weight * sum(term * self._log_odds(covariance[:, n]) for n, term in enumerate(self.design))
-        steepness = np.hypot(*slope)
-        values = [*precision, *pull, *self.design, leverage * weight * steepness**2, steepness]
-        ballots = pa.table(self.keys | dict(zip(EVIDENCE, values)))
-        totals = ballots.group_by(list(self.keys), use_threads=False).aggregate(list(EVIDENCE.items()))
-        return totals.rename_columns({f"{name}_{aggregate}": name for name, aggregate in EVIDENCE.items()})
+        _, covariance = self._fit()
+        totals = np.zeros((len(EVIDENCE), len(self.design)))
+        for tiles in self._stacks:
+            values = self._column_evidence(tiles, covariance).reshape(-1, len(EVIDENCE)).T
+            for total, value, aggregate in zip(totals, values, EVIDENCE.values()):
+                (np.add if aggregate == "sum" else np.maximum).at(total, tiles.voters.ravel(), value)
+        return pa.table(self.keys | dict(zip(EVIDENCE, totals)))
 
 
 def _walk_precision(periods: np.ndarray, drift: float) -> np.ndarray:

@@ -55,3 +55,47 @@ def test_a_huge_chamber_is_solved_without_holding_all_its_equations():
     finally:
         tracemalloc.stop()
     assert peak_bytes < n_seats * (2 * n_periods) ** 2 * 8 / 2
+
+
+def roll_calls_of(seats, period):
+    random = np.random.default_rng(1)
+    x = random.normal(size=(2, max(map(max, seats)) + 1))
+    votes = {"seats": seats, "yeas": [random.random(len(row)) < 0.6 for row in seats]}
+    starts = {"x1": [x[0, row] for row in seats], "x2": [x[1, row] for row in seats]}
+    return pa.table({"chamber_id": [1] * len(seats), "period": period} | votes | starts)
+
+
+def test_a_pass_holds_only_a_few_numbers_per_ballot():
+    n_roll_calls, n_seats = 2_000, 100
+    chamber = drift_steps.RollCalls(roll_calls_of([np.arange(n_seats)] * n_roll_calls, np.arange(n_roll_calls) % 4))
+    tracemalloc.start()
+    try:
+        chamber.evidence()
+        _, peak_bytes = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert peak_bytes < 10 * 8 * n_roll_calls * n_seats
+
+
+def test_evidence_is_the_sum_over_ballots_whoever_votes_and_however_often():
+    random = np.random.default_rng(2)
+    seats = [random.integers(n, size=n) for n in [400, 1, *random.integers(1, 9, 70)]]
+    rows = roll_calls_of(seats, random.integers(3, size=len(seats)))
+    chamber, expected = drift_steps.RollCalls(rows), {}
+    lines = np.array([chamber.cutting_lines()[term] for term in drift_steps.LINE_TERMS]).T
+    for row, line in zip(rows.to_pylist(), lines):
+        design, slope = np.c_[np.ones(len(row["seats"])), row["x1"], row["x2"]], line[1:]
+        chance = 1 / (1 + np.exp(-design @ line))
+        weights = chance * (1 - chance)
+        covariance = np.linalg.inv(design.T * weights @ design + drift_steps.LINE_PRIOR)
+        for seat, terms, surprise, weight in zip(row["seats"], design, row["yeas"] - chance, weights):
+            precision = weight * np.outer(slope, slope) + np.eye(2) * drift_steps.SPREAD_PRIOR / len(design)
+            pull = slope * (surprise + weight * slope @ terms[1:])
+            absorbed = weight**2 * (terms @ covariance @ terms) * (slope @ slope)
+            values = [*precision[np.triu_indices(2)], *pull, *terms, absorbed, np.hypot(*slope)]
+            expected.setdefault((row["period"], seat), []).append(values)
+    for row in chamber.evidence().to_pylist():
+        *sums, steepness = np.transpose(expected.pop((row["period"], row["seat"])))
+        found = [row[name] for name in drift_steps.EVIDENCE]
+        np.testing.assert_allclose(found, [*map(sum, sums), steepness.max()], atol=1e-7)
+    assert not expected
