@@ -10,10 +10,18 @@ from quorate.operators.skew import join_sized, task_count
 from quorate.schemas import BIGINT, DATE, LINE, LINE_TYPES, SITTING, columns
 from quorate.session import no_rows
 from quorate.sources.sheets import sheet_ballots
-from quorate.storage.csv_files import LINE_END, csv_line, csv_reader, csv_writer
-from quorate.storage.small_files import blank_other_files, few_listing_tasks, write_files
+from quorate.storage.csv_files import LINE_END, csv_line, csv_parser, csv_reader, csv_writer
+from quorate.storage.small_files import (
+    blank_other_files,
+    few_listing_tasks,
+    inner_folders,
+    list_files,
+    read_files,
+    write_files,
+)
 
 FILE_COLUMNS = ["doc_id", *LINE]
+FILE_SCHEMA = columns(doc_id=BIGINT, **LINE_TYPES)
 SCHEMA = columns(doc_id=BIGINT, **LINE_TYPES, chamber_id=BIGINT, sitting_date=DATE)
 # A marathon sitting is written by several tasks, as several files.
 PAGES_PER_FILE = 2_000
@@ -30,6 +38,12 @@ def _folder() -> Column:
     return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.url_encode(value)) for name, value in zip(SITTING, values)))
 
 
+def _sitting_of_path() -> dict[str, Column]:
+    """The chamber and date whose ``_folder`` a ``path`` lies in."""
+    texts = {name: F.url_decode(F.regexp_extract("path", f"{name}=([^/]*)/", 1)) for name in SITTING}
+    return {name: F.when(text != NULL_FOLDER, text).cast(SCHEMA[name].dataType) for name, text in texts.items()}
+
+
 class SittingFolders:
     """``<output>/sittings/chamber_id=.../sitting_date=.../*.csv``"""
 
@@ -71,6 +85,9 @@ class SittingFolders:
     def read(self) -> DataFrame:
         if not filesystem.exists(self.spark, self.path):
             return no_rows(self.spark, SCHEMA).select(*SITTING, *FILE_COLUMNS)
+        if root := filesystem.mounted_path(self.spark, self.path):
+            files = list_files(self.spark, inner_folders(self.spark, root), root).withColumns(_sitting_of_path())
+            return read_files(files, root, csv_parser(FILE_SCHEMA), FILE_SCHEMA)
         with few_listing_tasks(self.spark):
             rows = csv_reader(self.spark, SCHEMA).option("inputBufferSize", READ_BUFFER).load(self.path)
         # Spark reckons megabytes for opening a file, and would start a task for every few sittings.

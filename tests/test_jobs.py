@@ -14,8 +14,9 @@ from quorate.plans.project import REPORTS, Project
 from quorate.plans.stored_view import GrowingView
 from quorate.schemas import BALLOTS, MEASURES, RESULTS, ROSTER, STORED_TABLES
 from quorate.sources.archive import Archive
-from quorate.storage import sitting_folders
+from quorate.storage import sitting_folders, small_files
 from quorate.storage.batches import BatchTable
+from quorate.storage.csv_files import csv_writer
 from quorate.storage.snapshots import read_snapshot
 from quorate.storage.store import Store
 from tests.comparison import assert_matches_sql, files_in, in_order, rows_of
@@ -255,3 +256,23 @@ def test_resuming_in_place_supersedes_whatever_a_stop_left(spark, archive, outpu
     ingest.resume_ingest(archive.index_pages, archive.sitting_docs, output)
     progress = rows_of(ingest.ingest_progress(spark, output), "sitting_date", "n_ballots")
     assert progress == [(MAY_3, 2), (MAY_4, 0), (MAY_5, 1)]
+
+
+def test_sitting_files_are_listed_by_tasks_and_read_without_loss(spark, output, monkeypatch):
+    texts = [None, "", " a ", '"', '""', "a,b", "a\nb", "a\r\nb\r", "\\", "#", "NA", "null", "Núñez", "x" * 2_000_000]
+    rows = [
+        ([-1, 2, None][n % 3], [MAY_4, None][n % 2], n, text, text, "PS", n, None, date(1, 1, 1), "Aprobada")
+        for n, text in enumerate(texts)
+    ]
+    folders = sitting_folders.SittingFolders(spark, output)
+    ballots = spark.createDataFrame(rows, folders.read().schema)
+    csv_writer(ballots).partitionBy("chamber_id", "sitting_date").save(folders.path)
+    found = folders.read()
+    assert not found.inputFiles()
+    assert found.dtypes == ballots.dtypes and rows_of(found) == in_order(rows)
+    monkeypatch.setattr(small_files, "TASK_BYTES", 500_000)
+    assert folders.read().rdd.getNumPartitions() == 8
+    # Made up for the test: a file that was cut off.
+    Path(folders.path, "chamber_id=2/sitting_date=2021-05-04/cut.csv").write_text(f'{sitting_folders.HEADER}1,"Acos')
+    with pytest.raises(Exception, match="CSV parse error"):
+        folders.read().collect()
