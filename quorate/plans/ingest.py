@@ -19,7 +19,7 @@ from quorate.schemas import BIGINT, DATE, SITTING, columns
 from quorate.session import materialize, run_together
 from quorate.sources.pdf import Decoder, decode_documents, decode_pdf, pdf_pages
 from quorate.sources.sheets import parse_sheets, sheet_ballots, sheet_rejects, text_pages
-from quorate.storage.batches import BATCH, BatchTable, on_dates_of
+from quorate.storage.batches import BATCH, BatchTable
 from quorate.storage.sitting_folders import SittingFolders
 from quorate.storage.snapshots import quarantine, write_with_quarantine
 
@@ -97,11 +97,11 @@ def resume_ingest(index_pages: DataFrame, documents: DataFrame, output: str, *,
 def ingest_progress(spark: SparkSession, output: str, *, last_run: bool = False) -> DataFrame:
     """Each finished sitting with its document, the run that finished it, and the ballots now in its folder.
 
-    With ``last_run``, only the sittings of that run are shown, and only the folders of their dates are read.
+    With ``last_run``, only the sittings of that run are shown. Only the folders of those shown are read.
     """
-    runs, ballots = _finished_sittings(spark, output), SittingFolders(spark, output).read()
+    runs = _finished_sittings(spark, output)
     finished = runs.read(runs.batches()[-1:] if last_run else None)
-    counts = (on_dates_of(ballots, finished, "sitting_date") if last_run else ballots).groupBy(*SITTING).count()
+    counts = SittingFolders(spark, output).read(finished).groupBy(*SITTING).count()
     return join_sized(finished, materialize(counts, "ballot-counts"), SITTING, "left").select(
         *SITTING, "doc_id", F.col(BATCH).cast("int").alias("run_no"), zero_fill("count").alias("n_ballots")
     )

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -10,6 +11,7 @@ from quorate.operators.skew import join_sized, task_count
 from quorate.schemas import BIGINT, DATE, LINE, LINE_TYPES, SITTING, columns
 from quorate.session import no_rows
 from quorate.sources.sheets import sheet_ballots
+from quorate.storage.batches import on_dates_of
 from quorate.storage.csv_files import LINE_END, csv_line, csv_parser, csv_reader, csv_writer
 from quorate.storage.small_files import (
     blank_other_files,
@@ -38,6 +40,11 @@ def _folder() -> Column:
     return F.concat_ws("/", *(F.concat(F.lit(f"{name}="), F.url_encode(value)) for name, value in zip(SITTING, values)))
 
 
+def _folders_of(sittings: DataFrame) -> RDD[str]:
+    folders = sittings.select(_folder().alias("folder")).repartition(task_count(sittings), "folder")
+    return folders.distinct().rdd.keys()
+
+
 def _sitting_of_path() -> dict[str, Column]:
     """The chamber and date whose ``_folder`` a ``path`` lies in."""
     texts = {name: F.url_decode(F.regexp_extract("path", f"{name}=([^/]*)/", 1)) for name in SITTING}
@@ -82,13 +89,18 @@ class SittingFolders:
         writer = csv_writer(rows).options(header=header, partitionOverwriteMode="dynamic")
         writer.options(**filesystem.NO_CHECKSUM_FILES).partitionBy(*SITTING).mode(mode).save(self.path)
 
-    def read(self) -> DataFrame:
+    def read(self, sittings: DataFrame | None = None) -> DataFrame:
+        """All ballots, or only those of some ``sittings``. On a mounted disk no other folder is then looked at."""
         if not filesystem.exists(self.spark, self.path):
             return no_rows(self.spark, SCHEMA).select(*SITTING, *FILE_COLUMNS)
         if root := filesystem.mounted_path(self.spark, self.path):
-            files = list_files(self.spark, inner_folders(self.spark, root), root).withColumns(_sitting_of_path())
+            folders = inner_folders(self.spark, root) if sittings is None else _folders_of(sittings)
+            files = list_files(self.spark, folders, root).withColumns(_sitting_of_path())
             return read_files(files, root, csv_parser(FILE_SCHEMA), FILE_SCHEMA)
         with few_listing_tasks(self.spark):
             rows = csv_reader(self.spark, SCHEMA).option("inputBufferSize", READ_BUFFER).load(self.path)
         # Spark reckons megabytes for opening a file, and would start a task for every few sittings.
-        return rows.select(*SITTING, *FILE_COLUMNS).coalesce(task_count(rows))
+        rows = rows.select(*SITTING, *FILE_COLUMNS).coalesce(task_count(rows))
+        if sittings is None:
+            return rows
+        return join_sized(on_dates_of(rows, sittings, "sitting_date"), sittings.select(*SITTING), SITTING, "left_semi")

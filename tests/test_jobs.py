@@ -276,3 +276,22 @@ def test_sitting_files_are_listed_by_tasks_and_read_without_loss(spark, output,
     Path(folders.path, "chamber_id=2/sitting_date=2021-05-04/cut.csv").write_text(f'{sitting_folders.HEADER}1,"Acos')
     with pytest.raises(Exception, match="CSV parse error"):
         folders.read().collect()
+
+
+def test_progress_opens_only_the_folders_of_finished_sittings(spark, archive, output):
+    ingest.resume_ingest(archive.index_pages.where("page_id = 1"), archive.sitting_docs, output)
+    folder = Path(output, "sittings/chamber_id=2/sitting_date=2021-05-03")
+    folder.mkdir(parents=True)
+    # Made up for the test: a file that cannot be read.
+    (folder / "part-00000.csv.gz").write_text("not compressed")
+    for last_run in (False, True):
+        progress = ingest.ingest_progress(spark, output, last_run=last_run)
+        assert rows_of(progress, "sitting_date", "n_ballots") == [(MAY_3, 2), (MAY_4, 0)]
+
+
+def test_chosen_sittings_are_read_once_on_every_file_system(archive, output, monkeypatch):
+    documents = archive.sitting_docs
+    folders = ingest.write_editions(ingest.first_editions(documents), documents, output)
+    on_disk = rows_of(folders.read(documents.where("doc_id < 4")))
+    monkeypatch.setattr(filesystem, "mounted_path", lambda spark, path: None)
+    assert len(on_disk) == 2 and on_disk == rows_of(folders.read(documents.where("doc_id < 4")))
