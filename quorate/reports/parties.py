@@ -13,6 +13,9 @@ from quorate.operators.skew import join_in_groups
 from quorate.reports.affinity import gather_roll_calls
 from quorate.schemas import PERSON, ROLL_CALL
 
+# A roll call and the task that holds all its ballots. Grouping by these takes no shuffle.
+ROLL_CALL_IN_TASK = [*ROLL_CALL, "task"]
+
 
 def party_of_each(roster: DataFrame) -> DataFrame:
     """One party per listed person: the least, if the roster gives several."""
@@ -31,9 +34,9 @@ def with_party(
 
 
 def party_tallies(ballots: DataFrame, roster: DataFrame, *, keep_unlisted: bool = False) -> DataFrame:
-    """``n_yes``, ``n_no`` and ``n_absent`` per roll call and party."""
-    by_party = with_party(ballots, roster, keep_unlisted=keep_unlisted).groupBy(*ROLL_CALL, "party")
-    return by_party.agg(*side_counts(), F.count_if(is_absent()).alias("n_absent"))
+    """``n_yes``, ``n_no`` and ``n_absent`` per roll call and party, with the roll call's ``task``."""
+    seated = with_party(ballots, roster, keep_unlisted=keep_unlisted, task_as="task")
+    return seated.groupBy(*ROLL_CALL_IN_TASK, "party").agg(*side_counts(), F.count_if(is_absent()).alias("n_absent"))
 
 
 def party_cohesion(ballots: DataFrame, roster: DataFrame) -> DataFrame:
@@ -89,7 +92,7 @@ def winning_coalitions(ballots: DataFrame, roster: DataFrame) -> DataFrame:
     in_favour = F.sort_array(F.collect_list(F.when(yes > no, F.col("party"))))
     coalitions = (
         party_tallies(ballots.where(takes_a_side()), roster, keep_unlisted=True)
-        .groupBy(*ROLL_CALL)
+        .groupBy(*ROLL_CALL_IN_TASK)
         .agg(F.sum(yes).alias("all_yes"), F.sum(no).alias("all_no"), F.array_join(in_favour, "+").alias("coalition"))
         .where((F.col("all_yes") > F.col("all_no")) & (F.col("all_no") > 0))
         .groupBy("chamber_id", "coalition")

@@ -219,3 +219,11 @@ def test_decisive_absences_are_found_without_sorting_ballots(spark, chambers, no
 
 def test_cohesion_is_measured_without_sorting_ballots(spark, chambers, no_broadcast):
     assert_right_without_merge_joins(spark, "party_cohesion", chambers)
+
+
+def shuffles_roll_calls(frame):
+    return any("Exchange" in line and "roll_no" in line for line in plan_of(frame).splitlines())
+
+
+def test_coalitions_are_found_in_the_tasks_that_hold_their_ballots(spark, chambers, no_broadcast):
+    assert not shuffles_roll_calls(QUERIES["winning_coalitions"](spark, chambers))
