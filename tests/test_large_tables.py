@@ -227,3 +227,7 @@ def shuffles_roll_calls(frame):
 
 def test_coalitions_are_found_in_the_tasks_that_hold_their_ballots(spark, chambers, no_broadcast):
     assert not shuffles_roll_calls(QUERIES["winning_coalitions"](spark, chambers))
+
+
+def test_party_lines_are_found_in_the_tasks_that_hold_their_ballots(spark, chambers, no_broadcast):
+    assert not shuffles_roll_calls(QUERIES["party_line_votes"](spark, chambers))
