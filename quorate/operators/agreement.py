@@ -70,7 +70,7 @@ class _Ballots:
             in_focus = pc.is_in(self.names.take(voters), self.focus[start].values).to_numpy(zero_copy_only=False)
             shared *= in_focus | in_focus[:, None]
         a, b = np.nonzero(np.triu(shared, 0 if with_self else 1))
-        own = np.bincount(column, weight * size**2, width)[a] * (a == b)
+        own = np.bincount(column, weight * size, width)[a] * (a == b)
         yield np.full(len(a), start), voters[a], voters[b], shared[a, b], agreed[a, b], own
 
 
@@ -119,7 +119,8 @@ def partial_pair_counts(roll_calls: DataFrame, by: Sequence[str], *, with_self:
     column that splits the large groups spares the sampling pass that is otherwise needed to balance the tasks.
 
     The result has the ``by`` columns, ``a`` and ``b`` in code point order, ``shared`` and ``agreed``.
-    ``with_self`` adds rows with a = b; their ``own`` is the part that comes from ballots meeting themselves.
+    ``with_self`` adds rows with a = b; their ``own`` is the part that comes from ballots meeting themselves, an
+    element standing for ``size`` ballots.
     """
     arrays = [name for name in ("votes", "focus") if name in roll_calls.columns]
     identity = [name for name in roll_calls.columns if name not in (*by, *arrays, "weight")] or ["votes"]

@@ -7,6 +7,8 @@ with the focus members whose names come earlier. ``symmetric=True`` compares wit
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -32,9 +34,17 @@ B_SIDE = ["b_member", "b_party"]
 MOST_PAIRED_SEATS = 256
 
 
-def gather_roll_calls(ballots: DataFrame, voter: str = "member") -> DataFrame:
-    """One row per roll call with the ``votes`` of those present; the chamber's seats bound its length."""
-    return ballots.where(is_present()).groupBy(*ROLL_CALL).agg(F.collect_list(F.struct(voter, "vote")).alias("votes"))
+def gather_roll_calls(
+    ballots: DataFrame, voter: str = "member", by: Sequence[str] = ROLL_CALL, *, counted: bool = False
+) -> DataFrame:
+    """One row per roll call with the ``votes`` of those present; the chamber's seats bound its length.
+
+    If ``counted``, the equal votes of one voter, such as a party, are one element with their number.
+    """
+    present, fields = ballots.where(is_present()), [voter, "vote"]
+    if counted:
+        present, fields = present.groupBy(*by, *fields).count(), [*fields, "count"]
+    return present.groupBy(*by).agg(F.collect_list(F.struct(*fields)).alias("votes"))
 
 
 def focus_members(roster: DataFrame, party: str) -> DataFrame:

@@ -69,7 +69,9 @@ def party_loyalty(ballots: DataFrame, roster: DataFrame) -> DataFrame:
 
 def party_agreement_trend(ballots: DataFrame, roster: DataFrame) -> DataFrame:
     """Pooled agreement between the members of every two parties, or within one, month by month."""
-    roll_calls = gather_roll_calls(with_party(ballots, roster), "party").withColumn("month", month_of("vote_date"))
+    gathered = gather_roll_calls(with_party(ballots, roster, task_as="task"), "party", ROLL_CALL_IN_TASK, counted=True)
+    # The tasks already split the large chambers, so no sampling pass has to gather the roll calls a second time.
+    roll_calls = gathered.withColumnRenamed("task", "piece").withColumn("month", month_of("vote_date"))
     # Within one party each two members meet in both orders, and every ballot also meets itself.
     orders = F.when(F.col("a") == F.col("b"), 2).otherwise(1)
     n_pairs = F.call_function("div", F.col("n_shared") - F.col("n_own"), orders)
