@@ -109,7 +109,7 @@ def decisive_absences(ballots: DataFrame, roster: DataFrame) -> DataFrame:
     yes, no, listed = F.col("n_yes"), F.col("n_no"), F.col("party").isNotNull()
     totals = (
         party_tallies(ballots, roster, keep_unlisted=True)
-        .groupBy(*ROLL_CALL)
+        .groupBy(*ROLL_CALL_IN_TASK)
         .agg(
             F.sum(yes).alias("n_yes"),
             F.sum(no).alias("n_no"),
@@ -118,7 +118,7 @@ def decisive_absences(ballots: DataFrame, roster: DataFrame) -> DataFrame:
         )
     )
     would_carry = yes + F.col("added_yes") > no + F.col("added_no")
-    return totals.where(would_carry != (yes > no)).withColumn("would_carry", would_carry)
+    return totals.where(would_carry != (yes > no)).withColumn("would_carry", would_carry).drop("task")
 
 
 def party_line_votes(ballots: DataFrame, roster: DataFrame) -> DataFrame:

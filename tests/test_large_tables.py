@@ -236,3 +236,7 @@ def test_party_lines_are_found_in_the_tasks_that_hold_their_ballots(spark, chamb
 def test_the_trend_gathers_its_roll_calls_once(spark, chambers, no_broadcast):
     found = QUERIES["party_agreement_trend"](spark, chambers)
     assert not shuffles_roll_calls(found) and "rangepartitioning" not in plan_of(found)
+
+
+def test_decisive_absences_are_found_in_the_tasks_that_hold_their_ballots(spark, chambers, no_broadcast):
+    assert not shuffles_roll_calls(QUERIES["decisive_absences"](spark, chambers))
