@@ -23,6 +23,8 @@ SMALLEST_SPLIT = 2 * 1024 * 1024
 FIELD_BYTES = 8
 # Files say little about their rows, so ``join_in_groups`` sizes its tasks by this many facts.
 TASK_ROWS = 1_000_000
+# Facts that fill no more tasks than this may be grouped where they are read, even if one task reads them all.
+MOST_UNDEALT_TASKS = 4
 
 MOST_MEASUREMENTS = 256
 _measurements: dict[tuple[str, int, int], list[Row]] = {}
@@ -203,10 +205,15 @@ def join_sparse(
     return joined.unionByName(cannot_match(facts, lookup, on)) if how == "left_anti" else joined
 
 
+def _row_count(frame: DataFrame) -> int:
+    ((n_rows,),) = _measure(frame, "rows", frame.groupBy().count)
+    return n_rows
+
+
 def _tasks_and_pieces(facts: DataFrame, group: Sequence[str]) -> tuple[int, Column]:
     """How many tasks of about ``TASK_ROWS`` the facts fill, and over how many of them to deal each row's group."""
     digests = facts.select(F.xxhash64(*group).alias("digest"))
-    ((n_rows,),) = _measure(digests, "rows", digests.groupBy().count)
+    n_rows = _row_count(facts)
     n_tasks = max(facts.sparkSession.sparkContext.defaultParallelism, math.ceil(n_rows / TASK_ROWS))
     piece_rows = max(n_rows // min(PIECES_PER_TASK * n_tasks, MOST_HOT_KEYS), SMALLEST_PIECE)
     large = digests.groupBy("digest").count().where(F.col("count") > piece_rows)
@@ -229,9 +236,10 @@ def join_in_groups(
     The columns in both ``on`` and ``together`` name a group, such as a chamber. The facts are dealt by group and not
     sorted, a large group over several tasks, each with a copy of that group's lookup rows. Facts that belong together
     thus stay in one task, which reduces them before the next shuffle. ``task_as`` names a column to add that is the
-    same for such facts; grouping by it as well tells Spark that they need not be shuffled a second time.
+    same for such facts; grouping by it as well tells Spark that they need not be shuffled a second time. Many facts
+    are then dealt even if the lookup is small, since one split of their files may hold a hundred million.
     """
-    if fits_broadcast(lookup):
+    if fits_broadcast(lookup) and not (task_as and _row_count(facts) > MOST_UNDEALT_TASKS * TASK_ROWS):
         joined = facts.join(F.broadcast(lookup), list(on), how)
         return joined.withColumn(task_as, F.lit(0)) if task_as else joined
     group, task = [name for name in on if name in together], task_as or spare_name("task", facts, lookup)

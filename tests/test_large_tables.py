@@ -240,3 +240,10 @@ def test_the_trend_gathers_its_roll_calls_once(spark, chambers, no_broadcast):
 
 def test_decisive_absences_are_found_in_the_tasks_that_hold_their_ballots(spark, chambers, no_broadcast):
     assert not shuffles_roll_calls(QUERIES["decisive_absences"](spark, chambers))
+
+
+def test_many_ballots_are_tallied_in_small_tasks_even_if_the_roster_is_small(spark, chambers, monkeypatch):
+    monkeypatch.setattr(skew, "TASK_ROWS", N_BALLOTS // 10)
+    found = QUERIES["party_cohesion"](spark, chambers)
+    assert not shuffles_roll_calls(found)
+    assert_matches_sql(found, "party_cohesion", chambers)
