Follow changes in fewer scans in keep_name_corrections

Symptom: After a repair or a load, keep_name_corrections read the stored ballots, view and records over and over to find out what had changed.
Evidence: Two versions were compared row by row where only the changed keys were needed, the ballots were joined once for outcomes and again for measures, and hot-key probes ran whole joins twice more.
Fix: Each of these is worked out once: changed keys come from one checksum pass, the ballots meet one list of roll calls, probes read stored keys and skip roll-call keys, and only ballots already in the view are withdrawn.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 3888 -> 4059 s, shuffle 10.25 -> 8.14 GB, spill 0.00 -> 0.00 GB, read 6.12 -> 5.27 GB, longest task 24 -> 27 s, peak JVM execution memory of a task 339 -> 339 MB; at 6 GB of input CPU 15659 -> 11762 s, shuffle 71.07 -> 55.63 GB, spill 0.88 -> 0.78 GB, read 39.19 -> 32.07 GB, longest task 111 -> 133 s, peak JVM execution memory of a task 863 -> 784 MB; with hot keys, at 1 GB of input CPU 3935 -> 2996 s, shuffle 7.73 -> 6.25 GB, spill 0.00 -> 0.00 GB, read 5.16 -> 4.55 GB, longest task 28 -> 22 s, peak JVM execution memory of a task 265 -> 265 MB.

@@ -107,16 +107,33 @@ def checksum(digest: Column, times: Column | int = 1) -> Column:
     return F.array(*(F.sum(term * times) for term in terms))
 
 
+def _signed(before: DataFrame, after: DataFrame, sign: str, digest: str) -> DataFrame:
+    sides = before.withColumn(sign, F.lit(-1)), after.select(*before.columns, F.lit(1))
+    return DataFrame.union(*sides).withColumn(digest, row_digest(before))
+
+
+def _unbalanced(rows: DataFrame, key: Sequence[str], sign: str, digest: str) -> DataFrame:
+    balances = rows.groupBy(*key).agg(checksum(F.col(digest), F.col(sign)).alias("balance"))
+    return balances.where(F.exists("balance", lambda total: total != 0)).select(*key)
+
+
+def differing_keys(before: DataFrame, after: DataFrame, key: Sequence[str]) -> DataFrame:
+    """The distinct values of ``key`` among the ``differences`` of two tables. Nulls count as equal.
+
+    Each table is read once, and only a ``checksum`` is shuffled for each value.
+    """
+    sign, digest = (spare_name(stem, before) for stem in ("sign", "digest"))
+    return _unbalanced(_signed(before, after, sign, digest), key, sign, digest)
+
+
 def sparse_differences(before: DataFrame, after: DataFrame, group: Column) -> DataFrame:
     """The ``differences`` of two tables that agree in most values of ``group``, a function of the row.
 
     Only a ``checksum`` is shuffled for each group, and then the rows of those in which the tables' checksums differ.
     """
     name, sign, digest = (spare_name(stem, before) for stem in ("group", "sign", "digest"))
-    sides = before.withColumn(sign, F.lit(-1)), after.select(*before.columns, F.lit(1))
-    rows = DataFrame.union(*sides).withColumns({name: group, digest: row_digest(before)})
-    balances = rows.groupBy(name).agg(checksum(F.col(digest), F.col(sign)).alias("balance"))
-    compared = might_match(rows, balances.where(F.exists("balance", lambda total: total != 0)), [name])
+    rows = _signed(before, after, sign, digest).withColumn(name, group)
+    compared = might_match(rows, _unbalanced(rows, [name], sign, digest), [name])
     counts = F.count_if(F.col(sign) < 0).alias("n_before"), F.count_if(F.col(sign) > 0).alias("n_after")
     return compared.groupBy(*before.columns).agg(*counts).where(F.col("n_before") != F.col("n_after"))
 

@@ -11,6 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from quorate.operators.bloom import might_match
 from quorate.operators.constraints import accepted, count_on_each_side
 from quorate.operators.skew import join_sized, join_skewed
 from quorate.plans.build import Build, invalid_lines
@@ -82,13 +83,19 @@ def take_in(store: Store, files: DataFrame) -> None:
         _renew_quarantine(store)
 
 
+def _numbers_with_changed_names(store: Store) -> DataFrame:
+    """The measures, by their numbers, that have a line whose name is now corrected anew. The records are read once."""
+    names = materialize(store.loaded_corrections.changed_keys(LOAD, PERSON), "changed-names")
+    nearby = might_match(_lines(store.records_by_person.around(names)), names, PERSON)
+    nearby = materialize(nearby.select(*NUMBERED, "member").distinct(), "named-measures")
+    return join_skewed(nearby, names, PERSON, "left_semi", spread_by=NUMBERED).select(*NUMBERED)
+
+
 def _due_measures(store: Store) -> DataFrame:
     """The ids that have gained or lost a line, a number or a committee, or a line whose name is now corrected anew."""
     numbers = store.loaded_records.changes(LOAD).select(*NUMBERED)
     if store.loaded_corrections.has_changed(LOAD):
-        names = materialize(store.loaded_corrections.changes(LOAD).select(*PERSON).distinct(), "changed-names")
-        nearby = _lines(store.records_by_person.around(names))
-        numbers = numbers.union(join_skewed(nearby, names, PERSON, "left_semi", spread_by=LINE)[NUMBERED])
+        numbers = numbers.union(_numbers_with_changed_names(store))
     numbers = materialize(numbers.distinct(), "changed-measures")
     with_new_lines = join_sized(store.loaded_referrals.read(), numbers, NUMBERED, "left_semi").select("measure_id")
     return materialize(with_new_lines.union(store.loaded_referrals.changes(LOAD)[["measure_id"]]).distinct(), "due")

@@ -32,12 +32,14 @@ def described_roll_calls(measures: DataFrame, results: DataFrame) -> DataFrame:
     return join_skewed(outcomes, committees, ["measure_id"], spread_by=ROLL_CALL, summary_of=measures)
 
 
-def votes_view(ballots: DataFrame, roster: DataFrame, measures: DataFrame, results: DataFrame) -> DataFrame:
-    """The view's rows."""
+def votes_view(
+    ballots: DataFrame, roster: DataFrame, measures: DataFrame, results: DataFrame, skew_like: DataFrame | None = None
+) -> DataFrame:
+    """The view's rows. Ballots that are costly to compute can name a cheaper frame of their voters as ``skew_like``."""
     roll_calls, seated = run_together(
         ballots.sparkSession,
         lambda: materialize(described_roll_calls(measures, results), "roll-calls"),
-        lambda: join_skewed(ballots, roster, PERSON, spread_by=ROLL_CALL),
+        lambda: join_skewed(ballots, roster, PERSON, spread_by=ROLL_CALL, skew_like=skew_like),
     )
     return join_sized(seated, roll_calls, ROLL_CALL).select(*VOTES_SCHEMA.names)
 

@@ -8,7 +8,7 @@ it was read from, and two versions can be compared by the folders in which they
 
 from __future__ import annotations
 
-from collections.abc import Callable, Collection, Iterable, Iterator
+from collections.abc import Callable, Collection, Iterable, Iterator, Sequence
 from contextlib import contextmanager
 from functools import reduce
 
@@ -16,10 +16,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quorate import filesystem
-from quorate.operators.constraints import sparse_differences
+from quorate.operators.constraints import differing_keys, sparse_differences
 from quorate.operators.ranges import cut_ranges, merge_ranges, range_start
 from quorate.operators.skew import join_sparse
-from quorate.schemas import TableSpec
+from quorate.schemas import STORED_ROLL_CALL, TableSpec
 from quorate.session import changed_settings, materialize, no_rows, shuffle_partitions
 from quorate.storage.sql_names import PART, RANGE, PartFiles, passing_name
 from quorate.storage.versions import Manifest, unused_name, version_prefix
@@ -123,8 +123,9 @@ class PartedTable:
         return self._compared(self.around(keys), keys, "left_semi")
 
     def _compared(self, rows: DataFrame, keys: DataFrame, how: str) -> DataFrame:
-        is_whole_key = self.spec.key and set(keys.columns) >= set(self.spec.key)
-        spread_by = () if is_whole_key else self.spec.columns
+        # A unique key cannot be hot. Nor can a roll call: the chamber's seats bound it, and it lies in a single part.
+        is_bounded = any(key and set(keys.columns) >= set(key) for key in (self.spec.key, STORED_ROLL_CALL))
+        spread_by = () if is_bounded else self.spec.columns
         return join_sparse(rows, keys, keys.columns, how, spread_by=spread_by).select(*self.spec.columns)
 
     @contextmanager
@@ -249,13 +250,21 @@ class PartedTable:
         """The ``differences`` between what a follower has seen and the present rows. Unchanged parts are not read."""
         return self._differences_from(self._seen_by(follower))
 
+    def changed_keys(self, follower: str, key: Sequence[str]) -> DataFrame:
+        """The distinct values of some columns among the ``changes``, found in one pass and without shuffling a row."""
+        return differing_keys(*self._unshared_parts(self._seen_by(follower)), key)
+
     def changes_since(self, earlier: PartedTable) -> DataFrame:
         """The ``differences`` between an earlier version of this table and the present rows."""
         return self._differences_from(earlier.folders())
 
     def _differences_from(self, folders: Iterable[str]) -> DataFrame:
+        return sparse_differences(*self._unshared_parts(folders), self._position())
+
+    def _unshared_parts(self, folders: Iterable[str]) -> tuple[DataFrame, DataFrame]:
+        """The rows of the parts that only an earlier version has, and of those that only the present one has."""
         before, current = set(folders), set(self.folders())
-        return sparse_differences(self._read(before - current), self._read(current - before), self._position())
+        return self._read(before - current), self._read(current - before)
 
     def mark_seen(self, follower: str) -> None:
         self._record(seen_by=self._entry().get("seen_by", {}) | {follower: self.folders()})

@@ -1,11 +1,14 @@
 """One local Spark session for all tests, and the shared tables below TEST_DATA_DIR."""
 
 import os
+import re
+from collections import Counter
 from contextlib import contextmanager
 from functools import partial
 from pathlib import Path
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from quorate.session import CHECKPOINT_SETTING, build_session, changed_settings
 from tests.archives import write_archive, write_awkward_archive
@@ -84,6 +87,34 @@ def no_broadcast(settings):
         yield
 
 
+@pytest.fixture
+def scans(spark, monkeypatch):
+    """Count the file scans in the plans that a block collects or writes, under each folder name in their paths."""
+
+    @contextmanager
+    def counting():
+        counts, folders = Counter(), []
+
+        def noting(action):
+            def run(source, *arguments, **options):
+                frame = source._df if isinstance(source, DataFrameWriter) else source
+                leaves = frame._jdf.queryExecution().optimizedPlan().collectLeaves()
+                for leaf in map(leaves.apply, range(leaves.size())):
+                    if leaf.nodeName() == "LogicalRelation":
+                        folders.extend(leaf.relation().location().rootPaths().head().toString().split("/"))
+                return action(source, *arguments, **options)
+
+            return run
+
+        with monkeypatch.context() as patch:
+            for owner, method in (type(spark.range(0)), "collect"), (DataFrameWriter, "parquet"):
+                patch.setattr(owner, method, noting(getattr(owner, method)))
+            yield counts
+        counts.update(re.sub("-[0-9a-f]{32}$", "", name) for name in folders)
+
+    return counting
+
+
 @pytest.fixture(scope="session")
 def awkward_dir(tiny_dir, tmp_path_factory):
     return write_awkward_archive(tiny_dir, tmp_path_factory.mktemp("awkward"))

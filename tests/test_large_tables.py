@@ -78,6 +78,17 @@ def test_checksums_miss_no_moved_null_and_no_repeat(spark):
     assert len(found) == 10 and found == rows_of(constraints.differences(before, after))
 
 
+@pytest.mark.parametrize("key", [["key"], ["key", "first"]])
+def test_differing_keys_are_those_of_the_differences_and_need_one_shuffle(spark, key):
+    same = [(5, "a", "b"), (6, None, None), (6, None, None)]
+    sides = [(1, "a", None), (2, "", "b"), (None, "a", "b")], [(1, None, "a"), (2, None, "b"), (3, "a", "b"), same[0]]
+    before, after = (spark.createDataFrame(same + rows, "key long, first string, second string") for rows in sides)
+    assert plan_of(constraints.differing_keys(before, after, key)).count("Exchange") == 1
+    for tables in (before, after), (before, before), (before.limit(0), after), (before, after.limit(0)):
+        expected = constraints.differences(*tables).select(*key).distinct()
+        assert rows_of(constraints.differing_keys(*tables, key)) == rows_of(expected)
+
+
 def plan_of(frame):
     return frame._jdf.queryExecution().executedPlan().toString()
 
