@@ -52,7 +52,7 @@ def _renew_quarantine(store: Store) -> None:
         return [Pointer(store.spark, f"{store.folder}/quarantine/{name}").latest()[0] for name in SIDE_TABLES]
 
     if store.manifest.get(QUARANTINE) == versions():
-        names = materialize(store.loaded_files.changes(QUARANTINE).select("chamber_id", "file_name"), "changed-files")
+        names = materialize(store.loaded_files.changed_keys(QUARANTINE, ballot_files.FILE_NAME), "changed-files")
         present = join_sized(store.loaded_files.read(), names, names.columns, "left_semi")
         records = store.loaded_records.matching(materialize(present, "present-files"))
     else:
@@ -93,12 +93,13 @@ def _numbers_with_changed_names(store: Store) -> DataFrame:
 
 def _due_measures(store: Store) -> DataFrame:
     """The ids that have gained or lost a line, a number or a committee, or a line whose name is now corrected anew."""
-    numbers = store.loaded_records.changes(LOAD).select(*NUMBERED)
+    numbers = store.loaded_records.changed_keys(LOAD, NUMBERED)
     if store.loaded_corrections.has_changed(LOAD):
         numbers = numbers.union(_numbers_with_changed_names(store))
     numbers = materialize(numbers.distinct(), "changed-measures")
     with_new_lines = join_sized(store.loaded_referrals.read(), numbers, NUMBERED, "left_semi").select("measure_id")
-    return materialize(with_new_lines.union(store.loaded_referrals.changes(LOAD)[["measure_id"]]).distinct(), "due")
+    referred_anew = store.loaded_referrals.changed_keys(LOAD, ["measure_id"])
+    return materialize(with_new_lines.union(referred_anew).distinct(), "due")
 
 
 def _inputs(store: Store) -> list[PartedTable]:
@@ -129,9 +130,9 @@ def due_build(store: Store, files: DataFrame, referred: DataFrame, corrections:
             return None
         due = join_skewed(referred, _due_measures(store), ["measure_id"], "left_semi", spread_by=NUMBERED)
         referred = materialize(due, "due-referrals")
-        numbers = referred.select(*NUMBERED).distinct()
-        nearby = _lines(store.records_by_measure.around(numbers))
-        lines = materialize(join_skewed(nearby, numbers, NUMBERED, "left_semi", spread_by=LINE), "due-lines")
+        nearby = _lines(store.records_by_measure.around(referred))
+        # The build joins its lines to the due referrals, which drops the few others that the Bloom filter lets pass.
+        lines = materialize(might_match(nearby, referred, NUMBERED), "due-lines")
     else:
         lines = _lines(store.loaded_records.read())
     mark_loaded(store, term)

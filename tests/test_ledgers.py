@@ -8,6 +8,7 @@ from quorate import commands
 from quorate.plans import build, file_ledger, lookups, queries
 from quorate.plans.listings import Listings
 from quorate.plans.stored_view import read_report
+from quorate.schemas import LOADED_REFERRALS, NAME_CORRECTIONS
 from quorate.sources import ballot_files, bills, index_pages, measure_pages
 from quorate.sources.archive import Archive
 from quorate.sources.queries import pending_downloads
@@ -77,6 +78,33 @@ def test_a_load_parses_only_new_files_and_takes_up_lines_that_waited(spark, load
     assert calls == [["a.csv", "b.csv"], ["c.csv"], ["b.csv"]]
 
 
+def test_a_later_load_finds_its_lines_among_odd_ones_in_few_scans(
+    spark, tmp_path, output, scans, no_broadcast, monkeypatch
+):
+    store, folder = Store(spark, output), tmp_path / "csv/1"
+    folder.mkdir(parents=True)
+    referrals = [(1, 1, "PS", 1, ["Salud"]), (2, 1, "PS", 2, ["Salud"]), (9, 1, "PS", None, ["Salud"])]
+    referred = spark.createDataFrame([*referrals, referrals[0]], LOADED_REFERRALS.schema.toNullable())
+    corrections = spark.createDataFrame([], NAME_CORRECTIONS.schema)
+
+    def due_build(name, *lines):
+        records = (f"{line},1,2021-05-03,Aprobada" for line in lines)
+        (folder / f"{name}.csv").write_text("\n".join([HEADER, *records]), encoding="utf-8")
+        files = ballot_files.read_ballot_files(spark, str(folder.parent))
+        with store.transaction():
+            return file_ledger.due_build(store, files, referred, corrections, 2021)
+
+    due_build("a", "Ana,x,PS,1", "Ana,x,PS,1", "Ana,x,PS,2", "Ana,x,PS,")
+    # The worst that a Bloom filter can do is to let every line pass.
+    monkeypatch.setattr(file_ledger, "might_match", lambda rows, *arguments: rows, raising=False)
+    with scans() as counts:
+        built = due_build("b", "Omar,y,PS,1", "Omar,y,PS,1", ",y,PS,1", "Omar,y,,1", "Omar,y,PS,", "Omar,y,PS,3")
+    assert rows_of(built.ballots(), "member", "vote", "measure_id") == [("Ana", "x", 1), ("Omar", "y", 1)]
+    assert rows_of(built.results(), "measure_id") == rows_of(built.measures(), "measure_id") == [(1,)]
+    # Five scans rewrite the records and four renew the quarantine; two compare versions and one picks the due lines.
+    assert counts["loaded_records"] <= 12
+
+
 def test_the_quarantine_follows_changed_files_and_recovers_from_a_stop(spark, parsed, tmp_path, output):
     store, folder, weighed = Store(spark, output), tmp_path / "csv/1", parsed(file_ledger, "invalid_lines", "file_name")
     sound = f"{HEADER}\nAna,x,PS,1,1,2021-05-03,Aprobada"
