@@ -10,8 +10,8 @@ from pyspark.sql.types import ArrayType
 from quorate.operators.agreement import partial_pair_counts
 from quorate.reports.affinity import gather_roll_calls
 from quorate.schemas import BIGINT, DATE, ROLL_CALL, SMALLINT, TEXT, columns
-from quorate.storage.batches import KeyedTable, by_month_and_chamber
-from quorate.streaming.feeds import computed_once, each_batch
+from quorate.storage.batches import KeyedTable, by_month_and_chamber, on_dates_of
+from quorate.streaming.feeds import computed_once, each_batch, kept
 
 
 class PairAgreement:
@@ -42,14 +42,23 @@ class PairAgreement:
         return [each_batch(ballots, self._update, self.output, "pair_agreement")]
 
     def _update(self, ballots: DataFrame, batch_no: int) -> None:
-        with computed_once(gather_roll_calls(ballots)) as arrived:
-            earlier = self.seen.read(before=batch_no, matching=arrived.select(*ROLL_CALL))
-            both = arrived.join(earlier.withColumnRenamed("votes", "earlier").hint("merge"), ROLL_CALL, "left")
-            with computed_once(both.withColumn("votes", F.coalesce(F.concat("earlier", "votes"), "votes"))) as so_far:
-                self.seen.upsert(so_far, batch_no)
-                self._add_pairs(so_far, batch_no)
+        with (
+            kept(gather_roll_calls(ballots)) as arrived,
+            # Until the chambers are computed, Spark sizes them by the whole batch and would not broadcast them.
+            computed_once(arrived.select("chamber_id").distinct()) as chambers,
+            kept(self._with_earlier_votes(arrived, batch_no)) as so_far,
+        ):
+            self.seen.upsert(so_far, batch_no)
+            self._add_pairs(so_far, chambers, batch_no)
 
-    def _add_pairs(self, arrived: DataFrame, batch_no: int) -> None:
+    def _with_earlier_votes(self, arrived: DataFrame, batch_no: int) -> DataFrame:
+        """Each roll call with its ``earlier`` votes and all ``votes`` so far. Those of other days are not shuffled."""
+        days = arrived.select(F.col("vote_date").cast("string")).dropna()
+        earlier = on_dates_of(self.seen.read(before=batch_no, matching=arrived.select(*ROLL_CALL)), days, "vote_date")
+        both = arrived.join(earlier.withColumnRenamed("votes", "earlier").hint("merge"), ROLL_CALL, "left")
+        return both.withColumn("votes", F.coalesce(F.concat("earlier", "votes"), "votes"))
+
+    def _add_pairs(self, arrived: DataFrame, chambers: DataFrame, batch_no: int) -> None:
         terms = F.array(
             F.struct("votes", F.lit(1).alias("weight")),
             F.struct(F.col("earlier").alias("votes"), F.lit(-1).alias("weight")),
@@ -58,7 +67,7 @@ class PairAgreement:
         gains = partial_pair_counts(weighted, ["chamber_id"]).select(
             "chamber_id", "a", "b", F.col("shared").cast("bigint"), F.col("agreed").cast("bigint"), F.lit(True)
         )
-        before = self.table.read(before=batch_no, matching=arrived.select("chamber_id").distinct())
+        before = self.table.read(before=batch_no, matching=chambers)
         totals = (
             before.withColumn("gained", F.lit(False))
             .union(gains)

@@ -1,11 +1,13 @@
 """Streamed tables do not depend on how the input is batched or ordered, nor on a stop between write and commit."""
 
+from datetime import date
 from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
 
 from quorate import schemas
+from quorate.reports.affinity import gather_roll_calls
 from quorate.sources.archive import Archive
 from quorate.streaming import queries
 from quorate.streaming.agreement import PairAgreement
@@ -13,7 +15,7 @@ from quorate.streaming.attendance import AbsenceCounts, WeeklyTurnout
 from quorate.streaming.feeds import Feed, catch_up
 from quorate.streaming.intake import CurrentReferrals, LatestBallots, SheetIngest
 from quorate.streaming.outcomes import BallotOutcomes, close_feed
-from tests.comparison import assert_matches_sql, connect, files_in, rows_of
+from tests.comparison import assert_matches_sql, connect, files_in, in_order, rows_of
 from tests.samples import at, ballot, result
 
 
@@ -77,6 +79,38 @@ def test_pair_agreement(spark, archive, output):
     assert_matches_sql(table, "stream_pair_agreement", archive.folder)
 
 
+def ballots_of(spark, *rows):
+    return spark.createDataFrame(list(rows), schemas.BALLOTS.schema.toNullable())
+
+
+def test_a_batch_reads_the_stored_pairs_once_and_only_its_own_days(spark, output, settings, scans):
+    job, june_1 = PairAgreement(spark, output), date(2021, 6, 1)
+    job._update(ballots_of(spark, ballot("A", "x"), ballot("B", "x"), ballot("A", "x", vote_date=june_1)), 0)
+    later = ballots_of(spark, *(ballot("B", "y", vote_date=june_1, roll_no=n) for n in range(2_000)))
+    with settings({"spark.sql.autoBroadcastJoinThreshold": "1k"}), scans() as counts:
+        job._update(later, 1)
+    assert rows_of(job.read()) == [(1, "A", "B", 2, 1)]
+    assert counts["pair_agreement"] == 1
+    joined = job._with_earlier_votes(gather_roll_calls(later), 1)
+    plan = spark._jvm.PythonSQLUtils.explainString(joined._jdf.queryExecution(), "formatted")
+    assert "EqualTo(vote_date,2021-06-01)" in plan
+
+
+def test_pair_agreement_takes_null_keys_repeats_far_dates_and_empty_batches(spark, output):
+    def cast_by(*members):
+        places = {"vote_date": None}, {"chamber_id": None}, {"chamber_id": 2}, {"chamber_id": 3}
+        rows = ballots_of(spark, *(ballot(member, "x", **place) for member in members for place in places))
+        return rows.withColumn("vote_date", F.expr("if(chamber_id = 3, DATE '+10000-01-01', vote_date)"))
+
+    job = PairAgreement(spark, output)
+    for batch_no, members in enumerate(["AB", "", "CC"]):
+        job._update(cast_by(*members), batch_no)
+    # A roll call with a null in its key matches none of an earlier batch.
+    within = [(chamber, "A", "B", 1, 1) for chamber in (None, 1, 2, 3)]
+    across = [(chamber, member, "C", 2, 2) for chamber in (2, 3) for member in "AB"]
+    assert rows_of(job.read()) == in_order(within + across)
+
+
 def test_a_ballot_waits_a_day_for_its_outcome_and_a_late_one_is_set_aside(spark, output):
     job = BallotOutcomes(spark, output)
     feeds = [Feed(spark, f"{output}/landing", spec) for spec in (schemas.BALLOTS, schemas.RESULTS)]
